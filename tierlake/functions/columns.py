@@ -10,9 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """``name`` as an SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """``text`` as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def named(name: str) -> Column:
-    """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column called exactly ``name``."""
+    return F.expr(quoted(name))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -27,7 +37,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def is_complete(columns: Iterable[str]) -> Column:
     """True if none of the columns is null. Unlike ``dropna``, this takes NaN for a value."""
-    return all_of(named(name).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def first_label(conditions: Mapping[str, Column]) -> Column:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tierlake.errors import RefusedChangeError
 from tierlake.frames import local_frame
 from tierlake.history.merging import apply_merge, audit_merge, merge_effect, plan_merge
-from tierlake.history.tables import VersionedTable
+from tierlake.history.tables import CUSTOMERS, ORDERS, VersionedTable
 from tierlake.history.versions import History, StoredHistory
+from tierlake.quality.suites import customer_faults, order_faults
 from tierlake.warehouse.catalog import BRANCH, MAIN
 
 log = logging.getLogger(__name__)
@@ -28,10 +29,17 @@ MERGED, UP_TO_DATE, CONFLICT, FAILED_AUDIT, NOT_RUN = "merged", "up_to_date", "c
 # The branches through which a release travels, in order.
 ENVIRONMENTS = ("dev", "staging", MAIN)
 
+# The share of a table's rows that may show one fault in a release.
+TOLERANCE = 0.01
+
 # Per table, the named conditions that make one of its rows faulty.
 Faults = Mapping[VersionedTable, Mapping[str, Column]]
 
 
+def standard_faults() -> Faults:
+    return {ORDERS: order_faults(), CUSTOMERS: customer_faults()}
+
+
 def open_branches(history: History, target: str = MAIN, exclude: Collection[str] = ENVIRONMENTS) -> DataFrame:
     """The branches with commits that ``target`` lacks, the one that has waited longest first."""
     merged = history.graph.ancestors(history.resolve(target))
@@ -85,7 +93,7 @@ def promote(
     tag: str,
     run_time: datetime,
     path: Sequence[str] = ENVIRONMENTS,
-    tolerance: float = 0.01,
+    tolerance: float = TOLERANCE,
 ) -> tuple[StoredHistory, DataFrame]:
     """Merge each branch of ``path`` into the next, and tag the last one as the release.
 

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import all_of, named
+from tierlake.functions.columns import all_of, named, quoted
 
 _FIRST = "_first"
+_AGE_OF_NULL = "make_dt_interval(100000000)"
 
 
 def newest_row(newest_by: Sequence[str], columns: Sequence[str]) -> Column:
@@ -23,13 +24,11 @@ def newest_row(newest_by: Sequence[str], columns: Sequence[str]) -> Column:
     oldest. Ties go to the smallest values of ``columns`` in their order, so the choice never
     depends on the order in which rows arrive.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    never = F.expr("INTERVAL 100000000 DAYS").cast("interval day to second")
     ages = (
-        F.coalesce(epoch - named(name).cast("timestamp_ntz"), never).alias(f"_age_{rank}")
+        f"coalesce(TIMESTAMP_NTZ '1970-01-01' - CAST({quoted(name)} AS TIMESTAMP_NTZ), {_AGE_OF_NULL}) AS _age_{rank}"
         for rank, name in enumerate(newest_by)
     )
-    return F.struct(*ages, *map(named, columns))
+    return F.expr(f"struct({', '.join([*ages, *map(quoted, columns)])})")
 
 
 def latest_per_key(
@@ -40,11 +39,9 @@ def latest_per_key(
     Works on a stream as well, where update mode emits the keys that a piece touched.
     """
     values = [name for name in rows.columns if name not in key]
-    grouped = rows.groupBy(*map(named, key)).agg(
-        F.min(newest_row(newest_by, values)).alias(_FIRST), *extras
-    )
-    kept = (named(name) if name in key else F.col(_FIRST)[name].alias(name) for name in rows.columns)
-    return grouped.select(*kept, *map(named, grouped.columns[len(key) + 1 :]))
+    grouped = rows.groupBy(*map(quoted, key)).agg(F.min(newest_row(newest_by, values)).alias(_FIRST), *extras)
+    kept = (quoted(name) if name in key else f"{_FIRST}.{quoted(name)}" for name in rows.columns)
+    return grouped.selectExpr(*kept, *map(quoted, grouped.columns[len(key) + 1 :]))
 
 
 def first_claims(rows: DataFrame, key: Sequence[Column], position: str, taken: DataFrame | None = None) -> DataFrame:

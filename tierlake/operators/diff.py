@@ -13,24 +13,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import all_labels, named
+from tierlake.functions.columns import all_labels, named, quoted
 
 
 def align(key: Sequence[str], values: Sequence[str], **versions: DataFrame) -> DataFrame:
     """Set versions with a unique key side by side, in a single shuffle."""
-    row = F.struct(*map(named, values), F.lit(True).alias("_present"))
-    stacked = reduce(
-        DataFrame.unionByName,
-        (
-            rows.select(*map(named, key), F.lit(number).alias("_version"), row.alias("_row"))
-            for number, rows in enumerate(versions.values())
-        ),
-    )
-    return stacked.groupBy(*map(named, key)).agg(
-        *(
-            F.max(F.when(F.col("_version") == number, F.col("_row"))).alias(label)
-            for number, label in enumerate(versions)
-        )
+    keys = list(map(quoted, key))
+    row = f"struct({', '.join([*map(quoted, values), 'true AS _present'])})"
+    sides = (rows.selectExpr(*keys, f"{n} AS _version", f"{row} AS _row") for n, rows in enumerate(versions.values()))
+    return reduce(DataFrame.union, sides).groupBy(*keys).agg(
+        *(F.expr(f"max(IF(_version = {n}, _row, NULL)) AS {quoted(label)}") for n, label in enumerate(versions))
     )
 
 
@@ -46,7 +38,7 @@ def changed_rows(aligned: DataFrame, key: Sequence[str], values: Sequence[str])
     return aligned.where(~old.eqNullSafe(new)).select(
         *map(named, key),
         change_type(old, new).alias("action"),
-        *(F.coalesce(new, old)[name].alias(name) for name in values),
+        *(F.expr(f"coalesce(new, old).{quoted(name)} AS {quoted(name)}") for name in values),
     )
 
 
@@ -58,7 +50,7 @@ def describe_changes(aligned: DataFrame, key: Sequence[str], values: Sequence[st
         *map(named, key),
         change_type(old, new).alias("change_type"),
         F.when(old.isNotNull() & new.isNotNull(), differing).alias("changed_columns"),
-        *(F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("old", "new")),
+        *(F.expr(f"{side}.{quoted(name)} AS {quoted(f'{side}_{name}')}") for name in values for side in ("old", "new")),
     )
 
 
@@ -68,9 +60,8 @@ def incoming_changes(aligned: DataFrame) -> DataFrame:
     These are the keys that the source changed since the base, to something the target does not
     have yet. ``is_conflict`` marks those that the target has changed as well.
     """
-    base, source, target = F.col("base"), F.col("source"), F.col("target")
-    incoming = aligned.where(~source.eqNullSafe(base) & ~source.eqNullSafe(target))
-    return incoming.withColumn("is_conflict", ~target.eqNullSafe(base))
+    incoming = aligned.where("NOT source <=> base AND NOT source <=> target")
+    return incoming.selectExpr("*", "NOT target <=> base AS is_conflict")
 
 
 def keyless_diff(old: DataFrame, new: DataFrame) -> DataFrame:

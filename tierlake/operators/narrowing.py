@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import named
+from tierlake.functions.columns import quoted
 
 # The broadcast has one row per 64 slots: at most two million pairs of numbers.
 SLOTS = 1 << 27
@@ -21,10 +21,8 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], slots: i
     of about ``len(keys) / slots``, and then in every table alike. Use this where handling extra
     keys is harmless: before recomputing, comparing or joining them.
     """
-    slot = F.pmod(F.xxhash64(*(named(c).cast(rows.schema[c].dataType) for c in on)), F.lit(slots))
-    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(63).cast("int")
-    bitmap = keys.groupBy(word.alias("_word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
-    )
-    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    key = ", ".join(f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on)
+    slot = f"pmod(xxhash64({key}), {slots})"
+    word, bit = f"shiftright({slot}, 6)", f"CAST({slot} & 63 AS INT)"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")

@@ -90,6 +90,7 @@ ORDER_ANALYTICS = Report(S.ORDER_ANALYTICS, [S.ORDERS_SILVER], order_analytics)
 CUSTOMER_ANALYTICS = Report(S.CUSTOMER_ANALYTICS, [S.ORDERS_SILVER, S.CUSTOMERS_SILVER], customer_analytics)
 EMAIL_DOMAINS = Report(S.EMAIL_DOMAIN_ANALYTICS, [S.ORDERS_SILVER, S.CUSTOMERS_SILVER], email_domain_analytics)
 QUARTERLY_COMPLETION = Report(S.QUARTERLY_COMPLETION, [S.ORDERS_SILVER], quarterly_completion)
+REPORTS = (ORDER_ANALYTICS, CUSTOMER_ANALYTICS, EMAIL_DOMAINS, QUARTERLY_COMPLETION)
 
 
 def build(lake: Lakehouse, report: Report, run_time: datetime, marks: dict[str, str] | None = None) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake import schemas as S
-from tierlake.functions.columns import all_labels, is_complete, named
+from tierlake.functions.columns import is_complete
 from tierlake.functions.dates import time_literal
 from tierlake.operators.dedup import latest_per_key
 from tierlake.operators.diff import align, changed_rows
@@ -25,7 +25,7 @@ from tierlake.plans.bronze import layer_transaction
 from tierlake.plans.lineage import Backlog, backlog, mark_sources, pin
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.compaction import limit_pending_changes
-from tierlake.warehouse.loading import rejects_name
+from tierlake.warehouse.loading import rejects_name, with_missing_fields
 from tierlake.warehouse.transaction import Transaction
 
 log = logging.getLogger(__name__)
@@ -69,8 +69,7 @@ def quarantine_new(transaction: Transaction, refinement: silver.Refinement, clea
     if not refinement.quarantine:
         return
     table = refinement.silver
-    missing = all_labels({name: named(name).isNull() for name in table.required})
-    refused = cleaned.where(refinement.keep() & ~is_complete(table.required)).withColumn("missing_fields", missing)
+    refused = with_missing_fields(table, cleaned.where(refinement.keep() & ~is_complete(table.required)))
     rejects = Table.holding(rejects_name(table), refused.schema)
     known = transaction.read(rejects)
     transaction.append(rejects, refused.join(known, refinement.bronze.columns, "left_anti"))

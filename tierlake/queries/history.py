@@ -16,11 +16,20 @@ from tierlake.errors import MergeConflictError
 from tierlake.frames import local_frame
 from tierlake.functions.columns import is_complete
 from tierlake.functions.numbers import is_positive
-from tierlake.history import CUSTOMERS, ORDERS, History, StoredHistory, VersionedTable
-from tierlake.history import audit, branches, merging, releases
+from tierlake.history import (
+    CUSTOMERS,
+    ORDERS,
+    History,
+    StoredHistory,
+    VersionedTable,
+    audit,
+    branches,
+    merging,
+    releases,
+)
 from tierlake.history.versions import Version
 from tierlake.plans import gold
-from tierlake.quality.suites import customer_faults, order_faults
+from tierlake.quality.suites import order_faults
 from tierlake.queries import RUN_TIME
 from tierlake.warehouse import MAIN, Lakehouse
 
@@ -141,17 +150,13 @@ def rollback_to_tag(spark: SparkSession, data_dir: str, version: Version = "v4")
 def merge_all_open_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every open feature branch that has no conflict and adds no faulty rows; report on each."""
     history = _stored_history(spark, data_dir, ORDERS, CUSTOMERS)
-    return releases.merge_open_branches(history, _faults(), RUN_TIME)[1]
+    return releases.merge_open_branches(history, releases.standard_faults(), RUN_TIME)[1]
 
 
 def branch_promotion(spark: SparkSession, data_dir: str, tag: str = f"release-{RUN_TIME:%Y-%m-%d}") -> DataFrame:
     """Promote both tables from dev through staging to main, auditing each step, and tag the release."""
     history = _stored_history(spark, data_dir, ORDERS, CUSTOMERS)
-    return releases.promote(history, _faults(), tag, RUN_TIME)[1]
-
-
-def _faults() -> releases.Faults:
-    return {ORDERS: order_faults(), CUSTOMERS: customer_faults()}
+    return releases.promote(history, releases.standard_faults(), tag, RUN_TIME)[1]
 
 
 def _history(spark: SparkSession, data_dir: str) -> History:

@@ -15,7 +15,7 @@ from tierlake.quality import gates, rules, trend, volume
 from tierlake.quality.checks import Bounds, quality_report, range_report, run_checks
 from tierlake.quality.suites import bronze_order_checks, delivery_checks
 from tierlake.sources.landing import CHECK_RULES, CUSTOMER_FEED, ORDER_FEED, STORED_USERS, read_source
-from tierlake.warehouse import MAIN, Lakehouse, Table
+from tierlake.warehouse import Lakehouse, Table
 
 
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +75,7 @@ def write_audit_publish(spark: SparkSession, data_dir: str, cutoff: date = date(
     were received, and once more after cleaning.
     """
     lake, feed = Lakehouse.temporary(spark), read_source(spark, data_dir, ORDER_FEED)
-    table = Table.holding("orders", feed.schema)
-    with lake.transaction(MAIN, "Create orders") as transaction:
-        transaction.create(table)
+    table = lake.create_table(Table.holding("orders", feed.schema))
     early, late = feed.where(F.col(S.DELIVERED_ON) < cutoff), feed.where(F.col(S.DELIVERED_ON) >= cutoff)
 
     def cleaned(rows: DataFrame) -> DataFrame:

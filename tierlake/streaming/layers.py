@@ -8,6 +8,7 @@ why an older row that arrives later cannot bring it back.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -37,14 +38,28 @@ def bronze_job(lake: Lakehouse, table: Table, received: DataFrame) -> StreamJob:
 
 def silver_orders_job(lake: Lakehouse, orders: DataFrame, clock: Clock = utc_now) -> StreamJob:
     """Insert, update and delete silver orders as their versions arrive, in any order."""
-    return _orders_job(lake, S.ORDERS_SILVER.name, orders, clock, lambda: None)
+    refinement = silver.ORDERS_BY_MONTH
+    return StreamJob(
+        lake,
+        refinement.silver.name,
+        refinement.newest(orders),
+        S.SILVER,
+        refinement.silver,
+        write=lambda transaction, piece: _upsert(transaction, refinement, piece, clock()),
+        afterwards=lambda: limit_pending_changes(lake, refinement.silver, S.SILVER),
+        output_mode="update",
+    )
 
 
 def order_analytics_job(lake: Lakehouse, orders: DataFrame, clock: Clock = utc_now) -> StreamJob:
     """Keep the silver orders current, and after each piece the months that it touched in gold."""
-    return _orders_job(
-        lake, S.ORDER_ANALYTICS.name, orders, clock, lambda: incremental.refresh_order_analytics(lake, clock())
-    )
+    job = silver_orders_job(lake, orders, clock)
+
+    def afterwards() -> None:
+        incremental.refresh_order_analytics(lake, clock())
+        job.afterwards()
+
+    return replace(job, name=S.ORDER_ANALYTICS.name, afterwards=afterwards, others=[(S.GOLD, S.ORDER_ANALYTICS)])
 
 
 def customer_analytics_job(
@@ -74,20 +89,9 @@ def customer_analytics_job(
         for refinement in refinements.values():
             limit_pending_changes(lake, refinement.silver, S.SILVER)
 
-    return StreamJob(lake, S.CUSTOMER_ANALYTICS.name, newest, S.SILVER, S.ORDERS_SILVER, write, afterwards, "update")
-
-
-def _orders_job(lake: Lakehouse, name: str, orders: DataFrame, clock: Clock, refresh: Callable[[], None]) -> StreamJob:
-    refinement = silver.ORDERS_BY_MONTH
-
-    def write(transaction: Transaction, piece: DataFrame) -> None:
-        _upsert(transaction, refinement, piece, clock())
-
-    def afterwards() -> None:
-        refresh()
-        limit_pending_changes(lake, refinement.silver, S.SILVER)
-
-    return StreamJob(lake, name, refinement.newest(orders), S.SILVER, refinement.silver, write, afterwards, "update")
+    others = [(S.SILVER, S.CUSTOMERS_SILVER), (S.GOLD, S.CUSTOMER_ANALYTICS)]
+    name = S.CUSTOMER_ANALYTICS.name
+    return StreamJob(lake, name, newest, S.SILVER, S.ORDERS_SILVER, write, afterwards, "update", others)
 
 
 def _tagged(name: str, refinement: silver.Refinement, rows: DataFrame) -> DataFrame:

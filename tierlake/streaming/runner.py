@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -46,7 +46,8 @@ class StreamJob:
     Spark replays a piece if it stops before it has recorded that the piece is done. The piece's
     number is therefore committed with ``table``, in the transaction that ``write`` fills, and a
     piece that is already there is not written again. ``afterwards`` runs after every piece,
-    replayed or not, and must be safe to repeat.
+    replayed or not, and must be safe to repeat. ``table`` and the ``others``, each given with
+    its branch, exist from the start, so that readers need not wait for a first piece.
     """
 
     lake: Lakehouse
@@ -57,12 +58,13 @@ class StreamJob:
     write: Callable[[Transaction, DataFrame], object]
     afterwards: Callable[[], object] = lambda: None
     output_mode: str = "append"
+    others: Sequence[tuple[str, Table]] = ()
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, or stop once those at hand are taken in."""
-        self.lake.create_branch(self.branch)
-        with self.lake.transaction(self.branch, f"Create {self.table.name}") as transaction:
-            transaction.create(self.table)
+        for branch, table in [(self.branch, self.table), *self.others]:
+            self.lake.create_branch(branch)
+            self.lake.create_table(table, branch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", self.lake.root.path(f"_streams/{self.name}"))

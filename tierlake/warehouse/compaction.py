@@ -53,7 +53,7 @@ def compact(
         if not parts:
             return False
         bins = _pack(lake.store.list_files(layout, parts), layout.partition_by, target_bytes)
-        binned = lake.store.read_parts(layout, parts).join(bins, FILE).drop(FILE)
+        binned = lake.store.read_parts(layout, parts, with_file=True).join(bins, FILE).drop(FILE)
         untouched = tuple(part for part in version.parts if part not in set(parts))
         transaction.tables[name] = replace(version, parts=untouched)
         transaction.append(name, binned.repartitionById(bin_count, "_bin").drop("_bin"), rebalance=False)

@@ -137,6 +137,11 @@ class Lakehouse:
             commit = Commit(transaction.tables, message, self.author, head.commit_id, merged_id, rows_unchanged)
             log.info("%s: commit %d: %s", branch, self.catalog.commit(branch, commit).commit_id, message)
 
+    def create_table(self, table: Table, branch: str = MAIN) -> Table:
+        """Create an empty table unless it exists, and return its stored definition."""
+        with self.transaction(branch, f"Create {table.name}") as transaction:
+            return transaction.version(table).table
+
     def append(self, table: Table | str, rows: DataFrame, branch: str = MAIN) -> int:
         """Add ``rows`` in a commit of their own and return their number."""
         with self.transaction(branch, f"Append to {_name(table)}") as transaction:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import all_labels, any_of, named
+from tierlake.functions.columns import is_complete, quoted, sql_text
 from tierlake.warehouse.tables import Table
 from tierlake.warehouse.transaction import LoadCounts, Transaction
 
@@ -20,6 +20,12 @@ def rejects_name(table: Table | str) -> str:
     return f"{table if isinstance(table, str) else table.name}_rejects"
 
 
+def with_missing_fields(table: Table, rows: DataFrame) -> DataFrame:
+    """Add ``missing_fields``: the required columns that are null in the row, joined by commas."""
+    names = (f"IF({quoted(name)} IS NULL, {sql_text(name)}, NULL)" for name in table.required)
+    return rows.withColumn("missing_fields", F.concat_ws(",", *map(F.expr, names)))
+
+
 def load(
     transaction: Transaction,
     table: Table,
@@ -41,13 +47,11 @@ def load(
     if not quarantine:
         return LoadCounts(transaction.append(table, rows.drop(*context)), 0)
 
-    missing = {name: named(name).isNull() for name in stored.required}
-    incomplete = any_of(missing.values())
-    explained = rows.withColumn("missing_fields", F.when(incomplete, all_labels(missing)))
+    explained = with_missing_fields(stored, rows.selectExpr(*map(quoted, [*stored.columns, *context])))
     rejects = Table.holding(rejects_name(table), explained.schema)
     if replace:
         transaction.truncate(transaction.widen(rejects).name)
-    counts = transaction.append_sorted_out(table, rejects, explained, incomplete)
+    counts = transaction.append_sorted_out(table, rejects, explained, ~is_complete(stored.required))
     if counts.rejected:
         log.warning("%s: %d incomplete rows went to %s", table.name, counts.rejected, rejects.name)
     return counts

@@ -1,7 +1,7 @@
 """Reading and writing the Parquet folders that tables are made of.
 
-Every write goes to a folder of its own, ``<table>/_write=<id>/_group=<name>``, with
-any partition folders below it. No file is ever changed, so branches share their files freely.
+Every write goes to a folder of its own, ``<table>/_write=<id>/_group=<name>``, with any partition
+folders below it. No file is ever changed, so branches share their files freely.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tierlake.errors import SchemaMismatchError
 from tierlake.files import Folder
 from tierlake.frames import local_frame
-from tierlake.functions.columns import named
+from tierlake.functions.columns import quoted, sql_text
 from tierlake.warehouse.catalog import TableVersion
 from tierlake.warehouse.tables import Table
 
@@ -27,6 +27,7 @@ WHOLE = "all"
 
 _SEQUENCE = "_sequence"
 _GROUP = "_group"
+_FILE_PATH = f"_metadata.file_path AS {FILE}"
 
 
 class Written(NamedTuple):
@@ -53,47 +54,49 @@ class PartStore:
     def read(self, version: TableVersion) -> DataFrame:
         """The rows of a table version, with its pending changes applied."""
         table = version.table
-        rows = self.read_parts(table, version.parts).drop(FILE)
         if not version.changes:
-            return rows
-        changed_keys = self._read_change_files(table, version.changes).select(*map(named, table.key))
-        current = self.read_changes(table, version.changes).where(~F.col(DELETED)).drop(DELETED)
-        untouched = rows.join(changed_keys, list(table.key), "left_anti")
-        return untouched.unionByName(current).select(*map(named, table.columns))
+            return self.read_parts(table, version.parts)
+        columns = list(map(quoted, table.columns))
+        changed = self.read_changes(table, version.changes).where(f"NOT {DELETED}").selectExpr(*columns)
+        if not version.parts:
+            return changed
+        overridden = self._read_change_files(table, version.changes)
+        untouched = self.read_parts(table, version.parts).join(overridden, list(table.key), "left_anti")
+        return changed.unionByName(untouched)
 
     def read_touched(self, version: TableVersion) -> DataFrame:
         """Every row in the folders of ``version``, overridden or not; deletes show only their key."""
-        rows = self.read_parts(version.table, version.parts).drop(FILE)
         if not version.changes:
-            return rows
-        return rows.unionByName(self._read_change_files(version.table, version.changes).drop(DELETED, _SEQUENCE))
+            return self.read_parts(version.table, version.parts)
+        changes = self._read_change_files(version.table, version.changes).drop(DELETED, _SEQUENCE)
+        return changes.union(self.read_parts(version.table, version.parts)) if version.parts else changes
 
-    def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        """The rows in ``parts``, each with the location of its ``FILE``."""
+    def read_parts(self, table: Table, parts: Sequence[str], with_file: bool = False) -> DataFrame:
+        """The rows in ``parts``, on request each with the location of its ``FILE``."""
         if not parts:
-            return self._no_rows(table).withColumn(FILE, F.lit(None).cast("string"))
+            fields = [T.StructField(field.name, field.dataType) for field in table.schema]
+            return local_frame(self._spark, [], T.StructType(fields + [T.StructField(FILE, T.StringType())] * with_file))
         files = self._reader(table).schema(_stored_schema(table)).parquet(*map(self._root.path, parts))
-        return files.select(*_current_names(table), F.col("_metadata.file_path").alias(FILE))
+        return files.selectExpr(*_current_names(table), *[_FILE_PATH] * with_file)
 
     def read_changes(self, table: Table, changes: Sequence[str]) -> DataFrame:
         """The last change of each key: its row and whether it was ``DELETED``."""
         rows = self._read_change_files(table, changes)
         if len(changes) == 1:
             return rows.drop(_SEQUENCE)
-        last = F.max_by(F.struct(*map(named, table.values), DELETED), _SEQUENCE)
-        return rows.groupBy(*map(named, table.key)).agg(last.alias("_last")).select(*table.key, "_last.*")
+        key, values = list(map(quoted, table.key)), ", ".join([*map(quoted, table.values), DELETED])
+        return rows.groupBy(*key).agg(F.expr(f"max_by(struct({values}), {_SEQUENCE}) AS _last")).selectExpr(*key, "_last.*")
 
     def list_files(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """One row per data file: its partition values, ``FILE`` and ``file_size``. Opens none."""
         if not parts:
-            none = self.read_parts(table, parts).select(*table.partition_by, FILE)
-            return none.withColumn("file_size", F.lit(0).cast("bigint"))
+            return self.read_parts(table, parts, with_file=True).selectExpr(*table.partition_by, FILE, "0L AS file_size")
         files = self._reader(table).format("binaryFile").load([self._root.path(part) for part in parts])
-        return files.select(
-            *(named(table.stored_name(c)).cast(table.schema[c].dataType).alias(c) for c in table.partition_by),
-            F.col("_metadata.file_path").alias(FILE),
-            F.col("_metadata.file_size").alias("file_size"),
+        values = (
+            f"CAST({quoted(table.stored_name(c))} AS {table.schema[c].dataType.simpleString()}) AS {quoted(c)}"
+            for c in table.partition_by
         )
+        return files.selectExpr(*values, _FILE_PATH, "_metadata.file_size")
 
     def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> Written:
         """Write ``rows``, giving one folder per partition. A missing required value fails it all.
@@ -104,10 +107,10 @@ class PartStore:
         table.check(rows.schema)
         if rebalance and table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        stored = rows.select(*(_guarded(table, c).alias(table.stored_name(c)) for c in table.columns))
+        stored = rows.selectExpr(*(f"{_guarded(table, c)} AS {quoted(table.stored_name(c))}" for c in table.columns))
         partition_by = [table.stored_name(column) for column in table.partition_by]
         folder = f"{self._new_write(table)}/{_GROUP}={WHOLE}"
-        (count,) = self._save(stored, folder, partition_by, F.count("*"))
+        (count,) = self._save(stored, folder, partition_by, "count(*)")
         if not count:
             return Written((), 0)
         folders = self._root.glob(folder + "/*=*" * len(partition_by)) if partition_by else [folder]
@@ -115,16 +118,18 @@ class PartStore:
 
     def write_changes(self, table: Table, rows: DataFrame, deleted: Column, sequence: int) -> Written:
         """Write upserts and deletes, at most one per key. A later ``sequence`` wins."""
-        table.check(rows.select(*(named(c) for c in table.columns if c in rows.columns)).schema)
-        values = {name: F.when(~deleted, _guarded(table, name)) for name in table.values}
-        keys = {name: _required(table, name) for name in table.key}
-        stored = rows.select(
-            *(value.alias(table.stored_name(name)) for name, value in {**keys, **values}.items()),
-            deleted.alias(DELETED),
-            F.lit(sequence).alias(_SEQUENCE),
+        table.check(rows.schema, allow_extra=True)
+        values = {
+            **{name: _required(table, name) for name in table.key},
+            **{name: f"IF({DELETED}, NULL, {_guarded(table, name)})" for name in table.values},
+        }
+        stored = rows.withColumn(DELETED, deleted).selectExpr(
+            *(f"{value} AS {quoted(table.stored_name(name))}" for name, value in values.items()),
+            DELETED,
+            f"{sequence} AS {_SEQUENCE}",
         )
         folder = f"{self._new_write(table)}/{_GROUP}=changes"
-        (count,) = self._save(stored, folder, [], F.count("*"))
+        (count,) = self._save(stored, folder, [], "count(*)")
         return Written((folder,) if count else (), count)
 
     def write_sorted_out(
@@ -135,49 +140,36 @@ class PartStore:
         ``batch`` gives folder-safe names that keep the rows of several loads apart. The input is
         computed once, so every row lands in exactly one place even if it is not repeatable.
         """
-        table.check(rows.select(*(named(c) for c in table.columns if c in rows.columns)).schema)
+        table.check(rows.schema, allow_extra=True)
         if table.partition_by or rejects.partition_by:
             raise SchemaMismatchError(f"{table.name} is partitioned; write its rejects separately")
-        is_rejected = F.col("_rejected")
         kept = {table.stored_name(c): _guarded(table, c) for c in table.columns}
-        refused = {rejects.stored_name(c): named(c) for c in rejects.columns if c in rows.columns}
-        outcome = F.when(is_rejected, "rejected-").otherwise("kept-")
-        stored = rows.withColumn("_rejected", rejected).select(
-            *(F.when(is_rejected, refused.get(c)).otherwise(kept.get(c)).alias(c) for c in {**kept, **refused}),
-            F.concat(outcome, F.lit(WHOLE) if batch is None else batch).alias(_GROUP),
+        refused = {rejects.stored_name(c): quoted(c) for c in rejects.columns if c in rows.columns}
+        stored = rows.withColumns({"_rejected": rejected, _GROUP: F.lit(WHOLE) if batch is None else batch}).selectExpr(
+            *(f"IF(_rejected, {refused.get(c, 'NULL')}, {kept.get(c, 'NULL')}) AS {quoted(c)}" for c in kept | refused),
+            f"concat(IF(_rejected, 'rejected-', 'kept-'), {_GROUP}) AS {_GROUP}",
         )
-        folder = self._new_write(table)
-        counts = self._save(
-            stored, folder, [_GROUP], *(F.count_if(F.col(_GROUP).startswith(o)) for o in ("kept", "rejected"))
-        )
-        found = {"kept": {}, "rejected": {}}
+        folder, found = self._new_write(table), {"kept": {}, "rejected": {}}
+        counts = self._save(stored, folder, [_GROUP], *(f"count_if(startswith({_GROUP}, '{side}'))" for side in found))
         for part in self._root.glob(f"{folder}/{_GROUP}=*"):
             side, name = part.rpartition("=")[2].split("-", 1)
             found[side][name] = part
-        return SortedOut(found["kept"], found["rejected"], *counts)
+        return SortedOut(*found.values(), *counts)
 
-    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str], *counts: Column) -> list[int]:
+    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str], *counts: str) -> list[int]:
         """Write ``rows`` and return ``counts``, which are taken on the way at no extra pass."""
         seen = Observation()
-        observed = rows.observe(seen, *(count.alias(f"count_{n}") for n, count in enumerate(counts)))
-        writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(*partition_by).parquet(self._root.path(folder))
-        return list(seen.get.values())
+        writer = rows.observe(seen, F.expr(f"array({', '.join(counts)}) AS counts")).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self._root.path(folder))
+        return list(seen.get["counts"])
 
     def _read_change_files(self, table: Table, changes: Sequence[str]) -> DataFrame:
-        """Every change in ``changes``, also those that a later one overrides."""
         schema = _stored_schema(table).add(DELETED, "boolean").add(_SEQUENCE, "integer")
         files = self._spark.read.schema(schema).parquet(*map(self._root.path, changes))
-        return files.select(*_current_names(table), DELETED, _SEQUENCE)
+        return files.selectExpr(*_current_names(table), DELETED, _SEQUENCE)
 
     def _reader(self, table: Table) -> DataFrameReader:
-        if not table.partition_by:
-            return self._spark.read
-        return self._spark.read.option("basePath", self._root.path(table.name))
-
-    def _no_rows(self, table: Table) -> DataFrame:
-        fields = [T.StructField(field.name, field.dataType) for field in table.schema]
-        return local_frame(self._spark, [], T.StructType(fields))
+        return self._spark.read.option("basePath", self._root.path(table.name)) if table.partition_by else self._spark.read
 
     def _new_write(self, table: Table) -> str:
         return f"{table.name}/_write=w{uuid.uuid4().hex}"
@@ -185,20 +177,20 @@ class PartStore:
 
 def partition_of(part: str) -> str:
     """The partition folders at the end of a part, such as ``year=2024/month=6``."""
-    return part.rpartition(f"/{_GROUP}=")[2].partition("/")[2] if f"/{_GROUP}=" in part else ""
+    return part.partition(f"/{_GROUP}=")[2].partition("/")[2]
 
 
 def _stored_schema(table: Table) -> T.StructType:
     return T.StructType([T.StructField(table.stored_name(f.name), f.dataType) for f in table.schema])
 
 
-def _current_names(table: Table) -> list[Column]:
-    return [named(table.stored_name(column)).alias(column) for column in table.columns]
+def _current_names(table: Table) -> list[str]:
+    return [f"{quoted(table.stored_name(column))} AS {quoted(column)}" for column in table.columns]
 
 
-def _required(table: Table, column: str) -> Column:
-    return F.coalesce(named(column), F.raise_error(f"{table.name}.{column} is required but null"))
+def _required(table: Table, column: str) -> str:
+    return f"coalesce({quoted(column)}, raise_error({sql_text(f'{table.name}.{column} is required but null')}))"
 
 
-def _guarded(table: Table, column: str) -> Column:
-    return named(column) if table.schema[column].nullable else _required(table, column)
+def _guarded(table: Table, column: str) -> str:
+    return quoted(column) if table.schema[column].nullable else _required(table, column)

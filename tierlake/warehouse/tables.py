@@ -76,10 +76,11 @@ class Table:
     def partitioned_by(self, *columns: str) -> Table:
         return replace(self, partition_by=columns)
 
-    def check(self, schema: T.StructType) -> None:
+    def check(self, schema: T.StructType, allow_extra: bool = False) -> None:
         """Refuse a schema whose columns or types differ. Their order is free."""
-        expected, found = ({f"{f.name} {f.dataType.simpleString()}" for f in s} for s in (self.schema, schema))
-        if expected != found or len(schema) != len(self.schema):
+        fields = [field for field in schema if field.name in self.columns or not allow_extra]
+        expected, found = ({f"{f.name} {f.dataType.simpleString()}" for f in s} for s in (self.schema, fields))
+        if expected != found or len(fields) != len(self.schema):
             raise SchemaMismatchError(
                 f"rows do not fit {self.name}: "
                 f"missing {sorted(expected - found)}, unexpected {sorted(found - expected)}"

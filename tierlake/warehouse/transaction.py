@@ -42,10 +42,6 @@ class Transaction:
             raise UnknownTableError(f"there is no table {table!r} on this branch")
         return self.tables[table]
 
-    def create(self, table: Table) -> None:
-        """Create an empty table unless it exists."""
-        self.version(table)
-
     def drop(self, name: str) -> None:
         """Remove a table from the branch; earlier commits keep it."""
         del self.tables[self.version(name).table.name]
@@ -99,11 +95,11 @@ class Transaction:
         version = self._without_changes(table)
         layout = version.table
         folder = F.regexp_extract(FILE, r"(_write=.*)/[^/]*\z", 1)
-        matching = self._store.read_parts(layout, version.parts).where(condition)
+        matching = self._store.read_parts(layout, version.parts, with_file=True).where(condition)
         hit = {row[0] for row in matching.select(folder).distinct().collect()}
         affected = [part for part in version.parts if "".join(part.partition("_write=")[1:]) in hit]
         if affected:
-            rows = self._store.read_parts(layout, affected).where(~condition.eqNullSafe(True)).drop(FILE)
+            rows = self._store.read_parts(layout, affected).where(~condition.eqNullSafe(True))
             self._set(version, parts=tuple(part for part in version.parts if part not in affected))
             self.append(layout.name, rows)
 
