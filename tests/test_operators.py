@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import NAN, assert_same, frame, plan_of, rows_of, settings
 from tierlake.operators import dedup, diff, ordering, profile, sampling, sketches, skew
 from tierlake.operators.components import link_clusters
-from tierlake.operators.narrowing import narrow_to_keys
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.queries import ingestion, profiling
 
 # Small inputs would otherwise be gathered in one partition, which hides mistakes between them.
@@ -73,7 +73,7 @@ def test_keyless_diff_counts_copies(spark):
 def test_narrowing_loses_no_wanted_row(spark, slots):
     rows = spark.range(4000).select((F.col("id") % 2000).alias("k"))
     keys = frame(spark, [(3,), (3,), (1999,), (5000,), (None,)], "k int")
-    kept = Counter(row.k for row in narrow_to_keys(rows, keys, ["k"], slots).collect())
+    kept = Counter(row.k for row in KeyFilter(keys, ["k"], slots).apply(rows).collect())
     assert kept[3] == kept[1999] == 2 and set(kept.values()) == {2}
     assert len(kept) == 2 if slots > 64 else len(kept) < 300
 

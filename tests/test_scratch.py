@@ -1,9 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tierlake.errors import TierlakeError
-from tierlake.scratch import materialize, shared_folder
+from tierlake.scratch import materialize, materialized, shared_folder
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -11,6 +13,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_copy_for_one_block_is_removed_after_it(spark):
+    with materialized(spark.range(3)) as copy:
+        assert copy.count() == 3
+        folder = Path(urlparse(copy.inputFiles()[0]).path).parent
+    assert not folder.parent.exists() and folder.parent.parent.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

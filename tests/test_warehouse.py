@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same, data_files, frame, plan_of, rows_of
+from tests.support import NAN, assert_same, data_files, frame, plan_of, rows_of, settings
 from tierlake import MAIN, Lakehouse, Table
 from tierlake import schemas as S
 from tierlake.errors import (
@@ -16,6 +16,7 @@ from tierlake.errors import (
     UnknownTableError,
 )
 from tierlake.functions.dates import utc_now
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.warehouse import compaction, inventory
 from tierlake.warehouse.loading import load
 from tierlake.warehouse.merging import diff, merge
@@ -173,6 +174,18 @@ def test_upserts_apply_in_order_and_survive_folding(lake, rows, table):
     assert_same(lake.read(table), [*expected, D])
 
 
+@pytest.mark.parametrize("column, expected", [("id", [("a", 2, 2.0)]), ("month", [B, ("c", 1, 3.0)])])
+def test_a_key_filter_sees_current_values_and_applies_before_any_shuffle(spark, lake, rows, column, expected):
+    lake.append(ITEMS, rows(A, B, C))
+    upsert(lake, ITEMS, rows(("a", 1, 9.0), ("c", 1, 3.0)))
+    upsert(lake, ITEMS, rows(("a", 2, 2.0), D))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        narrowed = lake.store.read(lake.version(ITEMS), KeyFilter(rows(A), [column]))
+        below_the_join = plan_of(narrowed).partition("LeftAnti")[2]
+        assert_same(narrowed, expected)
+    assert below_the_join.index("Exchange") < below_the_join.index("LeftSemi") < below_the_join.index("FileScan")
+
+
 def test_pending_changes_are_merged_while_small_and_folded_in_once_large(spark, lake, rows):
     lake.append(ITEMS, spark.range(20_000).selectExpr("md5(string(id)) AS id", "1 AS month", "rand() AS amount"))
     base, start = lake.version(ITEMS).parts, lake.catalog.resolve(MAIN).commit_id
@@ -201,8 +214,21 @@ def test_compaction_keeps_rows_and_earlier_versions(spark, lake, rows, table):
         assert lake.version(table, before).parts[-1] in lake.version(table).parts
 
 
+def in_files(spark, size, files):
+    return spark.range(0, size, numPartitions=files).selectExpr("md5(string(id)) AS id", "1 AS month", "1D AS amount")
+
+
+def test_compaction_leaves_large_files_alone(spark, lake):
+    lake.append(LOG, in_files(spark, 12_000, files=2))
+    (large,) = lake.version(LOG).parts
+    lake.append(LOG, in_files(spark, 50, files=5))
+    assert compaction.compact(lake, LOG, target_bytes=lake.root.usage([large]).bytes * 2 // 3)
+    assert large in lake.version(LOG).parts
+    assert compaction.data_files(lake, LOG).count() == 3 and lake.read(LOG).count() == 12_050
+
+
 def test_compaction_fills_several_files_of_the_target_size(spark, lake):
-    lake.append(LOG, spark.range(0, 12_000, numPartitions=12).selectExpr("md5(string(id)) AS id", "1 AS month", "1D AS amount"))
+    lake.append(LOG, in_files(spark, 12_000, files=12))
     total = lake.root.usage(lake.version(LOG).parts).bytes
     compaction.compact(lake, LOG, target_bytes=total // 3 + 1)
     assert compaction.data_files(lake, LOG).count() == 3 and lake.read(LOG).distinct().count() == 12_000

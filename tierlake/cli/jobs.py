@@ -15,6 +15,7 @@ from tierlake.plans import exports, incremental, medallion
 from tierlake.plans import gold as gold_jobs
 from tierlake.plans import silver as silver_jobs
 from tierlake.sources import samples
+from tierlake.sources.csv_files import Dialect
 from tierlake.sources.database import DatabaseTable
 from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, read_source
 from tierlake.sources.lines import read_lines
@@ -44,9 +45,9 @@ _INCREMENTAL = flag("--incremental", "take in only what the source has gained si
 )
 def sample_data(context: Context, args: Namespace) -> None:
     """Export seeded orders and customers as CSV."""
-    spark = context.spark
-    exports.export_sample_orders(spark, f"{args.folder}/orders", context.run_time, args.orders, args.customers, args.seed)
-    exports.export_sample_customers(spark, f"{args.folder}/customers", args.customers, args.seed)
+    orders, customers = f"{args.folder}/orders", f"{args.folder}/customers"
+    exports.export_sample_orders(context.spark, orders, context.run_time, args.orders, args.customers, args.seed)
+    exports.export_sample_customers(context.spark, customers, args.customers, args.seed)
 
 
 @COMMANDS(
@@ -65,14 +66,25 @@ def development_sample(context: Context, args: Namespace) -> None:
     argument("orders", help="CSV file or folder"),
     argument("customers", help="CSV file or folder"),
     flag("--dated", "the files end in a delivered_on column"),
+    flag("--crlf", "lines end in a carriage return and a line feed"),
+    flag("--single-line", "no field holds a line break, so that a large file can be read by many tasks"),
     flag("--resume", "skip the stages that the run with this --run-time has finished"),
     flag("--strict", "fail on a row that lacks a required field, in place of quarantining it"),
     flag("--check", "stop before writing if the orders fail the bronze suite"),
 )
 def run(context: Context, args: Namespace) -> None:
     """Run all six stages, from CSV files to both gold tables."""
-    options = {"quarantine": not args.strict, "check_orders": args.check}
-    medallion.run_from_csv(context.lake, args.orders, args.customers, context.run_time, args.dated, args.resume, **options)
+    medallion.run_from_csv(
+        context.lake,
+        args.orders,
+        args.customers,
+        context.run_time,
+        dated=args.dated,
+        dialect=Dialect("\r\n" if args.crlf else "\n", multi_line=not args.single_line),
+        resume=args.resume,
+        quarantine=not args.strict,
+        check_orders=args.check,
+    )
 
 
 @COMMANDS(argument("landing", help="landing folder with the two daily feeds"))
@@ -111,7 +123,8 @@ def bronze_json(context: Context, args: Namespace) -> None:
 )
 def bronze_database(context: Context, args: Namespace) -> None:
     """Append the users of a database table to bronze."""
-    bronze_jobs.ingest_database(context.lake, S.USERS_BRONZE, DatabaseTable(args.url, args.table, args.split_by, args.pieces))
+    source = DatabaseTable(args.url, args.table, args.split_by, args.pieces)
+    bronze_jobs.ingest_database(context.lake, S.USERS_BRONZE, source)
 
 
 @COMMANDS(argument("entity", choices=_SILVER), _INCREMENTAL)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -67,10 +68,23 @@ class Folder:
 
     def create_temporary(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends; return its location."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(name))
+        name = self._create_subfolder(label)
         self._fs.deleteOnExit(self._path(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """The location of a new subfolder, which is removed when the ``with`` block ends."""
+        name = self._create_subfolder(label)
+        try:
+            yield self.path(name)
+        finally:
+            self._fs.delete(self._path(name), True)
+
+    def _create_subfolder(self, label: str) -> str:
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(name))
+        return name
+
     def _path(self, name: str):
         return self._new_path(self.path(name))

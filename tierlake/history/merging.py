@@ -26,6 +26,9 @@ from tierlake.warehouse.merging import Side
 
 log = logging.getLogger(__name__)
 
+# The name under which audits report a table's size, next to its faults.
+ROW_COUNT = "row_count"
+
 
 @dataclass(frozen=True)
 class MergePlan:
@@ -127,7 +130,7 @@ def audit_merge(history: History, plan: MergePlan, table: VersionedTable, faults
     rows = current.withColumn("_before", F.lit(1)).unionByName(_moves(plan, table).withColumn("_before", F.lit(0)))
     counts = _count_faults(rows, faults, count_before=F.col("_before"), count_after=F.col("_weight"))
     after = F.col("count_after")
-    return counts.withColumn("passed", F.when(F.col("check_name") == "row_count", after > 0).otherwise(after == 0))
+    return counts.withColumn("passed", F.when(F.col("check_name") == ROW_COUNT, after > 0).otherwise(after == 0))
 
 
 def rollback(
@@ -172,6 +175,6 @@ def _count_faults(rows: DataFrame, faults: Mapping[str, Column], **weights: Colu
                 F.lit(name).alias("check_name"),
                 *(F.coalesce(F.sum(F.when(fault, weight)), F.lit(0)).alias(out) for out, weight in weights.items()),
             )
-            for name, fault in {"row_count": F.lit(True), **faults}.items()
+            for name, fault in {ROW_COUNT: F.lit(True), **faults}.items()
         ],
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierlake.errors import RefusedChangeError
 from tierlake.frames import local_frame
-from tierlake.history.merging import apply_merge, audit_merge, merge_effect, plan_merge
+from tierlake.history.merging import ROW_COUNT, MergePlan, apply_merge, audit_merge, merge_effect, plan_merge
 from tierlake.history.tables import CUSTOMERS, ORDERS, VersionedTable
 from tierlake.history.versions import History, StoredHistory
 from tierlake.quality.suites import customer_faults, order_faults
@@ -32,9 +32,21 @@ ENVIRONMENTS = ("dev", "staging", MAIN)
 # The share of a table's rows that may show one fault in a release.
 TOLERANCE = 0.01
 
+MERGE_REPORT = (
+    "step int, ref_name string, table_name string, outcome string, incoming_rows bigint, "
+    "conflicts bigint, row_change bigint, worse_checks string"
+)
+PROMOTION_REPORT = (
+    "step int, source string, target string, table_name string, outcome string, incoming_rows bigint, "
+    "conflicts bigint, rows_before bigint, rows_after bigint, failed_checks string"
+)
+
 # Per table, the named conditions that make one of its rows faulty.
 Faults = Mapping[VersionedTable, Mapping[str, Column]]
 
+# The results of one table's checks, by the name of the check.
+Results = Mapping[str, Row]
+
 
 def standard_faults() -> Faults:
     return {ORDERS: order_faults(), CUSTOMERS: customer_faults()}
@@ -64,27 +76,16 @@ def merge_open_branches(
     for step, (branch,) in enumerate(open_branches(history, target).toLocalIterator(), 1):
         plan = plan_merge(history, branch, target, list(faults))
         effects = _per_table({table: merge_effect(plan, table, checks) for table, checks in faults.items()})
-        worse = {
-            name: [e.check_name for e in rows if e.check_name != "row_count" and e.change > 0]
-            for name, rows in effects.items()
-        }
-        if not plan.is_needed:
-            outcome = UP_TO_DATE
-        elif plan.conflict_count:
-            outcome = CONFLICT
-        elif any(worse.values()):
-            outcome = FAILED_AUDIT
-        else:
-            history, outcome = apply_merge(history, plan, run_time), MERGED
-        log.log(logging.ERROR if outcome in (CONFLICT, FAILED_AUDIT) else logging.INFO, "%s: %s", branch, outcome)
+        worse = {name: _worse_checks(results) for name, results in effects.items()}
+        outcome = _outcome(plan, has_failed=any(worse.values()))
+        if outcome == MERGED:
+            history = apply_merge(history, plan, run_time)
+        elif outcome != UP_TO_DATE:
+            log.error("%s stays open: %s", branch, outcome)
         for name, size in plan.sizes.items():
-            growth = next(e.change for e in effects[name] if e.check_name == "row_count")
-            report.append((step, branch, name, outcome, size.incoming_rows, size.conflicts, growth, ",".join(worse[name])))
-    columns = (
-        "step int, ref_name string, table_name string, outcome string, incoming_rows bigint, "
-        "conflicts bigint, row_change bigint, worse_checks string"
-    )
-    return history, local_frame(history.lake.spark, report, columns)
+            counts = size.incoming_rows, size.conflicts, effects[name][ROW_COUNT].change
+            report.append((step, branch, name, outcome, *counts, ",".join(worse[name])))
+    return history, local_frame(history.lake.spark, report, MERGE_REPORT)
 
 
 def promote(
@@ -102,46 +103,54 @@ def promote(
     audit ends the promotion, and nothing is tagged. Returns the new history and one report row
     per step and table.
     """
-    if not history.refs.where(F.col("ref_name") == tag).isEmpty():
+    if history.has_ref(tag):
         raise RefusedChangeError(f"{tag} exists already; a release needs a new tag")
-    report, is_going = [], True
+    report, has_failed = [], False
     for step, (source, target) in enumerate(pairwise(path), 1):
-        if not is_going:
-            report += [(step, source, target, table.name, NOT_RUN, *[None] * 5) for table in faults]
+        if has_failed:
+            report += [(step, source, target, table.name, NOT_RUN, None, None, None, None, None) for table in faults]
             continue
         plan = plan_merge(history, source, target, list(faults), prefer="source")
         audits = _per_table({table: audit_merge(history, plan, table, checks) for table, checks in faults.items()})
-        sizes = {name: next(r for r in rows if r.check_name == "row_count") for name, rows in audits.items()}
-        failed = {name: _failed_checks(rows, sizes[name].count_after, tolerance) for name, rows in audits.items()}
-        is_going = not any(failed.values())
-        if is_going:
-            history, outcome = apply_merge(history, plan, run_time), MERGED if plan.is_needed else UP_TO_DATE
-        else:
-            outcome = FAILED_AUDIT
+        failed = {name: _failed_checks(results, tolerance) for name, results in audits.items()}
+        has_failed = any(failed.values())
+        if has_failed:
             log.error("%s is not promoted to %s; failed checks: %s", source, target, failed)
+        else:
+            history = apply_merge(history, plan, run_time)
         for name, size in plan.sizes.items():
-            counts = size.incoming_rows, size.conflicts, sizes[name].count_before, sizes[name].count_after
-            report.append((step, source, target, name, outcome, *counts, ",".join(failed[name])))
-    if is_going:
+            rows = audits[name][ROW_COUNT]
+            counts = size.incoming_rows, size.conflicts, rows.count_before, rows.count_after
+            report.append((step, source, target, name, _outcome(plan, has_failed), *counts, ",".join(failed[name])))
+    if not has_failed:
         history = history.create_ref(tag, path[-1])
-    columns = (
-        "step int, source string, target string, table_name string, outcome string, incoming_rows bigint, "
-        "conflicts bigint, rows_before bigint, rows_after bigint, failed_checks string"
-    )
-    release = F.lit(tag if is_going else None).cast("string")
-    return history, local_frame(history.lake.spark, report, columns).withColumn("release_tag", release)
+    release = F.lit(None if has_failed else tag).cast("string")
+    return history, local_frame(history.lake.spark, report, PROMOTION_REPORT).withColumn("release_tag", release)
+
+
+def _outcome(plan: MergePlan, has_failed: bool) -> str:
+    if plan.prefer is None and plan.conflict_count:
+        return CONFLICT
+    if has_failed:
+        return FAILED_AUDIT
+    return MERGED if plan.is_needed else UP_TO_DATE
 
 
-def _per_table(results: Mapping[VersionedTable, DataFrame]) -> dict[str, list[Row]]:
+def _per_table(results: Mapping[VersionedTable, DataFrame]) -> dict[str, Results]:
     """Compute the few result rows of all tables in one job."""
     labelled = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in results.items())
-    found = reduce(DataFrame.union, labelled).collect()
-    return {table.name: [row for row in found if row.table_name == table.name] for table in results}
+    found = {table.name: {} for table in results}
+    for row in reduce(DataFrame.union, labelled).collect():
+        found[row.table_name][row.check_name] = row
+    return found
+
+
+def _worse_checks(effects: Results) -> list[str]:
+    return [name for name, effect in effects.items() if name != ROW_COUNT and effect.change > 0]
 
 
-def _failed_checks(audit: Sequence[Row], size: int, tolerance: float) -> list[str]:
-    return [
-        row.check_name
-        for row in audit
-        if not row.passed and (row.check_name == "row_count" or row.count_after > tolerance * size)
-    ]
+def _failed_checks(audit: Results, tolerance: float) -> list[str]:
+    size = audit[ROW_COUNT].count_after
+    if not size:
+        return [ROW_COUNT]
+    return [name for name, result in audit.items() if name != ROW_COUNT and result.count_after > tolerance * size]

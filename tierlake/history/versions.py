@@ -18,7 +18,7 @@ from tierlake.functions.dates import time_literal
 from tierlake.history.graph import IN_MEMORY_LIMIT, CommitGraph, commit_graph
 from tierlake.history.tables import COMMITS, REFS, VersionedTable
 from tierlake.operators.diff import describe_changes
-from tierlake.operators.narrowing import narrow_to_keys
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.sources.landing import read_source, source_path
 from tierlake.warehouse import MAIN, Lakehouse, Table
 from tierlake.warehouse.catalog import BRANCH, TAG
@@ -70,6 +70,9 @@ class History:
             self._heads.update((name, found.get(name)) for name in names)
         return [self._heads[version] if isinstance(version, str) else version for version in versions]
 
+    def has_ref(self, name: str) -> bool:
+        return not self.refs.where(F.col("ref_name") == name).isEmpty()
+
     def chain(self, version: Version) -> DataFrame:
         """The commits that lead to a version, with ``commit_no`` counting from 1 at the oldest."""
         return self.graph.numbering(commit_no=self.resolve(version)[0])
@@ -87,7 +90,7 @@ class History:
         entries = self.log(table)
         if differing:
             apart = numbers.where(~F.col(differing[0]).eqNullSafe(F.col(differing[1])))
-            entries = narrow_to_keys(entries, entries.join(apart, "commit_id", "left_semi"), [table.key])
+            entries = KeyFilter(entries.join(apart, "commit_id", "left_semi"), [table.key]).apply(entries)
         written = entries.select("commit_id", table.key, written_row(table).alias("_row"))
         latest = (F.max_by("_row", label).alias(label) for label in versions)
         return written.join(numbers, "commit_id").groupBy(table.key).agg(*latest)
@@ -165,7 +168,7 @@ class StoredHistory(History):
     def create_ref(self, name: str, version: Version, ref_type: str = TAG) -> StoredHistory:
         """Tag a version, or fork a branch from it. Nothing changes if the name exists."""
         (commit_id,) = self.resolve(version)
-        if commit_id is None or not self.refs.where(F.col("ref_name") == name).isEmpty():
+        if commit_id is None or self.has_ref(name):
             return self
         return self._write(f"Create {name}", lambda transaction: self._point(transaction, name, ref_type, commit_id))
 

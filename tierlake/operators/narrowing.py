@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,23 @@ from tierlake.functions.columns import quoted
 SLOTS = 1 << 27
 
 
-def narrow_to_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], slots: int = SLOTS) -> DataFrame:
-    """All rows whose key is in ``keys``, and all rows of a few other keys.
+@dataclass(frozen=True)
+class KeyFilter:
+    """Lets through all rows whose columns ``on`` match a row of ``keys``, and those of a few other keys.
 
     The keys are hashed into a bitmap whose size is fixed however many they are, so it can always
     be broadcast, and a hot key never gathers in one task. Another key gets through with a chance
     of about ``len(keys) / slots``, and then in every table alike. Use this where handling extra
     keys is harmless: before recomputing, comparing or joining them.
     """
-    key = ", ".join(f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on)
-    slot = f"pmod(xxhash64({key}), {slots})"
-    word, bit = f"shiftright({slot}, 6)", f"CAST({slot} & 63 AS INT)"
-    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")
+
+    keys: DataFrame
+    on: Sequence[str]
+    slots: int = SLOTS
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        key = ", ".join(f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in self.on)
+        slot = f"pmod(xxhash64({key}), {self.slots})"
+        word, bit = f"shiftright({slot}, 6)", f"CAST({slot} & 63 AS INT)"
+        bitmap = self.keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+        return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")

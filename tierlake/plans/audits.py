@@ -13,6 +13,7 @@ from tierlake.functions.columns import is_complete
 from tierlake.functions.dates import month_start
 from tierlake.functions.numbers import is_positive
 from tierlake.operators.dedup import latest_per_key
+from tierlake.operators.diff import align
 from tierlake.operators.profile import distinct_count
 from tierlake.plans.gold import spend_per_customer
 from tierlake.warehouse import Lakehouse
@@ -100,6 +101,21 @@ def join_leftovers(silver_orders: DataFrame, silver_customers: DataFrame, receiv
     )
 
 
+def restatements(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """Each month and status of two versions of the gold order table, with the figures of both.
+
+    Late rows keep changing months that were reported long ago; this shows by how much. A group
+    that one version lacks counts as zero there.
+    """
+    key = list(S.ORDER_ANALYTICS.key)
+    sides = align(key, ["total_orders", "total_revenue"], reported=reported, current=current)
+    figures = []
+    for side in ("reported", "current"):
+        figures.append(F.coalesce(f"{side}.total_orders", F.lit(0)).alias(f"{side}_orders"))
+        figures.append(F.coalesce(f"{side}.total_revenue", F.lit(0.0)).alias(f"{side}_revenue"))
+    return sides.select(*key, *figures)
+
+
 def layer_pairs() -> list[tuple[str, str]]:
     """The six layer tables, each with its branch."""
     return [(layer, name) for layer, names in S.LAYER_TABLES.items() for name in names]

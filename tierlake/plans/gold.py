@@ -97,7 +97,7 @@ def build(lake: Lakehouse, report: Report, run_time: datetime, marks: dict[str,
     """Rebuild a gold table from the stored silver tables and return its size."""
     sources = [pin(lake, table, S.SILVER) for table in report.sources]
     with layer_transaction(lake, S.GOLD, f"Build {report.table.name}") as transaction:
-        size = transaction.replace(report.table, report.rows([source.rows for source in sources], run_time))
+        size = transaction.replace(report.table, report.rows([source.read() for source in sources], run_time))
         mark_sources(transaction, report.table, sources, marks)
     log.info("%s: %d rows", report.table.name, size)
     return size

@@ -19,10 +19,10 @@ from tierlake.functions.columns import is_complete
 from tierlake.functions.dates import time_literal
 from tierlake.operators.dedup import latest_per_key
 from tierlake.operators.diff import align, changed_rows
-from tierlake.operators.narrowing import narrow_to_keys
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.plans import bronze, gold, silver
 from tierlake.plans.bronze import layer_transaction
-from tierlake.plans.lineage import Backlog, backlog, mark_sources, pin
+from tierlake.plans.lineage import Backlog, Source, backlog, mark_sources, pin
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.compaction import limit_pending_changes
 from tierlake.warehouse.loading import rejects_name, with_missing_fields
@@ -55,10 +55,11 @@ def refresh_silver(lake: Lakehouse, refinement: silver.Refinement, run_time: dat
     if new is None:
         silver.build(lake, refinement, run_time)
     elif not new.is_empty:
-        cleaned = refinement.clean(refinement.newest(narrow_to_keys(source.rows, new.written, table.key)), run_time)
+        touched = KeyFilter(new.written, table.key)
+        cleaned = refinement.clean(refinement.newest(source.read(touched)), run_time)
         with lake.transaction(S.SILVER, f"Merge new rows into {table.name}") as transaction:
-            stored = narrow_to_keys(transaction.read(table), new.written, table.key)
-            _store_difference(transaction, table, stored, cleaned.where(refinement.belongs()), "processed_at", run_time)
+            fresh = cleaned.where(refinement.belongs())
+            _store_difference(transaction, table, touched, fresh, "processed_at", run_time)
             quarantine_new(transaction, refinement, cleaned)
             mark_sources(transaction, table, [source])
         limit_pending_changes(lake, table, S.SILVER)
@@ -90,7 +91,7 @@ def refresh_order_analytics(lake: Lakehouse, run_time: datetime) -> None:
         affected = F.expr(f"{month_no} IN ({', '.join(map(str, sorted(months)))})" if months else "false")
         with lake.transaction(S.GOLD, f"Update {len(months)} months of {report.table.name}") as transaction:
             untouched = transaction.read(report.table).where(~affected)
-            fresh = report.rows([source.rows.where(affected)], run_time)
+            fresh = report.rows([source.read().where(affected)], run_time)
             transaction.replace(report.table, untouched.unionByName(fresh))
             mark_sources(transaction, report.table, [source])
 
@@ -105,11 +106,11 @@ def refresh_customer_analytics(lake: Lakehouse, run_time: datetime) -> None:
     if orders is None or customers is None:
         gold.build(lake, report, run_time)
     elif not (orders.is_empty and customers.is_empty):
-        affected = _old_and_new(orders, S.ORDERS_SILVER).select(*table.key).union(customers.written.select(*table.key))
-        fresh = report.rows([narrow_to_keys(source.rows, affected, table.key) for source in sources], run_time)
+        buyers = _old_and_new(orders, S.ORDERS_SILVER).select(*table.key)
+        touched = KeyFilter(buyers.union(customers.written.select(*table.key)), table.key)
+        fresh = report.rows([source.read(touched) for source in sources], run_time)
         with lake.transaction(S.GOLD, f"Update {table.name}") as transaction:
-            stored = narrow_to_keys(transaction.read(table), affected, table.key)
-            _store_difference(transaction, table, stored, fresh, "created_at", run_time)
+            _store_difference(transaction, table, touched, fresh, "created_at", run_time)
             mark_sources(transaction, table, sources)
         limit_pending_changes(lake, table, S.GOLD)
 
@@ -125,7 +126,7 @@ def upsert_current_customers(lake: Lakehouse, delivered: DataFrame) -> int:
     complete = delivered.where(is_complete(S.DATED_CUSTOMERS_BRONZE.columns))
     arrivals = complete.select(*S.CUSTOMER, day.alias(first), day.alias(last))
     with layer_transaction(lake, S.SILVER, f"Upsert {table.name}") as transaction:
-        stored = narrow_to_keys(transaction.read(table), arrivals, table.key)
+        stored = transaction.read(table, KeyFilter(arrivals, table.key))
         winners = latest_per_key(
             stored.unionByName(arrivals), table.key, [last, "signup_date"], F.min(first).alias("_earliest")
         )
@@ -137,23 +138,23 @@ def upsert_current_customers(lake: Lakehouse, delivered: DataFrame) -> int:
 
 def changes_between(lake: Lakehouse, table: Table, old_id: int, new_id: int, values: list[str]) -> DataFrame:
     """The inserts, updates and deletes that lead from one commit to a later one."""
-    old, new = lake.read(table, old_id), lake.read(table, new_id)
-    if added := lake.added_since(table, new_id, old_id):
-        written = lake.store.read_touched(added)
-        old, new = (narrow_to_keys(rows, written, table.key) for rows in (old, new))
+    added = lake.added_since(table, new_id, old_id)
+    touched = None if added is None else KeyFilter(lake.store.read_touched(added), table.key)
+    old, new = (Source(lake, table.name, commit_id).read(touched) for commit_id in (old_id, new_id))
     return changed_rows(align(table.key, values, old=old, new=new), table.key, values)
 
 
 def _old_and_new(new: Backlog, table: Table) -> DataFrame:
     """The touched rows as they are and as they were; an order may have left its month or customer."""
-    return new.written.unionByName(narrow_to_keys(new.before, new.written, table.key))
+    return new.written.unionByName(new.before.read(KeyFilter(new.written, table.key)))
 
 
 def _store_difference(
-    transaction: Transaction, table: Table, stored: DataFrame, fresh: DataFrame, stamp: str, run_time: datetime
+    transaction: Transaction, table: Table, touched: KeyFilter, fresh: DataFrame, stamp: str, run_time: datetime
 ) -> None:
-    """Upsert what turns ``stored`` into ``fresh``. Rows that stay the same keep their ``stamp``."""
+    """Upsert what turns the ``touched`` rows into ``fresh``. Rows that stay the same keep their ``stamp``."""
     values = [name for name in table.values if name != stamp]
+    stored = transaction.read(table, touched)
     changes = changed_rows(align(table.key, values, old=stored, new=fresh), table.key, values)
     count = transaction.upsert(table, changes.withColumn(stamp, time_literal(run_time)), F.col("action") == "delete")
     log.info("%s: %d rows inserted, updated or deleted", table.name, count)

@@ -7,20 +7,26 @@ are new to it, even after a crash or a rollback.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.transaction import Transaction
 
 
-class Source(NamedTuple):
+@dataclass(frozen=True)
+class Source:
     """A table pinned to the commit on which its branch stood when a job began."""
 
+    lake: Lakehouse
     name: str
     commit_id: int
-    rows: DataFrame
+
+    def read(self, only: KeyFilter | None = None) -> DataFrame:
+        return self.lake.store.read(self.lake.version(self.name, self.commit_id), only)
 
 
 class Backlog(NamedTuple):
@@ -30,14 +36,13 @@ class Backlog(NamedTuple):
     """
 
     written: DataFrame
-    before: DataFrame
+    before: Source
     is_empty: bool
 
 
 def pin(lake: Lakehouse, table: Table, branch: str) -> Source:
-    """Read a table at the current head of ``branch``."""
-    rows = lake.read(table.name, commit_id := lake.catalog.resolve(branch).commit_id)
-    return Source(table.name, commit_id, rows)
+    """A table at the current head of ``branch``."""
+    return Source(lake, table.name, lake.catalog.resolve(branch).commit_id)
 
 
 def mark_sources(
@@ -52,11 +57,13 @@ def mark_sources(
 def backlog(lake: Lakehouse, table: Table, branch: str, source: Source) -> Backlog | None:
     """What ``table`` has yet to take in from ``source``; None if only a rebuild can tell."""
     seen = lake.marks(table, branch).get(_mark(source))
-    added = None if seen is None else lake.added_since(source.name, source.commit_id, int(seen))
+    if seen is None:
+        return None
+    before = replace(source, commit_id=int(seen))
+    added = lake.added_since(source.name, source.commit_id, before.commit_id)
     if added is None:
         return None
-    before = lake.read(source.name, int(seen))
-    return Backlog(lake.store.read_touched(added), before, not added.parts and not added.changes)
+    return Backlog(lake.store.read_touched(added), before, is_empty=not (added.parts or added.changes))
 
 
 def _mark(source: Source) -> str:

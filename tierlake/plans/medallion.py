@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from tierlake.errors import TierlakeError
 from tierlake.plans import bronze, gold, silver
 from tierlake.quality.checks import enforce
 from tierlake.quality.suites import bronze_order_checks
-from tierlake.sources.csv_files import read_csv
+from tierlake.sources.csv_files import STANDARD, Dialect, read_csv
 from tierlake.warehouse import Lakehouse, Table
 
 log = logging.getLogger(__name__)
@@ -75,11 +76,11 @@ def stages(
         Stage(S.BRONZE, S.ORDERS_BRONZE.name, load_orders),
         Stage(S.BRONZE, S.CUSTOMERS_BRONZE.name, load_customers),
         *(
-            Stage(S.SILVER, step.silver.name, lambda marks, step=step: silver.build(lake, step, run_time, marks))
+            Stage(S.SILVER, step.silver.name, partial(silver.build, lake, step, run_time))
             for step in (silver.ORDERS, silver.CUSTOMERS)
         ),
         *(
-            Stage(S.GOLD, step.table.name, lambda marks, step=step: gold.build(lake, step, run_time, marks))
+            Stage(S.GOLD, step.table.name, partial(gold.build, lake, step, run_time))
             for step in (gold.ORDER_ANALYTICS, gold.CUSTOMER_ANALYTICS)
         ),
     ]
@@ -105,8 +106,8 @@ def run_stages(lake: Lakehouse, steps: Sequence[Stage], run_time: datetime, resu
         except Exception as error:
             results.append(StageResult(stage.table_name, FAILED, time.monotonic() - started))
             results += [StageResult(later.table_name, NOT_RUN) for later in steps[len(results) :]]
-            message = f"stage {stage.table_name} of run {run} failed: {str(error).partition(chr(10))[0]}"
-            raise StageFailedError(message, results) from error
+            cause = str(error).partition("\n")[0]
+            raise StageFailedError(f"stage {stage.table_name} of run {run} failed: {cause}", results) from error
         results.append(StageResult(stage.table_name, DONE, time.monotonic() - started))
         log.info("stage %s: done in %.1f s", stage.table_name, results[-1].seconds)
     return results
@@ -124,23 +125,23 @@ def run_from_csv(
     orders_path: str,
     customers_path: str,
     run_time: datetime,
+    *,
     dated: bool = False,
+    dialect: Dialect = STANDARD,
     resume: bool = False,
-    **options: bool,
+    quarantine: bool = True,
+    check_orders: bool = False,
 ) -> list[StageResult]:
-    """Run all stages on CSV files, which end in a ``delivered_on`` column if they are ``dated``.
-
-    ``options`` are those of ``stages``.
-    """
-    orders, customers = (
-        (S.DATED_ORDERS_BRONZE, S.DATED_CUSTOMERS_BRONZE) if dated else (S.ORDERS_BRONZE, S.CUSTOMERS_BRONZE)
-    )
+    """Run all stages on CSV files, which end in a ``delivered_on`` column if they are ``dated``."""
+    orders = S.DATED_ORDERS_BRONZE if dated else S.ORDERS_BRONZE
+    customers = S.DATED_CUSTOMERS_BRONZE if dated else S.CUSTOMERS_BRONZE
     steps = stages(
         lake,
-        lambda: read_csv(lake.spark, orders_path, orders.schema),
-        lambda: read_csv(lake.spark, customers_path, customers.schema),
+        partial(read_csv, lake.spark, orders_path, orders.schema, dialect),
+        partial(read_csv, lake.spark, customers_path, customers.schema, dialect),
         run_time,
-        **options,
+        quarantine,
+        check_orders,
     )
     return run_stages(lake, steps, run_time, resume)
 

@@ -21,7 +21,7 @@ from tierlake.functions.dates import calendar_parts, time_literal
 from tierlake.functions.numbers import is_positive
 from tierlake.functions.text import email_domain, normalize_label
 from tierlake.operators.dedup import latest_per_key
-from tierlake.operators.narrowing import narrow_to_keys
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.plans.bronze import layer_transaction
 from tierlake.plans.lineage import mark_sources, pin
 from tierlake.warehouse import Lakehouse, Table
@@ -105,10 +105,11 @@ def build(
 ) -> CleaningCounts:
     """Rebuild a silver table from all of its stored bronze table. A rerun doubles nothing."""
     source = pin(lake, refinement.bronze, S.BRONZE)
+    received = source.read()
     with layer_transaction(lake, S.SILVER, f"Build {refinement.silver.name}") as transaction:
-        written = _replace(transaction, refinement, source.rows, run_time)
+        written = _replace(transaction, refinement, received, run_time)
         mark_sources(transaction, refinement.silver, [source], marks)
-    counts = CleaningCounts(source.rows.count(), *written)
+    counts = CleaningCounts(received.count(), *written)
     log.info("%s: %d rows before cleaning, %d after, %d rejected", refinement.silver.name, *counts)
     return counts
 
@@ -129,7 +130,7 @@ def backfill_month(lake: Lakehouse, received: DataFrame, year: int, month: int,
         placed = F.col("order_date")
         in_month = received.where((F.year(placed) == year) & (F.month(placed) == month))
         # Every version of these orders is needed to tell whether the newest lies in the month.
-        candidates = narrow_to_keys(received, in_month, ORDERS.silver.key)
+        candidates = KeyFilter(in_month, ORDERS.silver.key).apply(received)
         rows = ORDERS.rows(candidates, run_time)
         return transaction.replace_partition(S.ORDERS_SILVER_BY_MONTH, rows, {"year": year, "month": month})
 

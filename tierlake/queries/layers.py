@@ -54,7 +54,8 @@ def gold_customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_email_domain_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of customers, orders and spend per email domain."""
     lake = Lakehouse.temporary(spark)
-    gold.store(lake, gold.EMAIL_DOMAINS, [_silver_orders(spark, data_dir), _silver_customers(spark, data_dir)], RUN_TIME)
+    sources = [_silver_orders(spark, data_dir), _silver_customers(spark, data_dir)]
+    gold.store(lake, gold.EMAIL_DOMAINS, sources, RUN_TIME)
     return lake.read(S.EMAIL_DOMAIN_ANALYTICS, S.GOLD)
 
 
@@ -102,6 +103,32 @@ def medallion_daily_increment(
     return reduce(DataFrame.union, after_runs)
 
 
+def gold_customer_increment(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 30)) -> DataFrame:
+    """The gold customer table, built from the deliveries before ``cutoff`` and then brought up to date.
+
+    The second run recomputes only the customers that the later deliveries touched.
+    """
+    lake = Lakehouse.temporary(spark)
+    feeds = [read_source(spark, data_dir, feed) for feed in (ORDER_FEED, CUSTOMER_FEED)]
+    incremental.run_daily(lake, *(_before(feed, cutoff) for feed in feeds), RUN_TIME)
+    incremental.run_daily(lake, *feeds, RUN_TIME)
+    return lake.read(S.CUSTOMER_ANALYTICS, S.GOLD).drop("created_at")
+
+
+def gold_restatements(spark: SparkSession, data_dir: str, reported_on: date = date(2024, 7, 1)) -> DataFrame:
+    """The months before ``reported_on`` as gold had them on that day, and as it has them now.
+
+    The earlier version is tagged, and read back by time travel after gold has been rebuilt.
+    """
+    lake, feed = Lakehouse.temporary(spark), read_source(spark, data_dir, ORDER_FEED)
+    tag = f"reported-{reported_on}"
+    gold.store(lake, gold.ORDER_ANALYTICS, [silver.ORDERS.rows(_before(feed, reported_on), RUN_TIME)], RUN_TIME)
+    lake.create_tag(tag, S.GOLD)
+    gold.store(lake, gold.ORDER_ANALYTICS, [silver.ORDERS.rows(feed, RUN_TIME)], RUN_TIME)
+    closed = f"year * 12 + month < {reported_on.year * 12 + reported_on.month}"
+    return audits.restatements(*(lake.read(S.ORDER_ANALYTICS, ref, where=closed) for ref in (tag, S.GOLD)))
+
+
 def silver_orders_upsert(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 1)) -> DataFrame:
     """The inserts, updates and deletes that the deliveries from ``cutoff`` on cause in silver."""
     lake, feed = Lakehouse.temporary(spark), read_source(spark, data_dir, ORDER_FEED)
@@ -160,6 +187,12 @@ def table_preview(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFr
     return ordering.preview(stored, ["order_id"], limit)
 
 
+def orders_page(spark: SparkSession, data_dir: str, offset: int = 1000, length: int = 100) -> DataFrame:
+    """One page of the stored silver orders in order of id, at the same cost however deep it lies."""
+    stored = _with_silver_orders(spark, data_dir).read(S.ORDERS_SILVER, S.SILVER, columns=_ORDER_COLUMNS)
+    return ordering.page(stored, ["order_id"], offset, length)
+
+
 def orders_chunk_slices(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
     """The silver orders in order of id, cut into consecutive slices for batch-wise work."""
     orders = _silver_orders(spark, data_dir).select("order_id", "total_amount")

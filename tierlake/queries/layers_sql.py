@@ -83,6 +83,21 @@ SELECT run_no, year, month, status, count(*)::INT AS total_orders, sum(total_amo
 FROM runs GROUP BY ALL
 """
 
+GOLD_CUSTOMER_INCREMENT = f"WITH {LAYERS} SELECT * FROM customer_analytics"
+
+GOLD_RESTATEMENTS = f"""
+WITH {LAYERS},
+versions AS (
+    SELECT true AS was_reported, * FROM {silver_orders("delivered_on < DATE '2024-07-01'")}
+    UNION ALL SELECT false, * FROM orders_silver)
+SELECT year, month, status,
+       count(*) FILTER (was_reported)::INT AS reported_orders,
+       coalesce(sum(total_amount) FILTER (was_reported), 0) AS reported_revenue,
+       count(*) FILTER (NOT was_reported)::INT AS current_orders,
+       coalesce(sum(total_amount) FILTER (NOT was_reported), 0) AS current_revenue
+FROM versions WHERE order_date < TIMESTAMP '2024-07-01' GROUP BY ALL
+"""
+
 SILVER_ORDERS_UPSERT = f"""
 WITH {LAYERS},
 old AS (SELECT order_id, customer_id, order_date, total_amount, status
@@ -130,6 +145,12 @@ SELECT row_number() OVER (ORDER BY order_id)::INT AS row_no, order_id, customer_
 FROM orders_silver QUALIFY row_no <= 10
 """
 
+ORDERS_PAGE = f"""
+WITH {LAYERS}
+SELECT order_id, customer_id, order_date, total_amount, status, row_number() OVER (ORDER BY order_id) - 1 AS position
+FROM orders_silver ORDER BY order_id LIMIT 100 OFFSET 1000
+"""
+
 ORDERS_CHUNK_SLICES = f"""
 WITH {LAYERS}
 SELECT row_offset, count(*) AS row_count, min(order_id) AS first_order_id, max(order_id) AS last_order_id,

@@ -24,7 +24,8 @@ WITH numbered AS (
     SELECT *, min(row_id) OVER (PARTITION BY id) AS first_row_id
     FROM (SELECT *, {integer_of(stripped("user_id"))} AS id FROM raw_users))
 """ + " UNION ALL ".join(
-    f"SELECT row_id, '{name}' AS violation, upload FROM numbered WHERE {applies}" for name, applies in _CONSTRAINTS.items()
+    f"SELECT row_id, '{name}' AS violation, upload FROM numbered WHERE {applies}"
+    for name, applies in _CONSTRAINTS.items()
 )
 
 USERS_EMAIL_VALIDATION = f"""
@@ -67,10 +68,39 @@ SELECT upload, count(*) AS total_rows, count(*) FILTER (is_valid) AS valid_rows,
 FROM judged GROUP BY upload
 """
 
+_ERRORS = {
+    "user_id is required": _blank("raw_id"),
+    "user_id is not a valid integer": f"NOT {_blank('raw_id')} AND user_id IS NULL",
+    "email is required": _blank("email"),
+    "email has more than 255 characters": "length(email) > 255",
+    "Invalid email format": f"NOT {email_is_valid('email')}",
+    "Age must be between 0 and 120": "age NOT BETWEEN 0 AND 120",
+    "age exceeds 32 bits": "age NOT BETWEEN -2147483648 AND 2147483647",
+    "user_id already exists": "user_id IS NOT NULL AND (row_id > first_id OR user_id IN (FROM stored_ids))",
+    "Email already exists": "email <> '' AND (row_id > first_email OR email IN (FROM stored_emails))",
+}
+_ERROR_ROWS = " UNION ALL ".join(
+    f"SELECT row_id, upload, '{message}' AS error_message FROM numbered WHERE {applies}"
+    for message, applies in _ERRORS.items()
+)
+
+USERS_ERROR_REPORT = f"""
+WITH {USERS},
+stored_ids AS (SELECT user_id FROM stored_users),
+stored_emails AS (SELECT email FROM stored_users),
+numbered AS (
+    SELECT *, min(row_id) OVER (PARTITION BY user_id) AS first_id, min(row_id) OVER (PARTITION BY email) AS first_email
+    FROM prepared JOIN (SELECT row_id, user_id AS raw_id FROM raw_users) USING (row_id))
+SELECT upload, error_message, count(*) AS row_count, count(*) FILTER (errors = 1) AS sole_error_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY row_id) AS errors FROM ({_ERROR_ROWS}))
+GROUP BY ALL
+"""
+
 USERS_SPEC_INGEST = f"""
 WITH {USERS}
 SELECT * FROM stored_users
 UNION ALL
 SELECT user_id, email, age::INT, created_at FROM judged
-WHERE is_valid AND upload IN (SELECT upload FROM judged GROUP BY upload HAVING sum(is_valid::INT) * 100 >= count(*) * 95)
+WHERE is_valid
+  AND upload IN (SELECT upload FROM judged GROUP BY upload HAVING sum(is_valid::INT) * 100 >= count(*) * 95)
 """

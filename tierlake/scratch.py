@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +39,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, pins values that could differ between evaluations, and tells the
     planner the true size, so that a small result is broadcast and a large one is not.
     """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed after the ``with`` block. For jobs that never end."""
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    with Folder(spark, shared_folder(spark)).temporary("step") as folder:
+        yield _write_and_read(rows, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,6 +7,7 @@ at a line break inside quotes and confuse empty text with null. The options here
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,13 +15,42 @@ from pyspark.sql.types import StructType
 # A file whose records may span lines is read by a single task, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
 
-_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_COMMON_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"'}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How the records of some CSV files end.
+
+    Turn ``multi_line`` off where no field holds a line break. A large file is then split and
+    read by many tasks.
+    """
+
+    line_end: str = "\n"
+    multi_line: bool = True
+
+    def read_options(self) -> dict[str, str]:
+        """Options under which a wrong header, or a value that does not fit its type, fails the read."""
+        return {
+            **_COMMON_OPTIONS,
+            "lineSep": self.line_end,
+            "multiLine": str(self.multi_line).lower(),
+            "mode": "FAILFAST",
+            "enforceSchema": "false",
+            # Bare empty fields are null in any case; no text may be taken for null besides.
+            "nullValue": uuid.uuid4().hex,
+        }
+
+
+# The dialect that ``write_csv`` writes.
+STANDARD = Dialect()
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write UTF-8 files with headers into a new folder. Null is written bare, empty text quoted."""
     rows.write.partitionBy(*partition_by).options(
-        **_DIALECT,
+        **_COMMON_OPTIONS,
+        lineSep=STANDARD.line_end,
         nullValue="",
         emptyValue='""',
         ignoreLeadingWhiteSpace="false",
@@ -30,25 +60,14 @@ def write_csv(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ())
     ).csv(folder)
 
 
-def read_options(line_end: str = "\n") -> dict[str, str]:
-    """Options under which a wrong header, or a value that does not fit its type, fails the read."""
-    return {
-        **_DIALECT,
-        "lineSep": line_end,
-        "multiLine": "true",
-        "mode": "FAILFAST",
-        "enforceSchema": "false",
-        # Bare empty fields are null in any case; no text may be taken for null besides.
-        "nullValue": uuid.uuid4().hex,
-    }
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_end: str = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, dialect: Dialect = STANDARD
+) -> DataFrame:
     """Read a file or folder against ``schema``, or with inferred types if there is none.
 
     Spark parses only the columns that a job uses, so a bare count does not validate the files.
     """
-    if schema is not None:
-        return spark.read.options(**read_options(line_end)).schema(schema.toNullable()).csv(path)
-    options = {**read_options(line_end), "nullValue": "", "inferSchema": "true"}
-    return spark.read.options(**options).csv(path)
+    reader = spark.read.options(**dialect.read_options())
+    if schema is None:
+        return reader.options(nullValue="", inferSchema="true").csv(path)
+    return reader.schema(schema.toNullable()).csv(path)

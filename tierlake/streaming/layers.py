@@ -19,7 +19,7 @@ from tierlake.functions.columns import is_complete
 from tierlake.functions.dates import utc_now
 from tierlake.operators.dedup import newest_row
 from tierlake.plans import incremental, silver
-from tierlake.scratch import materialize
+from tierlake.scratch import materialized
 from tierlake.streaming.runner import StreamJob
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.compaction import limit_pending_changes
@@ -79,10 +79,10 @@ def customer_analytics_job(
     )
 
     def write(transaction: Transaction, piece: DataFrame) -> None:
-        touched = materialize(piece)
-        for name, refinement in refinements.items():
-            versions = touched.where(F.col("entity") == name).select(f"{name}.*")
-            _upsert(transaction, refinement, versions, clock())
+        with materialized(piece) as touched:
+            for name, refinement in refinements.items():
+                versions = touched.where(F.col("entity") == name).select(f"{name}.*")
+                _upsert(transaction, refinement, versions, clock())
 
     def afterwards() -> None:
         incremental.refresh_customer_analytics(lake, clock())

@@ -34,7 +34,7 @@ def file_stream(
     files_per_piece: int = FILES_PER_PIECE,
 ) -> DataFrame:
     """The CSV or Parquet files below ``folder``, oldest first, as a stream of bounded pieces."""
-    options = csv_files.read_options() if file_format == "csv" else {}
+    options = csv_files.STANDARD.read_options() if file_format == "csv" else {}
     reader = spark.readStream.format(file_format).schema(schema.toNullable())
     return reader.options(**options, maxFilesPerTrigger=files_per_piece, recursiveFileLookup="true").load(folder)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tierlake.functions.columns import named
 from tierlake.functions.dates import utc_now
-from tierlake.operators.narrowing import narrow_to_keys
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.spec.ingestion import rejects_table
 from tierlake.spec.model import Spec
 from tierlake.spec.preparation import prepare
@@ -43,8 +44,8 @@ def validation_job(
         earlier = [destination, transaction.read(accepted), transaction.read(transaction.widen(rejects))]
 
         def taken(key: Sequence[str]) -> DataFrame:
-            keys = [rows.select(*(named(c).cast(prepared.schema[c].dataType) for c in key)) for rows in earlier]
-            return narrow_to_keys(keys[0].union(keys[1]).union(keys[2]), prepared, key)
+            columns = [named(name).cast(prepared.schema[name].dataType) for name in key]
+            return KeyFilter(prepared, key).apply(reduce(DataFrame.union, (rows.select(*columns) for rows in earlier)))
 
         judged = validate(prepared, spec, taken)
         transaction.append_sorted_out(accepted, rejects, judged, is_invalid())

@@ -20,6 +20,9 @@ from tierlake.warehouse.tables import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# Files count as small below this share of the target size.
+SMALL_FILE_SHARE = 0.5
+
 # Reads slow down with every pending batch of changes; this many are tolerated.
 MAX_PENDING_CHANGES = 16
 
@@ -39,7 +42,8 @@ def compact(
     """Fold in pending changes, or pack small files together. False if there was nothing to do.
 
     Files are packed within their partition into bins of about ``target_bytes``, and each bin is
-    one task and one new file. Partitions that would not get fewer files are left alone.
+    one task and one new file. Parts whose files are large already are left alone, as are
+    partitions that would not get fewer files, so the work follows what was appended since.
     """
     name = lake.version(table, branch).table.name
     with lake.transaction(branch, f"Compact {name}", rows_unchanged=True) as transaction:
@@ -54,8 +58,7 @@ def compact(
             return False
         bins = _pack(lake.store.list_files(layout, parts), layout.partition_by, target_bytes)
         binned = lake.store.read_parts(layout, parts, with_file=True).join(bins, FILE).drop(FILE)
-        untouched = tuple(part for part in version.parts if part not in set(parts))
-        transaction.tables[name] = replace(version, parts=untouched)
+        transaction.detach(name, parts)
         transaction.append(name, binned.repartitionById(bin_count, "_bin").drop("_bin"), rebalance=False)
         return True
 
@@ -82,16 +85,17 @@ def limit_pending_changes(
 
 
 def _fragmented_parts(lake: Lakehouse, parts: tuple[str, ...], target_bytes: int) -> tuple[list[str], int]:
-    """The parts of the partitions worth packing, and the most bins that they can fill."""
-    partitions = defaultdict(list)
+    """The parts worth packing, and the most bins that they can fill."""
+    small_parts = defaultdict(dict)
     for part in parts:
-        partitions[partition_of(part)].append(part)
+        usage = lake.root.usage([part])
+        if usage.bytes < usage.files * target_bytes * SMALL_FILE_SHARE:
+            small_parts[partition_of(part)][part] = usage
     fragmented, bin_count = [], 0
-    for folders in partitions.values():
-        usage = lake.root.usage(folders)
-        bins = max(1, math.ceil(usage.bytes / target_bytes))
-        if usage.files > bins:
-            fragmented += folders
+    for usages in small_parts.values():
+        bins = max(1, math.ceil(sum(usage.bytes for usage in usages.values()) / target_bytes))
+        if sum(usage.files for usage in usages.values()) > bins:
+            fragmented += usages
             bin_count += bins
     return fragmented, bin_count
 

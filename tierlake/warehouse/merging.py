@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierlake.errors import MergeConflictError
 from tierlake.operators.diff import align, describe_changes, incoming_changes, keyless_diff
-from tierlake.operators.narrowing import narrow_to_keys
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.scratch import materialize
 from tierlake.warehouse.catalog import MAIN, TableVersion
 from tierlake.warehouse.lakehouse import Lakehouse
@@ -128,9 +128,8 @@ def _rows_that_may_differ(
     lake: Lakehouse, added: TableVersion | None, **versions: TableVersion
 ) -> dict[str, DataFrame]:
     """Read ``versions``, narrowed to the keys in ``added`` where those are known."""
-    rows = {label: lake.store.read(version) for label, version in versions.items()}
-    if added is None:
-        return rows
-    layout = next(iter(versions.values())).table
-    touched = lake.store.read_touched(replace(added, table=layout))
-    return {label: narrow_to_keys(frame, touched, layout.key) for label, frame in rows.items()}
+    touched = None
+    if added is not None:
+        layout = next(iter(versions.values())).table
+        touched = KeyFilter(lake.store.read_touched(replace(added, table=layout)), layout.key)
+    return {label: lake.store.read(version, touched) for label, version in versions.items()}

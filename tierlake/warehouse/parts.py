@@ -2,6 +2,9 @@
 
 Every write goes to a folder of its own, ``<table>/_write=<id>/_group=<name>``, with any partition
 folders below it. No file is ever changed, so branches share their files freely.
+
+Projections that cover all columns of a table are written as SQL text. That is one call into the
+JVM however wide the table is, where ``Column`` objects cost several calls each.
 """
 
 from __future__ import annotations
@@ -18,11 +21,15 @@ from tierlake.errors import SchemaMismatchError
 from tierlake.files import Folder
 from tierlake.frames import local_frame
 from tierlake.functions.columns import quoted, sql_text
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.warehouse.catalog import TableVersion
 from tierlake.warehouse.tables import Table
 
+# Extra columns that reads can supply: whether a change removes its key, and a row's data file.
 DELETED = "_deleted"
 FILE = "_file"
+
+# The name of the only group in a write that is not divided into batches.
 WHOLE = "all"
 
 _SEQUENCE = "_sequence"
@@ -51,18 +58,25 @@ class PartStore:
         self._spark = spark
         self._root = root
 
-    def read(self, version: TableVersion) -> DataFrame:
-        """The rows of a table version, with its pending changes applied."""
+    def read(self, version: TableVersion, only: KeyFilter | None = None) -> DataFrame:
+        """The rows of a table version, with its pending changes applied.
+
+        Applying changes is a join, and Spark would shuffle the whole table for it before any
+        later semi join. So ``only`` is applied here, to the files as they are scanned.
+        """
         table = version.table
+        stored = _narrowed(self.read_parts(table, version.parts), only)
         if not version.changes:
-            return self.read_parts(table, version.parts)
-        columns = list(map(quoted, table.columns))
-        changed = self.read_changes(table, version.changes).where(f"NOT {DELETED}").selectExpr(*columns)
+            return stored
+        changes = self._read_change_files(table, version.changes)
+        # A row's other columns may differ between its changes, so only a filter on the key can go first.
+        is_by_key = only is not None and set(only.on) <= set(table.key)
+        changes = _narrowed(changes, only if is_by_key else None)
+        last = changes.drop(_SEQUENCE) if len(version.changes) == 1 else _last_changes(table, changes)
+        changed = _narrowed(last.where(f"NOT {DELETED}").drop(DELETED), None if is_by_key else only)
         if not version.parts:
             return changed
-        overridden = self._read_change_files(table, version.changes)
-        untouched = self.read_parts(table, version.parts).join(overridden, list(table.key), "left_anti")
-        return changed.unionByName(untouched)
+        return changed.unionByName(stored.join(changes, list(table.key), "left_anti"))
 
     def read_touched(self, version: TableVersion) -> DataFrame:
         """Every row in the folders of ``version``, overridden or not; deletes show only their key."""
@@ -74,29 +88,36 @@ class PartStore:
     def read_parts(self, table: Table, parts: Sequence[str], with_file: bool = False) -> DataFrame:
         """The rows in ``parts``, on request each with the location of its ``FILE``."""
         if not parts:
-            fields = [T.StructField(field.name, field.dataType) for field in table.schema]
-            return local_frame(self._spark, [], T.StructType(fields + [T.StructField(FILE, T.StringType())] * with_file))
+            schema = T.StructType([T.StructField(field.name, field.dataType) for field in table.schema])
+            return local_frame(self._spark, [], schema.add(FILE, "string") if with_file else schema)
         files = self._reader(table).schema(_stored_schema(table)).parquet(*map(self._root.path, parts))
-        return files.selectExpr(*_current_names(table), *[_FILE_PATH] * with_file)
+        return files.selectExpr(*_current_names(table), *([_FILE_PATH] if with_file else []))
 
     def read_changes(self, table: Table, changes: Sequence[str]) -> DataFrame:
         """The last change of each key: its row and whether it was ``DELETED``."""
-        rows = self._read_change_files(table, changes)
-        if len(changes) == 1:
-            return rows.drop(_SEQUENCE)
-        key, values = list(map(quoted, table.key)), ", ".join([*map(quoted, table.values), DELETED])
-        return rows.groupBy(*key).agg(F.expr(f"max_by(struct({values}), {_SEQUENCE}) AS _last")).selectExpr(*key, "_last.*")
+        return _last_changes(table, self._read_change_files(table, changes))
+
+    def parts_with(self, table: Table, parts: Sequence[str], condition: Column) -> list[str]:
+        """The parts that hold a row for which ``condition`` is true. Collects one name per part.
+
+        Files that were attached from elsewhere cannot be told apart by name, and count as one.
+        """
+        folder = F.regexp_extract(FILE, r"(_write=.*)/[^/]*\z", 1)
+        matching = self.read_parts(table, parts, with_file=True).where(condition)
+        found = {name for (name,) in matching.select(folder).distinct().collect()}
+        return [part for part in parts if "".join(part.partition("_write=")[1:]) in found]
 
     def list_files(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """One row per data file: its partition values, ``FILE`` and ``file_size``. Opens none."""
         if not parts:
-            return self.read_parts(table, parts, with_file=True).selectExpr(*table.partition_by, FILE, "0L AS file_size")
+            no_rows = self.read_parts(table, parts, with_file=True)
+            return no_rows.selectExpr(*map(quoted, table.partition_by), FILE, "0L AS file_size")
         files = self._reader(table).format("binaryFile").load([self._root.path(part) for part in parts])
         values = (
-            f"CAST({quoted(table.stored_name(c))} AS {table.schema[c].dataType.simpleString()}) AS {quoted(c)}"
-            for c in table.partition_by
+            F.col(quoted(table.stored_name(name))).cast(table.schema[name].dataType).alias(name)
+            for name in table.partition_by
         )
-        return files.selectExpr(*values, _FILE_PATH, "_metadata.file_size")
+        return files.select(*values, F.expr(_FILE_PATH), "_metadata.file_size")
 
     def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> Written:
         """Write ``rows``, giving one folder per partition. A missing required value fails it all.
@@ -107,10 +128,10 @@ class PartStore:
         table.check(rows.schema)
         if rebalance and table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        stored = rows.selectExpr(*(f"{_guarded(table, c)} AS {quoted(table.stored_name(c))}" for c in table.columns))
+        stored = rows.selectExpr(*_aliased(_stored_values(table)))
         partition_by = [table.stored_name(column) for column in table.partition_by]
         folder = f"{self._new_write(table)}/{_GROUP}={WHOLE}"
-        (count,) = self._save(stored, folder, partition_by, "count(*)")
+        (count,) = self._save(stored, folder, partition_by, counts=["count(*)"])
         if not count:
             return Written((), 0)
         folders = self._root.glob(folder + "/*=*" * len(partition_by)) if partition_by else [folder]
@@ -119,17 +140,12 @@ class PartStore:
     def write_changes(self, table: Table, rows: DataFrame, deleted: Column, sequence: int) -> Written:
         """Write upserts and deletes, at most one per key. A later ``sequence`` wins."""
         table.check(rows.schema, allow_extra=True)
-        values = {
-            **{name: _required(table, name) for name in table.key},
-            **{name: f"IF({DELETED}, NULL, {_guarded(table, name)})" for name in table.values},
-        }
-        stored = rows.withColumn(DELETED, deleted).selectExpr(
-            *(f"{value} AS {quoted(table.stored_name(name))}" for name, value in values.items()),
-            DELETED,
-            f"{sequence} AS {_SEQUENCE}",
-        )
+        values = {table.stored_name(name): _required(table, name) for name in table.key}
+        for name in table.values:
+            values[table.stored_name(name)] = f"IF({DELETED}, NULL, {_guarded(table, name)})"
+        stored = rows.withColumn(DELETED, deleted).selectExpr(*_aliased(values), DELETED, f"{sequence} AS {_SEQUENCE}")
         folder = f"{self._new_write(table)}/{_GROUP}=changes"
-        (count,) = self._save(stored, folder, [], "count(*)")
+        (count,) = self._save(stored, folder, [], counts=["count(*)"])
         return Written((folder,) if count else (), count)
 
     def write_sorted_out(
@@ -137,27 +153,33 @@ class PartStore:
     ) -> SortedOut:
         """Write each row to ``table`` or, where ``rejected`` holds, to ``rejects``.
 
-        ``batch`` gives folder-safe names that keep the rows of several loads apart. The input is
-        computed once, so every row lands in exactly one place even if it is not repeatable.
+        ``batch`` gives folder-safe names that keep the rows of several loads apart. This is one
+        write, partitioned into ``kept-<batch>`` and ``rejected-<batch>``, so every row lands in
+        exactly one place even if the input is not repeatable. Each file has the columns of both
+        tables, and those of the other table are null.
         """
         table.check(rows.schema, allow_extra=True)
         if table.partition_by or rejects.partition_by:
             raise SchemaMismatchError(f"{table.name} is partitioned; write its rejects separately")
-        kept = {table.stored_name(c): _guarded(table, c) for c in table.columns}
-        refused = {rejects.stored_name(c): quoted(c) for c in rejects.columns if c in rows.columns}
-        stored = rows.withColumns({"_rejected": rejected, _GROUP: F.lit(WHOLE) if batch is None else batch}).selectExpr(
-            *(f"IF(_rejected, {refused.get(c, 'NULL')}, {kept.get(c, 'NULL')}) AS {quoted(c)}" for c in kept | refused),
-            f"concat(IF(_rejected, 'rejected-', 'kept-'), {_GROUP}) AS {_GROUP}",
-        )
-        folder, found = self._new_write(table), {"kept": {}, "rejected": {}}
-        counts = self._save(stored, folder, [_GROUP], *(f"count_if(startswith({_GROUP}, '{side}'))" for side in found))
+        kept = _stored_values(table)
+        refused = {rejects.stored_name(name): quoted(name) for name in rejects.columns if name in rows.columns}
+        values = {
+            name: f"IF(_rejected, {refused.get(name, 'NULL')}, {kept.get(name, 'NULL')})" for name in kept | refused
+        }
+        values[_GROUP] = "concat(IF(_rejected, 'rejected-', 'kept-'), _batch)"
+        judged = rows.withColumns({"_rejected": rejected, "_batch": F.lit(WHOLE) if batch is None else batch})
+
+        folder = self._new_write(table)
+        folders = {"kept": {}, "rejected": {}}
+        counts = [f"count_if(startswith({_GROUP}, '{side}'))" for side in folders]
+        kept_rows, rejected_rows = self._save(judged.selectExpr(*_aliased(values)), folder, [_GROUP], counts)
         for part in self._root.glob(f"{folder}/{_GROUP}=*"):
             side, name = part.rpartition("=")[2].split("-", 1)
-            found[side][name] = part
-        return SortedOut(*found.values(), *counts)
+            folders[side][name] = part
+        return SortedOut(folders["kept"], folders["rejected"], kept_rows, rejected_rows)
 
-    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str], *counts: str) -> list[int]:
-        """Write ``rows`` and return ``counts``, which are taken on the way at no extra pass."""
+    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str], counts: Sequence[str]) -> list[int]:
+        """Write ``rows`` and return the SQL aggregates ``counts``, which are taken on the way."""
         seen = Observation()
         writer = rows.observe(seen, F.expr(f"array({', '.join(counts)}) AS counts")).write.partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self._root.path(folder))
@@ -169,7 +191,8 @@ class PartStore:
         return files.selectExpr(*_current_names(table), DELETED, _SEQUENCE)
 
     def _reader(self, table: Table) -> DataFrameReader:
-        return self._spark.read.option("basePath", self._root.path(table.name)) if table.partition_by else self._spark.read
+        reader = self._spark.read
+        return reader.option("basePath", self._root.path(table.name)) if table.partition_by else reader
 
     def _new_write(self, table: Table) -> str:
         return f"{table.name}/_write=w{uuid.uuid4().hex}"
@@ -180,16 +203,37 @@ def partition_of(part: str) -> str:
     return part.partition(f"/{_GROUP}=")[2].partition("/")[2]
 
 
+def _narrowed(rows: DataFrame, only: KeyFilter | None) -> DataFrame:
+    return only.apply(rows) if only else rows
+
+
+def _last_changes(table: Table, changes: DataFrame) -> DataFrame:
+    values = ", ".join([*map(quoted, table.values), DELETED])
+    last = changes.groupBy(*map(quoted, table.key)).agg(F.expr(f"max_by(struct({values}), {_SEQUENCE}) AS _last"))
+    columns = (quoted(name) if name in table.key else f"_last.{quoted(name)}" for name in table.columns)
+    return last.selectExpr(*columns, f"_last.{DELETED}")
+
+
 def _stored_schema(table: Table) -> T.StructType:
-    return T.StructType([T.StructField(table.stored_name(f.name), f.dataType) for f in table.schema])
+    return T.StructType([T.StructField(table.stored_name(field.name), field.dataType) for field in table.schema])
 
 
 def _current_names(table: Table) -> list[str]:
-    return [f"{quoted(table.stored_name(column))} AS {quoted(column)}" for column in table.columns]
+    return _aliased({column: quoted(table.stored_name(column)) for column in table.columns})
+
+
+def _stored_values(table: Table) -> dict[str, str]:
+    """Per name in the files: the SQL for its value."""
+    return {table.stored_name(column): _guarded(table, column) for column in table.columns}
+
+
+def _aliased(values: dict[str, str]) -> list[str]:
+    return [f"{value} AS {quoted(name)}" for name, value in values.items()]
 
 
 def _required(table: Table, column: str) -> str:
-    return f"coalesce({quoted(column)}, raise_error({sql_text(f'{table.name}.{column} is required but null')}))"
+    message = sql_text(f"{table.name}.{column} is required but null")
+    return f"coalesce({quoted(column)}, raise_error({message}))"
 
 
 def _guarded(table: Table, column: str) -> str:

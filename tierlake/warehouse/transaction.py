@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tierlake.errors import RefusedChangeError, UnknownTableError
 from tierlake.functions.columns import all_of, named
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.warehouse.catalog import Commit, TableVersion
-from tierlake.warehouse.parts import FILE, WHOLE, PartStore, partition_of
+from tierlake.warehouse.parts import WHOLE, PartStore, partition_of
 from tierlake.warehouse.tables import Table
 
 
@@ -46,9 +47,9 @@ class Transaction:
         """Remove a table from the branch; earlier commits keep it."""
         del self.tables[self.version(name).table.name]
 
-    def read(self, table: Table | str) -> DataFrame:
+    def read(self, table: Table | str, only: KeyFilter | None = None) -> DataFrame:
         """The table with this transaction's writes, read from the written files."""
-        return self._store.read(self.version(table))
+        return self._store.read(self.version(table), only)
 
     def append(self, table: Table | str, rows: DataFrame, rebalance: bool = True) -> int:
         """Add ``rows`` and return their number."""
@@ -62,7 +63,13 @@ class Transaction:
         version = self._without_changes(table)
         self._set(version, parts=tuple(dict.fromkeys([*version.parts, *parts])))
 
+    def detach(self, table: Table | str, parts: Collection[str]) -> None:
+        """Take parts out of the table. Their files stay, for the versions that list them."""
+        version, leaving = self.version(table), set(parts)
+        self._set(version, parts=tuple(part for part in version.parts if part not in leaving))
+
     def truncate(self, table: Table | str) -> None:
+        """Empty the table, keeping its definition and marks."""
         self._set(self.version(table), parts=(), changes=())
 
     def replace(self, table: Table | str, rows: DataFrame) -> int:
@@ -87,21 +94,17 @@ class Transaction:
         if not values or set(values) != set(layout.partition_by):
             raise RefusedChangeError(f"{layout.name} is partitioned by {list(layout.partition_by)}")
         folder = "/".join(f"{layout.stored_name(c)}={values[c]}" for c in layout.partition_by)
-        self._set(version, parts=tuple(part for part in version.parts if partition_of(part) != folder))
-        return self.append(layout.name, rows.where(all_of(named(c) == v for c, v in values.items())))
+        self.detach(layout.name, [part for part in version.parts if partition_of(part) == folder])
+        belongs = all_of(named(column) == value for column, value in values.items())
+        return self.append(layout.name, rows.where(belongs))
 
     def delete(self, table: Table | str, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true. Parts without any are not rewritten."""
         version = self._without_changes(table)
         layout = version.table
-        folder = F.regexp_extract(FILE, r"(_write=.*)/[^/]*\z", 1)
-        matching = self._store.read_parts(layout, version.parts, with_file=True).where(condition)
-        hit = {row[0] for row in matching.select(folder).distinct().collect()}
-        affected = [part for part in version.parts if "".join(part.partition("_write=")[1:]) in hit]
-        if affected:
-            rows = self._store.read_parts(layout, affected).where(~condition.eqNullSafe(True))
-            self._set(version, parts=tuple(part for part in version.parts if part not in affected))
-            self.append(layout.name, rows)
+        if affected := self._store.parts_with(layout, version.parts, condition):
+            self.detach(layout.name, affected)
+            self.append(layout.name, self._store.read_parts(layout, affected).where(~condition.eqNullSafe(True)))
 
     def upsert(self, table: Table | str, rows: DataFrame, deleted: Column | None = None) -> int:
         """Insert or replace rows by key, and remove the keys for which ``deleted`` holds.
