@@ -13,7 +13,17 @@ from tierlake.sources import landing
 
 CUSTOMER_IDS = ["C1", "C1", "C1", "C2", "C3", "c3", " C3", "C4", "C5", "C6", ""]
 AMOUNTS = [10.0, 10.0, 99.99, 0.001, 1000.0, 1000.01, 250.5, 42.0, 1e15, 0.0, -0.0, -5.0, NAN]
-STATUSES = ["completed", "completed", "pending", "\t Completed\n", "\xa0REFUNDED\u3000", "", 'a,"b"\\', "x\u200b", "É\r\n"]
+STATUSES = [
+    "completed",
+    "completed",
+    "pending",
+    "\t Completed\n",
+    "\xa0REFUNDED\u3000",
+    "",
+    'a,"b"\\',
+    "x\u200b",
+    "É\r\n",
+]
 EMAILS = ["A@Shop.Test", "b@shop.test", "A@b@Shop.Test", "nobody", "a@", "a@x.test\n", "a@x\nb@Y.test", "", " c@d.e "]
 NAMES = ["Ada", "ada", "Zoë", 'O"Neil, Jr.', "line\nbreak", "back\\slash", "", "名前"]
 DAYS = [date(2024, 5, 1), date(2024, 6, 30), date(2024, 7, 1), date(2024, 7, 31), date(2024, 9, 15)]
@@ -63,7 +73,12 @@ def order_lines():
         f'"O2","C,""2""",{time}.5,"-0",\t Padded ,{time}',
         f'O3,C\\,{time},007,"{"long, ""text"" " * 2000}",{time}',
     ]
-    bad = [f"O4,C1,{time},1,ok", f"O4,C1,{time},1,ok,{time},", f'O4,"",{time},1,ok,{time}', f'O"4,C1,{time},1,ok,{time}']
+    bad = [
+        f"O4,C1,{time},1,ok",
+        f"O4,C1,{time},1,ok,{time},",
+        f'O4,"",{time},1,ok,{time}',
+        f'O"4,C1,{time},1,ok,{time}',
+    ]
     bad += [f'"O4"x,C1,{time},1,ok,{time}', f'O4,C1,{time},1,"ok,{time}', f"O4,C1,2023-02-29T00:00:00,$1,ok,{time}"]
     bad += [f"O4,C1,{time},{amount},ok,{time}" for amount in ("1.", ".5", "+1", "1e3", " 1", "NaN", "\uff11")]
     bad += [f"O4,C1,{time},1,ok,{late}" for late in (f"{time}.1234567", f"{time}Z", "2024-01-01T24:00:00", f"{time}\r")]
@@ -77,7 +92,13 @@ def customer_lines():
 
 
 def json_lines():
-    good = {"customer_id": "C1", "name": 'Zoë "Z"', "email": "", "signup_date": "2024-03-10T02:30:00", "is_active": False}
+    good = {
+        "customer_id": "C1",
+        "name": 'Zoë "Z"',
+        "email": "",
+        "signup_date": "2024-03-10T02:30:00",
+        "is_active": False,
+    }
     changes = [{}, {"address": {"name": 1}, "tags": [1.5e300]}, {"name": None}, {"name": 7}, {"name": {}}]
     changes += [{"is_active": "true"}, {"is_active": 1}, {"signup_date": "2024-02-30T00:00:00"}]
     changes += [{"signup_date": "2024-01-01T00:00:00.5"}, {"NAME": 3}]
@@ -98,7 +119,9 @@ def users(rng):
     rows += [("a/b=%", str(100 + n // 2), f"chain{(n + 1) // 2}@x.test", "5", None) for n in range(40)]
     for upload, faults in (("just enough", 1), ("Just Enough", 2), ("", 0)):
         first = len(rows) * 1000
-        rows += [(upload, str(first + n), f"u{first + n}@x.test", "200" if n < faults else "n/a", "?") for n in range(20)]
+        rows += [
+            (upload, str(first + n), f"u{first + n}@x.test", "200" if n < faults else "n/a", "?") for n in range(20)
+        ]
     rng.shuffle(rows)
     return [(number * 10**9 - 5, *row) for number, row in enumerate(rows)]
 
@@ -108,7 +131,11 @@ def rules():
         ("raw_orders", "total_amount", "range", low, high) for low, high in ((None, None), (0.0, NAN), (10.0, 1000.0))
     ]
     declared += [("raw_orders", "status", "max_length", 99.0, high) for high in (None, NAN, 8.5, -1.0)]
-    declared += [("raw_orders", column, rule, None, None) for column in ("total_amount", "STATUS", None) for rule in ("unique", "not_null")]
+    declared += [
+        ("raw_orders", column, rule, None, None)
+        for column in ("total_amount", "STATUS", None)
+        for rule in ("unique", "not_null")
+    ]
     declared += [("raw_customers", "is_active", rule, 0.0, 1.0) for rule in ("unique", "range", "max_length", "Unique")]
     declared += [("other", "name", "not_null", None, None), declared[0]]
     return [(number, *rule, None if number == 2 else f"rule {number}") for number, rule in enumerate(declared)]
@@ -122,7 +149,9 @@ def history(rng, size=40, damaged=True):
         parent = ids[max(0, number - rng.choice([1, 1, 1, 2, 3]))] if number else None
         merged = rng.choice(ids[:number]) if number and rng.random() < 0.15 else None
         time = datetime(2024, 8, 1) + timedelta(days=number // 2 + rng.choice([0, 0, 0, 9]))
-        commits.append([commit_id, parent, merged, time, _pick(rng, ["ann", "Ann"], 0.2), _pick(rng, ["", "load"], 0.2)])
+        commits.append(
+            [commit_id, parent, merged, time, _pick(rng, ["ann", "Ann"], 0.2), _pick(rng, ["", "load"], 0.2)]
+        )
     if damaged:
         commits[0][1] = ids[rng.randrange(4, size // 2)]
         commits[-3][1], commits[-4][2] = 10**9, 10**9
@@ -135,7 +164,9 @@ def history(rng, size=40, damaged=True):
     tags = {"v2": ids[size // 4], "v3": ids[size // 2], "v4": ids[-6]}
     if damaged:
         heads.update(lost=10**9, loop=10**7)
-    refs = [(name, kind, commit) for kind, named in (("BRANCH", heads), ("TAG", tags)) for name, commit in named.items()]
+    refs = [
+        (name, kind, commit) for kind, named in (("BRANCH", heads), ("TAG", tags)) for name, commit in named.items()
+    ]
 
     def log(keys, *columns):
         return [
@@ -163,7 +194,11 @@ def write_landing_folder(folder, seed=1, empty=False):
         landing.CUSTOMER_CSV_LINES: customer_lines(),
         landing.CUSTOMER_JSON_LINES: json_lines(),
         landing.USER_UPLOADS: users(rng),
-        landing.STORED_USERS: [(1, "stored@x.test", None, None), (-(2**63), "Stored@x.test ", 121, TIMES[2]), (3, "", 0, None)],
+        landing.STORED_USERS: [
+            (1, "stored@x.test", None, None),
+            (-(2**63), "Stored@x.test ", 121, TIMES[2]),
+            (3, "", 0, None),
+        ],
         landing.CHECK_RULES: rules(),
     }
     for table, rows in sources.items():

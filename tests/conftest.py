@@ -15,13 +15,16 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the slower, optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "tables"),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("tests", "local[4]", settings)
+    # Four threads, and a second attempt for a task that fails, as on a cluster.
+    session = build_session("tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -74,7 +74,9 @@ class HistoryModel:
         return max(common, key=lambda commit: (self.commits[commit][3], commit), default=None)
 
     def entries(self, commit_id):
-        return {key: None if gone else repr(tuple(values)) for commit, key, gone, *values in self.log if commit == commit_id}
+        return {
+            key: None if gone else repr(tuple(values)) for commit, key, gone, *values in self.log if commit == commit_id
+        }
 
     def state(self, head):
         state = {}

@@ -36,12 +36,16 @@ def test_each_layer_runs_on_its_own(run, spark, lake, tmp_path):
     (files / "good.csv").write_text(f"{header}\nO1,C1,2024-06-01T00:00:00,5,Pending,2024-06-01T00:00:00\n")
     assert run("silver", "orders") == run("gold", "order_analytics") == 1
     assert run("bronze", "orders", files) == run("silver", "orders") == run("gold", "order_analytics") == 0
-    (files / "bad.csv").write_text(f"{header}\nO2,C1,2024-06-01T00:00:00,7,pending,2024-06-01T00:00:00\nmade-up damage\n")
+    (files / "bad.csv").write_text(
+        f"{header}\nO2,C1,2024-06-01T00:00:00,7,pending,2024-06-01T00:00:00\nmade-up damage\n"
+    )
     assert run("bronze", "orders", files / "bad.csv") == 1
     assert run("bronze", "orders", files / "bad.csv", "--quarantine") == 0
     assert run("silver", "orders", "--incremental") == run("gold", "order_analytics", "--incremental") == 0
     assert run("backfill", 2024, 6) == run("compact", "orders_bronze", "--branch", "bronze") == 0
-    assert run("scan", "order_analytics", "--ref", "gold", "--columns", "total_revenue", "--output", tmp_path / "out") == 0
+    assert run(
+        "scan", "order_analytics", "--ref", "gold", "--columns", "total_revenue", "--output", tmp_path / "out"
+    ) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(12.0,)]
 
 

@@ -53,7 +53,10 @@ def test_numbered_ids_are_padded_but_never_cut(spark):
         (parsing.parse_date, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-1-1", "2024", "0000-01-01"]),
         (
             parsing.parse_time,
-            {"2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30), "0001-01-01T00:00:00.25": datetime(1, 1, 1, 0, 0, 0, 250000)},
+            {
+                "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
+                "0001-01-01T00:00:00.25": datetime(1, 1, 1, 0, 0, 0, 250000),
+            },
             ["2024-01-01 00:00:00", "2024-01-01T24:00:00", "2024-01-01T00:00:60", "2024-01-01T00:00:00.1234567"],
         ),
     ],
@@ -71,7 +74,9 @@ def test_nan_is_neither_positive_nor_finite(spark):
 def test_times_do_not_shift_with_the_session_zone(spark):
     skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 1)
     parts = dates.calendar_parts(dates.time_literal(datetime(2024, 3, 31, 23, 59)))
-    row = spark.range(1).select(dates.time_literal(skipped_hour), dates.days_after(date(2024, 3, 9), F.lit(2)), *parts.values())
+    row = spark.range(1).select(
+        dates.time_literal(skipped_hour), dates.days_after(date(2024, 3, 9), F.lit(2)), *parts.values()
+    )
     assert rows_of(row) == [(skipped_hour, datetime(2024, 3, 11), 2024, 3, 1)]
 
 

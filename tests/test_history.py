@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward_data
 from tests.models import HistoryModel
-from tests.support import NAN, assert_same, data_files, rows_of
+from tests.support import NAN, assert_same, data_files, plan_of, rows_of
 from tierlake import MAIN
 from tierlake.errors import ConcurrentWriteError, MergeConflictError, RefusedChangeError, UnknownRefError
 from tierlake.history import CUSTOMERS, ORDERS, History, StoredHistory, audit, branches, merging, releases
@@ -31,6 +31,12 @@ def random_history(spark, folder, seed, size=40, damaged=True, **options):
     return history, HistoryModel(commits, order_log), {name: commit_id for name, _, commit_id in refs}
 
 
+def assert_diff_matches(history, model, refs, old, new):
+    before, after = model.state(refs[old]), model.state(refs[new])
+    differing = [(key,) for key in {*before, *after} if before.get(key) != after.get(key)]
+    assert_same(history.diff(ORDERS, old, new).select("order_id"), differing)
+
+
 @pytest.mark.parametrize("seed, damaged", [(2, True), (3, True), (4, False)])
 def test_counts_sizes_and_diffs_match_the_model(spark, tmp_path, seed, damaged):
     history, model, refs = random_history(spark, tmp_path, seed, damaged=damaged)
@@ -39,9 +45,16 @@ def test_counts_sizes_and_diffs_match_the_model(spark, tmp_path, seed, damaged):
     sizes = branches.table_sizes(history, [ORDERS]).select("ref_name", "row_count")
     assert_same(sizes, [(name, len(model.state(head))) for name, head in refs.items()])
     for old, new in (("old", "v2"), ("dev", MAIN)):
-        before, after = model.state(refs[old]), model.state(refs[new])
-        differing = [(key,) for key in {*before, *after} if before.get(key) != after.get(key)]
-        assert_same(history.diff(ORDERS, old, new).select("order_id"), differing)
+        assert_diff_matches(history, model, refs, old, new)
+
+
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_the_scan_skips_other_commits_if_the_chain_is_short_enough_to_list(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr("tierlake.history.graph.LISTED_COMMITS", listed)
+    history, model, refs = random_history(spark, tmp_path, 2)
+    assert ("PushedFilters: [In(commit_id" in plan_of(history.read(ORDERS, "v2"))) == bool(listed)
+    assert state_of(history, "v2") == model.state(refs["v2"])
+    assert_diff_matches(history, model, refs, "dev", MAIN)
 
 
 def test_a_graph_too_large_for_memory_gives_the_same_answers(spark, tmp_path):
@@ -54,8 +67,11 @@ def test_a_graph_too_large_for_memory_gives_the_same_answers(spark, tmp_path):
     assert_same(graph.ancestors(heads), [(h, c) for h in set(refs.values()) for c in model.ancestors(h)])
     assert graph.merge_base(refs[MAIN], refs["dev"]) == model.base(refs[MAIN], refs["dev"])
     moment = datetime(2024, 8, 5)
-    assert graph.commit_at(refs["dev"], moment) == next(c for c in model.chain(refs["dev"]) if model.commits[c][3] <= moment)
+    assert graph.commit_at(refs["dev"], moment) == next(
+        c for c in model.chain(refs["dev"]) if model.commits[c][3] <= moment
+    )
     assert state_of(history, MAIN) == model.state(refs[MAIN])
+    assert_diff_matches(history, model, refs, "dev", MAIN)
     counts = audit.audit_trail(history, ORDERS).drop("committed_at", "author", "message")
     assert_same(counts, [(commit, *model.change_counts(commit)) for commit in model.commits])
 
@@ -134,7 +150,13 @@ def test_a_rollback_is_one_commit_and_keeps_what_it_undoes(lake, tmp_path):
 
 
 def test_open_branches_are_merged_in_turn_behind_their_checks(lake, tmp_path):
-    work = {"dev": [("x", 1.0)], "first": [("a", 2.0)], "clashes": [("a", 3.0)], "harms": [("b", NAN)], "last": [("c", None)]}
+    work = {
+        "dev": [("x", 1.0)],
+        "first": [("a", 2.0)],
+        "clashes": [("a", 3.0)],
+        "harms": [("b", NAN)],
+        "last": [("c", None)],
+    }
     history, report = releases.merge_open_branches(stored(lake, tmp_path, work), releases.standard_faults(), RUN_TIME)
     assert rows_of(report.where("table_name = 'orders'"), "step", "ref_name", "outcome", "row_change", "worse_checks") == [
         (1, "first", "merged", 0, ""),

@@ -26,7 +26,9 @@ def order(order_id, amount, version, delivered, customer="C1", month=6, status="
 
 
 def assert_layers_hold(lake, orders, customers=None):
-    assert_same(lake.read(S.ORDERS_SILVER, S.SILVER, columns=["order_id", *S.ORDER_VALUES]), models.silver_orders(orders))
+    assert_same(
+        lake.read(S.ORDERS_SILVER, S.SILVER, columns=["order_id", *S.ORDER_VALUES]), models.silver_orders(orders)
+    )
     assert_same(lake.read(S.ORDER_ANALYTICS, S.GOLD).drop("created_at"), models.order_analytics(orders))
     if customers is not None:
         expected = models.customer_analytics(orders, customers)
@@ -51,12 +53,16 @@ def test_a_second_run_from_csv_doubles_bronze_only(spark, lake, tmp_path):
     assert lake.read("customers_silver_rejects", S.SILVER).count() == refused > 0
     assert_layers_hold(lake, ORDERS, CUSTOMERS)
     for layer, stamp in ((S.SILVER, "processed_at"), (S.GOLD, "created_at")):
-        assert all(rows_of(lake.read(name, layer).select(stamp).distinct()) == [(LATER,)] for name in S.LAYER_TABLES[layer])
+        assert all(
+            rows_of(lake.read(name, layer).select(stamp).distinct()) == [(LATER,)] for name in S.LAYER_TABLES[layer]
+        )
     assert lake.tables() == [] and all(row.passed for row in audits.smoke_test(lake).collect())
 
 
 def test_a_failed_run_keeps_earlier_stages_and_resumes_without_loading_twice(spark, lake):
-    stages = medallion.stages(lake, lambda: frame(spark, ORDERS, ORDER_FEED), lambda: frame(spark, CUSTOMERS, CUSTOMER_FEED), RUN_TIME)
+    stages = medallion.stages(
+        lake, lambda: frame(spark, ORDERS, ORDER_FEED), lambda: frame(spark, CUSTOMERS, CUSTOMER_FEED), RUN_TIME
+    )
     broken = [*stages[:3], replace(stages[3], run=lambda marks: 1 / 0), *stages[4:]]
     with pytest.raises(medallion.StageFailedError, match="customers_silver") as failure:
         medallion.run_stages(lake, broken, RUN_TIME)

@@ -26,7 +26,14 @@ def spread(spark):
 
 def test_latest_per_key_breaks_ties_by_value_and_puts_null_times_last(spark):
     early, late = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 15)
-    rows = [("a", early, 1.0), ("a", late, NAN), ("a", late, 7.0), ("a", None, 0.0), ("b", None, 2.0), (None, early, 3.0)]
+    rows = [
+        ("a", early, 1.0),
+        ("a", late, NAN),
+        ("a", late, 7.0),
+        ("a", None, 0.0),
+        ("b", None, 2.0),
+        (None, early, 3.0),
+    ]
     latest = dedup.latest_per_key(frame(spark, rows, "k string, t timestamp_ntz, x double", 3), ["k"], ["t"])
     assert_same(latest, [("a", late, 7.0), ("b", None, 2.0), (None, early, 3.0)])
     assert "partial_min" in plan_of(latest)
@@ -41,7 +48,9 @@ def test_first_claims_skip_null_keys_and_taken_ones(spark):
 def test_group_figures_are_whole_although_a_hot_group_is_spread(spark, spread):
     rows = spark.range(3000).withColumn("k", F.expr("CASE WHEN id >= 1000 THEN 0 WHEN id > 0 THEN id % 10 + 1 END"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = skew.with_group_figures(rows, ["k"], skew.hashed_lane(F.col("id")), first=(F.min, F.col("id")), size=(F.sum, F.lit(1)))
+        result = skew.with_group_figures(
+            rows, ["k"], skew.hashed_lane(F.col("id")), first=(F.min, F.col("id")), size=(F.sum, F.lit(1))
+        )
         found = result.withColumn("task", F.spark_partition_id()).collect()
     groups = defaultdict(list)
     for row in found:
@@ -55,7 +64,9 @@ def test_three_way_merge_of_every_combination(spark):
     values = ["absent", None, NAN, 1.0]
     cases = [(b, s, t) for b in values for s in values for t in values]
     sides = {
-        side: frame(spark, [(n, case[place]) for n, case in enumerate(cases) if case[place] != "absent"], "k int, x double")
+        side: frame(
+            spark, [(n, case[place]) for n, case in enumerate(cases) if case[place] != "absent"], "k int, x double"
+        )
         for place, side in enumerate(["base", "source", "target"])
     }
     incoming = diff.incoming_changes(diff.align(["k"], ["x"], **sides))
@@ -96,7 +107,9 @@ def test_exact_quantiles_with_a_dominant_value(spark, spread, size):
 
 
 def test_describe_leaves_nan_and_infinity_out_of_the_statistics(spark):
-    rows = frame(spark, [(1.0, True), (3.0, None), (NAN, False), (float("inf"), True), (None, True)], "x double, b boolean")
+    rows = frame(
+        spark, [(1.0, True), (3.0, None), (NAN, False), (float("inf"), True), (None, True)], "x double, b boolean"
+    )
     described = {row.column_name: row for row in profile.describe(rows).collect()}
     assert tuple(described["x"])[1:10] == pytest.approx((4, 1, 2.0, 2**0.5, 1.0, 1.5, 2.0, 2.5, 3.0))
     assert (described["b"].min_text, described["b"].max_text, described["b"].mean) == ("false", "true", None)
@@ -122,11 +135,15 @@ def brute_force_clusters(rows):
 def test_clusters_of_long_chains_and_a_common_value(spark, spread, edges_per_chunk):
     rng = random.Random(3)
     links = [(n // 2, f"chain{(n + 1) // 2}") for n in range(150)] + [(1000 + n // 2, "common") for n in range(100)]
-    links += [(rng.choice([None, rng.randrange(2000, 2040)]), rng.choice([None, f"e{rng.randrange(40)}"])) for _ in range(60)]
+    links += [
+        (rng.choice([None, rng.randrange(2000, 2040)]), rng.choice([None, f"e{rng.randrange(40)}"])) for _ in range(60)
+    ]
     identities = rng.sample(range(-(2**62), 2**62, 2**50), len(links))
     rows = [(identity, *link) for identity, link in zip(identities, links)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2" if edges_per_chunk == 1 else "10000"}):
-        found = link_clusters(frame(spark, rows, "id bigint, a int, b string", 4), "id", [F.col("a"), F.col("b")], edges_per_chunk)
+        found = link_clusters(
+            frame(spark, rows, "id bigint, a int, b string", 4), "id", [F.col("a"), F.col("b")], edges_per_chunk
+        )
         assert_same(found, brute_force_clusters(rows))
 
 
@@ -142,7 +159,10 @@ def test_group_samples_are_exact_in_size_and_repeatable(spark, early_limit):
 
 def test_development_sample_keeps_whole_customers(spark, data_root):
     folder = str(data_root / "sf0.01")
-    counts = [Counter(row[0] for row in spark.read.parquet(f"{folder}/{name}.parquet").select("customer_id").collect()) for name in ("raw_customers", "raw_orders")]
+    counts = [
+        Counter(row[0] for row in spark.read.parquet(f"{folder}/{name}.parquet").select("customer_id").collect())
+        for name in ("raw_customers", "raw_orders")
+    ]
     sample = rows_of(ingestion.development_sample(spark, folder))
     total = len({*counts[0], *counts[1]} - {None})
     assert abs(len(sample) - 0.1 * total) <= 2 * total**0.5
@@ -163,7 +183,9 @@ def feed(request, spark, data_root, awkward_folder):
 def test_distinct_estimates_are_close(spark, feed):
     folder, periods = feed
     estimates = profiling.approx_distinct_counts(spark, folder).collect()
-    assert {row.delivery_period: row.row_count for row in estimates} == {key: len(rows) for key, rows in periods.items()}
+    assert {
+        row.delivery_period: row.row_count for row in estimates
+    } == {key: len(rows) for key, rows in periods.items()}
     for row in estimates:
         for column in ("order_id", "customer_id"):
             true_count = len({order[column] for order in periods[row.delivery_period]} - {None})
@@ -183,7 +205,9 @@ def test_quantile_estimates_have_the_promised_rank(spark, feed):
 
 
 def test_frequent_values_are_found_among_more_keys_than_the_sketch_holds(spark):
-    value = F.expr("CASE WHEN id < 1000 THEN 'one percent' WHEN id < 1499 THEN 'rare' WHEN id < 30000 THEN '' WHEN id < 100000 THEN string(id) END")
+    value = F.expr(
+        "CASE WHEN id < 1000 THEN 'one percent' WHEN id < 1499 THEN 'rare' WHEN id < 30000 THEN '' WHEN id < 100000 THEN string(id) END"
+    )
     found = sketches.frequent_values(spark.range(0, 120_000, numPartitions=5).select(value.alias("v")), "v").collect()
     true_rows = {"one percent": 1000, "": 28501}
     assert {row.v for row in found} == set(true_rows)

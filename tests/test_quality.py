@@ -29,7 +29,13 @@ def test_a_suite_is_one_scan_and_reports_every_check(spark, lake, orders):
     report = checks.quality_report(lake.read(LOOSE), bronze_order_checks(), "orders")
     assert plan_of(report).count("FileScan") == 1
     results = [(row.check_name, row.observed, row.passed, row.report_passed) for row in report.collect()]
-    expected = [("row_count", 5, True), ("no_nulls", 2, False), ("no_nulls", 0, True), ("no_nulls", 0, True), ("unique", 3, False)]
+    expected = [
+        ("row_count", 5, True),
+        ("no_nulls", 2, False),
+        ("no_nulls", 0, True),
+        ("no_nulls", 0, True),
+        ("unique", 3, False),
+    ]
     assert results == [(*result, False) for result in expected]
 
 
@@ -38,7 +44,9 @@ def test_on_an_empty_table_only_the_row_count_fails(orders):
 
 
 def test_bounds_are_inclusive_and_nulls_break_nothing(spark):
-    rows = frame(spark, [(0.0, "12"), (120.0, "\U0001f600"), (121.0, "1.5"), (NAN, None), (None, "")], "x double, s string")
+    rows = frame(
+        spark, [(0.0, "12"), (120.0, "\U0001f600"), (121.0, "1.5"), (NAN, None), (None, "")], "x double, s string"
+    )
     suite = [checks.within("x", 0, 120), checks.within("x"), checks.max_length("s", 1), checks.fits_type("s", "int")]
     suite.append(checks.never("negative", F.col("x") < 0))
     assert [row.observed for row in checks.run_checks(rows, suite).collect()] == [2, 1, 2, 3, 0]
@@ -88,7 +96,9 @@ def test_recording_a_run_again_adds_no_rows(spark, lake):
     rows = [(None, "c", 1.0, DAY[day]) for day in (0, 5, 5, 6, 6)] + [("a", "c", 1.0, DAY[7])]
     assert [record(rows), record(rows), record([(None, "c", 1.0, DAY[6])] * 3)] == [4, 0, 1]
     history = trend.with_trend(lake.read(trend.QUALITY_HISTORY)).orderBy(S.DELIVERED_ON).collect()
-    assert [(row.previous_observed, row.degraded) for row in history] == [(None, False), (1, True), (2, True), (3, False)]
+    assert [
+        (row.previous_observed, row.degraded) for row in history
+    ] == [(None, False), (1, True), (2, True), (3, False)]
 
 
 def test_many_rules_are_run_in_several_passes(spark, monkeypatch):
@@ -100,7 +110,9 @@ def test_many_rules_are_run_in_several_passes(spark, monkeypatch):
 
 def deliveries(spark, counts):
     start = date(2024, 2, 20)
-    return frame(spark, [(start + timedelta(day),) for day, count in enumerate(counts) for _ in range(count)], "day date")
+    return frame(
+        spark, [(start + timedelta(day),) for day, count in enumerate(counts) for _ in range(count)], "day date"
+    )
 
 
 def test_the_volume_model_is_the_least_squares_fit_and_flags_held_out_faults(spark):

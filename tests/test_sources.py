@@ -13,7 +13,7 @@ from tierlake import schemas as S
 from tierlake.plans import bronze, exports
 from tierlake.queries import RUN_TIME, ingestion
 from tierlake.sources import csv_lines, json_lines, samples
-from tierlake.sources.csv_files import read_csv, write_csv
+from tierlake.sources.csv_files import Dialect, read_csv, write_csv
 from tierlake.sources.database import DatabaseTable, read_database
 from tierlake.sources.lines import read_lines
 
@@ -22,7 +22,25 @@ RECORD = "O1,C1,2024-01-01T00:00:00,9.5,ok,2024-01-02T00:00:00"
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a\r\nb", "a\r", "\n", '"', '""', '\\"', "\\", ",", "#x", "\ufeffx", "\0", "null", "x" * 70_000]
+    texts = [
+        None,
+        "",
+        " ",
+        " a ",
+        "a\r\nb",
+        "a\r",
+        "\n",
+        '"',
+        '""',
+        '\\"',
+        "\\",
+        ",",
+        "#x",
+        "\ufeffx",
+        "\0",
+        "null",
+        "x" * 70_000,
+    ]
     numbers = [None, NAN, float("inf"), 5e-324, 0.1 + 0.2, -1.7976931348623157e308]
     times = [None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999999)]
     rows = [
@@ -35,7 +53,9 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
     assert Counter(map(repr, map(tuple, back.collect()))) == Counter(map(repr, rows * 2))
 
 
-@pytest.mark.parametrize("content", [f"{HEADER}\n{RECORD.replace('9.5', 'oops')}\n", f"{HEADER.replace('status', 'state')}\n{RECORD}\n"])
+@pytest.mark.parametrize(
+    "content", [f"{HEADER}\n{RECORD.replace('9.5', 'oops')}\n", f"{HEADER.replace('status', 'state')}\n{RECORD}\n"]
+)
 def test_a_bad_value_or_header_fails_a_typed_load_and_commits_nothing(spark, lake, tmp_path, content):
     (tmp_path / "orders.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -43,6 +63,18 @@ def test_a_bad_value_or_header_fails_a_typed_load_and_commits_nothing(spark, lak
     assert lake.tables(S.BRONZE) == []
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_large_file_is_split_if_no_record_spans_lines(spark, tmp_path, line_end, multi_line):
+    lines = ["n,text", *(f'{n},"a,""{n}"" "' for n in range(500)), "500,", '501,""']
+    (tmp_path / "large.csv").write_bytes(line_end.join(lines).encode())
+    schema = frame(spark, [], "n int, text string").schema
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        rows = read_csv(spark, str(tmp_path / "large.csv"), schema, Dialect(line_end, multi_line))
+        assert_same(rows, [*((n, f'a,"{n}" ') for n in range(500)), (500, None), (501, "")])
+        assert (rows.select(F.spark_partition_id()).distinct().count() == 1) == multi_line
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "any.csv").write_text('n,x,flag,text\n1,1.5,true,"a\nb"\n2,,false,c\n')
     inferred = read_csv(spark, str(tmp_path / "any.csv"))
@@ -63,7 +95,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_fields_follow_the_strict_grammar(spark):
     cases = {"": [""], "a,,": ["a", "", ""], '"a,""b""", c\\': ['a,"b"', " c\\"], '"",""""': ["", '"']}
     cases.update(dict.fromkeys(['a"b', '"a"b', '"a', '" a" ', '"""', 'a,"b""']))
-    split = frame(spark, [(line,) for line in cases], "line string").select("line", csv_lines.split_fields(F.col("line")))
+    split = frame(
+        spark, [(line,) for line in cases], "line string"
+    ).select("line", csv_lines.split_fields(F.col("line")))
     assert dict(split.collect()) == cases
 
 

@@ -74,7 +74,9 @@ def test_bronze_gets_each_row_once_across_a_crash(spark, lake, tmp_path, crash_a
     job().catch_up()
     assert lake.catalog.resolve(S.BRONZE) == head
     assert_same(lake.read(S.ORDERS_BRONZE, S.BRONZE), [row for row in ORDERS if None not in row])
-    assert_same(lake.read("orders_bronze_rejects", S.BRONZE).drop("missing_fields"), [row for row in ORDERS if None in row])
+    assert_same(
+        lake.read("orders_bronze_rejects", S.BRONZE).drop("missing_fields"), [row for row in ORDERS if None in row]
+    )
 
 
 def test_silver_and_gold_equal_the_batch_result_after_every_piece(spark, lake, tmp_path, crash_after_commit):

@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same, data_files, frame, plan_of, rows_of, settings
@@ -34,6 +35,10 @@ def rows(spark):
     return lambda *listed: frame(spark, listed, LOG)
 
 
+def in_files(spark, size, files):
+    return spark.range(0, size, numPartitions=files).selectExpr("md5(string(id)) AS id", "1 AS month", "1D AS amount")
+
+
 def upsert(lake, table, changed, branch=MAIN, deleted=()):
     with lake.transaction(branch, "Upsert") as transaction:
         return transaction.upsert(table, changed, F.col("id").isin(*deleted) if deleted else None)
@@ -67,6 +72,20 @@ def test_a_transaction_that_fails_leaves_nothing_visible(lake, rows):
     assert lake.tables() == ["log"] and rows_of(lake.read(LOG)) == [A]
 
 
+def test_tasks_that_fail_midway_and_are_retried_write_and_count_each_row_once(spark, lake):
+    def fail_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    given = in_files(spark, 400, files=4).withColumn("month", F.when(F.col("id") < "8", 1))
+    flaky = given.mapInArrow(fail_on_the_first_attempt, given.schema)
+    with lake.transaction(MAIN, "Load") as transaction:
+        counts = load(transaction, LOG, flaky)
+    assert_same(lake.read(LOG), given.where("month IS NOT NULL").collect())
+    assert counts == (lake.read(LOG).count(), lake.read("log_rejects").count()) and sum(counts) == 400
+
+
 def test_of_two_writers_on_one_branch_the_second_is_refused(spark, lake, rows, tmp_path):
     other = Lakehouse(spark, str(tmp_path / "warehouse"))
     other.create_branch("dev")
@@ -214,10 +233,6 @@ def test_compaction_keeps_rows_and_earlier_versions(spark, lake, rows, table):
         assert lake.version(table, before).parts[-1] in lake.version(table).parts
 
 
-def in_files(spark, size, files):
-    return spark.range(0, size, numPartitions=files).selectExpr("md5(string(id)) AS id", "1 AS month", "1D AS amount")
-
-
 def test_compaction_leaves_large_files_alone(spark, lake):
     lake.append(LOG, in_files(spark, 12_000, files=2))
     (large,) = lake.version(LOG).parts

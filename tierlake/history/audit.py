@@ -55,10 +55,10 @@ def audit_trail(history: History, table: VersionedTable) -> DataFrame:
 
 def changes_along(history: History, table: VersionedTable, version: Version) -> DataFrame:
     """The entries on a version's chain that changed their key, with ``row`` and ``previous``."""
-    entries = history.log(table).select("commit_id", table.key, written_row(table).alias("row"))
     previous = F.lag("row").over(Window.partitionBy(table.key).orderBy("commit_no"))
     return (
-        entries.join(history.chain(version), "commit_id")
+        history.log_along(table, version)
+        .select("commit_id", "commit_no", table.key, written_row(table).alias("row"))
         .withColumn("previous", previous)
         .where(~F.col("row").eqNullSafe(F.col("previous")))
     )
@@ -109,17 +109,16 @@ def quality_by_commit(history: History, table: VersionedTable, version: Version,
     """
     present = ~F.col("is_delete")
     flags = {"row_count": present, "bad_rows": present & is_bad.eqNullSafe(True)}
-    chain = history.chain(version)
-    entries = history.log(table).select("commit_id", table.key, *(f.cast("int").alias(n) for n, f in flags.items()))
     per_key = Window.partitionBy(table.key).orderBy("commit_no")
     steps = (
-        entries.join(chain, "commit_id")
+        history.log_along(table, version)
+        .select("commit_id", "commit_no", table.key, *(flag.cast("int").alias(name) for name, flag in flags.items()))
         .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(per_key) for name in flags})
         .groupBy("commit_id")
         .agg(*(F.sum(name).alias(name) for name in flags))
     )
     so_far = Window.orderBy("commit_no").rowsBetween(Window.unboundedPreceding, 0)
-    return chain.join(steps, "commit_id", "left").fillna(0, list(flags)).select(
+    return history.chain(version).join(steps, "commit_id", "left").fillna(0, list(flags)).select(
         "commit_id",
         "commit_no",
         *(F.sum(name).over(so_far).alias(name) for name in flags),
@@ -130,4 +129,5 @@ def quality_by_commit(history: History, table: VersionedTable, version: Version,
 def _with_commit(rows: DataFrame, history: History, column: str, how: str = "inner", **facts: str) -> DataFrame:
     """Add ``facts`` of the commit in ``column``, under new names."""
     wanted = (F.col(fact).alias(name) for name, fact in facts.items())
-    return rows.join(history.graph.for_join(history.commits.select(F.col("commit_id").alias(column), *wanted)), column, how)
+    commits = history.commits.select(F.col("commit_id").alias(column), *wanted)
+    return rows.join(history.graph.for_join(commits), column, how)

@@ -26,12 +26,13 @@ def table_sizes(history: History, tables: Sequence[VersionedTable]) -> DataFrame
     oldest = chains.where("commit_no = 1").join(history.commits, "commit_id")
     circling = oldest.join(history.commits.select(F.col("commit_id").alias("parent_id")), "parent_id", "left_semi")
     circling_heads = [row.head_id for row in circling.select("head_id").toLocalIterator()]
+    rooted_chains = chains.where(~F.col("head_id").isin(circling_heads))
 
     def sizes(table: VersionedTable) -> DataFrame:
         growth = change_counts(history, table.only()).select(
             "commit_id", (F.col("inserted") - F.col("deleted")).alias("rows")
         )
-        summed = chains.where(~F.col("head_id").isin(circling_heads)).join(growth, "commit_id").select("head_id", "rows")
+        summed = rooted_chains.join(growth, "commit_id").select("head_id", "rows")
         counted = (history.read(table.only(), head).select(F.lit(head), F.lit(1)) for head in circling_heads)
         totals = reduce(DataFrame.union, counted, summed).groupBy("head_id").agg(F.sum("rows").alias("rows"))
         return refs.join(totals, "head_id", "left").select(

@@ -8,7 +8,7 @@ an unknown commit leads nowhere, and a chain ends before it would repeat a commi
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -22,6 +22,9 @@ from tierlake.scratch import materialize
 # The most commits that are held in memory, and the most rows that a walk builds there.
 IN_MEMORY_LIMIT = 200_000
 
+# The most commits that are listed in a filter, which lets the scan of a log skip all others.
+LISTED_COMMITS = 10_000
+
 _CHAINS = "head_id bigint, commit_id bigint, commit_no int"
 _ANCESTORS = "head_id bigint, commit_id bigint"
 _LOOKUPS = "commit_id bigint, hop int, line_id bigint, place int"
@@ -56,13 +59,24 @@ class CommitGraph:
         )
         return self.chains(list(heads.values())).groupBy("commit_id").agg(*numbers)
 
+    def entries_on(self, entries: DataFrame, **heads: int | None) -> DataFrame:
+        """The log entries of the commits on any of the chains, with the numbers of ``numbering``."""
+        return entries.join(self.for_join(self.numbering(**heads)), "commit_id")
+
+    def entries_apart(self, entries: DataFrame, left: int | None, right: int | None) -> DataFrame:
+        """The log entries that were written after two chains parted."""
+        apart = self.numbering(on_left=left, on_right=right).where("NOT on_left <=> on_right")
+        return entries.join(self.for_join(apart), "commit_id", "left_semi")
+
     def ancestors(self, heads: Heads) -> DataFrame:
         """Per head: itself and every commit that it reaches by parent and merge links."""
-        reached, size = self._known(heads).select("head_id", F.col("head_id").alias("node")), -1
-        while size < (size := reached.count()):
+        reached = self._known(heads).select("head_id", F.col("head_id").alias("node"))
+        size_before, size = 0, reached.count()
+        while size > size_before:
             for links in (*self._strides, self._links("merged_id")):
                 further = reached.join(links, "node").select("head_id", F.col("next").alias("node"))
                 reached = materialize(reached.union(further).distinct())
+            size_before, size = size, reached.count()
         return reached.select("head_id", F.col("node").alias("commit_id"))
 
     def reachable(self, heads: DataFrame) -> DataFrame:
@@ -91,27 +105,11 @@ class CommitGraph:
         line forked off, hop 2 the same for the line there, and so on. The past of a commit is
         thus a handful of line prefixes, however deep the graph is.
         """
-        parents = self._links("parent_id")
-        sizes = self.commits.select(F.col("commit_id").alias("node"), F.lit(1.0).alias("size"))
-        for links in self._strides:
-            inherited = sizes.join(links, "node").select(F.col("next").alias("node"), "size")
-            sizes = materialize(sizes.union(inherited).groupBy("node").agg(F.sum("size").alias("size")))
-        # A line continues to the child with the most descendants. Ranks must fall along it, which
-        # holds in any tree and breaks every cycle.
-        ranks = sizes.select("node", F.struct("size", "node").alias("rank"))
-        heaviest = parents.join(ranks, "node").groupBy("next").agg(F.max("rank").alias("child"))
-        along = materialize(
-            heaviest.join(ranks, F.col("next") == F.col("node"))
-            .where(F.col("child") < F.col("rank"))
-            .select(F.col("child.node").alias("node"), "next")
-        )
-        tips = sizes.join(along.select(F.col("next").alias("node")), "node", "left_anti")
-        places = _follow(along, tips.select(F.col("node").alias("head_id"))).select(
-            F.col("node").alias("commit_id"), F.col("head_id").alias("line_id"), (-F.col("steps")).alias("place")
-        )
+        places = self._places()
         tops = places.groupBy("line_id").agg(F.min_by("commit_id", "place").alias("node"))
+        # Per line: the line from which it forked off, as ``next``, and the place there.
         forks = materialize(
-            tops.join(parents, "node")
+            tops.join(self._links("parent_id"), "node")
             .select(F.col("line_id").alias("node"), F.col("next").alias("commit_id"))
             .join(places, "commit_id")
             .select("node", F.col("line_id").alias("next"), "place")
@@ -129,6 +127,26 @@ class CommitGraph:
         """
         return per_commit
 
+    def _places(self) -> DataFrame:
+        """Each commit's ``line_id``, which is the last commit of its line, and its ``place``."""
+        sizes = self.commits.select(F.col("commit_id").alias("node"), F.lit(1.0).alias("size"))
+        for links in self._strides:
+            inherited = sizes.join(links, "node").select(F.col("next").alias("node"), "size")
+            sizes = materialize(sizes.union(inherited).groupBy("node").agg(F.sum("size").alias("size")))
+        # A line continues to the child with the most descendants. Ranks must fall along it, which
+        # holds in any tree and breaks every cycle.
+        ranks = sizes.select("node", F.struct("size", "node").alias("rank"))
+        heaviest = self._links("parent_id").join(ranks, "node").groupBy("next").agg(F.max("rank").alias("child"))
+        along = materialize(
+            heaviest.join(ranks, F.col("next") == F.col("node"))
+            .where(F.col("child") < F.col("rank"))
+            .select(F.col("child.node").alias("node"), "next")
+        )
+        tips = sizes.join(along.select(F.col("next").alias("node")), "node", "left_anti")
+        return _follow(along, tips.select(F.col("node").alias("head_id"))).select(
+            F.col("node").alias("commit_id"), F.col("head_id").alias("line_id"), (-F.col("steps")).alias("place")
+        )
+
     def _known(self, heads: Heads) -> DataFrame:
         if not isinstance(heads, DataFrame):
             heads = local_frame(self._spark, [(head,) for head in heads], "head_id bigint")
@@ -173,6 +191,18 @@ class InMemoryGraph(CommitGraph):
         rows = ((commit, *(chain.get(commit) for chain in numbers)) for commit in set().union(*numbers))
         return self._frame(rows, ", ".join(["commit_id bigint", *(f"{label} int" for label in heads)]))
 
+    def entries_on(self, entries: DataFrame, **heads: int | None) -> DataFrame:
+        commits = {commit for head in heads.values() for commit in self._chain(head)}
+        if len(commits) <= LISTED_COMMITS:
+            entries = _of_commits(entries, commits)
+        return super().entries_on(entries, **heads)
+
+    def entries_apart(self, entries: DataFrame, left: int | None, right: int | None) -> DataFrame:
+        commits = {commit for commit, _ in self._numbers(left).items() ^ self._numbers(right).items()}
+        if len(commits) <= LISTED_COMMITS:
+            return _of_commits(entries, commits)
+        return super().entries_apart(entries, left, right)
+
     def ancestors(self, heads: Heads) -> DataFrame:
         if (listed := self._few(heads)) is None:
             return super().ancestors(heads)
@@ -193,11 +223,7 @@ class InMemoryGraph(CommitGraph):
         return next((commit for commit in self._chain(head) if self._time[commit] <= moment), None)
 
     def lookups(self) -> DataFrame:
-        depth: dict[int, int] = {}
-        for commit in self._time:
-            fresh = list(_walk(self._parent, commit, stop=depth))
-            base = depth.get(self._parent.get(fresh[-1]), 0) if fresh else 0
-            depth.update((node, base + step) for step, node in enumerate(reversed(fresh), 1))
+        depth = self._depths()
         places, forks = {}, {}
         # The deepest commits go first, so each line is as long as it can be.
         for tip in sorted(depth, key=depth.get, reverse=True):
@@ -223,6 +249,15 @@ class InMemoryGraph(CommitGraph):
             heads = [row.head_id for row in heads.select("head_id").limit(most + 1).collect()]
         return set(heads) if len(heads) <= most else None
 
+    def _depths(self) -> dict[int, int]:
+        """The length of each commit's chain, visiting every commit once."""
+        depths = {}
+        for commit in self._time:
+            if unseen := list(_walk(self._parent, commit, stop=depths)):
+                below = depths.get(self._parent.get(unseen[-1]), 0)
+                depths.update((node, below + step) for step, node in enumerate(reversed(unseen), 1))
+        return depths
+
     def _chain(self, head: int | None) -> list[int]:
         return list(_walk(self._parent, head)) if head in self._time else []
 
@@ -241,6 +276,11 @@ class InMemoryGraph(CommitGraph):
         return local_frame(self._spark, rows, schema)
 
 
+def _of_commits(entries: DataFrame, commits: Collection[int]) -> DataFrame:
+    listed = ", ".join(f"{commit}L" for commit in sorted(commits))
+    return entries.where(f"commit_id IN ({listed})" if commits else "false")
+
+
 def _walk(links: Mapping[int, int], start: int, stop: Mapping[int, object] | tuple = ()) -> Iterator[int]:
     """``start`` and what follows it, up to a node that is in ``stop`` or would repeat."""
     seen, node = set(), start
@@ -253,13 +293,14 @@ def _walk(links: Mapping[int, int], start: int, stop: Mapping[int, object] | tup
 def _follow(links: DataFrame, heads: DataFrame) -> DataFrame:
     """Per ``head_id``, each ``node`` that it reaches along ``links`` and the fewest ``steps`` to it."""
     reached = heads.select("head_id", F.col("head_id").alias("node"), F.lit(0).alias("steps"))
-    size, stride = reached.count(), 1
+    size_before, stride = reached.count(), 1
     while True:
         further = reached.join(links, "node").select("head_id", "next", F.col("steps") + stride)
         reached = materialize(reached.union(further).groupBy("head_id", "node").agg(F.min("steps").alias("steps")))
-        if size == (size := reached.count()):
+        size = reached.count()
+        if size == size_before:
             return reached
-        links, stride = _doubled(links), stride * 2
+        size_before, links, stride = size, _doubled(links), stride * 2
 
 
 def _doubled(links: DataFrame) -> DataFrame:

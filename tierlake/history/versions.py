@@ -63,9 +63,11 @@ class History:
 
     def resolve(self, *versions: Version) -> list[int | None]:
         """The commit id of each version."""
-        if names := {version for version in versions if isinstance(version, str)} - set(self._heads):
+        names = {version for version in versions if isinstance(version, str)} - set(self._heads)
+        if names:
             found = dict(self.refs.where(F.col("ref_name").isin(*names)).select("ref_name", "commit_id").collect())
-            if (unknown := sorted(names - set(found))) and not self._lenient:
+            unknown = sorted(names - set(found))
+            if unknown and not self._lenient:
                 raise UnknownRefError(f"no branch or tag is called {', '.join(map(repr, unknown))}")
             self._heads.update((name, found.get(name)) for name in names)
         return [self._heads[version] if isinstance(version, str) else version for version in versions]
@@ -77,6 +79,10 @@ class History:
         """The commits that lead to a version, with ``commit_no`` counting from 1 at the oldest."""
         return self.graph.numbering(commit_no=self.resolve(version)[0])
 
+    def log_along(self, table: VersionedTable, version: Version) -> DataFrame:
+        """The rows that the commits of a version's chain wrote, each with its ``commit_no``."""
+        return self.graph.entries_on(self.log(table), commit_no=self.resolve(version)[0])
+
     def states(
         self, table: VersionedTable, differing: tuple[str, str] | None = None, **versions: Version
     ) -> DataFrame:
@@ -86,14 +92,13 @@ class History:
         of them, and leaves out most keys on which those two are sure to agree: a key can only
         differ if it was written after their chains parted.
         """
-        numbers = self.graph.numbering(**dict(zip(versions, self.resolve(*versions.values()))))
-        entries = self.log(table)
+        heads = dict(zip(versions, self.resolve(*versions.values())))
+        entries = self.log(table).select("commit_id", table.key, written_row(table).alias("_row"))
         if differing:
-            apart = numbers.where(~F.col(differing[0]).eqNullSafe(F.col(differing[1])))
-            entries = KeyFilter(entries.join(apart, "commit_id", "left_semi"), [table.key]).apply(entries)
-        written = entries.select("commit_id", table.key, written_row(table).alias("_row"))
+            apart = self.graph.entries_apart(entries, heads[differing[0]], heads[differing[1]])
+            entries = KeyFilter(apart, [table.key]).apply(entries)
         latest = (F.max_by("_row", label).alias(label) for label in versions)
-        return written.join(numbers, "commit_id").groupBy(table.key).agg(*latest)
+        return self.graph.entries_on(entries, **heads).groupBy(table.key).agg(*latest)
 
     def read(self, table: VersionedTable, version: Version) -> DataFrame:
         """The table at a branch, tag or commit."""

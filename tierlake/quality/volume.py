@@ -36,9 +36,8 @@ def volume_baseline(
 
     days = daily_counts(rows, day).withColumn("x", x).withColumn("is_training", F.col("x") <= -recent_days)
     # Centring on the weekday means removes the constants and leaves a fit through the origin.
-    centred = days.withColumns(
-        {"dx": F.col("x") - F.avg(learned(F.col("x"))).over(same_weekday), "level": F.avg(learned(y)).over(same_weekday)}
-    )
+    mean_x, mean_y = (F.avg(learned(value)).over(same_weekday) for value in (F.col("x"), y))
+    centred = days.withColumns({"dx": F.col("x") - mean_x, "level": mean_y})
     dx, level = F.col("dx"), F.col("level")
     slope = F.try_divide(F.sum(learned(dx * (y - level))).over(all_days), F.sum(learned(dx * dx)).over(all_days))
     has_model = F.count_if("is_training").over(all_days) >= min_training_days

@@ -35,7 +35,8 @@ def decimal_of(text: str) -> str:
 
 
 def boolean_of(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee]') THEN lower({text}) = 'true' END"
+    pattern = "[Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee]"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN lower({text}) = 'true' END"
 
 
 def time_of(text: str, separator: str = "T", fraction: str = r"(\.[0-9]{1,6})?") -> str:

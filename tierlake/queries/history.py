@@ -99,7 +99,8 @@ def unreachable_version_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_review_metrics(spark: SparkSession, data_dir: str, branch: str = "dev") -> DataFrame:
     """A branch's monthly orders and revenue by status next to main's, for review before a merge."""
     sides = ("main", "dev")
-    states = _history(spark, data_dir).states(ORDERS.only("order_date", "total_amount", "status"), main=MAIN, dev=branch)
+    table = ORDERS.only("order_date", "total_amount", "status")
+    states = _history(spark, data_dir).states(table, main=MAIN, dev=branch)
     orders = states.unpivot([], list(sides), "side", "row").select("side", "row.*")
     amount = F.col("total_amount")
     counted = orders.where(is_complete(["order_date", "status"]) & is_positive(amount))

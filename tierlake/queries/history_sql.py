@@ -12,7 +12,9 @@ def _row(entity: str) -> str:
 
 def _side_by_side(entity: str, **heads: str) -> str:
     """Per key, one struct per named head, null where the key is absent."""
-    sides = [f"(SELECT {entity}_id, {_row(entity)} AS {name} FROM {state(entity, head)})" for name, head in heads.items()]
+    sides = [
+        f"(SELECT {entity}_id, {_row(entity)} AS {name} FROM {state(entity, head)})" for name, head in heads.items()
+    ]
     return f"(SELECT * FROM {sides[0]} {' '.join(f'FULL JOIN {side} USING ({entity}_id)' for side in sides[1:])})"
 
 
@@ -101,7 +103,8 @@ WINDOW w AS (PARTITION BY customer_id ORDER BY depth DESC) QUALIFY r IS NOT NULL
 
 QUALITY_BY_COMMIT = f"""
 WITH RECURSIVE {GRAPH},
-main AS (SELECT commit_id, row_number() OVER (ORDER BY depth DESC)::INT AS commit_no FROM chains WHERE head = {ref("main")}),
+main AS (
+    SELECT commit_id, row_number() OVER (ORDER BY depth DESC)::INT AS commit_no FROM chains WHERE head = {ref("main")}),
 spans AS (
     SELECT *, lead(commit_no) OVER (PARTITION BY order_id ORDER BY commit_no) AS until
     FROM order_versions JOIN main USING (commit_id) QUALIFY NOT is_delete),
@@ -165,7 +168,8 @@ WHERE order_date IS NOT NULL AND status IS NOT NULL AND {is_positive("total_amou
 BRANCH_MERGE = f"""
 WITH RECURSIVE {GRAPH}, {_MERGE}
 SELECT order_id, {", ".join(f"taken.{c}" for c in _ORDER_VALUES)},
-       CASE WHEN main IS NOT DISTINCT FROM dev THEN 'both' WHEN dev IS DISTINCT FROM base THEN 'dev' ELSE 'main' END AS origin
+       CASE WHEN main IS NOT DISTINCT FROM dev THEN 'both'
+            WHEN dev IS DISTINCT FROM base THEN 'dev' ELSE 'main' END AS origin
 FROM merged WHERE taken IS NOT NULL
 """
 

@@ -36,7 +36,9 @@ WHERE file_name IN (SELECT file_name FROM customer_csv_lines WHERE line_no = 1 A
       WHERE f IS NULL OR len(f) <> 5 OR list_contains(f, '') OR signup_date IS NULL OR is_active IS NULL)
 """
 
-ORDER_CSV_QUARANTINE = f"WITH {_ORDER_RECORDS} SELECT file_name, line_no, line, reason FROM records WHERE reason IS NOT NULL"
+ORDER_CSV_QUARANTINE = f"""
+WITH {_ORDER_RECORDS} SELECT file_name, line_no, line, reason FROM records WHERE reason IS NOT NULL
+"""
 
 CUSTOMERS_JSON_INGEST = f"""
 WITH objects AS (SELECT file_name, line_no, TRY_CAST(line AS JSON) AS j FROM customer_json_lines)

@@ -89,6 +89,7 @@ def write_audit_publish(spark: SparkSession, data_dir: str, cutoff: date = date(
             main_rows = lake.read(table).count()
         report.append((load_no, *map(audit.observed, ("row_count", "no_nulls", "unique")), audit.published, main_rows))
     columns = (
-        "load_no int, branch_rows bigint, null_values bigint, duplicate_rows bigint, published boolean, main_rows bigint"
+        "load_no int, branch_rows bigint, null_values bigint, duplicate_rows bigint, "
+        "published boolean, main_rows bigint"
     )
     return local_frame(spark, report, columns)

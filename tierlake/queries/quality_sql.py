@@ -12,7 +12,8 @@ def _bronze_suite(group: str) -> str:
         ("unique", "order_id", "count(*) - count(DISTINCT [order_id])"),
     ]
     results = " UNION ALL ".join(
-        f"SELECT {group} AS run, '{name}' AS check_name, '{column}' AS column_name, {count} AS observed FROM raw_orders {by}"
+        f"SELECT {group} AS run, '{name}' AS check_name, '{column}' AS column_name, {count} AS observed "
+        f"FROM raw_orders {by}"
         for name, column, count in checks
     )
     return f"(SELECT *, (check_name = 'row_count') = (observed > 0) AS passed FROM ({results}))"
@@ -32,8 +33,8 @@ FROM {_bronze_suite("delivered_on")}
 
 RANGE_CHECKS = " UNION ALL ".join(
     f"""SELECT '{name}' AS check_name, count(*) FILTER ({value} < {low}) AS below_count,
-               count(*) FILTER ({value} > {high} OR {is_nan(value)}) AS above_count, count(*) - count({value}) AS null_count,
-               below_count + above_count = 0 AS passed
+               count(*) FILTER ({value} > {high} OR {is_nan(value)}) AS above_count,
+               count(*) - count({value}) AS null_count, below_count + above_count = 0 AS passed
         FROM {table}"""
     for name, table, value, low, high in [
         ("amount", "raw_orders", "total_amount", 10, 1000),
@@ -57,7 +58,8 @@ def _violations(table: str, column: str) -> str:
         "unique": f"SELECT (SELECT count(*) FROM {table}) - count(*) FROM (SELECT DISTINCT {column} FROM {table})",
     }
     if column == "total_amount":
-        counts["range"] = f"SELECT count(*) FROM {table} WHERE {is_nan(column)} OR {column} < {low} OR {column} > {high}"
+        is_outside = f"{is_nan(column)} OR {column} < {low} OR {column} > {high}"
+        counts["range"] = f"SELECT count(*) FROM {table} WHERE {is_outside}"
     if column in _TEXT_COLUMNS[table].split():
         counts["max_length"] = f"SELECT count(*) FROM {table} WHERE length({column}) > {high}"
     return " UNION ALL ".join(
@@ -68,11 +70,14 @@ def _violations(table: str, column: str) -> str:
 
 
 _VIOLATIONS = " UNION ALL ".join(
-    _violations(table, column) for table in _TEXT_COLUMNS for column in f"{_TEXT_COLUMNS[table]} {_OTHER_COLUMNS[table]}".split()
+    _violations(table, column)
+    for table in _TEXT_COLUMNS
+    for column in f"{_TEXT_COLUMNS[table]} {_OTHER_COLUMNS[table]}".split()
 )
 
 RULE_TABLE_CHECKS = f"""
-SELECT rule_id, CASE WHEN violations IS NULL THEN 'skipped' WHEN violations = 0 THEN 'passed' ELSE 'failed' END AS outcome,
+SELECT rule_id,
+       CASE WHEN violations IS NULL THEN 'skipped' WHEN violations = 0 THEN 'passed' ELSE 'failed' END AS outcome,
        violations, CASE WHEN violations > 0 THEN error_message END AS message
 FROM check_rules LEFT JOIN ({_VIOLATIONS}) USING (rule_id)
 """

@@ -85,16 +85,24 @@ def _merge_table(
     target = transaction.tables.get(name)
     if source in (base, target):
         return 0
-    if target != base and source and target:
-        base = base or TableVersion(source.table)
-        if base.table == target.table or source.table in (base.table, target.table):
-            conflicts = _combine(lake, transaction, base, source, target, prefer)
-            if conflicts is not None:
-                return conflicts
-    if target == base or prefer == "source":
-        transaction.tables.pop(name, None)
-        transaction.tables.update({name: source} if source else {})
-    return int(target != base)
+    if target == base:
+        _take(transaction, name, source)
+        return 0
+    if source and target:
+        conflicts = _combine(lake, transaction, base or TableVersion(source.table), source, target, prefer)
+        if conflicts is not None:
+            return conflicts
+    # The sides cannot be combined, so the table as a whole is one conflict.
+    if prefer == "source":
+        _take(transaction, name, source)
+    return 1
+
+
+def _take(transaction: Transaction, name: str, version: TableVersion | None) -> None:
+    if version is None:
+        transaction.drop(name)
+    else:
+        transaction.tables[name] = version
 
 
 def _combine(
@@ -105,13 +113,18 @@ def _combine(
     target: TableVersion,
     prefer: Side | None,
 ) -> int | None:
-    """Combine the data of two changed sides; None if they cannot be combined."""
+    """Combine two changed sides and return the number of conflicting keys.
+
+    None if both changed the columns in different ways, or if one rewrote a table without a key.
+    """
+    if source.table != target.table and base.table not in (source.table, target.table):
+        return None
     layout = target.table if source.table == base.table else source.table
     added = source.added_since(base)
     if not layout.key and (added is None or target.added_since(base) is None):
         return None
-    marks = {**target.marks, **{k: v for k, v in source.marks.items() if target.marks.get(k) == base.marks.get(k)}}
-    transaction.tables[layout.name] = replace(target, table=layout, marks=marks)
+    new_marks = {name: mark for name, mark in source.marks.items() if target.marks.get(name) == base.marks.get(name)}
+    transaction.tables[layout.name] = replace(target, table=layout, marks={**target.marks, **new_marks})
     if not layout.key:
         transaction.attach(layout.name, added.parts)
         return 0
