@@ -142,7 +142,8 @@ def test_a_rollback_is_one_commit_and_keeps_what_it_undoes(lake, tmp_path):
     history = stored(lake, tmp_path, {"dev": []}, [("a", 9.0), ("b", None), ("c", 1.0), ("e", 2.0)])
     rolled_back, undone = merging.rollback(history, MAIN, "v1", BOTH, RUN_TIME)
     assert_same(undone, [("orders", "a", "revert"), ("orders", "b", "restore"), ("orders", "e", "remove")])
-    assert state_of(rolled_back, MAIN) == state_of(history, "v1") and state_of(rolled_back, 1) == state_of(history, MAIN)
+    assert state_of(rolled_back, MAIN) == state_of(history, "v1")
+    assert state_of(rolled_back, 1) == state_of(history, MAIN)
     assert rolled_back.commits.count() == 4 and rolled_back.resolve("dev", "v1") == [2, 0]
     assert merging.rollback(rolled_back, MAIN, "v1", BOTH, RUN_TIME)[0] is rolled_back
     with pytest.raises(RefusedChangeError):
@@ -158,7 +159,8 @@ def test_open_branches_are_merged_in_turn_behind_their_checks(lake, tmp_path):
         "last": [("c", None)],
     }
     history, report = releases.merge_open_branches(stored(lake, tmp_path, work), releases.standard_faults(), RUN_TIME)
-    assert rows_of(report.where("table_name = 'orders'"), "step", "ref_name", "outcome", "row_change", "worse_checks") == [
+    orders_report = report.where("table_name = 'orders'")
+    assert rows_of(orders_report, "step", "ref_name", "outcome", "row_change", "worse_checks") == [
         (1, "first", "merged", 0, ""),
         (2, "clashes", "conflict", 0, ""),
         (3, "harms", "failed_audit", 0, "bad_amount"),

@@ -22,7 +22,8 @@ LATER = datetime(2025, 1, 2)
 
 
 def order(order_id, amount, version, delivered, customer="C1", month=6, status="pending"):
-    return order_id, customer, datetime(2024, month, 1), amount, status, datetime(2024, 7, version), date(2024, 8, delivered)
+    placed, created = datetime(2024, month, 1), datetime(2024, 7, version)
+    return order_id, customer, placed, amount, status, created, date(2024, 8, delivered)
 
 
 def assert_layers_hold(lake, orders, customers=None):

@@ -206,7 +206,8 @@ def test_quantile_estimates_have_the_promised_rank(spark, feed):
 
 def test_frequent_values_are_found_among_more_keys_than_the_sketch_holds(spark):
     value = F.expr(
-        "CASE WHEN id < 1000 THEN 'one percent' WHEN id < 1499 THEN 'rare' WHEN id < 30000 THEN '' WHEN id < 100000 THEN string(id) END"
+        "CASE WHEN id < 1000 THEN 'one percent' WHEN id < 1499 THEN 'rare' "
+        "WHEN id < 30000 THEN '' WHEN id < 100000 THEN string(id) END"
     )
     found = sketches.frequent_values(spark.range(0, 120_000, numPartitions=5).select(value.alias("v")), "v").collect()
     true_rows = {"one percent": 1000, "": 28501}

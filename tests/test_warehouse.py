@@ -18,7 +18,7 @@ from tierlake.errors import (
 )
 from tierlake.functions.dates import utc_now
 from tierlake.operators.narrowing import KeyFilter
-from tierlake.warehouse import compaction, inventory
+from tierlake.warehouse import compaction, inventory, parts
 from tierlake.warehouse.loading import load
 from tierlake.warehouse.merging import diff, merge
 
@@ -86,6 +86,28 @@ def test_tasks_that_fail_midway_and_are_retried_write_and_count_each_row_once(sp
     assert counts == (lake.read(LOG).count(), lake.read("log_rejects").count()) and sum(counts) == 400
 
 
+def test_writes_finish_with_the_right_counts_when_listener_events_are_lost(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    lake = Lakehouse(session, str(tmp_path / "warehouse"))
+    assert lake.append(ITEMS, frame(session, [A], LOG)) == 1
+    # Without its listeners, the session never hears that a write has ended.
+    session._jsparkSession.listenerManager().clear()
+    monkeypatch.setattr(parts, "COUNT_WAIT_SECONDS", 0.1)
+
+    with lake.transaction(MAIN, "Load") as transaction:
+        assert load(transaction, LOG, frame(session, [A, B, ("x", None, 1.0)], LOG)) == (2, 1)
+        assert load(transaction, LOG, frame(session, [], LOG)) == (0, 0)
+    assert upsert(lake, ITEMS, frame(session, [A, B, C], LOG), deleted=["a"]) == 3
+    lake.create_branch("monthly")
+    with lake.transaction("monthly", "Partition the items") as transaction:
+        transaction.drop(ITEMS.name)
+        assert transaction.append(MONTHLY, frame(session, [], LOG)) == 0
+        assert transaction.append(MONTHLY, frame(session, [A, B, D], LOG)) == 3
+    assert_same(lake.read(LOG), [A, B])
+    assert_same(lake.read(ITEMS), [B, C])
+    assert_same(lake.read(MONTHLY, "monthly"), [A, B, D])
+
+
 def test_of_two_writers_on_one_branch_the_second_is_refused(spark, lake, rows, tmp_path):
     other = Lakehouse(spark, str(tmp_path / "warehouse"))
     other.create_branch("dev")

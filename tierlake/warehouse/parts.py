@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
@@ -32,6 +34,9 @@ FILE = "_file"
 # The name of the only group in a write that is not divided into batches.
 WHOLE = "all"
 
+# How long a finished write waits for its counts, before it takes them from the written files.
+COUNT_WAIT_SECONDS = 30
+
 _SEQUENCE = "_sequence"
 _GROUP = "_group"
 _FILE_PATH = f"_metadata.file_path AS {FILE}"
@@ -180,10 +185,12 @@ class PartStore:
 
     def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str], counts: Sequence[str]) -> list[int]:
         """Write ``rows`` and return the SQL aggregates ``counts``, which are taken on the way."""
-        seen = Observation()
-        writer = rows.observe(seen, F.expr(f"array({', '.join(counts)}) AS counts")).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self._root.path(folder))
-        return list(seen.get["counts"])
+        path, seen = self._root.path(folder), Observation()
+        figures = F.expr(f"array({', '.join(counts)}) AS counts")
+        writer = rows.observe(seen, figures).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        found = _observed(seen) or self._spark.read.schema(rows.schema).parquet(path).agg(figures).first()
+        return list(found["counts"])
 
     def _read_change_files(self, table: Table, changes: Sequence[str]) -> DataFrame:
         schema = _stored_schema(table).add(DELETED, "boolean").add(_SEQUENCE, "integer")
@@ -203,6 +210,20 @@ def partition_of(part: str) -> str:
     return part.partition(f"/{_GROUP}=")[2].partition("/")[2]
 
 
+def _observed(seen: Observation) -> dict | None:
+    """The figures of a finished job, or None if they do not come.
+
+    They travel as a listener event. Spark drops such events when a large cluster sends them
+    faster than they are handled, and a plain ``get`` would then wait for ever.
+    """
+    arrived = SimpleQueue()
+    Thread(target=lambda: arrived.put(seen.get), daemon=True).start()
+    try:
+        return arrived.get(timeout=COUNT_WAIT_SECONDS)
+    except Empty:
+        return None
+
+
 def _narrowed(rows: DataFrame, only: KeyFilter | None) -> DataFrame:
     return only.apply(rows) if only else rows
 
