@@ -49,14 +49,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Create a file that appears whole or not at all. False if the name is taken."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft))
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file, which must not exist yet."""
+        stream = self._fs.create(self._path(name), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Create a file that appears whole or not at all. False if the name is taken."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
         if self.rename(draft, name):
             return True
         self._fs.delete(self._path(draft), False)
