@@ -9,8 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm import mixing, packing, quality_rules, token_files
+from tierlake.llm import (
+    language_model,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    substrings,
+    token_files,
+)
+from tierlake.llm.boosting import Forest
 from tierlake.llm.tokens import tokenizer_path
+from tierlake.llm.words import single_spaced
 from tierlake.scratch import scratch_folder
 
 SOURCE_WEIGHTS = mixing.cyclic_weights(5, 2, 1)
@@ -30,6 +41,11 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 
+def train_quality_model(docs: DataFrame, data_dir: str) -> Forest:
+    """The quality classifier, fitted without the fifth of the labels that is kept for measuring it."""
+    return quality_model.fit_quality_model(docs, read_labels(docs.sparkSession, data_dir).where(~is_held_out(5)))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document's place and ids as read back."""
     location = scratch_folder(spark, "tokens")
@@ -38,6 +54,25 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all passages of 35 words that recur, and report how much of each document is left."""
+    cleaned = substrings.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose 3-word shingles are at least 85 % alike, directly or through others."""
+    similarity = near_duplicates.Similarity(width=3, threshold=0.85)
+    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir), similarity)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels, and score every document."""
+    docs = read_documents(spark, data_dir)
+    scored = quality_model.score_quality(docs, train_quality_model(docs, data_dir))
+    return scored.select("doc_id", is_held_out(5).alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources with weights 5, 2 and 1 in turn, and report the words taken from each document."""
     mix = mixing.plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
@@ -54,6 +89,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on nine tenths of the corpus, and score every document by it."""
+    docs = read_documents(spark, data_dir)
+    model = language_model.train_language_model(docs.where(~is_held_out(10)))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        is_held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the default quality rules.
 

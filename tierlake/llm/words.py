@@ -36,6 +36,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{WHITE_SPACE}+"), "")
 
 
+def single_spaced(text: Column) -> Column:
+    """A text's words, joined by single spaces; empty for null."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), f"{WHITE_SPACE}+", " "))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once. Within a lambda, Spark would repeat it per element."""
     return F.transform(F.array(value), lambda once: use(once))[0]
