@@ -76,27 +76,29 @@ def optimise_configurations(sizes: list[int], demand: list[int], capacity: int)
         return []
     widths, wanted = np.array(sizes), np.array(demand, float)
     basis = np.diag((capacity // widths).astype(float))
-    volume = wanted @ widths / capacity
+    inverse = np.diag(1 / (capacity // widths))
+    uses, volume = wanted / (capacity // widths), (wanted * widths).sum() / capacity
+    # The products use einsum: at this size, a multi-threaded BLAS on a busy machine is many times slower.
     for _ in range(20 * len(sizes)):
-        inverse = np.linalg.inv(basis)
-        uses, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
+        prices = inverse.sum(axis=0)
         proposals = _best_configurations(widths, prices, capacity)
-        if uses.sum() <= volume * (1 + _GAP) or (proposals @ prices).max() <= 1 + _GAP:
+        if uses.sum() <= volume * (1 + _GAP) or np.einsum("ij,j", proposals, prices).max() <= 1 + _GAP:
             break
         for _ in range(len(sizes)):
-            gains = proposals @ prices - 1
+            gains = np.einsum("ij,j", proposals, prices) - 1
             entering = gains.argmax()
             if gains[entering] <= _GAP:
                 break
-            change = inverse @ proposals[entering]
+            held = np.flatnonzero(proposals[entering])
+            change = np.einsum("ij,j", inverse[:, held], proposals[entering, held])
             limits = np.divide(uses + _EPSILON, change, out=np.full(len(uses), np.inf), where=change > 1e-6)
             leaving = limits.argmin()
             step, row = uses[leaving] / change[leaving], inverse[leaving] / change[leaving]
             uses = np.maximum(uses - step * change, 0)
             inverse -= np.outer(change, row)
-            prices = prices - gains[entering] * row
+            prices -= gains[entering] * row
             uses[leaving], inverse[leaving], basis[:, leaving] = step, row, proposals[entering]
-    counts = np.floor(np.linalg.solve(basis, wanted) + 1e-6).astype(np.int64)
+    counts = np.floor(uses + 1e-6).astype(np.int64)
     return [
         Bins(int(count), tuple(np.repeat(widths, slots.astype(int))[::-1].tolist()))
         for count, slots in zip(counts, basis.T)
