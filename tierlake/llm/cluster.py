@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.files import Folder
+from tierlake.functions.columns import named
 from tierlake.scratch import scratch_folder
 
 # Up to this many rows of a few numbers each may be broadcast.
@@ -119,4 +120,4 @@ def with_running_total(
     lanes = lanes.withColumn(earlier, F.sum(earlier).over(Window.partitionBy(group).orderBy(lane).rowsBetween(*before)))
     within = F.sum(amount).over(Window.partitionBy(group, lane).orderBy(*order).rowsBetween(*before))
     total = F.coalesce(earlier, F.lit(0)) + F.coalesce(within, F.lit(0))
-    return laned.join(lanes, [group, lane]).withColumn(name, total).drop(lane, earlier)
+    return laned.join(lanes, [group, lane]).select(*map(named, rows.columns), total.alias(name))
