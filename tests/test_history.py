@@ -91,7 +91,7 @@ def test_an_unknown_ref_is_an_error_unless_the_history_is_lenient(spark, awkward
     assert History.in_folder(spark, awkward_folder, lenient=True).read(ORDERS, "typo").isEmpty()
 
 
-def stored(lake, folder, branch_changes, main_changes=()):
+def stored(lake, folder, branch_changes, main_changes=(), first_load=()):
     """Main with orders a to d and one customer, and branches that forked from that first commit."""
 
     def entry(commit_id, key, amount):
@@ -100,6 +100,7 @@ def stored(lake, folder, branch_changes, main_changes=()):
     # Dated after the run, to show that new commits are still the latest ones.
     commits = [(0, None, None, datetime(2030, 1, 1), None, None), (1, 0, None, datetime(2030, 1, 2), None, None)]
     log = [entry(0, key, 1.0) for key in "abcd"] + [entry(1, *change) for change in main_changes]
+    log += [entry(0, *change) for change in first_load]
     customers = [(0, "C1", False, "Ada", "a@b.test", None, True)]
     refs = [(MAIN, "BRANCH", 1), ("v1", "TAG", 0)]
     for number, (name, changes) in enumerate(branch_changes.items(), 2):
@@ -171,6 +172,29 @@ def test_open_branches_are_merged_in_turn_behind_their_checks(lake, tmp_path):
     assert [row.ref_name for row in releases.open_branches(history).collect()] == ["clashes", "harms"]
 
 
+def test_removing_one_faulty_row_does_not_excuse_adding_another(lake, tmp_path):
+    history = stored(lake, tmp_path, {"swap": [("bad", None), ("a", -5.0)]}, first_load=[("bad", -1.0)])
+    after, report = releases.merge_open_branches(history, releases.standard_faults(), RUN_TIME)
+    verdict = rows_of(report.where("table_name = 'orders'"), "outcome", "row_change", "worse_checks")
+    assert verdict == [("failed_audit", -1, "bad_amount")] and after is history
+
+
+@pytest.mark.parametrize("graph_limit", [0, 100])
+def test_with_tied_times_the_base_may_lie_below_an_ancestor(lake, tmp_path, graph_limit):
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    commits = [(9, None, None, early, None, None), (3, 9, None, early, None, None), (7, 3, None, late, None, None)]
+    log = [(commit, "A", False, "C1", early, amount, "ok") for commit, amount in ((9, 1.0), (3, 2.0), (7, 3.0))]
+    awkward_data.write_history(tmp_path, commits, [(MAIN, "BRANCH", 7), ("dev", "BRANCH", 3)], log, [])
+    StoredHistory.adopt(lake, str(tmp_path), BOTH)
+    history = StoredHistory(lake, graph_limit=graph_limit)
+    plan = merging.plan_merge(history, "dev", MAIN, [ORDERS], "source")
+    assert_same(plan.conflicts(ORDERS), [("A", "update", "update")])
+    merged = merging.apply_merge(history, plan, RUN_TIME)
+    assert rows_of(merging.merged_rows(merged, plan, ORDERS), "total_amount", "origin") == [(2.0, "source")]
+    assert merging.apply_merge(merged, merging.plan_merge(merged, "dev", MAIN, [ORDERS], "source"), RUN_TIME) is merged
+    assert amounts(merging.rollback(merged, MAIN, 9, [ORDERS], RUN_TIME)[0], MAIN) == {"A": 1.0}
+
+
 def test_a_promotion_reaches_main_and_is_tagged(lake, tmp_path):
     history = stored(lake, tmp_path, {"dev": [("a", 2.0)], "staging": [("b", 3.0)]}, [("a", 9.0), ("c", 4.0)])
     promoted, report = releases.promote(history, releases.standard_faults(), "v2", RUN_TIME)

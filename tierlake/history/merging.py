@@ -35,7 +35,7 @@ class MergePlan:
     """What merging ``source`` into the branch ``target`` would change.
 
     ``incoming`` has, per table, the key, its ``base``, ``source`` and ``target`` rows, and
-    ``is_conflict``. ``is_needed`` is false if the target already descends from the source.
+    ``is_conflict``. ``is_needed`` is false if the target descends from the source and would not change.
     """
 
     source: Version
@@ -80,12 +80,15 @@ def plan_merge(
     """Compare both sides with their latest common ancestor. Absence counts as a value."""
     source_id, target_id = history.resolve(source, target)
     graph = history.graph
-    is_needed = graph.is_ancestor(source_id, source_id) and not graph.is_ancestor(source_id, target_id)
-    base_id = graph.merge_base(source_id, target_id) if is_needed else source_id
+    base_id = graph.merge_base(source_id, target_id)
     incoming = {}
     for table in tables:
         sides = history.states(table, ("base", "source"), base=base_id, source=source_id, target=target_id)
-        incoming[table] = materialize(incoming_changes(sides)) if is_needed else incoming_changes(sides).limit(0)
+        changes = incoming_changes(sides)
+        incoming[table] = changes.limit(0) if base_id == source_id else materialize(changes)
+    # Where commits share a time, even an ancestor of the target need not be the base, and can have changes to bring.
+    is_behind = not graph.is_ancestor(source_id, source_id) or graph.is_ancestor(source_id, target_id)
+    is_needed = not is_behind or (base_id != source_id and not all(rows.isEmpty() for rows in incoming.values()))
     return MergePlan(source, target, source_id, target_id, prefer, is_needed, incoming)
 
 
@@ -116,8 +119,29 @@ def merged_rows(history: History, plan: MergePlan, table: VersionedTable) -> Dat
 
 
 def merge_effect(plan: MergePlan, table: VersionedTable, faults: Mapping[str, Column]) -> DataFrame:
-    """Per fault, and for ``row_count``: by how many rows the merge would raise it, as ``change``."""
-    return _count_faults(_moves(plan, table), faults, change=F.col("_weight"))
+    """Per fault, and for ``row_count``: the net ``change`` in rows, and the keys that are ``newly`` so.
+
+    A fault that the merge removes from one key does not make up for one that it gives to another.
+    """
+
+    def shown_by(side: str, rows: DataFrame) -> DataFrame:
+        flags = F.array(*(fault.eqNullSafe(True) & F.col(side).isNotNull() for fault in checks.values()))
+        return rows.select("*", f"{side}.*").select(*rows.columns, flags.alias(f"{side}_shows"))
+
+    checks = {ROW_COUNT: F.lit(True), **faults}
+    sides = shown_by("source", shown_by("target", plan.taken(table).select("source", "target")))
+    after, before = F.col("source_shows"), F.col("target_shows")
+    return stack_aggregates(
+        sides,
+        [
+            F.struct(
+                F.lit(name).alias("check_name"),
+                (F.count_if(after[n]) - F.count_if(before[n])).alias("change"),
+                F.count_if(after[n] & ~before[n]).alias("newly"),
+            )
+            for n, name in enumerate(checks)
+        ],
+    )
 
 
 def audit_merge(history: History, plan: MergePlan, table: VersionedTable, faults: Mapping[str, Column]) -> DataFrame:

@@ -146,7 +146,7 @@ def _per_table(results: Mapping[VersionedTable, DataFrame]) -> dict[str, Results
 
 
 def _worse_checks(effects: Results) -> list[str]:
-    return [name for name, effect in effects.items() if name != ROW_COUNT and effect.change > 0]
+    return [name for name, effect in effects.items() if name != ROW_COUNT and effect.newly > 0]
 
 
 def _failed_checks(audit: Results, tolerance: float) -> list[str]:

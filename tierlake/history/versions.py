@@ -122,10 +122,10 @@ class StoredHistory(History):
     warehouse transaction. Methods that write return the history that includes the write.
     """
 
-    def __init__(self, lake: Lakehouse, lenient: bool = False):
+    def __init__(self, lake: Lakehouse, lenient: bool = False, graph_limit: int = IN_MEMORY_LIMIT):
         self.lake = lake
         self._opened_at = lake.catalog.resolve(MAIN).commit_id
-        super().__init__(lambda table: lake.read(table, self._opened_at), lenient)
+        super().__init__(lambda table: lake.read(table, self._opened_at), lenient, graph_limit)
 
     @classmethod
     def adopt(
@@ -189,4 +189,4 @@ class StoredHistory(History):
             if transaction.tables != self.lake.catalog.resolve(self._opened_at).tables:
                 raise ConcurrentWriteError("the history has moved on since it was opened; open it again")
             write(transaction)
-        return StoredHistory(self.lake, self._lenient)
+        return StoredHistory(self.lake, self._lenient, self._graph_limit)
