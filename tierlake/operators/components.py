@@ -3,12 +3,13 @@
 The edges are collapsed into stars by the alternating algorithm of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014), whose number of passes grows only with the logarithm
 of the longest chain. After each pass every task also joins up the edges it happens to hold,
-which shortens chains further at no extra shuffle.
+which shortens chains further at no extra shuffle. Edges that fill just one such chunk need no more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.skew import hashed_lane, with_group_figures
-from tierlake.scratch import materialize
+from tierlake.scratch import materialize, materialized
 
 # A task joins up at most this many edges at a time, which bounds its memory.
 EDGES_PER_CHUNK = 2_000_000
@@ -54,11 +55,17 @@ def link_clusters(
 
 def collapse_to_stars(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Turn edges from ``node`` to a smaller ``parent`` into one edge per node, to its root."""
-    while True:
-        edges = materialize(_join_up_locally(edges.hint("rebalance", "parent"), edges_per_chunk))
-        if _is_star_forest(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges)))
+    # Each pass is released once the next has been written; only the result is kept.
+    with ExitStack() as earlier:
+        while True:
+            edges = earlier.enter_context(materialized(edges))
+            if edges.count() <= edges_per_chunk:
+                return materialize(_join_up_locally(edges.coalesce(1), edges_per_chunk))
+            with materialized(_join_up_locally(edges.hint("rebalance", "parent"), edges_per_chunk)) as stars:
+                earlier.close()
+                if _is_star_forest(stars):
+                    return materialize(stars)
+                edges = _small_star(earlier.enter_context(materialized(_large_star(stars))))
 
 
 def _with_smallest(rows: DataFrame, group: str, value: str) -> DataFrame:
