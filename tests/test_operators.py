@@ -6,10 +6,11 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same, frame, plan_of, rows_of, settings
-from tierlake.operators import dedup, diff, ordering, profile, sampling, sketches, skew
+from tests.support import NAN, assert_same, data_files, frame, plan_of, rows_of, settings
+from tierlake.operators import dedup, diff, ordering, profile, running_sums, sampling, sketches, skew
 from tierlake.operators.components import link_clusters
 from tierlake.operators.narrowing import KeyFilter
 from tierlake.queries import ingestion, profiling
@@ -213,3 +214,24 @@ def test_frequent_values_are_found_among_more_keys_than_the_sketch_holds(spark):
     true_rows = {"one percent": 1000, "": 28501}
     assert {row.v for row in found} == set(true_rows)
     assert all(row.total_rows == 100_000 and abs(row.estimated_rows - true_rows[row.v]) <= 500 for row in found)
+
+
+@pytest.mark.parametrize("offset", [0, 3, 1234, 2990, 5000])
+def test_a_page_is_found_without_writing_the_table(spark, offset):
+    keys = sorted(((n * 7919 % 50 or None, f"k{n}") for n in range(3000)), key=lambda key: (key[0] or 0, key[1]))
+    rows, scratch = frame(spark, keys[::-1], "a int, b string", 3), spark.conf.get("spark.checkpoint.dir")
+    before = data_files(scratch)
+    found = ordering.page(rows, ["a", "b"], offset, 20, skipped_at_once=2)
+    assert_same(found, [(*key, place) for place, key in enumerate(keys)][offset : offset + 20])
+    assert_same(ordering.page_after(rows, ["a", "b"], keys[offset % 3000], 20), keys[offset % 3000 + 1 :][:20])
+    assert data_files(scratch) == before
+
+
+def test_amounts_leave_running_sums_without_a_trace(spark):
+    staying = [("tiny", 1e-300), ("mixed", 0.1), ("mixed", 65536.0), ("huge", 1.7e308), ("endless", float("inf"))]
+    passing = [("mixed", 1e300), ("mixed", 0.7), ("tiny", float("inf")), ("gone", 5.0)]
+    none, all_rows, leaving = (frame(spark, rows, "k string, amount double") for rows in ([], staying + passing, passing))
+    steps = (running_sums.net_change(*sides, ["k"], "amount") for sides in ((none, all_rows), (leaving, none)))
+    totals = running_sums.add_up(DataFrame.union(*steps), ["k"]).groupBy("k").agg(running_sums.total())
+    expected = {"tiny": 1e-300, "mixed": 65536.1, "huge": 1.7e308, "endless": float("inf")}
+    assert dict(totals.collect()) == pytest.approx(expected, rel=1e-14, abs=0)

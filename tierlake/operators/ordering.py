@@ -19,6 +19,10 @@ from tierlake.scratch import materialize
 # monotonically_increasing_id keeps the place within the partition in its low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
+# A page may lie this many rows into the range of keys that is finally sorted.
+SKIPPED_AT_ONCE = 10_000
+_BOUNDS = 48
+
 
 def _in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     keys = [named(name) for name in order_by]
@@ -55,12 +59,52 @@ def with_slice(rows: DataFrame, order_by: Sequence[str], size: int) -> DataFrame
     )
 
 
-def page(rows: DataFrame, order_by: Sequence[str], offset: int, length: int) -> DataFrame:
-    """``length`` rows from ``offset`` on, with their ``position``.
+def page(
+    rows: DataFrame, order_by: Sequence[str], offset: int, length: int, skipped_at_once: int = SKIPPED_AT_ONCE
+) -> DataFrame:
+    """``length`` rows from ``offset`` on in the order of the unique key ``order_by``, with their ``position``.
 
-    ``orderBy().offset()`` passes all skipped rows through one task; this does not.
+    Nothing is shuffled or written. While more than ``skipped_at_once`` rows would have to be passed
+    over, the keys are counted between sampled bounds, and the search goes on within the right ones.
     """
-    return with_position(rows, order_by).where(F.col("position").between(offset, offset + length - 1))
+    keys, skipped, attempt = [named(name) for name in order_by], 0, 0
+    while offset - skipped > skipped_at_once:
+        attempt += 1
+        sample = rows.select(*keys).orderBy(F.xxhash64(F.lit(attempt), *keys)).limit(_BOUNDS)
+        bounds = sample.select(*(key.cast("string") for key in keys)).collect()
+        before = [~_is_from(rows, order_by, bound) for bound in bounds]
+        *counts, size = rows.agg(*map(F.count_if, before), F.count("*")).first()
+        if offset - skipped >= size:
+            rows, skipped = rows.limit(0), offset
+            break
+        if past := [n for n, count in enumerate(counts) if count >= offset - skipped + length]:
+            rows = rows.where(before[min(past, key=counts.__getitem__)])
+        if early := [n for n, count in enumerate(counts) if count <= offset - skipped]:
+            nearest = max(early, key=counts.__getitem__)
+            rows, skipped = rows.where(~before[nearest]), skipped + counts[nearest]
+        elif len(bounds) == size:
+            break
+    found = rows.orderBy(*keys).offset(offset - skipped).limit(length)
+    return found.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("bigint") + offset - 1)
+
+
+def page_after(rows: DataFrame, order_by: Sequence[str], last_key: Sequence[object], length: int) -> DataFrame:
+    """The ``length`` rows that follow the one with ``last_key``: one filtered scan, however deep the page lies."""
+    keys = [named(name) for name in order_by]
+    later = _is_from(rows, order_by, last_key) & (F.struct(*keys) != F.struct(*_typed(rows, order_by, last_key)))
+    return rows.where(later).orderBy(*keys).limit(length)
+
+
+def _typed(rows: DataFrame, order_by: Sequence[str], key: Sequence[object]) -> list[Column]:
+    texts = (None if value is None else str(value) for value in key)
+    return [F.lit(text).cast(rows.schema[name].dataType).alias(name) for name, text in zip(order_by, texts)]
+
+
+def _is_from(rows: DataFrame, order_by: Sequence[str], key: Sequence[object]) -> Column:
+    """Whether a row sorts at or after ``key``. The test of the first column alone reaches the scan."""
+    first, *_ = bound = _typed(rows, order_by, key)
+    is_from = F.struct(*map(named, order_by)) >= F.struct(*bound)
+    return is_from if key[0] is None else is_from & (named(order_by[0]) >= first)
 
 
 def preview(rows: DataFrame, order_by: Sequence[str], limit: int = 10) -> DataFrame:
