@@ -193,6 +193,7 @@ def write_landing_folder(folder, seed=1, empty=False):
         landing.ORDER_CSV_LINES: order_lines(),
         landing.CUSTOMER_CSV_LINES: customer_lines(),
         landing.CUSTOMER_JSON_LINES: json_lines(),
+        landing.PARTNER_CSV_LINES: [("p.csv", 1, "ref;email;amount;placed;note"), ("p.csv", 2, 'R1;a@b.test;;;"open')],
         landing.USER_UPLOADS: users(rng),
         landing.STORED_USERS: [
             (1, "stored@x.test", None, None),

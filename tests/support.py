@@ -13,6 +13,18 @@ from tierlake.frames import local_frame
 
 NAN = float("nan")
 
+# DuckDB's names for Spark's types, and the wider type in which it adds up integers.
+_SQL_TYPES = {
+    "string": "VARCHAR",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "boolean": "BOOLEAN",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+}
+_SUMS = {"HUGEINT": "BIGINT"}
+
 
 def frame(spark, rows, schema, partitions=1):
     """A frame of ``rows``; ``schema`` is DDL, a struct or a table definition."""
@@ -57,12 +69,15 @@ def _is_same(found, wanted):
 
 
 def assert_matches_sql(result, sql, folder):
-    """Compare a frame with what DuckDB makes of ``sql`` over the tables in ``folder``."""
+    """Compare the columns, types and rows of a frame with what DuckDB makes of ``sql`` over the tables in ``folder``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         cursor = connection.execute(sql)
         assert result.columns == [column[0] for column in cursor.description]
+        assert [_SQL_TYPES.get(kind, kind) for _, kind in result.dtypes] == [
+            _SUMS.get(str(column[1]), str(column[1])) for column in cursor.description
+        ]
         assert_same(result, cursor.fetchall())
 
 
@@ -70,6 +85,19 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def unreadable(files):
+    """Damage ``files`` for a while, so that any job that opens one of them fails."""
+    contents = {Path(file): Path(file).read_bytes() for file in files}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def data_files(folder):
     """The Parquet files below ``folder``, with the time each was last written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

@@ -1,13 +1,15 @@
 import json
 import subprocess
 import sys
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import rows_of, write_source
 from tierlake import schemas as S
 from tierlake.cli import main
+from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED
 
 
 @pytest.fixture
@@ -49,6 +51,22 @@ def test_each_layer_runs_on_its_own(run, spark, lake, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(12.0,)]
 
 
+def test_run_daily_and_backfill_share_one_warehouse(run, lake, tmp_path):
+    assert run("sample-data", tmp_path / "raw", "--orders", 50, "--customers", 5) == 0
+    assert run("run", tmp_path / "raw/orders", tmp_path / "raw/customers") == 0
+    moment, days = datetime(2024, 6, 1), (date(2024, 6, 2), date(2024, 6, 3))
+    orders = [("NEW", "C", moment, 5.0, "pending", moment, days[0]), (None, "C", moment, 5.0, "", moment, days[1])]
+    write_source(tmp_path / "landing", ORDER_FEED, orders)
+    write_source(tmp_path / "landing", CUSTOMER_FEED, [("C", "Made Up", "c@x.test", moment, True, days[0])])
+    assert [run("daily", tmp_path / "landing", "--audit") for _ in range(2)] == [1, 0]
+    assert run("backfill", 2024, 6) == run("smoke-test") == run("trend") == run("runs", "--stages") == 0
+    assert lake.read(S.ORDERS_SILVER, S.SILVER).count() == 51
+    assert lake.read(S.ORDER_ANALYTICS, S.GOLD).groupBy().sum("total_orders").first()[0] == 51
+    assert run("blame", "orders_silver") == 0
+    # This bronze table was created without days of delivery.
+    assert run("withdraw", days[0]) == 1
+
+
 def test_errors_give_a_non_zero_exit_code(run, tmp_path):
     assert run("preview", "orders_silver", "--ref", "nowhere") == run("preview", "nothing") == 1
     assert run("run", tmp_path / "absent", tmp_path / "absent") == 1

@@ -9,7 +9,7 @@ import pytest
 from tests import awkward_data, models
 from tests.support import assert_same, frame, plan_of, rows_of, settings
 from tierlake import schemas as S
-from tierlake.plans import audits, bronze, gold, incremental, medallion, silver
+from tierlake.plans import audits, bronze, daily, deliveries, gold, incremental, medallion, silver
 from tierlake.queries import RUN_TIME
 from tierlake.sources.csv_files import write_csv
 from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED
@@ -98,25 +98,26 @@ def test_daily_runs_equal_fresh_builds_and_can_be_repeated(spark, lake):
     for cutoff in (date(2024, 7, 1), date(2024, 12, 1), date(2025, 1, 1)):
         orders, customers = ([row for row in feed if row[-1] < cutoff] for feed in (ORDERS, CUSTOMERS))
         feeds = frame(spark, orders, ORDER_FEED), frame(spark, customers, CUSTOMER_FEED)
-        incremental.run_daily(lake, *feeds, RUN_TIME)
+        daily.run_daily(lake, *feeds, RUN_TIME)
         assert_layers_hold(lake, orders, customers)
     heads = lake.catalog.refs()
-    incremental.run_daily(lake, *feeds, LATER)
+    daily.run_daily(lake, *feeds, RUN_TIME)
     assert lake.catalog.refs() == heads
-    assert lake.version(S.ORDERS_SILVER, S.SILVER).changes
+    daily.run_daily(lake, *feeds, LATER)
+    assert all(lake.catalog.refs()[layer] == heads[layer] for layer in S.LAYER_TABLES)
 
 
 def test_updates_leave_other_rows_alone_and_survive_stops_and_compaction(spark, lake):
     received = [order("moves", 1e300, 2, 1), order("stays", 0.1, 1, 1), order("off", 3.0, 1, 1, month=2)]
     received += [order("dead", 0.0, 2, 1), order("far", 7.0, 1, 1, month=1)]
-    incremental.run_daily(lake, frame(spark, received, ORDER_FEED), None, RUN_TIME)
+    daily.run_daily(lake, frame(spark, received, ORDER_FEED), None, RUN_TIME)
 
     received += [order("moves", 2.0, 3, 3, month=5), order("off", 0.0, 2, 3), order("dead", 9.0, 1, 3)]
-    bronze.ingest_new_deliveries(lake, S.DATED_ORDERS_BRONZE, frame(spark, received, ORDER_FEED))
+    deliveries.ingest_new(lake, S.DATED_ORDERS_BRONZE, frame(spark, received, ORDER_FEED))
     compact(lake, S.ORDERS_BRONZE, S.BRONZE)
     # The job stopped here. When it runs again, a day that was missing has turned up as well.
     received += [order("moves", 8.0, 1, 2)]
-    incremental.run_daily(lake, frame(spark, received, ORDER_FEED), None, LATER)
+    daily.run_daily(lake, frame(spark, received, ORDER_FEED), None, LATER)
 
     assert lake.read(S.ORDERS_BRONZE, S.BRONZE).count() == len(received)
     assert_layers_hold(lake, received)
@@ -127,11 +128,11 @@ def test_updates_leave_other_rows_alone_and_survive_stops_and_compaction(spark,
 
 def test_silver_and_gold_follow_a_rollback_of_bronze(spark, lake):
     received = [order("a", 1.0, 1, 1), order("a", 2.0, 2, 2), order("b", 3.0, 1, 2)]
-    incremental.run_daily(lake, frame(spark, received[:1], ORDER_FEED), None, RUN_TIME)
+    daily.run_daily(lake, frame(spark, received[:1], ORDER_FEED), None, RUN_TIME)
     lake.create_tag("good", S.BRONZE)
-    incremental.run_daily(lake, frame(spark, received, ORDER_FEED), None, RUN_TIME)
+    daily.run_daily(lake, frame(spark, received, ORDER_FEED), None, RUN_TIME)
     lake.rollback(S.BRONZE, "good")
-    incremental.run_daily(lake, frame(spark, [], ORDER_FEED), None, RUN_TIME)
+    daily.run_daily(lake, frame(spark, [], ORDER_FEED), None, RUN_TIME)
     assert_layers_hold(lake, received[:1])
 
 

@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "branch_promotion",
     "development_sample",
     "merge_all_open_branches",
+    "partner_orders_ingest",
     "sample_customers_export",
     "sample_orders_export",
     "users_sample_pass_rate",

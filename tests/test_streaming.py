@@ -2,15 +2,16 @@
 
 import random
 from collections import defaultdict
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_data, models
-from tests.support import assert_same, frame, rows_of
+from tests.support import assert_same, data_files, frame, plan_of, rows_of, unreadable
 from tierlake import schemas as S
-from tierlake.plans import incremental
+from tierlake.plans import incremental, silver
 from tierlake.queries import RUN_TIME
 from tierlake.sources.csv_files import write_csv
 from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, STORED_USERS, USER_UPLOADS
@@ -92,6 +93,36 @@ def test_silver_and_gold_equal_the_batch_result_after_every_piece(spark, lake, t
         assert_same(lake.read(S.ORDER_ANALYTICS, S.GOLD).drop("created_at"), models.order_analytics(arrived))
 
 
+def order(order_id, amount, version, month):
+    return order_id, "C1", datetime(2024, month, 1), amount, "pending", datetime(2024, 12, version), date(2024, 12, 31)
+
+
+def test_a_piece_opens_only_the_silver_files_that_hold_its_orders(spark, lake, tmp_path):
+    inbox, silver_folder = Inbox(spark, tmp_path / "orders", ORDER_FEED), tmp_path / "warehouse/ecommerce/orders_silver"
+    arrived = [order("first", 1e300, 1, 1), order("second", 0.5, 1, 1), order("other", 2.0, 1, 2)]
+    inbox.deliver(arrived)
+    layers.order_analytics_job(lake, inbox.stream()).catch_up()
+    with unreadable(data_files(silver_folder)):
+        for number in range(3):
+            inbox.deliver(piece := [order(f"new {number}", 1.0, 1, 2)])
+            arrived += piece
+        layers.order_analytics_job(lake, inbox.stream()).catch_up()
+    with unreadable([file for file in data_files(silver_folder) if "month=2" in file]):
+        inbox.deliver(piece := [order("first", 0.25, 2, 3)])
+        layers.order_analytics_job(lake, inbox.stream()).catch_up()
+        january = lake.read(S.ORDERS_SILVER, S.SILVER, "month = 1")
+        assert rows_of(january, "order_id") == [("second",)] and "Join" not in plan_of(january)
+    assert_same(lake.read(S.ORDER_ANALYTICS, S.GOLD).drop("created_at"), models.order_analytics(arrived + piece))
+
+
+def test_a_stream_doubles_no_order_that_another_job_stored(spark, lake, tmp_path):
+    silver.store(lake, silver.ORDERS_BY_MONTH, frame(spark, [order("a", 1.0, 1, 1)], ORDER_FEED), RUN_TIME)
+    inbox = Inbox(spark, tmp_path / "orders", ORDER_FEED)
+    inbox.deliver([order("a", 2.0, 2, 5)])
+    layers.silver_orders_job(lake, inbox.stream()).catch_up()
+    assert rows_of(lake.read(S.ORDERS_SILVER, S.SILVER), "order_id", "month") == [("a", 5)]
+
+
 def test_gold_catches_up_after_a_crash_between_the_layers(spark, lake, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path / "orders", ORDER_FEED)
     inbox.deliver(ORDERS)
@@ -145,7 +176,8 @@ def test_streamed_users_are_judged_as_in_one_batch(spark, lake, tmp_path, crash_
         inbox.deliver(piece)
         if number == 1:
             crash_after_commit(uploads.validation_job(lake, spec, inbox.stream(), stored))
-        uploads.validation_job(lake, spec, inbox.stream(), stored).catch_up()
+        with unreadable([file for file in data_files(tmp_path / "warehouse") if "users_accepted" in file and "_write=" in file]):
+            uploads.validation_job(lake, spec, inbox.stream(), stored).catch_up()
     batch = validation.validate(prepare(frame(spark, rows, USER_UPLOADS), spec, RUN_TIME), spec, lambda key: stored)
     columns = "row_id", "user_id", "email", "age"
     assert rows_of(lake.read("users_accepted"), *columns) == rows_of(batch.where(~validation.is_invalid()), *columns)

@@ -1,10 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same, data_files, frame, plan_of, rows_of, settings
+from tests.support import NAN, assert_same, data_files, frame, plan_of, rows_of
 from tierlake import MAIN, Lakehouse, Table
 from tierlake import schemas as S
 from tierlake.errors import (
@@ -17,8 +19,8 @@ from tierlake.errors import (
     UnknownTableError,
 )
 from tierlake.functions.dates import utc_now
-from tierlake.operators.narrowing import KeyFilter
 from tierlake.warehouse import compaction, inventory, parts
+from tierlake.warehouse.changes import blame
 from tierlake.warehouse.loading import load
 from tierlake.warehouse.merging import diff, merge
 
@@ -121,6 +123,23 @@ def test_of_two_writers_on_one_branch_the_second_is_refused(spark, lake, rows, t
     assert_same(lake.read(LOG, "dev"), [D])
 
 
+def test_of_racing_jobs_each_is_either_recorded_or_refused(spark, lake, tmp_path):
+    def job(number):
+        own, acknowledged = Lakehouse(spark, str(tmp_path / "warehouse")), []
+        for name in (f"job{number}_{turn}" for turn in range(12)):
+            with suppress(ConcurrentWriteError):
+                own.create_branch(name)
+                acknowledged.append(name)
+            with suppress(ConcurrentWriteError):
+                own.create_table(Table.declare(f"table_{name}", COLUMNS))
+                acknowledged.append(f"table_{name}")
+        return acknowledged
+
+    with ThreadPoolExecutor(4) as pool:
+        acknowledged = {name for names in pool.map(job, range(4)) for name in names}
+    assert acknowledged and acknowledged == {*lake.catalog.refs(), *lake.tables()} - {MAIN}
+
+
 def test_mistakes_are_named(lake, rows):
     lake.append(LOG, rows(A))
     lake.create_tag("v1")
@@ -201,44 +220,30 @@ def test_deleting_rewrites_only_the_parts_with_a_match(lake, rows, table):
 
 
 @pytest.mark.parametrize("table", [ITEMS, MONTHLY])
-def test_upserts_apply_in_order_and_survive_folding(lake, rows, table):
-    lake.append(table, rows(A, B, C))
-    base = lake.version(table).parts
+def test_upserts_apply_in_order_and_reads_stay_plain_scans(lake, rows, table):
+    lake.append(table, rows(C))
+    (untouched,) = lake.version(table).parts
+    lake.append(table, rows(A, B))
     upsert(lake, table, rows(("a", 5, 2.0), ("b", None, None), D), deleted=["b"])
     upsert(lake, table, rows(B, D, ("z", 1, 1.0)), deleted=["d", "z"])
     assert upsert(lake, table, rows()) == 0
     expected = [("a", 5, 2.0), B, C]
     assert_same(lake.read(table), expected)
     assert_same(lake.read(table, where="month = 1"), [B])
-    assert lake.version(table).parts == base and len(lake.version(table).changes) == 2
+    assert untouched in lake.version(table).parts and "Join" not in plan_of(lake.read(table))
     lake.append(table, rows(D))
     assert_same(lake.read(table), [*expected, D])
 
 
-@pytest.mark.parametrize("column, expected", [("id", [("a", 2, 2.0)]), ("month", [B, ("c", 1, 3.0)])])
-def test_a_key_filter_sees_current_values_and_applies_before_any_shuffle(spark, lake, rows, column, expected):
-    lake.append(ITEMS, rows(A, B, C))
-    upsert(lake, ITEMS, rows(("a", 1, 9.0), ("c", 1, 3.0)))
-    upsert(lake, ITEMS, rows(("a", 2, 2.0), D))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        narrowed = lake.store.read(lake.version(ITEMS), KeyFilter(rows(A), [column]))
-        below_the_join = plan_of(narrowed).partition("LeftAnti")[2]
-        assert_same(narrowed, expected)
-    assert below_the_join.index("Exchange") < below_the_join.index("LeftSemi") < below_the_join.index("FileScan")
-
-
-def test_pending_changes_are_merged_while_small_and_folded_in_once_large(spark, lake, rows):
-    lake.append(ITEMS, spark.range(20_000).selectExpr("md5(string(id)) AS id", "1 AS month", "rand() AS amount"))
-    base, start = lake.version(ITEMS).parts, lake.catalog.resolve(MAIN).commit_id
-    for changed, deleted in ((rows(A, B), ()), (rows(B, C), ["b"])):
+def test_blame_names_the_commit_that_changed_a_value(lake, rows):
+    commits = []
+    for changed, deleted in ((rows(A, B, C), ()), (rows(("a", 1, 2.0), B, C), ["c"]), (rows(C, D), ["d"])):
         upsert(lake, ITEMS, changed, deleted=deleted)
-        compaction.limit_pending_changes(lake, ITEMS, tolerated=1)
-    assert lake.version(ITEMS).parts == base and len(lake.version(ITEMS).changes) == 1
-    assert len(lake.added_since(ITEMS, MAIN, start).changes) == 2
-    upsert(lake, ITEMS, lake.read(ITEMS, where="length(id) > 1").withColumn("month", F.lit(7)))
-    compaction.limit_pending_changes(lake, ITEMS, tolerated=1)
-    assert not lake.version(ITEMS).changes
-    assert_same(lake.read(ITEMS, where="month <> 7"), [A, C])
+        commits.append(lake.catalog.resolve(MAIN).commit_id)
+    lake.replace(ITEMS, lake.read(ITEMS))
+    first, second, third = commits
+    found = blame(lake, "items", MAIN).select("id", "first_commit_id", "last_commit_id", "change_count", "last_change")
+    assert_same(found, [("a", first, second, 2, "update"), ("b", first, first, 1, "insert"), ("c", first, third, 2, "insert")])
 
 
 @pytest.mark.parametrize("table", [LOG, LOG.partitioned_by("month")])

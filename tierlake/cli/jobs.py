@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tierlake import schemas as S
-from tierlake.cli.commands import Commands, Context, argument, flag
+from tierlake.cli.commands import OUTPUT, Commands, Context, argument, flag
 from tierlake.errors import TierlakeError
 from tierlake.files import Folder
 from tierlake.plans import bronze as bronze_jobs
-from tierlake.plans import exports, incremental, medallion
+from tierlake.plans import daily as daily_jobs
+from tierlake.plans import deliveries, exports, incremental, medallion, run_log
 from tierlake.plans import gold as gold_jobs
 from tierlake.plans import silver as silver_jobs
 from tierlake.sources import samples
 from tierlake.sources.csv_files import Dialect
 from tierlake.sources.database import DatabaseTable
-from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, read_source
+from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, read_feed, read_source
 from tierlake.sources.lines import read_lines
 from tierlake.spec import Spec, ingestion, validation
 from tierlake.spec.preparation import prepare, read_records
@@ -87,11 +89,56 @@ def run(context: Context, args: Namespace) -> None:
     )
 
 
-@COMMANDS(argument("landing", help="landing folder with the two daily feeds"))
-def daily(context: Context, args: Namespace) -> None:
+@COMMANDS(
+    argument("landing", help="landing folder with the two daily feeds"),
+    flag("--audit", "check each order delivery first, and fail afterwards if one was refused or degraded"),
+)
+def daily(context: Context, args: Namespace) -> bool:
     """Load the new deliveries, and bring silver and gold up to date."""
-    orders, customers = (read_source(context.spark, args.landing, feed) for feed in (ORDER_FEED, CUSTOMER_FEED))
-    incremental.run_daily(context.lake, orders, customers, context.run_time)
+    feeds = [read_feed(context.spark, args.landing, feed) for feed in (ORDER_FEED, CUSTOMER_FEED)]
+    if args.audit:
+        return daily_jobs.run_audited(context.lake, *feeds, context.run_time).where("refused OR degraded").isEmpty()
+    daily_jobs.run_daily(context.lake, *feeds, context.run_time)
+    return True
+
+
+@COMMANDS(OUTPUT)
+def trend(context: Context, args: Namespace) -> None:
+    """Show which audited order deliveries were refused or degraded, the latest first."""
+    verdicts = deliveries.verdicts(context.lake, S.ORDERS_BRONZE, daily_jobs.order_audit())
+    context.show(verdicts.orderBy(S.DELIVERED_ON, ascending=False))
+
+
+@COMMANDS(argument("days", nargs="+", type=date.fromisoformat, help="days of delivery, as 2024-12-01"), OUTPUT)
+def withdraw(context: Context, args: Namespace) -> None:
+    """Take order deliveries back out of all layers, and list the orders that this changes."""
+    context.show(daily_jobs.withdraw_orders(context.lake, args.days, context.run_time))
+
+
+@COMMANDS(argument("path", help="CSV file or folder"), argument("--encoding", default="UTF-8"))
+def trace(context: Context, args: Namespace) -> bool:
+    """Load new order files through to gold, keeping each row's file. A refused file makes the command fail."""
+    lines = read_lines(context.spark, args.path, args.encoding)
+    return not daily_jobs.run_traced(context.lake, lines, context.run_time).rejected
+
+
+@COMMANDS(flag("--stages", "show each stage's start, duration and outcome instead"), OUTPUT)
+def runs(context: Context, args: Namespace) -> None:
+    """Show what each run changed in each table."""
+    lake = context.lake
+    report = lake.read(run_log.RUN_LOG, run_log.RUNS) if args.stages else run_log.run_history(lake)
+    context.show(report.orderBy("run_no", "table_name"))
+
+
+@COMMANDS(
+    argument("table"),
+    argument("--branch", default=S.SILVER),
+    argument("--key", nargs="+", default=(), help="columns that identify a row; by default the table's key"),
+    OUTPUT,
+)
+def blame(context: Context, args: Namespace) -> None:
+    """Name the run and commit that last changed each row of a table."""
+    context.show(run_log.blame_runs(context.lake, args.table, args.branch, args.key))
 
 
 @COMMANDS(
@@ -173,6 +220,7 @@ def ingest(context: Context, args: Namespace) -> bool:
     argument("orders", help="folder in which files of the order feed arrive"),
     argument("--customers", help="the same for the customer feed; customer_analytics needs it"),
     argument("--format", choices=["csv", "parquet"], default="csv"),
+    flag("--single-line", "no CSV field holds a line break, so that a large file can be read by many tasks"),
     argument("--files-per-piece", type=int, default=FILES_PER_PIECE),
     argument("--interval", help="keep running and look for files this often, such as '1 minute'"),
 )
@@ -183,7 +231,8 @@ def stream(context: Context, args: Namespace) -> None:
     def arrivals(folder: str | None, feed: Table) -> DataFrame:
         if folder is None:
             raise TierlakeError(f"{args.job} needs --customers")
-        return file_stream(context.spark, folder, feed.schema, args.format, args.files_per_piece)
+        dialect = Dialect(multi_line=not args.single_line)
+        return file_stream(context.spark, folder, feed.schema, args.format, args.files_per_piece, dialect)
 
     orders = arrivals(args.orders, ORDER_FEED)
     match args.job:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -58,13 +59,19 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Create a file that appears whole or not at all. False if the name is taken."""
+        """Create a file that appears whole or not at all. Of two jobs that try, one gets False."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         self.write_bytes(draft, text.encode())
-        if self.rename(draft, name):
+        try:
+            if self._fs.getUri().getScheme() != "file":
+                return self.rename(draft, name)
+            # A local rename would replace a file that appeared meanwhile; a link never does.
+            os.link(*(self._path(one).toUri().getPath() for one in (draft, name)))
             return True
-        self._fs.delete(self._path(draft), False)
-        return False
+        except FileExistsError:
+            return False
+        finally:
+            self._fs.delete(self._path(draft), False)
 
     def rename(self, old: str, new: str) -> bool:
         """Give ``old`` a name that is still free. False if the name is taken."""

@@ -27,6 +27,12 @@ def parse_decimal(text: Column) -> Column:
     return _cast_if_matches(text, r"-?[0-9]++(?:\.[0-9]++)?", "double")
 
 
+def parse_number(text: Column) -> Column:
+    """A finite decimal number as JSON and most exports write it: signed or not, with or without an exponent."""
+    number = _cast_if_matches(text, r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?", "double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def parse_boolean(text: Column) -> Column:
     """``true`` or ``false`` in any letter case."""
     return _cast_if_matches(text, "(?i)true|false", "boolean")
@@ -41,3 +47,10 @@ def parse_time(text: Column, separator: str = "T", allow_fraction: bool = True)
     """A real time without zone, such as ``2024-03-05T14:07:09.25``, to the microsecond."""
     fraction = r"(?:\.[0-9]{1,6})?" if allow_fraction else ""
     return _cast_if_matches(text, f"{_DATE}{separator}{_CLOCK}{fraction}", "timestamp_ntz")
+
+
+def parse_patterned_time(text: Column, pattern: str) -> Column:
+    """A real time without zone, written as the Spark datetime ``pattern`` says."""
+    # Reading it with an offset keeps the session's time zone, and its gaps, out of it.
+    moment = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -14,7 +14,7 @@ from tierlake import schemas as S
 from tierlake.sources import csv_lines, json_lines
 from tierlake.sources.database import DatabaseTable, read_database
 from tierlake.warehouse import Lakehouse, Table
-from tierlake.warehouse.loading import load, rejects_name
+from tierlake.warehouse.loading import load
 from tierlake.warehouse.transaction import LoadCounts, Transaction
 
 log = logging.getLogger(__name__)
@@ -57,22 +57,6 @@ def ingest_rows(
     return counts
 
 
-def ingest_new_deliveries(lake: Lakehouse, table: Table, feed: DataFrame) -> LoadCounts:
-    """Append the days of ``feed`` that bronze has not seen yet, so that a rerun adds nothing.
-
-    The days are found in the stored rows, whichever job loaded them. They become a literal
-    filter, by which the scan of the feed skips them.
-    """
-    lake.create_branch(S.BRONZE)
-    stored = [name for name in (table.name, rejects_name(table)) if lake.has_table(name, S.BRONZE)]
-    for name in stored:
-        days = lake.read(name, S.BRONZE).agg(F.collect_set(F.unix_date(S.DELIVERED_ON))).first()[0]
-        if days:
-            listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
-            feed = feed.where(f"{S.DELIVERED_ON} IS NULL OR {S.DELIVERED_ON} NOT IN ({listed})")
-    return ingest_rows(lake, table, feed)
-
-
 def ingest_csv_files(lake: Lakehouse, table: Table, lines: DataFrame) -> LoadCounts:
     """Append the records of landed CSV files, each file whole or not at all.
 
@@ -81,11 +65,27 @@ def ingest_csv_files(lake: Lakehouse, table: Table, lines: DataFrame) -> LoadCou
     """
     records, report = csv_lines.judge_files(lines, table.schema)
     with layer_transaction(lake, S.BRONZE, f"Load CSV files into {table.name}") as transaction:
-        counts = LoadCounts(transaction.append(table, records), transaction.append(refused_files(table), report))
-    if counts.rejected:
-        log.error("%s: refused %d files; see %s", table.name, counts.rejected, refused_files(table).name)
-    log.info("%s: appended %d rows", table.name, counts.loaded)
-    return counts
+        loaded = transaction.append(table, records.drop("file_name"))
+        return _reported(table, LoadCounts(loaded, transaction.append(refused_files(table), report)))
+
+
+def ingest_new_csv_files(lake: Lakehouse, table: Table, lines: DataFrame) -> LoadCounts:
+    """Like ``ingest_csv_files``, for a table that keeps each row's ``file_name``; files that it has are skipped.
+
+    A refused file is judged again whenever it is offered, and leaves the report once it is mended.
+    """
+    loaded_files = Table.declare(f"{table.name}_files", {"file_name": S.TEXT}, key=["file_name"])
+    fields = StructType([field for field in table.schema if field.name != "file_name"])
+    with layer_transaction(lake, S.BRONZE, f"Load new CSV files into {table.name}") as transaction:
+        new = lines.join(transaction.read(loaded_files), "file_name", "left_anti")
+        records, report = csv_lines.judge_files(new, fields)
+        loaded, refused, offered = transaction.append(table, records), refused_files(table), new.select("file_name").distinct()
+        transaction.append(loaded_files, offered.join(report, "file_name", "left_anti"))
+        earlier = transaction.read(refused)
+        current = earlier.join(offered, "file_name", "left_anti").unionByName(report)
+        if not current.exceptAll(earlier).union(earlier.exceptAll(current)).isEmpty():
+            transaction.replace(refused, current)
+        return _reported(table, LoadCounts(loaded, report.count()))
 
 
 def ingest_csv_lines(lake: Lakehouse, table: Table, lines: DataFrame) -> LoadCounts:
@@ -104,6 +104,13 @@ def ingest_database(lake: Lakehouse, table: Table, source: DatabaseTable) -> Loa
     return ingest_rows(lake, table, read_database(lake.spark, source, table.schema))
 
 
+def _reported(table: Table, counts: LoadCounts) -> LoadCounts:
+    if counts.rejected:
+        log.error("%s: refused %d files; see %s", table.name, counts.rejected, refused_files(table).name)
+    log.info("%s: appended %d rows", table.name, counts.loaded)
+    return counts
+
+
 def _append_judged_lines(lake: Lakehouse, table: Table, judged: DataFrame) -> LoadCounts:
     rejects = line_rejects(table)
     with layer_transaction(lake, S.BRONZE, f"Load lines into {table.name}") as transaction:

@@ -1,68 +1,70 @@
-"""Bringing silver and gold up to date, writing only what new rows have changed.
+"""Bringing silver and gold up to date at a cost that follows what changed.
 
-Each step recomputes the keys that were touched since its last run and stores the difference.
-The large tables are scanned but not shuffled. Sums are recomputed and never adjusted, so
-rounding errors cannot pile up and the result always equals a fresh build. Each step commits on
-its own and notes how far it got, so any of them can be repeated or restarted.
+Silver keeps a companion table with the newest version of every key, written off or not, so new
+rows are decided without opening older bronze files. Gold keeps running sums, which take in the
+silver files that are new and give back those that are gone. Each step commits on its own and
+notes how far it got, so any of them can be repeated or restarted, and equals a fresh build.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake import schemas as S
 from tierlake.functions.columns import is_complete
 from tierlake.functions.dates import time_literal
+from tierlake.operators import running_sums
 from tierlake.operators.dedup import latest_per_key
 from tierlake.operators.diff import align, changed_rows
-from tierlake.operators.narrowing import KeyFilter
-from tierlake.plans import bronze, gold, silver
+from tierlake.plans import silver
 from tierlake.plans.bronze import layer_transaction
-from tierlake.plans.lineage import Backlog, Source, backlog, mark_sources, pin
+from tierlake.plans.lineage import Backlog, backlog, mark_sources, pin
+from tierlake.scratch import materialized
 from tierlake.warehouse import Lakehouse, Table
-from tierlake.warehouse.compaction import limit_pending_changes
+from tierlake.warehouse.changes import unshared_rows
 from tierlake.warehouse.loading import rejects_name, with_missing_fields
 from tierlake.warehouse.transaction import Transaction
 
 log = logging.getLogger(__name__)
 
+Marks = Mapping[str, str] | None
 
-def run_daily(lake: Lakehouse, orders: DataFrame, customers: DataFrame | None, run_time: datetime) -> None:
-    """Load the deliveries that are new, and carry them through silver to gold."""
-    bronze.ingest_new_deliveries(lake, S.DATED_ORDERS_BRONZE, orders)
-    refresh_silver(lake, silver.ORDERS_BY_MONTH, run_time)
-    refresh_order_analytics(lake, run_time)
-    if customers is not None:
-        bronze.ingest_new_deliveries(lake, S.DATED_CUSTOMERS_BRONZE, customers)
-        refresh_silver(lake, silver.CUSTOMERS, run_time)
-        refresh_customer_analytics(lake, run_time)
+
+def newest_table(refinement: silver.Refinement) -> Table:
+    """The newest version of every key as received, laid out like the silver table."""
+    table = refinement.silver
+    calendar = [table.schema[name] for name in table.partition_by]
+    columns = {field.name: field.dataType for field in (*refinement.bronze.schema, *calendar)}
+    return Table.declare(f"{table.name}_newest", columns, table.key).partitioned_by(*table.partition_by)
 
 
-def refresh_silver(lake: Lakehouse, refinement: silver.Refinement, run_time: datetime) -> None:
+def refresh_silver(lake: Lakehouse, refinement: silver.Refinement, run_time: datetime, marks: Marks = None) -> None:
     """Merge new bronze rows into silver, as inserts, updates and deletes in one commit.
 
-    A touched key is decided from all its bronze versions. A late, older row therefore neither
-    overwrites a newer one nor revives an order that was written off.
+    A late, older row neither overwrites a newer one nor revives an order that was written off.
+    If bronze has lost files, or another job has written silver, every key is decided anew.
     """
-    table = refinement.silver
+    table, newest = refinement.silver, newest_table(refinement)
     lake.create_branch(S.SILVER)
     source = pin(lake, refinement.bronze, S.BRONZE)
-    new = backlog(lake, table, S.SILVER, source)
-    if new is None:
-        silver.build(lake, refinement, run_time)
-    elif not new.is_empty:
-        touched = KeyFilter(new.written, table.key)
-        cleaned = refinement.clean(refinement.newest(source.read(touched)), run_time)
-        with lake.transaction(S.SILVER, f"Merge new rows into {table.name}") as transaction:
-            fresh = cleaned.where(refinement.belongs())
-            _store_difference(transaction, table, touched, fresh, "processed_at", run_time)
-            quarantine_new(transaction, refinement, cleaned)
-            mark_sources(transaction, table, [source])
-        limit_pending_changes(lake, table, S.SILVER)
+    new = backlog(lake, newest, S.SILVER, source)
+    is_in_step = lake.has_table(table, S.SILVER) and lake.marks(newest, S.SILVER).get("silver") == lake.version(table, S.SILVER).digest
+    if is_in_step and new.is_empty:
+        return
+    with lake.transaction(S.SILVER, f"Merge new rows into {table.name}") as transaction:
+        if is_in_step and new.only_gained:
+            _merge_arrivals(transaction, refinement, new.rows()[1], run_time)
+        else:
+            transaction.replace(newest, _laid_out(refinement, refinement.newest(source.read())))
+            cleaned = refinement.clean(transaction.read(newest), run_time)
+            _store_difference(transaction, refinement, transaction.read(table), cleaned, run_time)
+        mark_sources(transaction, table, [source], marks)
+        mark_sources(transaction, newest, [source], {"silver": transaction.version(table).digest})
 
 
 def quarantine_new(transaction: Transaction, refinement: silver.Refinement, cleaned: DataFrame) -> None:
@@ -76,43 +78,30 @@ def quarantine_new(transaction: Transaction, refinement: silver.Refinement, clea
     transaction.append(rejects, refused.join(known, refinement.bronze.columns, "left_anti"))
 
 
-def refresh_order_analytics(lake: Lakehouse, run_time: datetime) -> None:
-    """Recompute the months in which an order arrived, changed or left; emptied groups vanish."""
-    report = gold.ORDER_ANALYTICS
-    lake.create_branch(S.GOLD)
-    source = pin(lake, S.ORDERS_SILVER, S.SILVER)
-    new = backlog(lake, report.table, S.GOLD, source)
-    if new is None:
-        gold.build(lake, report, run_time)
-    elif not new.is_empty:
-        month_no = "year * 12 + month"
-        # One number per calendar month is collected, and becomes a filter that prunes partitions.
-        months = _old_and_new(new, S.ORDERS_SILVER).agg(F.collect_set(F.expr(month_no))).first()[0]
-        affected = F.expr(f"{month_no} IN ({', '.join(map(str, sorted(months)))})" if months else "false")
-        with lake.transaction(S.GOLD, f"Update {len(months)} months of {report.table.name}") as transaction:
-            untouched = transaction.read(report.table).where(~affected)
-            fresh = report.rows([source.read().where(affected)], run_time)
-            transaction.replace(report.table, untouched.unionByName(fresh))
-            mark_sources(transaction, report.table, [source])
-
-
-def refresh_customer_analytics(lake: Lakehouse, run_time: datetime) -> None:
-    """Recompute the customers whose row changed, or who gained or lost an order."""
-    report = gold.CUSTOMER_ANALYTICS
-    table = report.table
+def refresh_order_analytics(lake: Lakehouse, run_time: datetime, marks: Marks = None) -> None:
+    """Bring the monthly figures in line with silver. Emptied groups vanish; untouched ones keep their stamp."""
+    _refresh_totals(lake, S.ORDER_ANALYTICS, [*S.CALENDAR, "status"], run_time, marks)
+
+
+def refresh_order_lineage(lake: Lakehouse, run_time: datetime, marks: Marks = None) -> None:
+    """Bring each file's share of the monthly figures in line with a silver table that keeps ``file_name``."""
+    _refresh_totals(lake, S.ORDER_LINEAGE, S.ORDER_LINEAGE.key, run_time, marks)
+
+
+def refresh_customer_analytics(lake: Lakehouse, run_time: datetime, marks: Marks = None) -> None:
+    """Bring the customers' figures in line with silver, without reading the orders that were counted before."""
+    table, keys = S.CUSTOMER_ANALYTICS, ["customer_id"]
     lake.create_branch(S.GOLD)
-    sources = [pin(lake, source, S.SILVER) for source in report.sources]
-    orders, customers = (backlog(lake, table, S.GOLD, source) for source in sources)
-    if orders is None or customers is None:
-        gold.build(lake, report, run_time)
-    elif not (orders.is_empty and customers.is_empty):
-        buyers = _old_and_new(orders, S.ORDERS_SILVER).select(*table.key)
-        touched = KeyFilter(buyers.union(customers.written.select(*table.key)), table.key)
-        fresh = report.rows([source.read(touched) for source in sources], run_time)
-        with lake.transaction(S.GOLD, f"Update {table.name}") as transaction:
-            _store_difference(transaction, table, touched, fresh, "created_at", run_time)
-            mark_sources(transaction, table, sources)
-        limit_pending_changes(lake, table, S.GOLD)
+    orders, customers = sources = [pin(lake, source, S.SILVER) for source in (S.ORDERS_SILVER, S.CUSTOMERS_SILVER)]
+    if all(backlog(lake, table, S.GOLD, source).is_empty for source in sources):
+        return
+    sums = _sums_table(table, keys)
+    with lake.transaction(S.GOLD, f"Update {table.name}") as transaction:
+        figures = _advance_sums(transaction, sums, keys, backlog(lake, sums, S.GOLD, orders), "total_spent", run_time)
+        known = customers.read().select("customer_id", F.col("name").alias("customer_name"), "processed_at")
+        stamped = known.join(figures, keys).withColumn("created_at", F.greatest("created_at", "processed_at"))
+        transaction.replace(table, _as_rows_of(table, stamped))
+        mark_sources(transaction, table, sources, marks)
 
 
 def upsert_current_customers(lake: Lakehouse, delivered: DataFrame) -> int:
@@ -126,35 +115,103 @@ def upsert_current_customers(lake: Lakehouse, delivered: DataFrame) -> int:
     complete = delivered.where(is_complete(S.DATED_CUSTOMERS_BRONZE.columns))
     arrivals = complete.select(*S.CUSTOMER, day.alias(first), day.alias(last))
     with layer_transaction(lake, S.SILVER, f"Upsert {table.name}") as transaction:
-        stored = transaction.read(table, KeyFilter(arrivals, table.key))
+        stored = transaction.rows_with_keys(table, arrivals)
         winners = latest_per_key(
             stored.unionByName(arrivals), table.key, [last, "signup_date"], F.min(first).alias("_earliest")
         )
         current = winners.withColumn(first, F.col("_earliest")).select(*table.columns)
-        changed = transaction.upsert(table, current.join(stored, table.columns, "left_anti"))
-    limit_pending_changes(lake, table, S.SILVER)
-    return changed
+        return transaction.upsert(table, current.join(stored, table.columns, "left_anti"))
 
 
 def changes_between(lake: Lakehouse, table: Table, old_id: int, new_id: int, values: list[str]) -> DataFrame:
-    """The inserts, updates and deletes that lead from one commit to a later one."""
-    added = lake.added_since(table, new_id, old_id)
-    touched = None if added is None else KeyFilter(lake.store.read_touched(added), table.key)
-    old, new = (Source(lake, table.name, commit_id).read(touched) for commit_id in (old_id, new_id))
+    """The inserts, updates and deletes that lead from one commit to another."""
+    old, new = unshared_rows(lake, lake.version(table, old_id), lake.version(table, new_id))
     return changed_rows(align(table.key, values, old=old, new=new), table.key, values)
 
 
-def _old_and_new(new: Backlog, table: Table) -> DataFrame:
-    """The touched rows as they are and as they were; an order may have left its month or customer."""
-    return new.written.unionByName(new.before.read(KeyFilter(new.written, table.key)))
+def _merge_arrivals(transaction: Transaction, refinement: silver.Refinement, arrived: DataFrame, run_time: datetime) -> None:
+    newest, key, columns = newest_table(refinement), list(refinement.silver.key), refinement.bronze.columns
+    with materialized(transaction.rows_with_keys(newest, arrived.select(*key))) as stored:
+        winners = refinement.newest(arrived.select(*columns).union(stored.select(*columns)))
+        was = stored.select(*key, F.struct(*columns).alias("_was"))
+        with materialized(winners.join(was, key, "left").where(~F.struct(*columns).eqNullSafe(F.col("_was")))) as moves:
+            replaced = moves.where("_was IS NOT NULL").select("_was.*")
+            within = _partitions_of(_laid_out(refinement, replaced), newest.partition_by)
+            laid_out = _laid_out(refinement, moves, "_was")
+            transaction.upsert(newest, laid_out, is_new=F.col("_was").isNull(), stored_in=lambda known: within)
+            before = refinement.clean(replaced, run_time).where(refinement.belongs())
+            _store_difference(transaction, refinement, before, refinement.clean(moves, run_time), run_time, within)
+
+
+def _laid_out(refinement: silver.Refinement, newest: DataFrame, *extras: str) -> DataFrame:
+    """Newest versions with the partition columns of their silver rows."""
+    columns = refinement.bronze.columns
+    derived = refinement.derive(newest.withColumn("_received", F.struct(*columns)))
+    return derived.select("_received.*", *refinement.silver.partition_by, *extras)
+
+
+def _partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter that prunes a scan to the partitions of ``rows``. Collects one row for each."""
+    if not partition_by:
+        return F.lit(True)
+    listed = ", ".join(f"'{name}'" for (name,) in rows.select(F.concat_ws("/", *partition_by)).distinct().collect())
+    return F.expr(f"concat_ws('/', {', '.join(partition_by)}) IN ({listed})" if listed else "false")
 
 
 def _store_difference(
-    transaction: Transaction, table: Table, touched: KeyFilter, fresh: DataFrame, stamp: str, run_time: datetime
+    transaction: Transaction,
+    refinement: silver.Refinement,
+    stored: DataFrame,
+    cleaned: DataFrame,
+    run_time: datetime,
+    within: Column | None = None,
 ) -> None:
-    """Upsert what turns the ``touched`` rows into ``fresh``. Rows that stay the same keep their ``stamp``."""
-    values = [name for name in table.values if name != stamp]
-    stored = transaction.read(table, touched)
-    changes = changed_rows(align(table.key, values, old=stored, new=fresh), table.key, values)
-    count = transaction.upsert(table, changes.withColumn(stamp, time_literal(run_time)), F.col("action") == "delete")
+    """Turn the ``stored`` silver rows into those of ``cleaned``. Rows that stay the same keep their stamp."""
+    table, fresh = refinement.silver, cleaned.where(refinement.belongs())
+    if transaction.version(table).parts:
+        values = [name for name in table.values if name != "processed_at"]
+        changes = changed_rows(align(table.key, values, old=stored, new=fresh), table.key, values)
+        stamped, action = changes.withColumn("processed_at", time_literal(run_time)), F.col("action")
+        count = transaction.upsert(table, stamped, action == "delete", action == "insert", lambda known: within)
+    else:
+        count = transaction.append(table, fresh)
+    quarantine_new(transaction, refinement, cleaned)
     log.info("%s: %d rows inserted, updated or deleted", table.name, count)
+
+
+def _refresh_totals(lake: Lakehouse, table: Table, keys: Sequence[str], run_time: datetime, marks: Marks) -> None:
+    lake.create_branch(S.GOLD)
+    orders = pin(lake, S.ORDERS_SILVER, S.SILVER)
+    if backlog(lake, table, S.GOLD, orders).is_empty:
+        return
+    sums = _sums_table(table, keys)
+    with lake.transaction(S.GOLD, f"Update {table.name}") as transaction:
+        figures = _advance_sums(transaction, sums, keys, backlog(lake, sums, S.GOLD, orders), "total_revenue", run_time)
+        transaction.replace(table, _as_rows_of(table, figures))
+        mark_sources(transaction, table, [orders], marks)
+
+
+def _as_rows_of(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+
+
+def _sums_table(table: Table, keys: Sequence[str]) -> Table:
+    columns = {**{name: table.schema[name].dataType for name in keys}, **running_sums.COLUMNS, "created_at": S.TIME}
+    return Table.declare(f"{table.name}_sums", columns, key=[*keys, "band"])
+
+
+def _advance_sums(
+    transaction: Transaction, sums: Table, keys: Sequence[str], orders: Backlog, total: str, run_time: datetime
+) -> DataFrame:
+    """Apply the backlog of orders to the running sums, and return the figures of every group."""
+    if not orders.is_empty:
+        change = running_sums.net_change(*orders.rows(), keys, "total_amount")
+        both = transaction.read(sums).unionByName(change.withColumn("created_at", time_literal(run_time)))
+        transaction.replace(sums, running_sums.add_up(both, keys, F.max("created_at").alias("created_at")))
+        mark_sources(transaction, sums, [orders.source])
+    return transaction.read(sums).groupBy(*keys).agg(
+        F.sum("row_count").alias("total_orders"),
+        running_sums.total().alias(total),
+        (running_sums.total() / F.sum("row_count")).alias("avg_order_value"),
+        F.max("created_at").alias("created_at"),
+    )

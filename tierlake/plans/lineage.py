@@ -1,19 +1,20 @@
 """Remembering which version of its sources a derived table reflects.
 
-The note is committed together with the table. A later run can therefore tell exactly which rows
+The note is committed together with the table. A later run can therefore tell exactly which files
 are new to it, even after a crash or a rollback.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tierlake.operators.narrowing import KeyFilter
 from tierlake.warehouse import Lakehouse, Table
+from tierlake.warehouse.catalog import TableVersion
+from tierlake.warehouse.changes import unshared_rows
 from tierlake.warehouse.transaction import Transaction
 
 
@@ -25,19 +26,31 @@ class Source:
     name: str
     commit_id: int
 
-    def read(self, only: KeyFilter | None = None) -> DataFrame:
-        return self.lake.store.read(self.lake.version(self.name, self.commit_id), only)
+    @property
+    def version(self) -> TableVersion:
+        return self.lake.version(self.name, self.commit_id)
+
+    def read(self) -> DataFrame:
+        return self.lake.store.read(self.version)
 
 
 class Backlog(NamedTuple):
-    """What happened to a source since a derived table last read it.
+    """How a source differs from the version that a derived table last read, if it read any."""
+
+    source: Source
+    seen: TableVersion | None
+
+    @property
+    def is_empty(self) -> bool:
+        return self.only_gained and not self.source.version.parts_not_in(self.seen)
 
-    ``written`` are the rows appended, upserted or deleted since; ``before`` is the source then.
-    """
+    @property
+    def only_gained(self) -> bool:
+        return self.seen is not None and not self.seen.parts_not_in(self.source.version)
 
-    written: DataFrame
-    before: Source
-    is_empty: bool
+    def rows(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the parts that the source lost, and of those that it gained."""
+        return unshared_rows(self.source.lake, self.seen, self.source.version)
 
 
 def pin(lake: Lakehouse, table: Table, branch: str) -> Source:
@@ -54,16 +67,10 @@ def mark_sources(
         transaction.mark(table, name, value)
 
 
-def backlog(lake: Lakehouse, table: Table, branch: str, source: Source) -> Backlog | None:
-    """What ``table`` has yet to take in from ``source``; None if only a rebuild can tell."""
+def backlog(lake: Lakehouse, table: Table, branch: str, source: Source) -> Backlog:
+    """What ``table`` has yet to take in from ``source``."""
     seen = lake.marks(table, branch).get(_mark(source))
-    if seen is None:
-        return None
-    before = replace(source, commit_id=int(seen))
-    added = lake.added_since(source.name, source.commit_id, before.commit_id)
-    if added is None:
-        return None
-    return Backlog(lake.store.read_touched(added), before, is_empty=not (added.parts or added.changes))
+    return Backlog(source, seen and lake.version(source.name, int(seen)))
 
 
 def _mark(source: Source) -> str:

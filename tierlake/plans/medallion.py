@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tierlake import schemas as S
 from tierlake.errors import TierlakeError
+from tierlake.functions.dates import utc_now
 from tierlake.plans import bronze, gold, silver
+from tierlake.plans.run_log import DONE, FAILED, NOT_RUN, SKIPPED, StageResult, record_run
 from tierlake.quality.checks import enforce
 from tierlake.quality.suites import bronze_order_checks
 from tierlake.sources.csv_files import STANDARD, Dialect, read_csv
@@ -22,8 +23,6 @@ from tierlake.warehouse import Lakehouse, Table
 
 log = logging.getLogger(__name__)
 
-DONE, SKIPPED, FAILED, NOT_RUN = "done", "skipped", "failed", "not_run"
-
 _RUN = "run"
 
 
@@ -36,12 +35,6 @@ class Stage:
     run: Callable[[dict[str, str]], object]
 
 
-class StageResult(NamedTuple):
-    table_name: str
-    outcome: str
-    seconds: float = 0.0
-
-
 class StageFailedError(TierlakeError):
     """A stage failed. Earlier stages stay committed; ``results`` covers all stages."""
 
@@ -77,7 +70,7 @@ def stages(
         Stage(S.BRONZE, S.CUSTOMERS_BRONZE.name, load_customers),
         *(
             Stage(S.SILVER, step.silver.name, partial(silver.build, lake, step, run_time))
-            for step in (silver.ORDERS, silver.CUSTOMERS)
+            for step in (silver.ORDERS_BY_MONTH, silver.CUSTOMERS)
         ),
         *(
             Stage(S.GOLD, step.table.name, partial(gold.build, lake, step, run_time))
@@ -91,25 +84,32 @@ def run_stages(lake: Lakehouse, steps: Sequence[Stage], run_time: datetime, resu
 
     A run is known by its ``run_time``, which each stage commits with its table. With ``resume``,
     the stages that this run has already committed are skipped, so no row is loaded twice.
+    Every stage's start, duration and outcome go to the run log.
     """
     run = run_time.isoformat()
     for layer in S.LAYER_TABLES:
         lake.create_branch(layer)
-    results = []
+    results, failure = [], None
     for stage in steps:
-        if resume and _has_committed(lake, stage, run):
-            results.append(StageResult(stage.table_name, SKIPPED))
-            continue
-        started = time.monotonic()
-        try:
-            stage.run({_RUN: run})
-        except Exception as error:
-            results.append(StageResult(stage.table_name, FAILED, time.monotonic() - started))
-            results += [StageResult(later.table_name, NOT_RUN) for later in steps[len(results) :]]
-            cause = str(error).partition("\n")[0]
-            raise StageFailedError(f"stage {stage.table_name} of run {run} failed: {cause}", results) from error
-        results.append(StageResult(stage.table_name, DONE, time.monotonic() - started))
-        log.info("stage %s: done in %.1f s", stage.table_name, results[-1].seconds)
+        before, started_at, started = lake.catalog.resolve(stage.branch).commit_id, None, time.monotonic()
+        if failure:
+            outcome = NOT_RUN
+        elif resume and _has_committed(lake, stage, run):
+            outcome = SKIPPED
+        else:
+            outcome, started_at = DONE, utc_now()
+            try:
+                stage.run({_RUN: run})
+            except Exception as error:
+                outcome, failure = FAILED, (stage, error)
+        seconds, after = time.monotonic() - started, lake.catalog.resolve(stage.branch).commit_id
+        results.append(StageResult(stage.table_name, outcome, seconds, started_at, stage.branch, before, after))
+        log.info("stage %s: %s after %.1f s", stage.table_name, outcome, seconds)
+    record_run(lake, run_time, results)
+    if failure:
+        stage, error = failure
+        cause = str(error).partition("\n")[0]
+        raise StageFailedError(f"stage {stage.table_name} of run {run} failed: {cause}", results) from error
     return results
 
 

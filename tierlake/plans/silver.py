@@ -52,9 +52,10 @@ class Refinement:
         complete = received.select(*self.bronze.columns).where(is_complete(self.bronze.columns))
         return latest_per_key(complete, self.silver.key, [self.newest_by])
 
-    def clean(self, newest: DataFrame, run_time: datetime) -> DataFrame:
-        """The newest versions in the silver columns, whether or not they belong in silver."""
-        return self.derive(newest).withColumn("processed_at", time_literal(run_time)).select(*self.silver.columns)
+    def clean(self, newest: DataFrame, run_time: datetime, *extras: str) -> DataFrame:
+        """The newest versions in the silver columns and ``extras``, whether or not they belong in silver."""
+        stamped = self.derive(newest).withColumn("processed_at", time_literal(run_time))
+        return stamped.select(*self.silver.columns, *extras)
 
     def belongs(self) -> Column:
         """Whether a cleaned row is part of the silver table."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake import schemas as S
 from tierlake.warehouse import MAIN, Lakehouse, Table
-from tierlake.warehouse.compaction import limit_pending_changes
+from tierlake.warehouse.transaction import Transaction
 
 _CHECK = {"table_name": S.TEXT, "check_name": S.TEXT, "column_name": S.TEXT}
 
@@ -23,12 +23,15 @@ def record_results(lake: Lakehouse, table_name: str, results: DataFrame, branch:
 
     Recording a day again adds no rows; if its results have changed, they replace the old ones.
     """
-    entries = results.withColumn("table_name", F.lit(table_name)).select(*QUALITY_HISTORY.columns)
     with lake.transaction(branch, f"Record the checks of {table_name}") as transaction:
-        known = transaction.read(QUALITY_HISTORY)
-        recorded = transaction.upsert(QUALITY_HISTORY, entries.join(known, QUALITY_HISTORY.columns, "left_anti"))
-    limit_pending_changes(lake, QUALITY_HISTORY, branch)
-    return recorded
+        return add_results(transaction, table_name, results)
+
+
+def add_results(transaction: Transaction, table_name: str, results: DataFrame) -> int:
+    """Like ``record_results``, in the commit of the data that was checked."""
+    entries = results.withColumn("table_name", F.lit(table_name)).select(*QUALITY_HISTORY.columns)
+    known = transaction.read(QUALITY_HISTORY)
+    return transaction.upsert(QUALITY_HISTORY, entries.join(known, QUALITY_HISTORY.columns, "left_anti"))
 
 
 def with_trend(history: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tierlake import schemas as S
 from tierlake.operators import ordering
-from tierlake.plans import audits, bronze, gold, incremental, medallion, silver
+from tierlake.plans import audits, bronze, daily, deliveries, gold, incremental, medallion, silver
 from tierlake.queries import RUN_TIME
-from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, read_source
+from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, read_feed, read_source
 from tierlake.warehouse import MAIN, Lakehouse
 from tierlake.warehouse.inventory import table_stats
 
@@ -94,10 +94,10 @@ def medallion_daily_increment(
 
     Every run is offered the whole feed so far, and finds out by itself what is new.
     """
-    lake, feed = Lakehouse.temporary(spark), read_source(spark, data_dir, ORDER_FEED)
+    lake, feed = Lakehouse.temporary(spark), read_feed(spark, data_dir, ORDER_FEED)
     after_runs = []
     for run_no, received in enumerate([*(_before(feed, cutoff) for cutoff in cutoffs), feed], 1):
-        incremental.run_daily(lake, received, None, RUN_TIME)
+        daily.run_daily(lake, received, None, RUN_TIME)
         analytics = lake.read(S.ORDER_ANALYTICS, S.GOLD).drop("quarter", "created_at")
         after_runs.append(analytics.select(F.lit(run_no).alias("run_no"), "*"))
     return reduce(DataFrame.union, after_runs)
@@ -106,12 +106,12 @@ def medallion_daily_increment(
 def gold_customer_increment(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 30)) -> DataFrame:
     """The gold customer table, built from the deliveries before ``cutoff`` and then brought up to date.
 
-    The second run recomputes only the customers that the later deliveries touched.
+    The second run reads only the silver orders in files that the later deliveries changed.
     """
     lake = Lakehouse.temporary(spark)
-    feeds = [read_source(spark, data_dir, feed) for feed in (ORDER_FEED, CUSTOMER_FEED)]
-    incremental.run_daily(lake, *(_before(feed, cutoff) for feed in feeds), RUN_TIME)
-    incremental.run_daily(lake, *feeds, RUN_TIME)
+    feeds = [read_feed(spark, data_dir, feed) for feed in (ORDER_FEED, CUSTOMER_FEED)]
+    daily.run_daily(lake, *(_before(feed, cutoff) for feed in feeds), RUN_TIME)
+    daily.run_daily(lake, *feeds, RUN_TIME)
     return lake.read(S.CUSTOMER_ANALYTICS, S.GOLD).drop("created_at")
 
 
@@ -131,11 +131,11 @@ def gold_restatements(spark: SparkSession, data_dir: str, reported_on: date = da
 
 def silver_orders_upsert(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 1)) -> DataFrame:
     """The inserts, updates and deletes that the deliveries from ``cutoff`` on cause in silver."""
-    lake, feed = Lakehouse.temporary(spark), read_source(spark, data_dir, ORDER_FEED)
+    lake, feed = Lakehouse.temporary(spark), read_feed(spark, data_dir, ORDER_FEED)
     commits = []
     for received in (_before(feed, cutoff), feed):
-        bronze.ingest_new_deliveries(lake, S.DATED_ORDERS_BRONZE, received)
-        incremental.refresh_silver(lake, silver.ORDERS, RUN_TIME)
+        deliveries.ingest_new(lake, S.DATED_ORDERS_BRONZE, received)
+        incremental.refresh_silver(lake, silver.ORDERS_BY_MONTH, RUN_TIME)
         commits.append(lake.catalog.resolve(S.SILVER).commit_id)
     return incremental.changes_between(lake, S.ORDERS_SILVER, *commits, list(S.ORDER_VALUES))
 
@@ -188,7 +188,7 @@ def table_preview(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFr
 
 
 def orders_page(spark: SparkSession, data_dir: str, offset: int = 1000, length: int = 100) -> DataFrame:
-    """One page of the stored silver orders in order of id, at the same cost however deep it lies."""
+    """One page of the stored silver orders in order of id, without sorting or copying the table."""
     stored = _with_silver_orders(spark, data_dir).read(S.ORDERS_SILVER, S.SILVER, columns=_ORDER_COLUMNS)
     return ordering.page(stored, ["order_id"], offset, length)
 

@@ -31,11 +31,13 @@ CUSTOMER = {"customer_id": TEXT, **CUSTOMER_VALUES}
 CALENDAR = {"year": INT, "month": INT, "quarter": INT}
 LINE_ORIGIN = {"file_name": TEXT, "line_no": LONG}
 
-# Bronze holds rows as received. Daily feeds also keep the day on which each row came.
+# Bronze holds rows as received. Daily feeds also keep the day on which each row came, and
+# traced loads its file. A warehouse has one of these forms, whichever its first load created.
 ORDERS_BRONZE = Table.declare("orders_bronze", ORDER)
 CUSTOMERS_BRONZE = Table.declare("customers_bronze", CUSTOMER)
 DATED_ORDERS_BRONZE = Table.declare("orders_bronze", {**ORDER, DELIVERED_ON: DAY})
 DATED_CUSTOMERS_BRONZE = Table.declare("customers_bronze", {**CUSTOMER, DELIVERED_ON: DAY})
+TRACED_ORDERS_BRONZE = Table.declare("orders_bronze", {**ORDER, "file_name": TEXT})
 CUSTOMER_RESPONSES_BRONZE = Table.declare("customer_responses_bronze", {**LINE_ORIGIN, **CUSTOMER})
 USERS_BRONZE = Table.declare(
     "users_bronze",
@@ -50,6 +52,9 @@ ORDERS_SILVER = Table.declare(
     key=["order_id"],
 )
 ORDERS_SILVER_BY_MONTH = ORDERS_SILVER.partitioned_by("year", "month")
+TRACED_ORDERS_SILVER = Table.declare(
+    "orders_silver", {**{field.name: field.dataType for field in ORDERS_SILVER.schema}, "file_name": TEXT}, ["order_id"]
+).partitioned_by("year", "month")
 CUSTOMERS_SILVER = Table.declare(
     "customers_silver", {**CUSTOMER, "email_domain": TEXT, "processed_at": TIME}, key=["customer_id"]
 )
@@ -72,6 +77,11 @@ ORDER_ANALYTICS = Table.declare(
     },
     key=["year", "month", "status"],
 )
+ORDER_LINEAGE = Table.declare(
+    "order_lineage",
+    {"year": INT, "month": INT, "status": TEXT, "file_name": TEXT, "total_orders": LONG, "total_revenue": AMOUNT},
+    key=["year", "month", "status", "file_name"],
+)
 CUSTOMER_ANALYTICS = Table.declare(
     "customer_analytics",
     {

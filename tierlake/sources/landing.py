@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from tierlake import schemas as S
 from tierlake.warehouse.tables import Table
 
+# Where a row of a feed comes from: its file, and what tells that file from an earlier one of its name.
+FILE_NAME, FILE_STAMP = "file_name", "file_stamp"
+
 
 def _source(name: str, columns: Mapping[str, T.DataType]) -> Table:
     return Table.declare(name, columns, optional=columns)
@@ -27,6 +30,7 @@ CUSTOMER_FEED = _source("raw_customers", {**S.CUSTOMER, S.DELIVERED_ON: S.DAY})
 ORDER_CSV_LINES = _source("order_csv_lines", {**S.LINE_ORIGIN, "line": S.TEXT})
 CUSTOMER_CSV_LINES = _source("customer_csv_lines", {**S.LINE_ORIGIN, "line": S.TEXT})
 CUSTOMER_JSON_LINES = _source("customer_json_lines", {**S.LINE_ORIGIN, "line": S.TEXT})
+PARTNER_CSV_LINES = _source("partner_csv_lines", {**S.LINE_ORIGIN, "line": S.TEXT})
 
 # Uploaded user rows, still as text and numbered in order of arrival, and the users known so far.
 USER_UPLOADS = _source(
@@ -54,3 +58,9 @@ def source_path(folder: str, table: Table) -> str:
 def read_source(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One source of a landing folder."""
     return spark.read.schema(table.schema).parquet(source_path(folder, table))
+
+
+def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A daily feed, with the ``FILE_NAME`` and ``FILE_STAMP`` of each row."""
+    stamp = "concat_ws(':', _metadata.file_size, unix_millis(_metadata.file_modification_time))"
+    return read_source(spark, folder, table).selectExpr("*", f"_metadata.file_path AS {FILE_NAME}", f"{stamp} AS {FILE_STAMP}")

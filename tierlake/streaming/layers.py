@@ -1,17 +1,20 @@
 """Keeping bronze, silver and gold current from streams of orders and customers.
 
-The newest version of each key lives in the stream's state, so the work for silver is in
-proportion to the piece and not to the table. A written-off order stays in the state, which is
-why an older row that arrives later cannot bring it back.
+The newest version of each key lives in the stream's state. A written-off order stays there, which
+is why an older row that arrives later cannot bring it back. The state also knows whether a key is
+new and in which months it has been, so a piece appends its new keys and rewrites only the silver
+files that hold its others. Gold takes in those files, and never rereads the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake import schemas as S
@@ -20,9 +23,8 @@ from tierlake.functions.dates import utc_now
 from tierlake.operators.dedup import newest_row
 from tierlake.plans import incremental, silver
 from tierlake.scratch import materialized
-from tierlake.streaming.runner import StreamJob
+from tierlake.streaming.runner import StreamJob, piece_time, query_id
 from tierlake.warehouse import Lakehouse, Table
-from tierlake.warehouse.compaction import limit_pending_changes
 from tierlake.warehouse.loading import load
 from tierlake.warehouse.transaction import Transaction
 
@@ -38,71 +40,87 @@ def bronze_job(lake: Lakehouse, table: Table, received: DataFrame) -> StreamJob:
 
 def silver_orders_job(lake: Lakehouse, orders: DataFrame, clock: Clock = utc_now) -> StreamJob:
     """Insert, update and delete silver orders as their versions arrive, in any order."""
-    refinement = silver.ORDERS_BY_MONTH
-    return StreamJob(
-        lake,
-        refinement.silver.name,
-        refinement.newest(orders),
-        S.SILVER,
-        refinement.silver,
-        write=lambda transaction, piece: _upsert(transaction, refinement, piece, clock()),
-        afterwards=lambda: limit_pending_changes(lake, refinement.silver, S.SILVER),
-        output_mode="update",
-    )
+    return _silver_job(lake, {"orders": (silver.ORDERS_BY_MONTH, orders)}, clock)
 
 
 def order_analytics_job(lake: Lakehouse, orders: DataFrame, clock: Clock = utc_now) -> StreamJob:
-    """Keep the silver orders current, and after each piece the months that it touched in gold."""
-    job = silver_orders_job(lake, orders, clock)
-
-    def afterwards() -> None:
-        incremental.refresh_order_analytics(lake, clock())
-        job.afterwards()
-
-    return replace(job, name=S.ORDER_ANALYTICS.name, afterwards=afterwards, others=[(S.GOLD, S.ORDER_ANALYTICS)])
+    """Keep the silver orders current, and after each piece the monthly figures in gold."""
+    return replace(
+        silver_orders_job(lake, orders, clock),
+        name=S.ORDER_ANALYTICS.name,
+        afterwards=lambda: incremental.refresh_order_analytics(lake, clock()),
+        others=[(S.GOLD, S.ORDER_ANALYTICS)],
+    )
 
 
 def customer_analytics_job(
     lake: Lakehouse, orders: DataFrame, customers: DataFrame, clock: Clock = utc_now
 ) -> StreamJob:
-    """Keep both silver tables current, and after each piece the customers it touched in gold.
+    """Keep both silver tables current, and after each piece the customers' figures in gold.
 
     An order that arrives before its customer waits in silver and counts once the customer does.
     The two streams form one query, so the tables have one writer and one checkpoint.
     """
-    refinements = {"orders": silver.ORDERS, "customers": silver.CUSTOMERS}
-    tagged = (_tagged(name, refinements[name], rows) for name, rows in (("orders", orders), ("customers", customers)))
-    newest = (
-        DataFrame.unionByName(*tagged, allowMissingColumns=True)
-        .groupBy("entity", "key")
-        .agg(*(F.min(name).alias(name) for name in refinements))
+    feeds = {"orders": (silver.ORDERS_BY_MONTH, orders), "customers": (silver.CUSTOMERS, customers)}
+    return replace(
+        _silver_job(lake, feeds, clock),
+        name=S.CUSTOMER_ANALYTICS.name,
+        afterwards=lambda: incremental.refresh_customer_analytics(lake, clock()),
+        others=[(S.SILVER, S.CUSTOMERS_SILVER), (S.GOLD, S.CUSTOMER_ANALYTICS)],
+    )
+
+
+def _silver_job(lake: Lakehouse, feeds: Mapping[str, tuple[silver.Refinement, DataFrame]], clock: Clock) -> StreamJob:
+    """One aggregation for all feeds, each of which has a struct column of its name."""
+    tagged = (_tagged(name, *feed) for name, feed in feeds.items())
+    state = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    newest = state.groupBy("entity", "key").agg(
+        *(F.min(name).alias(name) for name in feeds),
+        (F.min("piece") == F.max("piece")).alias("is_new"),
+        F.collect_set("home").alias("homes"),
     )
 
     def write(transaction: Transaction, piece: DataFrame) -> None:
-        with materialized(piece) as touched:
-            for name, refinement in refinements.items():
-                versions = touched.where(F.col("entity") == name).select(f"{name}.*")
-                _upsert(transaction, refinement, versions, clock())
+        with materialized(piece) if len(feeds) > 1 else nullcontext(piece) as touched:
+            for name, (refinement, _) in feeds.items():
+                versions = touched.where(F.col("entity") == name).select(f"{name}.*", "is_new", "homes")
+                _upsert(transaction, refinement, versions, query_id(lake.spark), clock())
+
+    table = feeds["orders"][0].silver
+    return StreamJob(lake, table.name, newest, S.SILVER, table, write, output_mode="update")
 
-    def afterwards() -> None:
-        incremental.refresh_customer_analytics(lake, clock())
-        for refinement in refinements.values():
-            limit_pending_changes(lake, refinement.silver, S.SILVER)
 
-    others = [(S.SILVER, S.CUSTOMERS_SILVER), (S.GOLD, S.CUSTOMER_ANALYTICS)]
-    name = S.CUSTOMER_ANALYTICS.name
-    return StreamJob(lake, name, newest, S.SILVER, S.ORDERS_SILVER, write, afterwards, "update", others)
+def _home(table: Table) -> Column:
+    """The partition of a silver row, as text."""
+    return F.concat_ws("/", *table.partition_by)
 
 
 def _tagged(name: str, refinement: silver.Refinement, rows: DataFrame) -> DataFrame:
     columns = refinement.bronze.columns
     (key,) = refinement.silver.key
-    return rows.where(is_complete(columns)).select(
-        F.lit(name).alias("entity"), F.col(key).alias("key"), newest_row([refinement.newest_by], columns).alias(name)
+    versions = rows.where(is_complete(columns)).withColumn(name, newest_row([refinement.newest_by], columns))
+    return refinement.derive(versions).select(
+        F.lit(name).alias("entity"),
+        F.col(key).alias("key"),
+        name,
+        piece_time().alias("piece"),
+        _home(refinement.silver).alias("home"),
     )
 
 
-def _upsert(transaction: Transaction, refinement: silver.Refinement, newest: DataFrame, run_time: datetime) -> None:
-    cleaned = refinement.clean(newest, run_time)
-    transaction.upsert(refinement.silver, cleaned, deleted=~refinement.belongs())
-    incremental.quarantine_new(transaction, refinement, cleaned)
+def _upsert(
+    transaction: Transaction, refinement: silver.Refinement, newest: DataFrame, stream: str, run_time: datetime
+) -> None:
+    def homes(known: DataFrame) -> Column:
+        return _home(table).isin([home for (home,) in known.select(F.explode("homes")).distinct().collect()])
+
+    table, mark = refinement.silver, f"files_of_stream:{stream}"
+    version, deleted = transaction.version(table), ~refinement.belongs()
+    cleaned = refinement.clean(newest, run_time, "is_new", "homes")
+    # The state knows where keys are stored only as long as no other job has written the table.
+    if not version.parts or version.marks.get(mark) == version.digest:
+        transaction.upsert(table, cleaned, deleted, F.col("is_new"), homes)
+        transaction.mark(table, mark, transaction.version(table).digest)
+    else:
+        transaction.upsert(table, cleaned, deleted)
+    incremental.quarantine_new(transaction, refinement, cleaned.select(*table.columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake import schemas as S
 from tierlake.functions.columns import all_of
-from tierlake.streaming.runner import StreamJob
+from tierlake.streaming.runner import StreamJob, piece_time
 from tierlake.warehouse import MAIN, Lakehouse, Table
 from tierlake.warehouse.transaction import Transaction
 
@@ -29,10 +29,7 @@ def delivery_quality_job(lake: Lakehouse, orders: DataFrame, branch: str = MAIN)
     are the same piece. Unlike ``dropDuplicates``, this reduces a hot id before the shuffle.
     """
     is_day = F.col("is_day")
-    # Within a stream, the current time is that of the piece, and is kept when it is replayed.
-    both_kinds = orders.select(
-        "*", F.current_timestamp().alias("piece"), F.explode(F.lit([True, False])).alias("is_day")
-    )
+    both_kinds = orders.select("*", piece_time().alias("piece"), F.explode(F.lit([True, False])).alias("is_day"))
     state = both_kinds.groupBy(S.DELIVERED_ON, is_day, F.when(~is_day, F.col("order_id")).alias("id")).agg(
         F.count("*").alias("row_count"),
         *(F.count_if(F.col(column).isNull()).alias(name) for name, column in _NULL_COUNTS.items()),

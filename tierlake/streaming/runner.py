@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -32,13 +33,24 @@ def file_stream(
     schema: StructType,
     file_format: str = "parquet",
     files_per_piece: int = FILES_PER_PIECE,
+    dialect: csv_files.Dialect = csv_files.STANDARD,
 ) -> DataFrame:
     """The CSV or Parquet files below ``folder``, oldest first, as a stream of bounded pieces."""
-    options = csv_files.STANDARD.read_options() if file_format == "csv" else {}
+    options = dialect.read_options() if file_format == "csv" else {}
     reader = spark.readStream.format(file_format).schema(schema.toNullable())
     return reader.options(**options, maxFilesPerTrigger=files_per_piece, recursiveFileLookup="true").load(folder)
 
 
+def query_id(spark: SparkSession) -> str:
+    """While a piece is written: the id of its stream. A new checkpoint, with new state and numbers, has a new id."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def piece_time() -> Column:
+    """Within a stream, the current time is that of the piece, and is kept when the piece is replayed."""
+    return F.current_timestamp()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how each piece of it is written to one branch.
@@ -76,8 +88,7 @@ class StreamJob:
         self.start().awaitTermination()
 
     def _take_piece(self, piece: DataFrame, number: int) -> None:
-        # Numbers start again with a new checkpoint, and so does the query's id.
-        mark = f"stream:{self.lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        mark = f"stream:{query_id(self.lake.spark)}"
         if number > int(self.lake.marks(self.table, self.branch).get(mark, -1)):
             with self.lake.transaction(self.branch, f"Take in piece {number} of {self.name}") as transaction:
                 self.write(transaction, piece)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tierlake.functions.columns import named
+from tierlake.functions.columns import all_of, named
 from tierlake.functions.dates import utc_now
-from tierlake.operators.narrowing import KeyFilter
+from tierlake.scratch import materialized
 from tierlake.spec.ingestion import rejects_table
 from tierlake.spec.model import Spec
 from tierlake.spec.preparation import prepare
-from tierlake.spec.validation import is_invalid, validate
+from tierlake.spec.validation import is_invalid, key_parts, unique_keys, validate
 from tierlake.streaming.layers import Clock
-from tierlake.streaming.runner import StreamJob
+from tierlake.streaming.runner import StreamJob, piece_time
 from tierlake.warehouse import MAIN, Lakehouse, Table
 from tierlake.warehouse.transaction import Transaction
 
@@ -33,21 +33,47 @@ def validation_job(
 
     Rows are taken in order of arrival, and within a piece by position. A key is admitted once:
     it is refused if ``destination`` has it, or any earlier row, valid or not and however long
-    ago. The two stored tables are the memory of those rows. They are scanned for the keys of
-    each piece, but not shuffled.
+    ago. The stream's state holds the first claim to every key, so no stored table is read again.
+    ``destination`` is read once, when the job first starts.
     """
-    accepted = accepted_table(spec)
+    accepted, position = accepted_table(spec), spec.source.position
+    n_keys = len(unique_keys(spec))
+    pieces = records.withColumn("_key_no", F.lit(None).cast("int"))
+    if n_keys:
+        claims = _claims(prepare(records, spec, clock()), spec, named(position))
+        # A claim of the destination has no position, and so comes before all others of the first piece.
+        claims = claims.union(_destination_claims(lake, f"_streams/{accepted.name}-keys", destination, spec))
+        state = claims.withColumn("piece", piece_time()).groupBy("_key_no", "key").agg(
+            F.min(F.struct("piece", "position")).alias("first"), F.max("piece").alias("piece")
+        )
+        won = state.where("first.piece = piece AND first.position IS NOT NULL")
+        pieces = pieces.unionByName(won.select("_key_no", F.col("first.position").alias(position)), allowMissingColumns=True)
 
     def write(transaction: Transaction, piece: DataFrame) -> None:
-        prepared = prepare(piece, spec, clock())
-        rejects = rejects_table(accepted, spec, prepared)
-        earlier = [destination, transaction.read(accepted), transaction.read(transaction.widen(rejects))]
+        with materialized(piece) as arrived:
+            prepared = prepare(arrived.where("_key_no IS NULL").drop("_key_no"), spec, clock())
+            firsts = [arrived.where(F.col("_key_no") == number).select(named(position)) for number in range(n_keys)]
+            judged = validate(prepared, spec, claims=firsts)
+            transaction.append_sorted_out(accepted, rejects_table(accepted, spec, prepared), judged, is_invalid())
 
-        def taken(key: Sequence[str]) -> DataFrame:
-            columns = [named(name).cast(prepared.schema[name].dataType) for name in key]
-            return KeyFilter(prepared, key).apply(reduce(DataFrame.union, (rows.select(*columns) for rows in earlier)))
+    return StreamJob(lake, accepted.name, pieces, branch, accepted, write, output_mode="update")
 
-        judged = validate(prepared, spec, taken)
-        transaction.append_sorted_out(accepted, rejects, judged, is_invalid())
 
-    return StreamJob(lake, accepted.name, records, branch, accepted, write)
+def _claims(rows: DataFrame, spec: Spec, position: Column) -> DataFrame:
+    """One row per row and unique key of which it has all parts: ``_key_no``, ``key`` and ``position``."""
+    keys = []
+    for names, *_ in unique_keys(spec):
+        parts = key_parts(spec, names)
+        keys.append(F.when(all_of(part.isNotNull() for part in parts), F.array(*(part.cast("string") for part in parts))))
+    claims = rows.select(F.posexplode(F.array(*keys)).alias("_key_no", "key"), position.cast("bigint").alias("position"))
+    return claims.where("key IS NOT NULL")
+
+
+def _destination_claims(lake: Lakehouse, name: str, destination: DataFrame, spec: Spec) -> DataFrame:
+    """The keys of the destination, as a stream that brings all of them with its first piece."""
+    claims = _claims(destination, spec, F.lit(None))
+    if not lake.root.exists(name):
+        draft = f"{name}-{uuid.uuid4().hex}"
+        claims.write.parquet(lake.root.path(draft))
+        lake.root.rename(draft, name)
+    return lake.spark.readStream.schema(claims.schema).parquet(lake.root.path(name))

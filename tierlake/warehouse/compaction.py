@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.warehouse.catalog import MAIN
 from tierlake.warehouse.lakehouse import Lakehouse
-from tierlake.warehouse.parts import DELETED, FILE, partition_of
+from tierlake.warehouse.parts import FILE, partition_of
 from tierlake.warehouse.tables import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -23,12 +22,6 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 # Files count as small below this share of the target size.
 SMALL_FILE_SHARE = 0.5
 
-# Reads slow down with every pending batch of changes; this many are tolerated.
-MAX_PENDING_CHANGES = 16
-
-# Changes are folded into the table once they reach this share of its size.
-FOLD_SHARE = 0.2
-
 
 def data_files(lake: Lakehouse, table: Table | str, ref: str | int = MAIN) -> DataFrame:
     """One row per data file: its partition values, ``file_path`` and ``file_size``."""
@@ -39,20 +32,16 @@ def data_files(lake: Lakehouse, table: Table | str, ref: str | int = MAIN) -> Da
 def compact(
     lake: Lakehouse, table: Table | str, branch: str = MAIN, target_bytes: int = TARGET_FILE_BYTES
 ) -> bool:
-    """Fold in pending changes, or pack small files together. False if there was nothing to do.
+    """Pack small files together. False if there was nothing to do.
 
     Files are packed within their partition into bins of about ``target_bytes``, and each bin is
     one task and one new file. Parts whose files are large already are left alone, as are
     partitions that would not get fewer files, so the work follows what was appended since.
     """
     name = lake.version(table, branch).table.name
-    with lake.transaction(branch, f"Compact {name}", rows_unchanged=True) as transaction:
+    with lake.transaction(branch, f"Compact {name}") as transaction:
         version = transaction.version(name)
         layout = version.table
-        if version.changes:
-            rows = transaction.read(name)
-            transaction.replace(name, rows if layout.partition_by else rows.hint("rebalance"))
-            return True
         parts, bin_count = _fragmented_parts(lake, version.parts, target_bytes)
         if not parts:
             return False
@@ -63,27 +52,6 @@ def compact(
         return True
 
 
-def limit_pending_changes(
-    lake: Lakehouse, table: Table | str, branch: str = MAIN, tolerated: int = MAX_PENDING_CHANGES
-) -> None:
-    """Keep a frequently upserted table quick to read, at a cost in proportion to its changes.
-
-    Once more than ``tolerated`` batches of changes are pending they are merged into one. The
-    table itself is rewritten only when they have grown to a good share of it.
-    """
-    version = lake.version(table, branch)
-    if len(version.changes) <= tolerated:
-        return
-    name = version.table.name
-    if lake.root.usage(version.changes).bytes >= FOLD_SHARE * lake.root.usage(version.parts).bytes:
-        compact(lake, name, branch)
-        return
-    with lake.transaction(branch, f"Merge the pending changes of {name}", rows_unchanged=True) as transaction:
-        version = transaction.version(name)
-        transaction.tables[name] = replace(version, changes=())
-        transaction.upsert(name, lake.store.read_changes(version.table, version.changes), F.col(DELETED))
-
-
 def _fragmented_parts(lake: Lakehouse, parts: tuple[str, ...], target_bytes: int) -> tuple[list[str], int]:
     """The parts worth packing, and the most bins that they can fill."""
     small_parts = defaultdict(dict)

@@ -96,34 +96,8 @@ class Lakehouse:
         rows = rows.where(where) if where else rows
         return rows.select(*map(named, columns)) if columns else rows
 
-    def added_since(self, table: Table | str, ref: str | int, commit_id: int) -> TableVersion | None:
-        """The folders of rows appended, upserted or deleted after a commit.
-
-        None if that cannot be told from the catalog, because the table was rewritten or altered
-        since, or because the commit is not in the history of ``ref``.
-        """
-        current = self.version(table, ref).table
-        parts, changes = [], []
-        for commit in self.catalog.log(ref):
-            if commit.commit_id == commit_id:
-                break
-            if commit.parent_id is None or commit.commit_id < commit_id:
-                return None
-            before = self.catalog.resolve(commit.parent_id).tables.get(current.name)
-            if before is None or before.table != current:
-                return None
-            if not commit.rows_unchanged:
-                added = commit.tables[current.name].added_since(before)
-                if added is None:
-                    return None
-                parts += added.parts
-                changes += added.changes
-        return TableVersion(current, tuple(parts), tuple(changes))
-
     @contextmanager
-    def transaction(
-        self, branch: str, message: str, merged_id: int | None = None, rows_unchanged: bool = False
-    ) -> Iterator[Transaction]:
+    def transaction(self, branch: str, message: str, merged_id: int | None = None) -> Iterator[Transaction]:
         """Commit all writes of the ``with`` block at once, or none if it raises.
 
         A block that changes nothing makes no commit, unless it records a merge.
@@ -134,7 +108,7 @@ class Lakehouse:
         transaction = Transaction(self.store, head)
         yield transaction
         if transaction.tables != head.tables or merged_id is not None:
-            commit = Commit(transaction.tables, message, self.author, head.commit_id, merged_id, rows_unchanged)
+            commit = Commit(transaction.tables, message, self.author, head.commit_id, merged_id)
             log.info("%s: commit %d: %s", branch, self.catalog.commit(branch, commit).commit_id, message)
 
     def create_table(self, table: Table, branch: str = MAIN) -> Table:

@@ -14,6 +14,7 @@ from tierlake.operators.diff import align, describe_changes, incoming_changes, k
 from tierlake.operators.narrowing import KeyFilter
 from tierlake.scratch import materialize
 from tierlake.warehouse.catalog import MAIN, TableVersion
+from tierlake.warehouse.changes import unshared_rows
 from tierlake.warehouse.lakehouse import Lakehouse
 from tierlake.warehouse.transaction import Transaction
 
@@ -69,7 +70,7 @@ def diff(lake: Lakehouse, table: str, old_ref: str | int, new_ref: str | int) ->
     old = replace(lake.version(table, old_ref), table=layout)
     if not layout.key:
         return keyless_diff(lake.store.read(old), lake.store.read(new))
-    rows = _rows_that_may_differ(lake, new.added_since(old), old=old, new=new)
+    rows = dict(zip(("old", "new"), unshared_rows(lake, old, new)))
     return describe_changes(align(layout.key, layout.values, **rows), layout.key, layout.values)
 
 
@@ -120,29 +121,19 @@ def _combine(
     if source.table != target.table and base.table not in (source.table, target.table):
         return None
     layout = target.table if source.table == base.table else source.table
-    added = source.added_since(base)
-    if not layout.key and (added is None or target.added_since(base) is None):
+    if not layout.key and (base.parts_not_in(source) or base.parts_not_in(target)):
         return None
     new_marks = {name: mark for name, mark in source.marks.items() if target.marks.get(name) == base.marks.get(name)}
     transaction.tables[layout.name] = replace(target, table=layout, marks={**target.marks, **new_marks})
     if not layout.key:
-        transaction.attach(layout.name, added.parts)
+        transaction.attach(layout.name, source.parts_not_in(base))
         return 0
-    sides = {"base": base, "source": source, "target": target}
-    rows = _rows_that_may_differ(lake, added, **{side: replace(v, table=layout) for side, v in sides.items()})
+    # Only the keys in parts that the source gained or lost can be incoming.
+    rows = dict(zip(("base", "source"), unshared_rows(lake, base, replace(source, table=layout))))
+    touched = KeyFilter(rows["base"].union(rows["source"]), layout.key)
+    rows["target"] = touched.apply(lake.store.read_parts(layout, target.parts))
     incoming = materialize(incoming_changes(align(layout.key, layout.values, **rows)))
     taken = incoming if prefer == "source" else incoming.where("NOT is_conflict")
     changes = taken.select(*layout.key, "source.*")
     transaction.upsert(layout.name, changes, deleted=F.col("_present").isNull())
     return incoming.where("is_conflict").count()
-
-
-def _rows_that_may_differ(
-    lake: Lakehouse, added: TableVersion | None, **versions: TableVersion
-) -> dict[str, DataFrame]:
-    """Read ``versions``, narrowed to the keys in ``added`` where those are known."""
-    touched = None
-    if added is not None:
-        layout = next(iter(versions.values())).table
-        touched = KeyFilter(lake.store.read_touched(replace(added, table=layout)), layout.key)
-    return {label: lake.store.read(version, touched) for label, version in versions.items()}

@@ -10,7 +10,7 @@ JVM however wide the table is, where ``Column`` objects cost several calls each.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from queue import Empty, SimpleQueue
 from threading import Thread
 from typing import NamedTuple
@@ -23,12 +23,10 @@ from tierlake.errors import SchemaMismatchError
 from tierlake.files import Folder
 from tierlake.frames import local_frame
 from tierlake.functions.columns import quoted, sql_text
-from tierlake.operators.narrowing import KeyFilter
 from tierlake.warehouse.catalog import TableVersion
 from tierlake.warehouse.tables import Table
 
-# Extra columns that reads can supply: whether a change removes its key, and a row's data file.
-DELETED = "_deleted"
+# An extra column that reads can supply: a row's data file.
 FILE = "_file"
 
 # The name of the only group in a write that is not divided into batches.
@@ -37,7 +35,6 @@ WHOLE = "all"
 # How long a finished write waits for its counts, before it takes them from the written files.
 COUNT_WAIT_SECONDS = 30
 
-_SEQUENCE = "_sequence"
 _GROUP = "_group"
 _FILE_PATH = f"_metadata.file_path AS {FILE}"
 
@@ -63,32 +60,9 @@ class PartStore:
         self._spark = spark
         self._root = root
 
-    def read(self, version: TableVersion, only: KeyFilter | None = None) -> DataFrame:
-        """The rows of a table version, with its pending changes applied.
-
-        Applying changes is a join, and Spark would shuffle the whole table for it before any
-        later semi join. So ``only`` is applied here, to the files as they are scanned.
-        """
-        table = version.table
-        stored = _narrowed(self.read_parts(table, version.parts), only)
-        if not version.changes:
-            return stored
-        changes = self._read_change_files(table, version.changes)
-        # A row's other columns may differ between its changes, so only a filter on the key can go first.
-        is_by_key = only is not None and set(only.on) <= set(table.key)
-        changes = _narrowed(changes, only if is_by_key else None)
-        last = changes.drop(_SEQUENCE) if len(version.changes) == 1 else _last_changes(table, changes)
-        changed = _narrowed(last.where(f"NOT {DELETED}").drop(DELETED), None if is_by_key else only)
-        if not version.parts:
-            return changed
-        return changed.unionByName(stored.join(changes, list(table.key), "left_anti"))
-
-    def read_touched(self, version: TableVersion) -> DataFrame:
-        """Every row in the folders of ``version``, overridden or not; deletes show only their key."""
-        if not version.changes:
-            return self.read_parts(version.table, version.parts)
-        changes = self._read_change_files(version.table, version.changes).drop(DELETED, _SEQUENCE)
-        return changes.union(self.read_parts(version.table, version.parts)) if version.parts else changes
+    def read(self, version: TableVersion) -> DataFrame:
+        """The rows of a table version: a plain scan of its folders."""
+        return self.read_parts(version.table, version.parts)
 
     def read_parts(self, table: Table, parts: Sequence[str], with_file: bool = False) -> DataFrame:
         """The rows in ``parts``, on request each with the location of its ``FILE``."""
@@ -98,19 +72,13 @@ class PartStore:
         files = self._reader(table).schema(_stored_schema(table)).parquet(*map(self._root.path, parts))
         return files.selectExpr(*_current_names(table), *([_FILE_PATH] if with_file else []))
 
-    def read_changes(self, table: Table, changes: Sequence[str]) -> DataFrame:
-        """The last change of each key: its row and whether it was ``DELETED``."""
-        return _last_changes(table, self._read_change_files(table, changes))
-
-    def parts_with(self, table: Table, parts: Sequence[str], condition: Column) -> list[str]:
-        """The parts that hold a row for which ``condition`` is true. Collects one name per part.
-
-        Files that were attached from elsewhere cannot be told apart by name, and count as one.
-        """
-        folder = F.regexp_extract(FILE, r"(_write=.*)/[^/]*\z", 1)
-        matching = self.read_parts(table, parts, with_file=True).where(condition)
-        found = {name for (name,) in matching.select(folder).distinct().collect()}
-        return [part for part in parts if "".join(part.partition("_write=")[1:]) in found]
+    def parts_with(self, table: Table, parts: Sequence[str], matching: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The parts that hold a row which ``matching`` lets through. Collects one name per part."""
+        if not parts:
+            return []
+        rows = matching(self.read_parts(table, parts, with_file=True))
+        found = {name for (name,) in rows.select(part_label_of_file()).distinct().collect()}
+        return [part for part in parts if part_label(part) in found]
 
     def list_files(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """One row per data file: its partition values, ``FILE`` and ``file_size``. Opens none."""
@@ -142,16 +110,12 @@ class PartStore:
         folders = self._root.glob(folder + "/*=*" * len(partition_by)) if partition_by else [folder]
         return Written(tuple(folders), count)
 
-    def write_changes(self, table: Table, rows: DataFrame, deleted: Column, sequence: int) -> Written:
-        """Write upserts and deletes, at most one per key. A later ``sequence`` wins."""
-        table.check(rows.schema, allow_extra=True)
-        values = {table.stored_name(name): _required(table, name) for name in table.key}
-        for name in table.values:
-            values[table.stored_name(name)] = f"IF({DELETED}, NULL, {_guarded(table, name)})"
-        stored = rows.withColumn(DELETED, deleted).selectExpr(*_aliased(values), DELETED, f"{sequence} AS {_SEQUENCE}")
-        folder = f"{self._new_write(table)}/{_GROUP}=changes"
-        (count,) = self._save(stored, folder, [], counts=["count(*)"])
-        return Written((folder,) if count else (), count)
+    def write_batches(self, table: Table, rows: DataFrame, batch: Column) -> dict[str, str]:
+        """Write one folder for each folder-safe value of ``batch``, and return them by that value."""
+        folder = self._new_write(table)
+        stored = rows.withColumn(_GROUP, batch).selectExpr(*_aliased(_stored_values(table)), _GROUP)
+        self._save(stored.hint("rebalance", _GROUP), folder, [_GROUP], ["count(*)"])
+        return {part.rpartition("=")[2]: part for part in self._root.glob(f"{folder}/{_GROUP}=*")}
 
     def write_sorted_out(
         self, table: Table, rejects: Table, rows: DataFrame, rejected: Column, batch: Column | None = None
@@ -192,11 +156,6 @@ class PartStore:
         found = _observed(seen) or self._spark.read.schema(rows.schema).parquet(path).agg(figures).first()
         return list(found["counts"])
 
-    def _read_change_files(self, table: Table, changes: Sequence[str]) -> DataFrame:
-        schema = _stored_schema(table).add(DELETED, "boolean").add(_SEQUENCE, "integer")
-        files = self._spark.read.schema(schema).parquet(*map(self._root.path, changes))
-        return files.selectExpr(*_current_names(table), DELETED, _SEQUENCE)
-
     def _reader(self, table: Table) -> DataFrameReader:
         reader = self._spark.read
         return reader.option("basePath", self._root.path(table.name)) if table.partition_by else reader
@@ -210,6 +169,16 @@ def partition_of(part: str) -> str:
     return part.partition(f"/{_GROUP}=")[2].partition("/")[2]
 
 
+def part_label(part: str) -> str:
+    """What tells a part from the others of its table. All that were attached from elsewhere share one label."""
+    return "".join(part.partition("_write=")[1:])
+
+
+def part_label_of_file() -> Column:
+    """The label of the part that holds a row's ``FILE``."""
+    return F.regexp_extract(FILE, r"(_write=.*)/[^/]*\z", 1)
+
+
 def _observed(seen: Observation) -> dict | None:
     """The figures of a finished job, or None if they do not come.
 
@@ -224,17 +193,6 @@ def _observed(seen: Observation) -> dict | None:
         return None
 
 
-def _narrowed(rows: DataFrame, only: KeyFilter | None) -> DataFrame:
-    return only.apply(rows) if only else rows
-
-
-def _last_changes(table: Table, changes: DataFrame) -> DataFrame:
-    values = ", ".join([*map(quoted, table.values), DELETED])
-    last = changes.groupBy(*map(quoted, table.key)).agg(F.expr(f"max_by(struct({values}), {_SEQUENCE}) AS _last"))
-    columns = (quoted(name) if name in table.key else f"_last.{quoted(name)}" for name in table.columns)
-    return last.selectExpr(*columns, f"_last.{DELETED}")
-
-
 def _stored_schema(table: Table) -> T.StructType:
     return T.StructType([T.StructField(table.stored_name(field.name), field.dataType) for field in table.schema])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tierlake.errors import RefusedChangeError, UnknownTableError
 from tierlake.functions.columns import all_of, named
 from tierlake.operators.narrowing import KeyFilter
+from tierlake.scratch import materialized
 from tierlake.warehouse.catalog import Commit, TableVersion
 from tierlake.warehouse.parts import WHOLE, PartStore, partition_of
 from tierlake.warehouse.tables import Table
@@ -47,20 +48,20 @@ class Transaction:
         """Remove a table from the branch; earlier commits keep it."""
         del self.tables[self.version(name).table.name]
 
-    def read(self, table: Table | str, only: KeyFilter | None = None) -> DataFrame:
+    def read(self, table: Table | str) -> DataFrame:
         """The table with this transaction's writes, read from the written files."""
-        return self._store.read(self.version(table), only)
+        return self._store.read(self.version(table))
 
     def append(self, table: Table | str, rows: DataFrame, rebalance: bool = True) -> int:
         """Add ``rows`` and return their number."""
-        version = self._without_changes(table)
+        version = self.version(table)
         written = self._store.write(version.table, rows, rebalance)
         self._set(version, parts=version.parts + written.folders)
         return written.rows
 
     def attach(self, table: Table | str, parts: Sequence[str]) -> None:
         """Add Parquet files or folders that exist already, without copying them."""
-        version = self._without_changes(table)
+        version = self.version(table)
         self._set(version, parts=tuple(dict.fromkeys([*version.parts, *parts])))
 
     def detach(self, table: Table | str, parts: Collection[str]) -> None:
@@ -70,7 +71,7 @@ class Transaction:
 
     def truncate(self, table: Table | str) -> None:
         """Empty the table, keeping its definition and marks."""
-        self._set(self.version(table), parts=(), changes=())
+        self._set(self.version(table), parts=())
 
     def replace(self, table: Table | str, rows: DataFrame) -> int:
         """Make ``rows`` the whole content and return their number."""
@@ -89,7 +90,7 @@ class Transaction:
 
     def replace_partition(self, table: Table | str, rows: DataFrame, values: Mapping[str, object]) -> int:
         """Replace one partition by those of ``rows`` that belong in it, even if there are none."""
-        version = self._without_changes(table)
+        version = self.version(table)
         layout = version.table
         if not values or set(values) != set(layout.partition_by):
             raise RefusedChangeError(f"{layout.name} is partitioned by {list(layout.partition_by)}")
@@ -100,25 +101,49 @@ class Transaction:
 
     def delete(self, table: Table | str, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true. Parts without any are not rewritten."""
-        version = self._without_changes(table)
+        version = self.version(table)
         layout = version.table
-        if affected := self._store.parts_with(layout, version.parts, condition):
+        if affected := self._store.parts_with(layout, version.parts, lambda rows: rows.where(condition)):
             self.detach(layout.name, affected)
             self.append(layout.name, self._store.read_parts(layout, affected).where(~condition.eqNullSafe(True)))
 
-    def upsert(self, table: Table | str, rows: DataFrame, deleted: Column | None = None) -> int:
-        """Insert or replace rows by key, and remove the keys for which ``deleted`` holds.
-
-        ``rows`` has each key at most once. Only they are written, whatever the size of the
-        table; reads apply them until a compaction folds them in. Returns their number.
+    def rows_with_keys(self, table: Table | str, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key is among ``keys``. Of parts without any, only the key is read."""
+        version = self.version(table)
+        parts = self._parts_with_keys(version, keys)
+        return _with_keys(self._store.read_parts(version.table, parts), keys, version.table.key)
+
+    def upsert(
+        self,
+        table: Table | str,
+        rows: DataFrame,
+        deleted: Column | None = None,
+        is_new: Column | None = None,
+        stored_in: Callable[[DataFrame], Column] | None = None,
+    ) -> int:
+        """Insert or replace ``rows`` by their unique key, remove those for which ``deleted`` holds, and count them.
+
+        Only the parts that hold one of the keys are rewritten. A caller can spare the search for
+        them: ``is_new`` marks rows whose key is not stored, and ``stored_in`` turns the other rows
+        into a filter on the partitions that can have them.
         """
         version = self.version(table)
-        if not version.table.key:
-            raise RefusedChangeError(f"{version.table.name} has no key to upsert by")
-        deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        written = self._store.write_changes(version.table, rows, deleted, len(version.changes))
-        self._set(version, changes=version.changes + written.folders)
-        return written.rows
+        layout = version.table
+        if not layout.key:
+            raise RefusedChangeError(f"{layout.name} has no key to upsert by")
+        layout.check(rows.schema, allow_extra=True)
+        flags = {"_deleted": deleted, "_is_new": is_new}
+        flagged = rows.withColumns({name: F.lit(False) if c is None else c.eqNullSafe(True) for name, c in flags.items()})
+        with materialized(flagged) as changes:
+            count, n_known = changes.agg(F.count("*"), F.count_if(~F.col("_is_new"))).first()
+            known, written = changes.where("NOT _is_new"), changes.where("NOT _deleted").select(*map(named, layout.columns))
+            if n_known and (affected := self._parts_with_keys(version, known, stored_in and stored_in(known))):
+                others = self._store.read_parts(layout, affected).join(known, list(layout.key), "left_anti")
+                written = written.unionByName(others)
+                self.detach(layout.name, affected)
+            if count:
+                self.append(layout.name, written if layout.partition_by else written.hint("rebalance"))
+        return count
 
     def alter(self, name: str, change: Callable[[Table], Table]) -> None:
         """Rename, drop or add columns, as in ``alter("t", lambda t: t.drop_column("c"))``."""
@@ -139,12 +164,16 @@ class Transaction:
         version = self.version(table)
         self._set(version, marks={**version.marks, name: str(value)})
 
-    def _without_changes(self, table: Table | str) -> TableVersion:
-        """Fold in pending changes, which would otherwise override parts written after them."""
-        version = self.version(table)
-        if version.changes:
-            self.replace(version.table.name, self._store.read(version))
-        return self.tables[version.table.name]
+    def _parts_with_keys(self, version: TableVersion, keys: DataFrame, within: Column | None = None) -> list[str]:
+        def matching(rows: DataFrame) -> DataFrame:
+            return _with_keys(rows if within is None else rows.where(within), keys, version.table.key)
+
+        return self._store.parts_with(version.table, version.parts, matching)
 
     def _set(self, version: TableVersion, **fields) -> None:
         self.tables[version.table.name] = replace(version, **fields)
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An exact semi join. The filter before it spares most other rows the shuffle."""
+    return KeyFilter(keys, key).apply(rows).join(keys.select(*map(named, key)), list(key), "left_semi")
