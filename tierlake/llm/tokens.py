@@ -6,6 +6,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -18,14 +19,15 @@ from tokenizers import Tokenizer
 from tierlake.files import Folder
 from tierlake.llm.cluster import ship_code
 
-# A worker forgets its words when it knows this many, or about 130 MB of them.
-_KNOWN_WORDS = 800_000
+# A worker remembers at most this many words, or about 160 MB of them.
+_KNOWN_WORDS = 1_000_000
 _KNOWN_WORD_CHARS = 48
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
+_WITHIN_WORD = re.compile(r"(?<=[A-Za-z])(?=[.,;:!?#*$%&])|(?<=[!-~])(?=\n\S)")
 
-# Shows whether a tokenizer looks across the space before a word.
-_PROBE = "It's 12 345 of the  New York\n\n   cafés, e ́ (A) 's ! ! 中 文\t\r\n   x "
+# Shows whether a tokenizer looks across those cuts.
+_PROBE = "It's 12 345 of.\nA e.g., x#y:\nb\nc the  New York\n\n   cafés, e ́ (A) 's ! ! 中 文\t\r\n   x "
 
 
 def tokenizer_path(name: str) -> str:
@@ -64,36 +66,60 @@ class Encoding:
         return np.frombuffer(b"".join(encoded), self.dtype), counts
 
 
-class _Encoder(dict):
+class _LooseSpace(Exception):
+    """A space is followed by more white space, or ends the text."""
+
+
+class _Memo(dict):
+    """Remembers what ``compute`` gives for short texts. When full it forgets the later, rarer ones."""
+
+    def __init__(self, compute: Callable[[str], bytes], capacity: int):
+        super().__init__()
+        self._compute, self._capacity = compute, capacity
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._compute(text)
+        if len(self) >= self._capacity:
+            for _ in range(self._capacity // 4):
+                self.popitem()
+        if len(text) <= _KNOWN_WORD_CHARS:
+            self[text] = ids
+        return ids
+
+
+class _Encoder:
     """Remembers the ids of each word with the space before it, which is several times faster.
 
-    That is exact for byte-level tokenizers that cut the text before each such space anyway.
-    Any other tokenizer is given whole texts.
+    That is exact for byte-level tokenizers that cut the text there anyway, and before the
+    punctuation that ends a word. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, type_code: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._type_code = type_code
+        self._words, self._parts = _Memo(self._word, _KNOWN_WORDS), _Memo(self._whole, _KNOWN_WORDS // 8)
         self._goes_by_word = _is_byte_level(json.loads(definition)) and self._by_word(_PROBE) == self._whole(_PROBE)
 
     def encode(self, text: str) -> bytes:
         return self._by_word(text) if self._goes_by_word else self._whole(text)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._whole(" " + word)
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        if len(word) <= _KNOWN_WORD_CHARS:
-            self[word] = ids
-        return ids
-
     def _by_word(self, text: str) -> bytes:
-        words = _BEFORE_WORD.split(text)
-        return self._whole(words[0]) + b"".join(map(self.__getitem__, words[1:]))
+        try:
+            return self._join(text.split(" "))
+        except _LooseSpace:
+            return self._join(_BEFORE_WORD.split(text))
+
+    def _join(self, words: list[str]) -> bytes:
+        return self._parts[words[0]] + b"".join(map(self._words.__getitem__, words[1:]))
+
+    def _word(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise _LooseSpace
+        first, *rest = (word,) if word.isalpha() else _WITHIN_WORD.split(word)
+        return self._words[first] + b"".join(map(self._parts.__getitem__, rest)) if rest else self._whole(" " + word)
 
     def _whole(self, text: str) -> bytes:
         return array(self._type_code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
