@@ -19,7 +19,10 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 def prose(seed, n_words, vocabulary=5000):
     """Made-up sentences of stop words and nonsense."""
     draw = random.Random(seed)
-    words = [draw.choice(STOP_WORDS[:20]) if draw.random() < 0.3 else f"wo{draw.randrange(vocabulary)}" for _ in range(n_words)]
+    words = [
+        draw.choice(STOP_WORDS[:20]) if draw.random() < 0.3 else f"wo{draw.randrange(vocabulary)}"
+        for _ in range(n_words)
+    ]
     return " ".join(word + ".\n" * (place % 14 == 13) for place, word in enumerate(words)).replace("\n ", "\n")
 
 
@@ -56,7 +59,9 @@ def odd_rows():
 def documents(spark, rows, partitions=3):
     """A documents table of ``(doc_id, text)`` or ``(doc_id, text, source)`` rows, with clashing extra columns."""
     full = [
-        (row[0], row[1], None, row[2] if len(row) > 2 else "web", row[1] and len(row[1]) or 0, *CLASHING) for row in rows
+        (
+            row[0], row[1], None, row[2] if len(row) > 2 else "web", row[1] and len(row[1]) or 0, *CLASHING
+        ) for row in rows
     ]
     return frame(spark, full, COLUMNS, partitions)
 

@@ -26,7 +26,10 @@ def test_containment_between_very_unequal_texts(spark, fraction, tolerance):
 
 def test_merging_gives_the_fingerprint_of_all_shingles(spark):
     words = words_of(prose(1, 600))
-    rows = [(" ".join(words[: cut + 4]), " ".join(words[cut:end]), " ".join(words[:end])) for cut, end in ((300, 600), (1, 6))]
+    rows = [
+        (" ".join(words[: cut + 4]), " ".join(words[cut:end]), " ".join(words[:end]))
+        for cut, end in ((300, 600), (1, 6))
+    ]
     texts = frame(spark, rows, "first string, second string, both string")
     prints = texts.select(*(fingerprint(F.col(name)).alias(name) for name in texts.columns))
     assert rows_of(prints.select(merge(F.col("first"), F.col("second")) == F.col("both"))) == [(True,)] * 2

@@ -62,7 +62,9 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark):
     expected = []
     for row in rows:
         own = [counts[token] for token in [*words_of(lowered(row[1])), None]]
-        expected.append((row[0], len(own), sum(map(bool, own)), sum(math.log10((count + 0.1) / total) for count in own)))
+        expected.append(
+            (row[0], len(own), sum(map(bool, own)), sum(math.log10((count + 0.1) / total) for count in own))
+        )
     scores = []
     for limit in (10**6, 10):
         model = train_language_model(documents(spark, training), slices=1, broadcast_words=limit)

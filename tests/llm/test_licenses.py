@@ -46,7 +46,9 @@ def files(spark, rows):
 
 def test_own_notices_win_and_others_inherit_from_the_nearest_folder(spark):
     found = scan_licenses(files(spark, TREE))
-    assert_same(found.select("path", "license", "origin", "license_file", "file"), [(r[0], *r[2:], "kept") for r in TREE])
+    assert_same(
+        found.select("path", "license", "origin", "license_file", "file"), [(r[0], *r[2:], "kept") for r in TREE]
+    )
 
 
 def test_templates_are_the_callers_and_the_root_can_be_licensed(spark):

@@ -41,9 +41,14 @@ def test_no_flow_is_larger_or_repeats_less(seed):
 
 def test_overlapping_sources_reach_their_targets_however_rows_are_partitioned(spark):
     draw = random.Random(0)
-    rows = [(n, "w " * draw.randrange(1, 30), draw.choice(["web"] * 6 + ["web,news", "news", "code,web"])) for n in range(900)]
+    rows = [
+        (n, "w " * draw.randrange(1, 30), draw.choice(["web"] * 6 + ["web,news", "news", "code,web"]))
+        for n in range(900)
+    ]
     mixes = [
-        plan_mix(documents(spark, rows, partitions), {"web": 1, "news": 2, "code": 1}, F.split("source", ","), seed=seed)
+        plan_mix(
+            documents(spark, rows, partitions), {"web": 1, "news": 2, "code": 1}, F.split("source", ","), seed=seed
+        )
         for partitions, seed in ((1, 0), (7, 0), (1, 1))
     ]
     chosen = [rows_of(mix.documents, "doc_id", "size", "copies", "sources", "credited") for mix in mixes]

@@ -13,7 +13,9 @@ from tierlake.llm.near_duplicates import Similarity, drop_near_duplicates, near_
 def brute_force(rows, similarity):
     def shingles(text):
         words = words_of(lowered(text))
-        return {tuple(words[at : at + similarity.width]) for at in range(max(len(words) - similarity.width + 1, 1)) if words}
+        return {
+            tuple(words[at : at + similarity.width]) for at in range(max(len(words) - similarity.width + 1, 1)) if words
+        }
 
     sets = [(row[0], shingles(row[1])) for row in rows]
     component = {doc_id: doc_id for doc_id, _ in sets}
@@ -31,7 +33,9 @@ def families():
     for seed in range(12):
         chain.append(edited(chain[-1], seed, 3))
     boilerplate = [f"{prose(3, 100)} {prose(100 + seed // 2, 8 + seed)}" for seed in range(40)]
-    texts = [*crowd, *chain, *boilerplate, *[prose(4, 60)] * 9, prose(4, 60).upper(), *(prose(s, 90) for s in range(10, 30))]
+    texts = [
+        *crowd, *chain, *boilerplate, *[prose(4, 60)] * 9, prose(4, 60).upper(), *(prose(s, 90) for s in range(10, 30))
+    ]
     return [(place * 37 % 1009, text) for place, text in enumerate(texts)]
 
 

@@ -34,7 +34,9 @@ def test_every_item_is_placed_once_and_no_bin_overflows(histogram, groups):
 
 def test_groups_have_equal_cardinality_and_round_up():
     groups = round_up_in_groups({9: 1, 8: 3, 5: 1, 4: 1}, 3)
-    assert {size: list(members) for size, members in groups.items()} == {9: [(9, 1), (8, 1)], 8: [(8, 2)], 5: [(5, 1), (4, 1)]}
+    assert {size: list(members) for size, members in groups.items()} == {
+        9: [(9, 1), (8, 1)], 8: [(8, 2)], 5: [(5, 1), (4, 1)]
+    }
 
 
 def test_the_optimum_is_found_where_best_fit_decreasing_needs_a_fifth_more():
@@ -56,7 +58,9 @@ def test_sequences_hold_every_odd_document_exactly(spark):
         ids = np.frombuffer(sequence.token_ids, "<u4")
         assert len(ids) == sequence.length == sum(sequence.lengths) <= 128
         parts = np.split(ids, np.cumsum(sequence.lengths)[:-1])
-        found += [(doc_id, start, part.tolist()) for doc_id, start, part in zip(sequence.doc_ids, sequence.starts, parts)]
+        found += [
+            (doc_id, start, part.tolist()) for doc_id, start, part in zip(sequence.doc_ids, sequence.starts, parts)
+        ]
     expected = []
     for doc_id, text, _ in rows:
         ids = encode(text)

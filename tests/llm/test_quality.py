@@ -37,7 +37,9 @@ def test_counts_are_exact_in_one_projection(spark):
     rows = [*odd_rows(), *((100 + n, " ".join(draw.choices(["a", "b", "A", "<b>\n"], k=n))) for n in range(40))]
     judged = apply_quality_rules(documents(spark, rows, partitions=1))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    assert_same(judged.select("doc_id", *(f"counts.{name}" for name in names)), [(r[0], *plain_counts(r[1])) for r in rows])
+    assert_same(
+        judged.select("doc_id", *(f"counts.{name}" for name in names)), [(r[0], *plain_counts(r[1])) for r in rows]
+    )
     assert not any(step in plan_of(judged) for step in ("Python", "Arrow", "Exchange", "Generate"))
 
 
@@ -72,7 +74,9 @@ def test_flat_trees_learn_an_interaction_and_are_walked_like_linked_ones():
 
 def test_held_out_accuracy_on_the_corpus(spark, data_root):
     folder = str(data_root / "sf0.1")
-    held_out = queries.quality_scores(spark, folder).where("held_out").join(queries.read_labels(spark, folder), "doc_id")
+    held_out = queries.quality_scores(spark, folder).where("held_out").join(
+        queries.read_labels(spark, folder), "doc_id"
+    )
     outcomes = Counter(rows_of(held_out, "quality", "predicted"))
     assert outcomes[1, 1] > 50 * outcomes[1, 0] and outcomes[0, 0] > 5 * outcomes[0, 1]
 

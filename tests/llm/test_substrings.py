@@ -46,7 +46,9 @@ def test_texts_of_few_distinct_words(spark, window, hot_seed):
 
 def test_odd_rows_and_columns(spark):
     giant = f"{'y' * 300_000} {prose(7, 40)}"
-    found = assert_like_brute_force(spark, [*odd_rows(), (70, giant, "a"), (71, giant, "a"), (72, "z" + giant, "a")], 35)
+    found = assert_like_brute_force(
+        spark, [*odd_rows(), (70, giant, "a"), (71, giant, "a"), (72, "z" + giant, "a")], 35
+    )
     given = {row[0]: row[1] for row in odd_rows()}
     assert all(row.text == given[row.doc_id] for row in found if not row.n_removed)
     assert all(row[name] == name for row in found for name in CLASHING if name != "n_words")
@@ -54,7 +56,9 @@ def test_odd_rows_and_columns(spark):
 
 def test_white_space_around_the_rest_is_kept(spark):
     found = remove_repeats(documents(spark, [(1, "A\n\nx y  z\tB \n"), (2, "x\ny z")]), 3).orderBy("doc_id").collect()
-    assert [(row.text, list(map(tuple, row.removed_spans))) for row in found] == [("A\n\nB \n", [(1, 3)]), ("", [(0, 3)])]
+    assert [(row.text, list(map(tuple, row.removed_spans))) for row in found] == [
+        ("A\n\nB \n", [(1, 3)]), ("", [(0, 3)])
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -25,7 +25,9 @@ def test_odd_documents_come_back_in_order_of_id(spark, tmp_path):
 
 def test_sequences_have_equal_length_masks_and_no_copies(spark, tmp_path):
     texts, encode = [prose(seed, 30) for seed in range(40)], plain_encoder(TOKENIZER, 1)
-    shards = write_token_files(documents(spark, list(enumerate(texts))), str(tmp_path), tokenizer_file(TOKENIZER), 1, 50)
+    shards = write_token_files(
+        documents(spark, list(enumerate(texts))), str(tmp_path), tokenizer_file(TOKENIZER), 1, 50
+    )
     ids, starts = [], []
     for listed in shards:
         allocated = pa.total_allocated_bytes()

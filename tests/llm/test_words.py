@@ -33,7 +33,9 @@ def test_spark_columns_agree_with_the_plain_definition(spark):
     docs = documents(spark, list(enumerate(ODD_TEXTS)))
     text = docs["text"]
     found = docs.select("doc_id", W.words_of(text), W.single_spaced(text))
-    assert sorted(map(tuple, found.collect())) == [(n, words_of(t), " ".join(words_of(t))) for n, t in enumerate(ODD_TEXTS)]
+    assert sorted(map(tuple, found.collect())) == [
+        (n, words_of(t), " ".join(words_of(t))) for n, t in enumerate(ODD_TEXTS)
+    ]
     assert rows_of(docs.where("text IS NULL").select(W.single_spaced(text))) == [("",)]
 
 

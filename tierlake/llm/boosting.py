@@ -39,9 +39,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rat
     """Minimize the logistic loss by Newton steps. Without rows, every probability is one half."""
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     n_splits = (1 << depth) - 1
-    forest = Forest(
-        np.zeros((trees, n_splits), np.int64), np.full((trees, n_splits), np.inf), np.zeros((trees, n_splits + 1)), prior
-    )
+    shape = (trees, n_splits)
+    forest = Forest(np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros((trees, n_splits + 1)), prior)
     if not len(rows):
         return forest
     edges = np.quantile(rows, np.arange(1, _BINS) / _BINS, axis=0).T

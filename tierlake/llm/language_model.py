@@ -191,7 +191,9 @@ def _choose_units(counts: DataFrame, group_totals: np.ndarray) -> tuple[Vocabula
     return Vocabulary(keys if len(keys) else np.array([_END_KEY]), group_mass), unit_counts
 
 
-def _train_and_average(docs: DataFrame, network: Network, vocabulary: Vocabulary, rate: float, reducers: int) -> Network:
+def _train_and_average(
+    docs: DataFrame, network: Network, vocabulary: Vocabulary, rate: float, reducers: int
+) -> Network:
     """Train a copy in every task, and average the copies by their tokens, in two stages."""
     hidden, weights = network.hidden, network.weights
 

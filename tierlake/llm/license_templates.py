@@ -30,7 +30,8 @@ _PHRASINGS = ("{}", "Licensed under the {}", "Released under the {}", "This work
 
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
-    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
 )
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -64,7 +65,8 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions:"
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "

@@ -57,12 +57,13 @@ def scan_licenses(
     path, text = F.col("path").cast("string"), F.lower(F.col("text").cast("string"))
     others = [name for name in files.columns if name.lower() not in ("text", *_FINDINGS)]
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
+    rooted = F.regexp_replace(F.concat(F.lit("/"), path), "/+", "/")
     scanned = materialize(
         files.select(
             F.monotonically_increasing_id().alias("file"),
             F.struct(*(named(name).alias(f"column_{place}") for place, name in enumerate(others))).alias("given"),
             path.alias("path"),
-            F.regexp_replace(F.regexp_replace(F.concat(F.lit("/"), path), "/+", "/"), "[^/]*\\z", "").alias("directory"),
+            F.regexp_replace(rooted, r"[^/]*\z", "").alias("directory"),
             is_license_file.alias("is_license_file"),
             let(text, lambda lowered: _passages(lowered, is_license_file)).alias("passages"),
         )
@@ -71,7 +72,9 @@ def scan_licenses(
     matches = materialize(_best_matches(passages.dropDuplicates(["digest"]), templates, threshold))
     own = passages.select("file", "digest").join(matches, "digest").groupBy("file").agg(F.max("match").alias("own"))
     unknown = F.when(F.col("is_license_file"), _match(F.lit(UNKNOWN), F.lit(0.0)))
-    judged = materialize(scanned.drop("passages").join(own, "file", "left").withColumn("own", F.coalesce("own", unknown)))
+    judged = materialize(
+        scanned.drop("passages").join(own, "file", "left").withColumn("own", F.coalesce("own", unknown))
+    )
 
     has_own = F.col("own").isNotNull()
     match = F.when(has_own, F.col("own")).otherwise(F.col("above.own"))
@@ -97,7 +100,9 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
 def _term_weights(passages: DataFrame, key: str) -> DataFrame:
     """The damped frequency ``tf`` of each ``term``. Version 2.0 and v2 are both the word 2."""
-    spelled = F.regexp_replace(F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens")), r"\bv(?=\d)|(?<=\d)\.0\b", "")
+    spelled = F.regexp_replace(
+        F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens")), r"\bv(?=\d)|(?<=\d)\.0\b", ""
+    )
 
     def terms(words: Column) -> Column:
         pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
@@ -110,7 +115,9 @@ def _term_weights(passages: DataFrame, key: str) -> DataFrame:
 
 def _unit_vectors(weights: DataFrame, key: str, idf: Column) -> DataFrame:
     weight = F.col("tf") * idf
-    return weights.select(key, "term", (weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))).alias("weight"))
+    return weights.select(
+        key, "term", (weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))).alias("weight")
+    )
 
 
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
@@ -125,7 +132,9 @@ def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], thr
     index = _unit_vectors(template_terms.join(holders, "term"), "template", idf).withColumnRenamed("weight", "expected")
     weighted = _term_weights(passages, "digest").join(broadcast_if_small(holders, n_terms), "term", "left")
     products = _unit_vectors(weighted, "digest", idf).join(broadcast_if_small(index, n_terms), "term")
-    cosines = products.groupBy("digest", "template").agg(F.round(F.sum(F.col("weight") * F.col("expected")), 9).alias("score"))
+    cosines = products.groupBy("digest", "template").agg(
+        F.round(F.sum(F.col("weight") * F.col("expected")), 9).alias("score")
+    )
     close = cosines.where(F.col("score") >= threshold)
     return close.groupBy("digest").agg(F.max(_match(F.col("template.license"), F.col("score"))).alias("match"))
 
@@ -140,6 +149,10 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
     licensed = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
     declared = materialize(licensed.agg(F.max(F.struct("own", "path")).alias("declared")))
     depths = F.sequence(F.lit(1), F.size(F.split("directory", "/")) - 1)
-    ancestors = F.transform(depths, lambda depth: F.concat(F.call_function("substring_index", F.col("directory"), F.lit("/"), depth), F.lit("/")))
-    lineage = files.select("directory").distinct().select("directory", F.posexplode(ancestors).alias("depth", "ancestor"))
+    slash = F.lit("/")
+    prefixes = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("directory"), slash, depth))
+    ancestors = F.transform(prefixes, lambda prefix: F.concat(prefix, slash))
+    lineage = files.select("directory").distinct().select(
+        "directory", F.posexplode(ancestors).alias("depth", "ancestor")
+    )
     return lineage.join(declared, "ancestor").groupBy("directory").agg(F.max_by("declared", "depth").alias("above"))

@@ -75,7 +75,8 @@ def fit_quality_model(
 
     labelled = id_and_text(docs).join(broadcast_if_small(sample, training_rows), "doc_id")
     described = labelled.mapInArrow(describe, "doc_id bigint, label double, statistics array<double>")
-    table = described.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics")).toArrow().sort_by("doc_id")
+    once = described.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics"))
+    table = once.toArrow().sort_by("doc_id")
     rows = table["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     return fit_forest(rows, table["label"].to_numpy(), trees, depth, rate)
 

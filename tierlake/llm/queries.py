@@ -57,7 +57,9 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all passages of 35 words that recur, and report how much of each document is left."""
     cleaned = substrings.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
+    )
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ class Network:
             carried = carried + from_output[:, step]
             through_update = carried * update
             to_candidate = through_update * (1 - candidate * candidate)
-            to_gates = np.concatenate([carried * (candidate - before), to_candidate * recalled]) * (gates - gates * gates)
+            to_gates = np.concatenate([carried * (candidate - before), to_candidate * recalled])
+            to_gates *= gates - gates * gates
             to_inputs[: 2 * hidden, step], to_inputs[2 * hidden :, step] = to_gates, to_candidate
             to_recurrent = np.concatenate([to_gates, to_candidate * reset])
             slopes.recurrent += to_recurrent @ before.T

@@ -134,7 +134,9 @@ def _cut_stretches(shard: pa.Table, recurring: pa.Table, window: int, buckets: i
     singles = ranges(found.firsts[split], found.n_windows[split])
     keys = np.concatenate([found.seeds[whole], words.passage_hashes(singles, window).view(np.int64)])
     spaced = _comparable(words)
-    texts = chain(spaced.passages(found.firsts[whole], found.n_windows[whole] + window - 1), spaced.passages(singles, window))
+    texts = chain(
+        spaced.passages(found.firsts[whole], found.n_windows[whole] + window - 1), spaced.passages(singles, window)
+    )
     tally = Counter(zip((keys % buckets).tolist(), texts))
     return pa.table(
         {
@@ -179,7 +181,9 @@ def _remove_passages(shard: pa.Table, confirmed: pa.Table) -> pa.Table:
         spans[row] = list(zip(begins.tolist(), (ends - begins).tolist()))
     columns = {name: shard[name] for name in shard.column_names}
     columns["text"] = pa.array(texts, pa.binary()).view(pa.string())
-    return pa.table({**columns, "n_words": words.counts, "n_removed": n_removed, "removed_spans": pa.array(spans, _SPANS)})
+    return pa.table(
+        {**columns, "n_words": words.counts, "n_removed": n_removed, "removed_spans": pa.array(spans, _SPANS)}
+    )
 
 
 def _locate(words: Words, passages: pa.Array) -> np.ndarray:
@@ -205,6 +209,8 @@ def _comparable(words: Words) -> Words:
     """The same words, single-spaced, with each very long one replaced by a digest that is no ordinary word."""
     if len(words) and (words.ends - words.starts).max() > _LONGEST_WORD:
         texts = (words.data[first:end] for first, end in zip(words.text_starts, words.text_starts[1:]))
-        short = [_LONG_WORD.sub(lambda word: b"#" + hashlib.sha512(word[0]).hexdigest().encode(), text) for text in texts]
+        short = [
+            _LONG_WORD.sub(lambda word: b"#" + hashlib.sha512(word[0]).hexdigest().encode(), text) for text in texts
+        ]
         words = Words(pa.array(short, pa.binary()))
     return words.single_spaced()
