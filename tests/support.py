@@ -69,7 +69,7 @@ def _is_same(found, wanted):
 
 
 def assert_matches_sql(result, sql, folder):
-    """Compare the columns, types and rows of a frame with what DuckDB makes of ``sql`` over the tables in ``folder``."""
+    """Compare columns, types and rows with those of ``sql`` in DuckDB, over the tables in ``folder``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")

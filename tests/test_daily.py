@@ -68,7 +68,12 @@ def test_audited_deliveries_are_refused_for_good_and_compared_across_runs(lake,
 
 def test_withdrawing_a_delivery_brings_back_what_it_superseded(lake, land):
     kept = [order("reverts", 1.0, 1, 1), order("returns", 2.0, 1, 1), order("resent", 3.0, 1, 1)]
-    bad = [order("reverts", 9.0, 2, 2), order("returns", 0.0, 2, 2), order("resent", 3.0, 1, 2), order("goes", 4.0, 1, 2, month=1)]
+    bad = [
+        order("reverts", 9.0, 2, 2),
+        order("returns", 0.0, 2, 2),
+        order("resent", 3.0, 1, 2),
+        order("goes", 4.0, 1, 2, month=1),
+    ]
     feed = land("all", kept + bad)
     daily.run_daily(lake, feed, None, RUN_TIME)
     lake.create_tag("before", S.SILVER)
@@ -83,20 +88,29 @@ def test_withdrawing_a_delivery_brings_back_what_it_superseded(lake, land):
     history = run_log.run_history(lake).where("run_no = 2").drop("run_no")
     expected = [("orders_bronze", 3, 0, None, 4), ("orders_silver", 3, 1, 1, 1), ("order_analytics", 1, 0, None, 1)]
     assert_same(history, expected)
-    blamed = run_log.blame_runs(lake, "orders_silver", S.SILVER).select("order_id", "first_run_no", "last_run_no", "last_change")
+    blamed = run_log.blame_runs(lake, "orders_silver", S.SILVER).select(
+        "order_id", "first_run_no", "last_run_no", "last_change"
+    )
     assert_same(blamed, [("reverts", 1, 2, "update"), ("returns", 2, 2, "insert"), ("resent", 1, 1, "insert")])
     stages = lake.read(run_log.RUN_LOG, run_log.RUNS).collect()
-    assert len(stages) == 6 and all(s.outcome == "done" and s.seconds > 0 and s.started_at > datetime(2025, 1, 3) for s in stages)
+    assert len(stages) == 6 and all(
+        s.outcome == "done" and s.seconds > 0 and s.started_at > datetime(2025, 1, 3) for s in stages
+    )
 
 
 def test_gold_is_traced_to_its_files_and_each_file_loads_once(spark, lake):
     def file(name, *records):
-        lines = [",".join(S.ORDER), *(f"{key},C,2024-06-01T00:00:00,{amount},Ok,2024-07-0{day}T00:00:00" for key, amount, day in records)]
+        lines = [
+            ",".join(S.ORDER),
+            *(f"{key},C,2024-06-01T00:00:00,{amount},Ok,2024-07-0{day}T00:00:00" for key, amount, day in records),
+        ]
         return [(name, number, line) for number, line in enumerate(lines, 1)]
 
     first = file("b.csv", ("tied", 5, 1), ("old", 1, 1), ("stays", 2, 1)) + file("bad.csv", ("x", "$1", 1))
     both = first + file("a.csv", ("tied", 5, 1), ("old", 7, 2))
     counts = [daily.run_traced(lake, frame(spark, lines, ORDER_CSV_LINES), RUN_TIME) for lines in (first, both)]
     assert counts == [(3, 1), (2, 1)] and lake.read("orders_bronze_refused_files", S.BRONZE).count() == 1
-    assert_same(lake.read(S.ORDER_LINEAGE, S.GOLD), [(2024, 6, "ok", "a.csv", 2, 12.0), (2024, 6, "ok", "b.csv", 1, 2.0)])
+    assert_same(
+        lake.read(S.ORDER_LINEAGE, S.GOLD), [(2024, 6, "ok", "a.csv", 2, 12.0), (2024, 6, "ok", "b.csv", 1, 2.0)]
+    )
     assert rows_of(lake.read(S.ORDER_ANALYTICS, S.GOLD), "total_orders", "total_revenue") == [(3, 14.0)]

@@ -230,7 +230,9 @@ def test_a_page_is_found_without_writing_the_table(spark, offset):
 def test_amounts_leave_running_sums_without_a_trace(spark):
     staying = [("tiny", 1e-300), ("mixed", 0.1), ("mixed", 65536.0), ("huge", 1.7e308), ("endless", float("inf"))]
     passing = [("mixed", 1e300), ("mixed", 0.7), ("tiny", float("inf")), ("gone", 5.0)]
-    none, all_rows, leaving = (frame(spark, rows, "k string, amount double") for rows in ([], staying + passing, passing))
+    none, all_rows, leaving = (
+        frame(spark, rows, "k string, amount double") for rows in ([], staying + passing, passing)
+    )
     steps = (running_sums.net_change(*sides, ["k"], "amount") for sides in ((none, all_rows), (leaving, none)))
     totals = running_sums.add_up(DataFrame.union(*steps), ["k"]).groupBy("k").agg(running_sums.total())
     expected = {"tiny": 1e-300, "mixed": 65536.1, "huge": 1.7e308, "endless": float("inf")}

@@ -176,7 +176,9 @@ def test_streamed_users_are_judged_as_in_one_batch(spark, lake, tmp_path, crash_
         inbox.deliver(piece)
         if number == 1:
             crash_after_commit(uploads.validation_job(lake, spec, inbox.stream(), stored))
-        with unreadable([file for file in data_files(tmp_path / "warehouse") if "users_accepted" in file and "_write=" in file]):
+        with unreadable(
+            [file for file in data_files(tmp_path / "warehouse") if "users_accepted" in file and "_write=" in file]
+        ):
             uploads.validation_job(lake, spec, inbox.stream(), stored).catch_up()
     batch = validation.validate(prepare(frame(spark, rows, USER_UPLOADS), spec, RUN_TIME), spec, lambda key: stored)
     columns = "row_id", "user_id", "email", "age"

@@ -243,7 +243,9 @@ def test_blame_names_the_commit_that_changed_a_value(lake, rows):
     lake.replace(ITEMS, lake.read(ITEMS))
     first, second, third = commits
     found = blame(lake, "items", MAIN).select("id", "first_commit_id", "last_commit_id", "change_count", "last_change")
-    assert_same(found, [("a", first, second, 2, "update"), ("b", first, first, 1, "insert"), ("c", first, third, 2, "insert")])
+    assert_same(
+        found, [("a", first, second, 2, "update"), ("b", first, first, 1, "insert"), ("c", first, third, 2, "insert")]
+    )
 
 
 @pytest.mark.parametrize("table", [LOG, LOG.partitioned_by("month")])

@@ -32,7 +32,9 @@ def net_change(left: DataFrame, joined: DataFrame, keys: Sequence[str], amount:
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(
-            *keys, band.cast("int").alias("band"), F.lit(sign).alias("row_count"), (scaled if sign > 0 else -scaled).alias("band_sum")
+            *keys, band.cast("int").alias("band"), F.lit(sign).alias("row_count"), (
+                scaled if sign > 0 else -scaled
+            ).alias("band_sum")
         )
 
     return add_up(signed(left, -1).union(signed(joined, 1)), keys)

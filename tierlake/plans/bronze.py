@@ -79,7 +79,8 @@ def ingest_new_csv_files(lake: Lakehouse, table: Table, lines: DataFrame) -> Loa
     with layer_transaction(lake, S.BRONZE, f"Load new CSV files into {table.name}") as transaction:
         new = lines.join(transaction.read(loaded_files), "file_name", "left_anti")
         records, report = csv_lines.judge_files(new, fields)
-        loaded, refused, offered = transaction.append(table, records), refused_files(table), new.select("file_name").distinct()
+        loaded = transaction.append(table, records)
+        refused, offered = refused_files(table), new.select("file_name").distinct()
         transaction.append(loaded_files, offered.join(report, "file_name", "left_anti"))
         earlier = transaction.read(refused)
         current = earlier.join(offered, "file_name", "left_anti").unionByName(report)

@@ -32,17 +32,17 @@ def run_daily(
     lake: Lakehouse, orders: DataFrame, customers: DataFrame | None, run_time: datetime, audit: Audit | None = None
 ) -> list[StageResult]:
     """Load the deliveries that are new, and carry them through silver to gold. ``audit`` applies to the orders."""
-    stages = [
-        Stage(S.BRONZE, S.ORDERS_BRONZE.name, partial(deliveries.ingest_new, lake, S.DATED_ORDERS_BRONZE, orders, audit)),
-        *_order_stages(lake, silver.ORDERS_BY_MONTH, run_time),
-    ]
+    load_orders = partial(deliveries.ingest_new, lake, S.DATED_ORDERS_BRONZE, orders, audit)
+    stages = [Stage(S.BRONZE, S.ORDERS_BRONZE.name, load_orders)]
+    stages += _order_stages(lake, silver.ORDERS_BY_MONTH, run_time)
     if customers is not None:
-        steps = (
-            (S.BRONZE, S.CUSTOMERS_BRONZE, partial(deliveries.ingest_new, lake, S.DATED_CUSTOMERS_BRONZE, customers, None)),
-            (S.SILVER, S.CUSTOMERS_SILVER, partial(incremental.refresh_silver, lake, silver.CUSTOMERS, run_time)),
-            (S.GOLD, S.CUSTOMER_ANALYTICS, partial(incremental.refresh_customer_analytics, lake, run_time)),
-        )
-        stages += [Stage(branch, table.name, run) for branch, table, run in steps]
+        load_customers = partial(deliveries.ingest_new, lake, S.DATED_CUSTOMERS_BRONZE, customers, None)
+        refine_customers = partial(incremental.refresh_silver, lake, silver.CUSTOMERS, run_time)
+        stages += [
+            Stage(S.BRONZE, S.CUSTOMERS_BRONZE.name, load_customers),
+            Stage(S.SILVER, S.CUSTOMERS_SILVER.name, refine_customers),
+            _customer_analytics_stage(lake, run_time),
+        ]
     return run_stages(lake, stages, run_time)
 
 
@@ -71,7 +71,7 @@ def withdraw_orders(lake: Lakehouse, days: Collection[date], run_time: datetime)
         *_order_stages(lake, silver.ORDERS_BY_MONTH, run_time),
     ]
     if lake.has_table(S.CUSTOMER_ANALYTICS, S.GOLD):
-        stages.append(Stage(S.GOLD, S.CUSTOMER_ANALYTICS.name, partial(incremental.refresh_customer_analytics, lake, run_time)))
+        stages.append(_customer_analytics_stage(lake, run_time))
     run_stages(lake, stages, run_time)
     after = lake.catalog.resolve(S.SILVER).commit_id
     changes = incremental.changes_between(lake, S.ORDERS_SILVER, before, after, list(S.ORDER_VALUES))
@@ -96,3 +96,7 @@ def _order_stages(lake: Lakehouse, refinement: silver.Refinement, run_time: date
         Stage(S.SILVER, S.ORDERS_SILVER.name, partial(incremental.refresh_silver, lake, refinement, run_time)),
         Stage(S.GOLD, S.ORDER_ANALYTICS.name, partial(incremental.refresh_order_analytics, lake, run_time)),
     ]
+
+
+def _customer_analytics_stage(lake: Lakehouse, run_time: datetime) -> Stage:
+    return Stage(S.GOLD, S.CUSTOMER_ANALYTICS.name, partial(incremental.refresh_customer_analytics, lake, run_time))

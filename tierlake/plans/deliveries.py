@@ -43,7 +43,9 @@ class Audit(NamedTuple):
 
 
 def ledger_table(table: Table) -> Table:
-    return Table.declare(f"{table.name}_deliveries", {DAY: S.DAY, FILE_NAME: S.TEXT, FILE_STAMP: S.TEXT}, optional=[DAY])
+    return Table.declare(
+        f"{table.name}_deliveries", {DAY: S.DAY, FILE_NAME: S.TEXT, FILE_STAMP: S.TEXT}, optional=[DAY]
+    )
 
 
 def refused_table(table: Table) -> Table:
@@ -61,15 +63,14 @@ def ingest_new(
     and a refused delivery is kept aside without stopping the others.
     """
     with layer_transaction(lake, S.BRONZE, f"Load new deliveries into {table.name}") as transaction:
-        stored = transaction.tables[table.name].table if table.name in transaction.tables else table
-        ledger = ledger_table(table)
+        # A table that was created without the day of delivery keeps its columns.
+        stored = transaction.version(table.name if table.name in transaction.tables else table).table
         known = _known_deliveries(transaction, table, stored)
         if FILE_NAME not in feed.columns:
             feed = feed.withColumn(FILE_NAME, F.lit(_UNKNOWN))
         offered = _offered(feed, table)
         fresh = materialize(offered.join(known, _same(offered, known, DAY, FILE_NAME, FILE_STAMP), "left_anti"))
         days = _days(fresh)
-        transaction.version(stored)
         if not days:
             return LoadCounts(0, 0)
 
@@ -77,17 +78,16 @@ def ingest_new(
         if audit:
             rows = _refuse_failing(transaction, table, stored, rows, audit, _days(known.where(_is_on(days))))
         counts = load(transaction, stored, rows, context=[] if DAY in stored.columns else [DAY])
-        transaction.replace(ledger, known.unionByName(fresh).hint("rebalance"))
+        transaction.replace(ledger_table(table), known.unionByName(fresh).hint("rebalance"))
         for name, value in {"listed": transaction.version(stored).digest, **(marks or {})}.items():
             transaction.mark(stored, name, value)
     log.info("%s: appended %d rows of %d deliveries", table.name, counts.loaded, len(days))
     return counts
 
 
-def verdicts(lake: Lakehouse, table: Table, audit: Audit, ref: str | int = S.BRONZE) -> DataFrame:
+def verdicts(lake: Lakehouse, table: Table, audit: Audit) -> DataFrame:
     """Per audited delivery: whether it was ``refused``, and whether any count ``degraded`` since the one before."""
-    lake.create_branch(S.BRONZE)
-    history = lake.read(QUALITY_HISTORY, ref) if lake.has_table(QUALITY_HISTORY, ref) else lake.store.read_parts(QUALITY_HISTORY, ())
+    history = lake.read_or_empty(QUALITY_HISTORY, S.BRONZE)
     return with_trend(history.where(F.col("table_name") == table.name)).groupBy(DAY).agg(
         F.bool_or(_is_vital_failure(audit)).alias("refused"), F.bool_or("degraded").alias("degraded")
     )
@@ -111,25 +111,28 @@ def _known_deliveries(transaction: Transaction, table: Table, stored: Table) ->
     if DAY not in stored.columns or not version.parts or version.marks.get("listed") == version.digest:
         return known
     unlisted = _received(transaction, table).select(DAY).distinct().join(known, DAY, "left_anti")
-    return known.unionByName(materialize(unlisted.withColumns({FILE_NAME: F.lit(_UNKNOWN), FILE_STAMP: F.lit(_UNKNOWN)})))
+    return known.unionByName(
+        materialize(unlisted.withColumns({FILE_NAME: F.lit(_UNKNOWN), FILE_STAMP: F.lit(_UNKNOWN)}))
+    )
 
 
 def _offered(feed: DataFrame, table: Table) -> DataFrame:
     """Each file and day of ``feed``. Rows without a file are stamped by their content."""
-    content = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")))
     if FILE_STAMP in feed.columns:
         return feed.select(DAY, FILE_NAME, FILE_STAMP).distinct()
+    content = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")))
     return feed.groupBy(DAY, FILE_NAME).agg(content.alias(FILE_STAMP))
 
 
 def _unseen_rows(
     transaction: Transaction, table: Table, stored: Table, feed: DataFrame, fresh: DataFrame, known: DataFrame
 ) -> DataFrame:
+    """The rows of the ``fresh`` files and days, less any that a day's earlier load may have brought."""
     if not transaction.version(ledger_table(table)).parts and not transaction.version(stored).parts:
         return feed.select(*table.columns)
     old, new = known.alias("old"), fresh.alias("new")
-    may_overlap = F.expr(f"old.{DAY} <=> new.{DAY} AND (old.{FILE_NAME} IN (new.{FILE_NAME}, '') OR new.{FILE_NAME} = '')")
-    doubtful = _days(new.join(old, may_overlap, "left_semi"))
+    same_file = f"old.{FILE_NAME} IN (new.{FILE_NAME}, '{_UNKNOWN}') OR new.{FILE_NAME} = '{_UNKNOWN}'"
+    doubtful = _days(new.join(old, F.expr(f"old.{DAY} <=> new.{DAY} AND ({same_file})"), "left_semi"))
     arrived = feed.where(~_is_on(doubtful)).join(fresh, _same(feed, fresh, DAY, FILE_NAME), "left_semi")
     if not doubtful:
         return arrived.select(*table.columns)
@@ -155,7 +158,9 @@ def _refuse_failing(
 def _received(transaction: Transaction, table: Table) -> DataFrame:
     """All rows that were offered and not withdrawn, whether kept, rejected or refused."""
     names = (table.name, rejects_name(table), refused_table(table).name)
-    return reduce(DataFrame.union, (transaction.read(n).select(*table.columns) for n in names if n in transaction.tables))
+    return reduce(
+        DataFrame.union, (transaction.read(n).select(*table.columns) for n in names if n in transaction.tables)
+    )
 
 
 def _is_vital_failure(audit: Audit) -> Column:

@@ -53,7 +53,8 @@ def refresh_silver(lake: Lakehouse, refinement: silver.Refinement, run_time: dat
     lake.create_branch(S.SILVER)
     source = pin(lake, refinement.bronze, S.BRONZE)
     new = backlog(lake, newest, S.SILVER, source)
-    is_in_step = lake.has_table(table, S.SILVER) and lake.marks(newest, S.SILVER).get("silver") == lake.version(table, S.SILVER).digest
+    last_written = lake.marks(newest, S.SILVER).get("silver")
+    is_in_step = lake.has_table(table, S.SILVER) and lake.version(table, S.SILVER).digest == last_written
     if is_in_step and new.is_empty:
         return
     with lake.transaction(S.SILVER, f"Merge new rows into {table.name}") as transaction:
@@ -129,7 +130,10 @@ def changes_between(lake: Lakehouse, table: Table, old_id: int, new_id: int, val
     return changed_rows(align(table.key, values, old=old, new=new), table.key, values)
 
 
-def _merge_arrivals(transaction: Transaction, refinement: silver.Refinement, arrived: DataFrame, run_time: datetime) -> None:
+def _merge_arrivals(
+    transaction: Transaction, refinement: silver.Refinement, arrived: DataFrame, run_time: datetime
+) -> None:
+    """Let the ``arrived`` rows compete with the newest stored ones, and store the keys whose winner changes."""
     newest, key, columns = newest_table(refinement), list(refinement.silver.key), refinement.bronze.columns
     with materialized(transaction.rows_with_keys(newest, arrived.select(*key))) as stored:
         winners = refinement.newest(arrived.select(*columns).union(stored.select(*columns)))

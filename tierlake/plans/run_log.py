@@ -82,7 +82,8 @@ def run_history(lake: Lakehouse) -> DataFrame:
         commit_ids = [commit_id for stage in own for commit_id in (stage.commit_before, stage.commit_after)]
         counts = _count_steps(lake, lake.version(name, commit_ids[-1]).table, commit_ids, own[-1].branch == S.SILVER)
         runs = [(step, own[step // 2].run_no if step % 2 else None) for step in range(len(commit_ids))]
-        steps = local_frame(lake.spark, runs, "step int, run_no int").join(counts, "step", "left").fillna(0, counts.columns)
+        steps = local_frame(lake.spark, runs, "step int, run_no int").join(counts, "step", "left")
+        steps = steps.fillna(0, counts.columns)
         size = F.sum(F.col("inserted") - F.col("deleted")).over(Window.partitionBy("table_name").orderBy("step"))
         updated = F.when(F.lit(own[-1].branch == S.SILVER), F.col("updated"))
         sized = steps.withColumn("table_name", F.lit(name)).withColumns({"row_count": size, "updated": updated})
@@ -92,8 +93,7 @@ def run_history(lake: Lakehouse) -> DataFrame:
 
 def blame_runs(lake: Lakehouse, table: str, branch: str, key: Sequence[str] = ()) -> DataFrame:
     """``blame`` with ``first_run_no`` and ``last_run_no``, which are null for commits that no logged run made."""
-    stages = lake.read(RUN_LOG, RUNS) if RUNS in lake.catalog.refs() else lake.store.read_parts(RUN_LOG, ())
-    commits = stages.where("commit_after <> commit_before").select("commit_after", "run_no")
+    commits = lake.read_or_empty(RUN_LOG, RUNS).where("commit_after <> commit_before").select("commit_after", "run_no")
     blamed = blame(lake, table, branch, key)
     for end in ("first", "last"):
         blamed = blamed.join(commits.toDF(f"{end}_commit_id", f"{end}_run_no"), f"{end}_commit_id", "left")
@@ -105,7 +105,9 @@ def _count_steps(lake: Lakehouse, table: Table, commit_ids: Sequence[int], with_
         values = [name for name in table.values if with_updates and name not in STAMPS]
         kinds = {"inserted": "insert", "updated": "update", "deleted": "delete"}
         changes = row_changes(lake, table, commit_ids, table.key, values)
-        return changes.groupBy("step").agg(*(F.count_if(F.col("change") == kind).alias(out) for out, kind in kinds.items()))
+        return changes.groupBy("step").agg(
+            *(F.count_if(F.col("change") == kind).alias(out) for out, kind in kinds.items())
+        )
     gained, none = F.sum("sign"), F.lit(0).cast("bigint")
     return moved_rows(lake, table, commit_ids).groupBy("step").agg(
         F.greatest(gained, none).alias("inserted"), none.alias("updated"), F.greatest(-gained, none).alias("deleted")

@@ -40,7 +40,9 @@ def medallion_audited_daily_run(
     return report.select(day, "run_no", "refused", "degraded", bronze_rows, "gold_orders", "gold_revenue")
 
 
-def medallion_delivery_withdrawal(spark: SparkSession, data_dir: str, days: Sequence[date] = BAD_DELIVERIES) -> DataFrame:
+def medallion_delivery_withdrawal(
+    spark: SparkSession, data_dir: str, days: Sequence[date] = BAD_DELIVERIES
+) -> DataFrame:
     """The silver orders that change when some deliveries are withdrawn after all were loaded."""
     lake = Lakehouse.temporary(spark)
     daily.run_daily(lake, read_feed(spark, data_dir, ORDER_FEED), None, RUN_TIME)

@@ -63,4 +63,6 @@ def read_source(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A daily feed, with the ``FILE_NAME`` and ``FILE_STAMP`` of each row."""
     stamp = "concat_ws(':', _metadata.file_size, unix_millis(_metadata.file_modification_time))"
-    return read_source(spark, folder, table).selectExpr("*", f"_metadata.file_path AS {FILE_NAME}", f"{stamp} AS {FILE_STAMP}")
+    return read_source(spark, folder, table).selectExpr(
+        "*", f"_metadata.file_path AS {FILE_NAME}", f"{stamp} AS {FILE_STAMP}"
+    )

@@ -47,7 +47,9 @@ def validation_job(
             F.min(F.struct("piece", "position")).alias("first"), F.max("piece").alias("piece")
         )
         won = state.where("first.piece = piece AND first.position IS NOT NULL")
-        pieces = pieces.unionByName(won.select("_key_no", F.col("first.position").alias(position)), allowMissingColumns=True)
+        pieces = pieces.unionByName(
+            won.select("_key_no", F.col("first.position").alias(position)), allowMissingColumns=True
+        )
 
     def write(transaction: Transaction, piece: DataFrame) -> None:
         with materialized(piece) as arrived:
@@ -64,8 +66,12 @@ def _claims(rows: DataFrame, spec: Spec, position: Column) -> DataFrame:
     keys = []
     for names, *_ in unique_keys(spec):
         parts = key_parts(spec, names)
-        keys.append(F.when(all_of(part.isNotNull() for part in parts), F.array(*(part.cast("string") for part in parts))))
-    claims = rows.select(F.posexplode(F.array(*keys)).alias("_key_no", "key"), position.cast("bigint").alias("position"))
+        keys.append(
+            F.when(all_of(part.isNotNull() for part in parts), F.array(*(part.cast("string") for part in parts)))
+        )
+    claims = rows.select(
+        F.posexplode(F.array(*keys)).alias("_key_no", "key"), position.cast("bigint").alias("position")
+    )
     return claims.where("key IS NOT NULL")
 
 

@@ -33,7 +33,9 @@ def moved_rows(lake: Lakehouse, table: Table, commit_ids: Sequence[int]) -> Data
     The sign is 1 where the commit has the row's part and the one before it does not, and -1 the
     other way round. Each part is scanned once, however many commits there are.
     """
-    versions = [lake.catalog.resolve(commit_id).tables.get(table.name) or TableVersion(table) for commit_id in commit_ids]
+    versions = [
+        lake.catalog.resolve(commit_id).tables.get(table.name) or TableVersion(table) for commit_id in commit_ids
+    ]
     moves = [
         (part, step, sign)
         for step, (old, new) in enumerate(pairwise([TableVersion(table), *versions]))
@@ -46,7 +48,9 @@ def moved_rows(lake: Lakehouse, table: Table, commit_ids: Sequence[int]) -> Data
     return rows.join(steps, part_label_of_file() == F.col("_part")).select(*map(named, table.columns), "step", "sign")
 
 
-def row_changes(lake: Lakehouse, table: Table, commit_ids: Sequence[int], key: Sequence[str], values: Sequence[str]) -> DataFrame:
+def row_changes(
+    lake: Lakehouse, table: Table, commit_ids: Sequence[int], key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
     """Per ``step`` and unique ``key``: the ``change``, which is ``insert``, ``delete`` or ``update`` of ``values``."""
     row = F.struct(*map(named, values), F.lit(True).alias("_present"))
     sides = (F.max(F.when(F.col("sign") == sign, row)).alias(side) for side, sign in (("old", -1), ("new", 1)))
@@ -79,6 +83,9 @@ def blame(
         F.max_by("change", "step").alias("last_change"),
     )
     listed = [(step, commit.commit_id, commit.committed_at, commit.author) for step, commit in enumerate(commits)]
-    lasts = local_frame(lake.spark, listed, "step int, last_commit_id bigint, committed_at timestamp_ntz, author string")
+    lasts = local_frame(
+        lake.spark, listed, "step int, last_commit_id bigint, committed_at timestamp_ntz, author string"
+    )
     firsts = local_frame(lake.spark, (commit[:2] for commit in listed), "first_step int, first_commit_id bigint")
-    return keys.where("last_change <> 'delete'").join(firsts, "first_step").join(lasts, "step").drop("step", "first_step")
+    present = keys.where("last_change <> 'delete'")
+    return present.join(firsts, "first_step").join(lasts, "step").drop("step", "first_step")

@@ -96,6 +96,11 @@ class Lakehouse:
         rows = rows.where(where) if where else rows
         return rows.select(*map(named, columns)) if columns else rows
 
+    def read_or_empty(self, table: Table, branch: str) -> DataFrame:
+        """A table that the first job to need it creates; until then, neither it nor its branch need exist."""
+        exists = branch in self.catalog.refs() and self.has_table(table, branch)
+        return self.read(table, branch) if exists else self.store.read_parts(table, ())
+
     @contextmanager
     def transaction(self, branch: str, message: str, merged_id: int | None = None) -> Iterator[Transaction]:
         """Commit all writes of the ``with`` block at once, or none if it raises.

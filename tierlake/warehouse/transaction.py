@@ -133,10 +133,13 @@ class Transaction:
             raise RefusedChangeError(f"{layout.name} has no key to upsert by")
         layout.check(rows.schema, allow_extra=True)
         flags = {"_deleted": deleted, "_is_new": is_new}
-        flagged = rows.withColumns({name: F.lit(False) if c is None else c.eqNullSafe(True) for name, c in flags.items()})
+        flagged = rows.withColumns(
+            {name: F.lit(False) if c is None else c.eqNullSafe(True) for name, c in flags.items()}
+        )
         with materialized(flagged) as changes:
             count, n_known = changes.agg(F.count("*"), F.count_if(~F.col("_is_new"))).first()
-            known, written = changes.where("NOT _is_new"), changes.where("NOT _deleted").select(*map(named, layout.columns))
+            known = changes.where("NOT _is_new")
+            written = changes.where("NOT _deleted").select(*map(named, layout.columns))
             if n_known and (affected := self._parts_with_keys(version, known, stored_in and stored_in(known))):
                 others = self._store.read_parts(layout, affected).join(known, list(layout.key), "left_anti")
                 written = written.unionByName(others)
