@@ -4,6 +4,7 @@ Documents are summed per *pattern*, the set of sources they belong to. A min-cos
 each pattern's words to the quotas of its sources, with each further pass over a pattern costing
 more than the last, so that repetition is as low and as even as the quotas allow. Finally each
 pattern's documents are lined up in a seeded order, once per pass, and the line is cut at the flows.
+The gap that whole documents leave at the last cut is filled with smaller ones from just behind it.
 
 Only one row per pattern leaves the executors.
 """
@@ -32,6 +33,11 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # The cost of repetition rises this many times per pass over a pattern.
 _COST_STEPS_PER_PASS = 16
 
+# Documents that fill the last gap come from this far behind it, in lengths of the pattern's longest.
+_FILLER_REACH = 4
+
+_LINES = "pattern string, pattern_size bigint, longest bigint, sources array<string>, cuts array<bigint>"
+
 
 class Mix(NamedTuple):
     """``documents``: ``doc_id``, ``sources``, ``size``, ``copies``, and ``credited``, the source of each copy.
@@ -79,8 +85,8 @@ def plan_mix(
             word_count(F.col("text").cast("string")).alias("size"),
         )
     )
-    totals = sorted(sized.groupBy("pattern").agg(F.sum("size"), F.count("*")).collect())
-    supply = {tuple(json.loads(key)): size for key, size, _ in totals}
+    totals = sorted(sized.groupBy("pattern").agg(F.sum("size"), F.count("*"), F.max("size")).collect())
+    supply = {tuple(json.loads(key)): size for key, size, _, _ in totals}
     sizes = _source_sizes(supply)
     wanted = weights(list(sizes)) if callable(weights) else weights
     targets = share_budget(Fraction(budget) * sum(supply.values()), wanted, sizes, max_passes)
@@ -92,14 +98,15 @@ def plan_mix(
             routed[source] += words
     report = [(source, size, float(targets[source]), routed[source]) for source, size in sizes.items()]
     cuts = [
-        (key, size, list(members), list(accumulate(flows[members][source] for source in members)))
-        for (key, size, _), members in zip(totals, supply)
+        (key, size, longest, list(members), list(accumulate(flows[members][source] for source in members)))
+        for (key, size, _, longest), members in zip(totals, supply)
     ]
-    lines = local_frame(spark, cuts, "pattern string, pattern_size bigint, sources array<string>, cuts array<bigint>")
+    lines = broadcast_if_small(local_frame(spark, cuts, _LINES), len(cuts))
     order = [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), F.col("size")]
     lined_up = with_running_total(sized, sum(row[2] for row in totals), "pattern", order, F.col("size"), "before")
+    lined_up = materialize(lined_up).join(lines, "pattern")
     return Mix(
-        _cut_lines(lined_up.join(broadcast_if_small(lines, len(cuts)), "pattern"), max_passes),
+        _cut_lines(lined_up.join(broadcast_if_small(_fillers(lined_up), len(cuts)), "pattern", "left"), max_passes),
         local_frame(spark, report, "source string, source_size bigint, target double, routed bigint"),
     )
 
@@ -198,10 +205,42 @@ def _source_sizes(supply: Mapping[Pattern, int]) -> dict[Source, int]:
     return {source: sizes[source] for source in sorted(sizes, key=lambda source: (source is None, source or ""))}
 
 
+def _fillers(lined_up: DataFrame) -> DataFrame:
+    """Per pattern, the places of the documents that make up what its last pass lacks.
+
+    These are the next ones in line that still fit, or else the one on the cut, if that comes nearer.
+    """
+    cut, before, size = F.array_max("cuts") % F.greatest("pattern_size", F.lit(1)), F.col("before"), F.col("size")
+    near = lined_up.where((size > 0) & (before + size > cut) & (before < cut + _FILLER_REACH * F.col("longest")))
+    waiting = near.groupBy("pattern").agg(
+        F.sort_array(F.collect_list(F.struct("before", "size"))).alias("next"), F.max(cut - before).alias("gap")
+    )
+
+    def take_if_it_fits(filled: Column, doc: Column) -> Column:
+        places = F.array_append(filled["places"], doc["before"])
+        taken = F.struct((filled["gap"] - doc["size"]).alias("gap"), places.alias("places"))
+        return F.when(doc["size"] <= filled["gap"], taken).otherwise(filled)
+
+    def nearer(filled: Column) -> Column:
+        on_cut = F.col("next")[0]
+        return F.when(
+            on_cut["size"] - F.col("gap") < filled["gap"], F.array(on_cut["before"])
+        ).otherwise(filled["places"])
+
+    unfilled = F.struct("gap", F.array().cast("array<bigint>").alias("places"))
+    return waiting.select("pattern", F.aggregate("next", unfilled, take_if_it_fits, nearer).alias("fillers"))
+
+
 def _cut_lines(lined_up: DataFrame, max_passes: int) -> DataFrame:
     """Credit each pass over a document to the source whose stretch of the line holds its middle."""
-    passes = F.sequence(F.lit(0), F.lit(max_passes - 1))
-    middles = F.transform(passes, lambda done: done * F.col("pattern_size") + F.col("before") + F.expr("size div 2"))
-    taken = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.array_max("cuts")))
-    credited = F.transform(taken, lambda middle: F.get("sources", F.size(F.filter("cuts", lambda cut: cut <= middle))))
+    size, end = F.col("size"), F.array_max("cuts")
+    fills = F.coalesce(F.array_contains("fillers", F.col("before")), F.lit(False))
+    firsts = F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda done: done * F.col("pattern_size"))
+    taken = F.filter(
+        firsts, lambda first: (size > 0) & ((first + F.col("before") + size <= end) | (fills & (first < end)))
+    )
+    middles = F.transform(taken, lambda first: F.least(first + F.col("before") + F.expr("size div 2"), end - 1))
+    credited = F.transform(
+        middles, lambda middle: F.get("sources", F.size(F.filter("cuts", lambda cut: cut <= middle)))
+    )
     return lined_up.select("doc_id", "sources", "size", F.size(taken).alias("copies"), credited.alias("credited"))
