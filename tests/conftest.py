@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the slower, optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Checksum files would double the cost of their many small writes.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "tables"),

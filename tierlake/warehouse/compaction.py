@@ -49,6 +49,9 @@ def compact(
         binned = lake.store.read_parts(layout, parts, with_file=True).join(bins, FILE).drop(FILE)
         transaction.detach(name, parts)
         transaction.append(name, binned.repartitionById(bin_count, "_bin").drop("_bin"), rebalance=False)
+        # A job that noted the table's files to detect other writers need not take this for one.
+        for mark in (mark for mark, value in version.marks.items() if value == version.digest):
+            transaction.mark(name, mark, transaction.version(name).digest)
         return True
 
 
