@@ -17,7 +17,7 @@ one link per document.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
@@ -35,13 +35,16 @@ from pyspark.sql import functions as F
 from tierlake.llm.cluster import broadcast_if_small, id_and_text, ship_code, unused_name
 from tierlake.llm.words import Words, in_slices, offsets_of, ranges
 from tierlake.operators.components import collapse_to_stars
-from tierlake.operators.skew import hashed_lane, with_group_figures
 from tierlake.scratch import materialize, materialized
 
 TILE_DOCUMENTS = 256
 
 _NO_VALUE = np.iinfo(np.int64).max
 
+# Writes rows to scratch space that lasts until the groups are known. Joins with a written table
+# can be broadcast if it is small, and otherwise have their hot keys split by adaptive execution.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -111,34 +114,32 @@ def near_duplicate_groups(
     """
     ship_code(docs.sparkSession)
     docs = id_and_text(docs)
-    with materialized(_sketches(docs, similarity)) as sketches, ExitStack() as scratch:
+    with ExitStack() as scratch:
 
         def keep(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(materialized(rows))
 
+        sketches = keep(_sketches(docs, similarity))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        firsts = with_group_figures(linkable.select("doc_id", "digest"), ["digest"], _lane(), first=(F.min, _id()))
-        copies = keep(firsts.where("doc_id <> first"))
-        originals = linkable.join(_if_small(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
-        members = keep(_neighbourhoods(originals, tile_documents, keep))
+        copies = keep(_led_by_first(linkable.select("doc_id", "digest"), "digest", keep))
+        originals = linkable.join(_if_small(copies.drop("leader")), ["doc_id", "digest"], "left_anti")
+        members = _neighbourhoods(originals, tile_documents, keep)
 
-        wanted = keep(members.select(F.explode(F.array("leader", "doc_id")).alias("doc_id")).distinct())
+        wanted = members.select(F.explode(F.array("leader", "doc_id")).alias("doc_id"))
         found = docs.join(_if_small(wanted), "doc_id", "left_semi")
         texts = keep(found.groupBy("doc_id").agg(F.collect_set("text").alias("texts")))
         links = _link_tiles(_own_tiles(members), texts, similarity)
-        stars = collapse_to_stars(links.union(copies.select("doc_id", "first")))
+        stars = collapse_to_stars(links.union(copies.select("doc_id", "leader")))
 
         crowded = members.where("blocks > 1")
         if not crowded.isEmpty():
-            crowded = crowded.join(_loners(crowded, texts, similarity), "doc_id", "left_anti")
+            crowded = crowded.join(_if_small(keep(_loners(crowded, texts, similarity))), "doc_id", "left_anti")
             seats = _stray_tiles(keep(_with_component(crowded, stars)), tile_documents, keep)
-            late_links = keep(_link_tiles(seats, texts, similarity))
-            if not late_links.isEmpty():
-                stars = collapse_to_stars(stars.union(late_links))
+            stars = collapse_to_stars(stars.union(_link_tiles(seats, texts, similarity)))
 
         grouped = _with_component(sketches.select("doc_id", "n_shingles"), stars)
-        kept = _id().eqNullSafe(F.col("component"))
-        return materialize(grouped.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept.alias("kept")))
+        result = grouped.withColumn("kept", _id().eqNullSafe(F.col("component")))
+        return materialize(result.withColumnRenamed("component", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -165,10 +166,6 @@ def _id() -> Column:
     return F.col("doc_id")
 
 
-def _lane() -> Column:
-    return hashed_lane(_id())
-
-
 def _if_small(stored: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
@@ -195,7 +192,14 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>, needed int")
 
 
-def _neighbourhoods(sketches: DataFrame, tile_documents: int, keep) -> DataFrame:
+def _led_by_first(rows: DataFrame, key: str, keep: Keep) -> DataFrame:
+    """The rows whose ``key`` a smaller id has too, with the smallest such id as ``leader``."""
+    groups = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    leaders = keep(groups.where("leader < last").drop("last"))
+    return rows.join(_if_small(leaders), key).where("doc_id <> leader")
+
+
+def _neighbourhoods(sketches: DataFrame, tile_documents: int, keep: Keep) -> DataFrame:
     """Rows of ``leader``, ``doc_id``, ``block`` and ``blocks``. A linked pair has a neighbourhood in common.
 
     Two sketches that share ``needed`` values still share one when each loses its ``needed - 1`` commonest.
@@ -207,11 +211,10 @@ def _neighbourhoods(sketches: DataFrame, tile_documents: int, keep) -> DataFrame
     )
     rarest = F.slice("by_rarity", 1, F.greatest(F.size("by_rarity") - F.col("needed") + 1, F.lit(0)))
     lists = keep(ranked.select("doc_id", F.explode(rarest["value"]).alias("value")))
-    led = with_group_figures(lists, ["value"], _lane(), leader=(F.min, _id()))
-    members = keep(led.where("doc_id <> leader").select("leader", "doc_id").distinct())
-    sized = with_group_figures(members, ["leader"], _lane(), size=(F.sum, F.lit(1)))
-    blocks = F.ceil(F.col("size") / tile_documents)
-    return sized.select("leader", "doc_id", F.pmod(F.xxhash64("leader", "doc_id"), blocks).alias("block"), blocks.alias("blocks"))
+    members = keep(_led_by_first(lists, "value", keep).select("leader", "doc_id").distinct())
+    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / tile_documents).alias("blocks"))
+    divided = members.join(_if_small(keep(sizes.where("blocks > 1"))), "leader", "left").fillna(1, "blocks")
+    return divided.withColumn("block", F.pmod(F.xxhash64("leader", "doc_id"), "blocks"))
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
@@ -222,7 +225,7 @@ def _own_tiles(members: DataFrame) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    joined = rows.join(stars, _id() == F.col("node"), "left")
+    joined = rows.join(_if_small(stars), _id() == F.col("node"), "left")
     return joined.withColumn("component", F.coalesce("parent", "doc_id")).drop("node", "parent")
 
 
@@ -234,26 +237,26 @@ def _loners(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             sets = similarity.shingle_sets(batch["text"])
             sizes = np.array([len(shingles) for shingles in sets])
             spare = sizes - similarity.least_overlap(sizes)
-            columns = [np.repeat(batch["doc_id"].to_numpy(), sizes), np.repeat(spare, sizes), np.concatenate(sets)]
+            owners = np.repeat(np.arange(len(sets)), sizes)
+            columns = [batch["doc_id"].take(owners), spare[owners], np.concatenate(sets)]
             yield pa.record_batch(columns, ["doc_id", "spare", "shingle"])
 
-    own = texts.join(crowded, "doc_id", "left_semi")
-    shingles = own.select("doc_id", F.explode("texts").alias("text")).mapInArrow(
-        spread, "doc_id bigint, spare bigint, shingle bigint"
-    )
-    held = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "spare")))
-    unshared = held.where("holders = 1").groupBy("doc_id", "spare").count().where("count > spare")
-    return unshared.join(own.where(F.size("texts") == 1), "doc_id", "left_semi").select("doc_id")
+    own = texts.join(_if_small(crowded.select("doc_id")), "doc_id", "left_semi")
+    # An id with several texts is never called a loner, because only one of them might be.
+    listed = own.select(F.when(F.size("texts") == 1, _id()).alias("doc_id"), F.explode("texts").alias("text"))
+    shingles = listed.mapInArrow(spread, "doc_id bigint, spare bigint, shingle bigint")
+    held = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "spare")))
+    return held.where("n = 1").groupBy("doc_id", "spare").count().where("count > spare").select("doc_id")
 
 
-def _stray_tiles(members: DataFrame, tile_documents: int, keep) -> DataFrame:
+def _stray_tiles(members: DataFrame, tile_documents: int, keep: Keep) -> DataFrame:
     """Tiles in which those outside their neighbourhood's largest component, in turns, ask each of its blocks."""
     parts = members.groupBy("leader", "component").count()
     largest = parts.groupBy("leader").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"),
         F.ceil((F.sum("count") - F.max("count")) / tile_documents).alias("turns"),
     )
-    unsettled = members.join(keep(largest.where("turns > 0")), "leader")
+    unsettled = members.join(_if_small(keep(largest.where("turns > 0"))), "leader")
     hosts = unsettled.withColumns({"turn": F.explode(F.expr("sequence(0, turns - 1)")), "asks": F.lit(False)})
     strays = unsettled.where("component <> largest").withColumns(
         {
@@ -279,7 +282,8 @@ def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     tile = ("leader", "block", "turn")
     seated = seats.join(texts, "doc_id").select(*tile, "doc_id", "component", "asks", F.explode("texts").alias("text"))
-    return seated.repartition(*tile).sortWithinPartitions(*tile, "doc_id").mapInArrow(link, "node bigint, parent bigint")
+    by_tile = seated.repartition(*tile).sortWithinPartitions(*tile, "doc_id")
+    return by_tile.mapInArrow(link, "node bigint, parent bigint")
 
 
 def _as_links(pairs: Sequence[tuple[int, int]]) -> pa.RecordBatch:
@@ -291,7 +295,8 @@ def _seats(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
     for batch in in_slices(batches):
         rows = batch.drop_columns("text").to_pydict()
         tiles = zip(rows["leader"], rows["block"], rows["turn"])
-        yield from map(_Seat, tiles, rows["doc_id"], rows["component"], rows["asks"], similarity.shingle_sets(batch["text"]))
+        sets = similarity.shingle_sets(batch["text"])
+        yield from map(_Seat, tiles, rows["doc_id"], rows["component"], rows["asks"], sets)
 
 
 def _links_within(seats: Sequence[_Seat], similarity: Similarity) -> Iterator[tuple[int, int]]:
@@ -307,7 +312,8 @@ def _links_within(seats: Sequence[_Seat], similarity: Similarity) -> Iterator[tu
         if not (seat.asks and waiting[own]):
             continue
         waiting[own] = False
-        others = np.flatnonzero(waiting & (components != components[own]) & (sizes >= least[own]) & (sizes[own] >= least))
+        has_fitting_size = (sizes >= least[own]) & (sizes[own] >= least)
+        others = np.flatnonzero(waiting & (components != components[own]) & has_fitting_size)
         if len(others):
             others = others[_estimate_passes(seat.shingles[: similarity.k], sketches[others], similarity)]
         if not len(others):
