@@ -40,8 +40,8 @@ def test_the_state_is_carried_through_a_document_and_not_beyond():
     network, draw = random_network(), np.random.default_rng(1)
     texts = [np.append(draw.integers(1, UNITS, length), END) for length in (700, 0, 40, *[3] * 500)]
     together = network.log_probabilities(np.concatenate(texts), np.array([len(text) for text in texts]))
-    states, _ = network._run(np.roll(texts[0], 1)[:, None], np.zeros((4, 1)))
-    assert together[:701] == pytest.approx(network._predict(states[:, :, 0].T, texts[0])[0])
+    states = network._run(np.roll(texts[0], 1)[:, None], np.zeros((4, 1)))
+    assert together[:701] == pytest.approx(network._predict(states[:, :, 0], texts[0])[0])
     assert together[702:743] == pytest.approx(network.log_probabilities(texts[2], np.array([41])))
 
 
