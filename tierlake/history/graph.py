@@ -9,6 +9,7 @@ an unknown commit leads nowhere, and a chain ends before it would repeat a commi
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from functools import cached_property
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierlake.frames import local_frame
 from tierlake.functions.dates import time_literal
-from tierlake.scratch import materialize
+from tierlake.scratch import materialize, materialized
 
 # The most commits that are held in memory, and the most rows that a walk builds there.
 IN_MEMORY_LIMIT = 200_000
@@ -166,7 +167,7 @@ class CommitGraph:
             if links.isEmpty():
                 break
             strides.append(links)
-            links = _doubled(links)
+            links = materialize(_doubled(links))
         return strides
 
 
@@ -294,16 +295,22 @@ def _follow(links: DataFrame, heads: DataFrame) -> DataFrame:
     """Per ``head_id``, each ``node`` that it reaches along ``links`` and the fewest ``steps`` to it."""
     reached = heads.select("head_id", F.col("head_id").alias("node"), F.lit(0).alias("steps"))
     size_before, stride = reached.count(), 1
-    while True:
-        further = reached.join(links, "node").select("head_id", "next", F.col("steps") + stride)
-        reached = materialize(reached.union(further).groupBy("head_id", "node").agg(F.min("steps").alias("steps")))
-        size = reached.count()
-        if size == size_before:
-            return reached
-        size_before, links, stride = size, _doubled(links), stride * 2
+    # Each pass is released once the next has been written; only the result is kept.
+    with ExitStack() as earlier:
+        while True:
+            with ExitStack() as current:
+                further = reached.join(links, "node").select("head_id", "next", F.col("steps") + stride)
+                nearest = reached.union(further).groupBy("head_id", "node").agg(F.min("steps").alias("steps"))
+                reached = current.enter_context(materialized(nearest))
+                size = reached.count()
+                if size == size_before:
+                    return materialize(reached)
+                size_before, links, stride = size, current.enter_context(materialized(_doubled(links))), stride * 2
+                earlier.close()
+                earlier.push(current.pop_all())
 
 
 def _doubled(links: DataFrame) -> DataFrame:
     """Links that take two steps at once."""
     first, second = (links.select("node", "next").toDF(*ends) for ends in (("node", "via"), ("via", "next")))
-    return materialize(first.join(second, "via").select("node", "next"))
+    return first.join(second, "via").select("node", "next")
