@@ -20,8 +20,10 @@ UNITS = CLASSES * CLASS_UNITS
 
 # Gradients flow back through this many steps; the state itself is carried on.
 WINDOW = 32
-_STREAMS = 256
-_SCORED_AT_ONCE = 8192
+
+# Not powers of two, at which the rows of an array would compete for the same cache lines.
+_STREAMS = 250
+_SCORED_AT_ONCE = 4000
 
 
 class Network:
@@ -62,17 +64,17 @@ class Network:
         while width := np.count_nonzero(lengths > done):
             steps = np.arange(done, min(done + max(min(_SCORED_AT_ONCE // width, 8 * WINDOW), 1), lengths[0]))[:, None]
             places, is_real = firsts[:width] + steps, steps < lengths[:width]
-            states, _ = self._run(previous.take(places, mode="clip"), state[:, :width])
-            places = places[is_real]
-            found[places] = self._predict(states.transpose(1, 0, 2)[:, is_real], units[places])[0]
-            state, done = states[-1], done + len(steps)
+            states = self._run(previous.take(places, mode="clip"), state[:, :width])
+            wanted = units.take(places.ravel(), mode="clip")
+            found[places[is_real]] = self._predict(states.reshape(self.hidden, -1), wanted)[0][is_real.ravel()]
+            state, done = states[:, -1], done + len(steps)
         return found
 
     def gradient(self, previous: np.ndarray, units: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the mean loss over a window of steps by streams, and the state after it."""
         hidden, slopes = self.hidden, Network(self.hidden, np.zeros_like(self.weights))
-        states, steps = self._run(previous, state)
-        _, from_output = self._predict(states.transpose(1, 0, 2).reshape(hidden, -1), units.ravel(), slopes)
+        states = self._run(previous, state, steps := [])
+        _, from_output = self._predict(states.reshape(hidden, -1), units.ravel(), slopes)
         from_output = from_output.reshape(hidden, *units.shape)
         to_inputs = np.empty((3 * hidden, *units.shape), self.weights.dtype)
         carried = np.zeros_like(state)
@@ -88,21 +90,32 @@ class Network:
             to_recurrent = np.concatenate([to_gates, to_candidate * reset])
             slopes.recurrent += to_recurrent @ before.T
             carried = (carried - through_update + self.recurrent.T @ to_recurrent) * (previous[step] != END)
-        slopes.inputs[:] = [np.bincount(previous.ravel(), row.ravel(), UNITS) for row in to_inputs]
-        return slopes.weights / units.size, states[-1]
-
-    def _run(self, previous: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """The state after each step, and what the gradient needs of it. ``END`` clears a stream's state."""
-        hidden, states, steps = self.hidden, [], []
-        for units, goes_on in zip(previous, (previous != END).astype(state.dtype)):
-            before = state * goes_on
-            seen, recalled = self.inputs.take(units, axis=1), self.recurrent @ before
-            gates = np.tanh((seen[: 2 * hidden] + recalled[: 2 * hidden]) * 0.5) * 0.5 + 0.5
-            candidate = np.tanh(seen[2 * hidden :] + gates[hidden:] * recalled[2 * hidden :])
-            state = before + gates[:hidden] * (candidate - before)
-            states.append(state)
-            steps.append((before, gates, recalled[2 * hidden :], candidate))
-        return np.stack(states), steps
+        order = np.argsort(previous.ravel().astype(np.uint16), kind="stable")
+        seen, firsts = np.unique(previous.ravel()[order], return_index=True)
+        slopes.inputs[:, seen] = np.add.reduceat(_columns(to_inputs.reshape(3 * hidden, -1), order), firsts, axis=1)
+        return slopes.weights / units.size, states[:, -1]
+
+    def _run(self, previous: np.ndarray, state: np.ndarray, steps: list | None = None) -> np.ndarray:
+        """The states by feature, step and stream. ``END`` clears one. ``steps`` gets what the gradient needs."""
+        hidden = self.hidden
+        states = np.empty((hidden, *previous.shape), self.weights.dtype)
+        ends = previous == END
+        for step, (units, has_end) in enumerate(zip(previous, ends.any(axis=1))):
+            before = state * ~ends[step] if has_end else state
+            seen, recalled = _columns(self.inputs, units), self.recurrent @ before
+            gates, candidate = seen[: 2 * hidden], seen[2 * hidden :]
+            gates += recalled[: 2 * hidden]
+            # The logistic function, by way of the faster hyperbolic tangent.
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            candidate += gates[hidden:] * recalled[2 * hidden :]
+            np.tanh(candidate, out=candidate)
+            states[:, step] = state = before + gates[:hidden] * (candidate - before)
+            if steps is not None:
+                steps.append((before, gates, recalled[2 * hidden :], candidate))
+        return states
 
     def _predict(
         self, states: np.ndarray, units: np.ndarray, slopes: Network | None = None
@@ -112,7 +125,7 @@ class Network:
         restore = np.empty_like(order)
         restore[order] = tokens = np.arange(len(order))
         classes, members = np.divmod(units[order], CLASS_UNITS)
-        states = np.vstack([states.take(order, axis=1), np.ones(len(order), states.dtype)])
+        states = np.vstack([_columns(states, order), np.ones(len(order), states.dtype)])
         bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
         spans = [slice(first, end) for first, end in zip(bounds, bounds[1:])]
         of_class = _softmax(self.classes @ states)
@@ -128,7 +141,7 @@ class Network:
         for own, own_slopes, span in zip(self.members, slopes.members, spans):
             own_slopes[:] = of_member[:, span] @ states[:, span].T
             to_states[:, span] += own.T @ of_member[:, span]
-        return found, to_states[:-1].take(restore, axis=1)
+        return found, _columns(to_states[:-1], restore)
 
 
 class Trainer:
@@ -155,6 +168,11 @@ class Trainer:
             self.network.weights -= step * self._mean / (np.sqrt(self._square) + 1e-5)
 
 
+def _columns(array: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """``array[:, chosen]`` for valid indexes, without the cost of checking them."""
+    return array.take(chosen, axis=1, mode="wrap")
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     scores -= scores.max(axis=0)
     np.exp(scores, out=scores)
