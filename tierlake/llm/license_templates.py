@@ -15,13 +15,18 @@ NAMES = {
     "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication", "CC0"),
+    "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0 Public Domain Dedication"),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPL v3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL v3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "MPL 2.0"),
     "Unlicense": ("Unlicense",),
 }
@@ -53,12 +58,14 @@ NOTICES = {
         f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
         "or promote products derived from this software without specific prior written permission."
     ),
+    "GPL-1.0": _GNU.format("General Public License", 1),
     "GPL-2.0": _GNU.format("General Public License", 2),
     "GPL-3.0": _GNU.format("General Public License", 3),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU.format("Library General Public License", 2),
     "LGPL-2.1": _GNU.format("Lesser General Public License", 2.1),
     "LGPL-3.0": _GNU.format("Lesser General Public License", 3),
     "MIT": (

@@ -36,6 +36,7 @@ _CUES = (
     "released under",
     "creative commons",
     "cc by",
+    "cc0",
 )
 _FINDINGS = ("license", "score", "origin", "license_file")
 
@@ -48,7 +49,7 @@ def scan_licenses(
     ``origin`` is ``own`` for a notice anywhere in the text whose cosine with one of ``templates``
     reaches ``threshold``, ``inherited`` for that of ``license_file``, or null like the other three.
     Among several matches, a grant beats a bare reservation of rights, then the higher score wins,
-    then the later name.
+    then the later name. A licence without a template may be taken for its nearest relative.
 
     A null or empty text has no notice, and a null path no directory. Repeated rows and paths are
     judged one by one. An empty table stays empty. Other columns pass through, except those with
