@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Incremental and streaming jobs plan the same few dozen steps again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table by month has dozens of folders, and listing so few is quicker than a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
