@@ -58,11 +58,8 @@ def odd_rows():
 
 def documents(spark, rows, partitions=3):
     """A documents table of ``(doc_id, text)`` or ``(doc_id, text, source)`` rows, with clashing extra columns."""
-    full = [
-        (
-            row[0], row[1], None, row[2] if len(row) > 2 else "web", row[1] and len(row[1]) or 0, *CLASHING
-        ) for row in rows
-    ]
+    sourced = ((*row, "web")[:3] for row in rows)
+    full = [(doc_id, text, None, source, len(text or ""), *CLASHING) for doc_id, text, source in sourced]
     return frame(spark, full, COLUMNS, partitions)
 
 

@@ -29,7 +29,7 @@ TREE = [
     ("/a//lib/y/z.c", "", "LGPL-2.1", "inherited", "a/lib/COPYING.txt"),
     ("a/library/z.c", "", "MIT", "inherited", "a/LICENSE"),
     ("a/vendor/Licence.md", "Ask us first.", UNKNOWN, "own", None),
-    ("a/vendor/v.c", "The fishing licence of the old captain had expired.", UNKNOWN, "inherited", "a/vendor/Licence.md"),
+    ("a/vendor/v.c", "The fishing licence of the captain had expired.", UNKNOWN, "inherited", "a/vendor/Licence.md"),
     ("b/long.txt", f"{prose(2, 9000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own", None),
     ("b/gpl.txt", "This work is licensed under the GNU General Public License, version 3.", "GPL-3.0", "own", None),
     ("b/closed.txt", f"{prose(3, 30)}\nAll rights reserved.", PROPRIETARY, "own", None),

@@ -43,6 +43,14 @@ def test_counts_are_exact_in_one_projection(spark):
     assert not any(step in plan_of(judged) for step in ("Python", "Arrow", "Exchange", "Generate"))
 
 
+def test_the_text_is_counted_once_and_once_more_for_a_filter(spark, data_root):
+    def countings(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("[#*$%&|<>]")
+
+    verdicts = queries.rule_verdicts(spark, str(data_root / "sf0.001"))
+    assert (countings(verdicts), countings(verdicts.where("kept"))) == (1, 2)
+
+
 def test_each_kind_of_junk_fails_its_rule_and_prose_fails_none(spark):
     rows = [*((0, text, rule) for rule, text in JUNK.items()), (0, prose(4, 50), None), (0, None, "words")]
     for row in apply_quality_rules(documents(spark, rows)).collect():

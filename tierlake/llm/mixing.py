@@ -223,9 +223,8 @@ def _fillers(lined_up: DataFrame) -> DataFrame:
 
     def nearer(filled: Column) -> Column:
         on_cut = F.col("next")[0]
-        return F.when(
-            on_cut["size"] - F.col("gap") < filled["gap"], F.array(on_cut["before"])
-        ).otherwise(filled["places"])
+        overshoot = on_cut["size"] - F.col("gap")
+        return F.when(overshoot < filled["gap"], F.array(on_cut["before"])).otherwise(filled["places"])
 
     unfilled = F.struct("gap", F.array().cast("array<bigint>").alias("places"))
     return waiting.select("pattern", F.aggregate("next", unfilled, take_if_it_fits, nearer).alias("fillers"))

@@ -64,10 +64,15 @@ def apply_quality_rules(
     unknown = {rule.measure for rule in rules} - set(MEASURES)
     if unknown:
         raise ValueError(f"unknown measures {sorted(unknown)}; choose from {sorted(MEASURES)}")
-    verdicts = (F.when(_breaks(rule, F.col("counts")), rule.measure) for rule in rules)
-    failed = F.array_compact(F.array(*verdicts).cast("array<string>"))
-    counted = docs.withColumn("counts", text_counts(F.col("text"), stop_words))
-    return counted.withColumns({"failed_rules": failed, "kept": F.size(failed) == 0})
+
+    def judge(counts: Column) -> Column:
+        broken = F.array(*(F.when(_breaks(rule, counts), rule.measure) for rule in rules)).cast("array<string>")
+        return F.struct(counts.alias("counts"), F.filter(broken, lambda name: name.isNotNull()).alias("failed_rules"))
+
+    # One expression for all rules: a later filter on ``kept`` would otherwise count the text anew for each.
+    judged = docs.withColumn("counts", let(text_counts(F.col("text"), stop_words), judge))
+    counts, failed = F.col("counts")["counts"], F.col("counts")["failed_rules"]
+    return judged.withColumns({"counts": counts, "failed_rules": failed, "kept": F.size(failed) == 0})
 
 
 def text_counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
