@@ -31,11 +31,8 @@ def net_change(left: DataFrame, joined: DataFrame, keys: Sequence[str], amount:
     scaled = F.nanvl(value / _unit(band), F.lit(1.0)).cast("decimal(24,18)")
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(
-            *keys, band.cast("int").alias("band"), F.lit(sign).alias("row_count"), (
-                scaled if sign > 0 else -scaled
-            ).alias("band_sum")
-        )
+        values = (band.cast("int"), F.lit(sign), scaled if sign > 0 else -scaled)
+        return rows.select(*keys, *(value.alias(name) for value, name in zip(values, COLUMNS)))
 
     return add_up(signed(left, -1).union(signed(joined, 1)), keys)
 
