@@ -206,7 +206,7 @@ def _neighbourhoods(sketches: DataFrame, tile_documents: int, keep: Keep) -> Dat
     """
     holders = sketches.select("doc_id", "needed", F.explode("sketch").alias("value"))
     shared = keep(holders.groupBy("value").count().where("count > 1"))
-    ranked = holders.join(_if_small(shared), "value").groupBy("doc_id").agg(
+    ranked = holders.join(shared, "value").groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("count", "value"))).alias("by_rarity"), F.min("needed").alias("needed")
     )
     rarest = F.slice("by_rarity", 1, F.greatest(F.size("by_rarity") - F.col("needed") + 1, F.lit(0)))
