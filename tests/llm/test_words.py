@@ -4,13 +4,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import ODD_TEXTS, documents, plain_encoder, tokenizer_file, words_of
 from tests.support import rows_of
+from tierlake.llm import tokens
 from tierlake.llm import words as W
 from tierlake.llm.tokens import Encoding
 
-TEXTS = st.lists(st.none() | st.text("ab A's1.,# \n\t\x0b\x1c\x85\xa0é́中", max_size=60), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab A's1.,# \n\t\x0b\x1c\x85\xa0\u2003\u30000é́中", max_size=60), max_size=6)
 
 
 @settings(deadline=None)
@@ -52,3 +54,23 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, name):
         assert counts.tolist() == [len(plain(text)) for text in texts]
 
     agrees()
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_do_not_depend_on_neighbouring_texts_or_on_what_is_remembered(spark, monkeypatch, name):
+    monkeypatch.setattr(tokens, "_KNOWN_WORDS", 5)
+    encoding, plain = Encoding.load(spark, tokenizer_file(name), 7), plain_encoder(name, 7)
+    texts = ["skipped", "two  ", "spaces\n", "end", ".", "", None, " 0 a 0 b", "x" * 200, *ODD_TEXTS]
+    for _ in range(2):
+        ids, counts = encoding.encode(pa.array(texts, pa.string())[1:])
+        assert ids.tolist() == [token for text in texts[1:] for token in plain(text)]
+        assert counts.tolist() == [len(plain(text)) for text in texts[1:]]
+
+
+def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    tokenizer.save(path := str(tmp_path / "prefixed.json"))
+    ids, counts = Encoding.load(spark, path, 7).encode(pa.array(["One, two.\nThree", None]))
+    expected = tokenizer.encode("One, two.\nThree", add_special_tokens=False).ids
+    assert (ids.tolist(), counts.tolist()) == ([*expected, 7, 7], [len(expected) + 1, 1])

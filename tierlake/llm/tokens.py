@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
-from collections.abc import Callable
+import string
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +17,26 @@ from tokenizers import Tokenizer
 
 from tierlake.files import Folder
 from tierlake.llm.cluster import ship_code
+from tierlake.llm.words import offsets_of
 
 # A worker remembers at most this many words, or about 160 MB of them.
 _KNOWN_WORDS = 1_000_000
 _KNOWN_WORD_CHARS = 48
 
-_BEFORE_WORD = re.compile(r" (?=\S)")
-_WITHIN_WORD = re.compile(r"(?<=[A-Za-z])(?=[.,;:!?#*$%&])|(?<=[!-~])(?=\n\S)")
+# Kinds of bytes, as bits. No white space character begins with a _VISIBLE byte.
+_LETTER, _STOP, _PRINTABLE, _VISIBLE = 1, 2, 4, 8
+_KINDS = {
+    _LETTER: string.ascii_letters.encode(),
+    _STOP: b".,;:!?#*$%&",
+    _PRINTABLE: bytes(range(0x21, 0x7F)),
+    _VISIBLE: bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]),
+}
+_KIND_OF_BYTE = bytes(sum(kind for kind, members in _KINDS.items() if byte in members) for byte in range(256))
 
-# Shows whether a tokenizer looks across those cuts.
+# Stands between words that are encoded in one call. No word of letters has its id.
+_SEPARATOR = " 0"
+
+# Shows whether a tokenizer looks across the cuts between words.
 _PROBE = "It's 12 345 of.\nA e.g., x#y:\nb\nc the  New York\n\n   cafés, e ́ (A) 's ! ! 中 文\t\r\n   x "
 
 
@@ -59,70 +69,101 @@ class Encoding:
 
         A null text is empty. The names of special tokens are ordinary text.
         """
-        encoder = _encoder(self.definition.value, self.dtype.char)
-        end = np.array(self.end_id, self.dtype).tobytes()
-        encoded = [encoder.encode(text) + end for text in texts.fill_null("").to_numpy(zero_copy_only=False)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
-        return np.frombuffer(b"".join(encoded), self.dtype), counts
-
-
-class _LooseSpace(Exception):
-    """A space is followed by more white space, or ends the text."""
-
-
-class _Memo(dict):
-    """Remembers what ``compute`` gives for short texts. When full it forgets the later, rarer ones."""
-
-    def __init__(self, compute: Callable[[str], bytes], capacity: int):
-        super().__init__()
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, text: str) -> bytes:
-        ids = self._compute(text)
-        if len(self) >= self._capacity:
-            for _ in range(self._capacity // 4):
-                self.popitem()
-        if len(text) <= _KNOWN_WORD_CHARS:
-            self[text] = ids
-        return ids
+        ids, bounds = _encoder(self.definition.value, self.dtype).encode(texts)
+        return np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
 
 
 class _Encoder:
-    """Remembers the ids of each word with the space before it, which is several times faster.
+    """Encodes each distinct word once, with the space before it, which is several times faster.
 
     That is exact for byte-level tokenizers that cut the text there anyway, and before the
     punctuation that ends a word. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str, type_code: str):
+    def __init__(self, definition: str, dtype: np.dtype):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._type_code = type_code
-        self._words, self._parts = _Memo(self._word, _KNOWN_WORDS), _Memo(self._whole, _KNOWN_WORDS // 8)
-        self._goes_by_word = _is_byte_level(json.loads(definition)) and self._by_word(_PROBE) == self._whole(_PROBE)
+        self._dtype = dtype
+        self._known: dict[str, bytes] = {}
+        self._separator = self._whole(_SEPARATOR)
+        self._goes_by_word = (
+            _is_byte_level(json.loads(definition))
+            and len(self._separator) == 1
+            and np.array_equal(self._by_word(pa.array([_PROBE]))[0], self._whole(_PROBE))
+        )
 
-    def encode(self, text: str) -> bytes:
-        return self._by_word(text) if self._goes_by_word else self._whole(text)
-
-    def _by_word(self, text: str) -> bytes:
-        try:
-            return self._join(text.split(" "))
-        except _LooseSpace:
-            return self._join(_BEFORE_WORD.split(text))
-
-    def _join(self, words: list[str]) -> bytes:
-        return self._parts[words[0]] + b"".join(map(self._words.__getitem__, words[1:]))
-
-    def _word(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise _LooseSpace
-        first, *rest = (word,) if word.isalpha() else _WITHIN_WORD.split(word)
-        return self._words[first] + b"".join(map(self._parts.__getitem__, rest)) if rest else self._whole(" " + word)
-
-    def _whole(self, text: str) -> bytes:
-        return array(self._type_code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and where those of each text begin and the last end."""
+        texts = texts.fill_null("")
+        if self._goes_by_word:
+            return self._by_word(texts)
+        encoded = [self._whole(text) for text in texts.to_pylist()]
+        return np.concatenate([np.empty(0, self._dtype), *encoded]), offsets_of([len(ids) for ids in encoded])
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, firsts = _cut_into_words(texts)
+        distinct = words.dictionary_encode()
+        encoded = pa.array(self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        ids, offsets = _contents(encoded.take(distinct.indices))
+        return np.frombuffer(ids, self._dtype), offsets[firsts] // self._dtype.itemsize
+
+    def _look_up(self, words: np.ndarray) -> list[bytes]:
+        """The ids of each word. When the memory is full it forgets the later, rarer words."""
+        found = list(map(self._known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        while self._known and len(self._known) + len(missing) > _KNOWN_WORDS:
+            self._known.popitem()
+        learned = self._at_once([word for word in words[missing] if word[0] == " " and word[1:].isalpha()])
+        for place, word in zip(missing, words[missing]):
+            found[place] = learned.get(word) or self._whole(word).tobytes()
+            if len(word) <= _KNOWN_WORD_CHARS:
+                self._known[word] = found[place]
+        return found
+
+    def _at_once(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of letters, from one call. Nothing if the separators cannot be told from them."""
+        joined = self._tokenizer.encode_batch_fast([_SEPARATOR.join([*words, ""])], add_special_tokens=False)
+        ids = np.array(joined[0].ids, self._dtype)
+        is_separator = ids == self._separator
+        if is_separator.sum() != len(words):
+            return {}
+        ends = (np.flatnonzero(is_separator) - np.arange(len(words))) * self._dtype.itemsize
+        data = ids[~is_separator].tobytes()
+        return {word: data[first:end] for word, (first, end) in zip(words, pairwise([0, *ends.tolist()]))}
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._dtype)
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces that are never empty, and the number of pieces before each text and after the last.
+
+    A piece begins at the last space before a word, at punctuation after a letter, and at a line
+    feed between two words.
+    """
+    data, starts = _contents(texts.cast(pa.large_string()))
+    own = np.frombuffer(data, np.uint8)
+    kinds = np.frombuffer((b" " + data + b" ").translate(_KIND_OF_BYTE), np.uint8)
+    before, at, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    opens_word = (own == ord(" ")) | (own == ord("\n")) & (before & _PRINTABLE > 0)
+    cuts = np.append(opens_word & (after & _VISIBLE > 0) | (before & _LETTER > 0) & (at & _STOP > 0), False)
+    # The last byte of a text was judged by the first of the next.
+    cuts[starts - 1] = False
+    cuts[starts] = True
+    offsets = np.flatnonzero(cuts)
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return words, np.searchsorted(offsets, starts)
+
+
+def _contents(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of large strings or binaries without nulls, and the offsets of the values in them."""
+    if not len(values):
+        return b"", np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
 def _is_byte_level(definition: dict) -> bool:
@@ -134,5 +175,5 @@ def _is_byte_level(definition: dict) -> bool:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, type_code: str) -> _Encoder:
-    return _Encoder(definition, type_code)
+def _encoder(definition: str, dtype: np.dtype) -> _Encoder:
+    return _Encoder(definition, dtype)
