@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import math
-import weakref
-import zipfile
 from collections.abc import Sequence
-from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.files import Folder
 from tierlake.functions.columns import named
-from tierlake.scratch import scratch_folder
 
 # Up to this many rows of a few numbers each may be broadcast.
 BROADCAST_ROWS = 3_000_000
@@ -25,25 +19,6 @@ MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 32
 _ROWS_PER_LANE = 200_000
 
-_contexts_with_code: weakref.WeakSet = weakref.WeakSet()
-
-
-def ship_code(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    if spark.sparkContext in _contexts_with_code:
-        return
-    package = Path(__file__).resolve().parent.parent
-    if package.is_dir():
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as members:
-            for source in package.rglob("*.py"):
-                members.write(source, source.relative_to(package.parent))
-        folder = Folder(spark, scratch_folder(spark, "code"))
-        name = f"{package.name}-{folder.uri[-12:]}.zip"
-        folder.write_bytes(name, archive.getvalue())
-        spark.sparkContext.addPyFile(folder.path(name))
-    _contexts_with_code.add(spark.sparkContext)
-
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the two columns that operators read, so that no other can clash with their own."""

@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.cluster import id_and_text, ship_code
+from tierlake.llm.cluster import id_and_text
 from tierlake.llm.recurrent import END, UNITS, Network, Trainer
 from tierlake.llm.words import Words, in_slices, offsets_of
 from tierlake.scratch import materialize
+from tierlake.tasks import ship_code
 
 SMOOTHING = 0.1
 

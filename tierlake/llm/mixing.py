@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.frames import local_frame
-from tierlake.llm.cluster import broadcast_if_small, ship_code, unused_name, with_running_total
+from tierlake.llm.cluster import broadcast_if_small, unused_name, with_running_total
 from tierlake.llm.words import word_count
 from tierlake.scratch import materialize
+from tierlake.tasks import ship_code
 
 Source = str | None
 Pattern = tuple[Source, ...]

@@ -32,10 +32,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.cluster import broadcast_if_small, id_and_text, ship_code, unused_name
+from tierlake.llm.cluster import broadcast_if_small, id_and_text, unused_name
 from tierlake.llm.words import Words, in_slices, offsets_of, ranges
 from tierlake.operators.components import collapse_to_stars
 from tierlake.scratch import materialize, materialized
+from tierlake.tasks import ship_code
 
 TILE_DOCUMENTS = 256
 

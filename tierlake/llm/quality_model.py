@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.boosting import Forest, fit_forest
-from tierlake.llm.cluster import broadcast_if_small, id_and_text, ship_code
+from tierlake.llm.cluster import broadcast_if_small, id_and_text
 from tierlake.llm.words import STOP_WORDS, Words, in_slices, slice_bounds
+from tierlake.tasks import ship_code
 
 TRAINING_ROWS = 30_000
 THRESHOLD = 0.3

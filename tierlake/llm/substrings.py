@@ -32,8 +32,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierlake.functions.columns import named
-from tierlake.llm.cluster import corpus_size, ship_code, shuffle_partitions
+from tierlake.llm.cluster import corpus_size, shuffle_partitions
 from tierlake.llm.words import Words, offsets_of, ranges, runs_of, slice_bounds
+from tierlake.tasks import ship_code
 
 WINDOW = 35
 SHARD_BYTES = 2 << 20

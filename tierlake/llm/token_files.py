@@ -16,7 +16,6 @@ last sequence of a shard is padded. A folder holds, in the Arrow IPC file format
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import accumulate, groupby
@@ -25,16 +24,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.errors import TierlakeError
 from tierlake.files import Folder
 from tierlake.frames import local_frame
-from tierlake.llm.cluster import corpus_size, id_and_text, id_borders, id_range, ship_code, shuffle_partitions
+from tierlake.llm.cluster import corpus_size, id_and_text, id_borders, id_range, shuffle_partitions
 from tierlake.llm.tokens import Encoding
 from tierlake.llm.words import in_slices, offsets_of
+from tierlake.tasks import create_file, open_file, ship_code
 
 MANIFEST = "manifest.json"
 _TOKENS_PER_BATCH = 1 << 20
@@ -188,23 +187,11 @@ def _sequences(ids: np.ndarray, starts: np.ndarray, length: int) -> pa.RecordBat
     return pa.record_batch({name: pa.FixedSizeListArray.from_arrays(values, length) for name, values in padded.items()})
 
 
-def _storage(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(use_mmap=True), location.removeprefix("file:").replace("///", "/")
-    return fs.FileSystem.from_uri(location)
-
-
 def _open(location: str, name: str) -> pa.ipc.RecordBatchFileReader:
-    storage, folder = _storage(location)
-    return pa.ipc.open_file(storage.open_input_file(f"{folder}/{name}"))
+    return pa.ipc.open_file(open_file(f"{location}/{name}", mapped=True))
 
 
 @contextmanager
 def _create(location: str, name: str, schema: pa.Schema) -> Iterator[pa.ipc.RecordBatchFileWriter]:
-    """A file that appears whole or not at all. A repeated task writes the same bytes again."""
-    storage, folder = _storage(location)
-    storage.create_dir(folder)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with storage.open_output_stream(draft) as stream, pa.ipc.new_file(stream, schema) as writer:
+    with create_file(location, name) as stream, pa.ipc.new_file(stream, schema) as writer:
         yield writer
-    storage.move(draft, f"{folder}/{name}")

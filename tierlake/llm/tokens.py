@@ -16,8 +16,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tierlake.files import Folder
-from tierlake.llm.cluster import ship_code
 from tierlake.llm.words import offsets_of
+from tierlake.tasks import ship_code
 
 # A worker remembers at most this many words, or about 160 MB of them.
 _KNOWN_WORDS = 1_000_000
