@@ -27,7 +27,9 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4"))
 
 
-@pytest.mark.parametrize("name", ["repeated_passage_removal", "near_duplicate_components", "rule_verdicts"])
+@pytest.mark.parametrize(
+    "name", ["repeated_passage_removal", "near_duplicate_components", "rule_verdicts", "benchmark_matches"]
+)
 def test_matches_sql(spark, folder, name):
     assert_matches_sql(getattr(queries, name)(spark, folder), getattr(queries_sql, name.upper()), folder)
 

@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with ``documents.parquet`` and ``labels.parquet``.
+"""Ready-made jobs over a folder with ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``.
 
 Each takes ``(spark, data_dir)``, applies one operator to all documents, and reports per document
 what the operator did. Texts and token ids are reported as checksums, so that runs can be compared.
@@ -16,6 +16,7 @@ from tierlake.llm import (
     packing,
     quality_model,
     quality_rules,
+    search,
     substrings,
     token_files,
 )
@@ -121,3 +122,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, where a leak of the item would be found."""
+    index = search.build_index(read_documents(spark, data_dir))
+    return search.search(index, spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=20)

@@ -1,6 +1,7 @@
 """DuckDB statements for the queries whose result SQL can state. They compare every window and every pair."""
 
 from tierlake.llm.quality_rules import BULLETS, SYMBOLS
+from tierlake.llm.search import TERM
 from tierlake.llm.words import STOP_WORDS, WORD
 
 _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -81,3 +82,22 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed, failed_rules = '' AS kept, failed_rules
 FROM judged
 """
+
+BENCHMARK_MATCHES = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '{TERM}+')) AS term FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf)::BIGINT AS length FROM postings GROUP BY doc_id),
+corpus AS (SELECT count(*) AS n, sum(length)::BIGINT AS total FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, n),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(weight * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * length * n // total))))::BIGINT AS score
+    FROM (SELECT item_id, unnest(regexp_extract_all({_LOWERED}, '{TERM}+')) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id), corpus
+    GROUP BY item_id, doc_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
