@@ -77,5 +77,4 @@ def tokenizer_file(name):
 
 def plain_encoder(name, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]

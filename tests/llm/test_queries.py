@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -73,3 +74,13 @@ def test_each_source_comes_near_its_target(spark, folder, docs):
     assert sum(own[0].target for own in sources.values()) == pytest.approx(sum(row.size for row in rows))
     for own in sources.values():
         assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.02)
+
+    sizes = {source: sum(row.size for row in own) for source, own in sources.items()}
+    weights, full = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while True:
+        unit = (sum(sizes.values()) - sum(full.values())) / sum(w for name, w in weights.items() if name not in full)
+        targets = {name: full.get(name, weight * unit) for name, weight in weights.items()}
+        if not (over := {name: 3 * size for name, size in sizes.items() if targets[name] > 3 * size}):
+            break
+        full |= over
+    assert_same({(row.source, row.source_size, row.target) for row in rows}, [(n, sizes[n], targets[n]) for n in sizes])

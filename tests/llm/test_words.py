@@ -35,9 +35,9 @@ def test_equal_passages_hash_alike_wherever_they_stand():
 def test_spark_columns_agree_with_the_plain_definition(spark):
     docs = documents(spark, list(enumerate(ODD_TEXTS)))
     text = docs["text"]
-    found = docs.select("doc_id", W.words_of(text), W.single_spaced(text))
+    found = docs.select("doc_id", W.words_of(text), W.single_spaced(text), W.word_count(text))
     assert sorted(map(tuple, found.collect())) == [
-        (n, words_of(t), " ".join(words_of(t))) for n, t in enumerate(ODD_TEXTS)
+        (n, words_of(t), " ".join(words_of(t)), len(words_of(t))) for n, t in enumerate(ODD_TEXTS)
     ]
     assert rows_of(docs.where("text IS NULL").select(W.single_spaced(text))) == [("",)]
 
@@ -67,6 +67,14 @@ def test_ids_do_not_depend_on_neighbouring_texts_or_on_what_is_remembered(spark,
         assert counts.tolist() == [len(plain(text)) for text in texts[1:]]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_names_of_special_tokens_are_encoded_as_the_library_does(spark, name):
+    texts = ["a <|endoftext|> b", "x  <mask> y</s>", "plain, text", None, "<|ENDOFTEXT|>", "<s><|StartOfText|>."]
+    ids, counts = Encoding.load(spark, tokenizer_file(name), 7).encode(pa.array(texts))
+    expected = list(map(plain_encoder(name, 7), texts))
+    assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

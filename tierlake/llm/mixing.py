@@ -25,7 +25,6 @@ from tierlake.frames import local_frame
 from tierlake.llm.cluster import broadcast_if_small, unused_name, with_running_total
 from tierlake.llm.words import word_count
 from tierlake.scratch import materialize
-from tierlake.tasks import ship_code
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -72,11 +71,11 @@ def plan_mix(
     by at most one document per pattern. The same input and seed give the same mix.
 
     Null is a source like any other, and also that of a document without sources. A source without
-    a weight gets nothing. A null or empty text has size 0 and is not taken. Repeated rows and rows
-    without an id are documents of their own. An empty table gives an empty mix. Other columns are ignored.
+    a weight gets nothing. A null or empty text has size 0 and is not taken, and a very long one is never
+    cut. Repeated rows and rows without an id are documents of their own. An empty table gives an empty
+    mix. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_code(spark)
     named = (F.array("source") if sources is None else sources).cast("array<string>")
     pattern = F.when(F.size(named) > 0, F.array_sort(F.array_distinct(named))).otherwise(F.array(F.lit(None)))
     sized = materialize(

@@ -67,9 +67,9 @@ def remove_repeats(
     ``n_words``, ``n_removed`` and ``removed_spans`` (by word, from 0), replacing columns of those
     names; others pass through. ``shard_bytes`` and ``hot_seed`` shape the work, never the result.
 
-    A null text stays null and has no words. A text shorter than the window is never touched. Every
-    row is a document, whatever its id, so repeated rows are removed from each other. An empty table
-    stays empty.
+    A null text stays null and has no words. A text shorter than the window is never touched, and a very
+    long one is searched whole. Every row is a document, whatever its id, so repeated rows are removed
+    from each other. An empty table stays empty.
     """
     if window < 2:
         raise ValueError("a window has at least two words")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from dataclasses import dataclass
 from functools import lru_cache
@@ -11,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -67,7 +69,7 @@ class Encoding:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, each followed by the end id, and their number per text.
 
-        A null text is empty. The names of special tokens are ordinary text.
+        A null text is empty. The name of a special token gives its id, as it does in the library.
         """
         ids, bounds = _encoder(self.definition.value, self.dtype).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
@@ -77,14 +79,15 @@ class _Encoder:
     """Encodes each distinct word once, with the space before it, which is several times faster.
 
     That is exact for byte-level tokenizers that cut the text there anyway, and before the
-    punctuation that ends a word. Any other tokenizer is given whole texts.
+    punctuation that ends a word. Any other tokenizer is given whole texts, and so is any text
+    that may name a special token, since those take the white space around them.
     """
 
     def __init__(self, definition: str, dtype: np.dtype):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
+        self._special = "|".join(re.escape(token["content"]) for token in json.loads(definition)["added_tokens"])
         self._dtype = dtype
         self._known: dict[str, bytes] = {}
         self._separator = self._whole(_SEPARATOR)
@@ -97,10 +100,16 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and where those of each text begin and the last end."""
         texts = texts.fill_null("")
-        if self._goes_by_word:
-            return self._by_word(texts)
-        encoded = [self._whole(text) for text in texts.to_pylist()]
-        return np.concatenate([np.empty(0, self._dtype), *encoded]), offsets_of([len(ids) for ids in encoded])
+        goes_whole = np.full(len(texts), not self._goes_by_word)
+        if self._special:
+            goes_whole |= np.array(pc.match_substring_regex(texts, self._special, ignore_case=True), bool)
+        ids, bounds = self._by_word(pc.if_else(goes_whole, "", texts) if goes_whole.any() else texts)
+        if not goes_whole.any():
+            return ids, bounds
+        encoded, counts = [self._whole(text) for text in texts.filter(goes_whole).to_pylist()], np.diff(bounds)
+        counts[goes_whole] = list(map(len, encoded))
+        places = np.repeat(bounds[:-1][goes_whole], counts[goes_whole])
+        return np.insert(ids, places, np.concatenate(encoded)), offsets_of(counts)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, firsts = _cut_into_words(texts)

@@ -47,13 +47,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """The number of a text's words, without building them; 0 for null."""
-
-    def count(texts: pa.Array) -> pa.Array:
-        parts = [Words(texts[first:end]).counts for first, end in slice_bounds(texts)]
-        return pa.array(np.concatenate([np.empty(0, np.int64), *parts]))
-
-    return F.arrow_udf(count, "bigint")(text)
+    """The number of a text's words; 0 for null."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(f"{WORD}+")).cast("bigint")
 
 
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> list[tuple[int, int]]:
