@@ -24,6 +24,19 @@ def test_containment_between_very_unequal_texts(spark, fraction, tolerance):
     assert [row[0] for row in found] == pytest.approx(exact, abs=tolerance)
 
 
+def test_a_short_quote_is_contained_or_unknown_but_never_absent(spark):
+    book = prose(1, 2000)
+    quotes = frame(spark, [(" ".join(words_of(book)[at : at + 8]),) for at in range(0, 1600, 8)], "quote string")
+    shares = quotes.select(containment(fingerprint(F.col("quote")), fingerprint(F.lit(book))))
+    assert set(rows_of(shares)) == {(1.0,), (None,)}
+
+
+def test_groups_with_null_keys_null_fingerprints_and_a_clashing_name(spark):
+    rows = [(None, [1, 2]), (None, [2, 3]), ("a", None), ("a", []), ("b", [1]), ("b", [1])]
+    merged = merge_groups(frame(spark, rows, "hash string, fingerprint array<bigint>"), ["hash"])
+    assert set(rows_of(merged, "hash", "hash_")) == {(None, 1), (None, 2), (None, 3), ("b", 1)} and merged.count() == 4
+
+
 def test_merging_gives_the_fingerprint_of_all_shingles(spark):
     words = words_of(prose(1, 600))
     rows = [
@@ -41,7 +54,8 @@ def test_odd_rows_without_python_or_a_shuffle(spark):
     printed = with_fingerprint(documents(spark, odd_rows(), partitions=1))
     assert not any(step in plan_of(printed) for step in ("Python", "Arrow", "Exchange"))
     rows = printed.withColumn("itself", containment(F.col("fingerprint"), F.col("fingerprint"))).collect()
-    assert len(rows) == len(odd_rows()) and all(row.itself == 1 for row in rows)
+    assert len(rows) == len(odd_rows()) and all(row.itself == (1 if row.fingerprint else None) for row in rows)
+    rows = with_fingerprint(documents(spark, odd_rows()), fraction=1.0).collect()
     assert all(bool(row.fingerprint) == bool(words_of(row.text)) for row in rows)
     assert len({tuple(row.fingerprint) for row in rows}) == len({tuple(words_of(row.text)) for row in rows})
     assert with_fingerprint(documents(spark, [])).count() == 0

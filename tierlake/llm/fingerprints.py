@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import named
 from tierlake.llm.cluster import unused_name
 from tierlake.llm.words import let, words_of
 
@@ -27,9 +28,9 @@ _LARGEST_HASH = (1 << 63) - 1
 def fingerprint(text: Column, width: int = SHINGLE_WORDS, fraction: float = FRACTION) -> Column:
     """The ascending, distinct hashes of the lowercased text's shingles that lie in the lowest ``fraction``.
 
-    A text that has no such hash keeps its smallest, so that short texts can be told apart too.
     Fewer than ``width`` words are one shingle. A null text, or one without words, has an empty
-    fingerprint. Texts of any length are read whole.
+    fingerprint, and so may a short one; a ``fraction`` of 1 tells all texts apart. Texts of any
+    length are read whole.
     """
 
     def shingles(words: Column) -> Column:
@@ -37,26 +38,29 @@ def fingerprint(text: Column, width: int = SHINGLE_WORDS, fraction: float = FRAC
         hashes = F.transform(firsts, lambda first: F.shiftrightunsigned(F.xxhash64(F.slice(words, first, width)), 1))
         return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
 
-    return _retained(let(F.transform(words_of(F.lower(text)), lambda word: F.xxhash64(word)), shingles), fraction)
+    hashes = let(F.transform(words_of(F.lower(text)), lambda word: F.xxhash64(word)), shingles)
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= _threshold(fraction))))
 
 
 def with_fingerprint(docs: DataFrame, width: int = SHINGLE_WORDS, fraction: float = FRACTION) -> DataFrame:
-    """Add the column ``fingerprint``, or replace it. Other columns, repeated rows and null ids pass through."""
+    """Add the column ``fingerprint``, or replace it.
+
+    Other columns, repeated rows and null ids pass through. An empty table stays empty.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text").cast("string"), width, fraction))
 
 
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has, from their fingerprints.
 
-    An empty fingerprint is contained only in another empty one.
+    It is null where ``part`` is empty, which is no evidence either way.
     """
-    shared = F.size(F.array_intersect(part, whole))
-    return F.when(F.size(part) > 0, shared / F.size(part)).otherwise((F.size(whole) == 0).cast("double"))
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
-def merge(first: Column, second: Column, fraction: float = FRACTION) -> Column:
+def merge(first: Column, second: Column) -> Column:
     """The fingerprint of the shingles of both texts."""
-    return _retained(F.concat(first, second), fraction)
+    return F.sort_array(F.array_union(first, second))
 
 
 def as_text(hashes: Column) -> Column:
@@ -64,26 +68,16 @@ def as_text(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.hex(value)), " "))
 
 
-def merge_groups(docs: DataFrame, keys: Sequence[str], fraction: float = FRACTION) -> DataFrame:
-    """The merged ``fingerprint`` of each group, as one row per ``hash``: a group may be too large for an array."""
-    least = unused_name(docs, "least")
-    hashes = docs.select(*keys, F.explode("fingerprint").alias("hash"))
-    below = hashes.where(F.col("hash") <= _threshold(fraction)).distinct()
-    smallest = hashes.groupBy(*keys).agg(F.min("hash").alias(least)).where(F.col(least) > _threshold(fraction))
-    return below.union(smallest)
+def merge_groups(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merged ``fingerprint`` of each group, as one row per ``hash``: a group may be too large for an array.
+
+    Null is a key like any other. A group whose fingerprints are all null or empty has no rows. If a
+    key is called ``hash``, the new column gets an underscore.
+    """
+    return docs.select(*map(named, keys), F.explode("fingerprint").alias(unused_name(docs, "hash"))).distinct()
 
 
 def _threshold(fraction: float) -> int:
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must be above 0 and at most 1")
     return min(int(fraction * _LARGEST_HASH), _LARGEST_HASH)
-
-
-def _retained(hashes: Column, fraction: float) -> Column:
-    def lowest(values: Column) -> Column:
-        return let(
-            F.greatest(F.array_min(values), F.lit(_threshold(fraction))),
-            lambda limit: F.filter(values, lambda value: value <= limit),
-        )
-
-    return F.sort_array(F.array_distinct(let(hashes, lowest)))
