@@ -2,15 +2,17 @@
 
 import math
 from collections import Counter
+from string import printable
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, lowered, odd_rows, prose, words_of
 from tests.support import assert_same
 from tierlake.llm import queries
-from tierlake.llm.language_model import score_documents, train_language_model
+from tierlake.llm.language_model import score_documents, token_keys, train_language_model
 from tierlake.llm.recurrent import END, UNITS, Network, Trainer
 
 
@@ -81,6 +83,29 @@ def test_held_out_text_is_likelier_than_by_counts_alone(spark, data_root):
     assert gain > 0.1
 
 
+def test_the_model_does_not_depend_on_the_layout_of_its_input(spark):
+    rows = [*odd_rows(), *((number, prose(number, 300)) for number in range(100, 130))]
+    layouts = documents(spark, rows, 1), documents(spark, rows[::-1], 7)
+    first, second = (train_language_model(docs, slices=2, trainer_tokens=3000).network for docs in layouts)
+    assert np.array_equal(first.weights, second.weights)
+
+
+def test_the_probabilities_of_all_words_add_up_to_one(spark):
+    # More words than the network has units, so that most share one.
+    known = [f"{chr(97 + number % 26)}{chr(97 + number % 7)}{number}" for number in range(1500)]
+    model = train_language_model(documents(spark, [(0, " ".join(known + known[:900]))]), slices=1)
+    candidates = [f"{first}{second}?" for first in printable[:94] for second in printable[:94]]
+    unseen = dict(zip(token_keys(pa.array(candidates))[0][::2] & 255, candidates))
+    texts = ["", *known, *unseen.values()]
+    scores = [row.score for row in score_documents(documents(spark, enumerate(texts)), model).sort("doc_id").collect()]
+
+    # A text of one word is that word and then the end, whose probability is taken out again.
+    keys, lengths = token_keys(pa.array(texts[1:]))
+    ends = model.network.log_probabilities(model.vocabulary.units(keys), lengths)[1::2]
+    assert len(unseen) == 256
+    assert 10 ** scores[0] + (10 ** np.array(scores[1:]) / np.exp(ends)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).count() == 0

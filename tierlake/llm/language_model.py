@@ -6,8 +6,9 @@ first two bytes, and shares that unit's probability in proportion to its count.
 the corpus has a probability of its own, and the table of counts, which grows with the corpus,
 stays distributed.
 
-Training sees every training token. The corpus is cut into a few slices; for each, all tasks train
-a copy of the network on their part, and the copies are averaged.
+Training sees every training token. The documents are dealt by hash into a few slices, and within
+each slice to *trainers* that get a stated number of tokens. For one slice after the other, every
+trainer takes a copy of the network through its documents, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tierlake.llm.cluster import id_and_text
 from tierlake.llm.recurrent import END, UNITS, Network, Trainer
 from tierlake.llm.words import Words, in_slices, offsets_of
-from tierlake.scratch import materialize
+from tierlake.scratch import materialize, materialized
 from tierlake.tasks import ship_code
 
 SMOOTHING = 0.1
@@ -42,9 +43,8 @@ _PARTIAL_SCORES = (
     "rare array<struct<key: bigint, is_grouped: boolean>>"
 )
 
-# A small corpus is read several times, until the network has seen about this many tokens.
-_LEAST_TOKENS = 1_000_000
-_MOST_PASSES = 4
+# Weights are averaged as whole multiples of this, so that the order of the additions does not matter.
+_WEIGHT_STEP = 2.0**-50
 
 
 @dataclass(frozen=True)
@@ -75,15 +75,20 @@ def train_language_model(
     docs: DataFrame,
     hidden: int = 16,
     slices: int = 4,
+    passes: int = 1,
+    trainer_tokens: int = 750_000,
     rate: float = 0.02,
     seed: int = 0,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and train a network with ``hidden`` state features on all of them.
 
-    A null or empty text is one end token. Repeated rows count as often as they occur, and ids only
-    choose the slice. An empty table gives an untrained model that knows no word. The counts are
-    exact; the weights depend slightly on how the input is partitioned.
+    Every token is seen ``passes`` times, and the copies are averaged ``slices`` times in each pass. A
+    larger corpus has more trainers, each with about ``trainer_tokens``. The model depends on the
+    rows and the ``seed``, and not on the order or partitioning of the input.
+
+    A null or empty text is one end token, and a long one is learned whole. Repeated rows count as
+    often as they occur. An empty table gives an untrained model that knows no word.
     """
     ship_code(docs.sparkSession)
     docs = id_and_text(docs)
@@ -98,11 +103,11 @@ def train_language_model(
 
     vocabulary, unit_counts = _choose_units(counts, totals)
     network = Network.initial(hidden, unit_counts, seed)
-    passes = min(math.ceil(_LEAST_TOKENS / max(n_tokens, 1)), _MOST_PASSES)
-    reducers = math.ceil(math.sqrt(n_tokens / 4e6) + 1e-9)
-    for turn in range(passes * slices if n_tokens else 0):
-        part = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(slices)) == turn % slices)
-        network = _train_and_average(part, network, vocabulary, rate * (1 - turn / (passes * slices)), reducers)
+    trainers, turns = math.ceil(n_tokens / (slices * trainer_tokens)), passes * slices if n_tokens else 0
+    with materialized(_as_units(docs, vocabulary, seed)) as lessons:
+        for turn in range(turns):
+            part = lessons.where(F.pmod("draw", F.lit(slices)) == turn % slices)
+            network = _train_and_average(part, network, rate * (1 - turn / turns), trainers, n_tokens)
     return LanguageModel(counts, common, n_tokens, n_distinct, vocabulary, network)
 
 
@@ -192,35 +197,48 @@ def _choose_units(counts: DataFrame, group_totals: np.ndarray) -> tuple[Vocabula
     return Vocabulary(keys if len(keys) else np.array([_END_KEY]), group_mass), unit_counts
 
 
-def _train_and_average(
-    docs: DataFrame, network: Network, vocabulary: Vocabulary, rate: float, reducers: int
-) -> Network:
-    """Train a copy in every task, and average the copies by their tokens, in two stages."""
+def _as_units(docs: DataFrame, vocabulary: Vocabulary, seed: int) -> DataFrame:
+    """Each document's ``units`` as 16-bit numbers, and a ``draw`` that decides who learns it when."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            keys, lengths = token_keys(batch["text"])
+            parts = np.split(vocabulary.units(keys).astype(np.int16), offsets_of(lengths)[1:-1])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "units": [part.tobytes() for part in parts]})
+
+    encoded = docs.mapInArrow(encode, "doc_id bigint, units binary")
+    return encoded.select(F.xxhash64(F.lit(seed), "doc_id", "units").alias("draw"), "units")
+
+
+def _train_and_average(lessons: DataFrame, network: Network, rate: float, trainers: int, n_tokens: int) -> Network:
+    """Train one copy per trainer, and average the copies by their tokens, in two stages."""
     hidden, weights = network.hidden, network.weights
 
     def as_row(tokens: int, total: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"tokens": [tokens], "total": [total.tobytes()]})
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, tokens = Trainer(Network(hidden, weights), rate), 0
-        for batch in in_slices(batches):
-            units = vocabulary.units(token_keys(batch["text"])[0])
-            trainer.learn(units)
-            tokens += len(units)
-        if tokens:
-            yield as_row(tokens, trainer.network.weights * np.float64(tokens))
+        units = np.frombuffer(b"".join(part for batch in batches for part in batch["units"].to_pylist()), np.int16)
+        if len(units):
+            trainer = Trainer(Network(hidden, weights), rate)
+            trainer.learn(units.astype(np.int64))
+            share = np.float64(len(units) / n_tokens / _WEIGHT_STEP)
+            yield as_row(len(units), (trainer.network.weights * share).astype(np.int64))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, total = 0, np.zeros(len(weights))
+        tokens, total = 0, np.zeros(len(weights), np.int64)
         for batch in batches:
             tokens += sum(batch["tokens"].to_pylist())
-            total += sum(np.frombuffer(part.as_buffer()) for part in batch["total"])
+            total += sum(np.frombuffer(part.as_buffer(), np.int64) for part in batch["total"])
         yield as_row(tokens, total)
 
-    fields = "tokens bigint, total binary"
-    sums = docs.select("text").mapInArrow(train, fields).repartition(reducers).mapInArrow(add_up, fields)
+    fields, trainer_of_row = "tokens bigint, total binary", F.pmod(F.xxhash64("draw"), F.lit(trainers)).cast("int")
+    dealt = lessons.repartitionById(trainers, trainer_of_row).sortWithinPartitions("draw")
+    sums = dealt.mapInArrow(train, fields).repartition(math.isqrt(trainers)).mapInArrow(add_up, fields)
     tokens, total = next(add_up(sums.toArrow().to_batches())).to_pylist()[0].values()
-    return Network(hidden, (np.frombuffer(total) / tokens).astype(np.float32)) if tokens else network
+    if not tokens:
+        return network
+    return Network(hidden, (np.frombuffer(total, np.int64) * (_WEIGHT_STEP * n_tokens / tokens)).astype(np.float32))
 
 
 def _score_batch(
