@@ -1,8 +1,15 @@
 """Licence notices and their inheritance, on a made-up tree of files."""
 
+import math
+import random
+import re
+from collections import Counter
+
+import pytest
+
 from tests.llm.corpora import prose
 from tests.support import assert_same, frame
-from tierlake.llm.license_templates import NOTICES, PROPRIETARY
+from tierlake.llm.license_templates import NOTICES, PROPRIETARY, TEMPLATES
 from tierlake.llm.licenses import UNKNOWN, scan_licenses
 
 COLUMNS = "path string, text string, license string, file string, `a.b` int"
@@ -34,6 +41,10 @@ TREE = [
     ("b/gpl.txt", "This work is licensed under the GNU General Public License, version 3.", "GPL-3.0", "own", None),
     ("b/closed.txt", f"{prose(3, 30)}\nAll rights reserved.", PROPRIETARY, "own", None),
     ("b/other.txt", "Licensed under the Frobnicator Community License.", None, None, None),
+    ("a/src/license.py", "import sys", "MIT", "inherited", "a/LICENSE"),
+    ("a/src/license_check.go", "package main", "MIT", "inherited", "a/LICENSE"),
+    ("c/LICENSE-APACHE-2.0", NOTICES["Apache-2.0"], "Apache-2.0", "own", None),
+    ("c/x.py", "x = 1", "Apache-2.0", "inherited", "c/LICENSE-APACHE-2.0"),
     ("top.txt", prose(4, 30), None, None, None),
     (None, "Released under the MIT License.", "MIT", "own", None),
     (None, None, None, None, None),
@@ -58,5 +69,39 @@ def test_templates_are_the_callers_and_the_root_can_be_licensed(spark):
     assert_same(found.select("path", "license", "score"), [(row[0], "House", 1.0) for row in rows])
 
 
+def test_a_template_needs_no_usual_word_and_a_tie_goes_to_the_later_name(spark):
+    templates = [("A", "Frei nutzbar für alle"), ("B", "Frei nutzbar für alle"), ("C", "Ganz anderes")]
+    found = scan_licenses(files(spark, [("x.c", "int x;\n// frei nutzbar für alle")]), templates)
+    assert_same(found.select("license", "score"), [("B", 1.0)])
+
+
+@pytest.mark.parametrize("threshold", [0.35, 0.6])
+def test_the_bounds_lose_no_match_of_a_plain_cosine(spark, threshold):
+    def terms(text):
+        spelled = re.sub(r"\bv(?=\d)|(?<=\d)\.0\b", "", text.lower().replace("licenc", "licens"))
+        words = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)*", spelled)
+        return Counter([*words, *map(" ".join, zip(words, words[1:]))])
+
+    def vector(text):
+        weights = {
+            term: (1 + math.log(count)) * math.log((len(TEMPLATES) + 1) / (holders[term] + 0.5))
+            for term, count in terms(text).items()
+        }
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    holders, draw = Counter(term for _, text in TEMPLATES for term in terms(text)), random.Random(1)
+    vectors = [(name, vector(text)) for name, text in TEMPLATES]
+    # Notices that were corrupted for this test, by losing a fifth of their words.
+    lines = [" ".join(word for word in text.split() if draw.random() < 0.8) for _, text in TEMPLATES]
+    expected = []
+    for number, own in enumerate(map(vector, lines)):
+        scores = ((name, round(sum(w * other.get(t, 0) for t, w in own.items()), 9)) for name, other in vectors)
+        matches = [(name != PROPRIETARY, score, name) for name, score in scores if score >= threshold]
+        expected.append((f"{number}.c", *max(matches, default=[None] * 3)[1:]))
+    found = scan_licenses(files(spark, [(f"{n}.c", line) for n, line in enumerate(lines)]), threshold=threshold)
+    assert_same(found.select("path", "score", "license"), expected)
+    assert 0 < sum(row[1] is None for row in expected) < len(lines) / 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(files(spark, [])).count() == 0

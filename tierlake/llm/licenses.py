@@ -1,16 +1,19 @@
 """The licence of each file in a tree: by its own notice, or else from the nearest licence file above it.
 
-Lines and paragraphs that speak of licensing, and whole licence files, are compared with templates
-by the cosine of sparse TF-IDF vectors over words and word pairs. Each distinct passage is compared
-once, by a join with the templates' terms. Directories then find their nearest licensed ancestor by
-a join on path prefixes. Only built-in Spark functions are used.
+Lines, paragraphs and whole licence files are compared with templates by the cosine of sparse TF-IDF
+vectors over words and word pairs. Two bounds spare most passages that, and lose no match: a passage
+must have one of the *cues* without which no template can reach the threshold, and enough of its own
+weight must lie on terms that a template has. Each distinct passage that is left is compared once, by
+a join with the templates' terms. Directories then find their nearest licensed ancestor by a join on
+path prefixes. Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.frames import local_frame
@@ -25,21 +28,17 @@ THRESHOLD = 0.6
 # The licence of a licence file that matches no template. It still hides the licences above it.
 UNKNOWN = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-.][a-z0-9.]*)?$"
-_CUES = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "permission is hereby",
-    "redistribut",
-    "public domain",
-    "released under",
-    "creative commons",
-    "cc by",
-    "cc0",
+# Names such as LICENSE-APACHE-2.0, MIT-LICENSE.txt or COPYING.LESSER, but no program such as license.py.
+_LICENSE_FILE = (
+    r"(?i)(^|/)([a-z0-9]+[-_])?((un)?licen[cs]e|copying)[0-9]?([-_][a-z0-9+]+|\.[0-9]+)*"
+    r"(\.(apache|bsd|isc|lesser|lib|mit|mpl|[al]?gpl)(-?v?[0-9]+(\.[0-9]+)*)?)?(\.(txt|text|md|markdown|rst))?\z"
 )
+_VERSION_MARKS = r"v(?<=\bv)(?=\d)|\.(?<=\d\.)0\b"
 _FINDINGS = ("license", "score", "origin", "license_file")
 
+# Room for rounding in the bounds.
+_SLACK = 1e-6
+
 
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD
@@ -51,11 +50,13 @@ def scan_licenses(
     Among several matches, a grant beats a bare reservation of rights, then the higher score wins,
     then the later name. A licence without a template may be taken for its nearest relative.
 
-    A null or empty text has no notice, and a null path no directory. Repeated rows and paths are
-    judged one by one. An empty table stays empty. Other columns pass through, except those with
-    the new names.
+    A null or empty text has no notice, a long one is searched whole, and a null path has no directory.
+    Repeated rows and paths are judged one by one. An empty table stays empty. Other columns pass
+    through, except those with the new names.
     """
-    path, text = F.col("path").cast("string"), F.lower(F.col("text").cast("string"))
+    index = _index(files.sparkSession, templates)
+    cues = _cues(index, threshold)
+    path, text = F.col("path").cast("string"), F.col("text").cast("string")
     others = [name for name in files.columns if name.lower() not in ("text", *_FINDINGS)]
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     rooted = F.regexp_replace(F.concat(F.lit("/"), path), "/+", "/")
@@ -66,11 +67,11 @@ def scan_licenses(
             path.alias("path"),
             F.regexp_replace(rooted, r"[^/]*\z", "").alias("directory"),
             is_license_file.alias("is_license_file"),
-            let(text, lambda lowered: _passages(lowered, is_license_file)).alias("passages"),
+            _passages(text, is_license_file, cues).alias("passages"),
         )
     )
     passages = scanned.select("file", F.explode("passages").alias("passage")).withColumn("digest", F.md5("passage"))
-    matches = materialize(_best_matches(passages.dropDuplicates(["digest"]), templates, threshold))
+    matches = materialize(_best_matches(passages.dropDuplicates(["digest"]), index, len(templates), threshold))
     own = passages.select("file", "digest").join(matches, "digest").groupBy("file").agg(F.max("match").alias("own"))
     unknown = F.when(F.col("is_license_file"), _match(F.lit(UNKNOWN), F.lit(0.0)))
     judged = materialize(
@@ -88,51 +89,73 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
+def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """The templates' unit vectors: per ``template`` and ``term``, its ``expected`` weight and its ``holders``."""
+    rows = [((place, name), text) for place, (name, text) in enumerate(templates)]
+    listed = local_frame(spark, rows, "template struct<place: int, license: string>, passage string")
+    terms = _term_weights(listed, "template").withColumn("holders", F.count("*").over(Window.partitionBy("term")))
+    return materialize(_unit_vectors(terms, "template", len(templates)).withColumnRenamed("weight", "expected"))
+
+
+def _cues(index: DataFrame, threshold: float) -> set[str]:
+    """Terms of which every match has one: what a template has besides is too short a vector to reach the threshold."""
+    vectors, cues = defaultdict(dict), set()
+    for template, term, weight in index.select("template", "term", "expected").collect():
+        vectors[template][term] = weight**2
+    for _, squares in sorted(vectors.items()):
+        # Long terms are rare in other text, and so they become cues first.
+        others = sorted(squares.keys() - cues, key=lambda term: (len(term), term))
+        rest = sum(map(squares.get, others))
+        while others and rest >= threshold**2 - _SLACK:
+            rest -= squares[others[-1]]
+            cues.add(others.pop())
+    return cues
+
+
+def _passages(text: Column, is_license_file: Column, cues: Collection[str]) -> Column:
     """The lines and paragraphs with a cue, and all of a licence file. A line of comment marks is blank."""
 
     def has_cue(passage: Column) -> Column:
-        return F.exists(F.array(*map(F.lit, _CUES)), lambda cue: passage.contains(cue))
+        return F.exists(_terms(passage), lambda term: term.isin(*listed))
 
-    parts = F.filter(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r#*/;-]*\n")), has_cue)
+    listed = [F.lit(cue) for cue in sorted(cues)]
+    parts = F.filter(F.array_union(F.split(text, "\n"), F.split(text, r"\n[ \t\r#*/;-]*\n")), has_cue)
     whole = F.filter(F.array(text), lambda _: is_license_file)
-    return F.array_distinct(F.concat(F.when(has_cue(text), parts).otherwise(F.array()), whole))
+    return F.array_union(F.when(has_cue(text), parts).otherwise(F.array()), whole)
 
 
-def _term_weights(passages: DataFrame, key: str) -> DataFrame:
-    """The damped frequency ``tf`` of each ``term``. Version 2.0 and v2 are both the word 2."""
-    spelled = F.regexp_replace(
-        F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens")), r"\bv(?=\d)|(?<=\d)\.0\b", ""
-    )
+def _terms(passage: Column) -> Column:
+    """The lowercased words and pairs of words. Version 2.0 and v2 are both the word 2."""
 
-    def terms(words: Column) -> Column:
+    def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    found = let(F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)*"), 0), terms)
-    counted = passages.select(key, F.explode(found).alias("term")).repartition(key).groupBy(key, "term").count()
-    return counted.select(key, "term", (1 + F.log("count")).alias("tf"))
+    spelled = F.regexp_replace(F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens")), _VERSION_MARKS, "")
+    return let(F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)*+"), 0), with_pairs)
 
 
-def _unit_vectors(weights: DataFrame, key: str, idf: Column) -> DataFrame:
-    weight = F.col("tf") * idf
-    return weights.select(
-        key, "term", (weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))).alias("weight")
-    )
+def _term_weights(passages: DataFrame, key: str) -> DataFrame:
+    """The damped frequency ``tf`` of each ``term``."""
+    terms = passages.repartition(key).select(key, F.explode(_terms(F.col("passage"))).alias("term"))
+    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
-    """The best ``match`` of each passage's ``digest``, if it has one."""
-    rows = [((place, name), text) for place, (name, text) in enumerate(templates)]
-    listed = local_frame(passages.sparkSession, rows, "template struct<place: int, license: string>, passage string")
-    template_terms = _term_weights(listed, "template")
-    holders = template_terms.groupBy("term").agg(F.count("*").alias("holders"))
+def _unit_vectors(terms: DataFrame, key: str, n_templates: int) -> DataFrame:
     # A term that no template has is the rarest of all, so unrelated words lower the cosine.
-    idf = F.log((len(templates) + 1) / (F.coalesce("holders", F.lit(0)) + 0.5))
-    n_terms = sum(len(text) for _, text in templates)
-    index = _unit_vectors(template_terms.join(holders, "term"), "template", idf).withColumnRenamed("weight", "expected")
-    weighted = _term_weights(passages, "digest").join(broadcast_if_small(holders, n_terms), "term", "left")
-    products = _unit_vectors(weighted, "digest", idf).join(broadcast_if_small(index, n_terms), "term")
+    weight = F.col("tf") * F.log((n_templates + 1) / (F.coalesce("holders", F.lit(0)) + 0.5))
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
+    return terms.select(key, "term", "holders", (weight / length).alias("weight"))
+
+
+def _best_matches(passages: DataFrame, index: DataFrame, n_templates: int, threshold: float) -> DataFrame:
+    """The best ``match`` of each passage's ``digest``, if it has one."""
+    n_terms = index.count()
+    holders = broadcast_if_small(index.select("term", "holders").distinct(), n_terms)
+    vectors = _unit_vectors(_term_weights(passages, "digest").join(holders, "term", "left"), "digest", n_templates)
+    reach = F.sum(F.pow("weight", 2)).over(Window.partitionBy("digest"))
+    known = vectors.where("holders IS NOT NULL").withColumn("reach", reach)
+    products = known.where(F.col("reach") >= threshold**2 - _SLACK).join(broadcast_if_small(index, n_terms), "term")
     cosines = products.groupBy("digest", "template").agg(
         F.round(F.sum(F.col("weight") * F.col("expected")), 9).alias("score")
     )
