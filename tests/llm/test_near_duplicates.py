@@ -1,5 +1,6 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import random
 from fractions import Fraction
 from itertools import combinations
 
@@ -55,6 +56,19 @@ def test_a_link_that_only_later_tiles_can_find(spark):
     assert_same(near_duplicate_groups(documents(spark, rows), similarity, 3), expected)
 
 
+def test_pages_of_one_template_through_several_stray_tiles_and_the_distributed_component_search(spark):
+    draw, rows = random.Random(1), []
+    for doc_id in range(240):
+        words = words_of(prose(1, 150))
+        words[9::20] = [f"field{place}is{draw.randrange(9)}" for place in range(8)]
+        rows.append((doc_id, " ".join(words)))
+    similarity = Similarity(3, 0.85)
+    expected = brute_force(rows, similarity)
+    assert 20 < sum(row[3] for row in expected) < 180
+    found = near_duplicate_groups(documents(spark, rows), similarity, 16, 20_000, edges_per_chunk=50)
+    assert_same(found, expected)
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
     words = [f"w{number}" for number in range(22)]
     rows = [*odd_rows(), (100, " ".join(words)), (101, " ".join(words[:19])), (102, " ".join(words[4:])), (103, "ONE")]

@@ -7,8 +7,10 @@ A document's *sketch* is the k smallest hashes of its shingles, all from one has
    values enter the inverted lists, which keeps common phrases from making candidates.
 3. Lists with the same first document form a *neighbourhood*, which is compared in *tiles* of bounded
    size: the sketch of the union estimates each similarity, and the full sets confirm it.
-4. A neighbourhood of several tiles is usually one group by then. Whoever is still outside is
-   compared with all its tiles, so no link is lost.
+4. A neighbourhood of several tiles is usually one group by then. Whoever is still outside, and has
+   too few shingles of its own to be ruled out, is a *stray*: a page of a template, say. Sketches
+   cannot tell those apart. They meet the whole neighbourhood in much larger tiles, where inverted
+   lists of the deviations from the common template give exact overlaps, so no link is lost.
 
 Pairs never become rows: a tile skips documents that it has already connected, and returns at most
 one link per document.
@@ -34,12 +36,16 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.cluster import broadcast_if_small, id_and_text, unused_name
 from tierlake.llm.words import Words, in_slices, offsets_of, ranges
-from tierlake.operators.components import collapse_to_stars
+from tierlake.operators.components import EDGES_PER_CHUNK, collapse_to_stars
 from tierlake.scratch import materialize, materialized
 from tierlake.tasks import ship_code
 
 TILE_DOCUMENTS = 256
 
+# A tile for strays has about this many shingles on each of its two sides, counting a least number per document.
+STRAY_TILE_SHINGLES = 1 << 20
+_LEAST_SHINGLES = 256
+
 _NO_VALUE = np.iinfo(np.int64).max
 
 # Writes rows to scratch space that lasts until the groups are known. Joins with a written table
@@ -102,12 +108,16 @@ class _Seat(NamedTuple):
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_documents: int = TILE_DOCUMENTS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    tile_documents: int = TILE_DOCUMENTS,
+    stray_tile_shingles: int = STRAY_TILE_SHINGLES,
+    edges_per_chunk: int = EDGES_PER_CHUNK,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links reach, and ``kept`` says that it is the document's
-    own. ``tile_documents`` shapes the work, never the result.
+    own. The sizes of tiles and chunks shape the work, never the result.
 
     A null text, or one without words, has no shingles and no links. Long texts are compared whole.
     Rows with the same id are one document, with the links of all its texts. A row without an id has
@@ -129,14 +139,15 @@ def near_duplicate_groups(
         wanted = members.select(F.explode(F.array("leader", "doc_id")).alias("doc_id"))
         found = docs.join(_if_small(wanted), "doc_id", "left_semi")
         texts = keep(found.groupBy("doc_id").agg(F.collect_set("text").alias("texts")))
-        links = _link_tiles(_own_tiles(members), texts, similarity)
-        stars = collapse_to_stars(links.union(copies.select("doc_id", "leader")))
+        links = _link_tiles(_own_tiles(members), texts, similarity, _links_by_sketches)
+        stars = collapse_to_stars(links.union(copies.select("doc_id", "leader")), edges_per_chunk)
 
         crowded = members.where("blocks > 1")
         if not crowded.isEmpty():
             crowded = crowded.join(_if_small(keep(_loners(crowded, texts, similarity))), "doc_id", "left_anti")
-            seats = _stray_tiles(keep(_with_component(crowded, stars)), tile_documents, keep)
-            stars = collapse_to_stars(stars.union(_link_tiles(seats, texts, similarity)))
+            seats = _stray_tiles(keep(_with_component(crowded, stars)), stray_tile_shingles, keep)
+            links = _link_tiles(seats, texts, similarity, _links_by_deviations)
+            stars = collapse_to_stars(stars.union(links), edges_per_chunk)
 
         grouped = _with_component(sketches.select("doc_id", "n_shingles"), stars)
         result = grouped.withColumn("kept", _id().eqNullSafe(F.col("component")))
@@ -201,18 +212,20 @@ def _led_by_first(rows: DataFrame, key: str, keep: Keep) -> DataFrame:
 
 
 def _neighbourhoods(sketches: DataFrame, tile_documents: int, keep: Keep) -> DataFrame:
-    """Rows of ``leader``, ``doc_id``, ``block`` and ``blocks``. A linked pair has a neighbourhood in common.
+    """Rows of ``leader``, ``doc_id``, ``n_shingles``, ``block`` and ``blocks``. A linked pair has a leader in common.
 
     Two sketches that share ``needed`` values still share one when each loses its ``needed - 1`` commonest.
     """
-    holders = sketches.select("doc_id", "needed", F.explode("sketch").alias("value"))
+    holders = sketches.select("doc_id", "n_shingles", "needed", F.explode("sketch").alias("value"))
     shared = keep(holders.groupBy("value").count().where("count > 1"))
     ranked = holders.join(shared, "value").groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("count", "value"))).alias("by_rarity"), F.min("needed").alias("needed")
+        F.sort_array(F.collect_set(F.struct("count", "value"))).alias("by_rarity"),
+        F.min("needed").alias("needed"),
+        F.max("n_shingles").alias("n_shingles"),
     )
     rarest = F.slice("by_rarity", 1, F.greatest(F.size("by_rarity") - F.col("needed") + 1, F.lit(0)))
-    lists = keep(ranked.select("doc_id", F.explode(rarest["value"]).alias("value")))
-    members = keep(_led_by_first(lists, "value", keep).select("leader", "doc_id").distinct())
+    lists = keep(ranked.select("doc_id", "n_shingles", F.explode(rarest["value"]).alias("value")))
+    members = keep(_led_by_first(lists, "value", keep).select("leader", "doc_id", "n_shingles").distinct())
     sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / tile_documents).alias("blocks"))
     divided = members.join(_if_small(keep(sizes.where("blocks > 1"))), "leader", "left").fillna(1, "blocks")
     return divided.withColumn("block", F.pmod(F.xxhash64("leader", "doc_id"), "blocks"))
@@ -250,15 +263,22 @@ def _loners(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return held.where("n = 1").groupBy("doc_id", "spare").count().where("count > spare").select("doc_id")
 
 
-def _stray_tiles(members: DataFrame, tile_documents: int, keep: Keep) -> DataFrame:
+def _stray_tiles(members: DataFrame, tile_shingles: int, keep: Keep) -> DataFrame:
     """Tiles in which those outside their neighbourhood's largest component, in turns, ask each of its blocks."""
-    parts = members.groupBy("leader", "component").count()
-    largest = parts.groupBy("leader").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / tile_documents).alias("turns"),
+    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))).alias("weight")
+    largest = members.groupBy("leader", "component").agg(weight).groupBy("leader").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("turns"),
+        F.ceil(F.sum("weight") / tile_shingles).alias("blocks"),
+    )
+    unsettled = members.drop("blocks").join(_if_small(keep(largest.where("turns > 0"))), "leader")
+    hosts = unsettled.withColumns(
+        {
+            "block": F.pmod(F.xxhash64("leader", "doc_id"), "blocks"),
+            "turn": F.explode(F.expr("sequence(0, turns - 1)")),
+            "asks": F.lit(False),
+        }
     )
-    unsettled = members.join(_if_small(keep(largest.where("turns > 0"))), "leader")
-    hosts = unsettled.withColumns({"turn": F.explode(F.expr("sequence(0, turns - 1)")), "asks": F.lit(False)})
     strays = unsettled.where("component <> largest").withColumns(
         {
             "block": F.explode(F.expr("sequence(0, blocks - 1)")),
@@ -266,16 +286,17 @@ def _stray_tiles(members: DataFrame, tile_documents: int, keep: Keep) -> DataFra
             "asks": F.lit(True),
         }
     )
-    return hosts.unionByName(strays).select("leader", "block", "turn", "doc_id", "component", "asks")
+    seats = hosts.unionByName(strays).groupBy("leader", "block", "turn", "doc_id", "component")
+    return seats.agg(F.max("asks").alias("asks"))
 
 
-def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links, each from a ``node`` to a smaller ``parent``."""
+def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity, links_of: Callable) -> DataFrame:
+    """The links that ``links_of`` confirms in the tiles, each from a ``node`` to a smaller ``parent``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = []
         for _, tile in groupby(_seats(batches, similarity), attrgetter("tile")):
-            links.extend(_links_within(list(tile), similarity))
+            links.extend(links_of(list(tile), similarity))
             if len(links) > 100_000:
                 yield _as_links(links)
                 links = []
@@ -300,7 +321,7 @@ def _seats(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
         yield from map(_Seat, tiles, rows["doc_id"], rows["component"], rows["asks"], sets)
 
 
-def _links_within(seats: Sequence[_Seat], similarity: Similarity) -> Iterator[tuple[int, int]]:
+def _links_by_sketches(seats: Sequence[_Seat], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Enough links to connect whatever the askers of a tile are similar to."""
     components = np.array([seat.component for seat in seats])
     sizes = np.array([len(seat.shingles) for seat in seats])
@@ -327,6 +348,40 @@ def _links_within(seats: Sequence[_Seat], similarity: Similarity) -> Iterator[tu
                 yield seat.doc_id, seats[other].doc_id
 
 
+def _links_by_deviations(seats: Sequence[_Seat], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """The same for a tile of look-alikes. Two sets differ exactly where just one deviates from the template."""
+    components = np.array([seat.component for seat in seats])
+    sizes = np.array([len(seat.shingles) for seat in seats])
+    owners, deviations = _deviations(seats, sizes)
+    counts, lengths = np.bincount(owners, minlength=len(seats)), np.bincount(deviations)
+    lists, starts = owners[np.argsort(deviations)], offsets_of(lengths)
+    for own, (seat, asked) in enumerate(zip(seats, np.split(deviations, offsets_of(counts)[1:-1]))):
+        if not (seat.asks and sizes[own] and (is_apart := components != components[own]).any()):
+            continue
+        both = np.bincount(lists[ranges(starts[asked], lengths[asked])], minlength=len(seats))
+        distances = counts[own] + counts - 2 * both
+        overlaps = (sizes[own] + sizes - distances) // 2
+        linked = np.flatnonzero(is_apart & (overlaps >= similarity.least_overlap(overlaps + distances)))
+        if len(linked):
+            joined, firsts = np.unique(components[linked], return_index=True)
+            components[np.isin(components, joined)] = components[own]
+            yield from ((seat.doc_id, seats[other].doc_id) for other in linked[firsts])
+
+
+def _deviations(seats: Sequence[_Seat], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By seat: the numbers of the shingles that it has and most lack, or that it lacks and most have."""
+    shingles = pa.array(np.concatenate([seat.shingles for seat in seats])).dictionary_encode().indices.to_numpy()
+    owners = np.repeat(np.arange(len(seats), dtype=np.int32), sizes)
+    is_usual = 2 * np.bincount(shingles) > len(seats)
+    template, is_held = np.flatnonzero(is_usual), is_usual[shingles]
+    lacks = np.ones((len(seats), len(template)), bool)
+    lacks[owners[is_held], (np.cumsum(is_usual) - 1)[shingles[is_held]]] = False
+    lacking, lacked = np.nonzero(lacks)
+    owners, shingles = np.append(owners[~is_held], lacking), np.append(shingles[~is_held], template[lacked])
+    by_seat = np.argsort(owners, kind="stable")
+    return owners[by_seat], shingles[by_seat]
+
+
 def _estimate_passes(sketch: np.ndarray, others: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Whether each row of ``others`` shares enough of the k smallest values of its union with ``sketch``."""
     below, is_shared = _find(sketch, others)
