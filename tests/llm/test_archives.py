@@ -91,7 +91,8 @@ def crawl(tmp_path):
     """Three files with shared payloads: plain, packed whole, and packed record by record. One more is empty."""
 
     def pages(version, *listed):
-        return [opening(version), *(record(version, f"http://{n}.test/", HTTP + b, f"200{y}0101") for n, y, b in listed)]
+        records = (record(version, f"http://{name}.test/", HTTP + body, f"200{y}0101") for name, y, body in listed)
+        return [opening(version), *records]
 
     folder, long = tmp_path / "old crawl", b"\r\n\r\nWARC/1.1\r\n\xff" * 800_000
     (folder / "sub").mkdir(parents=True)
@@ -114,8 +115,9 @@ def test_every_payload_comes_back_and_is_stored_once(spark, tmp_path, crawl, opt
     report = arc.convert_to_warc(spark, source, str(tmp_path / "warc"), **options)
     assert report.agg(F.sum("response"), F.sum("revisit")).first() == (7 - len(originals), len(originals))
     records = warc.resolve_revisits(warc.read_warc(spark, str(tmp_path / "warc")), "target_uri", "payload")
+    content = F.md5(F.coalesce("payload", "original.payload"))
     pages = records.where("record_type <> 'warcinfo'").select(
-        "target_uri", F.md5(F.coalesce("payload", "original.payload")), "payload_digest", "original.target_uri", "intact"
+        "target_uri", content, "payload_digest", "original.target_uri", "intact"
     )
     referred = {f"http://{name}.test/": f"http://{original}.test/" for name, original in originals.items()}
     expected = [(uri, hashlib.md5(p).hexdigest(), sha1(p), referred.get(uri), True) for uri, p in payloads.items()]

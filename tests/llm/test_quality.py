@@ -4,14 +4,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 from tests.support import assert_same, frame, plan_of, rows_of
 from tierlake.llm import queries
 from tierlake.llm.boosting import fit_forest
-from tierlake.llm.quality_model import fit_quality_model, score_quality
+from tierlake.llm.quality_model import fit_quality_model, score_quality, text_statistics
 from tierlake.llm.quality_rules import Rule, apply_quality_rules
+from tierlake.llm.words import STOP_WORDS
 
 # Deliberately corrupted texts, made up for these tests.
 JUNK = {
@@ -104,3 +106,47 @@ def test_without_labels_every_score_is_one_half(spark):
     model = fit_quality_model(documents(spark, []), no_labels)
     assert set(rows_of(score_quality(docs, model), "score")) == {(0.5,)}
     assert score_quality(documents(spark, []), model).count() == 0
+
+
+def plain_statistics(text):
+    def share(part, whole):
+        return part / max(whole, 1)
+
+    words, lines = words_of(text), [tuple(words_of(line)) for line in (text or "").split("\n") if words_of(line)]
+    data, n = "".join(words).encode(), len(words)
+    kinds = [range(65, 91), b"0123456789", b"#*$%&<>@^~=+_\\{}[]", b"|/", b".", b",;:", b"!?", range(128, 256)]
+    return [
+        n,
+        len(lines),
+        share(len(data), n),
+        share(n, len(lines)),
+        share(sum(word in {*STOP_WORDS, *map(str.capitalize, STOP_WORDS)} for word in words), n),
+        share(sum(len(word.encode()) > 16 for word in words), n),
+        share(sum(word == before for word, before in zip(words[1:], words)), n),
+        share(len(set(words)), n),
+        share(len(set(zip(words, words[1:], words[2:]))), n - 2),
+        share(len(set(lines)), len(lines)),
+        share(sum(line[-1][-1] in '.!?"' for line in lines), len(lines)),
+        *(share(sum(byte in kind for byte in data), len(data)) for kind in kinds),
+    ]
+
+
+def test_the_classifiers_statistics_are_those_of_plain_counting():
+    texts = [*(row[1] for row in odd_rows()), *JUNK.values(), "What?! A|B, c/d: 42.\nThe end!"]
+    assert text_statistics(pa.array(texts)) == pytest.approx(np.array([plain_statistics(text) for text in texts]))
+
+
+def test_a_split_is_the_best_of_all_and_a_tie_goes_to_the_first_feature():
+    draw = np.random.default_rng(0)
+    rows = draw.integers(0, 9, (400, 3)).astype(float)[:, [0, 1, 2, 1]]
+    labels = (rows[:, 1] + draw.normal(0, 2, 400) > 5).astype(float)
+    forest = fit_forest(rows, labels, trees=1, depth=1, rate=1)
+    chance = 1 / (1 + np.exp(-forest.prior))
+
+    def gain(goes_left):
+        sides = labels[goes_left], labels[~goes_left]
+        return sum((chance - side).sum() ** 2 / (chance * (1 - chance) * len(side) + 1) for side in sides)
+
+    splits = [(feature, limit) for feature in range(4) for limit in range(8)]
+    feature, limit = max(splits, key=lambda split: gain(rows[:, split[0]] <= split[1]))
+    assert (forest.features[0, 0], int(forest.thresholds[0, 0])) == (feature, limit) and feature == 1
