@@ -4,8 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 and ``labels.parquet``. All but the last return the columns they were given. Each result is written
 as Parquet below ``spark.checkpoint.dir`` and read again, so a lost executor repeats no earlier stage.
 
-Every stage accepts nulls, empty texts, repeated rows, extra columns and an empty table; the
-operators that they call say what becomes of each.
+Every stage accepts nulls, empty texts, repeated rows, extra columns and an empty table, and reads
+very long texts whole; the operators that they call say more.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ from tierlake.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without any labels, it rejects none."""
+    """Drop the documents that the classifier rejects. Without any labels, it rejects none.
+
+    A score exactly at the threshold is kept. A null text is scored like an empty one, and equal texts alike.
+    """
     row = unused_name(docs, "row")
     model = queries.train_quality_model(docs, sf_dir)
     scored = quality_model.score_quality(docs.select(F.struct("*").alias(row), "text"), model)
@@ -32,12 +35,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of documents whose 5-word shingles are at least 80 % alike, keep that with the smallest id.
+
+    Of rows that tie on the id, that with the smallest text stays. Texts without words are in no group.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that recur, and drop a document if they were all it had."""
+    """Cut out the passages of 35 words or more that recur, and drop a document if they were all it had.
+
+    No occurrence is preferred: all go. Null and empty texts stay as they are.
+    """
     others = [named(name) for name in docs.columns if name != "text"]
     cleaned = substrings.remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("given")))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("given")["n_chars"])
@@ -47,12 +56,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight. Repeats keep their id."""
+    """Repeat or leave out whole documents until each source has its weight. Repeats keep their id.
+
+    A seeded hash chooses among equals. Null is a source, and texts without words are left out.
+    """
     return mixing.mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats included, and pack the ids into sequences of at most 1024."""
+    """Encode every row, repeats included, and pack the ids into sequences of at most 1024.
+
+    Only longer documents are cut. A null or empty text is the end id alone.
+    """
     return packing.pack_documents(docs, tokenizer_path(queries.PACKING_TOKENIZER), queries.PACKING_END_ID)
 
 
