@@ -11,9 +11,9 @@ path prefixes. Only built-in Spark functions are used.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.frames import local_frame
@@ -39,6 +39,9 @@ _FINDINGS = ("license", "score", "origin", "license_file")
 # Room for rounding in the bounds.
 _SLACK = 1e-6
 
+# The square of a damped frequency, 1 + ln(count), is at most this many times the count.
+_SQUARED_TF_PER_COUNT = 1.48
+
 
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD
@@ -55,7 +58,7 @@ def scan_licenses(
     through, except those with the new names.
     """
     index = _index(files.sparkSession, templates)
-    cues = _cues(index, threshold)
+    may_match = _screen(index, len(templates), threshold)
     path, text = F.col("path").cast("string"), F.col("text").cast("string")
     others = [name for name in files.columns if name.lower() not in ("text", *_FINDINGS)]
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
@@ -67,7 +70,7 @@ def scan_licenses(
             path.alias("path"),
             F.regexp_replace(rooted, r"[^/]*\z", "").alias("directory"),
             is_license_file.alias("is_license_file"),
-            _passages(text, is_license_file, cues).alias("passages"),
+            _passages(text, is_license_file, may_match).alias("passages"),
         )
     )
     passages = scanned.select("file", F.explode("passages").alias("passage")).withColumn("digest", F.md5("passage"))
@@ -97,10 +100,10 @@ def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFra
     return materialize(_unit_vectors(terms, "template", len(templates)).withColumnRenamed("weight", "expected"))
 
 
-def _cues(index: DataFrame, threshold: float) -> set[str]:
+def _cues(entries: Sequence[Row], threshold: float) -> set[str]:
     """Terms of which every match has one: what a template has besides is too short a vector to reach the threshold."""
     vectors, cues = defaultdict(dict), set()
-    for template, term, weight in index.select("template", "term", "expected").collect():
+    for template, term, weight in entries:
         vectors[template][term] = weight**2
     for _, squares in sorted(vectors.items()):
         # Long terms are rare in other text, and so they become cues first.
@@ -112,16 +115,37 @@ def _cues(index: DataFrame, threshold: float) -> set[str]:
     return cues
 
 
-def _passages(text: Column, is_license_file: Column, cues: Collection[str]) -> Column:
-    """The lines and paragraphs with a cue, and all of a licence file. A line of comment marks is blank."""
+def _screen(index: DataFrame, n_templates: int, threshold: float) -> Callable[[Column], Column]:
+    """A test on the terms of a passage that every match passes, and that needs no shuffle.
+
+    A cosine is at most the length of the part of the passage's unit vector that lies on known terms.
+    That is bounded here by giving each known term the highest weight it can have.
+    """
+    entries = index.select("template", "term", "expected").collect()
+    cues, known = sorted(_cues(entries, threshold)), sorted({entry.term for entry in entries})
+    heaviest, least = _SQUARED_TF_PER_COUNT * (_idf(n_templates, 1) / _idf(n_templates, 0)) ** 2, threshold**2 - _SLACK
+
+    def may_match(terms: Column) -> Column:
+        def is_within_reach(unknown: Column) -> Column:
+            on_known = (F.size(terms) - F.size(unknown)) * heaviest
+            return on_known * (1 - least) >= F.size(F.array_distinct(unknown)) * least
+
+        has_cue = F.exists(terms, lambda term: term.isin(cues))
+        return has_cue & let(F.filter(terms, lambda term: ~term.isin(known)), is_within_reach)
+
+    return may_match
 
-    def has_cue(passage: Column) -> Column:
-        return F.exists(_terms(passage), lambda term: term.isin(*listed))
 
-    listed = [F.lit(cue) for cue in sorted(cues)]
-    parts = F.filter(F.array_union(F.split(text, "\n"), F.split(text, r"\n[ \t\r#*/;-]*\n")), has_cue)
+def _passages(text: Column, is_license_file: Column, may_match: Callable[[Column], Column]) -> Column:
+    """The lines and paragraphs that may match, and all of a licence file. A line of comment marks is blank."""
+    parts = F.array_union(F.split(text, "\n"), F.split(text, r"\n[ \t\r#*/;-]*\n"))
     whole = F.filter(F.array(text), lambda _: is_license_file)
-    return F.array_union(F.when(has_cue(text), parts).otherwise(F.array()), whole)
+    return F.array_union(F.filter(parts, lambda part: let(_terms(part), may_match)), whole)
+
+
+def _idf(n_templates: int, holders: Column | int) -> Column:
+    """A term that no template has is the rarest of all, so unrelated words lower the cosine."""
+    return F.log((n_templates + 1) / (F.lit(holders) + 0.5))
 
 
 def _terms(passage: Column) -> Column:
@@ -142,8 +166,7 @@ def _term_weights(passages: DataFrame, key: str) -> DataFrame:
 
 
 def _unit_vectors(terms: DataFrame, key: str, n_templates: int) -> DataFrame:
-    # A term that no template has is the rarest of all, so unrelated words lower the cosine.
-    weight = F.col("tf") * F.log((n_templates + 1) / (F.coalesce("holders", F.lit(0)) + 0.5))
+    weight = F.col("tf") * _idf(n_templates, F.coalesce("holders", F.lit(0)))
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
     return terms.select(key, "term", "holders", (weight / length).alias("weight"))
 
