@@ -35,3 +35,11 @@ class QualityGateError(TierlakeError):
 
 class SpecError(TierlakeError):
     """An ingestion spec is incomplete or contradicts itself."""
+
+
+class MalformedFileError(TierlakeError):
+    """A file has other columns than declared, or its records cannot be told apart."""
+
+
+class ExpiredVersionError(TierlakeError):
+    """The version lies outside the retention period, and some of its rows may be archived."""

@@ -43,6 +43,10 @@ class Folder:
         found = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString()[len(self.uri) + 1 :] for status in found)
 
+    def count(self, pattern: str) -> int:
+        """The number of names that match ``pattern``."""
+        return len(self._fs.globStatus(self._path(pattern)) or [])
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import quoted
+
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone, as all stored times are."""
@@ -23,6 +26,13 @@ def days_after(start: date, days: Column) -> Column:
     return F.date_add(F.lit(start), days.cast("int")).cast("timestamp_ntz")
 
 
+def is_on(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date ``column`` is among ``days``, as a literal filter by which a scan skips the others. Never null."""
+    day, listed = quoted(column), ", ".join(f"DATE '{day}'" for day in days if day is not None)
+    among = f"{day} IS NOT NULL AND {day} IN ({listed})" if listed else "false"
+    return F.expr(f"{day} IS NULL OR {among}" if None in days else among)
+
+
 def calendar_parts(moment: Column) -> dict[str, Column]:
     """``year``, ``month`` (1-12) and ``quarter`` (1-4)."""
     return {"year": F.year(moment), "month": F.month(moment), "quarter": F.quarter(moment)}

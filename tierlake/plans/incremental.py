@@ -1,16 +1,19 @@
 """Bringing silver and gold up to date at a cost that follows what changed.
 
-Silver keeps a companion table with the newest version of every key, written off or not, so new
-rows are decided without opening older bronze files. Gold keeps running sums, which take in the
-silver files that are new and give back those that are gone. Each step commits on its own and
-notes how far it got, so any of them can be repeated or restarted, and equals a fresh build.
+A silver row tracks what cleaning took from it, and the few keys whose newest version was dropped
+lie in a table beside it. New rows are therefore decided without opening older bronze files, and
+only the silver files that hold a changed key are rewritten. Gold keeps running sums, which take in
+the changed silver rows and nothing else. Each step commits on its own and notes how far it got,
+so any of them can be repeated or restarted, and equals a fresh build.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,53 +22,59 @@ from tierlake import schemas as S
 from tierlake.functions.columns import is_complete
 from tierlake.functions.dates import time_literal
 from tierlake.operators import running_sums
-from tierlake.operators.dedup import latest_per_key
-from tierlake.operators.diff import align, changed_rows
+from tierlake.operators.dedup import latest_per_key, newest_row
+from tierlake.operators.diff import changed_rows
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.plans import silver
 from tierlake.plans.bronze import layer_transaction
 from tierlake.plans.lineage import Backlog, backlog, mark_sources, pin
 from tierlake.scratch import materialized
 from tierlake.warehouse import Lakehouse, Table
-from tierlake.warehouse.changes import unshared_rows
+from tierlake.warehouse.changes import before_and_after, moved_rows
 from tierlake.warehouse.loading import rejects_name, with_missing_fields
-from tierlake.warehouse.transaction import Transaction
+from tierlake.warehouse.parts import FILE
+from tierlake.warehouse.transaction import Transaction, as_row
 
 log = logging.getLogger(__name__)
 
 Marks = Mapping[str, str] | None
 
 
-def newest_table(refinement: silver.Refinement) -> Table:
-    """The newest version of every key as received, laid out like the silver table."""
-    table = refinement.silver
-    calendar = [table.schema[name] for name in table.partition_by]
-    columns = {field.name: field.dataType for field in (*refinement.bronze.schema, *calendar)}
-    return Table.declare(f"{table.name}_newest", columns, table.key).partitioned_by(*table.partition_by)
+def dropped_table(refinement: silver.Refinement) -> Table:
+    """The newest version, as received, of each key that silver leaves out."""
+    return replace(refinement.bronze, name=f"{refinement.silver.name}_dropped", key=refinement.silver.key)
 
 
 def refresh_silver(lake: Lakehouse, refinement: silver.Refinement, run_time: datetime, marks: Marks = None) -> None:
     """Merge new bronze rows into silver, as inserts, updates and deletes in one commit.
 
-    A late, older row neither overwrites a newer one nor revives an order that was written off.
-    If bronze has lost files, or another job has written silver, every key is decided anew.
+    A late, older row neither overwrites a newer one nor revives an order that was written off. The
+    keys of which bronze has lost rows are decided anew from bronze, and all keys are if another job
+    has written silver. Once bronze tracks the files of its rows, so does silver.
     """
-    table, newest = refinement.silver, newest_table(refinement)
     lake.create_branch(S.SILVER)
     source = pin(lake, refinement.bronze, S.BRONZE)
-    new = backlog(lake, newest, S.SILVER, source)
-    last_written = lake.marks(newest, S.SILVER).get("silver")
+    refinement = _tracking(refinement, source.version.table)
+    table, dropped = refinement.silver, dropped_table(refinement)
+    new = backlog(lake, dropped, S.SILVER, source)
+    last_written = lake.marks(dropped, S.SILVER).get("silver")
     is_in_step = lake.has_table(table, S.SILVER) and lake.version(table, S.SILVER).digest == last_written
-    if is_in_step and new.is_empty:
+    if is_in_step and new.is_empty and set(table.tracking) <= set(lake.version(table, S.SILVER).table.tracking):
         return
     with lake.transaction(S.SILVER, f"Merge new rows into {table.name}") as transaction:
-        if is_in_step and new.only_gained:
-            _merge_arrivals(transaction, refinement, new.rows()[1], run_time)
+        if not (transaction.version(table).parts or transaction.version(dropped).parts):
+            _fill(transaction, refinement, source.read(), run_time)
+        elif not is_in_step:
+            stored = [transaction.read(own, with_file=True) for own in (table, dropped)]
+            _decide(transaction, refinement, source.read(), *stored, False, run_time)
         else:
-            transaction.replace(newest, _laid_out(refinement, refinement.newest(source.read())))
-            cleaned = refinement.clean(transaction.read(newest), run_time)
-            _store_difference(transaction, refinement, transaction.read(table), cleaned, run_time)
+            lost, gained = new.rows()
+            touched = KeyFilter(gained if new.only_gained else lost.union(gained), table.key)
+            stored = [transaction.rows_near(table, touched), touched.apply(transaction.read(dropped, with_file=True))]
+            received = gained if new.only_gained else touched.apply(source.read())
+            _decide(transaction, refinement, received, *stored, new.only_gained, run_time)
         mark_sources(transaction, table, [source], marks)
-        mark_sources(transaction, newest, [source], {"silver": transaction.version(table).digest})
+        mark_sources(transaction, dropped, [source], {"silver": transaction.version(table).digest})
 
 
 def quarantine_new(transaction: Transaction, refinement: silver.Refinement, cleaned: DataFrame) -> None:
@@ -73,10 +82,11 @@ def quarantine_new(transaction: Transaction, refinement: silver.Refinement, clea
     if not refinement.quarantine:
         return
     table = refinement.silver
-    refused = with_missing_fields(table, cleaned.where(refinement.keep() & ~is_complete(table.required)))
+    incomplete = cleaned.where(refinement.keep() & ~is_complete(table.required))
+    refused = with_missing_fields(table, incomplete.select(*table.required))
     rejects = Table.holding(rejects_name(table), refused.schema)
     known = transaction.read(rejects)
-    transaction.append(rejects, refused.join(known, refinement.bronze.columns, "left_anti"))
+    transaction.append(rejects, refused.join(known, refinement.bronze.required, "left_anti"))
 
 
 def refresh_order_analytics(lake: Lakehouse, run_time: datetime, marks: Marks = None) -> None:
@@ -85,7 +95,7 @@ def refresh_order_analytics(lake: Lakehouse, run_time: datetime, marks: Marks =
 
 
 def refresh_order_lineage(lake: Lakehouse, run_time: datetime, marks: Marks = None) -> None:
-    """Bring each file's share of the monthly figures in line with a silver table that keeps ``file_name``."""
+    """Bring each file's share of the monthly figures in line with silver. Orders without a file have no share."""
     _refresh_totals(lake, S.ORDER_LINEAGE, S.ORDER_LINEAGE.key, run_time, marks)
 
 
@@ -116,70 +126,95 @@ def upsert_current_customers(lake: Lakehouse, delivered: DataFrame) -> int:
     complete = delivered.where(is_complete(S.DATED_CUSTOMERS_BRONZE.columns))
     arrivals = complete.select(*S.CUSTOMER, day.alias(first), day.alias(last))
     with layer_transaction(lake, S.SILVER, f"Upsert {table.name}") as transaction:
-        stored = transaction.rows_with_keys(table, arrivals)
-        winners = latest_per_key(
-            stored.unionByName(arrivals), table.key, [last, "signup_date"], F.min(first).alias("_earliest")
-        )
-        current = winners.withColumn(first, F.col("_earliest")).select(*table.columns)
-        return transaction.upsert(table, current.join(stored, table.columns, "left_anti"))
+        stored = transaction.rows_near(table, KeyFilter(arrivals, table.key))
+        known = stored.select(*table.columns, F.struct(as_row(table, stored).alias("old"), FILE).alias("_stored"))
+        figures = F.min(first).alias("_earliest"), F.max("_stored").alias("_was")
+        rivals = known.unionByName(arrivals, allowMissingColumns=True)
+        winners = latest_per_key(rivals, table.key, [last, "signup_date"], *figures)
+        current = winners.withColumn(first, F.col("_earliest"))
+        if not transaction.version(table).parts:
+            return transaction.upsert(table, current)
+        return transaction.apply_changes(table, current.select("_was.*", as_row(table, current).alias("new")))
 
 
 def changes_between(lake: Lakehouse, table: Table, old_id: int, new_id: int, values: list[str]) -> DataFrame:
     """The inserts, updates and deletes that lead from one commit to another."""
-    old, new = unshared_rows(lake, lake.version(table, old_id), lake.version(table, new_id))
-    return changed_rows(align(table.key, values, old=old, new=new), table.key, values)
+    moved = moved_rows(lake, lake.version(table, new_id).table, [new_id], since=old_id)
+    return changed_rows(before_and_after(moved, table.key, values), table.key, values)
 
 
-def _merge_arrivals(
-    transaction: Transaction, refinement: silver.Refinement, arrived: DataFrame, run_time: datetime
-) -> None:
-    """Let the ``arrived`` rows compete with the newest stored ones, and store the keys whose winner changes."""
-    newest, key, columns = newest_table(refinement), list(refinement.silver.key), refinement.bronze.columns
-    with materialized(transaction.rows_with_keys(newest, arrived.select(*key))) as stored:
-        winners = refinement.newest(arrived.select(*columns).union(stored.select(*columns)))
-        was = stored.select(*key, F.struct(*columns).alias("_was"))
-        with materialized(winners.join(was, key, "left").where(~F.struct(*columns).eqNullSafe(F.col("_was")))) as moves:
-            replaced = moves.where("_was IS NOT NULL").select("_was.*")
-            within = _partitions_of(_laid_out(refinement, replaced), newest.partition_by)
-            laid_out = _laid_out(refinement, moves, "_was")
-            transaction.upsert(newest, laid_out, is_new=F.col("_was").isNull(), stored_in=lambda known: within)
-            before = refinement.clean(replaced, run_time).where(refinement.belongs())
-            _store_difference(transaction, refinement, before, refinement.clean(moves, run_time), run_time, within)
-
-
-def _laid_out(refinement: silver.Refinement, newest: DataFrame, *extras: str) -> DataFrame:
-    """Newest versions with the partition columns of their silver rows."""
-    columns = refinement.bronze.columns
-    derived = refinement.derive(newest.withColumn("_received", F.struct(*columns)))
-    return derived.select("_received.*", *refinement.silver.partition_by, *extras)
-
-
-def _partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter that prunes a scan to the partitions of ``rows``. Collects one row for each."""
-    if not partition_by:
-        return F.lit(True)
-    listed = ", ".join(f"'{name}'" for (name,) in rows.select(F.concat_ws("/", *partition_by)).distinct().collect())
-    return F.expr(f"concat_ws('/', {', '.join(partition_by)}) IN ({listed})" if listed else "false")
-
-
-def _store_difference(
+def _kept_as(refinement: silver.Refinement) -> dict[str, str]:
+    """For each bronze column, the silver column that holds its value as received."""
+    return {name: f"received_{name}" if name in refinement.cleaned else name for name in refinement.bronze.columns}
+
+
+def _tracking(refinement: silver.Refinement, stored_bronze: Table) -> silver.Refinement:
+    """The refinement with a silver table from whose rows the received ones can be told."""
+    bronze = refinement.bronze.with_tracking({"file_name": S.TEXT} if "file_name" in stored_bronze.tracking else {})
+    traced = replace(refinement, bronze=bronze)
+    kept = {column: bronze.schema[name].dataType for name, column in _kept_as(traced).items()}
+    return traced.stored_as(refinement.silver.with_tracking(kept))
+
+
+def _cleaned(refinement: silver.Refinement, decided: DataFrame, run_time: datetime) -> DataFrame:
+    """Add the silver columns of each ``winner``, which is a struct of a received row."""
+    copies = {column: F.col(name) for name, column in _kept_as(refinement).items() if column != name}
+    return refinement.clean(decided.select("*", "winner.*").withColumns(copies), run_time, *decided.columns)
+
+
+def _fill(transaction: Transaction, refinement: silver.Refinement, received: DataFrame, run_time: datetime) -> None:
+    """Write silver and its dropped keys for the first time."""
+    with materialized(refinement.newest(received)) as newest:
+        cleaned = _cleaned(refinement, newest.select(F.struct("*").alias("winner")), run_time)
+        transaction.append(refinement.silver, cleaned.where(refinement.belongs()).drop("winner"))
+        dropped = cleaned.where(~refinement.belongs()).select("winner.*")
+        transaction.append(dropped_table(refinement), dropped.hint("rebalance"))
+        quarantine_new(transaction, refinement, cleaned)
+
+
+def _decide(
     transaction: Transaction,
     refinement: silver.Refinement,
-    stored: DataFrame,
-    cleaned: DataFrame,
+    received: DataFrame,
+    kept: DataFrame,
+    dropped: DataFrame,
+    stored_compete: bool,
     run_time: datetime,
-    within: Column | None = None,
 ) -> None:
-    """Turn the ``stored`` silver rows into those of ``cleaned``. Rows that stay the same keep their stamp."""
-    table, fresh = refinement.silver, cleaned.where(refinement.belongs())
-    if transaction.version(table).parts:
-        values = [name for name in table.values if name != "processed_at"]
-        changes = changed_rows(align(table.key, values, old=stored, new=fresh), table.key, values)
-        stamped, action = changes.withColumn("processed_at", time_literal(run_time)), F.col("action")
-        count = transaction.upsert(table, stamped, action == "delete", action == "insert", lambda known: within)
-    else:
-        count = transaction.append(table, fresh)
-    quarantine_new(transaction, refinement, cleaned)
+    """Find the newest version of every key in the three frames, in one shuffle, and store those that differ.
+
+    ``kept`` and ``dropped`` are stored rows with their files. Unless they compete, ``received`` has
+    all versions of their keys, and a key without any goes. A row that reads the same keeps its stamp.
+    """
+    table, columns = transaction.version(refinement.silver).table, refinement.bronze.columns
+    beside = transaction.version(dropped_table(refinement)).table
+
+    def held(name: str, layout: Table, rows: DataFrame) -> Column:
+        return F.struct(as_row(layout, rows).alias("old"), FILE).alias(name)
+
+    as_received = (F.col(column).alias(name) for name, column in _kept_as(refinement).items())
+    rivals = (
+        received.select(*columns),
+        kept.select(*as_received, held("kept", table, kept)),
+        dropped.select(*columns, held("dropped", beside, dropped)),
+    )
+    rivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), rivals)
+    is_stored, version = F.expr("kept IS NOT NULL OR dropped IS NOT NULL"), newest_row([refinement.newest_by], columns)
+    contests = rivals.groupBy(*table.key).agg(
+        F.min(F.when(F.lit(stored_compete) | ~is_stored, version)).alias("newest"),
+        F.max(F.when(is_stored, F.struct(version.alias("version"), "kept", "dropped"))).alias("stored"),
+    )
+    # Only a stored row that competes is known to follow from its version.
+    open_keys = contests.where("NOT newest <=> stored.version") if stored_compete else contests
+    winner = F.expr(f"IF(newest IS NULL, NULL, struct({', '.join(f'newest.{c}' for c in columns)})) AS winner")
+    with materialized(open_keys.select(winner, "stored.kept", "stored.dropped")) as decided:
+        cleaned, belongs = _cleaned(refinement, decided, run_time), refinement.belongs().eqNullSafe(True)
+        reads_same = " AND ".join(f"kept.old.{c} <=> {c}" for c in table.required if c != "processed_at")
+        stamped = cleaned.withColumn("processed_at", F.expr(f"IF({reads_same}, kept.old.processed_at, processed_at)"))
+        new_rows = stamped.select("kept.*", F.when(belongs, as_row(table, stamped)).alias("new"))
+        count = transaction.apply_changes(table, new_rows)
+        transaction.apply_changes(beside, cleaned.select("dropped.*", F.when(~belongs, F.col("winner")).alias("new")))
+        quarantine_new(transaction, refinement, cleaned)
     log.info("%s: %d rows inserted, updated or deleted", table.name, count)
 
 
@@ -209,7 +244,8 @@ def _advance_sums(
 ) -> DataFrame:
     """Apply the backlog of orders to the running sums, and return the figures of every group."""
     if not orders.is_empty:
-        change = running_sums.net_change(*orders.rows(), keys, "total_amount")
+        left, joined = (rows.where(is_complete(keys)) for rows in orders.rows())
+        change = running_sums.net_change(left, joined, keys, "total_amount")
         both = transaction.read(sums).unionByName(change.withColumn("created_at", time_literal(run_time)))
         transaction.replace(sums, running_sums.add_up(both, keys, F.max("created_at").alias("created_at")))
         mark_sources(transaction, sums, [orders.source])

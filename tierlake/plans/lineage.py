@@ -1,7 +1,7 @@
 """Remembering which version of its sources a derived table reflects.
 
-The note is committed together with the table. A later run can therefore tell exactly which files
-are new to it, even after a crash or a rollback.
+The note is committed together with the table. A later run can therefore tell exactly which rows
+have changed since, even after a crash or a rollback.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.catalog import TableVersion
-from tierlake.warehouse.changes import unshared_rows
+from tierlake.warehouse.changes import Move, moves_between, read_moves
 from tierlake.warehouse.transaction import Transaction
 
 
@@ -35,22 +35,23 @@ class Source:
 
 
 class Backlog(NamedTuple):
-    """How a source differs from the version that a derived table last read, if it read any."""
+    """What happened to a source since a derived table last read it. ``is_first`` if it never did."""
 
     source: Source
-    seen: TableVersion | None
+    moves: list[Move]
+    is_first: bool
 
     @property
     def is_empty(self) -> bool:
-        return self.only_gained and not self.source.version.parts_not_in(self.seen)
+        return not (self.is_first or self.moves)
 
     @property
     def only_gained(self) -> bool:
-        return self.seen is not None and not self.seen.parts_not_in(self.source.version)
+        return all(move.sign > 0 for move in self.moves)
 
     def rows(self) -> tuple[DataFrame, DataFrame]:
-        """The rows of the parts that the source lost, and of those that it gained."""
-        return unshared_rows(self.source.lake, self.seen, self.source.version)
+        """The rows that the source lost, and those that it gained. A row that came and went is among both."""
+        return tuple(read_moves(self.source.lake, self.source.version.table, self.moves, sign) for sign in (-1, 1))
 
 
 def pin(lake: Lakehouse, table: Table, branch: str) -> Source:
@@ -70,7 +71,8 @@ def mark_sources(
 def backlog(lake: Lakehouse, table: Table, branch: str, source: Source) -> Backlog:
     """What ``table`` has yet to take in from ``source``."""
     seen = lake.marks(table, branch).get(_mark(source))
-    return Backlog(source, seen and lake.version(source.name, int(seen)))
+    moves = moves_between(lake, source.version.table, seen and int(seen), source.commit_id)
+    return Backlog(source, moves, is_first=seen is None)
 
 
 def _mark(source: Source) -> str:

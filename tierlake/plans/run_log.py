@@ -102,7 +102,7 @@ def blame_runs(lake: Lakehouse, table: str, branch: str, key: Sequence[str] = ()
 
 def _count_steps(lake: Lakehouse, table: Table, commit_ids: Sequence[int], with_updates: bool) -> DataFrame:
     if table.key:
-        values = [name for name in table.values if with_updates and name not in STAMPS]
+        values = [name for name in table.values if with_updates and name not in (*STAMPS, *table.tracking)]
         kinds = {"inserted": "insert", "updated": "update", "deleted": "delete"}
         changes = row_changes(lake, table, commit_ids, table.key, values)
         return changes.groupBy("step").agg(

@@ -37,7 +37,7 @@ class Refinement:
 
     ``derive`` adds the silver columns to the newest versions. Rows for which ``keep`` is false
     are dropped by design. ``quarantine`` is set where ``derive`` can leave a required column
-    null; such rows go to a rejects table.
+    null; such rows go to a rejects table. ``cleaned`` are the columns whose values ``derive`` alters.
     """
 
     bronze: Table
@@ -45,11 +45,12 @@ class Refinement:
     newest_by: str
     derive: Callable[[DataFrame], DataFrame]
     keep: Callable[[], Column]
+    cleaned: tuple[str, ...]
     quarantine: bool = False
 
     def newest(self, received: DataFrame) -> DataFrame:
         """The newest complete version of each key; ties go to the smallest values."""
-        complete = received.select(*self.bronze.columns).where(is_complete(self.bronze.columns))
+        complete = received.select(*self.bronze.columns).where(is_complete(self.bronze.required))
         return latest_per_key(complete, self.silver.key, [self.newest_by])
 
     def clean(self, newest: DataFrame, run_time: datetime, *extras: str) -> DataFrame:
@@ -59,7 +60,7 @@ class Refinement:
 
     def belongs(self) -> Column:
         """Whether a cleaned row is part of the silver table."""
-        return self.keep() & is_complete(self.silver.columns) if self.quarantine else self.keep()
+        return self.keep() & is_complete(self.silver.required) if self.quarantine else self.keep()
 
     def rows(self, received: DataFrame, run_time: datetime) -> DataFrame:
         """The silver table for these received rows."""
@@ -82,7 +83,12 @@ def _derive_customer_columns(customers: DataFrame) -> DataFrame:
 
 
 ORDERS = Refinement(
-    S.ORDERS_BRONZE, S.ORDERS_SILVER, "created_at", _derive_order_columns, lambda: is_positive(F.col("total_amount"))
+    S.ORDERS_BRONZE,
+    S.ORDERS_SILVER,
+    "created_at",
+    _derive_order_columns,
+    lambda: is_positive(F.col("total_amount")),
+    cleaned=("status",),
 )
 ORDERS_BY_MONTH = ORDERS.stored_as(S.ORDERS_SILVER_BY_MONTH)
 CUSTOMERS = Refinement(
@@ -91,6 +97,7 @@ CUSTOMERS = Refinement(
     "signup_date",
     _derive_customer_columns,
     lambda: F.col("email").isNotNull(),
+    cleaned=("email",),
     quarantine=True,
 )
 

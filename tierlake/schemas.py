@@ -1,6 +1,6 @@
 """The shop's tables: what arrives, and what the bronze, silver and gold layers hold.
 
-Every field of a layer table is required. All times are in UTC and carry no zone.
+Every field of a layer table is required, but for its tracking columns. All times are in UTC and carry no zone.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 AMOUNT = T.DoubleType()
 FLAG = T.BooleanType()
+BYTES = T.BinaryType()
 
 # Each layer is written on the branch of its name.
 BRONZE = "bronze"
@@ -31,13 +32,13 @@ CUSTOMER = {"customer_id": TEXT, **CUSTOMER_VALUES}
 CALENDAR = {"year": INT, "month": INT, "quarter": INT}
 LINE_ORIGIN = {"file_name": TEXT, "line_no": LONG}
 
-# Bronze holds rows as received. Daily feeds also keep the day on which each row came, and
-# traced loads its file. A warehouse has one of these forms, whichever its first load created.
+# Bronze holds rows as received. Daily feeds also track the day on which each row came, and traced
+# loads its file. These are the same tables: a load adds the tracking columns that it has.
 ORDERS_BRONZE = Table.declare("orders_bronze", ORDER)
 CUSTOMERS_BRONZE = Table.declare("customers_bronze", CUSTOMER)
-DATED_ORDERS_BRONZE = Table.declare("orders_bronze", {**ORDER, DELIVERED_ON: DAY})
-DATED_CUSTOMERS_BRONZE = Table.declare("customers_bronze", {**CUSTOMER, DELIVERED_ON: DAY})
-TRACED_ORDERS_BRONZE = Table.declare("orders_bronze", {**ORDER, "file_name": TEXT})
+DATED_ORDERS_BRONZE = ORDERS_BRONZE.with_tracking({DELIVERED_ON: DAY})
+DATED_CUSTOMERS_BRONZE = CUSTOMERS_BRONZE.with_tracking({DELIVERED_ON: DAY})
+TRACED_ORDERS_BRONZE = ORDERS_BRONZE.with_tracking({"file_name": TEXT})
 CUSTOMER_RESPONSES_BRONZE = Table.declare("customer_responses_bronze", {**LINE_ORIGIN, **CUSTOMER})
 USERS_BRONZE = Table.declare(
     "users_bronze",
@@ -51,10 +52,8 @@ ORDERS_SILVER = Table.declare(
     {"order_id": TEXT, **ORDER_VALUES, **CALENDAR, "is_completed": INT, "processed_at": TIME},
     key=["order_id"],
 )
-ORDERS_SILVER_BY_MONTH = ORDERS_SILVER.partitioned_by("year", "month")
-TRACED_ORDERS_SILVER = Table.declare(
-    "orders_silver", {**{field.name: field.dataType for field in ORDERS_SILVER.schema}, "file_name": TEXT}, ["order_id"]
-).partitioned_by("year", "month")
+# Most changes are to recent orders, and sorting gathers those in few files.
+ORDERS_SILVER_BY_MONTH = ORDERS_SILVER.partitioned_by("year", "month").with_files(sorted_by=("order_date",))
 CUSTOMERS_SILVER = Table.declare(
     "customers_silver", {**CUSTOMER, "email_domain": TEXT, "processed_at": TIME}, key=["customer_id"]
 )
@@ -118,6 +117,12 @@ QUARTERLY_COMPLETION = Table.declare(
     },
     key=["year", "quarter"],
 )
+RETENTION_COUNTS = [f"{kind}_customers" for kind in ("active", "new", "retained", "returning", "lost")]
+CUSTOMER_RETENTION = Table.declare(
+    "customer_retention",
+    {"year": INT, "month": INT, **dict.fromkeys([*RETENTION_COUNTS, "customers_to_date"], LONG)},
+    key=["year", "month"],
+)
 
 LAYER_TABLES = {
     BRONZE: (ORDERS_BRONZE.name, CUSTOMERS_BRONZE.name),

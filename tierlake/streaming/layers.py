@@ -3,7 +3,7 @@
 The newest version of each key lives in the stream's state. A written-off order stays there, which
 is why an older row that arrives later cannot bring it back. The state also knows whether a key is
 new and in which months it has been, so a piece appends its new keys and rewrites only the silver
-files that hold its others. Gold takes in those files, and never rereads the rest.
+files that hold its others. Gold takes in the changed rows, and never rereads the rest.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tierlake import schemas as S
 from tierlake.functions.columns import is_complete
 from tierlake.functions.dates import utc_now
 from tierlake.operators.dedup import newest_row
-from tierlake.plans import incremental, silver
+from tierlake.plans import bronze, incremental, silver
 from tierlake.scratch import materialized
 from tierlake.streaming.runner import StreamJob, piece_time, query_id
 from tierlake.warehouse import Lakehouse, Table
@@ -33,9 +33,11 @@ Clock = Callable[[], datetime]
 
 def bronze_job(lake: Lakehouse, table: Table, received: DataFrame) -> StreamJob:
     """Append each piece to a bronze table; rows that lack a required field go to its rejects."""
-    return StreamJob(
-        lake, table.name, received, S.BRONZE, table, lambda transaction, piece: load(transaction, table, piece)
-    )
+
+    def write(transaction: Transaction, piece: DataFrame) -> None:
+        load(transaction, table, piece.where(~bronze.is_withdrawn(transaction, table)))
+
+    return StreamJob(lake, table.name, received, S.BRONZE, table, write)
 
 
 def silver_orders_job(lake: Lakehouse, orders: DataFrame, clock: Clock = utc_now) -> StreamJob:
@@ -119,8 +121,8 @@ def _upsert(
     cleaned = refinement.clean(newest, run_time, "is_new", "homes")
     # The state knows where keys are stored only as long as no other job has written the table.
     if not version.parts or version.marks.get(mark) == version.digest:
-        transaction.upsert(table, cleaned, deleted, F.col("is_new"), homes)
+        transaction.upsert(table, cleaned, deleted, F.col("is_new"), homes, stamps=["processed_at"])
         transaction.mark(table, mark, transaction.version(table).digest)
     else:
-        transaction.upsert(table, cleaned, deleted)
-    incremental.quarantine_new(transaction, refinement, cleaned.select(*table.columns))
+        transaction.upsert(table, cleaned, deleted, stamps=["processed_at"])
+    incremental.quarantine_new(transaction, refinement, cleaned)

@@ -1,9 +1,15 @@
-"""What commits did to the rows of a table. Only the parts in which two versions differ are read."""
+"""What commits did to the rows of a table, at a cost that follows the rows they changed.
+
+An append is read from the parts that it added, and a delete or update from the changed rows that it
+noted. Only where a commit replaced parts without such a note are the old and the new ones compared.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,49 +18,93 @@ from tierlake.errors import RefusedChangeError
 from tierlake.frames import local_frame
 from tierlake.functions.columns import named
 from tierlake.operators.diff import change_type
+from tierlake.warehouse import parts as P
 from tierlake.warehouse.catalog import TableVersion
 from tierlake.warehouse.lakehouse import Lakehouse
-from tierlake.warehouse.parts import part_label, part_label_of_file
 from tierlake.warehouse.tables import Table
 
 # Columns that say when a row was written, and not what it holds.
 STAMPS = ("processed_at", "created_at")
 
+_NOTED_SIGN = f"IF({P.CHANGE} IN ('{P.DELETED}', '{P.REPLACED}'), -1, 1)"
+
+
+class Move(NamedTuple):
+    """Rows that joined a table (``sign`` 1), left it (-1), or are noted as changes (0), in some ``turn``."""
+
+    part: str
+    sign: int
+    turn: int
+
+
+def unshared_rows(lake: Lakehouse, old: TableVersion, new: TableVersion) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files that only ``old`` has, and of those that only ``new`` has, in the columns of ``new``."""
+    gone, come = P.files_not_in(old.parts, new.parts), P.files_not_in(new.parts, old.parts)
+    return lake.store.read_parts(new.table, gone), lake.store.read_parts(new.table, come)
+
 
-def unshared_rows(lake: Lakehouse, old: TableVersion | None, new: TableVersion) -> tuple[DataFrame, DataFrame]:
-    """The rows of the parts that only ``old`` has, and of those that only ``new`` has, in the columns of ``new``."""
-    gone = old.parts_not_in(new) if old else ()
-    return lake.store.read_parts(new.table, gone), lake.store.read_parts(new.table, new.parts_not_in(old))
+def moves_between(lake: Lakehouse, table: Table, old_id: int | None, new_id: int) -> list[Move]:
+    """What leads from the table at one commit, or from nothing, to the table at another. Reads no data."""
 
+    def at(commit_id: int | None) -> TableVersion:
+        return commit_id is not None and lake.catalog.resolve(commit_id).tables.get(table.name) or TableVersion(table)
 
-def moved_rows(lake: Lakehouse, table: Table, commit_ids: Sequence[int]) -> DataFrame:
-    """Rows of ``table`` with a ``step``, the place of a commit in ``commit_ids``, and a ``sign``.
+    old, new, moves = at(old_id), at(new_id), []
+    for back, commit in enumerate(lake.catalog.log(new_id) if old.parts else ()):
+        after, before = at(commit.commit_id), at(commit.parent_id)
+        if after.digest == old.digest:
+            return moves
+        if after.rewrite and after.rewrite[:2] == (before.digest, after.digest):
+            moves += [Move(after.rewrite.changes, 0, -back)] if after.rewrite.changes else []
+        elif before.parts and not before.parts_not_in(after):
+            moves += [Move(part, 1, -back) for part in after.parts_not_in(before)]
+        else:
+            break
+    return [Move(part, sign, 0) for sign, a, b in ((-1, old, new), (1, new, old)) for part in a.parts_not_in(b)]
 
-    The sign is 1 where the commit has the row's part and the one before it does not, and -1 the
-    other way round. Each part is scanned once, however many commits there are.
+
+def read_moves(lake: Lakehouse, table: Table, moves: Sequence[Move], sign: int) -> DataFrame:
+    """The rows that ``moves`` added (``sign`` 1) or took away (-1). A row that came and went is among both."""
+    rows = lake.store.read_parts(table, [move.part for move in moves if move.sign == sign])
+    if noted := [move.part for move in moves if not move.sign]:
+        changed = lake.store.read_changes(table, noted).where(f"{_NOTED_SIGN} = {sign}")
+        rows = rows.union(changed.drop(P.CHANGE, P.FILE))
+    return rows
+
+
+def moved_rows(lake: Lakehouse, table: Table, commit_ids: Sequence[int], since: int | None = None) -> DataFrame:
+    """The rows that joined (``sign`` 1) or left (-1) from commit ``since``, or from nothing, to each next one.
+
+    ``step`` is that commit's place in ``commit_ids``, and ``turn`` orders the moves within a step.
+    Each folder is scanned once, however many commits there are.
     """
-    versions = [
-        lake.catalog.resolve(commit_id).tables.get(table.name) or TableVersion(table) for commit_id in commit_ids
-    ]
-    moves = [
-        (part, step, sign)
-        for step, (old, new) in enumerate(pairwise([TableVersion(table), *versions]))
-        for sign, parts in ((1, new.parts_not_in(old)), (-1, old.parts_not_in(new)))
-        for part in parts
-    ]
-    labelled = {(part_label(part), step, sign) for part, step, sign in moves}
-    rows = lake.store.read_parts(table, sorted({move[0] for move in moves}), with_file=True)
-    steps = local_frame(lake.spark, labelled, "_part string, step int, sign int")
-    return rows.join(steps, part_label_of_file() == F.col("_part")).select(*map(named, table.columns), "step", "sign")
+    spans = enumerate(pairwise([since, *commit_ids]))
+    moves = [(step, *move) for step, span in spans for move in moves_between(lake, table, *span)]
+    folders, noted = ({P.folder_of(part) for _, part, sign, _ in moves if bool(sign) == own} for own in (True, False))
+    scans = [lake.store.read_parts(table, sorted(folders), with_file=True).withColumn(P.CHANGE, F.lit(""))]
+    scans += [lake.store.read_changes(table, sorted(noted))] if noted else []
+    labelled = {(P.part_label(part), tuple(P.retired_files(part)), step, *move) for step, part, *move in moves}
+    steps = local_frame(lake.spark, labelled, "_part string, _retired array<string>, step int, _sign int, turn int")
+    rows = reduce(DataFrame.unionByName, scans).join(steps, P.part_label_of_file() == F.col("_part"))
+    counting = rows.where(f"size(_retired) = 0 OR NOT array_contains(_retired, substring_index({P.FILE}, '/', -1))")
+    sign = F.expr(f"IF(_sign = 0, {_NOTED_SIGN}, _sign) AS sign")
+    return counting.select(*map(named, table.columns), "step", "turn", sign)
+
+
+def before_and_after(moved: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per ``step`` and unique ``key`` of moved rows: its ``old`` and ``new`` ``values``, null where it was absent."""
+    row, order = F.struct(*map(named, values), F.lit(True).alias("_present")), F.expr("4 * turn + sign")
+    return moved.groupBy(*map(named, key), "step").agg(
+        F.min_by(F.when(F.col("sign") < 0, row), order).alias("old"),
+        F.max_by(F.when(F.col("sign") > 0, row), order).alias("new"),
+    )
 
 
 def row_changes(
     lake: Lakehouse, table: Table, commit_ids: Sequence[int], key: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Per ``step`` and unique ``key``: the ``change``, which is ``insert``, ``delete`` or ``update`` of ``values``."""
-    row = F.struct(*map(named, values), F.lit(True).alias("_present"))
-    sides = (F.max(F.when(F.col("sign") == sign, row)).alias(side) for side, sign in (("old", -1), ("new", 1)))
-    compared = moved_rows(lake, table, commit_ids).groupBy(*map(named, key), "step").agg(*sides)
+    compared = before_and_after(moved_rows(lake, table, commit_ids), key, values)
     changes = compared.select(*map(named, key), "step", change_type(F.col("old"), F.col("new")).alias("change"))
     return changes.where("change IS NOT NULL")
 
@@ -66,14 +116,14 @@ def blame(
 
     Returns its ``key`` (by default the table's), ``change_count``, ``first_commit_id``, and of the
     last such commit ``last_commit_id``, ``committed_at``, ``author`` and ``last_change``. A commit
-    that only rewrote the row, or changed the columns in ``ignore``, takes no blame.
+    that only rewrote the row, or changed tracking columns or those in ``ignore``, takes no blame.
     """
     layout = lake.version(table, branch).table
     key = key or layout.key
     if not key:
         raise RefusedChangeError(f"{table} has no key; name the columns that identify a row")
     commits = list(lake.catalog.log(branch))[::-1]
-    values = [name for name in layout.columns if name not in (*key, *ignore)]
+    values = [name for name in layout.columns if name not in (*key, *ignore, *layout.tracking)]
     changes = row_changes(lake, layout, [commit.commit_id for commit in commits], key, values)
     written = F.when(F.col("change") != "delete", F.col("step"))
     keys = changes.groupBy(*map(named, key)).agg(

@@ -12,9 +12,10 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.files import Usage
 from tierlake.warehouse.catalog import MAIN
 from tierlake.warehouse.lakehouse import Lakehouse
-from tierlake.warehouse.parts import FILE, partition_of
+from tierlake.warehouse.parts import FILE, folder_of, partition_of, retired_files
 from tierlake.warehouse.tables import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -47,11 +48,7 @@ def compact(
             return False
         bins = _pack(lake.store.list_files(layout, parts), layout.partition_by, target_bytes)
         binned = lake.store.read_parts(layout, parts, with_file=True).join(bins, FILE).drop(FILE)
-        transaction.detach(name, parts)
-        transaction.append(name, binned.repartitionById(bin_count, "_bin").drop("_bin"), rebalance=False)
-        # A job that noted the table's files to detect other writers need not take this for one.
-        for mark in (mark for mark, value in version.marks.items() if value == version.digest):
-            transaction.mark(name, mark, transaction.version(name).digest)
+        transaction.rearrange(name, parts, binned.repartitionById(bin_count, "_bin").drop("_bin"))
         return True
 
 
@@ -59,9 +56,10 @@ def _fragmented_parts(lake: Lakehouse, parts: tuple[str, ...], target_bytes: int
     """The parts worth packing, and the most bins that they can fill."""
     small_parts = defaultdict(dict)
     for part in parts:
-        usage = lake.root.usage([part])
-        if usage.bytes < usage.files * target_bytes * SMALL_FILE_SHARE:
-            small_parts[partition_of(part)][part] = usage
+        files, size = lake.root.usage([folder_of(part)])
+        if size < files * target_bytes * SMALL_FILE_SHARE:
+            current = files - len(retired_files(part))
+            small_parts[partition_of(part)][part] = Usage(current, size * current // files)
     fragmented, bin_count = [], 0
     for usages in small_parts.values():
         bins = max(1, math.ceil(sum(usage.bytes for usage in usages.values()) / target_bytes))

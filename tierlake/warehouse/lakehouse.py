@@ -14,7 +14,7 @@ from tierlake.files import Folder
 from tierlake.functions.columns import named
 from tierlake.scratch import scratch_folder
 from tierlake.warehouse.catalog import BRANCH, MAIN, TAG, Catalog, Commit, TableVersion
-from tierlake.warehouse.parts import PartStore
+from tierlake.warehouse.parts import PartStore, Period
 from tierlake.warehouse.tables import Table
 from tierlake.warehouse.transaction import Transaction
 
@@ -86,13 +86,15 @@ class Lakehouse:
         ref: str | int = MAIN,
         where: str | None = None,
         columns: Sequence[str] | None = None,
+        period: Period | None = None,
     ) -> DataFrame:
         """A table at one version, which later commits do not affect.
 
-        The SQL filter ``where`` and the list of ``columns`` reach the scan, which then skips the
-        partitions, row groups and columns it does not need.
+        The SQL filter ``where``, the ``period`` and the list of ``columns`` reach the scan, which then
+        skips the partitions, row groups and columns it does not need.
         """
-        rows = self.store.read(self.version(table, ref))
+        version = self.version(table, ref)
+        rows = self.store.read_parts(version.table, version.parts, period=period)
         rows = rows.where(where) if where else rows
         return rows.select(*map(named, columns)) if columns else rows
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,22 +31,20 @@ def load(
     rows: DataFrame,
     quarantine: bool = True,
     replace: bool = False,
-    context: Sequence[str] = (),
 ) -> LoadCounts:
     """Append ``rows``, or make them the whole content if ``replace`` is set.
 
     With ``quarantine``, a row that lacks a required value goes to the rejects table, where
     ``missing_fields`` names what it lacks. Without it, such a row fails the whole write.
-    ``context`` are extra columns of ``rows`` that only the rejects keep.
     """
     stored = transaction.version(table).table
-    stored.check(rows.drop(*context).schema)
+    stored.check(rows.schema)
     if replace:
         transaction.truncate(table)
     if not quarantine:
-        return LoadCounts(transaction.append(table, rows.drop(*context)), 0)
+        return LoadCounts(transaction.append(table, rows), 0)
 
-    explained = with_missing_fields(stored, rows.selectExpr(*map(quoted, [*stored.columns, *context])))
+    explained = with_missing_fields(stored, rows.selectExpr(*(quoted(c) for c in stored.columns if c in rows.columns)))
     rejects = Table.holding(rejects_name(table), explained.schema)
     if replace:
         transaction.truncate(transaction.widen(rejects).name)

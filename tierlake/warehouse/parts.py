@@ -1,7 +1,8 @@
 """Reading and writing the Parquet folders that tables are made of.
 
 Every write goes to a folder of its own, ``<table>/_write=<id>/_group=<name>``, with any partition
-folders below it. No file is ever changed, so branches share their files freely.
+folders below it. No file is ever changed, so branches share their files freely. A *part* is such a
+folder, followed by the names of any of its files that have since been rewritten and no longer count.
 
 Projections that cover all columns of a table are written as SQL text. That is one call into the
 JVM however wide the table is, where ``Column`` objects cost several calls each.
@@ -10,7 +11,9 @@ JVM however wide the table is, where ``Column`` objects cost several calls each.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 from queue import Empty, SimpleQueue
 from threading import Thread
 from typing import NamedTuple
@@ -22,13 +25,18 @@ from pyspark.sql import types as T
 from tierlake.errors import SchemaMismatchError
 from tierlake.files import Folder
 from tierlake.frames import local_frame
-from tierlake.functions.columns import quoted, sql_text
+from tierlake.functions.columns import named, quoted, sql_text
+from tierlake.functions.dates import time_literal
 from tierlake.warehouse.catalog import TableVersion
-from tierlake.warehouse.tables import Table
+from tierlake.warehouse.tables import FileLayout, Table
 
 # An extra column that reads can supply: a row's data file.
 FILE = "_file"
 
+# What happened to a changed row. An update is two rows, its old and its new version.
+CHANGE = "_change"
+INSERTED, DELETED, REPLACED, UPDATED = "insert", "delete", "before_update", "update"
+
 # The name of the only group in a write that is not divided into batches.
 WHOLE = "all"
 
@@ -37,6 +45,15 @@ COUNT_WAIT_SECONDS = 30
 
 _GROUP = "_group"
 _FILE_PATH = f"_metadata.file_path AS {FILE}"
+_WITHOUT = "\t"
+
+
+class Period(NamedTuple):
+    """The rows whose time ``column`` lies from ``start`` up to, but not including, ``end``."""
+
+    column: str
+    start: datetime
+    end: datetime
 
 
 class Written(NamedTuple):
@@ -44,6 +61,14 @@ class Written(NamedTuple):
     rows: int
 
 
+class Changes(NamedTuple):
+    """A folder of changed rows, the number of changes, and the data files in which the old rows lie."""
+
+    folder: str
+    count: int
+    files: list[str]
+
+
 class SortedOut(NamedTuple):
     """The folders of kept and of rejected rows, by batch name, and the rows in all of them."""
 
@@ -64,33 +89,52 @@ class PartStore:
         """The rows of a table version: a plain scan of its folders."""
         return self.read_parts(version.table, version.parts)
 
-    def read_parts(self, table: Table, parts: Sequence[str], with_file: bool = False) -> DataFrame:
-        """The rows in ``parts``, on request each with the location of its ``FILE``."""
+    def read_parts(
+        self, table: Table, parts: Sequence[str], with_file: bool = False, period: Period | None = None
+    ) -> DataFrame:
+        """The rows in ``parts``, or those of a ``period``, on request each with the location of its ``FILE``."""
         if not parts:
             schema = T.StructType([T.StructField(field.name, field.dataType) for field in table.schema])
             return local_frame(self._spark, [], schema.add(FILE, "string") if with_file else schema)
-        files = self._reader(table).schema(_stored_schema(table)).parquet(*map(self._root.path, parts))
-        return files.selectExpr(*_current_names(table), *([_FILE_PATH] if with_file else []))
-
-    def parts_with(self, table: Table, parts: Sequence[str], matching: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The parts that hold a row which ``matching`` lets through. Collects one name per part."""
-        if not parts:
+        files = self._reader(table).schema(_stored_schema(table)).parquet(*self._paths(parts))
+        if period:
+            files = files.where(_is_within(table, period))
+        return _current_files(files, parts).selectExpr(*_current_names(table), *([_FILE_PATH] if with_file else []))
+
+    def files_with(self, version: TableVersion, matching: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The data files that hold a row which ``matching`` lets through. Collects one location per file."""
+        if not version.parts:
             return []
-        rows = matching(self.read_parts(table, parts, with_file=True))
-        found = {name for (name,) in rows.select(part_label_of_file()).distinct().collect()}
-        return [part for part in parts if part_label(part) in found]
+        rows = matching(self.read_parts(version.table, version.parts, with_file=True))
+        return [file for (file,) in rows.select(FILE).distinct().collect()]
+
+    def split_off(self, parts: Sequence[str], files: Collection[str]) -> tuple[list[str], list[str]]:
+        """``parts`` divided in two: the given ``files``, and all others. One attached from elsewhere stays whole."""
+        names, chosen, others = defaultdict(list), [], []
+        for folder, _, name in (file.rpartition("/") for file in sorted(files)):
+            names[part_label(folder)].append(name)
+        for part in parts:
+            folder, own = folder_of(part), names.get(part_label(part))
+            if not own:
+                others.append(part)
+            elif not part_label(part) or len(own) + len(retired_files(part)) == self._root.count(f"{folder}/part-*"):
+                chosen.append(part)
+            else:
+                chosen += [f"{folder}/{name}" for name in own]
+                others.append(_WITHOUT.join([folder, *sorted([*retired_files(part), *own])]))
+        return chosen, others
 
     def list_files(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """One row per data file: its partition values, ``FILE`` and ``file_size``. Opens none."""
         if not parts:
             no_rows = self.read_parts(table, parts, with_file=True)
             return no_rows.selectExpr(*map(quoted, table.partition_by), FILE, "0L AS file_size")
-        files = self._reader(table).format("binaryFile").load([self._root.path(part) for part in parts])
+        files = self._reader(table).format("binaryFile").load(self._paths(parts))
         values = (
             F.col(quoted(table.stored_name(name))).cast(table.schema[name].dataType).alias(name)
             for name in table.partition_by
         )
-        return files.select(*values, F.expr(_FILE_PATH), "_metadata.file_size")
+        return _current_files(files, parts).select(*values, F.expr(_FILE_PATH), "_metadata.file_size")
 
     def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> Written:
         """Write ``rows``, giving one folder per partition. A missing required value fails it all.
@@ -101,20 +145,32 @@ class PartStore:
         table.check(rows.schema)
         if rebalance and table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        stored = rows.selectExpr(*_aliased(_stored_values(table)))
+        stored = rows.selectExpr(*_aliased(_stored_values(table, rows)))
         partition_by = [table.stored_name(column) for column in table.partition_by]
         folder = f"{self._new_write(table)}/{_GROUP}={WHOLE}"
-        (count,) = self._save(stored, folder, partition_by, counts=["count(*)"])
+        (count,) = self._save(table, stored, folder, partition_by, ["count(*)"])
         if not count:
             return Written((), 0)
         folders = self._root.glob(folder + "/*=*" * len(partition_by)) if partition_by else [folder]
         return Written(tuple(folders), count)
 
+    def write_changes(self, table: Table, rows: DataFrame) -> Changes:
+        """Write changed ``rows``, each with its ``CHANGE``, and with its ``FILE`` if it is a stored one."""
+        stored = rows.selectExpr(*_aliased(_stored_values(table, rows)), CHANGE, FILE)
+        folder = f"{self._new_write(table)}/{_GROUP}=changes"
+        figures = [f"count_if({CHANGE} <> '{REPLACED}')", f"collect_set({FILE})"]
+        return Changes(folder, *self._save(Table(table.name, table.schema), stored, folder, [], figures))
+
+    def read_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in folders of changes, each with its ``CHANGE`` and the ``FILE`` in which that is noted."""
+        files = self._spark.read.schema(_stored_schema(table).add(CHANGE, "string")).parquet(*self._paths(folders))
+        return files.selectExpr(*_current_names(table), CHANGE, _FILE_PATH)
+
     def write_batches(self, table: Table, rows: DataFrame, batch: Column) -> dict[str, str]:
         """Write one folder for each folder-safe value of ``batch``, and return them by that value."""
         folder = self._new_write(table)
-        stored = rows.withColumn(_GROUP, batch).selectExpr(*_aliased(_stored_values(table)), _GROUP)
-        self._save(stored.hint("rebalance", _GROUP), folder, [_GROUP], ["count(*)"])
+        stored = rows.withColumn(_GROUP, batch).selectExpr(*_aliased(_stored_values(table, rows)), _GROUP)
+        self._save(table, stored.hint("rebalance", _GROUP), folder, [_GROUP], ["count(*)"])
         return {part.rpartition("=")[2]: part for part in self._root.glob(f"{folder}/{_GROUP}=*")}
 
     def write_sorted_out(
@@ -130,7 +186,7 @@ class PartStore:
         table.check(rows.schema, allow_extra=True)
         if table.partition_by or rejects.partition_by:
             raise SchemaMismatchError(f"{table.name} is partitioned; write its rejects separately")
-        kept = _stored_values(table)
+        kept = _stored_values(table, rows)
         refused = {rejects.stored_name(name): quoted(name) for name in rejects.columns if name in rows.columns}
         values = {
             name: f"IF(_rejected, {refused.get(name, 'NULL')}, {kept.get(name, 'NULL')})" for name in kept | refused
@@ -141,20 +197,27 @@ class PartStore:
         folder = self._new_write(table)
         folders = {"kept": {}, "rejected": {}}
         counts = [f"count_if(startswith({_GROUP}, '{side}'))" for side in folders]
-        kept_rows, rejected_rows = self._save(judged.selectExpr(*_aliased(values)), folder, [_GROUP], counts)
+        kept_rows, rejected_rows = self._save(table, judged.selectExpr(*_aliased(values)), folder, [_GROUP], counts)
         for part in self._root.glob(f"{folder}/{_GROUP}=*"):
             side, name = part.rpartition("=")[2].split("-", 1)
             folders[side][name] = part
         return SortedOut(folders["kept"], folders["rejected"], kept_rows, rejected_rows)
 
-    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str], counts: Sequence[str]) -> list[int]:
-        """Write ``rows`` and return the SQL aggregates ``counts``, which are taken on the way."""
+    def _save(self, table: Table, rows: DataFrame, folder: str, by: Sequence[str], aggregates: Sequence[str]) -> list:
+        """Write ``rows`` in folders ``by`` some columns, and return SQL ``aggregates`` that are taken on the way."""
         path, seen = self._root.path(folder), Observation()
-        figures = F.expr(f"array({', '.join(counts)}) AS counts")
-        writer = rows.observe(seen, figures).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-        found = _observed(seen) or self._spark.read.schema(rows.schema).parquet(path).agg(figures).first()
-        return list(found["counts"])
+        figures = [F.expr(f"{aggregate} AS figure_{number}") for number, aggregate in enumerate(aggregates)]
+        observed = rows.observe(seen, *figures)
+        if dated := [name for name in table.files.dated if name in rows.columns]:
+            observed = observed.withColumns({_day_of(name): named(name).cast("date") for name in dated})
+        if sorted_by := [name for name in table.files.sorted_by if name in rows.columns]:
+            observed = observed.sortWithinPartitions(*map(quoted, [*by, *sorted_by]))
+        observed.write.partitionBy(*by).options(**_write_options(table.files)).parquet(path)
+        found = _observed(seen) or self._spark.read.schema(rows.schema).parquet(path).agg(*figures).first()
+        return [found[f"figure_{number}"] for number in range(len(figures))]
+
+    def _paths(self, parts: Sequence[str]) -> list[str]:
+        return [self._root.path(folder_of(part)) for part in parts]
 
     def _reader(self, table: Table) -> DataFrameReader:
         reader = self._spark.read
@@ -164,19 +227,58 @@ class PartStore:
         return f"{table.name}/_write=w{uuid.uuid4().hex}"
 
 
+def folder_of(part: str) -> str:
+    return part.partition(_WITHOUT)[0]
+
+
+def retired_files(part: str) -> list[str]:
+    """The names of the files in a part's folder that no longer belong to it."""
+    return part.split(_WITHOUT)[1:]
+
+
 def partition_of(part: str) -> str:
     """The partition folders at the end of a part, such as ``year=2024/month=6``."""
-    return part.partition(f"/{_GROUP}=")[2].partition("/")[2]
+    return folder_of(part).partition(f"/{_GROUP}=")[2].partition("/")[2]
 
 
 def part_label(part: str) -> str:
     """What tells a part from the others of its table. All that were attached from elsewhere share one label."""
-    return "".join(part.partition("_write=")[1:])
+    return folder_of(part).partition("/_write=")[2]
 
 
 def part_label_of_file() -> Column:
     """The label of the part that holds a row's ``FILE``."""
-    return F.regexp_extract(FILE, r"(_write=.*)/[^/]*\z", 1)
+    below = f"split_part({FILE}, '/_write=', 2)"
+    return F.expr(f"left({below}, length({below}) - length(substring_index({below}, '/', -1)) - 1)")
+
+
+def files_not_in(parts: Sequence[str], others: Sequence[str]) -> list[str]:
+    """What ``parts`` hold and ``others`` do not: whole parts, and single files of the folders that both have."""
+    theirs, found = {folder_of(part): set(retired_files(part)) for part in others}, []
+    for part in parts:
+        if (folder := folder_of(part)) in theirs:
+            found += [f"{folder}/{name}" for name in sorted(theirs[folder].difference(retired_files(part)))]
+        else:
+            found.append(part)
+    return found
+
+
+def _current_files(files: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Spark applies a filter on the path when it lists the files, so the retired ones are never opened."""
+    retired = ", ".join(sql_text(f"{part_label(part)}/{name}") for part in parts for name in retired_files(part))
+    return files.where(f"substring_index(_metadata.file_path, '/_write=', -1) NOT IN ({retired})") if retired else files
+
+
+def _write_options(layout: FileLayout) -> dict[str, object]:
+    options = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        "maxRecordsPerFile": layout.rows_per_file,
+        "parquet.block.row.count.limit": layout.rows_per_group,
+    }
+    for name in layout.indexed:
+        options[f"parquet.bloom.filter.enabled#{name}"] = True
+        options[f"parquet.bloom.filter.expected.ndv#{name}"] = layout.rows_per_group
+    return {name: value for name, value in options.items() if value is not None}
 
 
 def _observed(seen: Observation) -> dict | None:
@@ -194,16 +296,32 @@ def _observed(seen: Observation) -> dict | None:
 
 
 def _stored_schema(table: Table) -> T.StructType:
-    return T.StructType([T.StructField(table.stored_name(field.name), field.dataType) for field in table.schema])
+    columns = [T.StructField(table.stored_name(field.name), field.dataType) for field in table.schema]
+    return T.StructType([*columns, *(T.StructField(_day_of(name), T.DateType()) for name in table.files.dated)])
+
+
+def _day_of(stored_name: str) -> str:
+    return f"_day_of_{stored_name}"
+
+
+def _is_within(table: Table, period: Period) -> Column:
+    """A filter on the files' columns. Files that were written before the column was dated have no days."""
+    name = table.stored_name(period.column)
+    is_within = (named(name) >= time_literal(period.start)) & (named(name) < time_literal(period.end))
+    if name not in table.files.dated:
+        return is_within
+    day = named(_day_of(name))
+    return is_within & (day.isNull() | day.between(period.start.date(), period.end.date()))
 
 
 def _current_names(table: Table) -> list[str]:
     return _aliased({column: quoted(table.stored_name(column)) for column in table.columns})
 
 
-def _stored_values(table: Table) -> dict[str, str]:
-    """Per name in the files: the SQL for its value."""
-    return {table.stored_name(column): _guarded(table, column) for column in table.columns}
+def _stored_values(table: Table, rows: DataFrame) -> dict[str, str]:
+    """Per name in the files: the SQL for its value. A tracking column that ``rows`` lack is left out."""
+    absent = set(table.tracking) - set(rows.columns)
+    return {table.stored_name(column): _guarded(table, column) for column in table.columns if column not in absent}
 
 
 def _aliased(values: dict[str, str]) -> list[str]:

@@ -5,30 +5,51 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import types as T
 
 from tierlake.errors import RefusedChangeError, SchemaMismatchError
 
 _STORED_AS = "stored_as"
+_TRACKING = "tracking"
 
 # Folder names cannot tell empty text from null, so text is no partition type.
 _PARTITION_TYPES = (T.IntegralType, T.DateType)
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How every write arranges a table's rows. Columns are given by the names that they have in the files.
+
+    ``indexed`` columns get a Bloom filter in each row group. Spark skips no row groups by zone-less
+    times, so for the ``dated`` ones the files also hold the day, which a ``Period`` uses. A change
+    rewrites whole files, so ``rows_per_file`` bounds what one changed row costs.
+    """
+
+    sorted_by: tuple[str, ...] = ()
+    indexed: tuple[str, ...] = ()
+    dated: tuple[str, ...] = ()
+    rows_per_file: int | None = None
+    rows_per_group: int | None = None
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, columns and layout. A field that is not nullable is required.
 
     A column keeps the name under which it was first stored in the files. Renaming, dropping and
     adding columns therefore changes only this definition, and never a data file.
+
+    *Tracking* columns say where a row came from. The first job that has one adds it to the stored
+    table, and the rows of other jobs are null there, so all kinds of loads can share a table.
     """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    files: FileLayout = FileLayout()
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
@@ -70,17 +91,32 @@ class Table:
     def required(self) -> list[str]:
         return [field.name for field in self.schema if not field.nullable]
 
+    @property
+    def tracking(self) -> list[str]:
+        return [field.name for field in self.schema if field.metadata.get(_TRACKING)]
+
     def stored_name(self, column: str) -> str:
         return self.schema[column].metadata.get(_STORED_AS, column)
 
     def partitioned_by(self, *columns: str) -> Table:
         return replace(self, partition_by=columns)
 
+    def with_files(self, **layout) -> Table:
+        """The same table with some fields of its ``FileLayout`` changed."""
+        return replace(self, files=replace(self.files, **layout))
+
+    def with_tracking(self, columns: Mapping[str, T.DataType]) -> Table:
+        """Add those of the tracking ``columns`` that the table lacks."""
+        added = [T.StructField(c, columns[c], True, {_TRACKING: True}) for c in columns if c not in self.columns]
+        return replace(self, schema=T.StructType([*self.schema, *added])) if added else self
+
     def check(self, schema: T.StructType, allow_extra: bool = False) -> None:
-        """Refuse a schema whose columns or types differ. Their order is free."""
+        """Refuse a schema whose columns or types differ. Their order is free, and tracking columns may be absent."""
+        absent = set(self.tracking) - set(schema.fieldNames())
+        own = [field for field in self.schema if field.name not in absent]
         fields = [field for field in schema if field.name in self.columns or not allow_extra]
-        expected, found = ({f"{f.name} {f.dataType.simpleString()}" for f in s} for s in (self.schema, fields))
-        if expected != found or len(fields) != len(self.schema):
+        expected, found = ({f"{f.name} {f.dataType.simpleString()}" for f in s} for s in (own, fields))
+        if expected != found or len(fields) != len(own):
             raise SchemaMismatchError(
                 f"rows do not fit {self.name}: "
                 f"missing {sorted(expected - found)}, unexpected {sorted(found - expected)}"
@@ -98,13 +134,13 @@ class Table:
 
     def rename_column(self, old: str, new: str) -> Table:
         self._expect(old)
-        before = self.schema[old]
-        after = T.StructField(new, before.dataType, before.nullable, {_STORED_AS: self.stored_name(old)})
+        after = renamed_field(self.schema[old], new, self.stored_name(old), self.schema[old].nullable)
         return Table(
             self.name,
             T.StructType([after if field.name == old else field for field in self.schema]),
             tuple(new if name == old else name for name in self.key),
             tuple(new if name == old else name for name in self.partition_by),
+            self.files,
         )
 
     def _expect(self, column: str) -> None:
@@ -112,9 +148,18 @@ class Table:
             raise SchemaMismatchError(f"{self.name} has no column {column!r}")
 
     def to_json(self) -> dict:
-        return {**vars(self), "schema": self.schema.jsonValue()}
+        return {**vars(self), "schema": self.schema.jsonValue(), "files": asdict(self.files)}
 
     @classmethod
     def from_json(cls, stored: dict) -> Table:
         schema = T.StructType.fromJson(stored["schema"])
-        return cls(stored["name"], schema, tuple(stored["key"]), tuple(stored["partition_by"]))
+        files = {name: tuple(v) if isinstance(v, list) else v for name, v in stored.get("files", {}).items()}
+        return cls(stored["name"], schema, tuple(stored["key"]), tuple(stored["partition_by"]), FileLayout(**files))
+
+
+def renamed_field(field: T.StructField, name: str, stored_name: str, nullable: bool) -> T.StructField:
+    """``field`` under another ``name``, for the same column of the files."""
+    notes = {key: value for key, value in field.metadata.items() if key != _STORED_AS}
+    if stored_name != name:
+        notes[_STORED_AS] = stored_name
+    return T.StructField(name, field.dataType, nullable, notes)

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.errors import RefusedChangeError, UnknownTableError
-from tierlake.functions.columns import all_of, named
+from tierlake.functions.columns import all_of, named, quoted
 from tierlake.operators.narrowing import KeyFilter
 from tierlake.scratch import materialized
-from tierlake.warehouse.catalog import Commit, TableVersion
-from tierlake.warehouse.parts import WHOLE, PartStore, partition_of
+from tierlake.warehouse.catalog import Commit, Rewrite, TableVersion
+from tierlake.warehouse.parts import CHANGE, DELETED, FILE, INSERTED, REPLACED, UPDATED, WHOLE, PartStore, partition_of
 from tierlake.warehouse.tables import Table
 
 
@@ -27,7 +27,11 @@ class Transaction:
     """Writes data at once and notes the resulting tables in ``tables`` for the commit.
 
     A table is given by its definition, which creates it if it is absent, or by the name of an
-    existing one. An existing table keeps its own layout, and refuses other columns or types.
+    existing one. An existing table keeps its own layout, takes on further tracking columns, and
+    refuses other columns or types.
+
+    Deletes and updates rewrite only the files that hold their rows, and keep the changed rows in a
+    folder of their own. Whoever follows the table reads those, and not the rewritten files.
     """
 
     def __init__(self, store: PartStore, head: Commit):
@@ -38,8 +42,10 @@ class Transaction:
         """The table as this transaction has left it so far."""
         if isinstance(table, Table):
             found = self.tables.setdefault(table.name, TableVersion(table))
-            found.table.check(table.schema)
-            return found
+            widened = found.table.with_tracking({name: table.schema[name].dataType for name in table.tracking})
+            widened.check(table.schema)
+            self._set(found, table=widened)
+            return self.tables[table.name]
         if table not in self.tables:
             raise UnknownTableError(f"there is no table {table!r} on this branch")
         return self.tables[table]
@@ -48,9 +54,10 @@ class Transaction:
         """Remove a table from the branch; earlier commits keep it."""
         del self.tables[self.version(name).table.name]
 
-    def read(self, table: Table | str) -> DataFrame:
-        """The table with this transaction's writes, read from the written files."""
-        return self._store.read(self.version(table))
+    def read(self, table: Table | str, with_file: bool = False) -> DataFrame:
+        """The table with this transaction's writes, read from the written files, which ``FILE`` can name."""
+        version = self.version(table)
+        return self._store.read_parts(version.table, version.parts, with_file)
 
     def append(self, table: Table | str, rows: DataFrame, rebalance: bool = True) -> int:
         """Add ``rows`` and return their number."""
@@ -99,19 +106,39 @@ class Transaction:
         belongs = all_of(named(column) == value for column, value in values.items())
         return self.append(layout.name, rows.where(belongs))
 
-    def delete(self, table: Table | str, condition: Column) -> None:
-        """Remove the rows for which ``condition`` is true. Parts without any are not rewritten."""
-        version = self.version(table)
-        layout = version.table
-        if affected := self._store.parts_with(layout, version.parts, lambda rows: rows.where(condition)):
-            self.detach(layout.name, affected)
-            self.append(layout.name, self._store.read_parts(layout, affected).where(~condition.eqNullSafe(True)))
+    def delete(self, table: Table | str, condition: Column) -> int:
+        """Remove the rows for which ``condition`` is true, and return their number."""
+        gone = self.read(table, with_file=True).where(condition).withColumn(CHANGE, F.lit(DELETED))
+        return self._rewrite(table, gone, lambda rows, _: rows.where(~condition.eqNullSafe(True)))
+
+    def rows_near(self, table: Table | str, keys: KeyFilter, within: Column | None = None) -> DataFrame:
+        """The stored rows that ``keys`` lets through, each with its ``FILE``. Of other files, only the key is read.
 
-    def rows_with_keys(self, table: Table | str, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key is among ``keys``. Of parts without any, only the key is read."""
+        ``within`` is a filter on the partitions that can have such rows.
+        """
         version = self.version(table)
-        parts = self._parts_with_keys(version, keys)
-        return _with_keys(self._store.read_parts(version.table, parts), keys, version.table.key)
+        files = self._store.files_with(version, lambda rows: keys.apply(rows if within is None else rows.where(within)))
+        holders, _ = self._store.split_off(version.parts, files)
+        return keys.apply(self._store.read_parts(version.table, holders, with_file=True))
+
+    def apply_changes(self, table: Table | str, pairs: DataFrame) -> int:
+        """Exchange each ``old`` row, which lies in ``FILE``, for a ``new`` one, and count the pairs that differ.
+
+        Both are structs of all the table's columns, and null for an insert or a delete. In a table
+        without a key, all copies of an old row must be listed.
+        """
+        layout = self.version(table).table
+        sides = (
+            f"struct(old AS row, IF(new IS NULL, '{DELETED}', '{REPLACED}') AS {CHANGE}, {FILE} AS {FILE}), "
+            f"struct(new AS row, IF(old IS NULL, '{INSERTED}', '{UPDATED}') AS {CHANGE}, string(NULL) AS {FILE})"
+        )
+        changed = pairs.where("NOT old <=> new").selectExpr(f"inline(array({sides}))").where("row IS NOT NULL")
+        identity = F.struct(*map(named, layout.key or layout.columns))
+
+        def untouched(rows: DataFrame, gone: DataFrame) -> DataFrame:
+            return rows.join(gone.select(identity.alias("_gone")), identity == F.col("_gone"), "left_anti")
+
+        return self._rewrite(table, changed.select("row.*", CHANGE, FILE), untouched)
 
     def upsert(
         self,
@@ -120,33 +147,45 @@ class Transaction:
         deleted: Column | None = None,
         is_new: Column | None = None,
         stored_in: Callable[[DataFrame], Column] | None = None,
+        stamps: Collection[str] = (),
     ) -> int:
-        """Insert or replace ``rows`` by their unique key, remove those for which ``deleted`` holds, and count them.
+        """Insert or replace ``rows`` by their unique key, and remove those for which ``deleted`` holds.
 
-        Only the parts that hold one of the keys are rewritten. A caller can spare the search for
-        them: ``is_new`` marks rows whose key is not stored, and ``stored_in`` turns the other rows
-        into a filter on the partitions that can have them.
+        Returns the number of keys that this changed. A row that differs from the stored one only
+        in its ``stamps`` changes nothing. A caller can shorten the search for the stored rows:
+        ``is_new`` marks those whose key is not stored, and ``stored_in`` turns the others into a
+        filter on the partitions that can have them.
         """
         version = self.version(table)
-        layout = version.table
-        if not layout.key:
+        layout, key = version.table, list(version.table.key)
+        if not key:
             raise RefusedChangeError(f"{layout.name} has no key to upsert by")
         layout.check(rows.schema, allow_extra=True)
         flags = {"_deleted": deleted, "_is_new": is_new}
-        flagged = rows.withColumns(
-            {name: F.lit(False) if c is None else c.eqNullSafe(True) for name, c in flags.items()}
-        )
-        with materialized(flagged) as changes:
-            count, n_known = changes.agg(F.count("*"), F.count_if(~F.col("_is_new"))).first()
-            known = changes.where("NOT _is_new")
-            written = changes.where("NOT _deleted").select(*map(named, layout.columns))
-            if n_known and (affected := self._parts_with_keys(version, known, stored_in and stored_in(known))):
-                others = self._store.read_parts(layout, affected).join(known, list(layout.key), "left_anti")
-                written = written.unionByName(others)
-                self.detach(layout.name, affected)
-            if count:
-                self.append(layout.name, written if layout.partition_by else written.hint("rebalance"))
-        return count
+        flagged = rows.withColumns({n: F.lit(False) if c is None else c.eqNullSafe(True) for n, c in flags.items()})
+        if not version.parts:
+            first = flagged.where("NOT _deleted").select(as_row(layout, rows).alias("row")).select("row.*")
+            return self.append(layout.name, first if layout.partition_by else first.hint("rebalance"))
+        with materialized(flagged) as offered:
+            known = offered.where("NOT _is_new")
+            stored = self.rows_near(table, KeyFilter(known, key), stored_in and stored_in(known))
+            old = stored.select(*map(named, key), as_row(layout, stored).alias("old"), FILE)
+            new = offered.select(*map(named, key), F.when(~F.col("_deleted"), as_row(layout, offered)).alias("new"))
+            same = " AND ".join(f"old.{quoted(c)} <=> new.{quoted(c)}" for c in layout.columns if c not in stamps)
+            return self.apply_changes(table, new.join(old, key, "left").where(f"NOT ({same})"))
+
+    def rearrange(self, table: Table | str, parts: Collection[str], rows: DataFrame) -> None:
+        """Store the rows of ``parts`` anew, in the tasks and order that they have in ``rows``.
+
+        No row changes, so followers of the table have nothing to read, and a job that noted the
+        table's digest to detect other writers does not take this for one.
+        """
+        before = self.version(table)
+        self.detach(table, parts)
+        self.append(table, rows, rebalance=False)
+        after = self.version(table)
+        marks = {name: after.digest if mark == before.digest else mark for name, mark in after.marks.items()}
+        self._set(after, marks=marks, rewrite=Rewrite(before.digest, after.digest, None))
 
     def alter(self, name: str, change: Callable[[Table], Table]) -> None:
         """Rename, drop or add columns, as in ``alter("t", lambda t: t.drop_column("c"))``."""
@@ -167,16 +206,30 @@ class Transaction:
         version = self.version(table)
         self._set(version, marks={**version.marks, name: str(value)})
 
-    def _parts_with_keys(self, version: TableVersion, keys: DataFrame, within: Column | None = None) -> list[str]:
-        def matching(rows: DataFrame) -> DataFrame:
-            return _with_keys(rows if within is None else rows.where(within), keys, version.table.key)
-
-        return self._store.parts_with(version.table, version.parts, matching)
+    def _rewrite(
+        self, table: Table | str, changed: DataFrame, untouched: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> int:
+        """Note the ``changed`` rows. Of the files with old ones, keep what is ``untouched``, and add the new ones."""
+        before = self.version(table)
+        layout = before.table
+        changes = self._store.write_changes(layout, changed)
+        if changes.count:
+            noted, is_old = self._store.read_changes(layout, [changes.folder]), F.col(CHANGE).isin(DELETED, REPLACED)
+            affected, others = self._store.split_off(before.parts, changes.files)
+            rows = noted.where(~is_old).drop(CHANGE, FILE)
+            if affected:
+                rows = rows.union(untouched(self._store.read_parts(layout, affected), noted.where(is_old)))
+            written = self._store.write(layout, rows if layout.partition_by else rows.hint("rebalance"))
+            after = replace(before, parts=(*others, *written.folders))
+            self._set(after, rewrite=Rewrite(before.digest, after.digest, changes.folder))
+        return changes.count
 
     def _set(self, version: TableVersion, **fields) -> None:
         self.tables[version.table.name] = replace(version, **fields)
 
 
-def _with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An exact semi join. The filter before it spares most other rows the shuffle."""
-    return KeyFilter(keys, key).apply(rows).join(keys.select(*map(named, key)), list(key), "left_semi")
+def as_row(table: Table, rows: DataFrame) -> Column:
+    """A struct of all the table's columns, in which the tracking columns that ``rows`` lack are null."""
+    absent = {name: table.schema[name].dataType.simpleString() for name in set(table.tracking) - set(rows.columns)}
+    fields = (f"CAST(NULL AS {absent[c]}) AS {quoted(c)}" if c in absent else quoted(c) for c in table.columns)
+    return F.expr(f"struct({', '.join(fields)})")
