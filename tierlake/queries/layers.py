@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierlake import schemas as S
 from tierlake.operators import ordering
-from tierlake.plans import audits, bronze, daily, deliveries, gold, incremental, medallion, silver
+from tierlake.plans import audits, bronze, daily, deliveries, gold, incremental, medallion, retention, silver
 from tierlake.queries import RUN_TIME
 from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, read_feed, read_source
 from tierlake.warehouse import MAIN, Lakehouse
@@ -66,6 +66,13 @@ def gold_quarterly_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(S.QUARTERLY_COMPLETION, S.GOLD)
 
 
+def gold_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table of new, retained, returning and lost customers per month, from stored monthly sets."""
+    lake = _with_silver_orders(spark, data_dir)
+    retention.refresh_retention(lake, RUN_TIME)
+    return lake.read(S.CUSTOMER_RETENTION, S.GOLD)
+
+
 def gold_join_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers without orders, and the orders without a customer, that gold leaves out."""
     received = read_source(spark, data_dir, CUSTOMER_FEED)
@@ -106,7 +113,7 @@ def medallion_daily_increment(
 def gold_customer_increment(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 30)) -> DataFrame:
     """The gold customer table, built from the deliveries before ``cutoff`` and then brought up to date.
 
-    The second run reads only the silver orders in files that the later deliveries changed.
+    The second run reads only the silver orders that the later deliveries changed.
     """
     lake = Lakehouse.temporary(spark)
     feeds = [read_feed(spark, data_dir, feed) for feed in (ORDER_FEED, CUSTOMER_FEED)]

@@ -158,3 +158,16 @@ SELECT row_offset, count(*) AS row_count, min(order_id) AS first_order_id, max(o
 FROM (SELECT *, (row_number() OVER (ORDER BY order_id) - 1) // 10000 * 10000 AS row_offset FROM orders_silver)
 GROUP BY row_offset
 """
+
+GOLD_CUSTOMER_RETENTION = f"""
+WITH {LAYERS},
+active AS (
+    SELECT *, lag(month_no) OVER (PARTITION BY customer_id ORDER BY month_no) AS last_seen
+    FROM (SELECT DISTINCT customer_id, year, month, year * 12 + month AS month_no FROM orders_silver))
+SELECT year, month, count(*) AS active_customers, count(*) FILTER (last_seen IS NULL) AS new_customers,
+       count(*) FILTER (last_seen = month_no - 1) AS retained_customers,
+       count(*) FILTER (last_seen < month_no - 1) AS returning_customers,
+       (SELECT count(*) FROM active WHERE month_no = own.month_no - 1) - retained_customers AS lost_customers,
+       (SELECT count(DISTINCT customer_id) FROM active WHERE month_no <= own.month_no) AS customers_to_date
+FROM active own GROUP BY year, month, month_no
+"""
