@@ -1,5 +1,6 @@
 """Scheduled runs on a few hand-made deliveries, with answers worked out by hand."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -98,6 +99,46 @@ def test_withdrawing_a_delivery_brings_back_what_it_superseded(lake, land):
     )
 
 
+def test_a_withdrawn_day_stays_out_of_every_load_until_it_is_readmitted(spark, lake, land):
+    bad, later = order("bad", 999.0, 1, 2), order("later", 2.0, 1, 3)
+    daily.run_daily(lake, land("grows", [A, bad]), None, RUN_TIME)
+    daily.withdraw_orders(lake, [bad[-1]], RUN_TIME)
+    assert bronze.ingest_rows(lake, S.ORDERS_BRONZE, frame(spark, [bad], ORDER_FEED)) == (0, 0)
+    daily.run_daily(lake, land("grows", [A, bad, later]), None, LATER)
+    assert_layers_hold(lake, [A, later])
+
+    mended = order("bad", 9.0, 1, 2)
+    deliveries.readmit(lake, S.ORDERS_BRONZE, [bad[-1]])
+    daily.run_daily(lake, land("grows", [A, mended, later]), None, LATER)
+    assert bronze_ids(lake) == ["A", "bad", "later"]
+    assert_layers_hold(lake, [A, mended, later])
+
+
+def test_a_day_that_its_second_file_spoils_leaves_every_layer(lake, land):
+    clean = [order("Y", 1.0, 1, 2), order("A", 5.0, 2, 2), order("incomplete", None, 1, 2)]
+    daily.run_audited(lake, land("first", [A, *clean]), None, RUN_TIME)
+    verdicts = daily.run_audited(lake, land("second", [order("X", 1.0, 1, 2, customer=None)]), None, LATER)
+    assert rows_of(verdicts, "delivered_on", "refused") == [(date(2024, 8, 2), True)]
+    assert bronze_ids(lake) == ["A"] and lake.read("orders_bronze_rejects", S.BRONZE).isEmpty()
+    assert lake.read("orders_bronze_refused", S.BRONZE).count() == 4
+    assert_layers_hold(lake, [A])
+
+
+def test_a_moved_folder_loads_nothing_and_a_growing_file_opens_no_older_bronze_file(spark, lake, tmp_path):
+    def ingest(folder):
+        feed = read_feed(spark, str(tmp_path / folder), ORDER_FEED)
+        return deliveries.ingest_new(lake, S.DATED_ORDERS_BRONZE, feed).loaded
+
+    write_source(tmp_path / "landing", ORDER_FEED, [A, B])
+    assert ingest("landing") == 2
+    shutil.copytree(tmp_path / "landing", tmp_path / "new mount/landing", copy_function=shutil.copyfile)
+    with unreadable(data_files(tmp_path / "warehouse/ecommerce/orders_bronze")):
+        assert ingest("new mount/landing") == 0
+        write_source(tmp_path / "new mount/landing", ORDER_FEED, [A, B, order("C", 1.0, 1, 2)])
+        assert ingest("new mount/landing") == 1
+    assert bronze_ids(lake) == ["A", "B", "C"]
+
+
 def test_gold_is_traced_to_its_files_and_each_file_loads_once(spark, lake):
     def file(name, *records):
         lines = [

@@ -4,24 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tierlake import schemas as S
-from tierlake.plans import bronze, deliveries, incremental, silver
+from tierlake.plans import bronze, deliveries, incremental, retention, silver
 from tierlake.plans.deliveries import Audit
 from tierlake.plans.medallion import Stage, StageResult, run_stages
 from tierlake.quality.suites import bronze_order_checks
-from tierlake.warehouse import Lakehouse
+from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.transaction import LoadCounts
 
 log = logging.getLogger(__name__)
 
-TRACED_ORDERS = replace(silver.ORDERS, bronze=S.TRACED_ORDERS_BRONZE, silver=S.TRACED_ORDERS_SILVER)
-
 
 def order_audit() -> Audit:
     """The bronze suite; a delivery is refused if an order lacks its own id or its customer's."""
@@ -34,16 +31,16 @@ def run_daily(
     """Load the deliveries that are new, and carry them through silver to gold. ``audit`` applies to the orders."""
     load_orders = partial(deliveries.ingest_new, lake, S.DATED_ORDERS_BRONZE, orders, audit)
     stages = [Stage(S.BRONZE, S.ORDERS_BRONZE.name, load_orders)]
-    stages += _order_stages(lake, silver.ORDERS_BY_MONTH, run_time)
+    stages += _order_stages(lake, run_time)
     if customers is not None:
         load_customers = partial(deliveries.ingest_new, lake, S.DATED_CUSTOMERS_BRONZE, customers, None)
         refine_customers = partial(incremental.refresh_silver, lake, silver.CUSTOMERS, run_time)
         stages += [
             Stage(S.BRONZE, S.CUSTOMERS_BRONZE.name, load_customers),
             Stage(S.SILVER, S.CUSTOMERS_SILVER.name, refine_customers),
-            _customer_analytics_stage(lake, run_time),
         ]
-    return run_stages(lake, stages, run_time)
+    wanted = [] if customers is None else [S.CUSTOMER_ANALYTICS]
+    return run_stages(lake, stages + _further_gold_stages(lake, run_time, *wanted), run_time)
 
 
 def run_audited(lake: Lakehouse, orders: DataFrame, customers: DataFrame | None, run_time: datetime) -> DataFrame:
@@ -63,15 +60,14 @@ def withdraw_orders(lake: Lakehouse, days: Collection[date], run_time: datetime)
     """Take the order deliveries of ``days`` out of every layer; earlier versions stay readable.
 
     Returns the silver orders that this changed, with the ``action`` ``remove``, ``restore`` or
-    ``revert`` and their values afterwards, or their last ones.
+    ``revert`` and their values afterwards, or their last ones. The days stay out until they are readmitted.
     """
     before = lake.catalog.resolve(S.SILVER).commit_id
     stages = [
         Stage(S.BRONZE, S.ORDERS_BRONZE.name, lambda marks: deliveries.withdraw(lake, S.ORDERS_BRONZE, days)),
-        *_order_stages(lake, silver.ORDERS_BY_MONTH, run_time),
+        *_order_stages(lake, run_time),
+        *_further_gold_stages(lake, run_time),
     ]
-    if lake.has_table(S.CUSTOMER_ANALYTICS, S.GOLD):
-        stages.append(_customer_analytics_stage(lake, run_time))
     run_stages(lake, stages, run_time)
     after = lake.catalog.resolve(S.SILVER).commit_id
     changes = incremental.changes_between(lake, S.ORDERS_SILVER, before, after, list(S.ORDER_VALUES))
@@ -84,19 +80,30 @@ def run_traced(lake: Lakehouse, lines: DataFrame, run_time: datetime) -> LoadCou
     The lineage table then says what every file supplies to every monthly figure. Returns the
     number of loaded records and of refused files.
     """
-    counts = bronze.ingest_new_csv_files(lake, S.TRACED_ORDERS_BRONZE, lines)
-    stages = _order_stages(lake, TRACED_ORDERS, run_time)
-    lineage = Stage(S.GOLD, S.ORDER_LINEAGE.name, partial(incremental.refresh_order_lineage, lake, run_time))
-    run_stages(lake, [*stages, lineage], run_time)
-    return counts
+    counts = []
+
+    def load_files(marks: dict[str, str]) -> None:
+        counts.append(bronze.ingest_new_csv_files(lake, S.TRACED_ORDERS_BRONZE, lines))
+
+    stages = [Stage(S.BRONZE, S.ORDERS_BRONZE.name, load_files), *_order_stages(lake, run_time)]
+    run_stages(lake, stages + _further_gold_stages(lake, run_time, S.ORDER_LINEAGE), run_time)
+    return counts[0]
 
 
-def _order_stages(lake: Lakehouse, refinement: silver.Refinement, run_time: datetime) -> list[Stage]:
+def _order_stages(lake: Lakehouse, run_time: datetime) -> list[Stage]:
+    refine = partial(incremental.refresh_silver, lake, silver.ORDERS_BY_MONTH, run_time)
     return [
-        Stage(S.SILVER, S.ORDERS_SILVER.name, partial(incremental.refresh_silver, lake, refinement, run_time)),
+        Stage(S.SILVER, S.ORDERS_SILVER.name, refine),
         Stage(S.GOLD, S.ORDER_ANALYTICS.name, partial(incremental.refresh_order_analytics, lake, run_time)),
     ]
 
 
-def _customer_analytics_stage(lake: Lakehouse, run_time: datetime) -> Stage:
-    return Stage(S.GOLD, S.CUSTOMER_ANALYTICS.name, partial(incremental.refresh_customer_analytics, lake, run_time))
+def _further_gold_stages(lake: Lakehouse, run_time: datetime, *wanted: Table) -> list[Stage]:
+    """Stages for the ``wanted`` gold tables, and for those that another job has made, which must not fall behind."""
+    refreshes = {
+        S.CUSTOMER_ANALYTICS.name: incremental.refresh_customer_analytics,
+        S.ORDER_LINEAGE.name: incremental.refresh_order_lineage,
+        S.CUSTOMER_RETENTION.name: retention.refresh_retention,
+    }
+    names = {table.name for table in wanted}.union(lake.tables(S.GOLD) if S.GOLD in lake.catalog.refs() else ())
+    return [Stage(S.GOLD, name, partial(job, lake, run_time)) for name, job in refreshes.items() if name in names]

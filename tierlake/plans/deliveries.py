@@ -1,13 +1,15 @@
 """Taking daily deliveries into bronze exactly once, behind checks if wanted, and back out again.
 
-A ledger, committed with the rows, lists each file and day that was loaded. A second file for a known
-day is therefore new, and a rerun adds nothing. Only if a known file has changed, or rows come without
-a file, is the day compared with what is stored, and the difference loaded.
+A ledger, committed with the rows, lists each file and day that was loaded, with a digest of its rows.
+A second file for a known day is therefore new, and a rerun adds nothing. Only if a known file has
+other rows for a day than before, or rows come without a file, is that day compared with what is
+stored, and the difference loaded.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import reduce
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 
 from tierlake import schemas as S
 from tierlake.errors import RefusedChangeError
-from tierlake.plans.bronze import layer_transaction
+from tierlake.functions.columns import quoted
+from tierlake.functions.dates import is_on
+from tierlake.plans.bronze import WITHDRAWN, layer_transaction, withdrawn_days
 from tierlake.quality.checks import Check, run_checks
 from tierlake.quality.trend import QUALITY_HISTORY, add_results, with_trend
-from tierlake.scratch import materialize
+from tierlake.scratch import materialize, materialized
 from tierlake.sources.landing import FILE_NAME, FILE_STAMP
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.loading import load, rejects_name
@@ -34,6 +38,12 @@ DAY = S.DELIVERED_ON
 # What the ledger has for the file and the stamp of rows that came some other way.
 _UNKNOWN = ""
 
+_ENTRY, _CONTENT = (DAY, FILE_NAME, FILE_STAMP), "content"
+_NEW, _SAME, _DOUBTFUL = "new", "same", "doubtful"
+
+# The mark with the digest that a bronze table had when the ledger last listed all its days.
+_LISTED = "listed"
+
 
 class Audit(NamedTuple):
     """Every delivery is measured by ``checks``, and refused if it has a null in one of the ``vital`` columns."""
@@ -43,9 +53,8 @@ class Audit(NamedTuple):
 
 
 def ledger_table(table: Table) -> Table:
-    return Table.declare(
-        f"{table.name}_deliveries", {DAY: S.DAY, FILE_NAME: S.TEXT, FILE_STAMP: S.TEXT}, optional=[DAY]
-    )
+    columns = {DAY: S.DAY, FILE_NAME: S.TEXT, FILE_STAMP: S.TEXT}
+    return Table.declare(f"{table.name}_deliveries", columns, optional=[DAY]).with_tracking({_CONTENT: S.TEXT})
 
 
 def refused_table(table: Table) -> Table:
@@ -60,28 +69,30 @@ def ingest_new(
 
     ``feed`` should say where its rows come from, as ``read_feed`` does; of known files, only the
     day is then read. With an ``audit``, the results go to the quality history in the same commit,
-    and a refused delivery is kept aside without stopping the others.
+    and a refused delivery is kept aside without stopping the others. Withdrawn days are left out.
     """
     with layer_transaction(lake, S.BRONZE, f"Load new deliveries into {table.name}") as transaction:
-        # A table that was created without the day of delivery keeps its columns.
-        stored = transaction.version(table.name if table.name in transaction.tables else table).table
-        known = _known_deliveries(transaction, table, stored)
+        withdrawn, known = withdrawn_days(transaction, table), _known_deliveries(transaction, table)
+        feed = feed.where(~_is_on(withdrawn))
         if FILE_NAME not in feed.columns:
             feed = feed.withColumn(FILE_NAME, F.lit(_UNKNOWN))
-        offered = _offered(feed, table)
-        fresh = materialize(offered.join(known, _same(offered, known, DAY, FILE_NAME, FILE_STAMP), "left_anti"))
-        days = _days(fresh)
-        if not days:
-            return LoadCounts(0, 0)
-
-        rows = _unseen_rows(transaction, table, stored, feed.where(_is_on(days)), fresh, known)
-        if audit:
-            rows = _refuse_failing(transaction, table, stored, rows, audit, _days(known.where(_is_on(days))))
-        counts = load(transaction, stored, rows, context=[] if DAY in stored.columns else [DAY])
-        transaction.replace(ledger_table(table), known.unionByName(fresh).hint("rebalance"))
-        for name, value in {"listed": transaction.version(stored).digest, **(marks or {})}.items():
-            transaction.mark(stored, name, value)
-    log.info("%s: appended %d rows of %d deliveries", table.name, counts.loaded, len(days))
+        if FILE_STAMP in feed.columns and transaction.version(ledger_table(table)).parts:
+            feed = feed.where(_is_on(_days(_not_in(feed.select(*_ENTRY).distinct(), known, *_ENTRY))))
+        with materialized(_compared(_not_in(_offered(feed, table), known, *_ENTRY), known)) as fresh:
+            days = defaultdict(set)
+            for state, day in fresh.select("state", DAY).distinct().collect():
+                days[state].add(day)
+            if not days:
+                return LoadCounts(0, 0)
+            rows, arrived = _unseen_rows(transaction, table, feed, fresh, days[_DOUBTFUL]), days[_NEW] | days[_DOUBTFUL]
+            if audit and arrived:
+                rows = _refuse_failing(transaction, table, rows, audit, _days(known.where(_is_on(arrived))))
+            counts = load(transaction, table, rows)
+            entries = _not_in(known, fresh, DAY, FILE_NAME).unionByName(fresh.drop("state"))
+            transaction.replace(ledger_table(table), entries.hint("rebalance"))
+        for name, value in {_LISTED: transaction.version(table).digest, **(marks or {})}.items():
+            transaction.mark(table, name, value)
+    log.info("%s: appended %d rows of %d deliveries", table.name, counts.loaded, len(arrived))
     return counts
 
 
@@ -94,86 +105,124 @@ def verdicts(lake: Lakehouse, table: Table, audit: Audit) -> DataFrame:
 
 
 def withdraw(lake: Lakehouse, table: Table, days: Collection[date]) -> None:
-    """Take deliveries out of bronze in one commit. The ledger keeps them, so their files are not loaded again."""
+    """Take deliveries out of bronze in one commit. No load brings rows of these days back until ``readmit``."""
     with layer_transaction(lake, S.BRONZE, f"Withdraw {len(days)} deliveries from {table.name}") as transaction:
         stored = transaction.version(table.name)
-        _expect_days(stored.table)
-        is_listed = stored.marks.get("listed") == stored.digest
-        for name in {table.name, rejects_name(table)} & set(transaction.tables):
+        if DAY not in stored.table.columns:
+            raise RefusedChangeError(f"no row of {table.name} has a day of delivery")
+        for name in _holders(transaction, table.name, rejects_name(table)):
             transaction.delete(name, _is_on(days))
-        if is_listed:
-            transaction.mark(table.name, "listed", transaction.version(table.name).digest)
+        _note_withdrawn(transaction, table, withdrawn_days(transaction, table).union(days))
+        if stored.marks.get(_LISTED) == stored.digest:
+            transaction.mark(table.name, _LISTED, transaction.version(table.name).digest)
+
+
+def readmit(lake: Lakehouse, table: Table, days: Collection[date]) -> None:
+    """Let the next load take withdrawn ``days`` again, from whatever files the feed has for them then."""
+    with layer_transaction(lake, S.BRONZE, f"Readmit {len(days)} deliveries to {table.name}") as transaction:
+        withdrawn = withdrawn_days(transaction, table)
+        if unknown := set(days) - withdrawn:
+            raise RefusedChangeError(f"these days are not withdrawn: {', '.join(sorted(map(str, unknown)))}")
+        transaction.delete(ledger_table(table), _is_on(days))
+        if refused_table(table).name in transaction.tables:
+            transaction.delete(refused_table(table).name, _is_on(days))
+        _note_withdrawn(transaction, table, withdrawn.difference(days))
+
+
+def _note_withdrawn(transaction: Transaction, table: Table, days: Collection[date]) -> None:
+    transaction.mark(table, WITHDRAWN, " ".join(sorted(map(str, days))))
 
 
-def _known_deliveries(transaction: Transaction, table: Table, stored: Table) -> DataFrame:
+def _known_deliveries(transaction: Transaction, table: Table) -> DataFrame:
     """The ledger, and the days that other jobs have loaded since it was written."""
-    known, version = transaction.read(ledger_table(table)), transaction.version(stored)
-    if DAY not in stored.columns or not version.parts or version.marks.get("listed") == version.digest:
+    known, version = transaction.read(ledger_table(table)), transaction.version(table)
+    if not version.parts or version.marks.get(_LISTED) == version.digest:
         return known
-    unlisted = _received(transaction, table).select(DAY).distinct().join(known, DAY, "left_anti")
-    return known.unionByName(
-        materialize(unlisted.withColumns({FILE_NAME: F.lit(_UNKNOWN), FILE_STAMP: F.lit(_UNKNOWN)}))
-    )
+    unlisted = _not_in(_received(transaction, table).select(DAY).distinct(), known, DAY)
+    placeholders = dict.fromkeys((FILE_NAME, FILE_STAMP, _CONTENT), F.lit(_UNKNOWN))
+    return known.unionByName(materialize(unlisted.withColumns(placeholders)))
 
 
 def _offered(feed: DataFrame, table: Table) -> DataFrame:
-    """Each file and day of ``feed``. Rows without a file are stamped by their content."""
-    if FILE_STAMP in feed.columns:
-        return feed.select(DAY, FILE_NAME, FILE_STAMP).distinct()
-    content = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")))
-    return feed.groupBy(DAY, FILE_NAME).agg(content.alias(FILE_STAMP))
+    """Each file and day of ``feed``, with a digest of its rows. That is also the stamp of rows without a file."""
+    values = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in table.columns)
+    content = F.expr(f"concat_ws(':', count(*), sum(CAST(xxhash64({values}) AS DECIMAL(20, 0)))) AS {_CONTENT}")
+    offered = feed.groupBy(*(name for name in _ENTRY if name in feed.columns)).agg(content)
+    return offered if FILE_STAMP in feed.columns else offered.withColumn(FILE_STAMP, F.col(_CONTENT))
+
+
+def _compared(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the ``state``: whether the file and day are new, the same as before, or may overlap with stored rows."""
+    earlier = known.toDF(*(f"old_{name}" for name in known.columns))
+    same_file = f"old_{FILE_NAME} = {FILE_NAME}"
+    # Ledgers may also hold full locations, which end in the name.
+    located = f"contains(old_{FILE_NAME}, ':/') AND endswith(old_{FILE_NAME}, '/' || {FILE_NAME})"
+    unnamed = f"'{_UNKNOWN}' IN (old_{FILE_NAME}, {FILE_NAME})"
+    may_overlap = f"old_{DAY} <=> {DAY} AND ({same_file} OR {located} OR {unnamed})"
+    state = f"""CASE WHEN count(old_{FILE_NAME}) = 0 THEN '{_NEW}'
+        WHEN bool_or({same_file} AND old_{_CONTENT} = {_CONTENT}) THEN '{_SAME}' ELSE '{_DOUBTFUL}' END AS state"""
+    return offered.join(earlier, F.expr(may_overlap), "left").groupBy(*offered.columns).agg(F.expr(state))
 
 
 def _unseen_rows(
-    transaction: Transaction, table: Table, stored: Table, feed: DataFrame, fresh: DataFrame, known: DataFrame
+    transaction: Transaction, table: Table, feed: DataFrame, fresh: DataFrame, doubtful: Collection[date | None]
 ) -> DataFrame:
-    """The rows of the ``fresh`` files and days, less any that a day's earlier load may have brought."""
-    if not transaction.version(ledger_table(table)).parts and not transaction.version(stored).parts:
+    """The rows of the new files and days, and what the ``doubtful`` days have beyond their stored rows."""
+    if not transaction.version(ledger_table(table)).parts and not transaction.version(table).parts:
         return feed.select(*table.columns)
-    old, new = known.alias("old"), fresh.alias("new")
-    same_file = f"old.{FILE_NAME} IN (new.{FILE_NAME}, '{_UNKNOWN}') OR new.{FILE_NAME} = '{_UNKNOWN}'"
-    doubtful = _days(new.join(old, F.expr(f"old.{DAY} <=> new.{DAY} AND ({same_file})"), "left_semi"))
-    arrived = feed.where(~_is_on(doubtful)).join(fresh, _same(feed, fresh, DAY, FILE_NAME), "left_semi")
+    new = fresh.where(F.col("state") == _NEW)
+    arrived = _matched(feed.where(~_is_on(doubtful)), new, "left_semi", DAY, FILE_NAME).select(*table.columns)
     if not doubtful:
-        return arrived.select(*table.columns)
-    _expect_days(stored)
+        return arrived
     again = feed.where(_is_on(doubtful)).select(*table.columns)
-    return arrived.select(*table.columns).union(again.exceptAll(_received(transaction, table).where(_is_on(doubtful))))
+    return arrived.union(again.exceptAll(_received(transaction, table).where(_is_on(doubtful))))
 
 
 def _refuse_failing(
-    transaction: Transaction, table: Table, stored: Table, rows: DataFrame, audit: Audit, begun: Collection[date]
+    transaction: Transaction, table: Table, rows: DataFrame, audit: Audit, begun: Collection[date]
 ) -> DataFrame:
-    """Record the checks, set refused rows aside and return the others. Earlier files of a day count too."""
-    has_earlier = begun and DAY in stored.columns
-    whole = rows.union(_received(transaction, table).where(_is_on(begun))) if has_earlier else rows
-    results = materialize(run_checks(whole.where(F.col(DAY).isNotNull()), audit.checks, by=[DAY]))
-    add_results(transaction, table.name, results)
-    refused = _days(results.where(_is_vital_failure(audit)))
-    if refused:
-        transaction.append(refused_table(table), rows.where(_is_on(refused)))
+    """Record the checks, set refused rows aside and return the others.
+
+    The earlier files of a day count too. If the day is refused now, their rows leave bronze.
+    """
+    whole = rows.union(_received(transaction, table).where(_is_on(begun))) if begun else rows
+    with materialized(run_checks(whole.where(F.col(DAY).isNotNull()), audit.checks, by=[DAY])) as results:
+        add_results(transaction, table.name, results)
+        refused = _days(results.where(_is_vital_failure(audit)))
+    if not refused:
+        return rows
+    aside = rows.where(_is_on(refused))
+    if loaded_before := set(refused).intersection(begun):
+        for name in _holders(transaction, table.name, rejects_name(table)):
+            aside = aside.union(transaction.read(name).where(_is_on(loaded_before)).select(*table.columns))
+            transaction.delete(name, _is_on(loaded_before))
+    transaction.append(refused_table(table), aside)
     return rows.where(~_is_on(refused))
 
 
 def _received(transaction: Transaction, table: Table) -> DataFrame:
     """All rows that were offered and not withdrawn, whether kept, rejected or refused."""
-    names = (table.name, rejects_name(table), refused_table(table).name)
-    return reduce(
-        DataFrame.union, (transaction.read(n).select(*table.columns) for n in names if n in transaction.tables)
-    )
+    names = _holders(transaction, table.name, rejects_name(table), refused_table(table).name)
+    return reduce(DataFrame.union, (transaction.read(name).select(*table.columns) for name in names))
+
+
+def _holders(transaction: Transaction, *names: str) -> list[str]:
+    """Those of the tables that exist and have rows with a day."""
+    return [name for name in names if name in transaction.tables and DAY in transaction.tables[name].table.columns]
 
 
 def _is_vital_failure(audit: Audit) -> Column:
     return (F.col("check_name") == "no_nulls") & F.col("column_name").isin(*audit.vital) & ~F.col("passed")
 
 
-def _expect_days(stored: Table) -> None:
-    if DAY not in stored.columns:
-        raise RefusedChangeError(f"{stored.name} was created without {DAY}, so its deliveries cannot be told apart")
+def _matched(rows: DataFrame, others: DataFrame, how: str, *columns: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    listed = others.selectExpr(*(f"{name} AS other_{name}" for name in columns))
+    return rows.join(listed, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in columns)), how)
 
 
-def _same(left: DataFrame, right: DataFrame, *columns: str) -> list[Column]:
-    return [left[name].eqNullSafe(right[name]) for name in columns]
+def _not_in(rows: DataFrame, others: DataFrame, *columns: str) -> DataFrame:
+    return _matched(rows, others, "left_anti", *columns)
 
 
 def _days(rows: DataFrame) -> list[date | None]:
@@ -182,7 +231,4 @@ def _days(rows: DataFrame) -> list[date | None]:
 
 
 def _is_on(days: Collection[date | None]) -> Column:
-    """A literal filter, by which a scan skips the other days. Never null."""
-    listed = ", ".join(f"DATE '{day}'" for day in days if day is not None)
-    among = f"{DAY} IS NOT NULL AND {DAY} IN ({listed})" if listed else "false"
-    return F.expr(f"{DAY} IS NULL OR {among}" if None in days else among)
+    return is_on(DAY, days)

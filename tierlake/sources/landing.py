@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tierlake import schemas as S
+from tierlake.files import Folder
 from tierlake.warehouse.tables import Table
 
 # Where a row of a feed comes from: its file, and what tells that file from an earlier one of its name.
@@ -61,8 +62,11 @@ def read_source(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A daily feed, with the ``FILE_NAME`` and ``FILE_STAMP`` of each row."""
+    """A daily feed, with the ``FILE_NAME`` and ``FILE_STAMP`` of each row.
+
+    The name is the path below ``folder``, so a file is still known after the folder has moved.
+    """
+    depth = sum(map(bool, Folder(spark, folder).uri.split("/")))
+    name = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')"
     stamp = "concat_ws(':', _metadata.file_size, unix_millis(_metadata.file_modification_time))"
-    return read_source(spark, folder, table).selectExpr(
-        "*", f"_metadata.file_path AS {FILE_NAME}", f"{stamp} AS {FILE_STAMP}"
-    )
+    return read_source(spark, folder, table).selectExpr("*", f"{name} AS {FILE_NAME}", f"{stamp} AS {FILE_STAMP}")
