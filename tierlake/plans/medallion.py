@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tierlake import schemas as S
 from tierlake.errors import TierlakeError
@@ -18,8 +19,9 @@ from tierlake.plans import bronze, gold, silver
 from tierlake.plans.run_log import DONE, FAILED, NOT_RUN, SKIPPED, StageResult, record_run
 from tierlake.quality.checks import enforce
 from tierlake.quality.suites import bronze_order_checks
+from tierlake.sources import csv_pieces
 from tierlake.sources.csv_files import STANDARD, Dialect, read_csv
-from tierlake.warehouse import Lakehouse, Table
+from tierlake.warehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +62,10 @@ def stages(
         rows = orders()
         if check_orders:
             enforce(rows, bronze_order_checks(), "the received orders")
-        _load(lake, rows, S.ORDERS_BRONZE, S.DATED_ORDERS_BRONZE, quarantine, marks)
+        bronze.ingest_rows(lake, S.ORDERS_BRONZE, rows, quarantine, marks)
 
     def load_customers(marks: dict[str, str]) -> None:
-        _load(lake, customers(), S.CUSTOMERS_BRONZE, S.DATED_CUSTOMERS_BRONZE, quarantine, marks)
+        bronze.ingest_rows(lake, S.CUSTOMERS_BRONZE, customers(), quarantine, marks)
 
     return [
         Stage(S.BRONZE, S.ORDERS_BRONZE.name, load_orders),
@@ -137,8 +139,8 @@ def run_from_csv(
     customers = S.DATED_CUSTOMERS_BRONZE if dated else S.CUSTOMERS_BRONZE
     steps = stages(
         lake,
-        partial(read_csv, lake.spark, orders_path, orders.schema, dialect),
-        partial(read_csv, lake.spark, customers_path, customers.schema, dialect),
+        partial(_read_files, lake.spark, orders_path, orders.schema, dialect),
+        partial(_read_files, lake.spark, customers_path, customers.schema, dialect),
         run_time,
         quarantine,
         check_orders,
@@ -146,8 +148,11 @@ def run_from_csv(
     return run_stages(lake, steps, run_time, resume)
 
 
-def _load(lake: Lakehouse, rows: DataFrame, plain: Table, dated: Table, quarantine: bool, marks: dict) -> None:
-    bronze.ingest_rows(lake, dated if S.DELIVERED_ON in rows.columns else plain, rows, quarantine, marks)
+def _read_files(spark: SparkSession, path: str, schema: StructType, dialect: Dialect) -> DataFrame:
+    """Spark cuts a file itself if no record spans lines. Otherwise its borders are found first."""
+    if dialect.multi_line and dialect.piece_bytes and csv_pieces.can_be_cut(csv_pieces.list_files(spark, path)):
+        return csv_pieces.strictly(csv_pieces.read_in_pieces(spark, path, schema, dialect.piece_bytes))
+    return read_csv(spark, path, schema, dialect)
 
 
 def _has_committed(lake: Lakehouse, stage: Stage, run: str) -> bool:

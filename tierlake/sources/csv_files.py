@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# A file whose records may span lines is read by a single task, so files are kept moderate.
+from tierlake.sources.csv_pieces import PIECE_BYTES
+
+# Spark reads a file whose records may span lines in a single task, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
 
 _COMMON_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"'}
@@ -22,12 +24,14 @@ _COMMON_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"'}
 class Dialect:
     """How the records of some CSV files end.
 
-    Turn ``multi_line`` off where no field holds a line break. A large file is then split and
-    read by many tasks.
+    Turn ``multi_line`` off where no field holds a line break; Spark then splits a large file itself.
+    Otherwise the whole run reads it in pieces of ``piece_bytes``. Set that to None for storage that
+    only Hadoop can open, and each file is one task.
     """
 
     line_end: str = "\n"
     multi_line: bool = True
+    piece_bytes: int | None = PIECE_BYTES
 
     def read_options(self) -> dict[str, str]:
         """Options under which a wrong header, or a value that does not fit its type, fails the read."""
