@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake import schemas as S
+from tierlake.errors import RefusedChangeError
 from tierlake.functions.dates import time_literal
 from tierlake.plans.bronze import layer_transaction
 from tierlake.plans.lineage import mark_sources, pin
 from tierlake.warehouse import Lakehouse, Table
+from tierlake.warehouse.bucketing import bucketed
 
 log = logging.getLogger(__name__)
 
@@ -93,11 +95,30 @@ QUARTERLY_COMPLETION = Report(S.QUARTERLY_COMPLETION, [S.ORDERS_SILVER], quarter
 REPORTS = (ORDER_ANALYTICS, CUSTOMER_ANALYTICS, EMAIL_DOMAINS, QUARTERLY_COMPLETION)
 
 
-def build(lake: Lakehouse, report: Report, run_time: datetime, marks: dict[str, str] | None = None) -> int:
-    """Rebuild a gold table from the stored silver tables and return its size."""
+def bucketed_rows(
+    lake: Lakehouse, report: Report, buckets: int, run_time: datetime, ref: str | int = S.SILVER
+) -> DataFrame:
+    """The rows of a report that has one per key, from silver tables bucketed by that key, without a shuffle.
+
+    The first call for a version of silver writes its buckets. That pays where several jobs read them.
+    """
+    (key, *others) = report.table.key
+    if others or not all(key in source.columns for source in report.sources):
+        raise RefusedChangeError(f"{report.table.name} is not made per key of its sources, so buckets cannot serve it")
+    return bucketed(lake, report.sources, ref, key, buckets).per_key(lambda *rows: report.rows(rows, run_time))
+
+
+def build(
+    lake: Lakehouse, report: Report, run_time: datetime, marks: dict[str, str] | None = None, buckets: int | None = None
+) -> int:
+    """Rebuild a gold table from the stored silver tables, or from so many ``buckets`` of them, and return its size."""
     sources = [pin(lake, table, S.SILVER) for table in report.sources]
+    if buckets:
+        rows = bucketed_rows(lake, report, buckets, run_time, sources[0].commit_id)
+    else:
+        rows = report.rows([source.read() for source in sources], run_time)
     with layer_transaction(lake, S.GOLD, f"Build {report.table.name}") as transaction:
-        size = transaction.replace(report.table, report.rows([source.read() for source in sources], run_time))
+        size = transaction.replace(report.table, rows)
         mark_sources(transaction, report.table, sources, marks)
     log.info("%s: %d rows", report.table.name, size)
     return size

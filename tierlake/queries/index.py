@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.queries import branching, history, ingestion, layers, profiling, quality, runs, uploads
+from tierlake.queries import branching, history, ingestion, layers, layouts, profiling, quality, runs, uploads
 
-MODULES = (ingestion, layers, runs, profiling, quality, branching, history, uploads)
+MODULES = (ingestion, layers, layouts, runs, profiling, quality, branching, history, uploads)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
