@@ -8,6 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from tests.support import NAN, write_source
+from tierlake.history.review import REVIEW_COMMITS, REVIEW_REFS, REVIEW_VERSIONS
 from tierlake.history.tables import COMMITS, CUSTOMERS, ORDERS, REFS
 from tierlake.sources import landing
 
@@ -182,6 +183,10 @@ def history(rng, size=40, damaged=True):
 def write_history(folder, commits, refs, order_log, customer_log):
     for table, rows in ((COMMITS, commits), (REFS, refs), (ORDERS.log, order_log), (CUSTOMERS.log, customer_log)):
         write_source(folder, table, rows)
+    both = [(commit_id, key, True, gone, *values, *[None] * 4) for commit_id, key, gone, *values in order_log]
+    both += [(commit_id, key, False, gone, *[None] * 4, *values) for commit_id, key, gone, *values in customer_log]
+    for table, rows in ((REVIEW_COMMITS, commits), (REVIEW_REFS, refs), (REVIEW_VERSIONS, both)):
+        write_source(folder, table, rows)
 
 
 def write_landing_folder(folder, seed=1, empty=False):

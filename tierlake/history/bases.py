@@ -1,0 +1,62 @@
+"""What a merge compares its two sides with.
+
+Two branches that each took in the other's older work have several nearest common ancestors. Any one
+of them lacks changes that both sides have, so a later undoing of such a change would be lost without
+a word. They are therefore merged with each other first, into a *virtual* base. A cell on which they
+conflict stays undecided, and then conflicts in the real merge unless the two sides agree on it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierlake.history.graph import CommitGraph
+from tierlake.operators.cells import Contender, three_way
+
+
+class Virtual(NamedTuple):
+    """The merge of two versions against a third, which no commit holds."""
+
+    base: Base
+    left: Base
+    right: Base
+
+
+# A commit id, None for the empty version, or a virtual version.
+Base = int | None | Virtual
+
+
+def recursive_base(graph: CommitGraph, lefts: Sequence[int | None], rights: Sequence[int | None]) -> Base:
+    """The one nearest common ancestor of two groups of commits, or the merge of them all."""
+    nearest = graph.nearest_common(lefts, rights)
+    merged = nearest[0] if nearest else None
+    for count, commit_id in enumerate(nearest[1:], 1):
+        merged = Virtual(recursive_base(graph, nearest[:count], [commit_id]), merged, commit_id)
+    return merged
+
+
+def commits_in(base: Base, label: str) -> Iterator[tuple[str, int | None]]:
+    """The real versions that make up ``base``, under the labels by which ``with_base`` expects their states."""
+    if isinstance(base, Virtual):
+        for role, part in base._asdict().items():
+            yield from commits_in(part, f"{label}_{role}")
+    else:
+        yield label, base
+
+
+def with_base(
+    states: DataFrame, base: Base, label: str, cells: Sequence[str]
+) -> tuple[DataFrame, Contender]:
+    """Add the state of ``base`` as the column ``label``, and return how a merge refers to it."""
+    if not isinstance(base, Virtual):
+        return states, Contender(label)
+    parts = []
+    for role, part in base._asdict().items():
+        states, contender = with_base(states, part, f"{label}_{role}", cells)
+        parts.append(contender)
+    merged = Contender(label, f"{label}_undecided")
+    return states.withColumns(dict(zip(merged, map(F.expr, three_way(*parts, cells))))), merged

@@ -23,9 +23,7 @@ def table_sizes(history: History, tables: Sequence[VersionedTable]) -> DataFrame
     """
     refs = history.refs.withColumn("head_id", F.col("commit_id"))
     chains = history.graph.chains(refs)
-    oldest = chains.where("commit_no = 1").join(history.commits, "commit_id")
-    circling = oldest.join(history.commits.select(F.col("commit_id").alias("parent_id")), "parent_id", "left_semi")
-    circling_heads = [row.head_id for row in circling.select("head_id").toLocalIterator()]
+    circling_heads = [row.head_id for row in history.graph.circling(chains).toLocalIterator()]
     rooted_chains = chains.where(~F.col("head_id").isin(circling_heads))
 
     def sizes(table: VersionedTable) -> DataFrame:

@@ -90,6 +90,18 @@ class CommitGraph:
         common = self.commits.join(DataFrame.intersect(*sides), "commit_id")
         return common.agg(F.max(F.struct("committed_at", "commit_id")).commit_id).first()[0]
 
+    def nearest_common(self, lefts: Sequence[int | None], rights: Sequence[int | None]) -> list[int]:
+        """The common ancestors of two groups of commits from which no other common one descends, by id."""
+        sides = (self.ancestors(heads).select("commit_id") for heads in (lefts, rights))
+        common = self.commits.join(DataFrame.intersect(*sides), "commit_id")
+        nearest = common.select("commit_id").subtract(common.select(F.explode(F.array("parent_id", "merged_id"))))
+        return sorted(commit_id for (commit_id,) in nearest.collect())
+
+    def circling(self, chains: DataFrame) -> DataFrame:
+        """The ``head_id`` of the damaged ``chains`` that end because they would repeat a commit."""
+        oldest = chains.where("commit_no = 1").selectExpr("head_id", "commit_id AS node")
+        return oldest.join(self._links("parent_id"), "node", "left_semi").select("head_id")
+
     def is_ancestor(self, commit_id: int | None, head: int | None) -> bool:
         return not self.ancestors([head]).where(F.col("commit_id") == commit_id).isEmpty()
 
@@ -217,6 +229,10 @@ class InMemoryGraph(CommitGraph):
         common = self._reach([left]) & self._reach([right])
         return max(common, key=lambda commit: (self._time[commit], commit), default=None)
 
+    def nearest_common(self, lefts: Sequence[int | None], rights: Sequence[int | None]) -> list[int]:
+        common = self._reach(lefts) & self._reach(rights)
+        return sorted(common - {links.get(commit) for commit in common for links in (self._parent, self._merged)})
+
     def is_ancestor(self, commit_id: int | None, head: int | None) -> bool:
         return commit_id in self._reach([head])
 

@@ -1,4 +1,4 @@
-"""Row-by-row merges and rollbacks, each as one new commit.
+"""Merges, by whole rows or cell by cell, and rollbacks, each as one new commit.
 
 A merge is planned first. The plan holds only the keys that the source changed since the common
 ancestor, so its size follows the branch and not the table. It is written once, and then serves
@@ -17,25 +17,28 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierlake.errors import MergeConflictError
+from tierlake.history.bases import commits_in, recursive_base, with_base
 from tierlake.history.tables import VersionedTable
 from tierlake.history.versions import History, StoredHistory, Version
-from tierlake.operators.diff import change_type, incoming_changes
+from tierlake.operators.cells import conflicting_cells, incoming_changes
+from tierlake.operators.diff import Side, change_type
 from tierlake.operators.profile import stack_aggregates
 from tierlake.scratch import materialize
-from tierlake.warehouse.merging import Side
 
 log = logging.getLogger(__name__)
 
 # The name under which audits report a table's size, next to its faults.
 ROW_COUNT = "row_count"
 
+_PLANNED = ("base", "source", "target", "merged", "conflicts", "is_conflict")
+
 
 @dataclass(frozen=True)
 class MergePlan:
     """What merging ``source`` into the branch ``target`` would change.
 
-    ``incoming`` has, per table, the key, its ``base``, ``source`` and ``target`` rows, and
-    ``is_conflict``. ``is_needed`` is false if the target descends from the source and would not change.
+    ``incoming`` has, per table, the key, its ``base``, ``source``, ``target`` and ``merged`` rows, and
+    its ``conflicts``. ``is_needed`` is false if the target descends from the source and would not change.
     """
 
     source: Version
@@ -53,15 +56,20 @@ class MergePlan:
             table.key, *(change_type(base, F.col(side)).alias(f"{side}_change") for side in ("target", "source"))
         )
 
+    def conflict_report(self) -> DataFrame:
+        """Every conflict of every table: ``table_name``, ``row_key``, ``column_name`` and the three values as text."""
+        reports = (
+            conflicting_cells(rows, [table.key], table.values).select(F.lit(table.name).alias("table_name"), "*")
+            for table, rows in self.incoming.items()
+        )
+        listed = reduce(DataFrame.union, reports)
+        return listed.withColumnRenamed(listed.columns[1], "row_key")
+
     @cached_property
     def sizes(self) -> dict[str, Row]:
         """Per table name: the number of ``incoming_rows`` and of ``conflicts`` among them."""
-        counts = (
-            rows.agg(F.count("*").alias("incoming_rows"), F.count_if("is_conflict").alias("conflicts")).withColumn(
-                "table_name", F.lit(table.name)
-            )
-            for table, rows in self.incoming.items()
-        )
+        figures = F.expr("count(*) AS incoming_rows"), F.expr("coalesce(sum(size(conflicts)), 0) AS conflicts")
+        counts = (rows.agg(*figures, F.lit(table.name).alias("table_name")) for table, rows in self.incoming.items())
         return {row.table_name: row for row in reduce(DataFrame.union, counts).collect()}
 
     @property
@@ -70,25 +78,35 @@ class MergePlan:
 
     def taken(self, table: VersionedTable) -> DataFrame:
         """The incoming changes that the merge applies."""
-        rows = self.incoming[table]
-        return rows.where("NOT is_conflict") if self.prefer == "target" else rows
+        return self.incoming[table].where("NOT merged <=> target")
 
 
 def plan_merge(
-    history: History, source: Version, target: str, tables: Sequence[VersionedTable], prefer: Side | None = None
+    history: History,
+    source: Version,
+    target: str,
+    tables: Sequence[VersionedTable],
+    prefer: Side | None = None,
+    by_cell: bool = False,
+    virtual_base: bool = False,
 ) -> MergePlan:
-    """Compare both sides with their latest common ancestor. Absence counts as a value."""
+    """Compare both sides with their latest common ancestor. Absence counts as a value.
+
+    ``by_cell`` combines edits to different columns of a row. With ``virtual_base``, the base is not
+    chosen by time: it is the nearest common ancestor in the graph, or the merge of several such.
+    """
     source_id, target_id = history.resolve(source, target)
     graph = history.graph
-    base_id = graph.merge_base(source_id, target_id)
-    incoming = {}
+    base = recursive_base(graph, [source_id], [target_id]) if virtual_base else graph.merge_base(source_id, target_id)
+    versions, incoming = dict(commits_in(base, "base"), source=source_id, target=target_id), {}
     for table in tables:
-        sides = history.states(table, ("base", "source"), base=base_id, source=source_id, target=target_id)
-        changes = incoming_changes(sides)
-        incoming[table] = changes.limit(0) if base_id == source_id else materialize(changes)
+        sides = history.states(table, ("base" if "base" in versions else "target", "source"), **versions)
+        sides, old = with_base(sides, base, "base", table.values if by_cell else ())
+        changes = incoming_changes(sides, by_cell, prefer, old).select(table.key, *_PLANNED)
+        incoming[table] = changes.limit(0) if base == source_id else materialize(changes)
     # Where commits share a time, even an ancestor of the target need not be the base, and can have changes to bring.
     is_behind = not graph.is_ancestor(source_id, source_id) or graph.is_ancestor(source_id, target_id)
-    is_needed = not is_behind or (base_id != source_id and not all(rows.isEmpty() for rows in incoming.values()))
+    is_needed = not is_behind or (base != source_id and not all(rows.isEmpty() for rows in incoming.values()))
     return MergePlan(source, target, source_id, target_id, prefer, is_needed, incoming)
 
 
@@ -101,12 +119,13 @@ def apply_merge(history: StoredHistory, plan: MergePlan, run_time: datetime) ->
         return history
     conflicts = plan.conflict_count
     if conflicts and plan.prefer is None:
-        raise MergeConflictError(f"{plan.source} and {plan.target} conflict on {conflicts} keys")
+        keys = sum(rows.where("is_conflict").count() for rows in plan.incoming.values())
+        raise MergeConflictError(f"{plan.source} and {plan.target} have {conflicts} conflicts on {keys} keys")
     message = f"Merge {plan.source} into {plan.target}"
     if conflicts:
         message += f", settling {conflicts} conflicts for the {plan.prefer}"
     log.info("%s", message)
-    changes = {table: plan.taken(table).withColumnRenamed("source", "row") for table in plan.incoming}
+    changes = {table: plan.taken(table).withColumnRenamed("merged", "row") for table in plan.incoming}
     return history.commit(plan.target, changes, message, run_time, plan.source_id)
 
 
@@ -118,6 +137,14 @@ def merged_rows(history: History, plan: MergePlan, table: VersionedTable) -> Dat
     return sides.where(merged.isNotNull()).select(table.key, "merged.*", origin.alias("origin"))
 
 
+def rows_with_conflicts(history: History, plan: MergePlan, table: VersionedTable) -> DataFrame:
+    """The target after the merge, with each row's number of ``conflicts``, and whether it ``combined`` both sides."""
+    decided = plan.incoming[table].selectExpr(
+        table.key, "size(conflicts) AS conflicts", "NOT (merged <=> source OR merged <=> target) AS combined"
+    )
+    return history.read(table, plan.target).join(decided, table.key, "left").fillna({"conflicts": 0, "combined": False})
+
+
 def merge_effect(plan: MergePlan, table: VersionedTable, faults: Mapping[str, Column]) -> DataFrame:
     """Per fault, and for ``row_count``: the net ``change`` in rows, and the keys that are ``newly`` so.
 
@@ -129,8 +156,8 @@ def merge_effect(plan: MergePlan, table: VersionedTable, faults: Mapping[str, Co
         return rows.select("*", f"{side}.*").select(*rows.columns, flags.alias(f"{side}_shows"))
 
     checks = {ROW_COUNT: F.lit(True), **faults}
-    sides = shown_by("source", shown_by("target", plan.taken(table).select("source", "target")))
-    after, before = F.col("source_shows"), F.col("target_shows")
+    sides = shown_by("merged", shown_by("target", plan.taken(table).select("merged", "target")))
+    after, before = F.col("merged_shows"), F.col("target_shows")
     return stack_aggregates(
         sides,
         [
@@ -186,7 +213,7 @@ def rollback(
 def _moves(plan: MergePlan, table: VersionedTable) -> DataFrame:
     """The rows that the merge adds to the target, with ``_weight`` 1, and removes, with -1."""
     moves = F.array(
-        *(F.struct(F.col(side).alias("row"), F.lit(w).alias("_weight")) for side, w in (("source", 1), ("target", -1)))
+        *(F.struct(F.col(side).alias("row"), F.lit(w).alias("_weight")) for side, w in (("merged", 1), ("target", -1)))
     )
     return plan.taken(table).select(F.inline(moves)).where("row IS NOT NULL").select("row.*", "_weight")
 

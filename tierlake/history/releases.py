@@ -65,16 +65,17 @@ def open_branches(history: History, target: str = MAIN, exclude: Collection[str]
 
 
 def merge_open_branches(
-    history: StoredHistory, faults: Faults, run_time: datetime, target: str = MAIN
+    history: StoredHistory, faults: Faults, run_time: datetime, target: str = MAIN, by_cell: bool = False
 ) -> tuple[StoredHistory, DataFrame]:
     """Merge each open feature branch in turn, against the target as the earlier ones left it.
 
     A branch stays open if it conflicts with the target, or would add faulty rows to it; the
-    others go on. Returns the new history and one report row per branch and table.
+    others go on. Merging ``by_cell``, against a virtual base where one is needed, leaves fewer open.
+    Returns the new history and one report row per branch and table.
     """
     report = []
     for step, (branch,) in enumerate(open_branches(history, target).toLocalIterator(), 1):
-        plan = plan_merge(history, branch, target, list(faults))
+        plan = plan_merge(history, branch, target, list(faults), by_cell=by_cell, virtual_base=by_cell)
         effects = _per_table({table: merge_effect(plan, table, checks) for table, checks in faults.items()})
         worse = {name: _worse_checks(results) for name, results in effects.items()}
         outcome = _outcome(plan, has_failed=any(worse.values()))

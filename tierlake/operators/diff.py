@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import all_labels, named, quoted
 
+# The two sides of a merge: the branch that is taken in, and the one that takes it.
+Side = Literal["source", "target"]
+
 
 def align(key: Sequence[str], values: Sequence[str], **versions: DataFrame) -> DataFrame:
     """Set versions with a unique key side by side, in a single shuffle."""
@@ -54,16 +58,6 @@ def describe_changes(aligned: DataFrame, key: Sequence[str], values: Sequence[st
     )
 
 
-def incoming_changes(aligned: DataFrame) -> DataFrame:
-    """Three-way merge of ``base``, ``source`` and ``target``: the keys the target would change.
-
-    These are the keys that the source changed since the base, to something the target does not
-    have yet. ``is_conflict`` marks those that the target has changed as well.
-    """
-    incoming = aligned.where("NOT source <=> base AND NOT source <=> target")
-    return incoming.selectExpr("*", "NOT target <=> base AS is_conflict")
-
-
 def keyless_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows whose number of copies differs, with ``old_count`` and ``new_count``."""
     is_new = F.col("_is_new")

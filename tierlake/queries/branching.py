@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import reduce
 
@@ -9,17 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake import schemas as S
+from tierlake.errors import MergeConflictError
 from tierlake.functions.dates import month_start
 from tierlake.functions.numbers import is_positive
 from tierlake.sources.landing import ORDER_FEED, read_source
 from tierlake.warehouse import MAIN, Lakehouse, Table
 from tierlake.warehouse.merging import merge
 
+log = logging.getLogger(__name__)
+
 # Main holds the deliveries before this day when the branches are forked.
 FORKED_ON = date(2024, 7, 1)
 
 _TABLE = "orders"
 
+# Changes to the table's columns, by the message of their commit.
+_NEW_AMOUNT_AND_TIME = {
+    "Rename total_amount to amount": lambda table: table.rename_column("total_amount", "amount"),
+    "Drop created_at": lambda table: table.drop_column("created_at"),
+    "Add a new created_at": lambda table: table.add_column("created_at", S.TIME),
+}
+_NEW_DAY = {"Add delivered_on": lambda table: table.add_column(S.DELIVERED_ON, S.DAY)}
+
 
 def branch_isolated_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly size of three branches of one table, after each went its own way.
@@ -64,19 +77,41 @@ def orders_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_source(spark, data_dir, ORDER_FEED)
     lake = _with_main(spark, feed.where(_delivered(before=FORKED_ON)).drop(S.DELIVERED_ON))
     lake.create_branch("dev")
-    changes = {
-        "Rename total_amount to amount": lambda table: table.rename_column("total_amount", "amount"),
-        "Drop created_at": lambda table: table.drop_column("created_at"),
-        "Add a new created_at": lambda table: table.add_column("created_at", S.TIME),
-        "Add delivered_on": lambda table: table.add_column(S.DELIVERED_ON, S.DAY),
-    }
-    for message, change in changes.items():
-        with lake.transaction("dev", message) as transaction:
-            transaction.alter(_TABLE, change)
+    _alter(lake, "dev", _NEW_AMOUNT_AND_TIME | _NEW_DAY)
     lake.append(_TABLE, feed.where(_delivered(FORKED_ON)).withColumnRenamed("total_amount", "amount"), "dev")
     return lake.read(_TABLE, "dev")
 
 
+def branch_schema_merge(spark: SparkSession, data_dir: str, split_on: date = date(2024, 10, 1)) -> DataFrame:
+    """Main after merging a branch, where both changed the columns in their own way and appended rows.
+
+    ``dev`` takes the deliveries before ``split_on``, and ``main`` the others. A third branch gave the
+    amount yet another name, and is refused.
+    """
+    feed = read_source(spark, data_dir, ORDER_FEED)
+    lake = _with_main(spark, feed.where(_delivered(before=FORKED_ON)).drop(S.DELIVERED_ON))
+    for branch in ("dev", "trial"):
+        lake.create_branch(branch)
+    _alter(lake, "dev", _NEW_AMOUNT_AND_TIME)
+    summer = feed.where(_delivered(FORKED_ON, split_on)).drop(S.DELIVERED_ON)
+    lake.append(_TABLE, summer.withColumnRenamed("total_amount", "amount"), "dev")
+    _alter(lake, MAIN, {"Rename status": lambda table: table.rename_column("status", "order_status"), **_NEW_DAY})
+    lake.append(_TABLE, feed.where(_delivered(split_on)).withColumnRenamed("status", "order_status"))
+    _alter(lake, "trial", {"Rename total_amount to price": lambda table: table.rename_column("total_amount", "price")})
+    for branch in ("dev", "trial"):
+        try:
+            merge(lake, branch, MAIN)
+        except MergeConflictError as refusal:
+            log.error("%s", refusal)
+    return lake.read(_TABLE)
+
+
+def _alter(lake: Lakehouse, branch: str, changes: Mapping[str, Callable[[Table], Table]]) -> None:
+    for message, change in changes.items():
+        with lake.transaction(branch, message) as transaction:
+            transaction.alter(_TABLE, change)
+
+
 def _delivered(since: date | None = None, before: date | None = None) -> Column:
     day = F.col(S.DELIVERED_ON)
     return (F.lit(True) if since is None else day >= since) & (F.lit(True) if before is None else day < before)

@@ -25,3 +25,10 @@ SELECT order_id, customer_id, order_date, total_amount AS amount, status,
        CASE WHEN r.delivered_on >= DATE '2024-07-01' THEN r.delivered_on END AS delivered_on
 FROM raw_orders r
 """
+
+BRANCH_SCHEMA_MERGE = """
+SELECT order_id, customer_id, order_date, total_amount AS amount, status AS order_status,
+       CASE WHEN r.delivered_on BETWEEN DATE '2024-07-01' AND DATE '2024-09-30' THEN created_at END AS created_at,
+       CASE WHEN r.delivered_on > DATE '2024-09-30' THEN r.delivered_on END AS delivered_on
+FROM raw_orders r
+"""

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
-from typing import Literal, NamedTuple
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlake.errors import MergeConflictError
-from tierlake.operators.diff import align, describe_changes, incoming_changes, keyless_diff
+from tierlake.operators.cells import incoming_changes
+from tierlake.operators.diff import Side, align, describe_changes, keyless_diff
 from tierlake.operators.narrowing import KeyFilter
-from tierlake.scratch import materialize
+from tierlake.scratch import materialized
 from tierlake.warehouse.catalog import MAIN, TableVersion
 from tierlake.warehouse.changes import unshared_rows
 from tierlake.warehouse.lakehouse import Lakehouse
+from tierlake.warehouse.schema_merging import merge_definitions
+from tierlake.warehouse.tables import Table
 from tierlake.warehouse.transaction import Transaction
 
-Side = Literal["source", "target"]
-
 
 class MergeResult(NamedTuple):
     """``merged`` is false if there was nothing to bring in. ``conflicts`` were settled by side."""
@@ -34,29 +36,29 @@ def merge(
     target: str = MAIN,
     prefer: Side | None = None,
     audit: Callable[[Transaction], None] | None = None,
+    by_cell: bool = False,
 ) -> MergeResult:
     """Merge ``source`` into ``target`` as one commit with both parents.
 
     A table that changed on one side only, or a keyless table to which both only appended, merges
-    without reading data. A keyed table that changed on both sides merges row by row. Anything
-    else is a conflict, which refuses the merge unless a side is preferred. ``audit`` sees the
-    merged tables before ``target`` moves, and stops the merge by raising.
+    without reading data. Both sides' changes to the columns apply. A keyed table that changed on
+    both sides merges row by row, or ``by_cell``, so that edits to different columns of a row combine.
+    Anything else is a conflict, which refuses the merge unless a side is preferred. ``audit`` sees
+    the merged tables before ``target`` moves, and stops the merge by raising.
     """
     theirs = lake.catalog.resolve(source)
     base = lake.catalog.merge_base(theirs, lake.catalog.resolve(target))
     if base.commit_id == theirs.commit_id:
         return MergeResult(False, 0)
-    conflicts = {}
     with lake.transaction(target, f"Merge {source}", merged_id=theirs.commit_id) as transaction:
+        merger = _Merger(lake, transaction, prefer, by_cell)
         for name in sorted({*base.tables, *theirs.tables}):
-            before, incoming = base.tables.get(name), theirs.tables.get(name)
-            if count := _merge_table(lake, transaction, name, before, incoming, prefer):
-                conflicts[name] = count
-        if conflicts and prefer is None:
-            raise MergeConflictError(f"{source} conflicts with {target}, per table: {conflicts}")
+            merger.take_in(name, base.tables.get(name), theirs.tables.get(name))
+        if merger.conflicts and prefer is None:
+            raise MergeConflictError(f"{source} conflicts with {target}: {'; '.join(merger.conflicts)}")
         if audit:
             audit(transaction)
-    return MergeResult(True, sum(conflicts.values()))
+    return MergeResult(True, sum(merger.conflicts.values()))
 
 
 def diff(lake: Lakehouse, table: str, old_ref: str | int, new_ref: str | int) -> DataFrame:
@@ -74,66 +76,61 @@ def diff(lake: Lakehouse, table: str, old_ref: str | int, new_ref: str | int) ->
     return describe_changes(align(layout.key, layout.values, **rows), layout.key, layout.values)
 
 
-def _merge_table(
-    lake: Lakehouse,
-    transaction: Transaction,
-    name: str,
-    base: TableVersion | None,
-    source: TableVersion | None,
-    prefer: Side | None,
-) -> int:
-    """Merge one table into the transaction and return its number of conflicts."""
-    target = transaction.tables.get(name)
-    if source in (base, target):
-        return 0
-    if target == base:
-        _take(transaction, name, source)
-        return 0
-    if source and target:
-        conflicts = _combine(lake, transaction, base or TableVersion(source.table), source, target, prefer)
-        if conflicts is not None:
-            return conflicts
-    # The sides cannot be combined, so the table as a whole is one conflict.
-    if prefer == "source":
-        _take(transaction, name, source)
-    return 1
-
-
-def _take(transaction: Transaction, name: str, version: TableVersion | None) -> None:
-    if version is None:
-        transaction.drop(name)
-    else:
-        transaction.tables[name] = version
-
-
-def _combine(
-    lake: Lakehouse,
-    transaction: Transaction,
-    base: TableVersion,
-    source: TableVersion,
-    target: TableVersion,
-    prefer: Side | None,
-) -> int | None:
-    """Combine two changed sides and return the number of conflicting keys.
-
-    None if both changed the columns in different ways, or if one rewrote a table without a key.
-    """
-    if source.table != target.table and base.table not in (source.table, target.table):
-        return None
-    layout = target.table if source.table == base.table else source.table
-    if not layout.key and (base.parts_not_in(source) or base.parts_not_in(target)):
-        return None
-    new_marks = {name: mark for name, mark in source.marks.items() if target.marks.get(name) == base.marks.get(name)}
-    transaction.tables[layout.name] = replace(target, table=layout, marks={**target.marks, **new_marks})
-    if not layout.key:
-        transaction.attach(layout.name, source.parts_not_in(base))
-        return 0
-    # Only the keys in parts that the source gained or lost can be incoming.
-    rows = dict(zip(("base", "source"), unshared_rows(lake, base, replace(source, table=layout))))
-    touched = KeyFilter(rows["base"].union(rows["source"]), layout.key)
-    rows["target"] = touched.apply(lake.store.read_parts(layout, target.parts))
-    incoming = materialize(incoming_changes(align(layout.key, layout.values, **rows)))
-    taken = incoming if prefer == "source" else incoming.where("NOT is_conflict")
-    changes = taken.select(*layout.key, "source.*")
-    transaction.upsert(layout.name, changes, deleted=F.col("_present").isNull())
-    return incoming.where("is_conflict").count()
+@dataclass
+class _Merger:
+    """Merges tables into a transaction. ``conflicts`` maps a description to the number of conflicts it stands for."""
+
+    lake: Lakehouse
+    transaction: Transaction
+    prefer: Side | None
+    by_cell: bool
+    conflicts: dict[str, int] = field(default_factory=dict)
+
+    def take_in(self, name: str, base: TableVersion | None, source: TableVersion | None) -> None:
+        target = self.transaction.tables.get(name)
+        if source in (base, target):
+            return
+        if target != base:
+            if source and target and self._combine(base or TableVersion(_shared(source, target)), source, target):
+                return
+            self.conflicts[f"{name} cannot be combined"] = 1
+            if self.prefer != "source":
+                return
+        if source is None:
+            self.transaction.drop(name)
+        else:
+            self.transaction.tables[name] = source
+
+    def _combine(self, base: TableVersion, source: TableVersion, target: TableVersion) -> bool:
+        """Combine two changed sides. False if they are unrelated, or if one rewrote a table without a key."""
+        merged = merge_definitions(base.table, source.table, target.table, self.prefer)
+        if not merged or (not merged.table.key and (base.parts_not_in(source) or base.parts_not_in(target))):
+            return False
+        layout = merged.table
+        self.conflicts |= {f"in {layout.name}, {clash}": 1 for clash in merged.clashes}
+        marks = {name: mark for name, mark in source.marks.items() if target.marks.get(name) == base.marks.get(name)}
+        self.transaction.tables[layout.name] = replace(target, table=layout, marks={**target.marks, **marks})
+        if not layout.key:
+            self.transaction.attach(layout.name, source.parts_not_in(base))
+        elif self.prefer or not merged.clashes:
+            self._merge_rows(base, replace(source, table=layout))
+        return True
+
+    def _merge_rows(self, base: TableVersion, source: TableVersion) -> None:
+        layout = source.table
+        # Only the keys in files that the source gained or lost can be incoming.
+        rows = dict(zip(("base", "source"), unshared_rows(self.lake, base, source)))
+        touched = KeyFilter(rows["base"].union(rows["source"]), layout.key)
+        aligned = align(layout.key, layout.values, **rows, target=touched.apply(self.transaction.read(layout.name)))
+        with materialized(incoming_changes(aligned, self.by_cell, self.prefer)) as incoming:
+            if count := incoming.agg(F.sum(F.size("conflicts"))).first()[0]:
+                self.conflicts[f"{layout.name} has {count} conflicts"] = count
+            if self.prefer or not count:
+                changes = incoming.select(*layout.key, "merged.*")
+                self.transaction.upsert(layout.name, changes, deleted=F.col("_present").isNull())
+
+
+def _shared(source: TableVersion, target: TableVersion) -> Table:
+    """For a table that both sides created: the columns that both have, so that all others count as added."""
+    fields = [own for own in source.table.schema if own.name in target.table.columns]
+    return Table(source.table.name, StructType(fields))
