@@ -14,12 +14,15 @@ WITHOUT_SQL = {
     "approx_amount_quantiles",
     "approx_distinct_counts",
     "approx_frequent_customers",
+    "branch_cell_conflicts",
     "branch_promotion",
     "development_sample",
     "merge_all_open_branches",
     "partner_orders_ingest",
+    "review_merge_preview",
     "sample_customers_export",
     "sample_orders_export",
+    "silver_lookup_costs",
     "users_sample_pass_rate",
 }
 WITH_SQL = sorted(set(QUERIES) - WITHOUT_SQL)
@@ -46,6 +49,6 @@ def test_matches_sql_on_awkward_rows(spark, awkward_folder, name):
 def test_copes_with_empty_tables(spark, empty_folder, name):
     result = QUERIES[name](spark, empty_folder)
     if name in WITHOUT_SQL:
-        assert result.count() == (4 if name == "branch_promotion" else 0)
+        assert result.count() == {"branch_promotion": 4, "silver_lookup_costs": 10}.get(name, 0)
     else:
         assert_matches_sql(result, statement(name), empty_folder)

@@ -16,11 +16,11 @@ from tierlake.operators.diff import change_type
 _KINDS = {"inserted": "insert", "updated": "update", "deleted": "delete", "unchanged": None}
 
 
-def change_counts(history: History, table: VersionedTable) -> DataFrame:
-    """Per commit that wrote rows, on any branch: how many it inserted, updated, deleted or left.
+def with_previous_entry(history: History, table: VersionedTable) -> DataFrame:
+    """Each log entry of a known commit, on any branch: its key, ``commit_id`` and ``row``, and the ``previous`` one.
 
-    Each entry is judged against the state of the commit's parent. The previous entry of its key
-    lies on the commit's own line or on one of the few lines behind it, so each entry makes one
+    That is a struct of the ``commit_id`` and ``row`` that the commit's parent has for the key, or null.
+    It lies on the commit's own line or on one of the few lines behind it, so each entry makes one
     lookup per line. Entries are never paired with each other.
     """
     lookups = (
@@ -32,15 +32,16 @@ def change_counts(history: History, table: VersionedTable) -> DataFrame:
     earlier = (
         Window.partitionBy(table.key, "line_id").orderBy("place", "hop").rowsBetween(Window.unboundedPreceding, -1)
     )
-    # The outer struct tells a delete that was found from finding nothing.
-    found = F.last(F.when(F.col("hop") == 0, F.struct("row")), ignorenulls=True).over(earlier)
-    judged = lookups.withColumn("found", found).select(
-        table.key,
-        "commit_id",
-        change_type(F.col("found.row"), F.col("row")).alias("kind"),
-        F.struct(F.col("found").isNull(), "hop").alias("distance"),
-    )
-    entries = judged.groupBy(table.key, "commit_id").agg(F.min_by("kind", "distance").alias("kind"))
+    found = F.last(F.when(F.col("hop") == 0, F.struct("commit_id", "row")), ignorenulls=True).over(earlier)
+    nearest = F.min_by(F.struct("row", F.col("found").alias("previous")), F.struct(F.col("found").isNull(), "hop"))
+    entries = lookups.withColumn("found", found).groupBy(table.key, "commit_id").agg(nearest.alias("nearest"))
+    return entries.select(table.key, "commit_id", "nearest.*")
+
+
+def change_counts(history: History, table: VersionedTable) -> DataFrame:
+    """Per commit that wrote rows, on any branch: how many it inserted, updated, deleted or left as they were."""
+    kind = change_type(F.col("previous.row"), F.col("row"))
+    entries = with_previous_entry(history, table).select("commit_id", kind.alias("kind"))
     return entries.groupBy("commit_id").agg(
         *(F.count_if(F.col("kind").eqNullSafe(kind)).alias(name) for name, kind in _KINDS.items())
     )

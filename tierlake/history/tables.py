@@ -23,6 +23,9 @@ COMMITS = Table.declare(
 
 REFS = Table.declare("catalog_refs", {"ref_name": S.TEXT, "ref_type": S.TEXT, "commit_id": S.LONG}, key=["ref_name"])
 
+# The commits that a retention period has made unreadable.
+EXPIRED = Table.declare("expired_commits", {"commit_id": S.LONG}, key=["commit_id"])
+
 
 @dataclass(frozen=True)
 class VersionedTable:

@@ -10,13 +10,13 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.errors import ConcurrentWriteError, RefusedChangeError, UnknownRefError
+from tierlake.errors import ConcurrentWriteError, ExpiredVersionError, RefusedChangeError, UnknownRefError
 from tierlake.files import Folder
 from tierlake.frames import local_frame
 from tierlake.functions.columns import named
 from tierlake.functions.dates import time_literal
 from tierlake.history.graph import IN_MEMORY_LIMIT, CommitGraph, commit_graph
-from tierlake.history.tables import COMMITS, REFS, VersionedTable
+from tierlake.history.tables import COMMITS, EXPIRED, REFS, VersionedTable
 from tierlake.operators.diff import describe_changes
 from tierlake.operators.narrowing import KeyFilter
 from tierlake.sources.landing import read_source, source_path
@@ -81,7 +81,7 @@ class History:
 
     def log_along(self, table: VersionedTable, version: Version) -> DataFrame:
         """The rows that the commits of a version's chain wrote, each with its ``commit_no``."""
-        return self.graph.entries_on(self.log(table), commit_no=self.resolve(version)[0])
+        return self.graph.entries_on(self.log(table), commit_no=self._readable(version)[0])
 
     def states(
         self, table: VersionedTable, differing: tuple[str, str] | None = None, **versions: Version
@@ -92,7 +92,7 @@ class History:
         of them, and leaves out most keys on which those two are sure to agree: a key can only
         differ if it was written after their chains parted.
         """
-        heads = dict(zip(versions, self.resolve(*versions.values())))
+        heads = dict(zip(versions, self._readable(*versions.values())))
         entries = self.log(table).select("commit_id", table.key, written_row(table).alias("_row"))
         if differing:
             apart = self.graph.entries_apart(entries, heads[differing[0]], heads[differing[1]])
@@ -114,6 +114,10 @@ class History:
         """The keys inserted, deleted and updated between two versions, with old and new values."""
         return describe_changes(self.states(table, ("old", "new"), old=old, new=new), [table.key], table.values)
 
+    def _readable(self, *versions: Version) -> list[int | None]:
+        """The commit ids of versions whose rows are about to be read."""
+        return self.resolve(*versions)
+
 
 class StoredHistory(History):
     """A history that lives in a warehouse, as of one moment, and can be added to.
@@ -168,14 +172,30 @@ class StoredHistory(History):
                 commit = F.lit(commit_id).cast("bigint").alias("commit_id")
                 transaction.append(table.log, rows.select(commit, table.key, is_delete, *values))
 
-        return self._write(f"{branch}: {message}", write)
+        return self.write(f"{branch}: {message}", write)
 
     def create_ref(self, name: str, version: Version, ref_type: str = TAG) -> StoredHistory:
         """Tag a version, or fork a branch from it. Nothing changes if the name exists."""
         (commit_id,) = self.resolve(version)
         if commit_id is None or self.has_ref(name):
             return self
-        return self._write(f"Create {name}", lambda transaction: self._point(transaction, name, ref_type, commit_id))
+        return self.write(f"Create {name}", lambda transaction: self._point(transaction, name, ref_type, commit_id))
+
+    def write(self, message: str, write: Callable[[Transaction], None]) -> StoredHistory:
+        """Let ``write`` change the stored tables in one transaction, unless another job has done so meanwhile."""
+        with self.lake.transaction(MAIN, message) as transaction:
+            if transaction.tables != self.lake.catalog.resolve(self._opened_at).tables:
+                raise ConcurrentWriteError("the history has moved on since it was opened; open it again")
+            write(transaction)
+        return StoredHistory(self.lake, self._lenient, self._graph_limit)
+
+    def _readable(self, *versions: Version) -> list[int | None]:
+        commit_ids = self.resolve(*versions)
+        if self.lake.has_table(EXPIRED, self._opened_at):
+            expired = self._read(EXPIRED).where(F.col("commit_id").isin(commit_ids)).first()
+            if expired:
+                raise ExpiredVersionError(f"commit {expired.commit_id} has expired; its rows may be in the archive")
+        return commit_ids
 
     def _point(self, transaction: Transaction, name: str, ref_type: str, commit_id: int) -> None:
         is_named = F.col("ref_name") == name
@@ -183,10 +203,3 @@ class StoredHistory(History):
             raise RefusedChangeError(f"{name} is no branch and cannot move")
         ref = local_frame(self.lake.spark, [(name, ref_type, commit_id)], REFS.schema)
         transaction.replace(REFS, self.refs.where(~is_named).unionByName(ref))
-
-    def _write(self, message: str, write: Callable[[Transaction], None]) -> StoredHistory:
-        with self.lake.transaction(MAIN, message) as transaction:
-            if transaction.tables != self.lake.catalog.resolve(self._opened_at).tables:
-                raise ConcurrentWriteError("the history has moved on since it was opened; open it again")
-            write(transaction)
-        return StoredHistory(self.lake, self._lenient, self._graph_limit)

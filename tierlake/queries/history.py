@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,10 @@ from tierlake.history import (
     VersionedTable,
     audit,
     branches,
+    expiry,
     merging,
     releases,
+    review,
 )
 from tierlake.history.versions import Version
 from tierlake.plans import gold
@@ -129,6 +132,39 @@ def branch_merge_conflicts(spark: SparkSession, data_dir: str, branch: str = "de
     return plan.conflicts(ORDERS).toDF(ORDERS.key, "main_change", "dev_change")
 
 
+def branch_cell_merge(spark: SparkSession, data_dir: str, branch: str = "dev") -> DataFrame:
+    """Both tables on main after merging a branch cell by cell; the branch wins where both edited one cell."""
+    history, tables = _stored_history(spark, data_dir, ORDERS, CUSTOMERS), [ORDERS, CUSTOMERS]
+    plan = merging.plan_merge(history, branch, MAIN, tables, prefer="source", by_cell=True)
+    history = merging.apply_merge(history, plan, RUN_TIME)
+    merged = (
+        merging.rows_with_conflicts(history, plan, table)
+        .withColumnRenamed(table.key, "row_key")
+        .withColumn("table_name", F.lit(table.name))
+        for table in tables
+    )
+    both = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), merged)
+    return both.select("table_name", "row_key", *ORDERS.values, *CUSTOMERS.values, "conflicts", "combined")
+
+
+def branch_cell_conflicts(spark: SparkSession, data_dir: str, branch: str = "dev") -> DataFrame:
+    """Every cell or row that someone must decide before a branch can be merged, with its three values."""
+    history = _history(spark, data_dir)
+    plan = merging.plan_merge(history, branch, MAIN, [ORDERS, CUSTOMERS], by_cell=True, virtual_base=True)
+    return plan.conflict_report()
+
+
+def review_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each open branch of the review catalog: what it would bring to main, and how much of that conflicts."""
+    return review.preview_merges(review.review_history(spark, data_dir, lenient=True), [ORDERS, CUSTOMERS])
+
+
+def version_history_expiry(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 12, 1)) -> DataFrame:
+    """Per commit, the rows that stay and those that are archived when older versions need no longer be readable."""
+    tables = [ORDERS, CUSTOMERS]
+    return expiry.expiry_report(expiry.expire(_stored_history(spark, data_dir, *tables), tables, cutoff), tables)
+
+
 def merge_quality_audit(spark: SparkSession, data_dir: str, branch: str = "dev") -> DataFrame:
     """The order checks on main before and after a merge, which is made only if all of them pass."""
     history = _stored_history(spark, data_dir, ORDERS)

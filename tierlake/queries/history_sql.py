@@ -200,3 +200,54 @@ ROLLBACK_TO_TAG = f"WITH RECURSIVE {GRAPH} " + " UNION ALL ".join(
         FROM {_side_by_side(entity, main=ref("main"), tagged=ref("v4"))} WHERE main IS DISTINCT FROM tagged"""
     for entity in _VALUES
 )
+
+
+def _merged_by_cell(entity: str) -> str:
+    """Per key of main or dev: the row that is ``taken`` and the number of ``conflicts``."""
+
+    def taken(cell: str = "") -> str:
+        return f"CASE WHEN dev{cell} IS DISTINCT FROM base{cell} THEN dev{cell} ELSE main{cell} END"
+
+    def clashes(cell: str = "") -> str:
+        pairs = (("dev", "base"), ("main", "base"), ("dev", "main"))
+        return f"({' AND '.join(f'{a}{cell} IS DISTINCT FROM {b}{cell}' for a, b in pairs)})::INT"
+
+    cells = {name: f"['{name}']" for name in _VALUES[entity]}
+    return f"""(
+    SELECT '{entity}s' AS table_name, {entity}_id AS row_key, base, main, dev,
+           base IS NOT NULL AND main IS NOT NULL AND dev IS NOT NULL AS by_cell,
+           CASE WHEN by_cell THEN struct_pack({", ".join(f"{name} := {taken(cell)}" for name, cell in cells.items())})
+                ELSE {taken()} END AS taken,
+           CASE WHEN by_cell THEN {" + ".join(map(clashes, cells.values()))} ELSE {clashes()} END AS conflicts
+    FROM {_side_by_side(entity, base=_base(ref("main"), ref("dev")), main=ref("main"), dev=ref("dev"))})"""
+
+
+BRANCH_CELL_MERGE = f"""
+WITH RECURSIVE {GRAPH}
+SELECT table_name, row_key, {", ".join(_VALUES["order"] + _VALUES["customer"])}, conflicts, combined
+FROM (""" + " UNION ALL BY NAME ".join(
+    f"""SELECT table_name, row_key, taken.*, conflicts,
+           taken IS DISTINCT FROM main AND taken IS DISTINCT FROM dev AS combined
+    FROM {_merged_by_cell(entity)} WHERE taken IS NOT NULL"""
+    for entity in _VALUES
+) + ")"
+
+VERSION_HISTORY_EXPIRY = f"""
+WITH RECURSIVE {GRAPH},
+retained AS (
+    SELECT commit_id FROM catalog_refs
+    UNION SELECT commit_id FROM ancestors JOIN catalog_commits USING (commit_id)
+    WHERE committed_at >= TIMESTAMP '2024-12-01'
+    UNION SELECT arg_max(commit_id, (committed_at, commit_id)) FROM ancestors JOIN catalog_commits USING (commit_id)
+    WHERE head IN (SELECT commit_id FROM catalog_refs WHERE ref_type = 'BRANCH')
+      AND commit_id IN (SELECT commit_id FROM ancestors WHERE head = {ref("main")})
+    GROUP BY head),
+entries AS (
+    SELECT 'orders' AS table_name, commit_id, order_id AS row_key, is_delete FROM order_versions
+    UNION ALL SELECT 'customers', commit_id, customer_id, is_delete FROM customer_versions),
+used AS (
+    SELECT DISTINCT table_name, row_key, arg_min(commit_id, depth) AS commit_id, true AS is_used
+    FROM entries JOIN chains USING (commit_id) WHERE head IN (FROM retained) GROUP BY table_name, row_key, head)
+SELECT table_name, commit_id, count(is_used) AS kept_rows, count(*) - count(is_used) AS archived_rows
+FROM entries LEFT JOIN used USING (table_name, row_key, commit_id) WHERE NOT is_delete GROUP BY ALL
+"""
