@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import rows_of, write_source
+from tierlake import Lakehouse
 from tierlake import schemas as S
 from tierlake.cli import main
 from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED
@@ -51,7 +52,7 @@ def test_each_layer_runs_on_its_own(run, spark, lake, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(12.0,)]
 
 
-def test_run_daily_and_backfill_share_one_warehouse(run, lake, tmp_path):
+def test_run_daily_trace_and_withdraw_share_one_warehouse(run, lake, tmp_path):
     assert run("sample-data", tmp_path / "raw", "--orders", 50, "--customers", 5) == 0
     assert run("run", tmp_path / "raw/orders", tmp_path / "raw/customers") == 0
     moment, days = datetime(2024, 6, 1), (date(2024, 6, 2), date(2024, 6, 3))
@@ -63,8 +64,46 @@ def test_run_daily_and_backfill_share_one_warehouse(run, lake, tmp_path):
     assert lake.read(S.ORDERS_SILVER, S.SILVER).count() == 51
     assert lake.read(S.ORDER_ANALYTICS, S.GOLD).groupBy().sum("total_orders").first()[0] == 51
     assert run("blame", "orders_silver") == 0
-    # This bronze table was created without days of delivery.
-    assert run("withdraw", days[0]) == 1
+
+    (tmp_path / "traced.csv").write_text(f"{','.join(S.ORDER)}\nT,C,2024-06-01T00:00:00,7,ok,2024-06-01T00:00:00\n")
+    assert run("trace", tmp_path / "traced.csv") == run("withdraw", days[0]) == run("daily", tmp_path / "landing") == 0
+    assert rows_of(lake.read(S.ORDER_LINEAGE, S.GOLD), "total_revenue") == [(7.0,)]
+    assert rows_of(lake.read(S.CUSTOMER_ANALYTICS, S.GOLD, "customer_id = 'C'"), "total_spent") == [(7.0,)]
+    assert [run("readmit", day) for day in days] == [0, 1]
+    assert run("daily", tmp_path / "landing") == run("smoke-test") == run("runs") == 0
+    assert rows_of(lake.read(S.CUSTOMER_ANALYTICS, S.GOLD, "customer_id = 'C'"), "total_spent") == [(12.0,)]
+
+
+def test_a_large_file_is_loaded_arranged_and_backed_up(run, spark, lake, tmp_path):
+    records = (f'O{n},C{n % 3},2024-0{n % 2 + 1}-01T00:00:00,5,"two\nlines",2024-06-01T00:00:00\n' for n in range(40))
+    (tmp_path / "orders.csv").write_text(f"{','.join(S.ORDER)}\n{''.join(records)}")
+    (tmp_path / "customers.csv").write_text(f"{','.join(S.CUSTOMER)}\nC1,Made Up,c@x.test,2024-01-01T00:00:00,true\n")
+    for command in (
+        ["bronze-large", "orders", tmp_path / "orders.csv", "--piece-bytes", 700],
+        ["bronze", "customers", tmp_path / "customers.csv"],
+        ["silver", "orders"],
+        ["silver", "customers"],
+        ["cluster", "orders_silver", "order_date", "order_id", "--branch", "silver"],
+        ["scan", "orders_silver", "--ref", "silver", "--period", "order_date=2024-01-01/2024-02-01"],
+        ["lookup-costs", "orders_silver", "order_id = 'O7'", "--ref", "silver"],
+        ["gold", "customer_analytics", "--buckets", 2],
+        ["gold", "customer_retention"],
+    ):
+        assert run(*command) == 0
+    assert rows_of(lake.read(S.CUSTOMER_ANALYTICS, S.GOLD), "total_orders") == [(13,)]
+    assert rows_of(lake.read(S.CUSTOMER_RETENTION, S.GOLD), "month", "retained_customers") == [(1, 0), (2, 3)]
+
+    backup = Lakehouse(spark, str(tmp_path / "backup"))
+    backup.create_branch(S.SILVER)
+    backup.append(S.ORDERS_SILVER, lake.read(S.ORDERS_SILVER, S.SILVER, "order_id <> 'O7'"), S.SILVER)
+    verify = ["--warehouse", tmp_path / "backup", "verify-replica", "orders_silver", tmp_path / "warehouse"]
+    assert [run(*verify, "--branch", "silver", *more) for more in ([], ["--repair"], [])] == [1, 0, 0]
+
+
+def test_the_start_of_a_shift_fails_the_drift_command_once(run, tmp_path):
+    rows = [(None, None, None, 10.0**day, None, None, date(2024, 1, day)) for day in (1, 2) for _ in range(30)]
+    write_source(tmp_path, ORDER_FEED, rows)
+    assert [run("drift", tmp_path) for _ in range(2)] == [1, 0]
 
 
 def test_errors_give_a_non_zero_exit_code(run, tmp_path):
@@ -92,6 +131,7 @@ def test_history_commands(run, awkward_folder):
     assert run("history-adopt", awkward_folder) == run("history-read", "orders", "--ref", "v2") == 0
     assert run("history-rollback", "typo") == run("history-merge", "dev") == 1
     assert run("history-merge", "dev", "--prefer", "source") == run("history-diff", "orders", "v2", "main") == 0
+    assert run("history-review") == run("history-expire", "2024-12-01") == run("history-read", "orders") == 0
 
 
 def test_the_package_runs_as_a_program():

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 from argparse import Namespace
 
-from tierlake.cli.commands import OUTPUT, PREFER, Commands, Context, argument, as_ref, flag
-from tierlake.warehouse import MAIN, compaction, inventory, merging
+from tierlake.cli.commands import BY_CELL, OUTPUT, PERIOD, PREFER, Commands, Context, argument, as_ref, flag
+from tierlake.warehouse import MAIN, Lakehouse, clustering, compaction, inventory, merging, replicas
 
 COMMANDS = Commands()
 
@@ -45,10 +45,10 @@ def delete_ref(context: Context, args: Namespace) -> bool:
     return context.lake.catalog.delete_ref(args.name)
 
 
-@COMMANDS(argument("source", type=as_ref), argument("--into", default=MAIN), PREFER)
+@COMMANDS(argument("source", type=as_ref), argument("--into", default=MAIN), PREFER, BY_CELL)
 def merge(context: Context, args: Namespace) -> None:
     """Merge a branch into another."""
-    result = merging.merge(context.lake, args.source, args.into, args.prefer)
+    result = merging.merge(context.lake, args.source, args.into, args.prefer, by_cell=args.by_cell)
     _log.info("%s", f"merged, settling {result.conflicts} conflicts" if result.merged else "nothing to merge")
 
 
@@ -73,3 +73,49 @@ def compact(context: Context, args: Namespace) -> None:
     """Rewrite a table's small files into large ones."""
     if not compaction.compact(context.lake, args.table, args.branch, args.target_bytes):
         _log.info("%s is compact already", args.table)
+
+
+@COMMANDS(
+    argument("table"),
+    argument("columns", nargs="+", help="columns by which the table is filtered"),
+    argument("--branch", default=MAIN),
+    argument("--rows-per-group", type=int, default=clustering.ROWS_PER_GROUP),
+    argument("--rows-per-file", type=int, default=clustering.ROWS_PER_FILE),
+)
+def cluster(context: Context, args: Namespace) -> None:
+    """Rearrange a table so that a filter on any of some columns skips most of it."""
+    sizes = args.rows_per_group, args.rows_per_file
+    if not clustering.cluster(context.lake, args.table, args.columns, args.branch, *sizes):
+        _log.info("%s is clustered so already", args.table)
+
+
+@COMMANDS(
+    argument("table"),
+    argument("filters", nargs="*", help="SQL conditions"),
+    PERIOD,
+    argument("--ref", type=as_ref, default=MAIN),
+    OUTPUT,
+)
+def lookup_costs(context: Context, args: Namespace) -> None:
+    """Show which share of a table each filter has to read."""
+    lookups = {condition: condition for condition in args.filters} | ({"period": args.period} if args.period else {})
+    context.show(clustering.lookup_costs(context.lake, args.table, lookups, args.ref))
+
+
+@COMMANDS(
+    argument("table"),
+    argument("primary", help="folder of the warehouse that has the original"),
+    argument("--branch", default=MAIN, help="branch of the table in both warehouses"),
+    argument("--key", nargs="+", default=(), help="columns by which to compare; by default the table's key"),
+    flag("--repair", "make the copy equal to the original"),
+    OUTPUT,
+)
+def verify_replica(context: Context, args: Namespace) -> bool:
+    """List the keys in which this warehouse's copy of a table differs. One that is left makes the command fail."""
+    original = Lakehouse(context.spark, args.primary, args.namespace).read(args.table, args.branch)
+    found = replicas.verify_replica(original, context.lake, args.table, args.key, args.branch)
+    context.show(found.differences())
+    if args.repair and not found.agrees:
+        replicas.repair_replica(context.lake, found, args.branch)
+        found = replicas.verify_replica(original, context.lake, args.table, args.key, args.branch)
+    return found.agrees

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.errors import TierlakeError
 from tierlake.session import build_session
 from tierlake.warehouse import Lakehouse
+from tierlake.warehouse.parts import Period
 
 Argument = tuple[tuple, dict]
 
@@ -88,5 +89,14 @@ def as_utc(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def as_period(text: str) -> Period:
+    """A column and two ISO times, as in ``order_date=2024-03-01/2024-03-08``."""
+    column, _, times = text.rpartition("=")
+    start, end = map(as_utc, times.split("/"))
+    return Period(column, start, end)
+
+
+PERIOD = argument("--period", type=as_period, help="such as order_date=2024-03-01/2024-03-08; the end is left out")
 OUTPUT = argument("--output", help="new folder for the whole result as Parquet, in place of printing")
 PREFER = argument("--prefer", choices=["source", "target"], help="side that wins conflicts; none by default")
+BY_CELL = flag("--by-cell", "combine edits to different columns of one row")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from argparse import Namespace
 
-from tierlake.cli.commands import OUTPUT, PREFER, Commands, Context, argument, as_ref, as_utc
-from tierlake.history import CUSTOMERS, ORDERS, StoredHistory, audit, merging, releases
+from tierlake.cli.commands import BY_CELL, OUTPUT, PREFER, Commands, Context, argument, as_ref, as_utc
+from tierlake.history import CUSTOMERS, ORDERS, StoredHistory, audit, expiry, merging, releases, review
 from tierlake.warehouse import MAIN
 
 COMMANDS = Commands()
@@ -40,11 +40,12 @@ def history_blame(context: Context, args: Namespace) -> None:
     context.show(audit.blame(StoredHistory(context.lake), _TABLES[args.table], args.ref))
 
 
-@COMMANDS(argument("source", type=as_ref), argument("--into", default=MAIN), PREFER)
+@COMMANDS(argument("source", type=as_ref), argument("--into", default=MAIN), PREFER, BY_CELL, OUTPUT)
 def history_merge(context: Context, args: Namespace) -> None:
-    """Merge a branch row by row, across both tables."""
-    history = StoredHistory(context.lake)
-    plan = merging.plan_merge(history, args.source, args.into, list(_TABLES.values()), args.prefer)
+    """Merge a branch across both tables, and list its conflicts."""
+    history, tables = StoredHistory(context.lake), list(_TABLES.values())
+    plan = merging.plan_merge(history, args.source, args.into, tables, args.prefer, args.by_cell, virtual_base=True)
+    context.show(plan.conflict_report())
     merging.apply_merge(history, plan, context.run_time)
 
 
@@ -55,10 +56,24 @@ def history_rollback(context: Context, args: Namespace) -> None:
     context.show(merging.rollback(history, args.branch, args.to, list(_TABLES.values()), context.run_time)[1])
 
 
-@COMMANDS(OUTPUT)
+@COMMANDS(argument("--into", default=MAIN), OUTPUT)
+def history_review(context: Context, args: Namespace) -> None:
+    """Show what each open branch would bring in a merge cell by cell, and how much of it conflicts."""
+    context.show(review.preview_merges(StoredHistory(context.lake), list(_TABLES.values()), args.into))
+
+
+@COMMANDS(argument("cutoff", type=as_utc, help="commits from this time on stay readable, as do all refs"), OUTPUT)
+def history_expire(context: Context, args: Namespace) -> None:
+    """Archive the rows that only older versions read."""
+    tables = list(_TABLES.values())
+    context.show(expiry.expiry_report(expiry.expire(StoredHistory(context.lake), tables, args.cutoff), tables))
+
+
+@COMMANDS(BY_CELL, OUTPUT)
 def history_merge_open(context: Context, args: Namespace) -> bool:
     """Merge every open feature branch that passes review. One left open makes the command fail."""
-    _, report = releases.merge_open_branches(StoredHistory(context.lake), releases.standard_faults(), context.run_time)
+    history, faults = StoredHistory(context.lake), releases.standard_faults()
+    _, report = releases.merge_open_branches(history, faults, context.run_time, by_cell=args.by_cell)
     context.show(report)
     return report.where(report.outcome.isin(releases.CONFLICT, releases.FAILED_AUDIT)).isEmpty()
 

@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from tierlake import schemas as S
-from tierlake.cli.commands import OUTPUT, Commands, Context, argument, as_ref, as_utc
+from tierlake.cli.commands import OUTPUT, PERIOD, Commands, Context, argument, as_ref, as_utc
 from tierlake.frames import local_frame
 from tierlake.operators import ordering
 from tierlake.operators import profile as profiles
@@ -25,6 +25,7 @@ _SCAN = (
     argument("--ref", type=as_ref, default=MAIN, help="branch, tag or commit id"),
     argument("--as-of", type=as_utc, help="read the ref as it stood at this time"),
     argument("--where", help="SQL filter"),
+    PERIOD,
     argument("--columns", nargs="+"),
     OUTPUT,
 )
@@ -32,7 +33,7 @@ _SCAN = (
 
 def _scan(context: Context, args: Namespace) -> DataFrame:
     ref = context.lake.commit_at(args.ref, args.as_of) if args.as_of else args.ref
-    return context.lake.read(args.table, ref, args.where, args.columns)
+    return context.lake.read(args.table, ref, args.where, args.columns, args.period)
 
 
 def _show_verdicts(context: Context, report: DataFrame) -> bool:

@@ -13,17 +13,20 @@ from tierlake.errors import TierlakeError
 from tierlake.files import Folder
 from tierlake.plans import bronze as bronze_jobs
 from tierlake.plans import daily as daily_jobs
-from tierlake.plans import deliveries, exports, incremental, medallion, run_log
+from tierlake.plans import deliveries, exports, incremental, medallion, retention, run_log
 from tierlake.plans import gold as gold_jobs
 from tierlake.plans import silver as silver_jobs
+from tierlake.quality import drift as drift_checks
 from tierlake.sources import samples
 from tierlake.sources.csv_files import Dialect
+from tierlake.sources.csv_pieces import PIECE_BYTES
 from tierlake.sources.database import DatabaseTable
 from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, read_feed, read_source
 from tierlake.sources.lines import read_lines
 from tierlake.spec import Spec, ingestion, validation
 from tierlake.spec.preparation import prepare, read_records
 from tierlake.streaming import layers, monitoring
+from tierlake.streaming.large_files import ingest_large_csv
 from tierlake.streaming.runner import FILES_PER_PIECE, file_stream
 from tierlake.warehouse import Table
 
@@ -36,6 +39,9 @@ _GOLD_REFRESHES = {
     S.ORDER_ANALYTICS.name: incremental.refresh_order_analytics,
     S.CUSTOMER_ANALYTICS.name: incremental.refresh_customer_analytics,
 }
+_DAYS = argument("days", nargs="+", type=date.fromisoformat, help="days of delivery, as 2024-12-01")
+_DATED = flag("--dated", "the records end in a delivered_on column")
+_PIECE_BYTES = argument("--piece-bytes", type=int, default=PIECE_BYTES, help="how much of a file one task reads")
 _INCREMENTAL = flag("--incremental", "take in only what the source has gained since the last run")
 
 
@@ -67,9 +73,10 @@ def development_sample(context: Context, args: Namespace) -> None:
 @COMMANDS(
     argument("orders", help="CSV file or folder"),
     argument("customers", help="CSV file or folder"),
-    flag("--dated", "the files end in a delivered_on column"),
+    _DATED,
     flag("--crlf", "lines end in a carriage return and a line feed"),
-    flag("--single-line", "no field holds a line break, so that a large file can be read by many tasks"),
+    flag("--single-line", "no field holds a line break, which spares the search for the borders of records"),
+    _PIECE_BYTES,
     flag("--resume", "skip the stages that the run with this --run-time has finished"),
     flag("--strict", "fail on a row that lacks a required field, in place of quarantining it"),
     flag("--check", "stop before writing if the orders fail the bronze suite"),
@@ -82,7 +89,7 @@ def run(context: Context, args: Namespace) -> None:
         args.customers,
         context.run_time,
         dated=args.dated,
-        dialect=Dialect("\r\n" if args.crlf else "\n", multi_line=not args.single_line),
+        dialect=Dialect("\r\n" if args.crlf else "\n", not args.single_line, args.piece_bytes),
         resume=args.resume,
         quarantine=not args.strict,
         check_orders=args.check,
@@ -109,12 +116,33 @@ def trend(context: Context, args: Namespace) -> None:
     context.show(verdicts.orderBy(S.DELIVERED_ON, ascending=False))
 
 
-@COMMANDS(argument("days", nargs="+", type=date.fromisoformat, help="days of delivery, as 2024-12-01"), OUTPUT)
+@COMMANDS(
+    argument("landing", help="landing folder with the order feed"),
+    argument("--column", default="total_amount"),
+    argument("--baseline-days", type=int, default=drift_checks.DriftRule.baseline_days),
+    OUTPUT,
+)
+def drift(context: Context, args: Namespace) -> bool:
+    """Compare each new delivery's amounts with the weeks before. The start of a shift makes the command fail."""
+    feed, rule = read_source(context.spark, args.landing, ORDER_FEED), drift_checks.DriftRule(args.baseline_days)
+    starts = drift_checks.record_drift(context.lake, ORDER_FEED.name, feed, args.column, rule)
+    history = drift_checks.drift_history(context.lake, ORDER_FEED.name, args.column)
+    context.show(history.orderBy(S.DELIVERED_ON, ascending=False))
+    return not starts
+
+
+@COMMANDS(_DAYS, OUTPUT)
 def withdraw(context: Context, args: Namespace) -> None:
     """Take order deliveries back out of all layers, and list the orders that this changes."""
     context.show(daily_jobs.withdraw_orders(context.lake, args.days, context.run_time))
 
 
+@COMMANDS(_DAYS)
+def readmit(context: Context, args: Namespace) -> None:
+    """Let the next daily run load withdrawn order deliveries again."""
+    deliveries.readmit(context.lake, S.ORDERS_BRONZE, args.days)
+
+
 @COMMANDS(argument("path", help="CSV file or folder"), argument("--encoding", default="UTF-8"))
 def trace(context: Context, args: Namespace) -> bool:
     """Load new order files through to gold, keeping each row's file. A refused file makes the command fail."""
@@ -156,6 +184,21 @@ def bronze(context: Context, args: Namespace) -> bool:
     return not bronze_jobs.ingest_csv_files(context.lake, _BRONZE[args.entity], lines).rejected
 
 
+@COMMANDS(
+    argument("entity", choices=_BRONZE),
+    argument("path", help="one CSV file of any size, whose records may span lines"),
+    _DATED,
+    _PIECE_BYTES,
+    argument("--pieces-at-once", type=int, help="pieces per commit; by default four for each core"),
+    argument("--name", help="name by which the file is known, if its own is not unique"),
+    argument("--delimiter", default=","),
+)
+def bronze_large(context: Context, args: Namespace) -> None:
+    """Append one large CSV file to bronze in parallel pieces, continuing where an earlier run stopped."""
+    table = _BRONZE[args.entity].with_tracking({S.DELIVERED_ON: S.DAY} if args.dated else {})
+    ingest_large_csv(context.lake, table, args.path, args.piece_bytes, args.pieces_at_once, args.name, args.delimiter)
+
+
 @COMMANDS(argument("path", help="file or folder with one JSON object per line"))
 def bronze_json(context: Context, args: Namespace) -> None:
     """Append customers from JSON responses to bronze, and quarantine what does not fit."""
@@ -188,13 +231,19 @@ def backfill(context: Context, args: Namespace) -> None:
     silver_jobs.backfill_month(context.lake, received, args.year, args.month, context.run_time)
 
 
-@COMMANDS(argument("table", choices=_GOLD), _INCREMENTAL)
+@COMMANDS(
+    argument("table", choices=[*_GOLD, S.CUSTOMER_RETENTION.name]),
+    _INCREMENTAL,
+    argument("--buckets", type=int, help="read bucketed copies of the silver tables, and make them if need be"),
+)
 def gold(context: Context, args: Namespace) -> None:
     """Build a gold table from the silver tables."""
-    if args.incremental and args.table in _GOLD_REFRESHES:
+    if args.table == S.CUSTOMER_RETENTION.name:
+        retention.refresh_retention(context.lake, context.run_time)
+    elif args.incremental and args.table in _GOLD_REFRESHES:
         _GOLD_REFRESHES[args.table](context.lake, context.run_time)
     else:
-        gold_jobs.build(context.lake, _GOLD[args.table], context.run_time)
+        gold_jobs.build(context.lake, _GOLD[args.table], context.run_time, buckets=args.buckets)
 
 
 @COMMANDS(
