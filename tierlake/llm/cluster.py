@@ -8,11 +8,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tierlake.functions.columns import named
 
-# Up to this many rows of a few numbers each may be broadcast.
-BROADCAST_ROWS = 3_000_000
+# The most that a broadcast may take, and what its hash table needs for each row beyond the values.
+BROADCAST_BYTES = 128 << 20
+_ENTRY_BYTES = 64
 
 # The borders of id ranges travel in the plan. Beyond this many, ranges grow instead of multiplying.
 MAX_RANGES = 1 << 16
@@ -34,8 +36,9 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Narrow ``rows``, of which there are ``count``, marked for broadcast only if they are few."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    """``count`` rows of numbers, digests or single terms, marked for broadcast only if they fit its limit."""
+    row_bytes = sum(8 if isinstance(field.dataType, NumericType) else 48 for field in rows.schema)
+    return F.broadcast(rows) if count * (row_bytes + _ENTRY_BYTES) <= BROADCAST_BYTES else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
