@@ -1,12 +1,16 @@
 """One CSV file cut at arbitrary bytes, against the rows that were written. All damage is made up."""
 
+import json
 import random
 import shutil
+import subprocess
+import sys
 from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -19,7 +23,7 @@ from tierlake.sources import csv_pieces
 from tierlake.sources.csv_files import write_csv
 from tierlake.sources.csv_pieces import CsvFile, read_in_pieces, read_piece, strictly
 from tierlake.sources.landing import ORDER_FEED
-from tierlake.streaming.large_files import ingest_large_csv
+from tierlake.streaming.large_files import _piece_source, ingest_large_csv
 from tierlake.warehouse import Table
 
 ORDERS = awkward_data.orders(random.Random(3))
@@ -144,3 +148,20 @@ def test_a_rollback_takes_the_position_back_and_withdrawn_days_stay_out(lake, tm
     deliveries.withdraw(lake, table, [rows[0][-1]])
     withdrawn = sum(row[-1] == rows[0][-1] for row in rows)
     assert ingest_large_csv(lake, table, str(path)) == (len(rows) - withdrawn, withdrawn)
+
+
+def test_of_two_jobs_on_one_file_the_overtaken_one_stops(lake, tmp_path):
+    def overtake(share):
+        with lake.transaction(S.BRONZE, "What a second job would commit") as transaction:
+            stamp, byte, records = json.loads(transaction.version("notes").marks["position_in:notes.csv"])
+            transaction.mark("notes", "position_in:notes.csv", json.dumps([stamp, byte + 4, records + 1]))
+
+    (tmp_path / "notes.csv").write_bytes(b"id,note\n1,a\n2,b\n3,c\n")
+    with pytest.raises(StreamingQueryException, match="another job has moved"):
+        ingest_large_csv(lake, NOTES, str(tmp_path / "notes.csv"), 4, pieces_at_once=1, after_commit=overtake)
+    assert rows_of(lake.read("notes", S.BRONZE), "id") == [(1,)]
+
+
+def test_the_stream_can_be_planned_by_a_process_without_this_library(tmp_path):
+    program = "import pickle, sys; sys.modules['tierlake'] = None; pickle.load(sys.stdin.buffer).name()"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(_piece_source()), cwd=tmp_path, check=True)

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import csv
 import hashlib
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -45,6 +47,7 @@ RECORD_NO, FAULT, RECORD = "record_no", "fault", "record"
 
 _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
 _EDGE_BYTES = 1 << 16
+_HEADERS_AT_ONCE = 64
 _COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 _FILE = "struct<location: string, size: bigint, width: int, delimiter: string, header_end: bigint, stamp: string>"
 _BORDER = "struct<byte: bigint, records: bigint>"
@@ -108,7 +111,8 @@ def survey(
         for number, (file, start) in enumerate(files)
         for first in range(start.byte, file.size, piece_bytes)
     ]
-    tasks = _one_task_each(spark, spans, f"number bigint, file {_FILE}, first bigint, end bigint")
+    size = sum(file.size - start.byte for file, start in files)
+    tasks = _in_tasks(spark, spans, f"number bigint, file {_FILE}, first bigint, end bigint", size / piece_bytes)
     seen = tasks.mapInArrow(look, from_arrow_schema(_SEEN)).toArrow()
     ordered = seen.sort_by([("number", "ascending"), ("first", "ascending")]).to_pylist()
     ranges = {number: list(own) for number, own in groupby(ordered, itemgetter("number"))}
@@ -159,16 +163,18 @@ def typed(raw: DataFrame, schema: StructType) -> DataFrame:
 def read_in_pieces(
     spark: SparkSession, path: str, schema: StructType, piece_bytes: int = PIECE_BYTES, delimiter: str = ","
 ) -> DataFrame:
-    """The records of a file, or of all files in a folder, as ``typed`` gives them. Each piece is one task."""
+    """The records of a file, or of all files in a folder, as ``typed`` gives them."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in batch.to_pylist()):
             yield from read_piece(CsvFile(**piece["file"]), Border(**piece["first"]), Border(**piece["end"]))
 
-    files = [CsvFile.open(location, schema.fieldNames(), delimiter) for location in list_files(spark, path)]
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        files = list(pool.map(lambda file: CsvFile.open(file, schema.fieldNames(), delimiter), list_files(spark, path)))
     borders = survey(spark, [(file, file.start) for file in files], piece_bytes)
     pieces = [(file, *piece) for file, own in zip(files, borders) for piece in pairwise(own)]
-    tasks = _one_task_each(spark, pieces, f"file {_FILE}, first {_BORDER}, end {_BORDER}")
+    size = sum(file.size for file in files)
+    tasks = _in_tasks(spark, pieces, f"file {_FILE}, first {_BORDER}, end {_BORDER}", size / piece_bytes)
     return typed(tasks.mapInArrow(parse, from_arrow_schema(raw_schema(len(schema)))), schema)
 
 
@@ -189,9 +195,11 @@ def can_be_cut(locations: Iterable[str]) -> bool:
     return not any(location.endswith(_COMPRESSED) for location in locations)
 
 
-def _one_task_each(spark: SparkSession, rows: Sequence[tuple], fields: str) -> DataFrame:
-    listed = local_frame(spark, ((n, *row) for n, row in enumerate(rows)), f"task int, {fields}")
-    return listed.repartitionById(max(len(rows), 1), "task").drop("task")
+def _in_tasks(spark: SparkSession, rows: Sequence[tuple], fields: str, full_pieces: float) -> DataFrame:
+    """``rows`` dealt to one task per full piece, so that small files share tasks, but never to fewer than the cores."""
+    tasks = min(max(math.ceil(full_pieces), spark.sparkContext.defaultParallelism), len(rows)) or 1
+    listed = local_frame(spark, ((n % tasks, *row) for n, row in enumerate(rows)), f"task int, {fields}")
+    return listed.repartitionById(tasks, "task").drop("task")
 
 
 def _borders(file: CsvFile, border: Border, ranges: Iterable[dict]) -> Iterator[Border]:

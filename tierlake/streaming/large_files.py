@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import logging
-from bisect import bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from importlib import import_module
 from itertools import pairwise
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierlake import schemas as S
-from tierlake.errors import RefusedChangeError
+from tierlake.errors import ConcurrentWriteError, RefusedChangeError
 from tierlake.files import Folder
 from tierlake.functions.columns import is_complete
 from tierlake.plans.bronze import is_withdrawn, layer_transaction
@@ -36,51 +37,13 @@ from tierlake.warehouse.transaction import LoadCounts, Transaction
 log = logging.getLogger(__name__)
 
 
-class CsvPieceSource(DataSource):
-    """The raw records of a surveyed file. ``piece_stream`` sets its options."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "tierlake_csv_pieces"
-
-    def schema(self) -> StructType:
-        return from_arrow_schema(csv_pieces.raw_schema(self._file().width))
-
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        borders = [Border(*border) for border in json.loads(self.options["borders"])]
-        return _PieceReader(self._file(), borders, int(self.options["pieces_at_once"]))
-
-    def _file(self) -> CsvFile:
-        return CsvFile(*json.loads(self.options["file"]))
-
-
-class _PieceReader(DataSourceStreamReader):
-    def __init__(self, file: CsvFile, borders: Sequence[Border], pieces_at_once: int):
-        self._file, self._borders, self._pieces_at_once = file, borders, pieces_at_once
-        self._planned = borders[0]
-
-    def initialOffset(self) -> dict:
-        return self._borders[0]._asdict()
-
-    def latestOffset(self) -> dict:
-        reach = bisect_right(self._borders, self._planned) + self._pieces_at_once
-        return self._borders[min(reach, len(self._borders)) - 1]._asdict()
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        first, self._planned = Border(**start), Border(**end)
-        own = self._borders[bisect_right(self._borders, first) : bisect_right(self._borders, self._planned)]
-        return [InputPartition(piece) for piece in pairwise([first, *own])]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return csv_pieces.read_piece(self._file, *partition.value)
-
-
 def piece_stream(spark: SparkSession, file: CsvFile, borders: Sequence[Border], pieces_at_once: int) -> DataFrame:
     """The raw records between the first and the last of ``borders``, for a stream with a new checkpoint."""
     ship_code(spark)
-    spark.dataSource.register(CsvPieceSource)
+    spark.dataSource.register(source := _piece_source())
     options = {"file": json.dumps(file), "borders": json.dumps(borders), "pieces_at_once": pieces_at_once}
-    return spark.readStream.format(CsvPieceSource.name()).options(**options).load()
+    schema = from_arrow_schema(csv_pieces.raw_schema(file.width))
+    return spark.readStream.format(source.name()).schema(schema).options(**options).load()
 
 
 def ingest_large_csv(
@@ -111,17 +74,24 @@ def ingest_large_csv(
     traced, mark = table.with_tracking({"file_name": S.TEXT, RECORD_NO: S.LONG}), f"position_in:{name}"
     lake.create_branch(S.BRONZE)
     lake.create_table(traced, S.BRONZE)
-    stamp, *position = json.loads(lake.marks(traced, S.BRONZE).get(mark, "null")) or (file.stamp, *file.start)
-    if stamp != file.stamp:
-        raise RefusedChangeError(f"{name} has changed since it was loaded; give it another name to load it as well")
-    (borders,) = csv_pieces.survey(spark, [(file, Border(*position))], piece_bytes)
-    border_after, batches = {border.records: border for border in borders}, [LoadCounts(0, 0)]
+
+    def position(marks: Mapping[str, str]) -> Border:
+        stamp, *border = json.loads(marks[mark]) if mark in marks else (file.stamp, *file.start)
+        if stamp != file.stamp:
+            raise RefusedChangeError(f"{name} has changed since it was loaded; give it another name to load it as well")
+        return Border(*border)
+
+    (borders,) = csv_pieces.survey(spark, [(file, position(lake.marks(traced, S.BRONZE)))], piece_bytes)
+    border_after, reached, batches = {border.records: border for border in borders}, borders[0], [LoadCounts(0, 0)]
 
     def commit(raw: DataFrame, number: int) -> None:
+        nonlocal reached
         with layer_transaction(lake, S.BRONZE, f"Load batch {number} of {name}") as transaction:
+            if position(transaction.version(traced).marks) != reached:
+                raise ConcurrentWriteError(f"another job has moved the position in {name}; run this one again")
             records = csv_pieces.typed(raw, table.schema).withColumn("file_name", F.lit(name))
             batches.append(_append(transaction, traced, records))
-            reached = border_after[borders[0].records + sum(map(sum, batches))]
+            reached = border_after[reached.records + sum(batches[-1])]
             transaction.mark(traced, mark, json.dumps([file.stamp, *reached]))
         log.info("%s: %d records and %d of %d bytes are loaded", name, reached.records, reached.byte, file.size)
         after_commit(reached.byte / file.size)
@@ -141,3 +111,38 @@ def _append(transaction: Transaction, table: Table, records: DataFrame) -> LoadC
     judged = with_missing_fields(table, records.withColumn(FAULT, fault))
     is_rejected = F.col(FAULT).isNotNull() | ~is_complete(table.required)
     return transaction.append_sorted_out(table, Table.holding(rejects_name(table), judged.schema), judged, is_rejected)
+
+
+def _piece_source() -> type[DataSource]:
+    """The classes are nested so that they travel whole: the process that plans a stream gets no shipped code."""
+
+    class PieceReader(DataSourceStreamReader):
+        def __init__(self, options: Mapping[str, str]):
+            self._file, self._borders = json.loads(options["file"]), json.loads(options["borders"])
+            self._pieces_at_once, self._planned = int(options["pieces_at_once"]), self._borders[0]
+
+        def initialOffset(self) -> dict:
+            return {"border": self._borders[0]}
+
+        def latestOffset(self) -> dict:
+            reach = bisect_left(self._borders, self._planned) + self._pieces_at_once
+            return {"border": self._borders[min(reach, len(self._borders) - 1)]}
+
+        def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+            first, last = (bisect_left(self._borders, offset["border"]) for offset in (start, end))
+            self._planned = end["border"]
+            return [InputPartition(piece) for piece in pairwise(self._borders[first : last + 1])]
+
+        def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+            pieces = import_module("tierlake.sources.csv_pieces")
+            return pieces.read_piece(pieces.CsvFile(*self._file), *(pieces.Border(*own) for own in partition.value))
+
+    class PieceSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "tierlake_csv_pieces"
+
+        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+            return PieceReader(self.options)
+
+    return PieceSource
