@@ -125,6 +125,8 @@ def test_a_withheld_upload_fails_the_ingest_command(run, lake, tmp_path):
         (tmp_path / f"{limit}.json").write_text(json.dumps(spec))
         assert run("ingest", tmp_path / f"{limit}.json", "--trial") == run("ingest", tmp_path / f"{limit}.json") == code
     assert rows_of(lake.read("ages")) == [(5,), (500,)]
+    assert [run("holds", "ages", f"age > {least}") for least in (4, 5)] == [0, 1]
+    assert [run("fits", "ages", "age", kind) for kind in ("smallint", "tinyint")] == [0, 1]
 
 
 def test_history_commands(run, awkward_folder):

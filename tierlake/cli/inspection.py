@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierlake import schemas as S
 from tierlake.cli.commands import OUTPUT, PERIOD, Commands, Context, argument, as_ref, as_utc
@@ -12,7 +13,7 @@ from tierlake.frames import local_frame
 from tierlake.operators import ordering
 from tierlake.operators import profile as profiles
 from tierlake.plans import audits
-from tierlake.quality.checks import quality_report
+from tierlake.quality.checks import fits_type, quality_report
 from tierlake.quality.suites import bronze_order_checks
 from tierlake.queries.index import all_queries
 from tierlake.warehouse import MAIN
@@ -75,6 +76,20 @@ def value_counts(context: Context, args: Namespace) -> None:
     context.show(profiles.value_counts(_scan(context, args), args.by).orderBy("row_count", ascending=False))
 
 
+@COMMANDS(*_SCAN, argument("condition", help="SQL condition"))
+def holds(context: Context, args: Namespace) -> bool:
+    """Test a condition on every row of a table. One row for which it is false makes the command fail."""
+    verdict = profiles.holds_for_all(F.expr(args.condition)).alias("passed")
+    return _show_verdicts(context, _scan(context, args).agg(verdict))
+
+
+@COMMANDS(*_SCAN, argument("column"), argument("type", help="a Spark SQL type, such as int"))
+def fits(context: Context, args: Namespace) -> bool:
+    """Count the values of a column that could not be converted to a type. Any such value makes the command fail."""
+    checks = [fits_type(args.column, args.type)]
+    return _show_verdicts(context, quality_report(_scan(context, args), checks, args.table))
+
+
 @COMMANDS(OUTPUT)
 def stats(context: Context, args: Namespace) -> bool:
     """Count the rows of the six layer tables. One that cannot be read makes the command fail."""
