@@ -78,6 +78,17 @@ def test_one_arrangement_lets_every_lookup_skip_most_rows(spark, lake, tmp_path)
     assert all(own.min < "8" < own.max for own in ranges)
 
 
+def test_clustering_again_opens_only_what_was_written_since(spark, lake, tmp_path):
+    lake.append(SALES, sales(spark, 9000).where("id < '8'"))
+    cluster(lake, SALES, ["day", "amount"], rows_per_group=50)
+    with unreadable(data_files(tmp_path)):
+        lake.append(SALES, sales(spark, 9000).where("id >= '8'"))
+        assert cluster(lake, SALES, ["day", "amount"], rows_per_group=50)
+    assert lake.read(SALES).count() == 9000 and shares(lake, {"day": LOOKUPS["day"]})["day"] < 0.25
+    assert cluster(lake, SALES, ["day", "amount"], rows_per_group=50, full=True)
+    assert len(lake.version(SALES).parts) == 1
+
+
 def test_later_writes_get_the_bloom_filters_even_after_a_rename(spark, lake):
     lake.create_table(SALES)
     cluster(lake, SALES, ["id", "day"], rows_per_group=100)

@@ -81,11 +81,12 @@ def compact(context: Context, args: Namespace) -> None:
     argument("--branch", default=MAIN),
     argument("--rows-per-group", type=int, default=clustering.ROWS_PER_GROUP),
     argument("--rows-per-file", type=int, default=clustering.ROWS_PER_FILE),
+    flag("--full", "sort all rows, and not only those written since the last time"),
 )
 def cluster(context: Context, args: Namespace) -> None:
     """Rearrange a table so that a filter on any of some columns skips most of it."""
     sizes = args.rows_per_group, args.rows_per_file
-    if not clustering.cluster(context.lake, args.table, args.columns, args.branch, *sizes):
+    if not clustering.cluster(context.lake, args.table, args.columns, args.branch, *sizes, args.full):
         _log.info("%s is clustered so already", args.table)
 
 

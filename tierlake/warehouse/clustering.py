@@ -21,7 +21,7 @@ from tierlake.functions.columns import named
 from tierlake.operators.curves import with_curve_position
 from tierlake.warehouse.catalog import MAIN
 from tierlake.warehouse.lakehouse import Lakehouse
-from tierlake.warehouse.parts import Period
+from tierlake.warehouse.parts import Period, write_of
 from tierlake.warehouse.tables import Table
 
 ROWS_PER_FILE = 4_000_000
@@ -40,12 +40,14 @@ def cluster(
     branch: str = MAIN,
     rows_per_group: int = ROWS_PER_GROUP,
     rows_per_file: int = ROWS_PER_FILE,
+    full: bool = False,
 ) -> bool:
     """Rewrite the table in one commit to serve filters on ``columns``. False if it is arranged so already.
 
     The rows do not change, and earlier versions keep their files. With c columns on the curve and g row
     groups in a partition, a narrow filter reads about one in ``g ** (1 / c)`` of them. Later writes get
-    the Bloom filters too, but join the curve only when the table is clustered again.
+    the Bloom filters too, but not the order. Clustering alike again sorts only what they wrote, on a curve
+    of its own, unless it is asked to be ``full``.
     """
     layout = lake.version(table, branch).table
     if not columns or not set(columns) <= set(layout.columns):
@@ -57,18 +59,21 @@ def cluster(
     mark = f"clustered_by:{','.join(columns)}:{rows_per_group}:{rows_per_file}"
     with lake.transaction(branch, f"Cluster {layout.name} by {', '.join(columns)}") as transaction:
         version = transaction.version(layout.name)
-        if version.marks.get(mark) == _arrangement(version.digest):
+        in_order = set() if full else set(version.marks.get(mark, "").split())
+        unsorted = [part for part in version.parts if write_of(part) not in in_order]
+        if mark in version.marks and not unsorted:
             return False
         arranged = layout.with_files(indexed=indexed, dated=dated, rows_per_group=rows_per_group, sorted_by=())
         transaction.alter(layout.name, lambda _: arranged)
-        rows = transaction.read(layout.name)
+        rows = lake.store.read_parts(layout, unsorted)
         size, order = rows.count(), [*map(named, layout.partition_by), _CURVE]
         placed = with_curve_position(rows, on_curve, size, _CURVE)
         # The hash divides a cell that very many rows share.
         files, tie_breaker = math.ceil(size / rows_per_file) or 1, F.hash(*map(named, layout.key or layout.columns))
         ranged = placed.repartitionByRange(files, *order, tie_breaker)
-        transaction.rearrange(layout.name, version.parts, ranged.sortWithinPartitions(*order).drop(_CURVE))
-        transaction.mark(layout.name, mark, _arrangement(transaction.version(layout.name).digest))
+        transaction.rearrange(layout.name, unsorted, ranged.sortWithinPartitions(*order).drop(_CURVE))
+        writes = set(map(write_of, transaction.version(layout.name).parts))
+        transaction.mark(layout.name, mark, " ".join(sorted(writes)))
     return True
 
 
@@ -91,11 +96,6 @@ def lookup_costs(
     return local_frame(lake.spark, costs, "lookup string, matching_rows bigint, rows_read bigint, read_share double")
 
 
-def _arrangement(digest: str) -> str:
-    """Unlike a bare digest, this mark is not carried over when the files are rearranged in another way."""
-    return f"files {digest}"
-
-
 def _measure(filtered: DataFrame) -> tuple[int, int]:
     execution = filtered.select()._jdf.queryExecution()
     matching = execution.toRdd().count()

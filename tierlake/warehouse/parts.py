@@ -246,6 +246,11 @@ def part_label(part: str) -> str:
     return folder_of(part).partition("/_write=")[2]
 
 
+def write_of(part: str) -> str:
+    """The id of the write that made a part."""
+    return part_label(part).partition("/")[0]
+
+
 def part_label_of_file() -> Column:
     """The label of the part that holds a row's ``FILE``."""
     below = f"split_part({FILE}, '/_write=', 2)"
