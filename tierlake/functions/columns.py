@@ -25,6 +25,11 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def row_hash(columns: Iterable[str]) -> str:
+    """SQL for a 64-bit hash of the columns. Spark's own skips nulls, so a value could move to a null beside it."""
+    return f"xxhash64({', '.join(f'{quoted(name)}, {quoted(name)} IS NULL' for name in columns)})"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions is; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

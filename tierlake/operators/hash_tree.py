@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import quoted
+from tierlake.functions.columns import row_hash
 from tierlake.scratch import materialize
 
 # A range has two to the power of this many children.
@@ -73,19 +73,14 @@ def find_suspects(
     return suspects
 
 
-def _hash(columns: Sequence[str]) -> str:
-    """Spark's hashes skip nulls, so a value could otherwise move to a null column beside it unnoticed."""
-    return f"xxhash64({', '.join(f'{quoted(name)}, {quoted(name)} IS NULL' for name in columns)})"
-
-
 def _range_of(key: Sequence[str], bits: int) -> Column:
-    return F.expr(f"shiftrightunsigned({_hash(key)}, {64 - bits})")
+    return F.expr(f"shiftrightunsigned({row_hash(key)}, {64 - bits})")
 
 
 def _digests(left: DataFrame, right: DataFrame, columns: Sequence[str], own_range: Column) -> DataFrame:
     """Per range: its ``rows`` on both sides, and whether it ``differs``, as it does if a sum overflows."""
     signed = (
-        rows.select(own_range.alias(_RANGE), F.expr(f"{_hash(columns)} AS hash"), F.lit(sign).alias("sign"))
+        rows.select(own_range.alias(_RANGE), F.expr(f"{row_hash(columns)} AS hash"), F.lit(sign).alias("sign"))
         for rows, sign in ((left, 1), (right, -1))
     )
     balanced = (f"try_sum(sign * {part}) <=> 0" for part in ("1", "shiftright(hash, 32)", "(hash & 4294967295)"))

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from tierlake import schemas as S
 from tierlake.errors import RefusedChangeError
-from tierlake.functions.columns import quoted
+from tierlake.functions.columns import row_hash
 from tierlake.functions.dates import is_on
 from tierlake.plans.bronze import WITHDRAWN, layer_transaction, withdrawn_days
 from tierlake.quality.checks import Check, run_checks
 from tierlake.quality.trend import QUALITY_HISTORY, add_results, with_trend
 from tierlake.scratch import materialize, materialized
+from tierlake.session import side_by_side
 from tierlake.sources.landing import FILE_NAME, FILE_STAMP
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.loading import load, rejects_name
@@ -87,9 +88,12 @@ def ingest_new(
             rows, arrived = _unseen_rows(transaction, table, feed, fresh, days[_DOUBTFUL]), days[_NEW] | days[_DOUBTFUL]
             if audit and arrived:
                 rows = _refuse_failing(transaction, table, rows, audit, _days(known.where(_is_on(arrived))))
-            counts = load(transaction, table, rows)
             entries = _not_in(known, fresh, DAY, FILE_NAME).unionByName(fresh.drop("state"))
-            transaction.replace(ledger_table(table), entries.hint("rebalance"))
+            counts, _ = side_by_side(
+                lake.spark,
+                lambda: load(transaction, table, rows),
+                lambda: transaction.replace(ledger_table(table), entries.hint("rebalance")),
+            )
         for name, value in {_LISTED: transaction.version(table).digest, **(marks or {})}.items():
             transaction.mark(table, name, value)
     log.info("%s: appended %d rows of %d deliveries", table.name, counts.loaded, len(arrived))
@@ -145,8 +149,8 @@ def _known_deliveries(transaction: Transaction, table: Table) -> DataFrame:
 
 def _offered(feed: DataFrame, table: Table) -> DataFrame:
     """Each file and day of ``feed``, with a digest of its rows. That is also the stamp of rows without a file."""
-    values = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in table.columns)
-    content = F.expr(f"concat_ws(':', count(*), sum(CAST(xxhash64({values}) AS DECIMAL(20, 0)))) AS {_CONTENT}")
+    total = f"sum(CAST({row_hash(table.columns)} AS DECIMAL(20, 0)))"
+    content = F.expr(f"concat_ws(':', count(*), {total}) AS {_CONTENT}")
     offered = feed.groupBy(*(name for name in _ENTRY if name in feed.columns)).agg(content)
     return offered if FILE_STAMP in feed.columns else offered.withColumn(FILE_STAMP, F.col(_CONTENT))
 

@@ -29,6 +29,7 @@ from tierlake.plans import silver
 from tierlake.plans.bronze import layer_transaction
 from tierlake.plans.lineage import Backlog, backlog, mark_sources, pin
 from tierlake.scratch import materialized
+from tierlake.session import side_by_side
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.changes import before_and_after, moved_rows
 from tierlake.warehouse.loading import rejects_name, with_missing_fields
@@ -166,10 +167,13 @@ def _fill(transaction: Transaction, refinement: silver.Refinement, received: Dat
     """Write silver and its dropped keys for the first time."""
     with materialized(refinement.newest(received)) as newest:
         cleaned = _cleaned(refinement, newest.select(F.struct("*").alias("winner")), run_time)
-        transaction.append(refinement.silver, cleaned.where(refinement.belongs()).drop("winner"))
-        dropped = cleaned.where(~refinement.belongs()).select("winner.*")
-        transaction.append(dropped_table(refinement), dropped.hint("rebalance"))
-        quarantine_new(transaction, refinement, cleaned)
+        kept, dropped = cleaned.where(refinement.belongs()), cleaned.where(~refinement.belongs())
+        side_by_side(
+            received.sparkSession,
+            lambda: transaction.append(refinement.silver, kept.drop("winner")),
+            lambda: transaction.append(dropped_table(refinement), dropped.select("winner.*").hint("rebalance")),
+            lambda: quarantine_new(transaction, refinement, cleaned),
+        )
 
 
 def _decide(
@@ -212,9 +216,13 @@ def _decide(
         reads_same = " AND ".join(f"kept.old.{c} <=> {c}" for c in table.required if c != "processed_at")
         stamped = cleaned.withColumn("processed_at", F.expr(f"IF({reads_same}, kept.old.processed_at, processed_at)"))
         new_rows = stamped.select("kept.*", F.when(belongs, as_row(table, stamped)).alias("new"))
-        count = transaction.apply_changes(table, new_rows)
-        transaction.apply_changes(beside, cleaned.select("dropped.*", F.when(~belongs, F.col("winner")).alias("new")))
-        quarantine_new(transaction, refinement, cleaned)
+        new_dropped = cleaned.select("dropped.*", F.when(~belongs, F.col("winner")).alias("new"))
+        count, *_ = side_by_side(
+            received.sparkSession,
+            lambda: transaction.apply_changes(table, new_rows),
+            lambda: transaction.apply_changes(beside, new_dropped),
+            lambda: quarantine_new(transaction, refinement, cleaned),
+        )
     log.info("%s: %d rows inserted, updated or deleted", table.name, count)
 
 

@@ -1,7 +1,7 @@
 """One large CSV file read by many tasks, although its records may span lines.
 
 Spark gives such a file to a single task, because a reader that starts in the middle cannot know
-whether it is inside quotes. Here a first job, the *survey*, looks at each byte range under both
+whether it is inside quotes. Here a first job looks at each byte range under both
 assumptions at once. The number of quotes before a range then says which one holds, and with that
 every range learns where its records begin and how many came before. A *piece* is what lies between
 two such places. Any task can parse it alone and number its records. See Ge et al., "Speculative
@@ -91,7 +91,7 @@ class CsvFile(NamedTuple):
         return Border(self.header_end, 0)
 
 
-def survey(
+def find_borders(
     spark: SparkSession, files: Sequence[tuple[CsvFile, Border]], piece_bytes: int = PIECE_BYTES
 ) -> list[list[Border]]:
     """For each file, the borders of its pieces from the given one to its end.
@@ -171,7 +171,7 @@ def read_in_pieces(
 
     with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
         files = list(pool.map(lambda file: CsvFile.open(file, schema.fieldNames(), delimiter), list_files(spark, path)))
-    borders = survey(spark, [(file, file.start) for file in files], piece_bytes)
+    borders = find_borders(spark, [(file, file.start) for file in files], piece_bytes)
     pieces = [(file, *piece) for file, own in zip(files, borders) for piece in pairwise(own)]
     size = sum(file.size for file in files)
     tasks = _in_tasks(spark, pieces, f"file {_FILE}, first {_BORDER}, end {_BORDER}", size / piece_bytes)

@@ -1,7 +1,7 @@
 """Loading one large CSV file as a stream, a few pieces at a time, so that a stop loses little.
 
 The stream's offsets are borders between records. The border that a batch has reached is committed
-with its rows, and a new run starts from there. It surveys only the rest of the file and may cut
+with its rows, and a new run starts from there. It reads only the rest of the file and may cut
 it differently, and it needs no checkpoint: even a rollback of the table takes the position back.
 """
 
@@ -81,7 +81,7 @@ def ingest_large_csv(
             raise RefusedChangeError(f"{name} has changed since it was loaded; give it another name to load it as well")
         return Border(*border)
 
-    (borders,) = csv_pieces.survey(spark, [(file, position(lake.marks(traced, S.BRONZE)))], piece_bytes)
+    (borders,) = csv_pieces.find_borders(spark, [(file, position(lake.marks(traced, S.BRONZE)))], piece_bytes)
     border_after, reached, batches = {border.records: border for border in borders}, borders[0], [LoadCounts(0, 0)]
 
     def commit(raw: DataFrame, number: int) -> None:

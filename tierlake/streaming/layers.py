@@ -114,7 +114,7 @@ def _upsert(
     transaction: Transaction, refinement: silver.Refinement, newest: DataFrame, stream: str, run_time: datetime
 ) -> None:
     def homes(known: DataFrame) -> Column:
-        return _home(table).isin([home for (home,) in known.select(F.explode("homes")).distinct().collect()])
+        return F.array_contains(known.select(F.explode("homes")).agg(F.collect_set("col")).scalar(), _home(table))
 
     table, mark = refinement.silver, f"files_of_stream:{stream}"
     version, deleted = transaction.version(table), ~refinement.belongs()

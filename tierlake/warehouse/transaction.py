@@ -32,6 +32,7 @@ class Transaction:
 
     Deletes and updates rewrite only the files that hold their rows, and keep the changed rows in a
     folder of their own. Whoever follows the table reads those, and not the rewritten files.
+    Different tables may be written from different threads.
     """
 
     def __init__(self, store: PartStore, head: Commit):
