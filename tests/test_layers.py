@@ -88,6 +88,15 @@ def test_a_strict_run_stops_before_bronze_has_anything(spark, lake, options):
     assert not any(row.passed for row in audits.smoke_test(lake).collect())
 
 
+def test_loads_with_and_without_days_share_a_table_and_a_dated_one_needs_its_day(spark, lake):
+    dated = [order("dated", 1.0, 1, 1), (*order("no day", 1.0, 1, 1)[:-1], None)]
+    plain = frame(spark, [order("plain", 1.0, 1, 1)[:-1]], S.ORDERS_BRONZE)
+    loads = plain, frame(spark, dated, ORDER_FEED), plain
+    assert [bronze.ingest_rows(lake, S.ORDERS_BRONZE, rows) for rows in loads] == [(1, 0), (1, 1), (1, 0)]
+    stored = lake.read(S.ORDERS_BRONZE, S.BRONZE, columns=["order_id", S.DELIVERED_ON])
+    assert_same(stored, [("plain", None), ("dated", date(2024, 8, 1)), ("plain", None)])
+
+
 def test_silver_reports_its_rows_before_and_after(spark, lake):
     received = [order("kept", 5.0, 1, 1), order("gone", 5.0, 1, 1), order("gone", 0.0, 2, 1)]
     bronze.ingest_rows(lake, S.DATED_ORDERS_BRONZE, frame(spark, received, ORDER_FEED))

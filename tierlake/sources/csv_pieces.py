@@ -97,7 +97,7 @@ def find_borders(
     """For each file, the borders of its pieces from the given one to its end.
 
     A file in which a quote stands inside a bare field, or stays open, has no sure borders and is
-    refused. Six numbers are collected per piece.
+    refused. A few numbers are collected per piece.
     """
     ship_code(spark)
 

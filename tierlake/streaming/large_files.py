@@ -31,7 +31,7 @@ from tierlake.sources import csv_pieces
 from tierlake.sources.csv_pieces import FAULT, PIECE_BYTES, RECORD_NO, Border, CsvFile
 from tierlake.tasks import ship_code
 from tierlake.warehouse import Lakehouse, Table
-from tierlake.warehouse.loading import rejects_name, with_missing_fields
+from tierlake.warehouse.loading import needed_columns, rejects_name, with_missing_fields
 from tierlake.warehouse.transaction import LoadCounts, Transaction
 
 log = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ def ingest_large_csv(
 def _append(transaction: Transaction, table: Table, records: DataFrame) -> LoadCounts:
     fault = F.coalesce(FAULT, F.when(is_withdrawn(transaction, table), "withdrawn"))
     judged = with_missing_fields(table, records.withColumn(FAULT, fault))
-    is_rejected = F.col(FAULT).isNotNull() | ~is_complete(table.required)
+    is_rejected = F.col(FAULT).isNotNull() | ~is_complete(needed_columns(table, records))
     return transaction.append_sorted_out(table, Table.holding(rejects_name(table), judged.schema), judged, is_rejected)
 
 

@@ -19,9 +19,14 @@ def rejects_name(table: Table | str) -> str:
     return f"{table if isinstance(table, str) else table.name}_rejects"
 
 
+def needed_columns(table: Table, rows: DataFrame) -> list[str]:
+    """The columns that must not be null in a load: the required ones, and the tracking columns that it has."""
+    return [*table.required, *(name for name in table.tracking if name in rows.columns)]
+
+
 def with_missing_fields(table: Table, rows: DataFrame) -> DataFrame:
-    """Add ``missing_fields``: the required columns that are null in the row, joined by commas."""
-    names = (f"IF({quoted(name)} IS NULL, {sql_text(name)}, NULL)" for name in table.required)
+    """Add ``missing_fields``: the needed columns that are null in the row, joined by commas."""
+    names = (f"IF({quoted(name)} IS NULL, {sql_text(name)}, NULL)" for name in needed_columns(table, rows))
     return rows.withColumn("missing_fields", F.concat_ws(",", *map(F.expr, names)))
 
 
@@ -48,7 +53,7 @@ def load(
     rejects = Table.holding(rejects_name(table), explained.schema)
     if replace:
         transaction.truncate(transaction.widen(rejects).name)
-    counts = transaction.append_sorted_out(table, rejects, explained, ~is_complete(stored.required))
+    counts = transaction.append_sorted_out(table, rejects, explained, ~is_complete(needed_columns(stored, rows)))
     if counts.rejected:
         log.warning("%s: %d incomplete rows went to %s", table.name, counts.rejected, rejects.name)
     return counts
