@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents, edited, odd_rows, prose
+from tests.llm.corpora import documents, edited, odd_rows, prose, words_of
 from tests.support import frame, rows_of
 from tierlake.scratch import materialize
 
@@ -49,6 +49,17 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     results = run_stages(spark, tmp_path, odd_rows(), [])
     assert results["quality"].count() == len(odd_rows()) and results["packing"].count() > 0
 
+    def texts(name):
+        return Counter((row.doc_id, row.text) for row in results[name].collect())
+
+    # Document 12 is a copy of 11, and document 9 is one word over and over.
+    distinct = Counter({row[:2] for row in odd_rows() if row[0] != 12})
+    assert texts("near_duplicates") == distinct
+    assert texts("repeated_passages") == Counter(row for row in distinct if row[0] != 9)
+    assert all(row in distinct and words_of(row[1]) and copies <= 3 for row, copies in texts("mixing").items())
+    packed = [n for row in results["packing"].collect() for n, start in zip(row.doc_ids, row.starts) if start == 0]
+    assert Counter(packed) == Counter(doc_id for doc_id, _ in texts("mixing").elements())
+
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
