@@ -176,7 +176,7 @@ class StoredHistory(History):
 
     def create_ref(self, name: str, version: Version, ref_type: str = TAG) -> StoredHistory:
         """Tag a version, or fork a branch from it. Nothing changes if the name exists."""
-        (commit_id,) = self.resolve(version)
+        (commit_id,) = self._readable(version)
         if commit_id is None or self.has_ref(name):
             return self
         return self.write(f"Create {name}", lambda transaction: self._point(transaction, name, ref_type, commit_id))
