@@ -54,6 +54,14 @@ def test_only_a_sliver_is_compared_and_only_one_file_is_rewritten(spark, lake):
     assert len(files - set(rows_of(data_files(lake, table)))) == 1 and verify_replica(primary, lake, "copy").agrees
 
 
+def test_a_key_that_the_copy_has_twice_keeps_its_right_row(spark, lake):
+    primary = frame(spark, [(1, "right"), (2, "right")], "id int, value string")
+    table = Table.holding("copy", primary.schema, key=["id"])
+    lake.append(table, frame(spark, [(1, "right"), (1, "stale"), (2, "right"), (2, "right")], table))
+    repair_replica(lake, verify_replica(primary, lake, "copy"))
+    assert rows_of(lake.read(table)) == rows_of(primary)
+
+
 @pytest.mark.parametrize(("wanted", "had"), [(0, 0), (3, 0), (0, 3)])
 def test_empty_tables(spark, lake, wanted, had):
     rows = awkward_data.orders(random.Random(4))

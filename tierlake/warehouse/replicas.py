@@ -91,7 +91,8 @@ def repair_replica(lake: Lakehouse, verification: Verification, branch: str = MA
         surplus = copies.where("found > wanted").selectExpr("row AS old")
         leaving = stored.select(as_row(layout, stored).alias("old"), FILE).join(surplus, "old", "left_semi")
         joining = _repeated(copies.selectExpr("row AS new", "IF(found > wanted, wanted, wanted - found) AS times"))
-        transaction.apply_changes(layout.name, leaving.unionByName(joining, allowMissingColumns=True))
+        # In a damaged copy, even a declared key may repeat.
+        transaction.apply_changes(layout.name, leaving.unionByName(joining, allowMissingColumns=True), by_key=False)
 
 
 def _repeated(rows: DataFrame) -> DataFrame:

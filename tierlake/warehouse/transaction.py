@@ -122,11 +122,11 @@ class Transaction:
         holders, _ = self._store.split_off(version.parts, files)
         return keys.apply(self._store.read_parts(version.table, holders, with_file=True))
 
-    def apply_changes(self, table: Table | str, pairs: DataFrame) -> int:
+    def apply_changes(self, table: Table | str, pairs: DataFrame, by_key: bool = True) -> int:
         """Exchange each ``old`` row, which lies in ``FILE``, for a ``new`` one, and count the pairs that differ.
 
-        Both are structs of all the table's columns, and null for an insert or a delete. In a table
-        without a key, all copies of an old row must be listed.
+        Both are structs of all the table's columns, and null for an insert or a delete. Old rows are
+        found ``by_key``, or else by all their values; all copies of such a row must then be listed.
         """
         layout = self.version(table).table
         sides = (
@@ -134,7 +134,7 @@ class Transaction:
             f"struct(new AS row, IF(old IS NULL, '{INSERTED}', '{UPDATED}') AS {CHANGE}, string(NULL) AS {FILE})"
         )
         changed = pairs.where("NOT old <=> new").selectExpr(f"inline(array({sides}))").where("row IS NOT NULL")
-        identity = F.struct(*map(named, layout.key or layout.columns))
+        identity = F.struct(*map(named, layout.key if by_key and layout.key else layout.columns))
 
         def untouched(rows: DataFrame, gone: DataFrame) -> DataFrame:
             return rows.join(gone.select(identity.alias("_gone")), identity == F.col("_gone"), "left_anti")
