@@ -5,14 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake import schemas as S
-from tierlake.functions.dates import is_on
 from tierlake.sources import csv_lines, json_lines
 from tierlake.sources.database import DatabaseTable, read_database
 from tierlake.warehouse import Lakehouse, Table
@@ -21,9 +19,6 @@ from tierlake.warehouse.transaction import LoadCounts, Transaction
 
 log = logging.getLogger(__name__)
 
-# The mark of a bronze table that lists its withdrawn days of delivery.
-WITHDRAWN = "withdrawn"
-
 
 def layer_transaction(lake: Lakehouse, layer: str, message: str) -> AbstractContextManager[Transaction]:
     """A transaction on a layer's branch, which is forked from main on first use."""
@@ -42,15 +37,6 @@ def refused_files(table: Table) -> Table:
     return Table.declare(f"{table.name}_refused_files", columns)
 
 
-def withdrawn_days(transaction: Transaction, table: Table) -> set[date]:
-    return set(map(date.fromisoformat, transaction.version(table).marks.get(WITHDRAWN, "").split()))
-
-
-def is_withdrawn(transaction: Transaction, table: Table) -> Column:
-    """Whether a row for ``table`` belongs to a delivery that was withdrawn, and that no load may bring back."""
-    return is_on(S.DELIVERED_ON, withdrawn_days(transaction, table) if S.DELIVERED_ON in table.columns else ())
-
-
 def ingest_rows(
     lake: Lakehouse,
     table: Table,
@@ -64,7 +50,7 @@ def ingest_rows(
     """
     table = table.with_tracking({S.DELIVERED_ON: S.DAY} if S.DELIVERED_ON in rows.columns else {})
     with layer_transaction(lake, S.BRONZE, f"Load {table.name}") as transaction:
-        counts = load(transaction, table, rows.where(~is_withdrawn(transaction, table)), quarantine)
+        counts = load(transaction, table, rows, quarantine)
         for name, value in (marks or {}).items():
             transaction.mark(table, name, value)
     log.info("%s: appended %d rows", table.name, counts.loaded)

@@ -22,14 +22,14 @@ from tierlake import schemas as S
 from tierlake.errors import RefusedChangeError
 from tierlake.functions.columns import row_hash
 from tierlake.functions.dates import is_on
-from tierlake.plans.bronze import WITHDRAWN, layer_transaction, withdrawn_days
+from tierlake.plans.bronze import layer_transaction
 from tierlake.quality.checks import Check, run_checks
 from tierlake.quality.trend import QUALITY_HISTORY, add_results, with_trend
 from tierlake.scratch import materialize, materialized
 from tierlake.session import side_by_side
 from tierlake.sources.landing import FILE_NAME, FILE_STAMP
 from tierlake.warehouse import Lakehouse, Table
-from tierlake.warehouse.loading import load, rejects_name
+from tierlake.warehouse.loading import excluded_days, load, rejects_name, set_excluded_days
 from tierlake.warehouse.transaction import LoadCounts, Transaction
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ def ingest_new(
     and a refused delivery is kept aside without stopping the others. Withdrawn days are left out.
     """
     with layer_transaction(lake, S.BRONZE, f"Load new deliveries into {table.name}") as transaction:
-        withdrawn, known = withdrawn_days(transaction, table), _known_deliveries(transaction, table)
+        withdrawn, known = excluded_days(transaction.version(table), DAY), _known_deliveries(transaction, table)
         feed = feed.where(~_is_on(withdrawn))
         if FILE_NAME not in feed.columns:
             feed = feed.withColumn(FILE_NAME, F.lit(_UNKNOWN))
@@ -116,7 +116,7 @@ def withdraw(lake: Lakehouse, table: Table, days: Collection[date]) -> None:
             raise RefusedChangeError(f"no row of {table.name} has a day of delivery")
         for name in _holders(transaction, table.name, rejects_name(table)):
             transaction.delete(name, _is_on(days))
-        _note_withdrawn(transaction, table, withdrawn_days(transaction, table).union(days))
+        set_excluded_days(transaction, table, DAY, excluded_days(stored, DAY).union(days))
         if stored.marks.get(_LISTED) == stored.digest:
             transaction.mark(table.name, _LISTED, transaction.version(table.name).digest)
 
@@ -124,17 +124,13 @@ def withdraw(lake: Lakehouse, table: Table, days: Collection[date]) -> None:
 def readmit(lake: Lakehouse, table: Table, days: Collection[date]) -> None:
     """Let the next load take withdrawn ``days`` again, from whatever files the feed has for them then."""
     with layer_transaction(lake, S.BRONZE, f"Readmit {len(days)} deliveries to {table.name}") as transaction:
-        withdrawn = withdrawn_days(transaction, table)
+        withdrawn = excluded_days(transaction.version(table), DAY)
         if unknown := set(days) - withdrawn:
             raise RefusedChangeError(f"these days are not withdrawn: {', '.join(sorted(map(str, unknown)))}")
         transaction.delete(ledger_table(table), _is_on(days))
         if refused_table(table).name in transaction.tables:
             transaction.delete(refused_table(table).name, _is_on(days))
-        _note_withdrawn(transaction, table, withdrawn.difference(days))
-
-
-def _note_withdrawn(transaction: Transaction, table: Table, days: Collection[date]) -> None:
-    transaction.mark(table, WITHDRAWN, " ".join(sorted(map(str, days))))
+        set_excluded_days(transaction, table, DAY, withdrawn.difference(days))
 
 
 def _known_deliveries(transaction: Transaction, table: Table) -> DataFrame:

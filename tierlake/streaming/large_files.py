@@ -25,13 +25,13 @@ from tierlake import schemas as S
 from tierlake.errors import ConcurrentWriteError, RefusedChangeError
 from tierlake.files import Folder
 from tierlake.functions.columns import is_complete
-from tierlake.plans.bronze import is_withdrawn, layer_transaction
+from tierlake.plans.bronze import layer_transaction
 from tierlake.scratch import scratch_folder
 from tierlake.sources import csv_pieces
 from tierlake.sources.csv_pieces import FAULT, PIECE_BYTES, RECORD_NO, Border, CsvFile
 from tierlake.tasks import ship_code
 from tierlake.warehouse import Lakehouse, Table
-from tierlake.warehouse.loading import needed_columns, rejects_name, with_missing_fields
+from tierlake.warehouse.loading import is_excluded, needed_columns, rejects_name, with_missing_fields
 from tierlake.warehouse.transaction import LoadCounts, Transaction
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ def ingest_large_csv(
 
 
 def _append(transaction: Transaction, table: Table, records: DataFrame) -> LoadCounts:
-    fault = F.coalesce(FAULT, F.when(is_withdrawn(transaction, table), "withdrawn"))
+    fault = F.coalesce(FAULT, F.when(is_excluded(transaction.version(table), records), "withdrawn"))
     judged = with_missing_fields(table, records.withColumn(FAULT, fault))
     is_rejected = F.col(FAULT).isNotNull() | ~is_complete(needed_columns(table, records))
     return transaction.append_sorted_out(table, Table.holding(rejects_name(table), judged.schema), judged, is_rejected)

@@ -21,7 +21,7 @@ from tierlake import schemas as S
 from tierlake.functions.columns import is_complete
 from tierlake.functions.dates import utc_now
 from tierlake.operators.dedup import newest_row
-from tierlake.plans import bronze, incremental, silver
+from tierlake.plans import incremental, silver
 from tierlake.scratch import materialized
 from tierlake.streaming.runner import StreamJob, piece_time, query_id
 from tierlake.warehouse import Lakehouse, Table
@@ -33,11 +33,9 @@ Clock = Callable[[], datetime]
 
 def bronze_job(lake: Lakehouse, table: Table, received: DataFrame) -> StreamJob:
     """Append each piece to a bronze table; rows that lack a required field go to its rejects."""
-
-    def write(transaction: Transaction, piece: DataFrame) -> None:
-        load(transaction, table, piece.where(~bronze.is_withdrawn(transaction, table)))
-
-    return StreamJob(lake, table.name, received, S.BRONZE, table, write)
+    return StreamJob(
+        lake, table.name, received, S.BRONZE, table, lambda transaction, piece: load(transaction, table, piece)
+    )
 
 
 def silver_orders_job(lake: Lakehouse, orders: DataFrame, clock: Clock = utc_now) -> StreamJob:

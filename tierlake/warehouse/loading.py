@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import is_complete, quoted, sql_text
+from tierlake.functions.columns import any_of, is_complete, quoted, sql_text
+from tierlake.functions.dates import is_on
+from tierlake.warehouse.catalog import TableVersion
 from tierlake.warehouse.tables import Table
 from tierlake.warehouse.transaction import LoadCounts, Transaction
 
@@ -19,6 +23,19 @@ def rejects_name(table: Table | str) -> str:
     return f"{table if isinstance(table, str) else table.name}_rejects"
 
 
+def excluded_days(version: TableVersion, column: str) -> set[date]:
+    """The values of a date ``column`` that no load may bring into the table."""
+    return set(map(date.fromisoformat, version.marks.get(f"excluded:{column}", "").split()))
+
+
+def set_excluded_days(transaction: Transaction, table: Table, column: str, days: Collection[date]) -> None:
+    transaction.mark(table, f"excluded:{column}", " ".join(sorted(map(str, days))))
+
+
+def is_excluded(version: TableVersion, rows: DataFrame) -> Column:
+    return any_of(is_on(column, days) for column in rows.columns if (days := excluded_days(version, column)))
+
+
 def needed_columns(table: Table, rows: DataFrame) -> list[str]:
     """The columns that must not be null in a load: the required ones, and the tracking columns that it has."""
     return [*table.required, *(name for name in table.tracking if name in rows.columns)]
@@ -40,9 +57,11 @@ def load(
     """Append ``rows``, or make them the whole content if ``replace`` is set.
 
     With ``quarantine``, a row that lacks a required value goes to the rejects table, where
-    ``missing_fields`` names what it lacks. Without it, such a row fails the whole write.
+    ``missing_fields`` names what it lacks. Without it, such a row fails the whole write. Rows of
+    the table's excluded days are left out.
     """
-    stored = transaction.version(table).table
+    version = transaction.version(table)
+    stored, rows = version.table, rows.where(~is_excluded(version, rows))
     stored.check(rows.schema)
     if replace:
         transaction.truncate(table)
