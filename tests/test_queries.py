@@ -1,6 +1,7 @@
 """Every ready-made query against its DuckDB statement, on real, awkward and empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,23 +33,33 @@ def statement(name):
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_shop_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
+def compare(spark, name, tables, folder):
     result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, statement(name), folder)
-    assert not any(step in plan_of(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    if name in WITHOUT_SQL:
+        assert result.count() == {"branch_promotion": 4, "silver_lookup_costs": 10}.get(name, 0)
+    else:
+        assert_matches_sql(result, statement(name), folder)
+    if tables == "shop":
+        assert not any(step in plan_of(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_folder, empty_folder):
+    """The selected cases, running four at a time: each is a chain of tiny jobs that leaves most cores idle."""
+    folders = {"shop": str(data_root / "sf0.001"), "awkward": awkward_folder, "empty": empty_folder}
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases, pool = [(case["name"], case["tables"]) for case in selected], ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compare, spark, name, tables, folders[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows(spark, awkward_folder, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_folder), statement(name), awkward_folder)
+@pytest.mark.parametrize("tables", ["shop", "awkward", "empty"])
+def test_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_copes_with_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if name in WITHOUT_SQL:
-        assert result.count() == {"branch_promotion": 4, "silver_lookup_costs": 10}.get(name, 0)
-    else:
-        assert_matches_sql(result, statement(name), empty_folder)
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+@pytest.mark.parametrize("tables", ["empty"])
+def test_a_query_without_sql_copes_with_no_rows(comparisons, name, tables):
+    comparisons[name, tables].result()
