@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same, data_files, frame, plan_of, rows_of, settings
-from tierlake.operators import dedup, diff, ordering, profile, running_sums, sampling, sketches, skew
+from tierlake.operators import cells, dedup, diff, ordering, profile, running_sums, sampling, sketches, skew
 from tierlake.operators.components import link_clusters
 from tierlake.operators.narrowing import KeyFilter
 from tierlake.queries import ingestion, profiling
@@ -70,7 +70,7 @@ def test_three_way_merge_of_every_combination(spark):
         )
         for place, side in enumerate(["base", "source", "target"])
     }
-    incoming = diff.incoming_changes(diff.align(["k"], ["x"], **sides))
+    incoming = cells.incoming_changes(diff.align(["k"], ["x"], **sides))
     expected = [(n, t is not b) for n, (b, s, t) in enumerate(cases) if s is not b and s is not t]
     assert_same(incoming.select("k", "is_conflict"), expected)
 
