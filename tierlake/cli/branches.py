@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 
 from tierlake.cli.commands import BY_CELL, OUTPUT, PERIOD, PREFER, Commands, Context, argument, as_ref, flag
+from tierlake.scratch import materialized
 from tierlake.warehouse import MAIN, Lakehouse, clustering, compaction, inventory, merging, replicas
 
 COMMANDS = Commands()
@@ -52,6 +53,14 @@ def merge(context: Context, args: Namespace) -> None:
     _log.info("%s", f"merged, settling {result.conflicts} conflicts" if result.merged else "nothing to merge")
 
 
+@COMMANDS(argument("table"), argument("source", type=as_ref), argument("--into", default=MAIN), BY_CELL, OUTPUT)
+def conflicts(context: Context, args: Namespace) -> bool:
+    """List the rows or cells of a table that would stop a merge. Any such makes the command fail."""
+    with materialized(merging.list_conflicts(context.lake, args.table, args.source, args.into, args.by_cell)) as found:
+        context.show(found)
+        return found.isEmpty()
+
+
 @COMMANDS(argument("table"), argument("old", type=as_ref), argument("new", type=as_ref), OUTPUT)
 def diff(context: Context, args: Namespace) -> None:
     """Show how a table differs between two versions."""

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierlake.errors import MergeConflictError
-from tierlake.history.bases import commits_in, recursive_base, with_base
 from tierlake.history.tables import VersionedTable
 from tierlake.history.versions import History, StoredHistory, Version
+from tierlake.operators.bases import commits_in, recursive_base, with_base
 from tierlake.operators.cells import conflicting_cells, incoming_changes
 from tierlake.operators.diff import Side, change_type
 from tierlake.operators.profile import stack_aggregates

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tierlake import schemas as S
 from tierlake.frames import local_frame
-from tierlake.history.bases import commits_in, recursive_base, with_base
 from tierlake.history.releases import open_branches
 from tierlake.history.tables import COMMITS, CUSTOMERS, ORDERS, REFS, VersionedTable
 from tierlake.history.versions import History
+from tierlake.operators.bases import commits_in, recursive_base, with_base
 from tierlake.operators.cells import Contender, incoming_changes
 from tierlake.sources.landing import read_source
 from tierlake.warehouse import MAIN, Table

@@ -9,15 +9,21 @@ conflict stays undecided, and then conflicts in the real merge unless the two si
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.history.graph import CommitGraph
 from tierlake.operators.cells import Contender, three_way
 
 
+class Ancestry(Protocol):
+    """A graph of commits."""
+
+    def nearest_common(self, lefts: Sequence[int], rights: Sequence[int]) -> list[int]:
+        """The commits that both groups descend from, without those that lie behind another such commit."""
+
+
 class Virtual(NamedTuple):
     """The merge of two versions against a third, which no commit holds."""
 
@@ -30,7 +36,7 @@ class Virtual(NamedTuple):
 Base = int | None | Virtual
 
 
-def recursive_base(graph: CommitGraph, lefts: Sequence[int | None], rights: Sequence[int | None]) -> Base:
+def recursive_base(graph: Ancestry, lefts: Sequence[int | None], rights: Sequence[int | None]) -> Base:
     """The one nearest common ancestor of two groups of commits, or the merge of them all."""
     nearest = graph.nearest_common(lefts, rights)
     merged = nearest[0] if nearest else None

@@ -16,6 +16,7 @@ from tierlake.functions.dates import month_start
 from tierlake.functions.numbers import is_positive
 from tierlake.sources.landing import ORDER_FEED, read_source
 from tierlake.warehouse import MAIN, Lakehouse, Table
+from tierlake.warehouse.compaction import compact
 from tierlake.warehouse.merging import merge
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,29 @@ def bronze_append_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sizes(lake.read(_TABLE), F.col(S.DELIVERED_ON))
 
 
+def bronze_cleanup_merge(spark: SparkSession, data_dir: str, split_on: date = date(2024, 10, 1)) -> DataFrame:
+    """The rows of a keyless table after merging two branches that both deleted from it and appended to it.
+
+    ``dev`` deletes the orders without a positive amount, and takes the deliveries before ``split_on``.
+    ``main`` deletes the cancelled ones, takes the other deliveries and is compacted. An old row that
+    either deleted is gone, and neither delete reaches the other side's new rows.
+    """
+    feed = read_source(spark, data_dir, ORDER_FEED)
+    lake = _with_main(spark, feed.where(_delivered(before=FORKED_ON)))
+    lake.create_branch("dev")
+    work = {
+        "dev": (~is_positive(F.col("total_amount")).eqNullSafe(True), _delivered(FORKED_ON, split_on)),
+        MAIN: (F.col("status") == "cancelled", _delivered(split_on)),
+    }
+    for branch, (unwanted, later) in work.items():
+        with lake.transaction(branch, "Clean up and load") as transaction:
+            transaction.delete(_TABLE, unwanted)
+            transaction.append(_TABLE, feed.where(later))
+    compact(lake, _TABLE)
+    merge(lake, "dev", MAIN)
+    return lake.read(_TABLE)
+
+
 def orders_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A branch's table after columns were renamed, dropped and added, and later rows appended.
 

@@ -19,6 +19,11 @@ FROM (SELECT * FROM raw_orders WHERE delivered_on <= DATE '2024-09-30'
 GROUP BY delivered_on
 """
 
+BRONZE_CLEANUP_MERGE = f"""
+SELECT * FROM raw_orders
+WHERE delivered_on >= DATE '2024-07-01' OR ({is_positive("total_amount")} AND status IS DISTINCT FROM 'cancelled')
+"""
+
 ORDERS_SCHEMA_EVOLUTION = """
 SELECT order_id, customer_id, order_date, total_amount AS amount, status,
        CASE WHEN r.delivered_on >= DATE '2024-07-01' THEN created_at END AS created_at,

@@ -17,6 +17,8 @@ from tierlake.warehouse.transaction import LoadCounts, Transaction
 
 log = logging.getLogger(__name__)
 
+_EXCLUDED = "excluded:"
+
 
 def rejects_name(table: Table | str) -> str:
     """The name of the table that keeps the rows refused by ``table``."""
@@ -25,11 +27,31 @@ def rejects_name(table: Table | str) -> str:
 
 def excluded_days(version: TableVersion, column: str) -> set[date]:
     """The values of a date ``column`` that no load may bring into the table."""
-    return set(map(date.fromisoformat, version.marks.get(f"excluded:{column}", "").split()))
+    return set(map(date.fromisoformat, version.marks.get(_EXCLUDED + column, "").split()))
 
 
 def set_excluded_days(transaction: Transaction, table: Table, column: str, days: Collection[date]) -> None:
-    transaction.mark(table, f"excluded:{column}", " ".join(sorted(map(str, days))))
+    transaction.mark(table, _EXCLUDED + column, " ".join(sorted(map(str, days))))
+
+
+def merged_marks(base: TableVersion, source: TableVersion, target: TableVersion) -> dict[str, str]:
+    """Both sides' changes to the marks. Excluded days merge one by one; in other marks, the target wins a clash."""
+    marks = dict(target.marks)
+    for name, mark in source.marks.items():
+        if name.startswith(_EXCLUDED):
+            old, theirs, ours = (set(side.marks.get(name, "").split()) for side in (base, source, target))
+            marks[name] = " ".join(sorted((theirs & ours) | ((theirs | ours) - old)))
+        elif marks.get(name) == base.marks.get(name):
+            marks[name] = mark
+    return marks
+
+
+def delete_excluded(transaction: Transaction, table: str, *sides: TableVersion) -> None:
+    """After a merge of ``sides``, remove the rows of the excluded days that one of them still let in."""
+    merged = transaction.version(table)
+    for column in merged.table.columns:
+        if days := excluded_days(merged, column) - set.intersection(*(excluded_days(s, column) for s in sides)):
+            transaction.delete(table, is_on(column, days))
 
 
 def is_excluded(version: TableVersion, rows: DataFrame) -> Column:

@@ -4,24 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tierlake.errors import MergeConflictError
-from tierlake.operators.cells import incoming_changes
+from tierlake.errors import MergeConflictError, RefusedChangeError
+from tierlake.operators.bases import Base, Virtual, commits_in, recursive_base, with_base
+from tierlake.operators.cells import conflicting_cells, incoming_changes
 from tierlake.operators.diff import Side, align, describe_changes, keyless_diff
 from tierlake.operators.narrowing import KeyFilter
 from tierlake.scratch import materialized
-from tierlake.warehouse.catalog import MAIN, TableVersion
+from tierlake.warehouse.catalog import MAIN, Commit, TableVersion
 from tierlake.warehouse.changes import unshared_rows
+from tierlake.warehouse.keyless_merging import merge_keyless, was_overwritten
 from tierlake.warehouse.lakehouse import Lakehouse
-from tierlake.warehouse.schema_merging import merge_definitions
+from tierlake.warehouse.loading import delete_excluded, merged_marks
+from tierlake.warehouse.schema_merging import MergedDefinition, merge_definitions
 from tierlake.warehouse.tables import Table
 from tierlake.warehouse.transaction import Transaction
 
+# A table at a merge base: a version, None if it is absent there, or a virtual merge of such.
+Ancestor = TableVersion | None | Virtual
+
 
 class MergeResult(NamedTuple):
     """``merged`` is false if there was nothing to bring in. ``conflicts`` were settled by side."""
@@ -40,20 +47,22 @@ def merge(
 ) -> MergeResult:
     """Merge ``source`` into ``target`` as one commit with both parents.
 
-    A table that changed on one side only, or a keyless table to which both only appended, merges
-    without reading data. Both sides' changes to the columns apply. A keyed table that changed on
-    both sides merges row by row, or ``by_cell``, so that edits to different columns of a row combine.
-    Anything else is a conflict, which refuses the merge unless a side is preferred. ``audit`` sees
+    A table that changed on one side only merges without reading data. Both sides' changes to the
+    columns apply. A keyed table that changed on both sides merges row by row, or ``by_cell``, so that
+    edits to different columns of a row combine. A keyless one takes both sides' appends and deletes,
+    unless one overwrote it. Anything else is a conflict, which refuses the merge unless a side is
+    preferred. Several nearest common ancestors are merged into a virtual base first. ``audit`` sees
     the merged tables before ``target`` moves, and stops the merge by raising.
     """
     theirs = lake.catalog.resolve(source)
-    base = lake.catalog.merge_base(theirs, lake.catalog.resolve(target))
-    if base.commit_id == theirs.commit_id:
+    base = _merge_base(lake, theirs.commit_id, target)
+    if base == theirs.commit_id:
         return MergeResult(False, 0)
+    earlier = (name for _, commit_id in commits_in(base, "base") for name in lake.tables(commit_id))
     with lake.transaction(target, f"Merge {source}", merged_id=theirs.commit_id) as transaction:
         merger = _Merger(lake, transaction, prefer, by_cell)
-        for name in sorted({*base.tables, *theirs.tables}):
-            merger.take_in(name, base.tables.get(name), theirs.tables.get(name))
+        for name in sorted({*earlier, *theirs.tables}):
+            merger.take_in(name, _table_at(lake, base, name), theirs.tables.get(name))
         if merger.conflicts and prefer is None:
             raise MergeConflictError(f"{source} conflicts with {target}: {'; '.join(merger.conflicts)}")
         if audit:
@@ -61,6 +70,23 @@ def merge(
     return MergeResult(True, sum(merger.conflicts.values()))
 
 
+def list_conflicts(
+    lake: Lakehouse, table: str, source: str | int, target: str | int = MAIN, by_cell: bool = False
+) -> DataFrame:
+    """What must be decided in a keyed table before ``source`` merges into ``target``. Nothing is written.
+
+    One row per conflict: the key, the ``column_name`` or ``*`` for a whole row, and as text the
+    ``base_value``, ``source_value`` and ``target_value``. Columns have their names after the merge.
+    """
+    theirs, ours = lake.version(table, source), lake.version(table, target)
+    if not ours.table.key:
+        raise RefusedChangeError(f"{table} has no key, so its rows cannot conflict")
+    base = _table_at(lake, _merge_base(lake, source, target), table)
+    layout = _definition(_as_version(lake, base, theirs, ours), theirs, ours).table
+    incoming = _incoming_rows(lake, base, replace(theirs, table=layout), ours, by_cell)
+    return conflicting_cells(incoming, layout.key, layout.values)
+
+
 def diff(lake: Lakehouse, table: str, old_ref: str | int, new_ref: str | int) -> DataFrame:
     """What changed in a table between two versions, under its columns at ``new_ref``.
 
@@ -86,12 +112,12 @@ class _Merger:
     by_cell: bool
     conflicts: dict[str, int] = field(default_factory=dict)
 
-    def take_in(self, name: str, base: TableVersion | None, source: TableVersion | None) -> None:
+    def take_in(self, name: str, base: Ancestor, source: TableVersion | None) -> None:
         target = self.transaction.tables.get(name)
         if source in (base, target):
             return
         if target != base:
-            if source and target and self._combine(base or TableVersion(_shared(source, target)), source, target):
+            if source and target and self._combine(base, source, target):
                 return
             self.conflicts[f"{name} cannot be combined"] = 1
             if self.prefer != "source":
@@ -101,28 +127,26 @@ class _Merger:
         else:
             self.transaction.tables[name] = source
 
-    def _combine(self, base: TableVersion, source: TableVersion, target: TableVersion) -> bool:
-        """Combine two changed sides. False if they are unrelated, or if one rewrote a table without a key."""
-        merged = merge_definitions(base.table, source.table, target.table, self.prefer)
-        if not merged or (not merged.table.key and (base.parts_not_in(source) or base.parts_not_in(target))):
+    def _combine(self, base: Ancestor, source: TableVersion, target: TableVersion) -> bool:
+        """Combine two changed sides. False if they, or their ancestors, cannot be combined."""
+        try:
+            old = _as_version(self.lake, base, source, target)
+            layout, clashes = _definition(old, source, target, self.prefer)
+        except MergeConflictError:
             return False
-        layout = merged.table
-        self.conflicts |= {f"in {layout.name}, {clash}": 1 for clash in merged.clashes}
-        marks = {name: mark for name, mark in source.marks.items() if target.marks.get(name) == base.marks.get(name)}
-        self.transaction.tables[layout.name] = replace(target, table=layout, marks={**target.marks, **marks})
-        if not layout.key:
-            self.transaction.attach(layout.name, source.parts_not_in(base))
-        elif self.prefer or not merged.clashes:
-            self._merge_rows(base, replace(source, table=layout))
+        self.conflicts |= {f"in {layout.name}, {clash}": 1 for clash in clashes}
+        self.transaction.tables[layout.name] = replace(target, table=layout, marks=merged_marks(old, source, target))
+        if self.prefer or not clashes:
+            if layout.key:
+                self._merge_rows(base, replace(source, table=layout), target)
+            else:
+                merge_keyless(self.lake, self.transaction, old, replace(source, table=layout))
+            delete_excluded(self.transaction, layout.name, source, target)
         return True
 
-    def _merge_rows(self, base: TableVersion, source: TableVersion) -> None:
+    def _merge_rows(self, base: Ancestor, source: TableVersion, target: TableVersion) -> None:
         layout = source.table
-        # Only the keys in files that the source gained or lost can be incoming.
-        rows = dict(zip(("base", "source"), unshared_rows(self.lake, base, source)))
-        touched = KeyFilter(rows["base"].union(rows["source"]), layout.key)
-        aligned = align(layout.key, layout.values, **rows, target=touched.apply(self.transaction.read(layout.name)))
-        with materialized(incoming_changes(aligned, self.by_cell, self.prefer)) as incoming:
+        with materialized(_incoming_rows(self.lake, base, source, target, self.by_cell, self.prefer)) as incoming:
             if count := incoming.agg(F.sum(F.size("conflicts"))).first()[0]:
                 self.conflicts[f"{layout.name} has {count} conflicts"] = count
             if self.prefer or not count:
@@ -130,7 +154,77 @@ class _Merger:
                 self.transaction.upsert(layout.name, changes, deleted=F.col("_present").isNull())
 
 
-def _shared(source: TableVersion, target: TableVersion) -> Table:
-    """For a table that both sides created: the columns that both have, so that all others count as added."""
-    fields = [own for own in source.table.schema if own.name in target.table.columns]
-    return Table(source.table.name, StructType(fields))
+def _merge_base(lake: Lakehouse, source: str | int, target: str | int) -> Base:
+    return recursive_base(lake.catalog, *([lake.catalog.resolve(ref).commit_id] for ref in (source, target)))
+
+
+def _table_at(lake: Lakehouse, base: Base, name: str) -> Ancestor:
+    """A table at a merge base. It is virtual only if several of the ancestors changed it."""
+    if not isinstance(base, Virtual):
+        return lake.catalog.resolve(base).tables.get(name)
+    older, left, right = (_table_at(lake, part, name) for part in base)
+    if right in (older, left):
+        return left
+    return right if left == older else Virtual(older, left, right)
+
+
+def _as_version(lake: Lakehouse, base: Ancestor, source: TableVersion, target: TableVersion) -> TableVersion:
+    """The columns and marks that two sides started from and, if the table has no key, its rows.
+
+    For a table that both sides created, these are the columns that both have. A virtual base lacks
+    the columns on which its ancestors clash. Either way, all other columns count as added.
+    """
+    if base is None:
+        return TableVersion(_with_columns(source.table, lambda own: own.name in target.table.columns))
+    if not isinstance(base, Virtual):
+        return base
+    if base.left is None or base.right is None:
+        raise MergeConflictError(f"one merge base dropped {source.table.name} and another changed it")
+    left, right = (_as_version(lake, side, source, target) for side in (base.left, base.right))
+    older = _as_version(lake, base.base, left, right)
+    layout, rival = (_definition(older, left, right, side).table for side in ("source", "target"))
+    start = replace(right, table=layout, marks=merged_marks(older, left, right))
+    uncommitted = Transaction(lake.store, Commit({layout.name: start}, "Virtual base"))
+    if not layout.key:
+        merge_keyless(lake, uncommitted, older, replace(left, table=layout))
+        delete_excluded(uncommitted, layout.name, left, right)
+    undisputed = replace(_with_columns(layout, lambda own: own in rival.schema.fields), files=layout.files)
+    return replace(uncommitted.version(layout.name), table=undisputed)
+
+
+def _with_columns(table: Table, is_kept: Callable[[StructField], bool]) -> Table:
+    return Table(table.name, StructType(list(filter(is_kept, table.schema))))
+
+
+def _definition(
+    base: TableVersion, source: TableVersion, target: TableVersion, prefer: Side | None = None
+) -> MergedDefinition:
+    """The merged columns. Refuses unrelated tables, and one without a key that a side overwrote."""
+    merged = merge_definitions(base.table, source.table, target.table, prefer)
+    if not merged or (not merged.table.key and any(was_overwritten(base, side) for side in (source, target))):
+        raise MergeConflictError(f"{source.table.name} cannot be combined")
+    return merged
+
+
+def _incoming_rows(
+    lake: Lakehouse,
+    base: Ancestor,
+    source: TableVersion,
+    target: TableVersion,
+    by_cell: bool,
+    prefer: Side | None = None,
+) -> DataFrame:
+    """The ``incoming_changes`` of a keyed table, in one shuffle however many ancestors make up the base."""
+    layout = source.table
+    ancestors = {label: version or TableVersion(layout) for label, version in commits_in(base, "base")}
+    # Only the keys in files that the source gained or lost since an ancestor can be incoming.
+    moved = [rows for version in ancestors.values() for rows in unshared_rows(lake, version, source)]
+    touched = KeyFilter(reduce(DataFrame.union, moved), layout.key)
+    versions = {**ancestors, "source": source, "target": target}
+    rows = {label: touched.apply(lake.store.read_parts(layout, own.parts)) for label, own in versions.items()}
+    if not isinstance(base, Virtual):
+        rows["base"], rows["source"] = moved
+    aligned = align(layout.key, layout.values, **rows)
+    cells = aligned.schema["source"].dataType.fieldNames() if by_cell else ()
+    states, contender = with_base(aligned, base, "base", cells)
+    return incoming_changes(states, by_cell, prefer, contender)

@@ -79,7 +79,7 @@ class Transaction:
 
     def truncate(self, table: Table | str) -> None:
         """Empty the table, keeping its definition and marks."""
-        self._set(self.version(table), parts=())
+        self._overwrite(table, self.version(table).parts)
 
     def replace(self, table: Table | str, rows: DataFrame) -> int:
         """Make ``rows`` the whole content and return their number."""
@@ -103,7 +103,7 @@ class Transaction:
         if not values or set(values) != set(layout.partition_by):
             raise RefusedChangeError(f"{layout.name} is partitioned by {list(layout.partition_by)}")
         folder = "/".join(f"{layout.stored_name(c)}={values[c]}" for c in layout.partition_by)
-        self.detach(layout.name, [part for part in version.parts if partition_of(part) == folder])
+        self._overwrite(layout.name, [part for part in version.parts if partition_of(part) == folder])
         belongs = all_of(named(column) == value for column, value in values.items())
         return self.append(layout.name, rows.where(belongs))
 
@@ -207,6 +207,13 @@ class Transaction:
         version = self.version(table)
         self._set(version, marks={**version.marks, name: str(value)})
 
+    def _overwrite(self, table: Table | str, parts: Collection[str]) -> None:
+        """Take out ``parts`` whatever they hold, and note that for later merges."""
+        if parts:
+            version = self.version(table)
+            self._set(version, overwrite=version.digest)
+            self.detach(table, parts)
+
     def _rewrite(
         self, table: Table | str, changed: DataFrame, untouched: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> int:
