@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 import re
 import zlib
 from datetime import datetime
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, rows_of
-from tierlake.llm import arc, warc
+from tierlake.llm import arc, salvage, warc
 
 HTTP = b"HTTP/1.0 200 OK\r\nServer: made-up\r\n\r\n"
 HTTP_TYPE = "application/http;msgtype=response"
@@ -31,7 +32,11 @@ def opening(version):
 
 
 def captures(*parts):
-    return list(arc.read_captures(io.BytesIO(b"".join(parts)), "crawl.arc"))
+    return list(arc.read_captures([io.BytesIO(b"".join(parts))], "crawl.arc"))
+
+
+def salvaged(*packed):
+    return list(arc.read_captures(salvage.stretches(io.BytesIO(b"".join(packed))), "crawl.arc.gz"))
 
 
 def sha1(payload):
@@ -86,6 +91,49 @@ def test_damage_is_kept_and_reading_resumes_after_it():
     ]
 
 
+def test_any_damage_to_one_gzip_member_costs_that_record_alone():
+    pages = (record(2, "http://a.test/", HTTP + body) for body in (b"one", b"two", b"three"))
+    first, before, member, after = map(gzip.compress, [opening(2), *pages])
+    for at in range(1, len(member)):
+        flipped = member[:at] + bytes([member[at] ^ 0x11]) + member[at + 1 :]
+        for damaged in (flipped, member[:at]):
+            found = [(c.record_type, c.payload) for c in salvaged(first, before, damaged, after)[1:]]
+            assert found[::2] == [("response", b"one"), ("response", b"three")]
+            assert found[1] in [("metadata", damaged), ("response", b"two")] and len(found) == 3
+
+
+def test_a_file_that_was_packed_whole_and_cut_short_gives_what_it_has():
+    bodies = [random.Random(seed).randbytes(3_000_000) for seed in range(4)]
+    packed = gzip.compress(opening(1) + b"".join(record(1, "http://a.test/", HTTP + body) for body in bodies), 1)
+    *whole, last = salvaged(packed[:-100_000])[1:]
+    assert [c.payload for c in whole] == bodies[:3] and not any(c.truncated for c in whole)
+    assert last.truncated and len(last.payload) > 2_800_000 and bodies[3].startswith(last.payload)
+
+
+def test_a_long_line_that_nearly_is_a_header_is_kept():
+    line = b"a - " * 250_000 + b"\n"
+    assert [c.payload.strip() for c in captures(opening(2), line)[1:]] == [line.strip()]
+
+
+def test_damaged_and_misnamed_files_are_converted(spark, tmp_path):
+    parts = [opening(1), *(record(1, f"http://{name}.test/", HTTP + name.encode()) for name in "ab")]
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc/zeroed.arc.gz").write_bytes(bytes(20) + b"".join(map(gzip.compress, parts))[20:])
+    (tmp_path / "arc/unpacked.arc.gz").write_bytes(b"".join(parts))
+    report = arc.convert_to_warc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    assert report.groupBy().sum("response", "revisit", "metadata").first() == (2, 2, 1)
+
+
+def test_digests_are_checked_in_any_common_spelling(spark, tmp_path):
+    hexadecimal, long = hashlib.sha1(b"x").hexdigest(), base64.b64encode(hashlib.sha256(b"x").digest()).decode()
+    with open(tmp_path / "a.warc", "w") as file:
+        for declared in (f"sha1:{hexadecimal}", f"SHA1:{sha1(b'x').lower()}", f"sha-256:{long}"):
+            fields = f"WARC-Type: revisit\nWARC-Payload-Digest: sha1:{hexadecimal}\nWARC-Block-Digest: {declared}"
+            file.writelines(f"WARC/1.1\n{fields}\nContent-Length: 1\n\n{block}\n\n" for block in "xy")
+    found = warc.read_warc(spark, str(tmp_path)).select("number", "intact", "payload_digest")
+    assert_same(found, [(number, number % 2 == 0, sha1(b"x")) for number in range(6)])
+
+
 @pytest.fixture
 def crawl(tmp_path):
     """Three files with shared payloads: plain, packed whole, and packed record by record. One more is empty."""

@@ -12,29 +12,31 @@ captures are revisits. No payload is ever shuffled.
 from __future__ import annotations
 
 import hashlib
+import io
 import ipaddress
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime
 from functools import lru_cache
 from itertools import count
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.files import Folder
-from tierlake.llm import warc
+from tierlake.llm import salvage, warc
 from tierlake.operators.skew import hashed_lane, with_group_figures
 from tierlake.scratch import materialize, materialized
-from tierlake.tasks import create_file
+from tierlake.tasks import create_file, open_file
 
 # The header line of each version. Old crawlers left spaces in URLs and in content types.
-_START = rb"(?P<url>\S.*?) (?P<address>\S*) (?P<date>\d{8,17}|-) (?P<content_type>.*?)"
+# The first date is final, so a long line that is no header is refused in linear time.
+_START = rb"(?>(?P<url>\S.*?) (?P<address>\S*) (?P<date>\d{8,17}|-) )(?P<content_type>.*?)"
 _HEADERS = {
     1: re.compile(_START + rb" (?P<length>\d{1,18})\r?\n"),
     2: re.compile(_START + rb" (?:-?\d+|-) \S+ \S+ (?:\d+|-) \S+ (?P<length>\d{1,18})\r?\n"),
@@ -43,6 +45,7 @@ _HEADERS = {
 # The standard's name for a revisit whose payload equals that of another record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BYTES = "application/octet-stream"
+_VERSION_BLOCK = b"filedesc:"
 _NO_DATE = "1970-01-01T00:00:00Z"
 _UNSAFE_IN_URI = re.compile(rb"[^\x21-\x7E]+")
 _CAPTURES = (
@@ -83,9 +86,9 @@ def convert_to_warc(
     Returns per ``file`` its ``warc_file`` and the number of records of each type but ``warcinfo``.
 
     Nothing is dropped. A version block becomes ``warcinfo``, content that is no HTTP or DNS response a
-    ``resource``, and bytes that belong to no record ``metadata``. A record that its file cuts short is
-    marked as truncated and takes no part in revisits. An impossible date becomes that of the file.
-    Empty payloads are payloads like any other. Running again writes the same bytes.
+    ``resource``, and bytes that belong to no record, or to a damaged gzip member, ``metadata``. A record
+    that its file cuts short is marked as truncated and takes no part in revisits. An impossible date becomes
+    that of the file. Empty payloads are payloads like any other. Running again writes the same bytes.
     """
     folder = Folder(spark, target).uri
 
@@ -111,47 +114,70 @@ def list_captures(spark: SparkSession, location: str) -> DataFrame:
     """
 
     def described(file: str) -> Iterator[tuple]:
-        with warc.open_archive(file) as stream:
-            for c in read_captures(stream, file):
-                named = file, c.number, c.record_id, c.record_type, c.date, c.target_uri
-                yield *named, c.headers.decode("latin-1"), len(c.payload), warc.digest(c.payload), c.truncated
+        for c in read_captures(_stretches(file), file):
+            named = file, c.number, c.record_id, c.record_type, c.date, c.target_uri
+            yield *named, c.headers.decode("latin-1"), len(c.payload), warc.digest(c.payload), c.truncated
 
     return warc.scan_files(warc.archive_files(spark, location), described, _CAPTURES)
 
 
-def read_captures(stream: BinaryIO, file: str) -> Iterator[Capture]:
-    """The records of an ARC file. After a damaged stretch, reading resumes at the next header line."""
-    version, file_date, numbers, stray = 1, _NO_DATE, count(), bytearray()
-
-    def identity() -> tuple[int, str]:
-        number = next(numbers)
-        return number, f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{file}#{number}')}>"
-
-    while True:
-        line = stream.readline(warc.LINE_BYTES)
-        # A version block is read by the looser first version, since it has yet to declare its own.
-        is_version_block = line.startswith(b"filedesc:")
-        header = _HEADERS[1 if is_version_block else version].fullmatch(line)
-        if line and not header and len(stray) < warc.LINE_BYTES:
-            stray += line
-            continue
-        if stray.strip():
-            yield Capture(*identity(), "metadata", file_date, None, None, _BYTES, b"", bytes(stray), False)
-        stray = bytearray(b"" if header else line)
-        if not line:
-            return
-        if not header:
-            continue
-        content = warc.read_block(stream, int(header["length"]))
+def read_captures(stretches: Iterable[BinaryIO | bytes], file: str) -> Iterator[Capture]:
+    """The records of an ARC file, given as streams and the unreadable bytes between them."""
+    reader = _Reader(file)
+    for stretch in stretches:
+        yield from [reader.unparsed(stretch)] if isinstance(stretch, bytes) else reader.records(stretch)
+
+
+class _Reader:
+    """Numbers the records of one file, and remembers what its latest version block declared."""
+
+    def __init__(self, file: str):
+        self._file, self._version, self._date, self._numbers = file, 1, _NO_DATE, count()
+
+    def records(self, stream: BinaryIO) -> Iterator[Capture]:
+        """After bytes that are no record, reading resumes at the next header line."""
+        stray = bytearray()
+        while True:
+            line = stream.readline(warc.LINE_BYTES)
+            # A version block is read by the looser first version, since it has yet to declare its own.
+            header = _HEADERS[1 if line.startswith(_VERSION_BLOCK) else self._version].fullmatch(line)
+            if line and not header and len(stray) < warc.LINE_BYTES:
+                stray += line
+                continue
+            if stray.strip():
+                yield self.unparsed(bytes(stray))
+            stray = bytearray(b"" if header else line)
+            if not line:
+                return
+            if header:
+                yield self._capture(header, warc.read_block(stream, int(header["length"])))
+
+    def unparsed(self, content: bytes) -> Capture:
+        return Capture(*self._identity(), "metadata", self._date, None, None, _BYTES, b"", content, False)
+
+    def _capture(self, header: re.Match, content: bytes) -> Capture:
         is_cut = len(content) < int(header["length"])
-        date, uri = _warc_date(header["date"]) or file_date, _uri(header["url"])
-        if is_version_block and content[:2] in (b"1 ", b"2 "):
-            version, file_date = int(content[:1]), date
+        date, uri = _warc_date(header["date"]) or self._date, _uri(header["url"])
+        if header["url"].startswith(_VERSION_BLOCK) and content[:2] in (b"1 ", b"2 "):
+            self._version, self._date = int(content[:1]), date
             kind, content_type, content = "warcinfo", "application/warc-fields", _warc_fields(uri, content)
         else:
             kind, content_type = _kind_of(uri, header["content_type"], content)
         parts = warc.split_http(content) if kind == "response" else (b"", content)
-        yield Capture(*identity(), kind, date, uri, _address(header["address"]), content_type, *parts, is_cut)
+        return Capture(*self._identity(), kind, date, uri, _address(header["address"]), content_type, *parts, is_cut)
+
+    def _identity(self) -> tuple[int, str]:
+        number = next(self._numbers)
+        return number, f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{self._file}#{number}')}>"
+
+
+def _stretches(file: str) -> Iterator[BinaryIO | bytes]:
+    """The content of the file with this URI. Its name counts only if its first bytes say nothing."""
+    with open_file(unquote(file)) as raw:
+        stream = io.BufferedReader(raw, warc.LINE_BYTES)
+        first = stream.peek()
+        is_packed = first.startswith(salvage.MEMBER_START) or (file.endswith(".gz") and not _HEADERS[1].match(first))
+        yield from salvage.stretches(stream) if is_packed else [stream]
 
 
 def _kind_of(uri: str, declared_type: bytes, content: bytes) -> tuple[str, str]:
@@ -209,8 +235,8 @@ def _convert_file(file: str, folder: str, originals: Mapping[int, dict], level:
     # Files of one name may lie in different folders.
     name = f"{hashlib.sha256(file.encode()).hexdigest()[:16]}-{stem[:128]}.warc.gz"
     kinds, info_id = Counter(), None
-    with warc.open_archive(file) as stream, create_file(folder, name) as output:
-        for capture in read_captures(stream, file):
+    with create_file(folder, name) as output:
+        for capture in read_captures(_stretches(file), file):
             info_id = capture.record_id if capture.record_type == "warcinfo" else info_id
             fields, block = _as_record(capture, originals.get(capture.number), info_id, name)
             output.write(warc.packed_record(fields, block, level))

@@ -36,6 +36,7 @@ LINE_BYTES = 1 << 20
 
 _BATCH_BYTES = 8 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
+_CHECKED_DIGESTS = ("sha1", "sha256", "sha512")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _RECORDS = (
     "file string, number bigint, record_id string, record_type string, date string, target_uri string, "
@@ -49,7 +50,8 @@ def read_warc(spark: SparkSession, location: str, payloads: bool = True) -> Data
     The columns are the ``file`` and the record's ``number`` in it, ``record_id``, ``record_type``,
     ``date``, ``target_uri``, ``refers_to``, ``http_headers``, ``payload_bytes``, ``payload_digest``
     (base-32 SHA-1) and, if wanted, the ``payload``. ``intact`` is false if the block differs from its
-    declared digest. A revisit has its declared digest and no payload; see ``resolve_revisits``.
+    declared SHA-1 or SHA-2 digest, in base 16, 32 or 64. A revisit has its declared digest and no payload;
+    see ``resolve_revisits``.
     A file that is no WARC file fails the job. An empty file or folder has no rows.
     """
 
@@ -166,13 +168,30 @@ def _parse(stream: BinaryIO, file: str) -> Iterator[tuple[dict[str, str], bytes]
         yield fields, read_block(stream, int(fields["content-length"]))
 
 
+def _fits(labelled: str, block: bytes) -> bool:
+    """Whether ``block`` has a digest such as ``sha256:9f86...``. One of an unknown kind is taken on trust."""
+    label, _, declared = labelled.rstrip("=").partition(":")
+    if (algorithm := label.lower().replace("-", "")) not in _CHECKED_DIGESTS:
+        return True
+    found = hashlib.new(algorithm, block).digest()
+    codings = base64.b32encode, base64.b16encode, base64.b64encode, base64.urlsafe_b64encode
+    return any(declared.upper() == coding(found).decode().rstrip("=").upper() for coding in codings)
+
+
+def _in_base_32(labelled: str) -> str | None:
+    """A declared digest without its label; a SHA-1 one as ``digest`` spells it."""
+    declared = labelled.partition(":")[2]
+    if re.fullmatch("[0-9A-Fa-f]{40}", declared):
+        return base64.b32encode(bytes.fromhex(declared)).decode()
+    return declared.upper() if len(declared) == 32 else declared or None
+
+
 def _describe(fields: Mapping[str, str], block: bytes, with_payload: bool) -> tuple:
     kind = fields.get("warc-type")
     headers, payload = split_http(block) if kind in ("response", "revisit") else (b"", block)
-    algorithm, _, declared = fields.get("warc-block-digest", "").partition(":")
-    intact = len(block) == int(fields["content-length"]) and (algorithm.lower() != "sha1" or declared == digest(block))
+    intact = len(block) == int(fields["content-length"]) and _fits(fields.get("warc-block-digest", ""), block)
     if kind == "revisit":
-        size, hashed, payload = None, fields.get("warc-payload-digest", "").partition(":")[2] or None, None
+        size, hashed, payload = None, _in_base_32(fields.get("warc-payload-digest", "")), None
     else:
         size, hashed = len(payload), digest(payload)
     named = map(fields.get, ("warc-record-id", "warc-type", "warc-date", "warc-target-uri", "warc-refers-to"))
