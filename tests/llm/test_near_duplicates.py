@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import documents, edited, lowered, odd_rows, prose, words_of
-from tests.support import assert_same, ordered, rows_of
+from tests.support import assert_same, frame, ordered, rows_of
+from tierlake.llm import near_duplicates
 from tierlake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 
 
@@ -56,13 +57,37 @@ def test_a_link_that_only_later_tiles_can_find(spark):
     assert_same(near_duplicate_groups(documents(spark, rows), similarity, 3), expected)
 
 
-def test_pages_of_one_template_through_several_stray_tiles_and_the_distributed_component_search(spark):
-    draw, rows = random.Random(1), []
-    for doc_id in range(240):
-        words = words_of(prose(1, 150))
+def templated_pages(count):
+    draw, words = random.Random(1), words_of(prose(1, 150))
+    for doc_id in range(count):
         words[9::20] = [f"field{place}is{draw.randrange(9)}" for place in range(8)]
-        rows.append((doc_id, " ".join(words)))
-    similarity = Similarity(3, 0.85)
+        yield doc_id, " ".join(words)
+
+
+def test_in_the_last_pass_every_group_of_strays_meets_every_other_group_once(spark):
+    sizes = [(turns * 10 + blocks, turns, blocks, True) for turns in range(1, 10) for blocks in (1, 2, 7)]
+    found = near_duplicates._meetings(frame(spark, sizes, "leader long, turns long, blocks long, is_last boolean"), 4)
+    pairs = ((leader, turns, combinations(range(turns + blocks), 2)) for leader, turns, blocks, _ in sizes)
+    expected = [(leader, low, high) for leader, turns, own in pairs for low, high in own if low < turns]
+    assert_same(found.selectExpr("leader", "least(turn, block)", "greatest(turn, block)"), expected)
+
+
+def test_strays_that_link_up_in_an_early_pass_ask_no_further(spark, monkeypatch):
+    rows, similarity, askers = list(templated_pages(1200)), Similarity(3, 0.85), []
+    stray_tiles = near_duplicates._stray_tiles
+
+    def watched(*arguments):
+        seats, waiting = stray_tiles(*arguments)
+        askers.append(seats.where("asks").select("doc_id").distinct().count())
+        return seats, waiting
+
+    monkeypatch.setattr(near_duplicates, "_stray_tiles", watched)
+    assert_same(near_duplicate_groups(documents(spark, rows), similarity, 2, 40 * 256), brute_force(rows, similarity))
+    assert len(askers) == 2 and askers[1] < askers[0] / 4
+
+
+def test_pages_of_one_template_through_several_stray_tiles_and_the_distributed_component_search(spark):
+    rows, similarity = list(templated_pages(240)), Similarity(3, 0.85)
     expected = brute_force(rows, similarity)
     assert 20 < sum(row[3] for row in expected) < 180
     found = near_duplicate_groups(documents(spark, rows), similarity, 16, 20_000, edges_per_chunk=50)

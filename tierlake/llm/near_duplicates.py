@@ -11,6 +11,9 @@ A document's *sketch* is the k smallest hashes of its shingles, all from one has
    too few shingles of its own to be ruled out, is a *stray*: a page of a template, say. Sketches
    cannot tell those apart. They meet the whole neighbourhood in much larger tiles, where inverted
    lists of the deviations from the common template give exact overlaps, so no link is lost.
+5. Where strays fill many tiles, they first meet a few of them, then more and more. Whoever joins the
+   largest group on the way asks no further, so the work on a family whose pages link up is about linear.
+   Only those who stay apart from it meet everyone.
 
 Pairs never become rows: a tile skips documents that it has already connected, and returns at most
 one link per document.
@@ -46,6 +49,9 @@ TILE_DOCUMENTS = 256
 STRAY_TILE_SHINGLES = 1 << 20
 _LEAST_SHINGLES = 256
 
+# A group of strays first asks this many other groups, and in each further pass this many times more.
+_WIDENING = 4
+
 _NO_VALUE = np.iinfo(np.int64).max
 
 # Writes rows to scratch space that lasts until the groups are known. Joins with a written table
@@ -145,9 +151,11 @@ def near_duplicate_groups(
         crowded = members.where("blocks > 1")
         if not crowded.isEmpty():
             crowded = crowded.join(_if_small(keep(_loners(crowded, texts, similarity))), "doc_id", "left_anti")
-            seats = _stray_tiles(keep(_with_component(crowded, stars)), stray_tile_shingles, keep)
-            links = _link_tiles(seats, texts, similarity, _links_by_deviations)
-            stars = collapse_to_stars(stars.union(links), edges_per_chunk)
+            reach = _WIDENING
+            while crowded is not None:
+                seats, crowded = _stray_tiles(keep(_with_component(crowded, stars)), stray_tile_shingles, reach, keep)
+                links = _link_tiles(seats, texts, similarity, _links_by_deviations)
+                stars, reach = collapse_to_stars(stars.union(links), edges_per_chunk), reach * _WIDENING
 
         grouped = _with_component(sketches.select("doc_id", "n_shingles"), stars)
         result = grouped.withColumn("kept", _id().eqNullSafe(F.col("component")))
@@ -263,31 +271,41 @@ def _loners(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return held.where("n = 1").groupBy("doc_id", "spare").count().where("count > spare").select("doc_id")
 
 
-def _stray_tiles(members: DataFrame, tile_shingles: int, keep: Keep) -> DataFrame:
-    """Tiles in which those outside their neighbourhood's largest component, in turns, ask each of its blocks."""
+def _stray_tiles(members: DataFrame, tile_shingles: int, reach: int, keep: Keep) -> tuple[DataFrame, DataFrame | None]:
+    """The seats of one pass, and the members of the neighbourhoods that need a wider one, if any.
+
+    Those outside their neighbourhood's largest component are dealt into ``turns`` groups, and those inside
+    into ``blocks`` further ones. A tile is two groups, of which one asks.
+    """
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))).alias("weight")
-    largest = members.groupBy("leader", "component").agg(weight).groupBy("leader").agg(
+    sizes = members.groupBy("leader", "component").agg(weight).groupBy("leader").agg(
         F.max_by("component", F.struct("weight", "component")).alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("turns"),
-        F.ceil(F.sum("weight") / tile_shingles).alias("blocks"),
+        F.ceil(F.max("weight") / tile_shingles).alias("blocks"),
     )
-    unsettled = members.drop("blocks").join(_if_small(keep(largest.where("turns > 0"))), "leader")
-    hosts = unsettled.withColumns(
-        {
-            "block": F.pmod(F.xxhash64("leader", "doc_id"), "blocks"),
-            "turn": F.explode(F.expr("sequence(0, turns - 1)")),
-            "asks": F.lit(False),
-        }
-    )
-    strays = unsettled.where("component <> largest").withColumns(
-        {
-            "block": F.explode(F.expr("sequence(0, blocks - 1)")),
-            "turn": F.pmod(F.xxhash64("doc_id"), "turns"),
-            "asks": F.lit(True),
-        }
-    )
-    seats = hosts.unionByName(strays).groupBy("leader", "block", "turn", "doc_id", "component")
-    return seats.agg(F.max("asks").alias("asks"))
+    sizes = keep(sizes.where("turns > 0").withColumn("is_last", F.expr(f"turns div 2 <= {reach}")))
+    count, unfinished = sizes.selectExpr("count(*)", "count_if(NOT is_last)").first()
+    unsettled = members.drop("block", "blocks").join(broadcast_if_small(sizes, count), "leader")
+    draw = f"xxhash64(leader, doc_id, {reach})"
+    group = f"IF(component = largest, turns + pmod({draw}, blocks), pmod({draw}, turns)) AS side"
+    sides = _meetings(sizes, reach).withColumn("side", F.explode(F.array("turn", "block")))
+    # The hint keeps Spark from broadcasting the tiles by the size of the few rows that they were spread from.
+    seats = unsettled.selectExpr("leader", "doc_id", "component", group).join(sides.hint("merge"), ["leader", "side"])
+    waiting = unsettled.where("NOT is_last").select("leader", "doc_id", "n_shingles")
+    return seats.withColumn("asks", F.col("side") == F.col("turn")), waiting if unfinished else None
+
+
+def _meetings(sizes: DataFrame, reach: int) -> DataFrame:
+    """Which group ``turn`` asks which ``block``: the next strays around a ring, and some of the largest component.
+
+    In a neighbourhood's last pass, any two groups meet once, unless both belong to that component.
+    """
+    ahead = f"filter(sequence(0, least(turns div 2, {reach})), n -> n > 0 AND (2 * n < turns OR turn < n))"
+    strays = f"transform({ahead}, n -> (turn + n) % turns)"
+    asked = f"sequence(1, IF(is_last, blocks, least(blocks, {reach})))"
+    hosts = f"transform({asked}, n -> turns + (turn * {reach} + n) % blocks)"
+    turns = sizes.selectExpr("*", "explode(sequence(0, turns - 1)) AS turn").hint("rebalance")
+    return turns.selectExpr("leader", "turn", f"explode(concat({strays}, {hosts})) AS block")
 
 
 def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity, links_of: Callable) -> DataFrame:
