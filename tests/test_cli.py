@@ -143,3 +143,16 @@ def test_the_package_runs_as_a_program():
 
     assert "gold_order_analytics: " in program("queries").stdout
     assert program("stats").returncode == 1
+
+
+def test_a_growing_file_is_loaded_and_then_followed_to_gold(run, lake, tmp_path):
+    first, second = (f'O{n},C1,2024-06-01T00:00:00,{n},5" box,2024-06-01T00:00:00' for n in (1, 2))
+    content, path = f"{','.join(S.ORDER)}\n{first}\n{second}", tmp_path / "orders.csv"
+    path.write_text(content[:-9])
+    assert run("bronze-large", "orders", path, "--growing") == 0
+    assert rows_of(lake.read("orders_bronze", S.BRONZE), "order_id") == [("O1",)]
+    path.write_text(content)
+    assert run("follow", path, "--finished") == 0
+    assert rows_of(lake.read(S.ORDER_LINEAGE, S.GOLD), "file_name", "status", "total_revenue") == [
+        ("orders.csv", '5" box', 3.0)
+    ]

@@ -1,5 +1,7 @@
 """One CSV file cut at arbitrary bytes, against the rows that were written. All damage is made up."""
 
+import csv
+import io
 import json
 import random
 import shutil
@@ -14,11 +16,12 @@ from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests import awkward_data
+from tests import awkward_data, models
 from tests.support import assert_same, frame, rows_of
 from tierlake import schemas as S
 from tierlake.errors import MalformedFileError, RefusedChangeError
-from tierlake.plans import deliveries
+from tierlake.plans import daily, deliveries
+from tierlake.queries import RUN_TIME
 from tierlake.sources import csv_pieces
 from tierlake.sources.csv_files import write_csv
 from tierlake.sources.csv_pieces import CsvFile, read_in_pieces, read_piece, strictly
@@ -45,6 +48,19 @@ def notes(spark, tmp_path, content, piece_bytes=7):
     return read_in_pieces(spark, str(tmp_path / "notes.csv"), NOTES.schema, piece_bytes)
 
 
+def borders_of(file, start, piece_bytes):
+    ranges = (
+        {"first": first, **csv_pieces._Bytes.of_range(file, first, min(first + piece_bytes, file.size)).readings()}
+        for first in range(start.byte, file.size, piece_bytes)
+    )
+    return list(csv_pieces._borders(file, start, ranges))
+
+
+def records_between(file, borders):
+    batches = (batch for piece in pairwise(borders) for batch in read_piece(file, *piece))
+    return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+
+
 @settings(deadline=None, max_examples=400)
 @given(
     rows=st.lists(st.tuples(FIELDS, FIELDS, FIELDS), max_size=8),
@@ -57,13 +73,101 @@ def test_cuts_anywhere_give_every_record_once(tmp_path_factory, rows, line_end,
     path, content = tmp_path_factory.getbasetemp() / "cut.csv", as_csv("abc", rows, line_end, delimiter)
     path.write_bytes(b"\xef\xbb\xbf" + (content[: -len(line_end)] if ends_bare else content))
     file = CsvFile.open(str(path), "abc", delimiter)
-    ranges = (
-        {"first": first, **csv_pieces._Bytes.of_range(file, first, min(first + piece_bytes, file.size)).readings()}
-        for first in range(file.header_end, file.size, piece_bytes)
-    )
-    pieces = pairwise(csv_pieces._borders(file, file.start, ranges))
-    found = [tuple(row.values()) for piece in pieces for batch in read_piece(file, *piece) for row in batch.to_pylist()]
-    assert found == [(number, None, *row) for number, row in enumerate(rows, 1)]
+    found = records_between(file, borders_of(file, file.start, piece_bytes))
+    assert found == [(number, None, None, *row) for number, row in enumerate(rows, 1)]
+
+
+def read_in_one_go(text, width):
+    """The number, fault, text and fields of each record, as Python's own parser finds them."""
+    lines, number, first = text.splitlines(keepends=True), 0, 0
+    for fields in (reader := csv.reader(lines)):
+        own, first = lines[first : reader.line_num], reader.line_num
+        try:
+            fault = None if len(next(csv.reader(own, strict=True))) == width else "field_count"
+        except csv.Error:
+            fault = "quoting"
+        if fields:
+            number += 1
+            yield (number, fault, "".join(own)[:-1], *[""] * width) if fault else (number, "", "", *fields)
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from([*'a,"\n', '""', ',"', '"\n', "a,a\n"]), max_size=30).map("".join), st.integers(1, 20))
+def test_any_quoting_is_read_as_a_sequential_parser_reads_it(tmp_path_factory, body, piece_bytes):
+    path, text = tmp_path_factory.getbasetemp() / "sloppy.csv", f"{body}\nthe,end\n"
+    path.write_text(f"a,b\n{text}")
+    file = CsvFile.open(str(path), "ab")
+    if list(csv.reader(io.StringIO(text)))[-1] != ["the", "end"]:
+        with pytest.raises(MalformedFileError, match="does not end"):
+            borders_of(file, file.start, piece_bytes)
+    else:
+        found = records_between(file, borders_of(file, file.start, piece_bytes))
+        assert sorted(tuple(value or "" for value in row) for row in found) == list(read_in_one_go(text, 2))
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    rows=st.lists(st.tuples(FIELDS, FIELDS), min_size=1, max_size=6),
+    line_end=st.sampled_from(["\n", "\r\n"]),
+    step=st.integers(1, 25),
+    piece_bytes=st.integers(2, 30),
+)
+def test_a_file_caught_at_any_byte_gives_every_record_once(tmp_path_factory, rows, line_end, step, piece_bytes):
+    path, content = tmp_path_factory.getbasetemp() / "growing.csv", as_csv("ab", rows, line_end)[: -len(line_end)]
+    found, reached, stamp = [], None, None
+    for size in [*range(0, len(content) + 1, step), None]:
+        path.write_bytes(content[:size])
+        file = CsvFile.open(str(path), "ab", is_growing=size is not None)
+        # The writer goes on while the file is read.
+        path.write_bytes(content)
+        assert not stamp or file.continues(stamp)
+        if len(borders := borders_of(file, reached or file.start, piece_bytes)) > 1:
+            found, reached, stamp = found + records_between(file, borders), borders[-1], file.stamp
+    assert found == [(number, None, None, *row) for number, row in enumerate(rows, 1)]
+
+
+@pytest.mark.parametrize(
+    ("before", "was_growing", "after", "is_growing", "continues"),
+    [
+        (b"1,a\n", False, b"1,a\n2,b\n", True, True),
+        (b"1,a\n2", True, b"1,a\n2,b", False, True),
+        (b"1,a\n", False, b"1,a\n2,b\n", False, False),
+        (b"1,a", False, b"1,ab\n", True, False),
+        (b"1,a\n", True, b"1,x\n2,b\n", True, False),
+        (b"1,a\n", True, b"1,x\n", True, False),
+        (b"1,a\n2,b\n", True, b"1,a\n", True, False),
+    ],
+)
+def test_only_announced_appends_continue_a_file(tmp_path, before, was_growing, after, is_growing, continues):
+    def found(content, growing):
+        (tmp_path / "notes.csv").write_bytes(b"id,note\n" + content)
+        return CsvFile.open(str(tmp_path / "notes.csv"), NOTES.columns, is_growing=growing)
+
+    stamp = found(before, was_growing).stamp
+    assert found(after, is_growing).continues(stamp) == continues
+
+
+def test_gold_follows_an_export_while_it_is_written(lake, tmp_path):
+    path, columns = tmp_path / "orders.csv", S.DATED_ORDERS_BRONZE.columns
+    for whole, content in ((99, as_csv(columns, ORDERS[:100])[:-4]), (len(ORDERS), as_csv(columns, ORDERS)[:-1])):
+        path.write_bytes(content)
+        daily.follow_export(lake, str(path), RUN_TIME, dated=True, finished=whole == len(ORDERS), piece_bytes=3000)
+        numbered = [(number, *row) for number, row in enumerate(ORDERS[:whole], 1) if None not in row]
+        assert_same(lake.read("orders_bronze", S.BRONZE, columns=["record_no", *columns]), numbered)
+        amounts = [row[3] for row in models.silver_orders(ORDERS[:whole])]
+        totals = lake.read(S.ORDER_ANALYTICS, S.GOLD).agg(F.sum("total_orders"), F.sum("total_revenue"))
+        assert_same(totals, [(len(amounts), sum(amounts))])
+    assert daily.follow_export(lake, str(path), RUN_TIME, dated=True) == (0, 0)
+
+
+def test_quotes_in_bare_fields_are_text_and_an_open_one_costs_the_lines_up_to_the_next(spark, tmp_path):
+    records = notes(spark, tmp_path, b'id,note\n1,5" nail\n2,"a\nb"\n3,"open\n4,b\n5,"c"\n6,6"" nail"\n')
+    assert rows_of(records) == [
+        (1, 1, '5" nail', None, None),
+        (2, 2, "a\nb", None, None),
+        (3, None, None, "quoting", '3,"open\n4,b\n5,"c"'),
+        (4, 6, '6"" nail"', None, None),
+    ]
 
 
 def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
@@ -94,7 +198,7 @@ def test_bad_records_keep_their_number_and_text(spark, tmp_path):
     ("content", "complaint"),
     [
         (b"note,id\n", "has the header"),
-        (b'id,note\n1,5" nail\n2,6" nail\n', "stray quote at byte 11"),
+        (b'id,note\n1,5" nail\n2,"open\n', "record at byte 18 .* does not end"),
         (b'id,note\n1,a\n2,"open\n3,b\n', "record at byte 12 .* does not end"),
     ],
 )

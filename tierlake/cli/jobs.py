@@ -42,6 +42,9 @@ _GOLD_REFRESHES = {
 _DAYS = argument("days", nargs="+", type=date.fromisoformat, help="days of delivery, as 2024-12-01")
 _DATED = flag("--dated", "the records end in a delivered_on column")
 _PIECE_BYTES = argument("--piece-bytes", type=int, default=PIECE_BYTES, help="how much of a file one task reads")
+_PIECES_AT_ONCE = argument("--pieces-at-once", type=int, help="pieces per commit; by default four for each core")
+_FILE_NAME = argument("--name", help="name by which the file is known, if its own is not unique")
+_DELIMITER = argument("--delimiter", default=",")
 _INCREMENTAL = flag("--incremental", "take in only what the source has gained since the last run")
 
 
@@ -189,14 +192,33 @@ def bronze(context: Context, args: Namespace) -> bool:
     argument("path", help="one CSV file of any size, whose records may span lines"),
     _DATED,
     _PIECE_BYTES,
-    argument("--pieces-at-once", type=int, help="pieces per commit; by default four for each core"),
-    argument("--name", help="name by which the file is known, if its own is not unique"),
-    argument("--delimiter", default=","),
+    _PIECES_AT_ONCE,
+    _FILE_NAME,
+    _DELIMITER,
+    flag("--growing", "the file is still being appended to, so its unfinished last record waits"),
 )
 def bronze_large(context: Context, args: Namespace) -> None:
     """Append one large CSV file to bronze in parallel pieces, continuing where an earlier run stopped."""
     table = _BRONZE[args.entity].with_tracking({S.DELIVERED_ON: S.DAY} if args.dated else {})
-    ingest_large_csv(context.lake, table, args.path, args.piece_bytes, args.pieces_at_once, args.name, args.delimiter)
+    ingest_large_csv(context.lake, table, args.path, growing=args.growing, **_reading(args))
+
+
+@COMMANDS(
+    argument("path", help="one CSV file of orders, which is only ever appended to"),
+    _DATED,
+    _PIECE_BYTES,
+    _PIECES_AT_ONCE,
+    _FILE_NAME,
+    _DELIMITER,
+    flag("--finished", "the writer is done, so the last record counts even without a line feed"),
+)
+def follow(context: Context, args: Namespace) -> None:
+    """Carry the orders that were appended to a file since the last run through to gold."""
+    daily_jobs.follow_export(context.lake, args.path, context.run_time, args.dated, args.finished, **_reading(args))
+
+
+def _reading(args: Namespace) -> dict[str, object]:
+    return {name: getattr(args, name) for name in ("piece_bytes", "pieces_at_once", "name", "delimiter")}
 
 
 @COMMANDS(argument("path", help="file or folder with one JSON object per line"))

@@ -1,9 +1,9 @@
-"""The scheduled jobs: the daily load, the withdrawal of deliveries, and the load of traceable files."""
+"""The scheduled jobs: the daily load, the withdrawal of deliveries, and the loads of traceable files."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import partial
 
@@ -14,6 +14,7 @@ from tierlake.plans import bronze, deliveries, incremental, retention, silver
 from tierlake.plans.deliveries import Audit
 from tierlake.plans.medallion import Stage, StageResult, run_stages
 from tierlake.quality.suites import bronze_order_checks
+from tierlake.streaming.large_files import ingest_large_csv
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.transaction import LoadCounts
 
@@ -80,13 +81,27 @@ def run_traced(lake: Lakehouse, lines: DataFrame, run_time: datetime) -> LoadCou
     The lineage table then says what every file supplies to every monthly figure. Returns the
     number of loaded records and of refused files.
     """
-    counts = []
+    return _run_from_files(lake, partial(bronze.ingest_new_csv_files, lake, S.TRACED_ORDERS_BRONZE, lines), run_time)
+
+
+def follow_export(
+    lake: Lakehouse, path: str, run_time: datetime, dated: bool = False, finished: bool = False, **reading
+) -> LoadCounts:
+    """Carry what was appended to one order CSV file since the last run through to gold and its lineage.
+
+    The writer may be in the middle of a record, until it has ``finished``. A ``dated`` file ends in a
+    ``delivered_on`` column. ``reading`` goes to ``ingest_large_csv``, whose counts are returned.
+    """
+    table = S.DATED_ORDERS_BRONZE if dated else S.ORDERS_BRONZE
+    load = partial(ingest_large_csv, lake, table, path, growing=not finished, **reading)
+    return _run_from_files(lake, load, run_time)
 
-    def load_files(marks: dict[str, str]) -> None:
-        counts.append(bronze.ingest_new_csv_files(lake, S.TRACED_ORDERS_BRONZE, lines))
 
-    stages = [Stage(S.BRONZE, S.ORDERS_BRONZE.name, load_files), *_order_stages(lake, run_time)]
-    run_stages(lake, stages + _further_gold_stages(lake, run_time, S.ORDER_LINEAGE), run_time)
+def _run_from_files(lake: Lakehouse, load: Callable[[], LoadCounts], run_time: datetime) -> LoadCounts:
+    counts = []
+    first = Stage(S.BRONZE, S.ORDERS_BRONZE.name, lambda marks: counts.append(load()))
+    later = _order_stages(lake, run_time) + _further_gold_stages(lake, run_time, S.ORDER_LINEAGE)
+    run_stages(lake, [first, *later], run_time)
     return counts[0]
 
 

@@ -2,13 +2,14 @@
 
 Spark gives such a file to a single task, because a reader that starts in the middle cannot know
 whether it is inside quotes. Here a first job looks at each byte range under both
-assumptions at once. The number of quotes before a range then says which one holds, and with that
+assumptions at once. The state in which one range ends then says which one holds for the next, so
 every range learns where its records begin and how many came before. A *piece* is what lies between
 two such places. Any task can parse it alone and number its records. See Ge et al., "Speculative
 distributed CSV data parsing for big data analytics" (2019), where this is the two-pass method.
 
-Files are UTF-8 with a header, quoted as in RFC 4180. Lines end in a line feed, with or without a
-carriage return, and a blank line is no record. A bare empty field is null, a quoted one empty text.
+Files are UTF-8 with a header, quoted as in RFC 4180, except that a quote within a bare field is an
+ordinary character. Lines end in a line feed, with or without a carriage return, and a blank line is no
+record. A bare empty field is null, a quoted one empty text.
 """
 
 from __future__ import annotations
@@ -49,10 +50,13 @@ _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
 _EDGE_BYTES = 1 << 16
 _HEADERS_AT_ONCE = 64
 _COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
-_FILE = "struct<location: string, size: bigint, width: int, delimiter: string, header_end: bigint, stamp: string>"
+_FILE = (
+    "struct<location: string, size: bigint, width: int, delimiter: string, header_end: bigint, "
+    "digest: string, is_growing: boolean>"
+)
 _BORDER = "struct<byte: bigint, records: bigint>"
-_READING = pa.struct(dict.fromkeys(("records", "last_end", "stray_quote"), pa.int64()))
-_SEEN = pa.schema({"number": pa.int64(), "first": pa.int64(), "flips": pa.bool_(), "readings": pa.list_(_READING)})
+_READING = pa.struct({"records": pa.int64(), "last_end": pa.int64(), "ends_quoted": pa.bool_()})
+_SEEN = pa.schema({"number": pa.int64(), "first": pa.int64(), "readings": pa.list_(_READING)})
 
 
 class Border(NamedTuple):
@@ -62,42 +66,66 @@ class Border(NamedTuple):
     records: int
 
 
+class Stamp(NamedTuple):
+    """How a file was found. The ``digest`` is that of the bytes at its two ends."""
+
+    size: int
+    digest: str
+    is_growing: bool
+
+
 class CsvFile(NamedTuple):
-    """A file whose header was checked. ``stamp`` changes with its size and with the bytes at its two ends."""
+    """A file whose header was checked, up to the size it had then. While it grows, only a line feed ends a record."""
 
     location: str
     size: int
     width: int
     delimiter: str
     header_end: int
-    stamp: str
+    digest: str
+    is_growing: bool
 
     @classmethod
-    def open(cls, location: str, columns: Sequence[str], delimiter: str = ",") -> CsvFile:
+    def open(cls, location: str, columns: Sequence[str], delimiter: str = ",", is_growing: bool = False) -> CsvFile:
         if len(delimiter.encode()) != 1 or delimiter in '"\r\n':
             raise ValueError("the delimiter must be one ASCII character, and no quote or line break")
         with open_file(location) as file:
             size = file.size()
-            head, tail = (file.read_at(_EDGE_BYTES, at) for at in (0, max(size - _EDGE_BYTES, 0)))
-        line = head.partition(b"\n")[0]
+            line, line_feed, _ = file.read_at(min(size, _EDGE_BYTES), 0).partition(b"\n")
+            if is_growing and not line_feed and size < _EDGE_BYTES:
+                size = 0
+            digest = _digest(file, size)
         found = next(csv.reader([line.decode("utf-8-sig", "replace").replace("\r", "")], delimiter=delimiter), [])
         if size and [name.lower() for name in found] != [name.lower() for name in columns]:
             raise MalformedFileError(f"{location} has the header {line[:500]!r}, not the columns {list(columns)}")
-        stamp = hashlib.sha256(b"%d%b%b" % (size, head, tail)).hexdigest()[:16]
-        return cls(location, size, len(columns), delimiter, min(len(line) + 1, size), stamp)
+        return cls(location, size, len(columns), delimiter, min(len(line) + 1, size), digest, is_growing)
 
     @property
     def start(self) -> Border:
         return Border(self.header_end, 0)
 
+    @property
+    def stamp(self) -> Stamp:
+        return Stamp(self.size, self.digest, self.is_growing)
+
+    def continues(self, earlier: Stamp) -> bool:
+        """Whether the records that were found ``earlier`` still stand. Only a file said to grow may have more."""
+        if self.size == earlier.size:
+            return self.digest == earlier.digest
+        if self.size < earlier.size or not (self.is_growing or earlier.is_growing):
+            return False
+        with open_file(self.location) as file:
+            is_last_record_whole = earlier.is_growing or file.read_at(1, earlier.size - 1) == b"\n"
+            return is_last_record_whole and _digest(file, earlier.size) == earlier.digest
+
 
 def find_borders(
     spark: SparkSession, files: Sequence[tuple[CsvFile, Border]], piece_bytes: int = PIECE_BYTES
 ) -> list[list[Border]]:
     """For each file, the borders of its pieces from the given one to its end.
 
-    A file in which a quote stands inside a bare field, or stays open, has no sure borders and is
-    refused. A few numbers are collected per piece.
+    A finished file that ends inside quotes is refused. The last border of a growing one lies before
+    its unfinished record. A few numbers are collected per piece.
     """
     ship_code(spark)
 
@@ -122,30 +150,34 @@ def find_borders(
 def read_piece(file: CsvFile, first: Border, end: Border) -> Iterator[pa.RecordBatch]:
     """The records between two borders as text, in the columns of ``raw_schema``."""
     content = _Bytes.of_range(file, first.byte, end.byte)
-    starts, ends, is_sound = content.records(file.width)
+    starts, ends, is_misquoted, is_miscounted = content.records(file.width)
     if len(ends) != end.records - first.records:
         raise MalformedFileError(f"{file.location} has changed while it was being read")
     numbers, schema = np.arange(first.records, end.records) + 1, raw_schema(file.width)
-    if not is_sound.all():
-        texts = [content.blank_out(*span) for span in zip(starts[~is_sound], ends[~is_sound])]
+    is_bad = is_misquoted | is_miscounted
+    if is_bad.any():
+        faults = np.where(is_misquoted[is_bad], "quoting", "field_count")
+        texts = [content.blank_out(*span) for span in zip(starts[is_bad], ends[is_bad])]
         no_fields = [pa.nulls(len(texts), pa.string())] * file.width
-        yield pa.record_batch([numbers[~is_sound], texts, *no_fields], schema=schema)
-    if is_sound.any():
-        fields = content.parse(schema.names[2:])
-        no_text = pa.nulls(len(fields), pa.string())
-        yield from pa.table([numbers[is_sound], no_text, *fields.columns], schema=schema).to_batches()
+        yield pa.record_batch([numbers[is_bad], faults, texts, *no_fields], schema=schema)
+    if not is_bad.all():
+        fields = content.parse(schema.names[-file.width :])
+        nothing = pa.nulls(len(fields), pa.string())
+        yield from pa.table([numbers[~is_bad], nothing, nothing, *fields.columns], schema=schema).to_batches()
 
 
 def raw_schema(width: int) -> pa.Schema:
-    """A record's number, and its fields or, if it does not have ``width`` of them, its whole text."""
-    return pa.schema({RECORD_NO: pa.int64(), RECORD: pa.string(), **{f"_{n}": pa.string() for n in range(width)}})
+    """A record's number, and its ``width`` fields or, if they cannot be told, its fault and its whole text."""
+    texts = FAULT, RECORD, *(f"_{n}" for n in range(width))
+    return pa.schema({RECORD_NO: pa.int64(), **dict.fromkeys(texts, pa.string())})
 
 
 def typed(raw: DataFrame, schema: StructType) -> DataFrame:
     """Raw records as ``RECORD_NO``, the columns of ``schema``, ``FAULT`` and ``RECORD``; a stream stays a stream.
 
-    The fault is ``field_count`` or names the columns whose text does not fit their type. It is null
-    for a good record, and so is ``RECORD``.
+    The fault is ``field_count``, or ``quoting`` if text follows a closing quote, or it names the columns
+    whose text does not fit their type. It is null for a good record, and so is ``RECORD``. A quote that
+    was left open makes one record of all lines up to the next quote.
     """
     texts = {field.name: f"_{n}" for n, field in enumerate(schema)}
     values = {
@@ -154,7 +186,7 @@ def typed(raw: DataFrame, schema: StructType) -> DataFrame:
     }
     cast = raw.selectExpr("*", *(f"{value} AS {quoted(name)}" for name, value in values.items()))
     misfits = (f"IF({text} <> '' AND {quoted(name)} IS NULL, {sql_text(name)}, NULL)" for name, text in texts.items())
-    fault = f"IF({RECORD} IS NULL, nullif(concat_ws(',', {', '.join(misfits)}), ''), 'field_count')"
+    fault = f"coalesce({FAULT}, nullif(concat_ws(',', {', '.join(misfits)}), ''))"
     as_text = f"""to_csv(struct({", ".join(texts.values())}), map('escape', '"'))"""
     record = f"IF({FAULT} IS NULL, NULL, coalesce({RECORD}, {as_text})) AS {RECORD}"
     return cast.withColumn(FAULT, F.expr(fault)).selectExpr(RECORD_NO, *map(quoted, texts), FAULT, record)
@@ -202,25 +234,57 @@ def _in_tasks(spark: SparkSession, rows: Sequence[tuple], fields: str, full_piec
     return listed.repartitionById(tasks, "task").drop("task")
 
 
+def _digest(source: pa.NativeFile, size: int) -> str:
+    """Of the first ``size`` bytes, only the two ends are read."""
+    edge = min(size, _EDGE_BYTES)
+    return hashlib.sha256(source.read_at(edge, 0) + source.read_at(edge, size - edge)).hexdigest()[:16]
+
+
+def _past_quotes(source: pa.NativeFile, cut: int, size: int) -> int:
+    """``cut``, or the end of the run of quotes that it would divide."""
+    while True:
+        ahead = source.read_at(min(_EDGE_BYTES, size - cut + 1), cut - 1)
+        if (quotes := len(ahead) - len(ahead.lstrip(b'"'))) < 2:
+            return cut
+        cut += quotes - 1
+
+
 def _borders(file: CsvFile, border: Border, ranges: Iterable[dict]) -> Iterator[Border]:
     """Follow the state of quoting through the ranges. One that lies within a single record has no border."""
     yield border
     is_quoted = False
     for seen in ranges:
         reading = seen["readings"][is_quoted]
-        if reading["stray_quote"] >= 0:
-            raise MalformedFileError(f"{file.location} has a stray quote at byte {reading['stray_quote']}")
         if seen["first"] - border.byte > MAX_RECORD_BYTES:
             break
         if reading["last_end"] >= 0:
             yield (border := Border(min(reading["last_end"], file.size), border.records + reading["records"]))
-        is_quoted ^= seen["flips"]
-    if border.byte < file.size:
+        is_quoted = reading["ends_quoted"]
+    if file.size - border.byte > (MAX_RECORD_BYTES if file.is_growing else 0):
         raise MalformedFileError(f"the record at byte {border.byte} of {file.location} does not end")
 
 
+class _Quotes(NamedTuple):
+    """The runs of adjacent quotes in a range, and whether each follows a delimiter or a line feed."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    may_open: np.ndarray
+
+    def states(self, begins_quoted: bool) -> np.ndarray:
+        """Whether the bytes before each run, and those after the last, lie inside quotes.
+
+        An even run changes nothing. An odd one closes an open field, and otherwise opens one if it may.
+        So the state is the parity of the odd runs since the last odd one that may not open.
+        """
+        is_odd = (self.ends - self.starts) % 2 == 1
+        flips = np.cumsum(np.append(begins_quoted, is_odd))
+        settled = np.maximum.accumulate(flips * np.append(False, is_odd & ~self.may_open))
+        return (flips - settled) % 2 == 1
+
+
 class _Bytes:
-    """A range of a file, with the two bytes before it and the one after. A file's end counts as a line feed."""
+    """A range of a file, with the two bytes before it and the one after. A finished file ends in a line feed."""
 
     _BEFORE = 2
 
@@ -229,39 +293,48 @@ class _Bytes:
 
     @classmethod
     def of_range(cls, file: CsvFile, first: int, end: int) -> _Bytes:
-        data = np.full(cls._BEFORE + end - first + 1 + (end == file.size), _LINE_FEED, np.uint8)
+        """A run of quotes belongs to the range in which it begins."""
+        is_last = end == file.size and not file.is_growing
         with open_file(file.location) as source:
+            first, end = (_past_quotes(source, cut, file.size) for cut in (first, end))
             content = source.read_at(cls._BEFORE + min(end + 1, file.size) - first, first - cls._BEFORE)
+        data = np.full(cls._BEFORE + end - first + 1 + is_last, _LINE_FEED, np.uint8)
         data[: len(content)] = np.frombuffer(content, np.uint8)
         return cls(data, first, file.delimiter)
 
     def readings(self) -> dict:
-        """Whether the range flips the state of quoting, and what it holds if it begins outside quotes, or inside."""
-        quotes, line_feeds, readings = self._quotes, self._find(_LINE_FEED), []
-        neighbours = [_QUOTE, _LINE_FEED, ord(self._delimiter)]
-        may_open = np.isin(self._data[quotes - 1], neighbours)
-        may_close = np.isin(self._data[quotes + 1], [*neighbours, _RETURN])
-        for state in (0, 1):
-            ends = self._bare(line_feeds, state)
-            strays = quotes[~np.where(np.arange(len(quotes)) % 2 == state, may_open, may_close)]
+        """What the range holds and how it ends if it begins outside quotes, and if it begins inside."""
+        line_feeds, readings = self._find(_LINE_FEED), []
+        for states in map(self._quotes.states, (False, True)):
+            ends = self._bare(line_feeds, states)
             readings.append(
                 {
                     "records": int((~self._is_blank(ends)).sum()),
                     "last_end": int(ends[-1] + 1 + self._offset) if len(ends) else -1,
-                    "stray_quote": int(strays[0] + self._offset) if len(strays) else -1,
+                    "ends_quoted": bool(states[-1]),
                 }
             )
-        return {"flips": len(quotes) % 2 == 1, "readings": readings}
+        return {"readings": readings}
+
+    def records(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where the records of a piece start and end, which are misquoted, and which have not ``width`` fields.
 
-    def records(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the records of a piece start and end, and whether each has ``width`` fields and no bare return."""
-        line_ends = self._bare(self._find(_LINE_FEED))
+        A bare carriage return would end a line for the parser, so it spoils the count too.
+        """
+        quotes, states = self._quotes, self._quotes.states(False)
+        line_ends, returns, delimiters = (
+            self._bare(self._find(byte), states) for byte in (_LINE_FEED, _RETURN, ord(self._delimiter))
+        )
         is_record = ~self._is_blank(line_ends)
         starts, ends = np.append(self._BEFORE, line_ends[:-1] + 1)[is_record], line_ends[is_record]
-        returns = self._bare(self._find(_RETURN))
-        marks = self._bare(self._find(ord(self._delimiter))), returns[self._data[returns + 1] != _LINE_FEED]
-        delimiters, bare_returns = (np.diff(np.searchsorted(own, ends), prepend=0) for own in marks)
-        return starts, ends, (delimiters == width - 1) & (bare_returns == 0)
+
+        def per_record(places: np.ndarray) -> np.ndarray:
+            return np.diff(np.searchsorted(places, ends), prepend=0)
+
+        closed = quotes.ends[(states[:-1] | quotes.may_open) & ~states[1:]]
+        run_on = closed[~np.isin(self._data[closed], [_LINE_FEED, _RETURN, ord(self._delimiter)])]
+        has_return = per_record(returns[self._data[returns + 1] != _LINE_FEED]) > 0
+        return starts, ends, per_record(run_on) > 0, has_return | (per_record(delimiters) != width - 1)
 
     def blank_out(self, start: int, end: int) -> str:
         """Hide a record from the parser, and return its text."""
@@ -286,15 +359,17 @@ class _Bytes:
         )
 
     @cached_property
-    def _quotes(self) -> np.ndarray:
-        return self._find(_QUOTE)
+    def _quotes(self) -> _Quotes:
+        places = self._find(_QUOTE)
+        starts, lasts = (places[self._data[places + side] != _QUOTE] for side in (-1, 1))
+        return _Quotes(starts, lasts + 1, np.isin(self._data[starts - 1], [_LINE_FEED, ord(self._delimiter)]))
 
     def _find(self, byte: int) -> np.ndarray:
         return np.flatnonzero(self._data[self._BEFORE : -1] == byte) + self._BEFORE
 
-    def _bare(self, places: np.ndarray, state: int = 0) -> np.ndarray:
-        """Those ``places`` that lie outside quotes, if the range begins outside (0) or inside (1)."""
-        return places[np.searchsorted(self._quotes, places) % 2 == state]
+    def _bare(self, places: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Those ``places`` that lie outside quotes."""
+        return places[~states[np.searchsorted(self._quotes.starts, places)]]
 
     def _is_blank(self, ends: np.ndarray) -> np.ndarray:
         before = self._data[ends - 1]

@@ -3,6 +3,7 @@
 The stream's offsets are borders between records. The border that a batch has reached is committed
 with its rows, and a new run starts from there. It reads only the rest of the file and may cut
 it differently, and it needs no checkpoint: even a rollback of the table takes the position back.
+A file that is still being written is followed in the same way, from run to run.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tierlake.functions.columns import is_complete
 from tierlake.plans.bronze import layer_transaction
 from tierlake.scratch import scratch_folder
 from tierlake.sources import csv_pieces
-from tierlake.sources.csv_pieces import FAULT, PIECE_BYTES, RECORD_NO, Border, CsvFile
+from tierlake.sources.csv_pieces import FAULT, PIECE_BYTES, RECORD_NO, Border, CsvFile, Stamp
 from tierlake.tasks import ship_code
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.loading import is_excluded, needed_columns, rejects_name, with_missing_fields
@@ -55,44 +56,45 @@ def ingest_large_csv(
     name: str | None = None,
     delimiter: str = ",",
     after_commit: Callable[[float], None] = lambda share: None,
+    growing: bool = False,
 ) -> LoadCounts:
     """Append what is not yet loaded of a file that has the columns of ``table``; return this run's counts.
 
     Each row tracks its ``file_name`` and its ``record_no``, from 1 after the header. A record that lacks
-    a required field, has another number of fields or does not fit the types goes to the rejects with
-    these two. One commit is made per ``pieces_at_once`` pieces, by default four for each core, and
-    ``after_commit`` is then told the share of the file that is done.
+    a required field, is misquoted, has another number of fields or does not fit the types goes to the
+    rejects with these two. One commit is made per ``pieces_at_once`` pieces, by default four for each
+    core, and ``after_commit`` is then told the share of the file that is done.
 
-    The file is known by ``name``, by default its own, so it may move. If its content has changed
-    since some of it was loaded, it is refused.
+    The file is known by ``name``, by default its own, so it may move. If its size or the bytes at its ends
+    have changed since some of it was loaded, it is refused. A ``growing`` file may have been appended to,
+    and its unfinished last record waits for a later run. One without ``growing`` then finishes the file.
     """
     if piece_bytes < 1 or (pieces_at_once is not None and pieces_at_once < 1):
         raise ValueError("a piece has at least one byte, and a batch at least one piece")
     spark = lake.spark
-    file = CsvFile.open(Folder(spark, path).uri, table.columns, delimiter)
+    file = CsvFile.open(Folder(spark, path).uri, table.columns, delimiter, growing)
     name = name or file.location.rpartition("/")[2]
     traced, mark = table.with_tracking({"file_name": S.TEXT, RECORD_NO: S.LONG}), f"position_in:{name}"
     lake.create_branch(S.BRONZE)
     lake.create_table(traced, S.BRONZE)
 
-    def position(marks: Mapping[str, str]) -> Border:
-        stamp, *border = json.loads(marks[mark]) if mark in marks else (file.stamp, *file.start)
-        if stamp != file.stamp:
-            raise RefusedChangeError(f"{name} has changed since it was loaded; give it another name to load it as well")
-        return Border(*border)
-
-    (borders,) = csv_pieces.find_borders(spark, [(file, position(lake.marks(traced, S.BRONZE)))], piece_bytes)
+    noted = lake.marks(traced, S.BRONZE).get(mark)
+    stamp, *position = json.loads(noted) if noted else (file.stamp, *file.start)
+    if not file.continues(Stamp(*stamp)):
+        raise RefusedChangeError(f"{name} has changed since it was loaded; give it another name to load it as well")
+    (borders,) = csv_pieces.find_borders(spark, [(file, Border(*position))], piece_bytes)
     border_after, reached, batches = {border.records: border for border in borders}, borders[0], [LoadCounts(0, 0)]
 
     def commit(raw: DataFrame, number: int) -> None:
-        nonlocal reached
+        nonlocal reached, noted
         with layer_transaction(lake, S.BRONZE, f"Load batch {number} of {name}") as transaction:
-            if position(transaction.version(traced).marks) != reached:
+            if transaction.version(traced).marks.get(mark) != noted:
                 raise ConcurrentWriteError(f"another job has moved the position in {name}; run this one again")
             records = csv_pieces.typed(raw, table.schema).withColumn("file_name", F.lit(name))
             batches.append(_append(transaction, traced, records))
             reached = border_after[reached.records + sum(batches[-1])]
-            transaction.mark(traced, mark, json.dumps([file.stamp, *reached]))
+            noted = json.dumps([file.stamp, *reached])
+            transaction.mark(traced, mark, noted)
         log.info("%s: %d records and %d of %d bytes are loaded", name, reached.records, reached.byte, file.size)
         after_commit(reached.byte / file.size)
 
