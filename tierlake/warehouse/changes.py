@@ -50,16 +50,13 @@ def moves_between(lake: Lakehouse, table: Table, old_id: int | None, new_id: int
         return commit_id is not None and lake.catalog.resolve(commit_id).tables.get(table.name) or TableVersion(table)
 
     old, new, moves = at(old_id), at(new_id), []
-    for back, commit in enumerate(lake.catalog.log(new_id) if old.parts else ()):
+    for commit in lake.catalog.log(new_id) if old.parts else ():
         after, before = at(commit.commit_id), at(commit.parent_id)
         if after.digest == old.digest:
             return moves
-        if after.rewrite and after.rewrite[:2] == (before.digest, after.digest):
-            moves += [Move(after.rewrite.changes, 0, -back)] if after.rewrite.changes else []
-        elif before.parts and not before.parts_not_in(after):
-            moves += [Move(part, 1, -back) for part in after.parts_not_in(before)]
-        else:
+        if not before.parts or (steps := after.steps_from(before)) is None:
             break
+        moves += [Move(step.part, int(step.is_append), -back) for back, step in enumerate(steps[::-1], len(moves))]
     return [Move(part, sign, 0) for sign, a, b in ((-1, old, new), (1, new, old)) for part in a.parts_not_in(b)]
 
 

@@ -13,7 +13,7 @@ from tierlake.errors import RefusedChangeError, UnknownTableError
 from tierlake.functions.columns import all_of, named, quoted
 from tierlake.operators.narrowing import KeyFilter
 from tierlake.scratch import materialized
-from tierlake.warehouse.catalog import Commit, Rewrite, TableVersion
+from tierlake.warehouse.catalog import Commit, Rewrite, Step, TableVersion
 from tierlake.warehouse.parts import CHANGE, DELETED, FILE, INSERTED, REPLACED, UPDATED, WHOLE, PartStore, partition_of
 from tierlake.warehouse.tables import Table
 
@@ -36,7 +36,7 @@ class Transaction:
     """
 
     def __init__(self, store: PartStore, head: Commit):
-        self._store = store
+        self._store, self._head = store, head
         self.tables: dict[str, TableVersion] = dict(head.tables)
 
     def version(self, table: Table | str) -> TableVersion:
@@ -64,13 +64,14 @@ class Transaction:
         """Add ``rows`` and return their number."""
         version = self.version(table)
         written = self._store.write(version.table, rows, rebalance)
-        self._set(version, parts=version.parts + written.folders)
+        self.attach(version.table.name, written.folders)
         return written.rows
 
     def attach(self, table: Table | str, parts: Sequence[str]) -> None:
         """Add Parquet files or folders that exist already, without copying them."""
         version = self.version(table)
-        self._set(version, parts=tuple(dict.fromkeys([*version.parts, *parts])))
+        after = replace(version, parts=tuple(dict.fromkeys([*version.parts, *parts])))
+        self._advance(version, after, *(Step(part, True) for part in after.parts_not_in(version)))
 
     def detach(self, table: Table | str, parts: Collection[str]) -> None:
         """Take parts out of the table. Their files stay, for the versions that list them."""
@@ -186,7 +187,7 @@ class Transaction:
         self.append(table, rows, rebalance=False)
         after = self.version(table)
         marks = {name: after.digest if mark == before.digest else mark for name, mark in after.marks.items()}
-        self._set(after, marks=marks, rewrite=Rewrite(before.digest, after.digest, None))
+        self._advance(before, replace(after, marks=marks))
 
     def alter(self, name: str, change: Callable[[Table], Table]) -> None:
         """Rename, drop or add columns, as in ``alter("t", lambda t: t.drop_column("c"))``."""
@@ -228,10 +229,16 @@ class Transaction:
             if affected:
                 rows = rows.union(untouched(self._store.read_parts(layout, affected), noted.where(is_old)))
             written = self._store.write(layout, rows if layout.partition_by else rows.hint("rebalance"))
-            after = replace(before, parts=(*others, *written.folders))
-            self._set(after, rewrite=Rewrite(before.digest, after.digest, changes.folder))
+            self._advance(before, replace(before, parts=(*others, *written.folders)), Step(changes.folder, False))
         return changes.count
 
+    def _advance(self, before: TableVersion, after: TableVersion, *steps: Step) -> None:
+        """Go on to ``after``. Once files of the last commit are rewritten, note all steps taken since that commit."""
+        start = self._head.tables.get(before.table.name)
+        if start and start.parts_not_in(after) and (earlier := before.steps_from(start)) is not None:
+            after = replace(after, rewrite=Rewrite(start.digest, after.digest, earlier + steps))
+        self._set(after)
+
     def _set(self, version: TableVersion, **fields) -> None:
         self.tables[version.table.name] = replace(version, **fields)
 
