@@ -147,6 +147,61 @@ def test_bucketed_tables_join_without_an_exchange_and_no_bucket_is_hot(spark, la
     assert bucketed(lake, [SALES, PEOPLE], MAIN, "customer", 8).buckets[1].where("name = 'new'").count() == 1
 
 
+@pytest.fixture
+def shuffled_for(spark, lake, monkeypatch):
+    """Buckets a table, compares the copy with it, and returns the number of rows that were dealt to buckets."""
+    frames, counts = type(spark.range(0)), []
+    repartition = frames.repartition
+
+    def counting(rows, *partitioning):
+        counts.append(rows.count())
+        return repartition(rows, *partitioning)
+
+    def run(name, **options):
+        counts.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(frames, "repartition", counting)
+            copy = bucketed(lake, [name], MAIN, "customer", 4, **options)
+        assert_same(copy.buckets[0].union(copy.heavy[0]), lake.read(name).collect())
+        sizes = copy.per_key(lambda rows: rows.groupBy("customer").count())
+        assert_same(sizes, lake.read(name).groupBy("customer").count().collect())
+        assert "Exchange" not in plan_of(sizes)
+        return sum(counts)
+
+    return run
+
+
+def test_later_buckets_shuffle_only_changed_rows_and_keys_that_are_heavy_no_more(spark, lake, shuffled_for):
+    lake.append(SALES, sales(spark, 3000))
+    assert shuffled_for("sales") == 2000
+    moved, dropped = (row.id for row in sales(spark, 3).where("customer <> 'HOT'").collect())
+    changes = [(moved, "other", 1, NAN), (dropped, "C1", -1, 1.0), ("new", "C1", 1, None), ("lost", None, 1, 1.0)]
+    with lake.transaction(MAIN, "Correct some sales") as transaction:
+        transaction.upsert(SALES, frame(spark, changes, SALES), deleted=F.col("day") < 0)
+    cluster(lake, SALES, ["day"])
+    assert shuffled_for("sales") == 2
+
+    with lake.transaction(MAIN, "One account shrinks, and another takes its place") as transaction:
+        transaction.delete("sales", F.expr("customer = 'HOT' AND day > 9"))
+        transaction.append("sales", frame(spark, [(f"more{n}", "C1", 1, 1.0) for n in range(1500)], SALES))
+    assert shuffled_for("sales") == lake.read(SALES, where="customer = 'HOT'").count() > 0
+
+
+def test_buckets_of_a_keyless_table_through_repeats_a_rollback_and_a_new_column(spark, lake, shuffled_for):
+    visits = frame(spark, [(f"C{n}", None) for n in range(100)] + [("C1", None)], "customer string, note string")
+    lake.append(Table.holding("visits", visits.schema), visits)
+    first = lake.catalog.resolve(MAIN).commit_id
+    lake.append("visits", visits.where("customer = 'C2'"))
+    assert shuffled_for("visits") == 102
+    lake.rollback(MAIN, first)
+    assert shuffled_for("visits") == 1
+    lake.append("visits", visits.where("customer = 'C1'"))
+    assert shuffled_for("visits", max_carries=1) == 103
+    with lake.transaction(MAIN, "Add a column") as transaction:
+        transaction.alter("visits", lambda table: table.add_column("page", S.TEXT))
+    assert shuffled_for("visits") == 103
+
+
 def test_the_gold_customer_figures_need_no_exchange(spark, lake, data_root):
     assert "Exchange" not in plan_of(layouts.gold_customer_bucketed(spark, str(data_root / "sf0.001")))
     with pytest.raises(RefusedChangeError):

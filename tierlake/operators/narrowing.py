@@ -29,8 +29,15 @@ class KeyFilter:
     slots: int = SLOTS
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``apply`` holds back."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         key = ", ".join(f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in self.on)
         slot = f"pmod(xxhash64({key}), {self.slots})"
         word, bit = f"shiftright({slot}, 6)", f"CAST({slot} & 63 AS INT)"
         bitmap = self.keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
-        return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")
+        return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), how)

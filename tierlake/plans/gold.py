@@ -100,7 +100,7 @@ def bucketed_rows(
 ) -> DataFrame:
     """The rows of a report that has one per key, from silver tables bucketed by that key, without a shuffle.
 
-    The first call for a version of silver writes its buckets. That pays where several jobs read them.
+    The first call for a version of silver writes its buckets, and shuffles the rows that changed since the last.
     """
     (key, *others) = report.table.key
     if others or not all(key in source.columns for source in report.sources):

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake import schemas as S
-from tierlake.plans import gold, silver
+from tierlake.plans import deliveries, gold, incremental, silver
 from tierlake.queries import RUN_TIME
-from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, read_source
+from tierlake.sources.landing import CUSTOMER_FEED, ORDER_FEED, read_feed, read_source
 from tierlake.warehouse import Lakehouse, clustering
 from tierlake.warehouse.parts import Period
 
@@ -70,6 +70,29 @@ def gold_customer_bucketed(spark: SparkSession, data_dir: str, buckets: int | No
     return gold.bucketed_rows(lake, gold.CUSTOMER_ANALYTICS, buckets, RUN_TIME)
 
 
+def gold_customer_rebucketed(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 30), buckets: int | None = None
+) -> DataFrame:
+    """The gold customer figures from buckets that were filled before ``cutoff`` and then took in the later deliveries.
+
+    The second time, only the silver rows that those deliveries changed are shuffled into their buckets.
+    """
+    lake, buckets = Lakehouse.temporary(spark), buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layers = (
+        (ORDER_FEED, S.DATED_ORDERS_BRONZE, silver.ORDERS_BY_MONTH),
+        (CUSTOMER_FEED, S.DATED_CUSTOMERS_BRONZE, silver.CUSTOMERS),
+    )
+
+    def figures(has_arrived: Column) -> DataFrame:
+        for feed, bronze, refinement in layers:
+            deliveries.ingest_new(lake, bronze, read_feed(spark, data_dir, feed).where(has_arrived))
+            incremental.refresh_silver(lake, refinement, RUN_TIME)
+        return gold.bucketed_rows(lake, gold.CUSTOMER_ANALYTICS, buckets, RUN_TIME)
+
+    figures(F.col(S.DELIVERED_ON) < cutoff)
+    return figures(F.lit(True))
+
+
 def _with_clustered_orders(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Lakehouse:
     lake = Lakehouse.temporary(spark)
     size = silver.store(lake, silver.ORDERS, read_source(spark, data_dir, ORDER_FEED), RUN_TIME).loaded

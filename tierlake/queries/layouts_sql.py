@@ -13,3 +13,6 @@ UNION ALL SELECT 'all', * FROM stored
 """
 
 GOLD_CUSTOMER_BUCKETED = f"WITH {LAYERS} SELECT *, {RUN_TIME} AS created_at FROM customer_analytics"
+
+# How the buckets came about makes no difference to the figures.
+GOLD_CUSTOMER_REBUCKETED = GOLD_CUSTOMER_BUCKETED

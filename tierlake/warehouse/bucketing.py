@@ -1,8 +1,9 @@
 """Copies of tables that are bucketed alike, so that joins and aggregations by their key need no shuffle.
 
-The shuffle is paid once, when a copy is written, and every later job on the same versions is spared
-it. Copies are ordinary bucketed tables of the session's catalog. Their files lie in the warehouse,
-where another session finds them again.
+The shuffle is paid once, when the first copy is written. The copy of a later version is made from the
+one before it: rows that stayed are carried over as they lie, and only those that changed are shuffled.
+Copies are ordinary bucketed tables of the session's catalog. Their files lie in the warehouse, where
+another session finds them again.
 
 A bucket is one task, so an account with a tenth of all rows would hold everything up. Such *heavy*
 keys are kept out of the buckets, in plain files that many tasks read.
@@ -16,19 +17,30 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import named, quoted, sql_text
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.operators.sketches import frequent_values
 from tierlake.scratch import materialize, materialized
+from tierlake.warehouse.catalog import Commit, TableVersion
+from tierlake.warehouse.changes import moves_between, read_moves
 from tierlake.warehouse.lakehouse import Lakehouse
 from tierlake.warehouse.tables import Table
 
 # The least share of the rows that the search for heavy keys can find, which bounds their number.
 _LEAST_HEAVY_SHARE = 1e-4
 
+# So many commits are searched for an earlier copy.
+_LOOK_BACK = 200
+
+# Each carrying over can add a file to every bucket, so after this many in a row a copy is written afresh.
+MAX_CARRIES = 15
+
 
 @dataclass(frozen=True)
 class BucketedTables:
@@ -48,46 +60,106 @@ class BucketedTables:
 
 
 def bucketed(
-    lake: Lakehouse, tables: Sequence[Table | str], ref: str | int, key: str, buckets: int
+    lake: Lakehouse,
+    tables: Sequence[Table | str],
+    ref: str | int,
+    key: str,
+    buckets: int,
+    max_carries: int = MAX_CARRIES,
 ) -> BucketedTables:
     """The ``tables`` at ``ref``, bucketed and sorted by ``key``. They are written unless these versions were before.
 
-    A key is heavy if its rows alone would fill a bucket of one of the tables. Null always is.
+    A key is heavy if its rows alone would fill a bucket of one of the tables. Null always is. That is
+    judged anew for each version. ``max_carries`` shapes the work, never the rows.
     """
-    commit_id = lake.catalog.resolve(ref).commit_id
-    versions = [lake.version(table, commit_id) for table in tables]
-    described = json.dumps([lake.root.uri, key, buckets, *((v.table.to_json(), v.digest) for v in versions)])
-    index = f"_buckets/{hashlib.sha256(described.encode()).hexdigest()[:32]}.json"
-    sources = [lake.store.read(version) for version in versions]
-    if not lake.root.exists(index):
-        names = [f"{version.table.name}_buckets_{uuid.uuid4().hex}" for version in versions]
-        _write(lake, dict(zip(names, sources)), key, buckets)
+    head = lake.catalog.resolve(ref)
+    shelf = _Shelf(lake, [lake.version(table, head.commit_id).table for table in tables], key, buckets)
+    copies = next(filter(None, map(shelf.find, islice(lake.catalog.log(head.commit_id), _LOOK_BACK))), None)
+    if not copies or copies.commit_id != head.commit_id:
+        copies = shelf.write(head, copies if copies and copies.carries < max_carries else None)
+    return BucketedTables(*zip(*map(shelf.open, shelf.tables, copies.names)))
+
+
+class _Copies(NamedTuple):
+    """The ``names`` of the copies that show the tables at a commit, and how often they were carried over."""
+
+    commit_id: int
+    names: list[str]
+    carries: int
+
+
+@dataclass(frozen=True)
+class _Shelf:
+    """The stored copies of some tables, as they are defined now, for one key and number of buckets."""
+
+    lake: Lakehouse
+    tables: Sequence[Table]
+    key: str
+    buckets: int
+
+    def find(self, commit: Commit) -> _Copies | None:
+        index, root = self._index(commit), self.lake.root
+        return _Copies(commit.commit_id, **json.loads(root.read_text(index))) if root.exists(index) else None
+
+    def open(self, table: Table, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows in the buckets of a copy, and its heavy ones."""
+        spark, folder, schema = self.lake.spark, self._folder(name), self.lake.store.read_parts(table, ()).schema
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({quoted(self.key)}) SORTED BY ({quoted(self.key)}) INTO {self.buckets} BUCKETS "
+            f"LOCATION {sql_text(f'{folder}/buckets')}"
+        )
+        return spark.table(name), spark.read.schema(schema).parquet(f"{folder}/heavy")
+
+    def write(self, head: Commit, earlier: _Copies | None) -> _Copies:
+        """Copy the tables at ``head``, with the help of ``earlier`` copies if there are any."""
+        names = [f"{table.name}_buckets_{uuid.uuid4().hex}" for table in self.tables]
+        sources = [self.lake.read(table, head.commit_id) for table in self.tables]
+        with materialized(self._heavy_keys(sources)) as heavy:
+            for place, (table, rows) in enumerate(zip(self.tables, sources)):
+                placed, unplaced = None, rows
+                if earlier:
+                    changed = self._changed(table, earlier.commit_id, head.commit_id)
+                    placed, once_heavy = map(changed.others, self.open(table, earlier.names[place]))
+                    unplaced = changed.apply(rows).union(once_heavy)
+                self._store(names[place], heavy, rows, placed, unplaced)
         # The index comes last, so that a job that stops midway leaves nothing that counts.
-        lake.root.create_text(index, json.dumps(names))
-    copies = [_open(lake, *pair, key, buckets) for pair in zip(json.loads(lake.root.read_text(index)), sources)]
-    return BucketedTables(*zip(*copies))
-
-
-def _write(lake: Lakehouse, sources: dict[str, DataFrame], key: str, buckets: int) -> None:
-    share = max(1 / buckets, _LEAST_HEAVY_SHARE)
-    found = reduce(DataFrame.union, (frequent_values(rows, key, share) for rows in sources.values()))
-    repeated = found.where("estimated_rows > 1").select(named(key), F.lit(True).alias("_is_heavy"))
-    with materialized(repeated.distinct()) as heavy:
-        for name, rows in sources.items():
-            flagged = rows.join(F.broadcast(heavy), key, "left")
-            is_heavy, columns = F.col("_is_heavy").isNotNull() | named(key).isNull(), list(map(named, rows.columns))
-            flagged.where(is_heavy).select(*columns).write.parquet(lake.root.path(f"_buckets/{name}/heavy"))
-            # Partitioned like the buckets, each task writes exactly one file.
-            writer = flagged.where(~is_heavy).select(*columns).repartition(buckets, named(key)).write
-            location = lake.root.path(f"_buckets/{name}/buckets")
-            writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=location)
-
-
-def _open(lake: Lakehouse, name: str, source: DataFrame, key: str, buckets: int) -> tuple[DataFrame, DataFrame]:
-    spark, folder = lake.spark, lake.root.path(f"_buckets/{name}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({source.schema.toNullable().toDDL()}) USING parquet "
-        f"CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets} BUCKETS "
-        f"LOCATION {sql_text(f'{folder}/buckets')}"
-    )
-    return spark.table(name), spark.read.schema(source.schema).parquet(f"{folder}/heavy")
+        listed = {"names": names, "carries": earlier.carries + 1 if earlier else 0}
+        self.lake.root.create_text(self._index(head), json.dumps(listed))
+        return self.find(head)
+
+    def _heavy_keys(self, sources: Sequence[DataFrame]) -> DataFrame:
+        share = max(1 / self.buckets, _LEAST_HEAVY_SHARE)
+        found = reduce(DataFrame.union, (frequent_values(rows, self.key, share) for rows in sources))
+        return found.where("estimated_rows > 1").select(named(self.key), F.lit(True).alias("_is_heavy")).distinct()
+
+    def _changed(self, table: Table, old_id: int, new_id: int) -> KeyFilter:
+        """Lets through every row that came or went between two commits. All others are the same at both."""
+        moves = moves_between(self.lake, table, old_id, new_id)
+        lost, gained = (read_moves(self.lake, table, moves, sign) for sign in (-1, 1))
+        return KeyFilter(lost.union(gained), table.key or table.columns)
+
+    def _store(
+        self, name: str, heavy: DataFrame, rows: DataFrame, placed: DataFrame | None, unplaced: DataFrame
+    ) -> None:
+        """``rows`` are all rows, of which the ``placed`` ones come from files that hold one bucket each."""
+
+        def side(own: DataFrame, is_heavy: bool) -> DataFrame:
+            flagged = own.join(F.broadcast(heavy), self.key, "left")
+            is_wanted = (F.col("_is_heavy").isNotNull() | named(self.key).isNull()) == is_heavy
+            return flagged.where(is_wanted).select(*map(named, rows.columns))
+
+        side(rows, True).write.parquet(f"{self._folder(name)}/heavy")
+        # Partitioned like the buckets, each task writes exactly one file.
+        dealt = side(unplaced, False).repartition(self.buckets, named(self.key))
+        writer = (dealt if placed is None else dealt.union(side(placed, False))).write
+        location = f"{self._folder(name)}/buckets"
+        writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(name, "parquet", path=location)
+
+    def _index(self, commit: Commit) -> str:
+        contents = ((own.schema.json(), commit.tables.get(own.name, TableVersion(own)).digest) for own in self.tables)
+        described = json.dumps([self.lake.root.uri, self.key, self.buckets, *contents])
+        return f"_buckets/copies-{hashlib.sha256(described.encode()).hexdigest()[:32]}.json"
+
+    def _folder(self, name: str) -> str:
+        return self.lake.root.path(f"_buckets/{name}")
