@@ -212,6 +212,40 @@ def test_the_reader_takes_foreign_records_and_notices_damage(spark, tmp_path):
         warc.read_warc(spark, str(tmp_path)).collect()
 
 
+def resource(body):
+    return warc.packed_record({"WARC-Type": "resource"}, body, 6)
+
+
+def test_any_damage_to_one_warc_member_costs_that_record_alone():
+    before, member, after = map(resource, (b"one", b"two", b"three"))
+    for at in range(1, len(member)):
+        for damaged in (member[:at] + bytes([member[at] ^ 0x11]) + member[at + 1 :], member[:at]):
+            stretches = salvage.stretches(io.BytesIO(before + damaged + after))
+            found = [(bool(fields), block) for stretch in stretches for fields, block in warc.parse_records(stretch)]
+            assert found[::2] == [(True, b"one"), (True, b"three")]
+            assert found[1] in [(False, damaged), (True, b"two")] and len(found) == 3
+
+
+def test_the_lenient_reader_keeps_damage_apart_and_reads_on(spark, tmp_path):
+    one, two, three = map(resource, (b"one", b"WARC/1.1\r\n\r\n", b"three"))
+    zeroed, cut_header, no_length = bytes(9) + one[9:], b"WARC/1.1\nWARC-Ty\n", b"WARC/1.0\nContent-Length: x\n\n"
+    (tmp_path / "a.warc.gz").write_bytes(zeroed + two + three)
+    (tmp_path / "b.warc").write_bytes(cut_header + gzip.decompress(two) + no_length + gzip.decompress(three) + b"junk")
+    records = warc.read_warc(spark, str(tmp_path), strict=False)
+    assert rows_of(records, F.substring_index("file", "/", -1), "number", "record_type", "intact", "payload") == [
+        ("a.warc.gz", 0, None, False, zeroed),
+        ("a.warc.gz", 1, "resource", True, b"WARC/1.1\r\n\r\n"),
+        ("a.warc.gz", 2, "resource", True, b"three"),
+        ("b.warc", 0, None, False, cut_header),
+        ("b.warc", 1, "resource", True, b"WARC/1.1\r\n\r\n"),
+        ("b.warc", 2, None, False, no_length),
+        ("b.warc", 3, "resource", True, b"three"),
+        ("b.warc", 4, None, False, b"\r\n\r\njunk"),
+    ]
+    with pytest.raises(Exception, match="zlib inflate failed"):
+        warc.read_warc(spark, str(tmp_path / "a.warc.gz")).collect()
+
+
 def test_an_empty_folder_converts_to_nothing(spark, tmp_path):
     assert arc.convert_to_warc(spark, str(tmp_path), str(tmp_path / "warc")).count() == 0
     assert warc.read_warc(spark, str(tmp_path)).count() == 0

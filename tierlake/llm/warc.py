@@ -16,8 +16,6 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from itertools import count
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -28,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierlake.errors import TierlakeError
+from tierlake.llm import salvage
 from tierlake.operators.skew import LANE, hashed_lane
 from tierlake.tasks import open_file, ship_code
 
@@ -35,8 +34,9 @@ from tierlake.tasks import open_file, ship_code
 LINE_BYTES = 1 << 20
 
 _BATCH_BYTES = 8 << 20
-_GZIP_MAGIC = b"\x1f\x8b"
+_VERSION = b"WARC/"
 _CHECKED_DIGESTS = ("sha1", "sha256", "sha512")
+_LENGTH = re.compile("[0-9]{1,18}")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _RECORDS = (
     "file string, number bigint, record_id string, record_type string, date string, target_uri string, "
@@ -44,21 +44,25 @@ _RECORDS = (
 )
 
 
-def read_warc(spark: SparkSession, location: str, payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, location: str, payloads: bool = True, strict: bool = True) -> DataFrame:
     """One row per record of the WARC files at ``location``, which may be compressed with gzip.
 
     The columns are the ``file`` and the record's ``number`` in it, ``record_id``, ``record_type``,
     ``date``, ``target_uri``, ``refers_to``, ``http_headers``, ``payload_bytes``, ``payload_digest``
     (base-32 SHA-1) and, if wanted, the ``payload``. ``intact`` is false if the block differs from its
     declared SHA-1 or SHA-2 digest, in base 16, 32 or 64. A revisit has its declared digest and no payload;
-    see ``resolve_revisits``.
-    A file that is no WARC file fails the job. An empty file or folder has no rows.
+    see ``resolve_revisits``. An empty file or folder has no rows.
+
+    Bytes that are no record, and a damaged gzip member, fail a ``strict`` job. Otherwise they become the
+    payload of a row that has no type and is not intact, and reading resumes at the next record.
     """
 
     def records(file: str) -> Iterator[tuple]:
-        with open_archive(file) as stream:
-            for number, (fields, block) in enumerate(_parse(stream, file)):
-                yield file, number, *_describe(fields, block, payloads)
+        found = (record for stretch in _stretches(file, strict) for record in parse_records(stretch))
+        for number, (fields, block) in enumerate(found):
+            if strict and not fields:
+                raise TierlakeError(f"record {number} of {file} is no WARC record")
+            yield file, number, *_describe(fields, block, payloads)
 
     rows = scan_files(archive_files(spark, location), records, _RECORDS)
     dated = rows.withColumn("date", F.rtrim("date", F.lit("Z")).try_cast("timestamp_ntz"))
@@ -111,13 +115,25 @@ def scan_files(files: DataFrame, rows_of: Callable[[str], Iterable[tuple]], sche
     return files.mapInArrow(scan, struct)
 
 
-@contextmanager
-def open_archive(file: str) -> Iterator[BinaryIO]:
-    """The content of the file with this URI, whether it is plain, one gzip stream, or one per record."""
-    with open_file(unquote(file)) as raw:
-        is_packed = raw.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
-        raw.seek(0)
-        yield io.BufferedReader(pa.CompressedInputStream(raw, "gzip") if is_packed else raw, 1 << 20)
+def parse_records(stretch: BinaryIO | bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, by lowercased name, and the block of each record. Bytes that are no record have no fields."""
+    if isinstance(stretch, bytes):
+        yield {}, stretch
+        return
+    unread = bytearray()
+    while line := stretch.readline(LINE_BYTES):
+        if line.startswith(_VERSION) or len(unread) > _BATCH_BYTES:
+            yield from _stray(unread)
+            unread.clear()
+        unread += line
+        if line.isspace() and unread.startswith(_VERSION):
+            fields = _fields(unread)
+            if _LENGTH.fullmatch(length := fields.get("content-length", "")):
+                yield fields, read_block(stretch, int(length))
+            else:
+                yield from _stray(unread)
+            unread.clear()
+    yield from _stray(unread)
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
@@ -149,23 +165,31 @@ def packed_record(fields: Mapping[str, str | None], block: bytes, level: int) ->
     return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), block), level, wbits=31)
 
 
-def _parse(stream: BinaryIO, file: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lowercased name, and the block of each record."""
-    for number in count():
-        while (line := stream.readline(LINE_BYTES)) and not line.strip():
-            pass
-        if not line:
-            return
-        fields, name, is_record = {}, "", line.startswith(b"WARC/")
-        while is_record and (text := stream.readline(LINE_BYTES).decode(errors="replace").rstrip()):
-            if text[0] in " \t":
-                fields[name] = f"{fields.get(name, '')} {text.lstrip()}".lstrip()
-            else:
-                name, _, value = text.partition(":")
-                fields[name := name.lower()] = value.strip()
-        if not fields.get("content-length", "").isdecimal():
-            raise TierlakeError(f"record {number} of {file} is no WARC record")
-        yield fields, read_block(stream, int(fields["content-length"]))
+def _stretches(file: str, strict: bool) -> Iterator[BinaryIO | bytes]:
+    """The content of the file with this URI, whether it is plain, one gzip stream, or one per record."""
+    with open_file(unquote(file)) as raw:
+        first = raw.read(len(_VERSION))
+        raw.seek(0)
+        is_packed = first.startswith(salvage.MEMBER_START) or (file.endswith(".gz") and first not in (b"", _VERSION))
+        stream = io.BufferedReader(pa.CompressedInputStream(raw, "gzip") if is_packed and strict else raw, LINE_BYTES)
+        yield from salvage.stretches(stream) if is_packed and not strict else [stream]
+
+
+def _stray(content: bytearray) -> Iterator[tuple[dict[str, str], bytes]]:
+    if content.strip():
+        yield {}, bytes(content)
+
+
+def _fields(header: bytearray) -> dict[str, str]:
+    """A line that begins with white space continues the field before it."""
+    fields, name = {}, ""
+    for line in header.decode(errors="replace").rstrip().split("\n")[1:]:
+        if line.startswith((" ", "\t")):
+            fields[name] = f"{fields.get(name, '')} {line.strip()}".lstrip()
+        else:
+            name, _, value = line.partition(":")
+            fields[name := name.lower()] = value.strip()
+    return fields
 
 
 def _fits(labelled: str, block: bytes) -> bool:
@@ -189,7 +213,7 @@ def _in_base_32(labelled: str) -> str | None:
 def _describe(fields: Mapping[str, str], block: bytes, with_payload: bool) -> tuple:
     kind = fields.get("warc-type")
     headers, payload = split_http(block) if kind in ("response", "revisit") else (b"", block)
-    intact = len(block) == int(fields["content-length"]) and _fits(fields.get("warc-block-digest", ""), block)
+    intact = len(block) == int(fields.get("content-length", -1)) and _fits(fields.get("warc-block-digest", ""), block)
     if kind == "revisit":
         size, hashed, payload = None, _in_base_32(fields.get("warc-payload-digest", "")), None
     else:
