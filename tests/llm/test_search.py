@@ -10,7 +10,16 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, lowered, odd_rows, prose
 from tests.support import assert_same, frame
-from tierlake.llm.search import TERM, Bm25, PostingList, accumulate, build_index, search
+from tierlake.llm.search import (
+    TERM,
+    Bm25,
+    PostingList,
+    accumulate,
+    build_index,
+    merge_indexes,
+    remove_documents,
+    search,
+)
 
 ITEMS = "item_id bigint, text string, score string, rank string, draw string"
 NO_RIVALS = np.empty(0, np.int64)
@@ -61,6 +70,27 @@ def test_among_equal_scores_the_smallest_ids_win_in_whichever_segment(spark):
     assert [(row.rank, row.doc_id) for row in found.orderBy("rank").collect()] == [(1, 0), (2, 1), (3, 2), (4, 3)]
 
 
+def test_an_index_that_lost_and_gained_documents_ranks_like_a_fresh_one(spark):
+    rows = [(100 + number % 190, prose(number, 20 + number % 50, 300)) for number in range(200)] + odd_rows()
+    gone = [*range(100, 290, 3), 100, 5, 9, 40, None, 999]
+    added = [(doc_id, prose(doc_id + 500, 40, 300)) for doc_id in range(100, 400, 3)]
+    index = build_index(documents(spark, rows), segment_bytes=1500)
+    index = remove_documents(index, frame(spark, [(doc_id, 0) for doc_id in gone], "doc_id int, segment int"))
+    for batch in (added[:50], [], added[50:]):
+        index = merge_indexes(index, build_index(documents(spark, batch), segment_bytes=1500))
+    items = [(number, prose(number * 67, 25, 300)) for number in range(12)]
+    now = [row for row in rows if row[0] not in gone] + added
+    assert_same(search(index, asked(spark, items), 5), brute_force(now, items, 5))
+
+
+def test_an_index_can_lose_no_document_or_all(spark):
+    docs = documents(spark, [(1, "word"), (2, "other")])
+    index = build_index(docs)
+    assert_same(remove_documents(index, docs.limit(0)), index.collect())
+    emptied = remove_documents(index, docs)
+    assert emptied.count() == 0 and merge_indexes(emptied, index).count() == index.count()
+
+
 def test_empty_tables(spark):
     assert search(build_index(documents(spark, [])), asked(spark, [(1, "word")])).count() == 0
     assert search(build_index(documents(spark, [(1, "word")])), asked(spark, [])).count() == 0

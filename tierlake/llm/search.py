@@ -2,7 +2,8 @@
 
 The index is a table of posting lists. It is divided by document into *segments* of a few megabytes
 of text, so the list of a word that is everywhere is spread over all tasks like any other, and
-building it needs no shuffle. A search reads the lists of its terms only.
+building it needs no shuffle. A search reads the lists of its terms only. Documents can be added and
+removed later, without reading any of the other texts again.
 
 Within a segment, a query takes its terms from the rarest on. Each document that holds one gets an
 *accumulator* for its partial score, until the greatest amounts that the remaining terms can add fall
@@ -36,7 +37,8 @@ from pyspark.sql import functions as F
 from tierlake.frames import local_frame
 from tierlake.llm.cluster import corpus_size, id_and_text
 from tierlake.llm.words import in_slices, offsets_of, runs_of
-from tierlake.scratch import materialize, scratch_folder
+from tierlake.operators.narrowing import KeyFilter
+from tierlake.scratch import materialize, materialized, scratch_folder
 from tierlake.tasks import ship_code
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -118,6 +120,34 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
     return materialize(id_and_text(docs).where("doc_id IS NOT NULL").mapInArrow(invert, _INDEX))
 
 
+def merge_indexes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """One index of the documents of both, which ranks as if they had been indexed together.
+
+    A plain union would not do, because each index numbers its own segments. No list is shuffled.
+    A document that is in both counts twice; to replace one, remove it from ``older`` first.
+    """
+    task, within = F.shiftright("segment", 32), F.col("segment").bitwiseAND((1 << 32) - 1)
+    (last,), (last_task,) = older.agg(F.max("segment")).first(), newer.agg(F.max(task)).first()
+    # The new numbers lie close together, so that they last for any number of merges.
+    number = (last or 0) + 1 + within * ((last_task or 0) + 1) + task
+    return older.unionByName(newer.withColumn("segment", number))
+
+
+def remove_documents(index: DataFrame, gone: DataFrame) -> DataFrame:
+    """The index without the documents whose ``doc_id`` is in ``gone``. They no longer count in any statistic.
+
+    Only the lists of the segments that hold such a document are shuffled, and those of a few others.
+    Ids that are null, unknown or repeated do no harm, and all documents that share an id go.
+    """
+    ship_code(index.sparkSession)
+    held = index.where(F.col("term") == _ALL).select("segment", F.posexplode("doc_ids").alias("place", "doc_id"))
+    leaving = held.join(gone.select(F.col("doc_id").cast("bigint")).distinct(), "doc_id", "left_semi")
+    with materialized(leaving.select("segment", "place")) as places:
+        touched = KeyFilter(materialize(places.select("segment").distinct()), ["segment"])
+        by_segment = touched.apply(index).groupBy("segment").cogroup(places.groupBy("segment"))
+        return touched.others(index).unionByName(materialize(by_segment.applyInArrow(_without, _INDEX)))
+
+
 def search(
     index: DataFrame, items: DataFrame, k: int = 20, scoring: Bm25 = Bm25(), block_bytes: int = QUERY_BLOCK_BYTES
 ) -> DataFrame:
@@ -215,6 +245,20 @@ def _as_lists(
     return pa.record_batch(columns)
 
 
+def _without(lists: pa.Table, leaving: pa.Table) -> pa.Table:
+    """The lists of one segment after the documents at some places have left, and the others have moved up."""
+    lists = lists.sort_by("term")
+    segment, terms = lists["segment"][0].as_py(), lists["term"].combine_chunks()
+    places, counts, doc_ids = (pc.list_flatten(lists[name]).to_numpy() for name in ("places", "counts", "doc_ids"))
+    stays = np.isin(np.arange(len(doc_ids)), leaving["place"].to_numpy(), invert=True)
+    is_kept = stays[places]
+    sizes = np.diff(offsets_of(is_kept)[offsets_of(lists["documents"].to_numpy())])
+    places, counts, left = offsets_of(stays)[places[is_kept]], counts[is_kept], sizes[0]
+    terms, sizes = terms.filter(sizes > 0), sizes[sizes > 0]
+    of_all = _as_lists(segment, terms[:1], sizes[:1], places[:left], counts[:left], pa.array(doc_ids[stays]))
+    return pa.Table.from_batches([of_all, _as_lists(segment, terms[1:], sizes[1:], places[left:], counts[left:], None)])
+
+
 def _search_block(index: DataFrame, items: pa.Table, k: int, scoring: Bm25) -> DataFrame:
     spark = index.sparkSession
     terms, lengths = terms_of(items["text"])
