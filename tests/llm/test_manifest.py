@@ -1,5 +1,8 @@
 """Merkle manifests against trees built level by level."""
 
+from collections import Counter
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +63,36 @@ def test_one_row_is_its_own_root_and_no_rows_have_none(spark, tmp_path):
     empty = write_manifest(documents(spark, []), str(tmp_path / "none"))
     assert empty.root is None and empty.proofs().count() == 0
     assert rows_of(empty.verify(docs), "doc_id", "verified") == [(1, False)]
+
+
+def changes(old, new):
+    old, new = Counter(covered(old)), Counter(covered(new))
+    added, removed = (Counter(row[0] for row in rows.elements()) for rows in (new - old, old - new))
+    names = {(True, False): "added", (False, True): "removed", (True, True): "changed"}
+    return [(key, added[key], removed[key], names[key in added, key in removed]) for key in added | removed]
+
+
+def test_two_manifests_tell_what_changed_between_releases(spark, tmp_path):
+    steady = [(number, f"text {number}", "abc"[number % 3]) for number in range(100, 160)]
+    copies = [(900, "again", "copies")] * 9
+    old = documents(spark, [*steady, *copies, (1, "alone", "gone"), (2, "alone", "kept"), (None, None, None)])
+    edited = [(number, "edited" if number == 120 else text, source) for number, text, source in steady[:-1]]
+    new = documents(spark, [*edited, *copies[:6], (2, "alone", "kept"), (None, "", None), (3, "first", "b")])
+    nothing, layout = documents(spark, []), Layout(block_height=1)
+    before, after = (write_manifest(docs, str(tmp_path / name), layout) for name, docs in (("old", old), ("new", new)))
+    assert_same(after.changes_since(before), changes(old, new))
+    assert after.changes_since(after).count() == 0
+    assert_same(write_manifest(nothing, str(tmp_path / "none")).changes_since(before), changes(old, nothing))
+    with pytest.raises(TierlakeError, match="different columns"):
+        after.changes_since(replace(before, layout=Layout(columns=("text",))))
+
+
+def test_a_manifest_that_was_changed_with_its_dataset_fails_against_the_published_root(spark, tmp_path):
+    docs = documents(spark, [(number, f"text {number}", "a") for number in range(7)])
+    manifest = write_manifest(docs, str(tmp_path))
+    assert manifest.unproven(manifest.root).count() == 0
+    assert manifest.unproven(sha("another root")).count() == manifest.unproven(None).count() == 7
+    # Made-up tampering: one stored leaf is exchanged, and one is moved to where no block is.
+    forged = {"leaf": F.expr(f"IF(doc_id = 2, '{sha('forged')}', leaf)"), "tree": F.expr("IF(doc_id = 4, 99, tree)")}
+    tampered = replace(manifest, leaves=manifest.leaves.withColumns(forged))
+    assert rows_of(tampered.unproven(manifest.root), "doc_id") == [(2,), (4,)]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tierlake.errors import TierlakeError
 from tierlake.files import Folder
 from tierlake.functions.columns import named
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.operators.ordering import with_position
 from tierlake.operators.skew import hashed_lane, with_group_figures
 from tierlake.scratch import materialize
@@ -108,9 +109,41 @@ class Manifest:
         present = docs.select(self.layout.leaf().alias("leaf")).distinct()
         return self.leaves.join(present, "leaf", "left_anti").select("doc_id", "leaf")
 
+    def unproven(self, trusted_root: str | None) -> DataFrame:
+        """The ``doc_id`` and ``leaf`` of the stored leaves whose proof does not lead to a root known from elsewhere.
+
+        Whoever can change a dataset may be able to change its manifest too, and ``verify`` believes that.
+        """
+        is_proven = fold(F.col("leaf"), F.col("proof")) == F.lit(trusted_root)
+        return self.proofs().where(~is_proven.eqNullSafe(True)).select("doc_id", "leaf")
+
+    def changes_since(self, older: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose rows differ between two releases of a dataset, found without reading either.
+
+        ``rows_added`` and ``rows_removed`` count copies, and the ``change`` is ``added``, ``removed`` or, with
+        both, ``changed``. Null is one id. The leaves of blocks that both manifests have are not compared.
+        """
+        if older.layout.columns != self.layout.columns:
+            raise TierlakeError("manifests that cover different columns cannot be compared")
+        sides = {1: self, -1: older}
+        content = F.coalesce(_hash(F.get("levels", 0)), "subroot").alias("content")
+        listed = (own.blocks.select("tree", "block", content, F.lit(sign).alias("sign")) for sign, own in sides.items())
+        blocks, place = DataFrame.union(*listed), ["sign", "tree", "block"]
+        unequal = blocks.groupBy("content").agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+        differing = materialize(blocks.join(unequal, "content", "left_semi").select(*place))
+        leaves = (own._in_blocks(own.leaves).withColumn("sign", F.lit(sign)) for sign, own in sides.items())
+        compared = KeyFilter(differing, place).apply(DataFrame.union(*leaves)).join(differing, place, "left_semi")
+        gains = compared.groupBy("doc_id", "leaf").agg(F.sum("sign").alias("gain")).where("gain <> 0")
+        counts = map(F.expr, ["sum(greatest(gain, 0)) AS rows_added", "sum(greatest(-gain, 0)) AS rows_removed"])
+        change = "CASE WHEN rows_removed = 0 THEN 'added' WHEN rows_added = 0 THEN 'removed' ELSE 'changed' END"
+        return gains.groupBy("doc_id").agg(*counts).withColumn("change", F.expr(change))
+
+    def _in_blocks(self, leaves: DataFrame) -> DataFrame:
+        return leaves.withColumn("block", F.expr(f"position div {self.layout.block_size}"))
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         size = self.layout.block_size
-        placed = leaves.withColumn("block", F.expr(f"position div {size}")).join(self.blocks, ["tree", "block"], "left")
+        placed = self._in_blocks(leaves).join(self.blocks, ["tree", "block"], "left")
         proof = F.concat(_siblings(F.col("position") % size, self.layout), "above").alias("proof")
         own = (name for name in leaves.columns if name not in ("tree", "position", "size"))
         return placed.select(*own, "subroot", F.lit(self.root).cast("string").alias("root"), proof)
