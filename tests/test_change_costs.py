@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, data_files, frame, rows_of, unreadable
 from tests.test_layers import LATER, assert_layers_hold, order
-from tierlake import MAIN, Table
+from tierlake import MAIN, Lakehouse, Table
 from tierlake import schemas as S
 from tierlake.plans import daily, deliveries, incremental, silver
 from tierlake.queries import RUN_TIME
@@ -107,3 +107,20 @@ def test_any_mix_of_writes_reads_and_diffs_like_a_dictionary(spark, lake, tmp_pa
     for old, new in ((2, 5), (5, 1)):
         found = diff(lake, "items", commits[old], commits[new]).select("id")
         assert_same(found, zip(differing(states[old], states[new])))
+
+
+def test_a_commit_that_changes_a_table_several_times_is_followed_by_its_changed_rows(spark, lake, tmp_path):
+    table = Table.declare("items", {"id": S.INT, "value": S.TEXT}, key=["id"])
+    lake.append(table, frame(spark, [(key, "old") for key in range(500)], table))
+    first, stored = lake.catalog.resolve(MAIN).commit_id, data_files(tmp_path)
+    with lake.transaction(MAIN, "Several changes") as transaction:
+        transaction.append(table, frame(spark, [(600, "brief"), (601, "draft")], table))
+        transaction.delete(table, F.col("id").isin(1, 2, 600))
+        transaction.upsert(table, frame(spark, [(3, "edited"), (4, "edited"), (601, "final")], table))
+        transaction.upsert(table, frame(spark, [(4, "old")], table))
+        transaction.append(table, frame(spark, [(2, "back")], table))
+    reopened, last = Lakehouse(spark, str(tmp_path / "warehouse")), lake.catalog.resolve(MAIN).commit_id
+    with unreadable(stored):
+        assert moved_rows(reopened, table, [last], since=first).count() == 2 + 3 + 6 + 2 + 1
+        found = rows_of(incremental.changes_between(reopened, table, first, last, ["value"]), "id", "action", "value")
+    assert found == [(1, "delete", "old"), (2, "update", "back"), (3, "update", "edited"), (601, "insert", "final")]
