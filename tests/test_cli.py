@@ -156,3 +156,4 @@ def test_a_growing_file_is_loaded_and_then_followed_to_gold(run, lake, tmp_path)
     assert rows_of(lake.read(S.ORDER_LINEAGE, S.GOLD), "file_name", "status", "total_revenue") == [
         ("orders.csv", '5" box', 3.0)
     ]
+    assert run("cohorts", "--months", 3) == 0 and lake.has_table(S.CUSTOMER_RETENTION, S.GOLD)

@@ -4,7 +4,7 @@ from collections import defaultdict
 from datetime import date
 
 from tests import models
-from tests.support import assert_same, data_files, frame, unreadable
+from tests.support import assert_same, data_files, frame, plan_of, unreadable
 from tests.test_layers import LATER, order
 from tierlake import schemas as S
 from tierlake.plans import daily, retention, silver
@@ -23,6 +23,18 @@ def by_sets(activity):
         seen = seen | active
 
 
+def cohorts_by_sets(activity, horizon):
+    months, seen = defaultdict(set), set()
+    for customer, placed in activity:
+        months[placed.year * 12 + placed.month - 1].add(customer)
+    for number, active in sorted(months.items()):
+        cohort, seen = active - seen, seen | active
+        for later in range(horizon + 1):
+            if cohort and number + later in months:
+                again = len(cohort & months[number + later])
+                yield number // 12, number % 12 + 1, later, len(cohort), again, again / len(cohort)
+
+
 def test_customers_in_several_buckets_over_a_year_end_and_gaps(spark, lake):
     feed = spark.range(160_000).selectExpr(
         "string(id) AS order_id",
@@ -35,8 +47,12 @@ def test_customers_in_several_buckets_over_a_year_end_and_gaps(spark, lake):
     )
     silver.store(lake, silver.ORDERS, feed, RUN_TIME)
     retention.refresh_retention(lake, RUN_TIME)
-    assert_same(lake.read(S.CUSTOMER_RETENTION, S.GOLD), by_sets(feed.select("customer_id", "order_date").collect()))
-    assert lake.read(retention.MONTHLY_CUSTOMERS, S.GOLD).select("bucket").distinct().count() == 3
+    activity, sets = feed.select("customer_id", "order_date").collect(), lake.read(retention.MONTHLY_CUSTOMERS, S.GOLD)
+    assert_same(lake.read(S.CUSTOMER_RETENTION, S.GOLD), by_sets(activity))
+    assert sets.select("bucket").distinct().count() == 3
+    for horizon in (0, 4):
+        assert_same(retention.cohorts(sets, horizon), cohorts_by_sets(activity, horizon))
+    assert "Join" not in plan_of(retention.cohorts(sets))
 
 
 def test_daily_runs_keep_it_current_and_reread_only_the_changed_months(spark, lake, tmp_path):

@@ -134,6 +134,14 @@ def drift(context: Context, args: Namespace) -> bool:
     return not starts
 
 
+@COMMANDS(argument("--months", type=int, default=retention.COHORT_MONTHS, help="how long to follow a cohort"), OUTPUT)
+def cohorts(context: Context, args: Namespace) -> None:
+    """Bring the monthly sets of customers up to date, and show how many of each month's new ones order again."""
+    retention.refresh_retention(context.lake, context.run_time)
+    found = retention.cohorts(context.lake.read(retention.MONTHLY_CUSTOMERS, S.GOLD), args.months)
+    context.show(found.orderBy("year", "month", "months_later"))
+
+
 @COMMANDS(_DAYS, OUTPUT)
 def withdraw(context: Context, args: Namespace) -> None:
     """Take order deliveries back out of all layers, and list the orders that this changes."""

@@ -1,4 +1,4 @@
-"""New, retained, returning and lost customers per month, exactly, from stored sets.
+"""New, retained, returning and lost customers per month, and their cohorts, exactly, from stored sets.
 
 Every customer gets a lasting number, and a month's customers are stored as bitmaps over those numbers.
 A bitmap covers one *bucket* of 32,768 numbers, so a month of any size is many small rows, and each
@@ -27,6 +27,8 @@ MONTHLY_CUSTOMERS = Table.declare(
     key=["year", "month", "bucket"],
 )
 
+COHORT_MONTHS = 12
+
 _MONTH_NO = "year * 12 + month"
 
 
@@ -77,6 +79,44 @@ def retention(sets: DataFrame) -> DataFrame:
     )
 
 
+def cohorts(sets: DataFrame, horizon: int = COHORT_MONTHS) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order 0 to ``horizon`` calendar ``months_later``.
+
+    A month without new customers has no cohort, and one without any order is not reported on. No order
+    is read: the members who stay away are those whom the cohort adds to all earlier customers and
+    those of the later month.
+    """
+    if horizon < 0:
+        raise ValueError("the horizon must not be negative")
+    in_bucket = Window.partitionBy("bucket").orderBy("month_no")
+
+    def until(last: int) -> Column:
+        return F.bitmap_or_agg("members").over(in_bucket.rangeBetween(Window.unboundedPreceding, last))
+
+    months = sets.selectExpr("bucket", "members", f"{_MONTH_NO} - 1 AS month_no")
+    as_cohort = "struct(month_no AS cohort, before, through, false AS is_reported)"
+    as_later = "struct(month_no - months_later AS cohort, members AS before, members AS through, true AS is_reported)"
+    operands = (
+        months.withColumns({"before": until(-1), "through": until(0)})
+        .withColumn("months_later", F.explode(F.sequence(F.lit(0), F.lit(horizon))))
+        .selectExpr("bucket", "months_later", f"inline(array({as_cohort}, {as_later}))")
+    )
+    buckets = operands.groupBy("bucket", "cohort", "months_later").agg(
+        F.expr("sum(bitmap_count(through) - bitmap_count(before)) AS size"),
+        F.expr("bitmap_count(bitmap_or_agg(through)) - bitmap_count(bitmap_or_agg(before)) AS away"),
+        F.count_if("is_reported").alias("reports"),
+    )
+    totals = buckets.groupBy("cohort", "months_later").agg(*(F.sum(c).alias(c) for c in ("size", "away", "reports")))
+    return totals.where("size > 0 AND reports > 0").selectExpr(
+        "int(cohort div 12) AS year",
+        "cohort % 12 + 1 AS month",
+        "months_later",
+        "size AS cohort_customers",
+        "size - away AS active_customers",
+        "(size - away) / size AS active_share",
+    )
+
+
 def _in_changed_month(changed: Backlog) -> Column:
     """A filter that prunes a scan to the months of the changed orders. Collects one number for each."""
     if changed.is_first:

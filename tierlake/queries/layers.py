@@ -73,6 +73,13 @@ def gold_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(S.CUSTOMER_RETENTION, S.GOLD)
 
 
+def gold_customer_cohorts(spark: SparkSession, data_dir: str, horizon: int = retention.COHORT_MONTHS) -> DataFrame:
+    """How many of each month's new customers order in each of the next months, from the stored monthly sets."""
+    lake = _with_silver_orders(spark, data_dir)
+    retention.refresh_retention(lake, RUN_TIME)
+    return retention.cohorts(lake.read(retention.MONTHLY_CUSTOMERS, S.GOLD), horizon)
+
+
 def gold_join_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers without orders, and the orders without a customer, that gold leaves out."""
     received = read_source(spark, data_dir, CUSTOMER_FEED)

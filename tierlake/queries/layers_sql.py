@@ -171,3 +171,16 @@ SELECT year, month, count(*) AS active_customers, count(*) FILTER (last_seen IS
        (SELECT count(DISTINCT customer_id) FROM active WHERE month_no <= own.month_no) AS customers_to_date
 FROM active own GROUP BY year, month, month_no
 """
+
+GOLD_CUSTOMER_COHORTS = f"""
+WITH {LAYERS},
+active AS (
+    SELECT *, min(month_no) OVER (PARTITION BY customer_id) AS cohort
+    FROM (SELECT DISTINCT customer_id, year, month, year * 12 + month AS month_no FROM orders_silver)),
+cohorts AS (SELECT year, month, cohort, count(*) AS cohort_customers FROM active WHERE month_no = cohort GROUP BY ALL)
+SELECT own.year, own.month, (later.month_no - own.cohort)::INT AS months_later, cohort_customers,
+       count(*) FILTER (later.cohort = own.cohort) AS active_customers,
+       active_customers / cohort_customers AS active_share
+FROM cohorts own JOIN active later ON later.month_no BETWEEN own.cohort AND own.cohort + 12
+GROUP BY 1, 2, 3, 4
+"""
