@@ -1,5 +1,7 @@
 """Word splitting and token encoding against their plain definitions."""
 
+from functools import cache
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -57,8 +59,11 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, name):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_do_not_depend_on_neighbouring_texts_or_on_what_is_remembered(spark, monkeypatch, name):
+@pytest.mark.parametrize("word_hash", [hash, len])
+def test_ids_do_not_depend_on_neighbouring_texts_or_on_what_is_remembered(spark, monkeypatch, name, word_hash):
     monkeypatch.setattr(tokens, "_KNOWN_WORDS", 5)
+    monkeypatch.setattr(tokens, "hash", word_hash, raising=False)
+    monkeypatch.setattr(tokens, "_encoder", cache(tokens._Encoder))
     encoding, plain = Encoding.load(spark, tokenizer_file(name), 7), plain_encoder(name, 7)
     texts = ["skipped", "two  ", "spaces\n", "end", ".", "", None, " 0 a 0 b", "x" * 200, *ODD_TEXTS]
     for _ in range(2):

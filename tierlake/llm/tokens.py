@@ -6,6 +6,7 @@ import json
 import os
 import re
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -21,10 +22,13 @@ from tierlake.files import Folder
 from tierlake.llm.words import offsets_of
 from tierlake.tasks import ship_code
 
-# A worker remembers at most this many words, or about 160 MB of them.
+# A worker remembers at most this many words, or about 50 MB of them.
 _KNOWN_WORDS = 1_000_000
 _KNOWN_WORD_CHARS = 48
 
+# The library needs about a kilobyte for each word of a call.
+_WORDS_PER_CALL = 2000
+
 # Kinds of bytes, as bits. No white space character begins with a _VISIBLE byte.
 _LETTER, _STOP, _PRINTABLE, _VISIBLE = 1, 2, 4, 8
 _KINDS = {
@@ -75,6 +79,42 @@ class Encoding:
         return np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
 
 
+class _KnownWords:
+    """The ids of the first words that a worker meets, which include the common ones.
+
+    They lie in arrays, since a dictionary would take several times the memory. A word is found by its
+    hash and then compared. The first entry is no word and has the greatest hash, so every search ends somewhere.
+    """
+
+    def __init__(self):
+        self._room = _KNOWN_WORDS
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._hashes, self._entries = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[np.ndarray], Iterator[bytes]]) -> pa.Array:
+        """The ids of distinct ``words``. The unknown ones go to ``encode``, and are remembered while there is room."""
+        spelled = words.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, spelled), np.int64, len(spelled))
+        entries = self._entries[np.searchsorted(self._hashes, hashes)]
+        is_new = pc.not_equal(self._words.take(entries), words)
+        new = np.flatnonzero(is_new)
+        encoded = pa.array(encode(spelled[new]), pa.large_binary())
+        if self._room:
+            self._remember(words.take(new), hashes[new], encoded)
+        return pc.replace_with_mask(self._ids.take(entries), is_new, encoded)
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        chosen = np.flatnonzero(pc.less_equal(pc.utf8_length(words), _KNOWN_WORD_CHARS))[: self._room]
+        chosen = chosen[np.argsort(hashes[chosen])]
+        places = np.searchsorted(self._hashes, hashes[chosen])
+        self._hashes = np.insert(self._hashes, places, hashes[chosen])
+        self._entries = np.insert(self._entries, places, len(self._words) + np.arange(len(chosen)))
+        # Arrow's own allocator would hold on to the outgrown arrays.
+        self._words = pa.concat_arrays([self._words, words.take(chosen)], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, ids.take(chosen)], pa.system_memory_pool())
+        self._room -= len(chosen)
+
+
 class _Encoder:
     """Encodes each distinct word once, with the space before it, which is several times faster.
 
@@ -89,7 +129,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._special = "|".join(re.escape(token["content"]) for token in json.loads(definition)["added_tokens"])
         self._dtype = dtype
-        self._known: dict[str, bytes] = {}
+        self._known = _KnownWords()
         self._separator = self._whole(_SEPARATOR)
         self._goes_by_word = (
             _is_byte_level(json.loads(definition))
@@ -114,22 +154,14 @@ class _Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, firsts = _cut_into_words(texts)
         distinct = words.dictionary_encode()
-        encoded = pa.array(self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        encoded = self._known.ids_of(distinct.dictionary, self._each)
         ids, offsets = _contents(encoded.take(distinct.indices))
         return np.frombuffer(ids, self._dtype), offsets[firsts] // self._dtype.itemsize
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        """The ids of each word. When the memory is full it forgets the later, rarer words."""
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        while self._known and len(self._known) + len(missing) > _KNOWN_WORDS:
-            self._known.popitem()
-        learned = self._at_once([word for word in words[missing] if word[0] == " " and word[1:].isalpha()])
-        for place, word in zip(missing, words[missing]):
-            found[place] = learned.get(word) or self._whole(word).tobytes()
-            if len(word) <= _KNOWN_WORD_CHARS:
-                self._known[word] = found[place]
-        return found
+    def _each(self, words: np.ndarray) -> Iterator[bytes]:
+        for some in np.split(words, range(_WORDS_PER_CALL, len(words), _WORDS_PER_CALL)):
+            learned = self._at_once([word for word in some if word[0] == " " and word[1:].isalpha()])
+            yield from (learned.get(word) or self._whole(word).tobytes() for word in some)
 
     def _at_once(self, words: list[str]) -> dict[str, bytes]:
         """The ids of words of letters, from one call. Nothing if the separators cannot be told from them."""
