@@ -115,6 +115,16 @@ def test_a_piece_opens_only_the_silver_files_that_hold_its_orders(spark, lake, t
     assert_same(lake.read(S.ORDER_ANALYTICS, S.GOLD).drop("created_at"), models.order_analytics(arrived + piece))
 
 
+def test_a_stream_remembers_written_off_orders_without_a_state_store(spark, lake, tmp_path):
+    inbox = Inbox(spark, tmp_path / "orders", ORDER_FEED)
+    inbox.deliver([order("gone", 0.0, 2, 1), order("moved", 1.0, 2, 1)])
+    inbox.deliver([order("gone", 5.0, 1, 1), order("moved", 2.0, 3, 2), order("new", 3.0, 1, 1)])
+    query = layers.silver_orders_job(lake, inbox.stream()).start()
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert_same(lake.read(S.ORDERS_SILVER, S.SILVER).select("order_id", "month"), [("moved", 2), ("new", 1)])
+
+
 def test_a_stream_doubles_no_order_that_another_job_stored(spark, lake, tmp_path):
     silver.store(lake, silver.ORDERS_BY_MONTH, frame(spark, [order("a", 1.0, 1, 1)], ORDER_FEED), RUN_TIME)
     inbox = Inbox(spark, tmp_path / "orders", ORDER_FEED)

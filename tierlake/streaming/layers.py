@@ -1,18 +1,18 @@
 """Keeping bronze, silver and gold current from streams of orders and customers.
 
-The newest version of each key lives in the stream's state. A written-off order stays there, which
-is why an older row that arrives later cannot bring it back. The state also knows whether a key is
-new and in which months it has been, so a piece appends its new keys and rewrites only the silver
-files that hold its others. Gold takes in the changed rows, and never rereads the rest.
+A stream logs every version that became the newest of its key, in a table that is committed with
+silver. A written-off order stays there, which is why an older row that arrives later cannot bring
+it back. The log also tells whether a key is new and in which month it lies, so a piece appends its
+new keys and rewrites only the silver files that hold its others. Gold takes in the changed rows,
+and never rereads the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,10 @@ from tierlake import schemas as S
 from tierlake.functions.columns import is_complete
 from tierlake.functions.dates import utc_now
 from tierlake.operators.dedup import newest_row
+from tierlake.operators.narrowing import KeyFilter
 from tierlake.plans import incremental, silver
-from tierlake.scratch import materialized
-from tierlake.streaming.runner import StreamJob, piece_time, query_id
+from tierlake.session import side_by_side
+from tierlake.streaming.runner import StreamJob, query_id
 from tierlake.warehouse import Lakehouse, Table
 from tierlake.warehouse.loading import load
 from tierlake.warehouse.transaction import Transaction
@@ -40,14 +41,13 @@ def bronze_job(lake: Lakehouse, table: Table, received: DataFrame) -> StreamJob:
 
 def silver_orders_job(lake: Lakehouse, orders: DataFrame, clock: Clock = utc_now) -> StreamJob:
     """Insert, update and delete silver orders as their versions arrive, in any order."""
-    return _silver_job(lake, {"orders": (silver.ORDERS_BY_MONTH, orders)}, clock)
+    return _silver_job(lake, S.ORDERS_SILVER.name, {"orders": (silver.ORDERS_BY_MONTH, orders)}, clock)
 
 
 def order_analytics_job(lake: Lakehouse, orders: DataFrame, clock: Clock = utc_now) -> StreamJob:
     """Keep the silver orders current, and after each piece the monthly figures in gold."""
     return replace(
-        silver_orders_job(lake, orders, clock),
-        name=S.ORDER_ANALYTICS.name,
+        _silver_job(lake, S.ORDER_ANALYTICS.name, {"orders": (silver.ORDERS_BY_MONTH, orders)}, clock),
         afterwards=lambda: incremental.refresh_order_analytics(lake, clock()),
         others=[(S.GOLD, S.ORDER_ANALYTICS)],
     )
@@ -63,31 +63,29 @@ def customer_analytics_job(
     """
     feeds = {"orders": (silver.ORDERS_BY_MONTH, orders), "customers": (silver.CUSTOMERS, customers)}
     return replace(
-        _silver_job(lake, feeds, clock),
-        name=S.CUSTOMER_ANALYTICS.name,
+        _silver_job(lake, S.CUSTOMER_ANALYTICS.name, feeds, clock),
         afterwards=lambda: incremental.refresh_customer_analytics(lake, clock()),
         others=[(S.SILVER, S.CUSTOMERS_SILVER), (S.GOLD, S.CUSTOMER_ANALYTICS)],
     )
 
 
-def _silver_job(lake: Lakehouse, feeds: Mapping[str, tuple[silver.Refinement, DataFrame]], clock: Clock) -> StreamJob:
-    """One aggregation for all feeds, each of which has a struct column of its name."""
+def _silver_job(
+    lake: Lakehouse, job: str, feeds: Mapping[str, tuple[silver.Refinement, DataFrame]], clock: Clock
+) -> StreamJob:
+    """One stream for all feeds, each of which has a struct column of its name."""
     tagged = (_tagged(name, *feed) for name, feed in feeds.items())
-    state = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    newest = state.groupBy("entity", "key").agg(
-        *(F.min(name).alias(name) for name in feeds),
-        (F.min("piece") == F.max("piece")).alias("is_new"),
-        F.collect_set("home").alias("homes"),
-    )
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
     def write(transaction: Transaction, piece: DataFrame) -> None:
-        with materialized(piece) if len(feeds) > 1 else nullcontext(piece) as touched:
-            for name, (refinement, _) in feeds.items():
-                versions = touched.where(F.col("entity") == name).select(f"{name}.*", "is_new", "homes")
-                _upsert(transaction, refinement, versions, query_id(lake.spark), clock())
+        stream, run_time = query_id(lake.spark), clock()
+
+        def take(name: str, refinement: silver.Refinement) -> None:
+            versions = piece.where(F.col("entity") == name).select(f"{name}.*")
+            _upsert(lake, transaction, refinement, f"{job}_seen_{name}", versions, stream, run_time)
 
-    table = feeds["orders"][0].silver
-    return StreamJob(lake, table.name, newest, S.SILVER, table, write, output_mode="update")
+        side_by_side(lake.spark, *(partial(take, name, refinement) for name, (refinement, _) in feeds.items()))
+
+    return StreamJob(lake, job, rows, S.SILVER, feeds["orders"][0].silver, write)
 
 
 def _home(table: Table) -> Column:
@@ -97,29 +95,57 @@ def _home(table: Table) -> Column:
 
 def _tagged(name: str, refinement: silver.Refinement, rows: DataFrame) -> DataFrame:
     columns = refinement.bronze.columns
-    (key,) = refinement.silver.key
-    versions = rows.where(is_complete(columns)).withColumn(name, newest_row([refinement.newest_by], columns))
-    return refinement.derive(versions).select(
-        F.lit(name).alias("entity"),
-        F.col(key).alias("key"),
-        name,
-        piece_time().alias("piece"),
-        _home(refinement.silver).alias("home"),
+    return rows.where(is_complete(columns)).select(F.lit(name).alias("entity"), F.struct(*columns).alias(name))
+
+
+def _newest(refinement: silver.Refinement, versions: DataFrame, seen: DataFrame, with_unchanged: bool) -> DataFrame:
+    """The newest version of the keys in ``versions``, with the ``home`` of the newest one ``seen`` before, if any."""
+    columns = refinement.bronze.columns
+    version = newest_row([refinement.newest_by], columns)
+    earlier = refinement.derive(seen.withColumn("version", version)).select(
+        *refinement.silver.key, F.struct("version", _home(refinement.silver).alias("home")).alias("seen")
+    )
+    rivals = versions.select(*refinement.silver.key, version.alias("offered"))
+    contests = rivals.unionByName(earlier, allowMissingColumns=True).groupBy(*refinement.silver.key).agg(
+        F.min("offered").alias("offered"), F.min("seen").alias("seen")
+    )
+    offered, before = F.col("offered"), F.col("seen.version")
+    wanted = contests.where(offered.isNotNull() if with_unchanged else before.isNull() | (offered < before))
+    return wanted.select(F.least(offered, before).alias("newest"), "seen.home").select(
+        *(f"newest.{name}" for name in columns), "home"
     )
 
 
 def _upsert(
-    transaction: Transaction, refinement: silver.Refinement, newest: DataFrame, stream: str, run_time: datetime
+    lake: Lakehouse,
+    transaction: Transaction,
+    refinement: silver.Refinement,
+    log_name: str,
+    versions: DataFrame,
+    stream: str,
+    run_time: datetime,
 ) -> None:
     def homes(known: DataFrame) -> Column:
-        return F.array_contains(known.select(F.explode("homes")).agg(F.collect_set("col")).scalar(), _home(table))
+        return F.array_contains(known.agg(F.collect_set("home")).scalar(), _home(table))
 
     table, mark = refinement.silver, f"files_of_stream:{stream}"
     version, deleted = transaction.version(table), ~refinement.belongs()
-    cleaned = refinement.clean(newest, run_time, "is_new", "homes")
-    # The state knows where keys are stored only as long as no other job has written the table.
-    if not version.parts or version.marks.get(mark) == version.digest:
-        transaction.upsert(table, cleaned, deleted, F.col("is_new"), homes, stamps=["processed_at"])
+    # The log knows what silver holds only as long as no other job has written the table.
+    is_in_step = version.marks.get(mark) == version.digest
+
+    log = Table.holding(log_name, versions.schema.toNullable().add("home", S.TEXT))
+    if transaction.version(log).marks.get("stream") != stream:
+        transaction.truncate(log)
+        transaction.mark(log, "stream", stream)
+    logged, seen = transaction.version(log), transaction.read(log)
+    if logged.parts:
+        seen = KeyFilter(versions, table.key).apply(seen)
+    transaction.append(log, _newest(refinement, versions, seen, with_unchanged=not is_in_step))
+    newest = lake.store.read_parts(log, transaction.version(log).parts_not_in(logged))
+
+    cleaned = refinement.clean(newest, run_time, "home")
+    if is_in_step or not version.parts:
+        transaction.upsert(table, cleaned, deleted, F.col("home").isNull(), homes, stamps=["processed_at"])
         transaction.mark(table, mark, transaction.version(table).digest)
     else:
         transaction.upsert(table, cleaned, deleted, stamps=["processed_at"])
