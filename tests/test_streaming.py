@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -145,6 +146,16 @@ def test_gold_catches_up_after_a_crash_between_the_layers(spark, lake, tmp_path,
     assert_same(lake.read(S.ORDER_ANALYTICS, S.GOLD).drop("created_at"), models.order_analytics(ORDERS))
 
 
+def test_new_orders_are_written_to_silver_once_on_their_way_to_gold(spark, lake, tmp_path):
+    inboxes = Inbox(spark, tmp_path / "orders", ORDER_FEED), Inbox(spark, tmp_path / "customers", CUSTOMER_FEED)
+    inboxes[0].deliver([order("first", 1.0, 1, 1)])
+    inboxes[0].deliver([order("second", 2.0, 1, 1)])
+    inboxes[1].deliver([("C1", "Made Up", "a@b.test", RUN_TIME, True, date(2024, 1, 1))])
+    layers.customer_analytics_job(lake, *(inbox.stream() for inbox in inboxes)).catch_up()
+    assert rows_of(lake.read(S.CUSTOMER_ANALYTICS, S.GOLD), "total_orders", "total_spent") == [(2, 3.0)]
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) if "/orders_silver/" in file) == 2
+
+
 def test_orders_count_once_their_customer_arrives(spark, lake, tmp_path):
     inboxes = Inbox(spark, tmp_path / "orders", ORDER_FEED), Inbox(spark, tmp_path / "customers", CUSTOMER_FEED)
     arrived = [], []

@@ -13,6 +13,7 @@ from tierlake.errors import RefusedChangeError, UnknownTableError
 from tierlake.functions.columns import all_of, named, quoted
 from tierlake.operators.narrowing import KeyFilter
 from tierlake.scratch import materialized
+from tierlake.session import side_by_side
 from tierlake.warehouse.catalog import Commit, Rewrite, Step, TableVersion
 from tierlake.warehouse.parts import CHANGE, DELETED, FILE, INSERTED, REPLACED, UPDATED, WHOLE, PartStore, partition_of
 from tierlake.warehouse.tables import Table
@@ -142,6 +143,17 @@ class Transaction:
 
         return self._rewrite(table, changed.select("row.*", CHANGE, FILE), untouched)
 
+    def append_beside(self, table: Table | str, rows: DataFrame, change: Callable[[], int]) -> int:
+        """Append ``rows`` while ``change`` works on those stored before, and return the sum of both counts.
+
+        Inserts are written once this way. As changes, they are noted first and then copied into the table.
+        """
+        layout = self.version(table).table
+        added = _rebalanced(layout, rows.select(as_row(layout, rows).alias("row")).select("row.*"))
+        written, count = side_by_side(rows.sparkSession, lambda: self._store.write(layout, added, False), change)
+        self.attach(layout.name, written.folders)
+        return written.rows + count
+
     def upsert(
         self,
         table: Table | str,
@@ -156,7 +168,8 @@ class Transaction:
         Returns the number of keys that this changed. A row that differs from the stored one only
         in its ``stamps`` changes nothing. A caller can shorten the search for the stored rows:
         ``is_new`` marks those whose key is not stored, and ``stored_in`` turns the others into a
-        filter on the partitions that can have them.
+        filter on the partitions that can have them. New rows are simply appended, so ``rows`` are
+        then read twice and must be the same both times.
         """
         version = self.version(table)
         layout, key = version.table, list(version.table.key)
@@ -168,13 +181,18 @@ class Transaction:
         if not version.parts:
             first = flagged.where("NOT _deleted").select(as_row(layout, rows).alias("row")).select("row.*")
             return self.append(layout.name, first if layout.partition_by else first.hint("rebalance"))
-        with materialized(flagged) as offered:
-            known = offered.where("NOT _is_new")
-            stored = self.rows_near(table, KeyFilter(known, key), stored_in and stored_in(known))
-            old = stored.select(*map(named, key), as_row(layout, stored).alias("old"), FILE)
-            new = offered.select(*map(named, key), F.when(~F.col("_deleted"), as_row(layout, offered)).alias("new"))
-            same = " AND ".join(f"old.{quoted(c)} <=> new.{quoted(c)}" for c in layout.columns if c not in stamps)
-            return self.apply_changes(table, new.join(old, key, "left").where(f"NOT ({same})"))
+
+        def exchange() -> int:
+            with materialized(flagged.where("NOT _is_new")) as known:
+                stored = self.rows_near(table, KeyFilter(known, key), stored_in and stored_in(known))
+                old = stored.select(*map(named, key), as_row(layout, stored).alias("old"), FILE)
+                new = known.select(*map(named, key), F.when(~F.col("_deleted"), as_row(layout, known)).alias("new"))
+                same = " AND ".join(f"old.{quoted(c)} <=> new.{quoted(c)}" for c in layout.columns if c not in stamps)
+                return self.apply_changes(table, new.join(old, key, "left").where(f"NOT ({same})"))
+
+        if is_new is None:
+            return exchange()
+        return self.append_beside(table, flagged.where("_is_new AND NOT _deleted"), exchange)
 
     def rearrange(self, table: Table | str, parts: Collection[str], rows: DataFrame) -> None:
         """Store the rows of ``parts`` anew, in the tasks and order that they have in ``rows``.
@@ -243,6 +261,10 @@ class Transaction:
         self.tables[version.table.name] = replace(version, **fields)
 
 
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", *table.partition_by)
+
+
 def as_row(table: Table, rows: DataFrame) -> Column:
     """A struct of all the table's columns, in which the tracking columns that ``rows`` lack are null."""
     absent = {name: table.schema[name].dataType.simpleString() for name in set(table.tracking) - set(rows.columns)}
