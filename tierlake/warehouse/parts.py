@@ -181,7 +181,8 @@ class PartStore:
         ``batch`` gives folder-safe names that keep the rows of several loads apart. This is one
         write, partitioned into ``kept-<batch>`` and ``rejected-<batch>``, so every row lands in
         exactly one place even if the input is not repeatable. Each file has the columns of both
-        tables, and those of the other table are null.
+        tables, and those of the other table are null. The rows of a batch are brought together
+        first, or else every task would write a file for every batch.
         """
         table.check(rows.schema, allow_extra=True)
         if table.partition_by or rejects.partition_by:
@@ -197,7 +198,9 @@ class PartStore:
         folder = self._new_write(table)
         folders = {"kept": {}, "rejected": {}}
         counts = [f"count_if(startswith({_GROUP}, '{side}'))" for side in folders]
-        kept_rows, rejected_rows = self._save(table, judged.selectExpr(*_aliased(values)), folder, [_GROUP], counts)
+        stored = judged.selectExpr(*_aliased(values))
+        gathered = stored if batch is None else stored.hint("rebalance", _GROUP)
+        kept_rows, rejected_rows = self._save(table, gathered, folder, [_GROUP], counts)
         for part in self._root.glob(f"{folder}/{_GROUP}=*"):
             side, name = part.rpartition("=")[2].split("-", 1)
             folders[side][name] = part
