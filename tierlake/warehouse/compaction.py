@@ -47,7 +47,8 @@ def compact(
         if not parts:
             return False
         bins = _pack(lake.store.list_files(layout, parts), layout.partition_by, target_bytes)
-        binned = lake.store.read_parts(layout, parts, with_file=True).join(bins, FILE).drop(FILE)
+        # One row per file, which the driver lists anyway. A shuffled join would move every row twice.
+        binned = lake.store.read_parts(layout, parts, with_file=True).join(F.broadcast(bins), FILE).drop(FILE)
         transaction.rearrange(name, parts, binned.repartitionById(bin_count, "_bin").drop("_bin"))
         return True
 

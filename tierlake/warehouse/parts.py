@@ -43,6 +43,9 @@ WHOLE = "all"
 # How long a finished write waits for its counts, before it takes them from the written files.
 COUNT_WAIT_SECONDS = 30
 
+# A rewrite merges files that are smaller than this on average. Larger ones are not worth a shuffle.
+SMALL_FILE_BYTES = 512 * 1024
+
 _GROUP = "_group"
 _FILE_PATH = f"_metadata.file_path AS {FILE}"
 _WITHOUT = "\t"
@@ -124,6 +127,11 @@ class PartStore:
                 others.append(_WITHOUT.join([folder, *sorted([*retired_files(part), *own])]))
         return chosen, others
 
+    def has_small_files(self, parts: Sequence[str]) -> bool:
+        """Whether the files of ``parts`` are below ``SMALL_FILE_BYTES`` on average. Opens none."""
+        files, size = self._root.usage(map(folder_of, parts))
+        return size < files * SMALL_FILE_BYTES
+
     def list_files(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """One row per data file: its partition values, ``FILE`` and ``file_size``. Opens none."""
         if not parts:

@@ -136,12 +136,13 @@ class Transaction:
             f"struct(new AS row, IF(old IS NULL, '{INSERTED}', '{UPDATED}') AS {CHANGE}, string(NULL) AS {FILE})"
         )
         changed = pairs.where("NOT old <=> new").selectExpr(f"inline(array({sides}))").where("row IS NOT NULL")
-        identity = F.struct(*map(named, layout.key if by_key and layout.key else layout.columns))
+        found_by = layout.key if by_key and layout.key else layout.columns
+        identity = F.struct(*map(named, found_by))
 
         def untouched(rows: DataFrame, gone: DataFrame) -> DataFrame:
             return rows.join(gone.select(identity.alias("_gone")), identity == F.col("_gone"), "left_anti")
 
-        return self._rewrite(table, changed.select("row.*", CHANGE, FILE), untouched)
+        return self._rewrite(table, changed.select("row.*", CHANGE, FILE), untouched, found_by)
 
     def append_beside(self, table: Table | str, rows: DataFrame, change: Callable[[], int]) -> int:
         """Append ``rows`` while ``change`` works on those stored before, and return the sum of both counts.
@@ -234,19 +235,35 @@ class Transaction:
             self.detach(table, parts)
 
     def _rewrite(
-        self, table: Table | str, changed: DataFrame, untouched: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        table: Table | str,
+        changed: DataFrame,
+        untouched: Callable[[DataFrame, DataFrame], DataFrame],
+        found_by: Sequence[str] = (),
     ) -> int:
-        """Note the ``changed`` rows. Of the files with old ones, keep what is ``untouched``, and add the new ones."""
+        """Note the ``changed`` rows. Of the files with old ones, keep what is ``untouched``, and add the new ones.
+
+        ``found_by`` are the columns on which ``untouched`` joins, if it does. Of large files, only the rows
+        that may match are shuffled; the others are written by the task that reads them.
+        """
         before = self.version(table)
         layout = before.table
         changes = self._store.write_changes(layout, changed)
         if changes.count:
             noted, is_old = self._store.read_changes(layout, [changes.folder]), F.col(CHANGE).isin(DELETED, REPLACED)
             affected, others = self._store.split_off(before.parts, changes.files)
-            rows = noted.where(~is_old).drop(CHANGE, FILE)
-            if affected:
-                rows = rows.union(untouched(self._store.read_parts(layout, affected), noted.where(is_old)))
-            written = self._store.write(layout, rows if layout.partition_by else rows.hint("rebalance"))
+            new, gone = noted.where(~is_old).drop(CHANGE, FILE), noted.where(is_old)
+            stored = self._store.read_parts(layout, affected)
+            if not affected:
+                rows = _rebalanced(layout, new)
+            elif self._store.has_small_files(affected):
+                rows = _rebalanced(layout, new.union(untouched(stored, gone)))
+            elif found_by:
+                near = KeyFilter(gone, found_by)
+                rows = near.others(stored).union(_rebalanced(layout, new.union(untouched(near.apply(stored), gone))))
+            else:
+                rows = untouched(stored, gone).union(_rebalanced(layout, new))
+            written = self._store.write(layout, rows, rebalance=False)
             self._advance(before, replace(before, parts=(*others, *written.folders)), Step(changes.folder, False))
         return changes.count
 
