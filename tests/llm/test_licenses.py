@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import prose
-from tests.support import assert_same, frame
+from tests.support import assert_same, frame, plan_of
+from tierlake.llm import licenses
 from tierlake.llm.license_templates import NOTICES, PROPRIETARY, TEMPLATES
 from tierlake.llm.licenses import UNKNOWN, scan_licenses
 
@@ -105,3 +106,11 @@ def test_the_bounds_lose_no_match_of_a_plain_cosine(spark, threshold):
 
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(files(spark, [])).count() == 0
+
+
+def test_near_copies_of_a_notice_are_compared_without_a_row_per_term(spark):
+    rows = [(f"{number}", f"{NOTICES['MIT']} Holder {number}") for number in range(100, 140)]
+    passages = frame(spark, rows, "digest string, passage string")
+    matches = licenses._best_matches(passages, licenses._index(spark, TEMPLATES), len(TEMPLATES), licenses.THRESHOLD)
+    assert_same(matches.select("digest", "match.license"), [(digest, "MIT") for digest, _ in rows])
+    assert not re.search("Join|Generate", plan_of(matches))

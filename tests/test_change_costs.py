@@ -124,3 +124,14 @@ def test_a_commit_that_changes_a_table_several_times_is_followed_by_its_changed_
         assert moved_rows(reopened, table, [last], since=first).count() == 2 + 3 + 6 + 2 + 1
         found = rows_of(incremental.changes_between(reopened, table, first, last, ["value"]), "id", "action", "value")
     assert found == [(1, "delete", "old"), (2, "update", "back"), (3, "update", "edited"), (601, "insert", "final")]
+
+
+def test_many_new_orders_are_appended_once_beside_the_changed_ones(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "BULK_KEYS", 10, raising=False)
+    received = [order("edited", 1.0, 1, 1), order("gone", 1.0, 1, 1), order("back", 0.0, 1, 1)]
+    daily.run_daily(lake, frame(spark, received, ORDER_FEED), None, RUN_TIME)
+    received += [order("edited", 2.0, 2, 2), order("gone", 0.0, 2, 2), order("back", 3.0, 2, 2)]
+    received += [order(f"new {number}", float(number), 2, 2) for number in range(20)]
+    daily.run_daily(lake, frame(spark, received, ORDER_FEED), None, LATER)
+    assert_layers_hold(lake, received)
+    assert rows_in(file for file in data_files(tmp_path) if "/orders_silver/" in file and "=changes" in file) == 3

@@ -3,14 +3,15 @@
 Lines, paragraphs and whole licence files are compared with templates by the cosine of sparse TF-IDF
 vectors over words and word pairs. Two bounds spare most passages that, and lose no match: a passage
 must have one of the *cues* without which no template can reach the threshold, and enough of its own
-weight must lie on terms that a template has. Each distinct passage that is left is compared once, by
-a join with the templates' terms. Directories then find their nearest licensed ancestor by a join on
-path prefixes. Only built-in Spark functions are used.
+weight must lie on terms that a template has. Each distinct passage that is left is compared once, within
+its own row, through an inverted index of the templates. Directories then find their nearest licensed
+ancestor by a join on path prefixes.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tierlake.frames import local_frame
 from tierlake.functions.columns import named
-from tierlake.llm.cluster import broadcast_if_small
 from tierlake.llm.license_templates import PROPRIETARY, TEMPLATES
 from tierlake.llm.words import let
 from tierlake.scratch import materialize
@@ -75,7 +75,8 @@ def scan_licenses(
     )
     passages = scanned.select("file", F.explode("passages").alias("passage")).withColumn("digest", F.md5("passage"))
     matches = materialize(_best_matches(passages.dropDuplicates(["digest"]), index, len(templates), threshold))
-    own = passages.select("file", "digest").join(matches, "digest").groupBy("file").agg(F.max("match").alias("own"))
+    own = passages.select("file", "digest").join(matches.dropna(), "digest")
+    own = own.groupBy("file").agg(F.max("match").alias("own"))
     unknown = F.when(F.col("is_license_file"), _match(F.lit(UNKNOWN), F.lit(0.0)))
     judged = materialize(
         scanned.drop("passages").join(own, "file", "left").withColumn("own", F.coalesce("own", unknown))
@@ -172,18 +173,27 @@ def _unit_vectors(terms: DataFrame, key: str, n_templates: int) -> DataFrame:
 
 
 def _best_matches(passages: DataFrame, index: DataFrame, n_templates: int, threshold: float) -> DataFrame:
-    """The best ``match`` of each passage's ``digest``, if it has one."""
-    n_terms = index.count()
-    holders = broadcast_if_small(index.select("term", "holders").distinct(), n_terms)
-    vectors = _unit_vectors(_term_weights(passages, "digest").join(holders, "term", "left"), "digest", n_templates)
-    reach = F.sum(F.pow("weight", 2)).over(Window.partitionBy("digest"))
-    known = vectors.where("holders IS NOT NULL").withColumn("reach", reach)
-    products = known.where(F.col("reach") >= threshold**2 - _SLACK).join(broadcast_if_small(index, n_terms), "term")
-    cosines = products.groupBy("digest", "template").agg(
-        F.round(F.sum(F.col("weight") * F.col("expected")), 9).alias("score")
-    )
-    close = cosines.where(F.col("score") >= threshold)
-    return close.groupBy("digest").agg(F.max(_match(F.col("template.license"), F.col("score"))).alias("match"))
+    """The best ``match`` of each passage's ``digest``, or null. A passage stays one row, whatever terms it has."""
+    entries = index.select("term", _idf(n_templates, F.col("holders")), "template", "expected").collect()
+    idf, postings = {}, defaultdict(list)
+    for term, rarity, template, expected in entries:
+        idf[term] = rarity
+        postings[term].append((tuple(template), expected))
+
+    def cosines(terms: list[str] | None, unknown_idf: float) -> list[tuple[str, float]]:
+        weights = {term: (1 + math.log(n)) * idf.get(term, unknown_idf) for term, n in Counter(terms).items()}
+        length, sums = math.hypot(*weights.values()), defaultdict(float)
+        for term, weight in weights.items():
+            for template, expected in postings.get(term, ()):
+                sums[template] += weight / length * expected
+        return [(name, score) for (_, name), score in sums.items() if score >= threshold - _SLACK]
+
+    compare = F.udf(cosines, "array<struct<license: string, score: double>>", useArrow=False)
+    # Spark cannot hand nested lambdas to a Python function, so the terms are written first.
+    spelled = materialize(passages.select("digest", _terms(F.col("passage")).alias("terms")))
+    compared = spelled.select("digest", compare("terms", _idf(n_templates, 0)).alias("near"))
+    rounded = F.transform("near", lambda one: _match(one["license"], F.round(one["score"], 9)))
+    return compared.select("digest", F.array_max(F.filter(rounded, lambda m: m["score"] >= threshold)).alias("match"))
 
 
 def _match(name: Column, score: Column) -> Column:

@@ -40,6 +40,9 @@ log = logging.getLogger(__name__)
 
 Marks = Mapping[str, str] | None
 
+# So many new keys get files of their own. Fewer go into those that are rewritten anyway.
+BULK_KEYS = 100_000
+
 
 def dropped_table(refinement: silver.Refinement) -> Table:
     """The newest version, as received, of each key that silver leaves out."""
@@ -215,11 +218,21 @@ def _decide(
         cleaned, belongs = _cleaned(refinement, decided, run_time), refinement.belongs().eqNullSafe(True)
         reads_same = " AND ".join(f"kept.old.{c} <=> {c}" for c in table.required if c != "processed_at")
         stamped = cleaned.withColumn("processed_at", F.expr(f"IF({reads_same}, kept.old.processed_at, processed_at)"))
-        new_rows = stamped.select("kept.*", F.when(belongs, as_row(table, stamped)).alias("new"))
         new_dropped = cleaned.select("dropped.*", F.when(~belongs, F.col("winner")).alias("new"))
+
+        def exchange(rows: DataFrame) -> int:
+            pairs = rows.select("kept.*", F.when(belongs, as_row(table, rows)).alias("new"))
+            return transaction.apply_changes(table, pairs)
+
+        def store() -> int:
+            if decided.where("kept IS NULL").count() < BULK_KEYS:
+                return exchange(stamped)
+            inserts = cleaned.where("kept IS NULL").where(belongs)
+            return transaction.append_beside(table, inserts, lambda: exchange(stamped.where("kept IS NOT NULL")))
+
         count, *_ = side_by_side(
             received.sparkSession,
-            lambda: transaction.apply_changes(table, new_rows),
+            store,
             lambda: transaction.apply_changes(beside, new_dropped),
             lambda: quarantine_new(transaction, refinement, cleaned),
         )

@@ -101,7 +101,8 @@ def row_changes(
     lake: Lakehouse, table: Table, commit_ids: Sequence[int], key: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Per ``step`` and unique ``key``: the ``change``, which is ``insert``, ``delete`` or ``update`` of ``values``."""
-    compared = before_and_after(moved_rows(lake, table, commit_ids), key, values)
+    # A key moves a few times per step at most. Dealt by key alone, it needs no second shuffle to sum up its steps.
+    compared = before_and_after(moved_rows(lake, table, commit_ids).repartition(*map(named, key)), key, values)
     changes = compared.select(*map(named, key), "step", change_type(F.col("old"), F.col("new")).alias("change"))
     return changes.where("change IS NOT NULL")
 
