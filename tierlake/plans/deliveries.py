@@ -145,9 +145,12 @@ def _known_deliveries(transaction: Transaction, table: Table) -> DataFrame:
 
 def _offered(feed: DataFrame, table: Table) -> DataFrame:
     """Each file and day of ``feed``, with a digest of its rows. That is also the stamp of rows without a file."""
-    total = f"sum(CAST({row_hash(table.columns)} AS DECIMAL(20, 0)))"
+    # The hashes are summed in three slices of their bits, so that only the totals need slow decimals.
+    slices = {0: "_hash & 4194303", 22: "shiftright(_hash, 22) & 4194303", 44: "shiftright(_hash, 44)"}
+    total = " + ".join(f"CAST(sum({bits}) AS DECIMAL(20, 0)) * {1 << shift}BD" for shift, bits in slices.items())
     content = F.expr(f"concat_ws(':', count(*), {total}) AS {_CONTENT}")
-    offered = feed.groupBy(*(name for name in _ENTRY if name in feed.columns)).agg(content)
+    hashed = feed.withColumn("_hash", F.expr(row_hash(table.columns)))
+    offered = hashed.groupBy(*(name for name in _ENTRY if name in feed.columns)).agg(content)
     return offered if FILE_STAMP in feed.columns else offered.withColumn(FILE_STAMP, F.col(_CONTENT))
 
 

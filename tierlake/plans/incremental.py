@@ -74,7 +74,7 @@ def refresh_silver(lake: Lakehouse, refinement: silver.Refinement, run_time: dat
         else:
             lost, gained = new.rows()
             touched = KeyFilter(gained if new.only_gained else lost.union(gained), table.key)
-            stored = [transaction.rows_near(table, touched), touched.apply(transaction.read(dropped, with_file=True))]
+            stored = [_near(transaction, table, touched), touched.apply(transaction.read(dropped, with_file=True))]
             received = gained if new.only_gained else touched.apply(source.read())
             _decide(transaction, refinement, received, *stored, new.only_gained, run_time)
         mark_sources(transaction, table, [source], marks)
@@ -166,6 +166,13 @@ def _cleaned(refinement: silver.Refinement, decided: DataFrame, run_time: dateti
     return refinement.clean(decided.select("*", "winner.*").withColumns(copies), run_time, *decided.columns)
 
 
+def _near(transaction: Transaction, table: Table, touched: KeyFilter) -> DataFrame:
+    """The stored rows that ``touched`` lets through. A bulk of keys rules out no file, so none is sought first."""
+    if touched.keys.count() < BULK_KEYS:
+        return transaction.rows_near(table, touched)
+    return touched.apply(transaction.read(table, with_file=True))
+
+
 def _fill(transaction: Transaction, refinement: silver.Refinement, received: DataFrame, run_time: datetime) -> None:
     """Write silver and its dropped keys for the first time."""
     with materialized(refinement.newest(received)) as newest:

@@ -11,13 +11,12 @@ from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.errors import RefusedChangeError
 from tierlake.frames import local_frame
-from tierlake.functions.columns import named
-from tierlake.operators.diff import change_type
+from tierlake.functions.columns import first_label, named
 from tierlake.warehouse import parts as P
 from tierlake.warehouse.catalog import TableVersion
 from tierlake.warehouse.lakehouse import Lakehouse
@@ -82,10 +81,12 @@ def moved_rows(lake: Lakehouse, table: Table, commit_ids: Sequence[int], since:
     scans += [lake.store.read_changes(table, sorted(noted))] if noted else []
     labelled = {(P.part_label(part), tuple(P.retired_files(part)), step, *move) for step, part, *move in moves}
     steps = local_frame(lake.spark, labelled, "_part string, _retired array<string>, step int, _sign int, turn int")
-    rows = reduce(DataFrame.unionByName, scans).join(steps, P.part_label_of_file() == F.col("_part"))
-    counting = rows.where(f"size(_retired) = 0 OR NOT array_contains(_retired, substring_index({P.FILE}, '/', -1))")
+    # Taking a location apart costs more than reading a row, so it is done once per file.
+    files = lake.store.files_in(sorted(folders | noted)).join(steps, P.part_label_of_file() == F.col("_part"))
+    counting = files.where(f"NOT array_contains(_retired, substring_index({P.FILE}, '/', -1))")
+    rows = reduce(DataFrame.unionByName, scans).join(F.broadcast(counting), P.FILE)
     sign = F.expr(f"IF(_sign = 0, {_NOTED_SIGN}, _sign) AS sign")
-    return counting.select(*map(named, table.columns), "step", "turn", sign)
+    return rows.select(*map(named, table.columns), "step", "turn", sign)
 
 
 def before_and_after(moved: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -102,9 +103,17 @@ def row_changes(
 ) -> DataFrame:
     """Per ``step`` and unique ``key``: the ``change``, which is ``insert``, ``delete`` or ``update`` of ``values``."""
     # A key moves a few times per step at most. Dealt by key alone, it needs no second shuffle to sum up its steps.
-    compared = before_and_after(moved_rows(lake, table, commit_ids).repartition(*map(named, key)), key, values)
-    changes = compared.select(*map(named, key), "step", change_type(F.col("old"), F.col("new")).alias("change"))
-    return changes.where("change IS NOT NULL")
+    moved = moved_rows(lake, table, commit_ids).repartition(*map(named, key))
+    # Values are grouped by and only numbers are aggregated, which Spark does without sorting the rows.
+    place = F.expr("2 * turn + int(sign > 0)")
+    versions = moved.groupBy(*map(named, key), "step", *map(named, values)).agg(
+        F.min(place).alias("_first"), F.max(place).alias("_last")
+    )
+    was_there, is_there = F.min("_first") % 2 == 0, F.max("_last") % 2 != 0
+    ends_as_it_began = F.expr("max(_last - _first) = max(_last) - min(_first)")
+    change = F.when(was_there & is_there, F.when(~ends_as_it_began, "update"))
+    change = change.when(is_there, "insert").when(was_there, "delete")
+    return versions.groupBy(*map(named, key), "step").agg(change.alias("change")).where("change IS NOT NULL")
 
 
 def blame(
@@ -124,16 +133,20 @@ def blame(
     values = [name for name in layout.columns if name not in (*key, *ignore, *layout.tracking)]
     changes = row_changes(lake, layout, [commit.commit_id for commit in commits], key, values)
     written = F.when(F.col("change") != "delete", F.col("step"))
+
+    def is_last(kind: str) -> Column:
+        return F.max(F.when(F.col("change") == kind, F.col("step"))) == F.max("step")
+
     keys = changes.groupBy(*map(named, key)).agg(
         F.count(written).alias("change_count"),
         F.min(written).alias("first_step"),
         F.max("step").alias("step"),
-        F.max_by("change", "step").alias("last_change"),
+        first_label({kind: is_last(kind) for kind in ("insert", "update")}).alias("last_change"),
     )
     listed = [(step, commit.commit_id, commit.committed_at, commit.author) for step, commit in enumerate(commits)]
     lasts = local_frame(
         lake.spark, listed, "step int, last_commit_id bigint, committed_at timestamp_ntz, author string"
     )
     firsts = local_frame(lake.spark, (commit[:2] for commit in listed), "first_step int, first_commit_id bigint")
-    present = keys.where("last_change <> 'delete'")
+    present = keys.where("last_change IS NOT NULL")
     return present.join(firsts, "first_step").join(lasts, "step").drop("step", "first_step")
