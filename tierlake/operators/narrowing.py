@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +37,52 @@ class KeyFilter:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        key = ", ".join(f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in self.on)
-        slot = f"pmod(xxhash64({key}), {self.slots})"
-        word, bit = f"shiftright({slot}, 6)", f"CAST({slot} & 63 AS INT)"
-        bitmap = self.keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
-        return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), how)
+        key_hash = _key_hash(rows, self.on)
+        return _probe(rows, key_hash, _bitmap(self.keys, key_hash, self.slots), self.slots, how)
+
+
+@dataclass(frozen=True)
+class RepeatFilter:
+    """Sets apart the rows that are alone with their key, so that only the others need to be brought together.
+
+    Only a hash per key is shuffled to tell them apart. As with ``KeyFilter``, a few lone keys pass
+    for repeated ones, and then in every table alike. A repeated key never passes for a lone one.
+    """
+
+    bitmap: DataFrame
+    on: Sequence[str]
+    slots: int = SLOTS
+
+    @classmethod
+    def across(cls, tables: Sequence[DataFrame], on: Sequence[str], slots: int = SLOTS) -> RepeatFilter:
+        """For the keys that have two or more rows in all ``tables`` together. Their types must agree."""
+        hashes = reduce(DataFrame.union, (rows.selectExpr(f"{_key_hash(rows, on)} AS _hash") for rows in tables))
+        return cls(_bitmap(hashes.groupBy("_hash").count().where("count > 1"), "_hash", slots), on, slots)
+
+    def repeated(self, rows: DataFrame) -> DataFrame:
+        return _probe(rows, _key_hash(rows, self.on), self.bitmap, self.slots, "left_semi")
+
+    def lone(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``repeated`` holds back."""
+        return _probe(rows, _key_hash(rows, self.on), self.bitmap, self.slots, "left_anti")
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
+    key = ", ".join(f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on)
+    return f"xxhash64({key})"
+
+
+def _place(key_hash: str, slots: int) -> tuple[str, str]:
+    """SQL for the word of a bitmap that stands for a key, and for the bit in it."""
+    slot = f"pmod({key_hash}, {slots})"
+    return f"shiftright({slot}, 6)", f"CAST({slot} & 63 AS INT)"
+
+
+def _bitmap(keys: DataFrame, key_hash: str, slots: int) -> DataFrame:
+    word, bit = _place(key_hash, slots)
+    return keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+
+
+def _probe(rows: DataFrame, key_hash: str, bitmap: DataFrame, slots: int, how: str) -> DataFrame:
+    word, bit = _place(key_hash, slots)
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), how)

@@ -10,7 +10,8 @@ so any of them can be repeated or restarted, and equals a fresh build.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -24,7 +25,7 @@ from tierlake.functions.dates import time_literal
 from tierlake.operators import running_sums
 from tierlake.operators.dedup import latest_per_key, newest_row
 from tierlake.operators.diff import changed_rows
-from tierlake.operators.narrowing import KeyFilter
+from tierlake.operators.narrowing import KeyFilter, RepeatFilter
 from tierlake.plans import silver
 from tierlake.plans.bronze import layer_transaction
 from tierlake.plans.lineage import Backlog, backlog, mark_sources, pin
@@ -43,6 +44,9 @@ Marks = Mapping[str, str] | None
 # So many new keys get files of their own. Fewer go into those that are rewritten anyway.
 BULK_KEYS = 100_000
 
+# A bulk of new rows is worth a shuffle of the stored keys' hashes if it has one row for so many of them.
+STORED_PER_BULK_ROW = 8
+
 
 def dropped_table(refinement: silver.Refinement) -> Table:
     """The newest version, as received, of each key that silver leaves out."""
@@ -71,6 +75,11 @@ def refresh_silver(lake: Lakehouse, refinement: silver.Refinement, run_time: dat
         elif not is_in_step:
             stored = [transaction.read(own, with_file=True) for own in (table, dropped)]
             _decide(transaction, refinement, source.read(), *stored, False, run_time)
+        elif new.only_gained and _is_bulk(gained := new.rows()[1], transaction.read(table)):
+            stored = [transaction.read(own, with_file=True) for own in (table, dropped)]
+            with _repeats([gained, *stored], table.key) as repeats:
+                rivals = map(repeats.repeated, (gained, *stored))
+                _decide(transaction, refinement, *rivals, True, run_time, lone=repeats.lone(gained))
         else:
             lost, gained = new.rows()
             touched = KeyFilter(gained if new.only_gained else lost.union(gained), table.key)
@@ -173,9 +182,35 @@ def _near(transaction: Transaction, table: Table, touched: KeyFilter) -> DataFra
     return touched.apply(transaction.read(table, with_file=True))
 
 
+def _is_bulk(received: DataFrame, stored: DataFrame) -> bool:
+    count = received.count()
+    return count >= BULK_KEYS and count * STORED_PER_BULK_ROW >= stored.count()
+
+
+@contextmanager
+def _repeats(tables: Sequence[DataFrame], key: Sequence[str]) -> Iterator[RepeatFilter]:
+    """The keys that repeat across ``tables``, found once for all the writes that follow."""
+    repeats = RepeatFilter.across(tables, key)
+    with materialized(repeats.bitmap) as bitmap:
+        yield replace(repeats, bitmap=bitmap)
+
+
+@contextmanager
+def _newest(refinement: silver.Refinement, received: DataFrame) -> Iterator[DataFrame]:
+    """The newest version of each key, to be read several times. Of a bulk, the lone versions are read in place."""
+    if received.count() < BULK_KEYS:
+        with materialized(refinement.newest(received)) as newest:
+            yield newest
+        return
+    complete = refinement.complete(received)
+    with _repeats([complete], refinement.silver.key) as repeats:
+        with materialized(refinement.newest(repeats.repeated(complete))) as winners:
+            yield winners.unionByName(repeats.lone(complete))
+
+
 def _fill(transaction: Transaction, refinement: silver.Refinement, received: DataFrame, run_time: datetime) -> None:
     """Write silver and its dropped keys for the first time."""
-    with materialized(refinement.newest(received)) as newest:
+    with _newest(refinement, received) as newest:
         cleaned = _cleaned(refinement, newest.select(F.struct("*").alias("winner")), run_time)
         kept, dropped = cleaned.where(refinement.belongs()), cleaned.where(~refinement.belongs())
         side_by_side(
@@ -194,11 +229,13 @@ def _decide(
     dropped: DataFrame,
     stored_compete: bool,
     run_time: datetime,
+    lone: DataFrame | None = None,
 ) -> None:
     """Find the newest version of every key in the three frames, in one shuffle, and store those that differ.
 
     ``kept`` and ``dropped`` are stored rows with their files. Unless they compete, ``received`` has
     all versions of their keys, and a key without any goes. A row that reads the same keeps its stamp.
+    ``lone`` is a bulk of further received rows, each the only version of a new key, which win without a contest.
     """
     table, columns = transaction.version(refinement.silver).table, refinement.bronze.columns
     beside = transaction.version(dropped_table(refinement)).table
@@ -222,17 +259,20 @@ def _decide(
     open_keys = contests.where("NOT newest <=> stored.version") if stored_compete else contests
     winner = F.expr(f"IF(newest IS NULL, NULL, struct({', '.join(f'newest.{c}' for c in columns)})) AS winner")
     with materialized(open_keys.select(winner, "stored.kept", "stored.dropped")) as decided:
+        if lone is not None:
+            decided = decided.unionByName(lone.select(F.struct(*columns).alias("winner")), allowMissingColumns=True)
         cleaned, belongs = _cleaned(refinement, decided, run_time), refinement.belongs().eqNullSafe(True)
         reads_same = " AND ".join(f"kept.old.{c} <=> {c}" for c in table.required if c != "processed_at")
         stamped = cleaned.withColumn("processed_at", F.expr(f"IF({reads_same}, kept.old.processed_at, processed_at)"))
-        new_dropped = cleaned.select("dropped.*", F.when(~belongs, F.col("winner")).alias("new"))
+        aside = cleaned.where(F.col("dropped").isNotNull() | ~belongs)
+        new_dropped = aside.select("dropped.*", F.when(~belongs, F.col("winner")).alias("new"))
 
         def exchange(rows: DataFrame) -> int:
             pairs = rows.select("kept.*", F.when(belongs, as_row(table, rows)).alias("new"))
             return transaction.apply_changes(table, pairs)
 
         def store() -> int:
-            if decided.where("kept IS NULL").count() < BULK_KEYS:
+            if lone is None and decided.where("kept IS NULL").count() < BULK_KEYS:
                 return exchange(stamped)
             inserts = cleaned.where("kept IS NULL").where(belongs)
             return transaction.append_beside(table, inserts, lambda: exchange(stamped.where("kept IS NOT NULL")))

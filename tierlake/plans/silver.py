@@ -48,10 +48,13 @@ class Refinement:
     cleaned: tuple[str, ...]
     quarantine: bool = False
 
+    def complete(self, received: DataFrame) -> DataFrame:
+        """The versions that have all required values, in the columns of bronze."""
+        return received.select(*self.bronze.columns).where(is_complete(self.bronze.required))
+
     def newest(self, received: DataFrame) -> DataFrame:
         """The newest complete version of each key; ties go to the smallest values."""
-        complete = received.select(*self.bronze.columns).where(is_complete(self.bronze.required))
-        return latest_per_key(complete, self.silver.key, [self.newest_by])
+        return latest_per_key(self.complete(received), self.silver.key, [self.newest_by])
 
     def clean(self, newest: DataFrame, run_time: datetime, *extras: str) -> DataFrame:
         """The newest versions in the silver columns and ``extras``, whether or not they belong in silver."""

@@ -7,6 +7,7 @@ noted. Only where a commit replaced parts without such a note are the old and th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from tierlake.errors import RefusedChangeError
 from tierlake.frames import local_frame
 from tierlake.functions.columns import first_label, named
+from tierlake.operators.narrowing import RepeatFilter
+from tierlake.scratch import materialize
 from tierlake.warehouse import parts as P
 from tierlake.warehouse.catalog import TableVersion
 from tierlake.warehouse.lakehouse import Lakehouse
@@ -102,8 +105,20 @@ def row_changes(
     lake: Lakehouse, table: Table, commit_ids: Sequence[int], key: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Per ``step`` and unique ``key``: the ``change``, which is ``insert``, ``delete`` or ``update`` of ``values``."""
+    return DataFrame.union(*_changes_by_kind_of_key(moved_rows(lake, table, commit_ids), key, values))
+
+
+def _changes_by_kind_of_key(moved: DataFrame, key: Sequence[str], values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The changes of keys that moved only once, which take no shuffle, and those of all others, dealt by key."""
+    found = RepeatFilter.across([moved], key)
+    repeats = replace(found, bitmap=materialize(found.bitmap))
+    single = repeats.lone(moved).select(*map(named, key), "step", F.expr("IF(sign > 0, 'insert', 'delete') AS change"))
+    return single, _net_changes(repeats.repeated(moved), key, values)
+
+
+def _net_changes(moved: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     # A key moves a few times per step at most. Dealt by key alone, it needs no second shuffle to sum up its steps.
-    moved = moved_rows(lake, table, commit_ids).repartition(*map(named, key))
+    moved = moved.repartition(*map(named, key))
     # Values are grouped by and only numbers are aggregated, which Spark does without sorting the rows.
     place = F.expr("2 * turn + int(sign > 0)")
     versions = moved.groupBy(*map(named, key), "step", *map(named, values)).agg(
@@ -131,7 +146,8 @@ def blame(
         raise RefusedChangeError(f"{table} has no key; name the columns that identify a row")
     commits = list(lake.catalog.log(branch))[::-1]
     values = [name for name in layout.columns if name not in (*key, *ignore, *layout.tracking)]
-    changes = row_changes(lake, layout, [commit.commit_id for commit in commits], key, values)
+    moved = moved_rows(lake, layout, [commit.commit_id for commit in commits])
+    single, changes = _changes_by_kind_of_key(moved, key, values)
     written = F.when(F.col("change") != "delete", F.col("step"))
 
     def is_last(kind: str) -> Column:
@@ -148,5 +164,6 @@ def blame(
         lake.spark, listed, "step int, last_commit_id bigint, committed_at timestamp_ntz, author string"
     )
     firsts = local_frame(lake.spark, (commit[:2] for commit in listed), "first_step int, first_commit_id bigint")
-    present = keys.where("last_change IS NOT NULL")
+    unchanged = single.where("change = 'insert'").select(*map(named, key), F.lit(1), "step", "step", "change")
+    present = keys.where("last_change IS NOT NULL").union(unchanged)
     return present.join(firsts, "first_step").join(lasts, "step").drop("step", "first_step")
