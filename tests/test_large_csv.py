@@ -26,6 +26,7 @@ from tierlake.sources import csv_pieces
 from tierlake.sources.csv_files import write_csv
 from tierlake.sources.csv_pieces import CsvFile, read_in_pieces, read_piece, strictly
 from tierlake.sources.landing import ORDER_FEED
+from tierlake.streaming import large_files
 from tierlake.streaming.large_files import _piece_source, ingest_large_csv
 from tierlake.warehouse import Table
 
@@ -160,6 +161,29 @@ def test_gold_follows_an_export_while_it_is_written(lake, tmp_path):
     assert daily.follow_export(lake, str(path), RUN_TIME, dated=True) == (0, 0)
 
 
+def test_rejects_are_set_apart_without_a_sort_and_the_callers_session_stays_as_it_is(lake, tmp_path, monkeypatch):
+    sessions, append, sides = [], large_files._append, str(tmp_path / "sides")
+
+    def watched(transaction, table, records):
+        sessions.append(records.sparkSession)
+        return append(transaction, table, records)
+
+    def sorts_to_write(session):
+        session.read.parquet(sides).createOrReplaceTempView("sides")
+        (plan,) = session.sql("EXPLAIN INSERT INTO sides SELECT id, int(id % 2) FROM range(4)").first()
+        session.catalog.dropTempView("sides")
+        assert "WriteFiles" in plan
+        return "Sort [" in plan
+
+    monkeypatch.setattr(large_files, "_append", watched)
+    (tmp_path / "notes.csv").write_bytes(b"id,note\n1,a\nx,b\n3,c\n4\n5,e\n")
+    assert ingest_large_csv(lake, NOTES, str(tmp_path / "notes.csv")) == (3, 2)
+    assert_same(lake.read("notes", S.BRONZE, columns=["id", "note"]), [(1, "a"), (3, "c"), (5, "e")])
+    assert_same(lake.read("notes_rejects", S.BRONZE, columns=["record_no", "fault"]), [(2, "id"), (4, "field_count")])
+    lake.spark.range(1).withColumn("side", F.lit(0)).write.partitionBy("side").parquet(sides)
+    assert [sorts_to_write(session) for session in (*sessions, lake.spark)] == [False, True]
+
+
 def test_quotes_in_bare_fields_are_text_and_an_open_one_costs_the_lines_up_to_the_next(spark, tmp_path):
     records = notes(spark, tmp_path, b'id,note\n1,5" nail\n2,"a\nb"\n3,"open\n4,b\n5,"c"\n6,6"" nail"\n')
     assert rows_of(records) == [

@@ -185,8 +185,9 @@ def typed(raw: DataFrame, schema: StructType) -> DataFrame:
         for name, kind in ((field.name, field.dataType.simpleString()) for field in schema)
     }
     cast = raw.selectExpr("*", *(f"{value} AS {quoted(name)}" for name, value in values.items()))
-    misfits = (f"IF({text} <> '' AND {quoted(name)} IS NULL, {sql_text(name)}, NULL)" for name, text in texts.items())
-    fault = f"coalesce({FAULT}, nullif(concat_ws(',', {', '.join(misfits)}), ''))"
+    misfits = {name: f"{quoted(name)} IS NULL AND {text} <> ''" for name, text in texts.items()}
+    names = ", ".join(f"IF({misfit}, {sql_text(name)}, NULL)" for name, misfit in misfits.items())
+    fault = f"coalesce({FAULT}, IF({' OR '.join(misfits.values())}, concat_ws(',', {names}), NULL))"
     as_text = f"""to_csv(struct({", ".join(texts.values())}), map('escape', '"'))"""
     record = f"IF({FAULT} IS NULL, NULL, coalesce({RECORD}, {as_text})) AS {RECORD}"
     return cast.withColumn(FAULT, F.expr(fault)).selectExpr(RECORD_NO, *map(quoted, texts), FAULT, record)

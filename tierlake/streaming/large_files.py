@@ -37,6 +37,9 @@ from tierlake.warehouse.transaction import LoadCounts, Transaction
 
 log = logging.getLogger(__name__)
 
+# A task goes back to sorting as soon as it has this many files open, so it is one more than it needs.
+_OPEN_FILES = 3
+
 
 def piece_stream(spark: SparkSession, file: CsvFile, borders: Sequence[Border], pieces_at_once: int) -> DataFrame:
     """The raw records between the first and the last of ``borders``, for a stream with a new checkpoint."""
@@ -87,6 +90,8 @@ def ingest_large_csv(
 
     def commit(raw: DataFrame, number: int) -> None:
         nonlocal reached, noted
+        # With a file open for kept rows and one for rejects, a task need not sort. The session is the stream's own.
+        raw.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
         with layer_transaction(lake, S.BRONZE, f"Load batch {number} of {name}") as transaction:
             if transaction.version(traced).marks.get(mark) != noted:
                 raise ConcurrentWriteError(f"another job has moved the position in {name}; run this one again")
